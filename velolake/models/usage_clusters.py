@@ -26,7 +26,7 @@ def cluster_stations(movements: DataFrame, places: DataFrame, clusters: int = 3,
     shares = (f"count_if({hour} BETWEEN {first} AND {first + 5}) / count(*) AS {name}" for name, first in _SHARES.items())
     profiles = summarize(real_movements(movements), ["end_place_uid AS place_uid"], "count(*) AS arrivals", *shares)
     profiles = materialize(of_stations(profiles.where(f"arrivals >= {min_arrivals}"), places))
-    if profiles.isEmpty():
+    if len(profiles.select(*_SHARES).distinct().take(2)) < 2:
         return profiles.selectExpr("*", "0 AS cluster_id")
 
     points = VectorAssembler(inputCols=list(_SHARES), outputCol="features").transform(profiles)

@@ -50,14 +50,14 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
 def shortest_paths(nodes: DataFrame, edges: DataFrame, origins: DataFrame) -> DataFrame:
     """The least `cost` in positive edge weights from any origin, and the fewest `hops` at that cost.
 
-    Unreachable nodes are absent. At step k only the nodes whose best path has k hops have news to pass on.
+    Both are null for an unreachable node. At step k only the nodes whose best path has k hops have news to pass on.
     """
     links = _links(nodes, edges)
-    best = _start(links, "0L AS cost", "0 AS hops").join(origins, "id", "left_semi")
+    best = _start(links).join(origins.selectExpr("id", "0L AS cost", "0 AS hops"), "id", "left")
+    path = "struct(cost + coalesce(weight, 0) AS cost, if(weight IS NULL, hops, hops + 1) AS hops)"
     for step in count():
         offers = _send(best, links).where(f"weight IS NULL OR hops = {step}")
-        cheapest = "min(struct(cost + coalesce(weight, 0) AS cost, if(weight IS NULL, hops, hops + 1) AS hops)) AS offer"
-        best = _gather(offers, cheapest).select("id", "slices", "offer.*")
+        best = _gather(offers, f"min(if(cost IS NULL, NULL, {path})) AS path").select("id", "slices", "path.*")
         if (step + 1) % _PATH_STEPS_PER_PASS == 0:
             best = materialize(best)
             if best.where(f"hops > {step}").isEmpty():

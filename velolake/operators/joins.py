@@ -7,6 +7,8 @@ from velolake.sources.scratch import materialize
 
 # No key outside the busiest 1,000 can hold more than a thousandth of the rows.
 _SALTED_KEYS = 1000
+# Salts land in partitions by hash, so it takes several for each to fill them evenly.
+_SALTS_PER_PARTITION = 8
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -51,10 +53,10 @@ def lookup_ends(movements: DataFrame, places: DataFrame, how: str = "left", cost
 
 
 def _salted_join(facts: DataFrame, dimension: DataFrame, on: list[str], how: str, key_source: DataFrame) -> DataFrame:
-    """Spread the facts of the busiest keys over all partitions, and copy only those keys' dimension rows."""
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Split the busiest keys' facts in proportion to their number, and copy only those keys' dimension rows."""
+    salts = _SALTS_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     busiest = key_source.groupBy(*on).count().orderBy(F.desc("count"), *on).limit(_SALTED_KEYS)
-    busiest = F.broadcast(busiest.selectExpr(*on, f"least(count, {salts}) AS _salts"))
+    busiest = F.broadcast(busiest.selectExpr(*on, f"ceil({salts} * count / sum(count) OVER ()) AS _salts"))
     keyless = " OR ".join(f"{key} IS NULL" for key in on)
     salted = facts.join(busiest, on, "left").selectExpr(
         *facts.columns, f"pmod(xxhash64(*), if({keyless}, {salts}, coalesce(_salts, 1))) AS _salt"

@@ -9,9 +9,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from velolake.functions.times import HOUR, period_no
+from velolake.operators.frames import summarize
 
 _UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -87,19 +87,20 @@ class Sequence:
             f"coalesce(lead(_position) {in_chunk}, _chunk_rows + 1) - _position AS length",
         )
         # Only the first and last piece of a chunk can belong to a longer run.
-        return (
+        side = self._window("_side")
+        joined = (
             pieces.selectExpr("*", "if(_position = 1 OR next IS NULL, NULL, _chunk) AS _side")
-            .selectExpr("*", f"lag(last) {self._window('_side')} AS earlier")
+            .selectExpr("* EXCEPT (next)", f"lag(last) {side} AS earlier", f"coalesce(next, lead(later) {side}) AS next")
             .selectExpr("*", f"count_if(_position > 1 OR {starts_run}) {self._window('_side', _UP_TO_HERE)} AS _run")
-            .groupBy(*self.keys, "_side", "_run")
-            .agg(
-                F.expr("sum(length) AS length"),
-                F.expr("min_by(later, _chunk) AS first"),
-                F.expr("max_by(last, _chunk) AS last"),
-                F.expr("max_by(next, _chunk) AS next"),
-            )
-            .drop("_side", "_run")
         )
+        return summarize(
+            joined,
+            [*self.keys, "_side", "_run"],
+            "sum(length) AS length",
+            "min_by(later, _chunk) AS first",
+            "max_by(last, _chunk) AS last",
+            "max_by(next, _chunk) AS next",
+        ).drop("_side", "_run")
 
     def running_sums(self, rows: DataFrame, terms: Mapping[str, str]) -> DataFrame:
         """Add each term's sum over the key's rows so far, this one included. `rows` is read twice."""
@@ -114,12 +115,9 @@ class Sequence:
         keys, order = ", ".join(self.keys), ", ".join(self.order)
         chunked = rows.selectExpr("*", f"{self.chunk} AS _chunk", *(f"{term} AS {name}" for name, term in terms.items()))
         earlier_chunks = f"OVER (PARTITION BY {keys} ORDER BY _chunk {_BEFORE_HERE})"
-        carried = (
-            chunked.groupBy(*self.keys, "_chunk")
-            .agg(*(F.expr(f"{function}({name}) AS {name}") for name in terms))
-            .selectExpr(
-                *self.keys, "_chunk", "true AS _carried", *(f"{function}({name}) {earlier_chunks} AS {name}" for name in terms)
-            )
+        totals = summarize(chunked, [*self.keys, "_chunk"], *(f"{function}({name}) AS {name}" for name in terms))
+        carried = totals.selectExpr(
+            *self.keys, "_chunk", "true AS _carried", *(f"{function}({name}) {earlier_chunks} AS {name}" for name in terms)
         )
         in_chunk = f"OVER (PARTITION BY {keys}, _chunk ORDER BY _carried DESC, {order} {frame})"
         return (

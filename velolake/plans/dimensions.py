@@ -20,7 +20,7 @@ def merge_country(spark: SparkSession, data_dir: str, output: str | None = None)
 def merge_city(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Upsert cities from the landed polls; the newest poll wins."""
     data = Warehouse(spark, data_dir)
-    return _upsert(data, output, "cities", "city_uid", polls.city_rows(landed_polls(data, "city"))).drop("place_types")
+    return _upsert(data, output, "cities", "city_uid", polls.city_rows(landed_polls(data, "city")))
 
 
 def merge_station(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -55,7 +55,7 @@ def refresh_zones(spark: SparkSession, data_dir: str, output: str | None = None)
         replace={"zones": merges.merge_rows(warehouse.read("zones"), metadata.zone_rows(documents), "zone_id")},
         append={"skipped_documents": _newly_skipped(warehouse, documents)},
     )
-    return flat(warehouse.read("zones")).drop("geometry", "properties")
+    return flat(warehouse.read("zones"))
 
 
 def refresh_vehicle_types(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ _FLAT_FORMS = {
     "lock_types": "array_join(lock_types, ',') AS lock_types",
     "bike_types": f"array_join(transform({integer_entries('bike_types')}, e -> e.key || '=' || e.value), ',') AS bike_types",
 }
-_BOOKKEEPING = ("version", "versions", "merged_through_id")
+_TABLE_ONLY = ("version", "versions", "merged_through_id", "place_types", "geometry", "properties")
 
 
 def landed_polls(data: Warehouse, *levels: str) -> DataFrame:
@@ -21,8 +21,8 @@ def landed_polls(data: Warehouse, *levels: str) -> DataFrame:
 
 
 def flat(rows: DataFrame) -> DataFrame:
-    """Table rows as reports show them: scalar columns only, and no merge bookkeeping."""
-    return rows.selectExpr(*(_FLAT_FORMS.get(name, name) for name in rows.columns if name not in _BOOKKEEPING))
+    """Table rows as reports show them: scalar columns only, without free-form JSON or merge bookkeeping."""
+    return rows.selectExpr(*(_FLAT_FORMS.get(name, name) for name in rows.columns if name not in _TABLE_ONLY))
 
 
 def live_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
