@@ -1,7 +1,8 @@
 """The results of the jobs restated in plain DuckDB SQL, written apart from the Spark code to check it.
 
 `plans/sql/<job>.sql` and `streaming/sql/<job>.sql` each hold one SELECT over the input tables. A
-line `-- uses: a, b` names relations from `plans/sql/shared/`, which become its WITH clause.
+line `-- uses: a, b AS c` names relations from `plans/sql/shared/`, which become its WITH clause.
+The statements describe the jobs' default arguments and expect DuckDB's time zone to be UTC.
 """
 
 import re
@@ -23,9 +24,10 @@ def statement(name: str) -> str:
     def resolved(file: Traversable) -> str:
         text = file.read_text(encoding="utf-8")
         for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
-            for relation in line.split(", "):
-                if relation not in relations:
-                    relations[relation] = resolved(shared[relation])
+            for use in line.split(", "):
+                relation, alias = use.split()[0], use.split()[-1]
+                if alias not in relations:
+                    relations[alias] = resolved(shared[relation])
         return text
 
     query = resolved(_files(*_FOLDERS)[name])
