@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 
 from tests.support import frame, values, write_tables
 from velolake.functions.times import TimeRange
+from velolake.session import concurrently
 from velolake.sources import scratch
 from velolake.sources.warehouse import Warehouse
 
@@ -57,6 +58,7 @@ def test_a_time_range_opens_only_its_months(warehouse):
     june = warehouse.read("snapshots", TimeRange(start=JUNE))
     assert values(june, "snapshot_id") == [2]
     assert all("month=202506" in file for file in june.inputFiles())
+    assert warehouse.read_newest_period("snapshots").inputFiles() == june.inputFiles()
     assert ids(warehouse, during=TimeRange(MAY_END, JUNE)) == [1, 2]
     assert ids(warehouse, during=TimeRange(end=datetime(2020, 1, 1))) == []
 
@@ -96,8 +98,9 @@ def test_writing_leaves_the_session_as_it_was(spark, warehouse):
     assert spark.conf.getAll == before
 
 
-def test_staged_rows_live_in_the_shared_folder_for_one_block(spark):
-    with scratch.staged(spark.range(3)) as rows:
+def test_scratch_rows_live_in_the_shared_folder_until_their_scope_ends(spark):
+    with scratch.scratch_scope():
+        rows = concurrently(spark, {"rows": lambda: scratch.materialize(spark.range(3))})["rows"]
         file = Path(rows.inputFiles()[0].removeprefix("file:"))
         assert scratch.shared_folder(spark).removeprefix("file:") in str(file) and file.exists()
     assert not file.parent.exists()

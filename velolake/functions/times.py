@@ -47,9 +47,18 @@ def is_weekend(time: str) -> str:
     return f"({weekday(time)} IN (0, 6))"
 
 
-def date_text(time: str, pattern: str) -> str:
-    """The time's UTC date in a Spark date pattern."""
-    return f"date_format(date_from_unix_date(int({period_no(time, DAY)})), '{pattern}')"
+def utc_date(time: str) -> str:
+    return f"date_from_unix_date(int({period_no(time, DAY)}))"
+
+
+def month_key(time: str) -> str:
+    """The UTC month as the number YYYYMM."""
+    return f"(year({utc_date(time)}) * 100 + month({utc_date(time)}))"
+
+
+def day_key(time: str) -> str:
+    """The UTC day as the number YYYYMMDD."""
+    return f"({month_key(time)} * 100 + day({utc_date(time)}))"
 
 
 def micros_between(start: str, end: str) -> str:

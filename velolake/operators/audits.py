@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from velolake.operators.frames import stack, summarize
-from velolake.operators.places import of_stations
+from velolake.operators.places import at_stations
 
 # For each table and its key, the tables and columns that refer to it.
 FOREIGN_KEYS = {
@@ -66,10 +66,10 @@ def count_mismatches(place_status: DataFrame, sightings: DataFrame, places: Data
     key = ["snapshot_id", "place_uid"]
     listed = summarize(sightings, key, "count(*) AS listed_bikes")
     reported = place_status.where("bikes IS NOT NULL").selectExpr(*key, "fetched_at", "bikes AS reported_bikes")
-    mismatches = (
-        reported.join(listed, key, "left")
+    return (
+        at_stations(reported, places)
+        .join(listed, key, "left")
         .fillna(0, "listed_bikes")
         .selectExpr("*", "reported_bikes - listed_bikes AS difference")
         .where("difference <> 0")
     )
-    return of_stations(mismatches, places).select(mismatches.columns)

@@ -6,17 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velolake.functions.numbers import rounded_ratio
-from velolake.functions.times import (
-    DAY,
-    HOUR,
-    MINUTE,
-    TimeRange,
-    hour_of_day,
-    instant,
-    period_start,
-    rounded_between,
-    weekday,
-)
+from velolake.functions.times import DAY, HOUR, MINUTE, hour_of_day, instant, period_start, rounded_between, weekday
 from velolake.operators.domains import also_overall, always_overall, with_domain
 from velolake.operators.frames import stack, summarize
 from velolake.operators.gaps import last_seen
@@ -45,16 +35,16 @@ def indicators(
     bikes: DataFrame,
     places: DataFrame,
     snapshots: DataFrame,
+    recent_sightings: DataFrame,
     sightings: DataFrame,
     city_status: DataFrame,
     movements: DataFrame,
     as_of: datetime,
 ) -> DataFrame:
     """The headline numbers in one row. Those about the latest poll describe whichever network was polled last."""
-    recent = sightings.where(TimeRange.looking_back(as_of, ACTIVE_WINDOW_S).holds("fetched_at"))
     figures = stack(
         bikes.selectExpr("count(*) AS total_bikes"),
-        recent.selectExpr("count(DISTINCT bike_number) AS active_bikes"),
+        recent_sightings.selectExpr("count(DISTINCT bike_number) AS active_bikes"),
         places.selectExpr("count_if(spot) AS official_stations"),
         snapshots.selectExpr(f"{rounded_between('max(fetched_at)', instant(as_of))} AS last_snapshot_age_s"),
         movements.selectExpr("count(*) AS trips_total"),
@@ -153,9 +143,9 @@ def hotspots(sightings: DataFrame, places: DataFrame) -> DataFrame:
 def current_positions(last_status: DataFrame, snapshots: DataFrame, places: DataFrame) -> DataFrame:
     """The bikes whose last status is as new as their network's newest poll."""
     newest = last_seen(snapshots)
-    poll_domains = lookup(snapshots.select("snapshot_id", "domain"), newest, ["domain"], "inner")
     positions = last_status.select("bike_number", "snapshot_id", "fetched_at", "place_uid", "lat", "lng")
-    current = lookup(positions, poll_domains, ["snapshot_id", "fetched_at"], "inner", costly=True)
+    positions = lookup(positions, snapshots.select("snapshot_id", "domain"), ["snapshot_id"], "inner", costly=True)
+    current = lookup(positions, newest, ["domain", "fetched_at"], "left_semi", costly=True)
     return (
         lookup(current, places.select("place_uid", "name"), ["place_uid"], costly=True)
         .withColumn("newest_overall", F.col("fetched_at") == newest.selectExpr("max(fetched_at)").scalar())

@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from velolake.functions.expressions import once
 from velolake.functions.times import HOUR, MICROS, MINUTE, instant
 from velolake.operators.frames import summarize
 
@@ -106,7 +107,8 @@ def duration_quantiles(samples: DataFrame, window_s: int = TREND_WINDOW_S, perce
     """Quantiles of iteration time across all collectors, interpolated within cumulative histogram buckets."""
     bound = f"try_cast(regexp_substr(trim(get_json_object(labels, '$.le')), {_NUMBER}) AS double)"
     by_labels = summarize(rates(samples, [DURATION_BUCKETS], window_s), ["eval_time", "labels"], "sum(rate) AS rate")
-    buckets = summarize(by_labels, ["eval_time", f"{bound} AS bound"], "sum(rate) AS rate").where("bound IS NOT NULL")
+    bounded = by_labels.selectExpr("*", f"{once(bound)} AS bound").where("bound IS NOT NULL")
+    buckets = summarize(bounded, ["eval_time", "bound"], "sum(rate) AS rate")
     # Buckets are extrapolated separately, so a sum can fall below that of a lower bound.
     ascending = "OVER (PARTITION BY eval_time ORDER BY bound)"
     steps = buckets.selectExpr("eval_time", "bound", f"max(rate) {ascending} AS reached").selectExpr(

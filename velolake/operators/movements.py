@@ -40,7 +40,8 @@ def arrival_displacements(last_status: DataFrame, sightings: DataFrame, min_dist
     """Pair each new sighting, in order of arrival, with the newest sighting known when it arrived.
 
     A late sighting is thus paired backwards in time and does not become the bike's status. The pairs
-    are the same however the sightings are split into loads, and those merged before give none.
+    are the same however the sightings are split into loads. Sightings up to a bike's `merged_through_id`,
+    where that is set, are replays and give none.
     """
     sighting = f"struct({', '.join(_END_FIELDS)}) AS later"
     known = last_status.selectExpr("bike_number", sighting, "bigint(NULL) AS arrival_id", "merged_through_id")

@@ -17,9 +17,9 @@ def pseudo_stations(places: DataFrame) -> DataFrame:
     return places.where("spot IS NOT TRUE")
 
 
-def at_stations(rows: DataFrame, places: DataFrame, uid: str = "place_uid") -> DataFrame:
-    """The fact rows whose `uid` column names a station."""
-    return lookup(rows, stations(places).selectExpr(f"place_uid AS {uid}"), [uid], "left_semi")
+def at_stations(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """The fact rows whose `place_uid` names a station."""
+    return lookup(rows, stations(places).select("place_uid"), ["place_uid"], "left_semi")
 
 
 def of_stations(per_place: DataFrame, places: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from velolake.functions.times import DAY, date_text, hour_of_day, period_start
+from velolake.functions.times import DAY, hour_of_day, period_start, utc_date
 from velolake.operators.frames import stack, summarize
 from velolake.operators.movements import real_movements
 from velolake.operators.places import of_stations
@@ -32,7 +32,7 @@ def daily_bike_sketches(sightings: DataFrame, places: DataFrame) -> DataFrame:
 
 def distinct_bike_estimates(sketches: DataFrame) -> DataFrame:
     """Different bikes at each station for every day, and for all time under the period `all`."""
-    daily = sketches.selectExpr("place_uid", f"{date_text('day_start', 'yyyy-MM-dd')} AS period_key", "sightings", "bikes")
+    daily = sketches.selectExpr("place_uid", f"string({utc_date('day_start')}) AS period_key", "sightings", "bikes")
     all_time = summarize(sketches, ["place_uid"], "'all' AS period_key", "sum(sightings) AS sightings", "hll_union_agg(bikes) AS bikes")
     return stack(daily, all_time).selectExpr("* EXCEPT (bikes)", "hll_sketch_estimate(bikes) AS approx_bikes")
 

@@ -1,6 +1,7 @@
 """Whole dashboards in one run: a table for every panel, all of which replace the previous refresh together."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +11,7 @@ from velolake.operators.frames import stack
 from velolake.plans import fleet_reports, state, telemetry, trip_reports
 from velolake.settings import DEFAULT_AS_OF
 from velolake.sources.scratch import cached
-from velolake.sources.warehouse import Warehouse
+from velolake.sources.warehouse import Rows, Warehouse
 
 
 def fleet_dashboard_refresh(
@@ -35,35 +36,39 @@ def fleet_dashboard_refresh(
     )
     with cached(movements.displacements(data.read("bike_status"))) as inferred, cached(gaps.history_gaps(snapshots)) as outages:
         all_moves = stack(data.read("bike_movement"), inferred)
+        in_range = inferred.where(during.holds("end_fetched_at"))
         panels = {
-            "top_routes": trips.busiest_routes(inferred.where(during.holds("end_fetched_at")), places, trip_reports.TOP_ROUTES),
-            "longest_dwell": fleet.longest_dwell(state.last_status(data), data.read("bikes"), places, all_moves),
-            "gap_indicators": gaps.gap_indicators(snapshots, outages, as_of),
-            "hourly_feed_quality": gaps.hourly_quality(snapshots, outages, during),
-            "longest_gaps": gaps.longest_gaps(outages),
-            "bike_states": fleet_reports.bike_states(spark, data_dir),
-            **{report.__name__: report(spark, data_dir, as_of) for report in live},
-            **{report.__name__: report(spark, data_dir, during) for report in ranged},
+            "top_routes": partial(trips.busiest_routes, in_range, places, trip_reports.TOP_ROUTES),
+            "longest_dwell": lambda: fleet.longest_dwell(state.last_status(data), data.read("bikes"), places, all_moves),
+            "gap_indicators": partial(gaps.gap_indicators, snapshots, outages, as_of),
+            "hourly_feed_quality": partial(gaps.hourly_quality, snapshots, outages, during),
+            "longest_gaps": partial(gaps.longest_gaps, outages),
+            "bike_states": partial(fleet_reports.bike_states, spark, data_dir),
+            **{report.__name__: partial(report, spark, data_dir, as_of) for report in live},
+            **{report.__name__: partial(report, spark, data_dir, during) for report in ranged},
         }
         return _publish(Warehouse.for_writing(spark, output), panels, as_of)
 
 
 def telemetry_dashboard_refresh(spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Publish the collector-monitoring dashboard and count each panel's rows."""
+    live = (telemetry.latest_metric_values, telemetry.last_iteration_age)
+    others = (
+        telemetry.duration_quantiles,
+        telemetry.counter_rates,
+        telemetry.failure_ratio,
+        telemetry.failures_by_reason,
+        telemetry.search_logs,
+    )
     panels = {
-        "duration_quantiles": telemetry.duration_quantiles(spark, data_dir),
-        "counter_rates": telemetry.counter_rates(spark, data_dir),
-        "failure_ratio": telemetry.failure_ratio(spark, data_dir),
-        "failures_by_reason": telemetry.failures_by_reason(spark, data_dir),
-        "latest_metric_values": telemetry.latest_metric_values(spark, data_dir, as_of),
-        "last_iteration_age": telemetry.last_iteration_age(spark, data_dir, as_of),
-        "search_logs": telemetry.search_logs(spark, data_dir),
-        "all_logs": telemetry.search_logs(spark, data_dir, text=None),
+        **{report.__name__: partial(report, spark, data_dir) for report in others},
+        **{report.__name__: partial(report, spark, data_dir, as_of) for report in live},
+        "all_logs": partial(telemetry.search_logs, spark, data_dir, text=None),
     }
     return _publish(Warehouse.for_writing(spark, output), panels, as_of)
 
 
-def _publish(warehouse: Warehouse, panels: dict[str, DataFrame], as_of: datetime) -> DataFrame:
+def _publish(warehouse: Warehouse, panels: dict[str, Rows], as_of: datetime) -> DataFrame:
     warehouse.commit(replace=panels)
     sizes = (warehouse.read(name).selectExpr(f"'{name}' AS panel", "count(*) AS row_count") for name in panels)
     return stack(*sizes).selectExpr("*", f"{instant(as_of)} AS as_of")

@@ -19,8 +19,9 @@ def fleet_indicators(spark: SparkSession, data_dir: str, as_of: datetime = DEFAU
         bikes=data.read("bikes"),
         places=data.read("places"),
         snapshots=data.read("snapshots"),
-        sightings=data.read("bike_status"),
-        city_status=data.read("city_status"),
+        recent_sightings=data.read("bike_status", TimeRange.looking_back(as_of, fleet.ACTIVE_WINDOW_S)),
+        sightings=data.read_newest_period("bike_status"),
+        city_status=data.read_newest_period("city_status"),
         movements=data.read("bike_movement"),
         as_of=as_of,
     )

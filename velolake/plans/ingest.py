@@ -1,14 +1,16 @@
 """The load: landed polls become snapshots, status history, current dimensions, gaps and movements."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from velolake.operators import gaps, merges, movements
 from velolake.operators.frames import stack, summarize
 from velolake.plans import state
 from velolake.plans.feeds import landed_polls
+from velolake.session import concurrently
 from velolake.settings import LoadSettings
 from velolake.sources import polls
-from velolake.sources.scratch import staged
+from velolake.sources.scratch import materialize, scratch_scope
 from velolake.sources.warehouse import Warehouse
 
 _POLL = ["snapshot_id", "fetched_at"]
@@ -25,10 +27,14 @@ def load_polls(warehouse: Warehouse, landed: DataFrame, settings: LoadSettings =
         return
     seen = stack(*(warehouse.read(table, span).select(_POLL) for table in ("snapshots", "rejected_polls")))
     fresh = landed.dropDuplicates(_POLL).join(seen, _POLL, "left_anti")
-    # The JSON is parsed once. Each table then reads only its own nested columns of the result.
-    with staged(polls.parse_polls(fresh)) as parsed:
-        if not parsed.isEmpty():
-            _commit_polls(warehouse, parsed, settings)
+    with scratch_scope():
+        # The JSON is parsed once. Each table then reads only its own nested columns of the result.
+        inputs = concurrently(
+            warehouse.spark,
+            {"last_status": lambda: state.stored_last_status(warehouse), "parsed": lambda: materialize(polls.parse_polls(fresh))},
+        )
+        if not inputs["parsed"].isEmpty():
+            _commit_polls(warehouse, settings, **inputs)
 
 
 def ingest_polls(spark: SparkSession, data_dir: str, output: str | None = None, settings: LoadSettings = LoadSettings()) -> DataFrame:
@@ -67,30 +73,35 @@ def feed_rejects(spark: SparkSession, data_dir: str, output: str | None = None)
     return warehouse.read("rejected_polls").drop("payload")
 
 
-def _commit_polls(warehouse: Warehouse, parsed: DataFrame, settings: LoadSettings) -> None:
-    snapshots, sightings = polls.snapshot_rows(parsed, settings.store_raw_json), polls.sighting_rows(parsed)
-    bikes = polls.bike_rows(parsed)
-    stored_places, stored_bikes = warehouse.read("places"), warehouse.read("bikes")
-    last_status, last_seen = state.last_status(warehouse), state.feed_last_seen(warehouse)
-    pairs = movements.arrival_displacements(last_status, sightings, settings.min_distance_m)
-    station_uids = movements.known_stations(stored_places, polls.station_listings(parsed))
+def _commit_polls(warehouse: Warehouse, settings: LoadSettings, parsed: DataFrame, last_status: DataFrame) -> None:
+    stored, last_seen = warehouse.read, state.feed_last_seen(warehouse)
+    snapshots = polls.snapshot_rows(parsed, settings.store_raw_json)
+    sightings, bikes = polls.sighting_rows(parsed), polls.bike_rows(parsed)
+
+    def new_movements() -> DataFrame:
+        # These polls are known to be new, so even one with a lower id than an earlier load's is paired.
+        status = last_status.withColumn("merged_through_id", F.lit(None))
+        pairs = movements.arrival_displacements(status, sightings, settings.min_distance_m)
+        stations = movements.known_stations(stored("places"), polls.station_listings(parsed))
+        return movements.with_movement_id(movements.classify(pairs, stations))
+
     warehouse.commit(
         append={
-            "bike_movement": movements.with_movement_id(movements.classify(pairs, station_uids)),
-            "snapshot_gaps": gaps.arrival_gaps(last_seen, snapshots, settings.poll_interval_s),
+            "bike_movement": new_movements,
+            "snapshot_gaps": lambda: gaps.arrival_gaps(last_seen, snapshots, settings.poll_interval_s),
             "snapshots": snapshots,
-            "city_status": polls.city_status_rows(parsed),
-            "place_status": polls.station_status_rows(parsed),
             "bike_status": sightings,
-            "rejected_polls": polls.rejected_rows(parsed),
+            "place_status": lambda: polls.station_status_rows(parsed),
+            "city_status": lambda: polls.city_status_rows(parsed),
+            "rejected_polls": lambda: polls.rejected_rows(parsed),
         },
         replace={
-            "bike_last_status": merges.merge_last_status(last_status, sightings),
-            "feed_last_seen": gaps.last_seen(last_seen, snapshots),
-            "bikes": merges.merge_bikes(stored_bikes, bikes),
-            "places": merges.merge_rows(stored_places, polls.station_rows(parsed), "place_uid"),
-            "cities": merges.merge_rows(warehouse.read("cities"), polls.city_rows(parsed), "city_uid"),
-            "countries": merges.merge_rows(warehouse.read("countries"), polls.country_rows(parsed), "domain"),
-            "vehicle_types": merges.register_types(warehouse.read("vehicle_types"), merges.types_in_use(stored_bikes, bikes)),
+            "bike_last_status": lambda: merges.merge_last_status(last_status, sightings),
+            "bikes": lambda: merges.merge_bikes(stored("bikes"), bikes),
+            "places": lambda: merges.merge_rows(stored("places"), polls.station_rows(parsed), "place_uid"),
+            "vehicle_types": lambda: merges.register_types(stored("vehicle_types"), merges.types_in_use(stored("bikes"), bikes)),
+            "cities": lambda: merges.merge_rows(stored("cities"), polls.city_rows(parsed), "city_uid"),
+            "countries": lambda: merges.merge_rows(stored("countries"), polls.country_rows(parsed), "domain"),
+            "feed_last_seen": lambda: gaps.last_seen(last_seen, snapshots),
         },
     )

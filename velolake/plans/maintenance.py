@@ -3,14 +3,15 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from velolake.functions.times import ALL_TIME, TimeRange
+from velolake.functions.times import ALL_TIME, TimeRange, month_key
 from velolake.operators import audits, cleanup
 from velolake.operators.frames import stack, summarize
 from velolake.operators.places import stations
 from velolake.plans import state
 from velolake.sources.catalog import TABLES
-from velolake.sources.scratch import staged
+from velolake.sources.scratch import scratch_scope
 from velolake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -55,7 +56,8 @@ def history_cleanup(spark: SparkSession, data_dir: str, output: str | None = Non
     """
     warehouse = Warehouse.for_writing(spark, output, Warehouse(spark, data_dir))
     backup_version, places = warehouse.version, warehouse.read("places")
-    with staged(state.last_status(warehouse)) as last_status:
+    with scratch_scope():
+        last_status = state.stored_last_status(warehouse)
         warehouse.commit(replace={"cleanup_findings": _legacy_counts(warehouse, places, last_status)})
         before = warehouse.read("cleanup_findings")
         log.info("Cleanup of version %d will touch: %s", backup_version, [row.asDict() for row in before.collect()])
@@ -135,21 +137,19 @@ def monthly_partitioned_write(spark: SparkSession, data_dir: str, output: str |
     data = Warehouse(spark, data_dir)
     warehouse = Warehouse.for_writing(spark, output)
     months = during.whole_months()
-    warehouse.commit(replace_periods={table: data.read(table, months) for table in MONTHLY_TABLES})
-    polls = stack(
-        *(
-            summarize(warehouse.read(table, months), ["snapshot_id", "fetched_at"], f"'{table}' AS table_name", "count(*) AS n")
-            for table in MONTHLY_TABLES
+
+    def report(table: str) -> DataFrame:
+        return summarize(
+            warehouse.read(table, months),
+            [f"'{table}' AS table_name", f"{month_key('fetched_at')} AS month_key"],
+            "count(*) AS row_count",
+            "count(DISTINCT snapshot_id) AS snapshot_count",
+            "min(fetched_at) AS first_fetched_at",
+            "max(fetched_at) AS last_fetched_at",
         )
-    )
-    return summarize(
-        polls,
-        ["table_name", f"{TABLES['snapshots'].period_key} AS month_key"],
-        "sum(n) AS row_count",
-        "count(DISTINCT snapshot_id) AS snapshot_count",
-        "min(fetched_at) AS first_fetched_at",
-        "max(fetched_at) AS last_fetched_at",
-    )
+
+    warehouse.commit(replace_periods={table: data.read(table, months) for table in MONTHLY_TABLES})
+    return stack(*map(report, MONTHLY_TABLES)).withColumn("month_key", F.col("month_key").cast("string"))
 
 
 def reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from velolake.functions.times import TimeRange
 from velolake.operators import gaps, merges
+from velolake.sources.scratch import materialize
 from velolake.sources.warehouse import Warehouse
 
 
@@ -12,6 +13,11 @@ def last_status(data: Warehouse) -> DataFrame:
     return data.read("bike_last_status") if data.has("bike_last_status") else merges.last_status(data.read("bike_status"))
 
 
+def stored_last_status(data: Warehouse) -> DataFrame:
+    """`last_status` for a job that reads it several times."""
+    return last_status(data) if data.has("bike_last_status") or not data.has("bike_status") else materialize(last_status(data))
+
+
 def feed_last_seen(data: Warehouse) -> DataFrame:
     """Each network's newest poll time."""
     return data.read("feed_last_seen") if data.has("feed_last_seen") else gaps.last_seen(data.read("snapshots"))

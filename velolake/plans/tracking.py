@@ -9,7 +9,7 @@ from velolake.plans import state
 from velolake.plans.feeds import flat, landed_polls
 from velolake.settings import MIN_DISTANCE_M, LoadSettings
 from velolake.sources import polls
-from velolake.sources.scratch import staged
+from velolake.sources.scratch import materialize, scratch_scope
 from velolake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -20,20 +20,26 @@ def track_sightings(warehouse: Warehouse, sightings: DataFrame, station_uids: Da
     span = state.time_span(sightings)
     if span is None:
         return
-    last_status = state.last_status(warehouse)
-    pairs = movements.arrival_displacements(last_status, sightings, settings.min_distance_m)
-    new = movements.not_yet_stored(pairs, warehouse.read("bike_movement", span))
-    warehouse.commit(
-        append={"bike_movement": movements.with_movement_id(movements.classify(new, station_uids))},
-        replace={"bike_last_status": merges.merge_last_status(last_status, sightings)},
-    )
+
+    def new_movements() -> DataFrame:
+        pairs = movements.arrival_displacements(last_status, sightings, settings.min_distance_m)
+        new = movements.not_yet_stored(pairs, warehouse.read("bike_movement", span))
+        return movements.with_movement_id(movements.classify(new, station_uids))
+
+    with scratch_scope():
+        last_status = state.stored_last_status(warehouse)
+        warehouse.commit(
+            append={"bike_movement": new_movements},
+            replace={"bike_last_status": lambda: merges.merge_last_status(last_status, sightings)},
+        )
 
 
 def movements_incremental(spark: SparkSession, data_dir: str, output: str | None = None, settings: LoadSettings = LoadSettings()) -> DataFrame:
     """Infer movements from the landed polls and each bike's last status, without pairing history again."""
     data = Warehouse(spark, data_dir)
     warehouse = Warehouse.for_writing(spark, output, data)
-    with staged(landed_polls(data, "bike").drop("payload")) as parsed:
+    with scratch_scope():
+        parsed = materialize(landed_polls(data, "bike").drop("payload"))
         station_uids = movements.known_stations(warehouse.read("places"), polls.station_listings(parsed))
         always = station_uids.selectExpr("place_uid", "bigint(NULL) AS since_id")
         track_sightings(warehouse, polls.sighting_rows(parsed).distinct(), always, settings)

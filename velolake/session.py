@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -53,5 +54,8 @@ def concurrently[T](spark: SparkSession, actions: Mapping[str, Callable[[], T]])
     All of them have ended when this returns or raises.
     """
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()}
+        running = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for name, action in actions.items()
+        }
     return {name: future.result() for name, future in running.items()}

@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from velolake.functions.times import date_text
+from velolake.functions.times import day_key, month_key
 
 # The seven counters of a place.
 COUNTERS = (
@@ -19,7 +19,7 @@ COUNTERS = (
     "free_special_racks",
 )
 
-_PERIOD_PATTERNS = {"month": "yyyyMM", "day": "yyyyMMdd"}
+_PERIOD_KEYS = {"month": month_key, "day": day_key}
 
 
 @dataclass
@@ -38,7 +38,7 @@ class Table:
     @property
     def period_key(self) -> str:
         """The expression for the folder that a row belongs in."""
-        return date_text(self.time_column, _PERIOD_PATTERNS[self.period])
+        return _PERIOD_KEYS[self.period](self.time_column)
 
     def with_defaults(self, rows: DataFrame) -> DataFrame:
         return rows.fillna(self.defaults) if self.defaults else rows

@@ -50,6 +50,13 @@ class OwnFolder(Files):
         super().__init__(spark, parent)
         self.location = f"{parent.rstrip('/')}/velolake-{uuid4().hex}"
 
+    def hand_over(self, destination: str) -> None:
+        """Give the folder its final name, which must be new."""
+        target = self._path(destination)
+        self._system.mkdirs(target.getParent())
+        if self.exists(destination) or not self._system.rename(self._path(self.location), target):
+            raise FileExistsError(destination)
+
     def remove(self) -> None:
         self._system.delete(self._path(self.location), True)
 

@@ -7,11 +7,14 @@ column, and has a measured size from which later joins decide whether to broadca
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from velolake.sources.files import OwnFolder
 
+_SCOPE: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may go without naming one."""
@@ -31,21 +34,27 @@ def new_folder(spark: SparkSession) -> OwnFolder:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and keep them until the application ends."""
-    folder = new_folder(rows.sparkSession)
-    stored = _store(rows, folder)
-    folder.remove_at_exit()
-    return stored
+    """Compute the rows now. They are kept until the enclosing `scratch_scope` ends, or else the application."""
+    folder, scope = new_folder(rows.sparkSession), _SCOPE.get()
+    if scope is not None:
+        scope.append(folder)
+    rows.write.parquet(folder.location)
+    if scope is None:
+        folder.remove_at_exit()
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.location)
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute the rows now and keep them for the length of a block."""
-    folder = new_folder(rows.sparkSession)
+def scratch_scope() -> Iterator[None]:
+    """Remove what is materialized within the block when it ends, so that a long-running job leaves nothing behind."""
+    folders: list[OwnFolder] = []
+    outer = _SCOPE.set(folders)
     try:
-        yield _store(rows, folder)
+        yield
     finally:
-        folder.remove()
+        _SCOPE.reset(outer)
+        for folder in folders:
+            folder.remove()
 
 
 @contextmanager
@@ -55,8 +64,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
-
-
-def _store(rows: DataFrame, folder: OwnFolder) -> DataFrame:
-    rows.write.parquet(folder.location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.location)

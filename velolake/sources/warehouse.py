@@ -7,13 +7,13 @@
 
 Spark's writer puts each load into folders of its own, and one small record then makes them visible.
 So a job can read the table it replaces, a failed job leaves no trace, and no file is overwritten or
-removed. A warehouse takes one writer at a time and any number of readers.
+removed. The record says since which load each table, and each of its months, has been written, and
+which loads never finished. A warehouse takes one writer at a time and any number of readers.
 """
 
 import json
 from bisect import bisect_left
 from collections.abc import Callable, Mapping
-from contextlib import ExitStack
 from copy import deepcopy
 from functools import partial, reduce
 
@@ -25,10 +25,10 @@ from velolake.sources.catalog import TABLES, Table
 from velolake.sources.files import Files
 from velolake.sources.scratch import new_folder
 
-type Frames = Mapping[str, DataFrame]
+type Rows = DataFrame | Callable[[], DataFrame]
 
 # Spark's default, INT96, has no statistics, so time filters could not skip row groups.
-_WRITE_OPTIONS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+WRITE_OPTIONS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 class Warehouse:
@@ -71,6 +71,11 @@ class Warehouse:
         rows = self.read_periods(name, during.touches, first_load)
         return rows if during == ALL_TIME else rows.where(during.holds(self._table(name).time_column))
 
+    def read_newest_period(self, name: str) -> DataFrame:
+        """A table without the month or day folders that cannot hold its greatest time."""
+        newest = max(self._state["tables"].get(name, {}).get("periods", ()), default="")
+        return self.read_periods(name, lambda period: period >= newest)
+
     def read_periods(self, name: str, wanted: Callable[[str], bool], first_load: int = 0) -> DataFrame:
         """A table without the month or day folders whose key is not `wanted`."""
         table = self._table(name)
@@ -84,31 +89,34 @@ class Warehouse:
         parts = self._parts(name, lambda: self.spark.read.option("mergeSchema", True), ALL_TIME.touches, 0)
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts) if parts else self.read(name)
 
-    def commit(self, append: Frames = {}, replace: Frames = {}, replace_periods: Frames = {}) -> int:
+    def commit(
+        self,
+        append: Mapping[str, Rows] | None = None,
+        replace: Mapping[str, Rows] | None = None,
+        replace_periods: Mapping[str, Rows] | None = None,
+    ) -> int:
         """Write tables side by side, make them visible together, and return the load's number.
 
         `append` adds history, `replace` supersedes whole tables, and `replace_periods` supersedes the
-        months or days for which it brings rows.
+        months or days for which it brings rows. Rows given as a function are planned while others are written.
         """
-        load = self.version + 1
-        done = deepcopy(self._state)
+        append, replace, replace_periods = append or {}, replace or {}, replace_periods or {}
+        load, done = self.version + 1, deepcopy(self._state)
         self._publish({**self._state, "unfinished": [*self._state["unfinished"], load]})
 
-        frames = {**append, **replace, **replace_periods}
-        with ExitStack() as options:
-            for session in {rows.sparkSession for rows in frames.values()}:
-                options.enter_context(session_options(session, _WRITE_OPTIONS))
-            concurrently(self.spark, {name: partial(self._write, name, rows, load) for name, rows in frames.items()})
-
-        for name, rows in frames.items():
-            if name in replace or name not in done["tables"]:
-                done["tables"][name] = {"since": load if name in replace else 0, "periods": {}}
-            if name in replace_periods:
-                folders = self._period_folders(name).items()
-                written = {key: load for key, folder in folders if self._files.exists(f"{folder}/load={load}")}
-                done["tables"][name]["periods"].update(written)
+        def write(name: str, rows: Rows) -> None:
+            rows = rows() if callable(rows) else rows
+            if name in replace:
+                done["tables"][name] = {"since": load, "periods": {}}
+            entry = done["tables"].setdefault(name, {"since": 0, "periods": {}})
             if name not in TABLES:
-                done["tables"][name]["ddl"] = ", ".join(f"{column} {kind}" for column, kind in rows.dtypes)
+                entry["ddl"] = rows.schema.toNullable().toDDL()
+            for period in self._write(name, rows, load):
+                entry["periods"][period] = load if name in replace_periods else entry["periods"].get(period, entry["since"])
+
+        with session_options(self.spark, WRITE_OPTIONS):
+            tables = {**append, **replace, **replace_periods}
+            concurrently(self.spark, {name: partial(write, name, rows) for name, rows in tables.items()})
         self._publish(done)
         return load
 
@@ -133,8 +141,7 @@ class Warehouse:
             initial = self._base._parts(name, reader, wanted, 0) if self._base.has(name) else []
         else:
             initial = [reader().parquet(plain)] if self._files.exists(plain) else []
-        if entry and entry["periods"]:
-            replaced = ", ".join(f"'{key}'" for key in entry["periods"])
+        if replaced := entry and ", ".join(key for key, since in entry["periods"].items() if since):
             initial = [part.where(f"{self._table(name).period_key} NOT IN ({replaced})") for part in initial]
         return initial + parts
 
@@ -144,35 +151,33 @@ class Warehouse:
         table, entry = self._table(name), self._state["tables"][name]
         if not table.time_column:
             return [reader().parquet(f"{self.root}/{name}/load={entry['since']}")]
-        folders = {key: folder for key, folder in self._period_folders(name).items() if wanted(key)}
-        if not folders:
+        periods = {key: max(since, first_load) for key, since in entry["periods"].items() if wanted(key)}
+        if not periods:
             return []
-        counts = [f"load >= {max(entry['since'], first_load)} AND load <= {self.version}"]
-        counts += [f"load <> {load}" for load in self._state["unfinished"]]
-        if replaced := [f"WHEN {key} THEN {load}" for key, load in entry["periods"].items() if key in folders]:
-            counts.append(f"load >= CASE int({table.period}) {' '.join(replaced)} ELSE 0 END")
-        rows = reader().option("basePath", f"{self.root}/{name}").parquet(*folders.values())
+        since = f"CASE {table.period} {' '.join(f'WHEN {key} THEN {load}' for key, load in periods.items())} END"
+        counts = [f"load BETWEEN {since} AND {self.version}", *(f"load <> {load}" for load in self._state["unfinished"])]
+        folders = (f"{self.root}/{name}/{table.period}={key}" for key in periods)
+        rows = reader().option("basePath", f"{self.root}/{name}").parquet(*folders)
         return [rows.where(" AND ".join(counts)).drop(table.period, "load")]
 
-    def _write(self, name: str, rows: DataFrame, load: int) -> None:
-        table = TABLES.get(name)
+    def _write(self, name: str, rows: DataFrame, load: int) -> list[str]:
+        """Write one table's part of a load, and return the periods that it has rows for."""
+        table, folder = TABLES.get(name), f"{self.root}/{name}"
         if table:
             declared = {column.name: column.dataType.simpleString() for column in table.schema}
             if wrong := [column for column, kind in rows.dtypes if declared.get(column, kind) != kind]:
                 raise TypeError(f"{name} declares other types for {', '.join(wrong)}")
-        if table and table.time_column:
-            keyed = rows.selectExpr("*", f"{table.period_key} AS {table.period}", f"{load} AS load")
-            keyed.write.partitionBy(table.period, "load").mode("append").parquet(f"{self.root}/{name}")
-        else:
-            rows.write.parquet(f"{self.root}/{name}/load={load}")
+        if not (table and table.time_column):
+            rows.write.parquet(f"{folder}/load={load}")
+            return []
+        keyed = rows.selectExpr("*", f"{table.period_key} AS {table.period}", f"{load} AS load")
+        keyed.write.partitionBy(table.period, "load").mode("append").parquet(folder)
+        periods = self._files.partition_values(folder, table.period)
+        return [key for key in periods if self._files.exists(f"{folder}/{table.period}={key}/load={load}")]
 
     def _table(self, name: str) -> Table:
         return TABLES.get(name) or Table(self._state["tables"][name]["ddl"])
 
-    def _period_folders(self, name: str) -> dict[str, str]:
-        folder, period = f"{self.root}/{name}", self._table(name).period
-        return {key: f"{folder}/{period}={key}" for key in self._files.partition_values(folder, period)}
-
     def _record(self, version: int) -> str:
         return f"{self.root}/_versions/{version}.json"
 

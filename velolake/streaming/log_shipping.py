@@ -15,7 +15,8 @@ def start_log_events(log_lines: DataFrame, output: str, every_s: float | None =
     The state store keeps the key of every line seen, and the file sink commits each batch exactly once.
     """
     events = collector_logs.events(project_lines(log_lines).dropDuplicates(list(collector_logs.LINE_KEY)))
-    return start(events.writeStream.format("parquet").option("path", f"{output}/log_events.parquet"), output, "log_events", every_s)
+    writer = events.writeStream.format("parquet").option("path", f"{output}/log_events.parquet")
+    return start(events.sparkSession, writer, output, "log_events", every_s)
 
 
 def stream_log_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

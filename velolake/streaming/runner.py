@@ -1,16 +1,18 @@
 """Reading an inbox of Parquet files as a stream, starting a job on it, and replaying a stored table through it."""
 
 from collections.abc import Callable
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from velolake.operators.joins import estimated_bytes
-from velolake.session import session_options
+from velolake.session import concurrently, session_options
 from velolake.sources.catalog import TABLES
+from velolake.sources.files import OwnFolder
 from velolake.sources.scratch import new_folder
-from velolake.sources.warehouse import Warehouse
+from velolake.sources.warehouse import WRITE_OPTIONS, Warehouse
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STORED_BYTES_PER_PARTITION = 8 << 20
@@ -23,10 +25,11 @@ def read_inbox(spark: SparkSession, inbox: str, table: str, max_files: int | Non
     return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(inbox)
 
 
-def start(writer: DataStreamWriter, output: str, job: str, every_s: float | None) -> StreamingQuery:
+def start(spark: SparkSession, writer: DataStreamWriter, output: str, job: str, every_s: float | None) -> StreamingQuery:
     """Start a job with its checkpoint inside its output."""
     trigger = {"processingTime": f"{every_s} seconds"} if every_s else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{output}/_checkpoints/{job}").trigger(**trigger).start()
+    with session_options(spark, WRITE_OPTIONS):
+        return writer.option("checkpointLocation", f"{output}/_checkpoints/{job}").trigger(**trigger).start()
 
 
 def start_loading(
@@ -37,7 +40,7 @@ def start_loading(
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         load(Warehouse.for_writing(rows.sparkSession, output), batch)
 
-    return start(rows.writeStream.outputMode(mode).foreachBatch(load_batch), output, job, every_s)
+    return start(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(load_batch), output, job, every_s)
 
 
 def replay(
@@ -56,17 +59,27 @@ def replay(
     spark, rows = data.spark, data.read(table)
     output = output or new_folder(spark).location
     inbox = f"{output}/_inbox/{table}"
-    low, high, total = rows.selectExpr(f"coalesce(min({order}), 0)", f"coalesce(max({order}), 0)", "count(*)").first()
-    borders = sorted({low + (high + 1 - low) * step // deliveries for step in range(deliveries + 1)})
-
     # Every state partition writes a file for each batch, so a small table gets no more than the cores need.
-    cores = spark.sparkContext.defaultParallelism
-    partitions = min(int(spark.conf.get(_SHUFFLE_PARTITIONS)), max(cores, estimated_bytes(rows) // _STORED_BYTES_PER_PARTITION))
-    rows_per_file = max(total // (deliveries * cores), _MIN_ROWS_PER_FILE)
-    for number, (first, beyond) in enumerate(pairwise(borders)):
-        delivery = rows.where(f"{order} BETWEEN {first} AND {beyond - 1}")
-        delivery.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{inbox}/replay-{number}")
+    needed = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // _STORED_BYTES_PER_PARTITION)
+    partitions = min(needed, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
+    for name, delivery in _write_ranges(rows, order, deliveries, f"{output}/_inbox").items():
+        delivery.hand_over(f"{inbox}/{name}")
         with session_options(spark, {_SHUFFLE_PARTITIONS: str(partitions)}):
             query = start_job(read_inbox(spark, inbox, table), output)
         query.awaitTermination()
     return Warehouse.for_writing(spark, output)
+
+
+def _write_ranges(rows: DataFrame, order: str, count: int, parent: str) -> dict[str, OwnFolder]:
+    """Write equally wide ranges of `order`, each as enough files to occupy the cores, and return them in order."""
+    spark = rows.sparkSession
+    low, high, total = rows.selectExpr(f"coalesce(min({order}), 0)", f"coalesce(max({order}), 0)", "count(*)").first()
+    borders = sorted({low + (high + 1 - low) * step // count for step in range(count + 1)})
+    rows_per_file = max(total // (count * spark.sparkContext.defaultParallelism), _MIN_ROWS_PER_FILE)
+
+    def write(first: int, beyond: int) -> OwnFolder:
+        folder = OwnFolder(spark, parent)
+        rows.where(f"{order} BETWEEN {first} AND {beyond - 1}").write.option("maxRecordsPerFile", rows_per_file).parquet(folder.location)
+        return folder
+
+    return concurrently(spark, {f"replay-{number}": partial(write, *ends) for number, ends in enumerate(pairwise(borders))})
