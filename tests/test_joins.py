@@ -36,6 +36,12 @@ def test_salting_spreads_hot_and_missing_keys(spark, no_broadcasts, facts, place
     assert max(sizes) < 1.5 * 6000 / 8
 
 
+def test_a_dimension_is_measured_before_the_facts_are_shuffled(spark, facts):
+    few = spark.range(10**7).where("id < 10").toDF("place_uid")
+    assert not joins.fits_broadcast(few)
+    assert "hashpartitioning" not in joins.lookup(facts, few, ["place_uid"])._jdf.queryExecution().simpleString()
+
+
 def test_only_small_inputs_are_broadcast_or_dealt_out(spark, places):
     huge = spark.range(10**12)
     assert joins.fits_broadcast(places) and not joins.fits_broadcast(huge)

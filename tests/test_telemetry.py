@@ -51,6 +51,11 @@ def test_search_looks_at_the_whole_content(spark):
     assert collector_logs.search(lines).count() == 5
 
 
+def test_search_sees_through_the_envelopes_escapes(spark):
+    lines = frame(spark, "log_lines", [{"container": "c1", "line_no": 1, "line": r'{"log": "\u0065rror in \"a\/b\""}'}])
+    assert collector_logs.search(lines, "error").count() == collector_logs.search(lines, '"a/b"').count() == 1
+
+
 def test_counters_and_streaks_follow_line_order_within_a_run(spark):
     def iteration(event, **fields):
         return {"run_id": "r1", "event": f"ingest_{event}", "duration_ms": 10, **fields}

@@ -38,6 +38,7 @@ _OPTIONS = {
     "split": {**_TIME, "required": True, "help": "learn from before this time and predict from it on"},
     "poll_interval_s": {"type": int, "default": POLL_INTERVAL_S, "help": "seconds between polls"},
     "min_distance_m": {"type": float, "help": "the shortest shift that counts"},
+    "min_absence_s": {"type": int, "help": "seconds off the feed after which a bike is missing"},
     "store_raw_json": {"action": argparse.BooleanOptionalAction, "default": True, "help": "archive each poll's payload"},
     "time_zone": {"help": "the zone whose clock hours to use instead of UTC"},
     "text": {"default": "", "help": "the text to search for; every line unless named"},
@@ -71,7 +72,8 @@ def _run_health(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _run_stream(spark: SparkSession, args: argparse.Namespace) -> int:
-    args.function(read_inbox(spark, args.inbox, args.table, args.max_files), **_arguments(args)).awaitTermination()
+    rows = read_inbox(spark, args.inbox, args.table, args.max_files, args.inbox_format)
+    args.function(rows, **_arguments(args)).awaitTermination()
     return 0
 
 
@@ -94,7 +96,8 @@ def _parser() -> argparse.ArgumentParser:
     command("health", overall_health, _run_health)
     for name, (start, table) in STREAMS.items():
         options = command(f"follow_{name}", start, _run_stream, table=table)
-        options.add_argument("--inbox", required=True, help=f"the folder in which Parquet files of {table} land")
+        options.add_argument("--inbox", required=True, help=f"the folder in which files of {table} rows land")
+        options.add_argument("--inbox-format", choices=("parquet", "json"), default="parquet")
         options.add_argument("--max-files", type=int, help="the most files to take into one batch")
     for name, job in all_jobs().items():
         options = command(name, job, _run_job)

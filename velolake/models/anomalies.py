@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from velolake.functions import geodesy
 from velolake.operators.frames import summarize
-from velolake.operators.joins import lookup, lookup_ends
+from velolake.operators.joins import lookup, lookup_all, lookup_ends
 from velolake.operators.places import stations
 from velolake.settings import MIN_DISTANCE_M, POLL_INTERVAL_S
 from velolake.sources.scratch import materialize
@@ -12,6 +12,7 @@ from velolake.sources.scratch import materialize
 # Scores are robust standard deviations; this is the customary limit for an outlier.
 UNUSUAL_SCORE = 3.5
 
+_IS_RIDE = f"distance_m >= {MIN_DISTANCE_M}"
 _MIN_PEERS = 30
 _MIN_SPREAD = 0.15
 _QUARTILES_PER_DEVIATION = 1.349
@@ -32,13 +33,15 @@ def score_movements(movements: DataFrame, places: DataFrame, bikes: DataFrame) -
     Medians and quartiles describe the ordinary, so the outliers sought do not distort the yardstick.
     """
     described = materialize(_described(movements, places, bikes))
-    rides = described.where(f"distance_m >= {MIN_DISTANCE_M}")
     move = ["start_snapshot_id", "end_snapshot_id", "route"]
-    convoys = summarize(rides, move, "count(*) AS moved_together").where("moved_together > 1")
+    convoys = summarize(described.where(_IS_RIDE), move, "count(*) AS moved_together").where("moved_together > 1")
 
-    compared = described.join(convoys, move, "left")
-    compared = _with_deviation(compared, rides, "log_duration", ["length_band", "bike_type_id"], "slowness")
-    compared = _with_deviation(compared, rides, "log_distance", ["everywhere", "city_uid"], "farness")
+    yardsticks = [_yardstick(described, "log_duration", "duration_peers"), _yardstick(described, "log_distance", "distance_peers")]
+    compared = lookup_all(described, [*yardsticks, (convoys, move)]).selectExpr(
+        "*",
+        "(log_duration - log_duration_median) / log_duration_spread AS slowness",
+        "(log_distance - log_distance_median) / log_distance_spread AS farness",
+    )
     signals = {
         "too_fast": "-slowness",
         "long_absence": "slowness",
@@ -67,7 +70,8 @@ def _described(movements: DataFrame, places: DataFrame, bikes: DataFrame) -> Dat
     # A missing distance or duration is taken from the positions or the times.
     metres = f"greatest(coalesce(distance_m, {geodesy.rough_m('start_lat', 'start_lng', 'end_lat', 'end_lng')}, 1000), {MIN_DISTANCE_M})"
     seconds = "greatest(coalesce(duration_seconds, unix_seconds(end_fetched_at) - unix_seconds(start_fetched_at)), 0)"
-    located = lookup_ends(movements, sites).selectExpr(
+    typed = lookup(movements, bikes.select("bike_number", "bike_type_id"), ["bike_number"])
+    return lookup_ends(typed, sites, costly=True).selectExpr(
         "movement_id",
         "bike_number",
         "start_snapshot_id",
@@ -76,26 +80,23 @@ def _described(movements: DataFrame, places: DataFrame, bikes: DataFrame) -> Dat
         "distance_m",
         "duration_seconds",
         "xxhash64(start_lat, start_lng, end_lat, end_lng) AS route",
-        "true AS everywhere",
-        "coalesce(start_city_uid, end_city_uid) AS city_uid",
+        f"struct(floor(2 * log2(least({metres}, 8192))) AS wide, bike_type_id) AS duration_peers",
+        "struct(true AS wide, coalesce(start_city_uid, end_city_uid) AS city_uid) AS distance_peers",
         f"ln({metres}) AS log_distance",
-        f"floor(2 * log2(least({metres}, 8192))) AS length_band",
         f"ln({seconds} + {POLL_INTERVAL_S}) AS log_duration",
         f"greatest({', '.join(off_station)}) AS off_station_m",
         f"{' OR '.join(impossible)} AS is_impossible",
     )
-    return lookup(located, bikes.select("bike_number", "bike_type_id"), ["bike_number"], costly=True)
 
 
-def _with_deviation(rows: DataFrame, rides: DataFrame, value: str, peers: list[str], name: str) -> DataFrame:
-    """Add how many robust deviations `value` lies above its peers' median.
+def _yardstick(described: DataFrame, value: str, peers: str) -> tuple[DataFrame, list[str]]:
+    """The median and robust deviation of `value` among the rides of each peer group, and the column to join on.
 
-    Where the peers are too few or unknown, all rides that share the first of the two columns stand in.
+    Where a group has too few rides, all rides that share the `wide` part of its key stand in.
     """
-    quartiles = f"percentile_approx({value}, array(0.25, 0.5, 0.75), 1000)"
-    close = summarize(rides, peers, f"if(count(*) >= {_MIN_PEERS}, {quartiles}, NULL) AS _close")
-    wide = summarize(rides, peers[:1], f"{quartiles} AS _wide")
-    q = "coalesce(_close, _wide)"
-    spread = f"greatest(({q}[2] - {q}[0]) / {_QUARTILES_PER_DEVIATION}D, {_MIN_SPREAD}D)"
-    with_peers = lookup(lookup(rows, wide, peers[:1], costly=True), close, peers, costly=True)
-    return with_peers.selectExpr(*rows.columns, f"({value} - {q}[1]) / {spread} AS {name}")
+    quartiles = f"percentile_approx(if({_IS_RIDE}, {value}, NULL), array(0.25, 0.5, 0.75), 1000)"
+    close = summarize(described, [peers], f"if(count_if({_IS_RIDE}) >= {_MIN_PEERS}, {quartiles}, NULL) AS close")
+    wide = summarize(described, [f"{peers}.wide AS wide"], f"{quartiles} AS fallback")
+    both = close.selectExpr("*", f"{peers}.wide").join(wide, "wide").selectExpr(peers, "coalesce(close, fallback) AS q")
+    spread = f"greatest((q[2] - q[0]) / {_QUARTILES_PER_DEVIATION}D, {_MIN_SPREAD}D)"
+    return both.selectExpr(peers, f"q[1] AS {value}_median", f"{spread} AS {value}_spread"), [peers]

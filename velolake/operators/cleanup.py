@@ -50,6 +50,7 @@ def count_movements(movements: DataFrame, places: DataFrame) -> DataFrame:
         "count_if(is_short) AS short",
         "count(start_is_pseudo) AS pseudo_starts",
         "count(end_is_pseudo) AS pseudo_ends",
+        "count_if(start_is_pseudo AND start_place_uid = end_place_uid) AS pseudo_loops",
         "count_if(start_is_pseudo AND NOT is_short) + count_if(end_is_pseudo AND NOT is_short) AS ends_to_detach",
         "count_if(is_short OR start_is_pseudo OR end_is_pseudo) AS affected",
     )

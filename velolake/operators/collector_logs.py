@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from velolake.functions.times import HOUR, parse_iso, period_no
 from velolake.operators.frames import stack, summarize
 from velolake.operators.sequences import Sequence
-from velolake.sources.logs import EVENT_FIELDS, with_content, with_record
+from velolake.sources.logs import EVENT_FIELDS, may_mention, with_content, with_record
 from velolake.sources.scratch import materialize
 
 LINE_KEY = ("container", "line_no")
@@ -26,6 +26,7 @@ _RUN = ("container", "run_id")
 _RUN_LINES = Sequence.by_number(_RUN, "line_no")
 _IS_ITERATION = "event IN ('ingest_success', 'ingest_failed')"
 _IS_FAILURE = "event = 'ingest_failed'"
+_TROUBLE_EVENTS = ("ingest_failed", "startup_success")
 
 
 def events(lines: DataFrame) -> DataFrame:
@@ -37,9 +38,10 @@ def events(lines: DataFrame) -> DataFrame:
 
 def search(lines: DataFrame, text: str | None = None) -> DataFrame:
     """The lines whose content contains `text` anywhere, or all lines, in short form."""
-    contents = with_content(lines)
     if text:
-        contents = contents.where(F.col("content").contains(text))
+        contents = with_content(may_mention(lines, text)).where(F.col("content").contains(text))
+    else:
+        contents = with_content(lines)
     fields = ", ".join(f"coalesce(record.{name}, '')" for name in EVENT_FIELDS)
     return with_record(contents, *EVENT_FIELDS).selectExpr(*LINE_KEY, f"concat_ws(' ', {fields}) AS formatted").distinct()
 
@@ -120,8 +122,8 @@ def gap_causes(gaps: DataFrame, lines: DataFrame) -> DataFrame:
     gap = ["domain", "gap_start", "gap_end", "gap_seconds"]
     hours = f"explode(sequence({period_no('gap_start', HOUR)}, {period_no('gap_end', HOUR)})) AS hour"
     trouble = (
-        _records(lines)
-        .where("event IN ('ingest_failed', 'startup_success')")
+        _records(may_mention(lines, *_TROUBLE_EVENTS))
+        .where(f"event IN {_TROUBLE_EVENTS}")
         .selectExpr("domain", f"{period_no('ts', HOUR)} AS hour", "ts", "event")
     )
     during = "ts > gap_start AND ts <= gap_end"

@@ -6,7 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velolake.functions.numbers import rounded_ratio
-from velolake.functions.times import DAY, HOUR, MINUTE, hour_of_day, instant, period_start, rounded_between, weekday
+from velolake.functions.times import (
+    DAY,
+    HOUR,
+    MINUTE,
+    hour_of_day,
+    instant,
+    period_start,
+    rounded_between,
+    weekday,
+    whole_seconds_between,
+)
 from velolake.operators.domains import also_overall, always_overall, with_domain
 from velolake.operators.frames import stack, summarize
 from velolake.operators.gaps import last_seen
@@ -23,6 +33,7 @@ HOTSPOT_WINDOW_S = DAY
 _CITY_TOTALS = ("sum(available_bikes) AS available_bikes", "sum(booked_bikes) AS reserved_bikes")
 _LISTING_TOTALS = ("count(DISTINCT bike_number) AS bikes_listed", "count_if(NOT active) AS inactive_bikes")
 _IN_USE = "greatest(bikes_listed - available_bikes - reserved_bikes, 0) AS bikes_in_use"
+_WHEREABOUTS = ("lat AS latitude", "lng AS longitude", f"{location('name')} AS location_name")
 
 
 def latest_rows(status: DataFrame) -> DataFrame:
@@ -124,6 +135,20 @@ def city_availability(city_status: DataFrame, cities: DataFrame) -> DataFrame:
     return summarize(named, ["hour_start", "city_name"], "try_divide(sum(total), sum(polls)) AS avg_available")
 
 
+def shortfall(city_status: DataFrame, cities: DataFrame, low_percent: int = 75) -> DataFrame:
+    """Each city's daily supply against its target fleet. `low_polls` had under `low_percent` of it available."""
+    days = summarize(
+        city_status.where("set_point_bikes > 0 AND available_bikes IS NOT NULL"),
+        ["city_uid", f"{period_start('fetched_at', DAY)} AS day_start"],
+        "count(*) AS polls",
+        f"count_if(100L * available_bikes < {low_percent}L * set_point_bikes) AS low_polls",
+        "avg(set_point_bikes) AS avg_target",
+        "avg(available_bikes) AS avg_available",
+        "greatest(max(bigint(set_point_bikes) - available_bikes), 0) AS worst_shortfall",
+    )
+    return days.join(cities.selectExpr("city_uid", "name AS city_name"), "city_uid", "left")
+
+
 def activity(sightings: DataFrame, by_weekday: bool = False, time_zone: str | None = None) -> DataFrame:
     """Different bikes seen in each hour of the day or of the week, on UTC clocks unless a zone is named."""
     if time_zone:
@@ -142,22 +167,25 @@ def hotspots(sightings: DataFrame, places: DataFrame) -> DataFrame:
 
 def current_positions(last_status: DataFrame, snapshots: DataFrame, places: DataFrame) -> DataFrame:
     """The bikes whose last status is as new as their network's newest poll."""
-    newest = last_seen(snapshots)
-    positions = last_status.select("bike_number", "snapshot_id", "fetched_at", "place_uid", "lat", "lng")
-    positions = lookup(positions, snapshots.select("snapshot_id", "domain"), ["snapshot_id"], "inner", costly=True)
-    current = lookup(positions, newest, ["domain", "fetched_at"], "left_semi", costly=True)
+    current = _against_network(last_status, snapshots).where("fetched_at = network_seen_at")
     return (
         lookup(current, places.select("place_uid", "name"), ["place_uid"], costly=True)
-        .withColumn("newest_overall", F.col("fetched_at") == newest.selectExpr("max(fetched_at)").scalar())
-        .selectExpr(
-            "bike_number",
-            "domain",
-            "fetched_at",
-            "newest_overall",
-            "lat AS latitude",
-            "lng AS longitude",
-            f"{location('name')} AS location_name",
-        )
+        .withColumn("newest_overall", F.col("fetched_at") == snapshots.selectExpr("max(fetched_at)").scalar())
+        .selectExpr("bike_number", "domain", "fetched_at", "newest_overall", *_WHEREABOUTS)
+    )
+
+
+def missing_bikes(last_status: DataFrame, snapshots: DataFrame, places: DataFrame, min_absence_s: int) -> DataFrame:
+    """The bikes that their network has gone on polling without for at least `min_absence_s`, and where they last were.
+
+    The absence runs to the network's newest poll, not to the present, so a feed outage reports no bike.
+    """
+    absent = _against_network(last_status, snapshots).selectExpr(
+        "*", f"{whole_seconds_between('fetched_at', 'network_seen_at')} AS absent_seconds"
+    )
+    missing = absent.where(f"absent_seconds >= {min_absence_s}")
+    return lookup(missing, places.select("place_uid", "name"), ["place_uid"], costly=True).selectExpr(
+        "bike_number", "domain", "fetched_at AS last_seen_at", "absent_seconds", "active AS was_active", *_WHEREABOUTS
     )
 
 
@@ -180,3 +208,10 @@ def longest_dwell(last_status: DataFrame, bikes: DataFrame, places: DataFrame, m
         .selectExpr("bike_number", f"{location('name')} AS location_name", "dwell_minutes")
         .orderBy(*ranking)
     )
+
+
+def _against_network(last_status: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Each last status with its `domain` and that domain's newest poll time, `network_seen_at`."""
+    seen = last_status.select("bike_number", "snapshot_id", "fetched_at", "place_uid", "active", "lat", "lng")
+    seen = lookup(seen, snapshots.select("snapshot_id", "domain"), ["snapshot_id"], "inner", costly=True)
+    return lookup(seen, last_seen(snapshots).toDF("domain", "network_seen_at"), ["domain"], "inner", costly=True)

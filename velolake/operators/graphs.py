@@ -139,19 +139,18 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "* EXCEPT (src, dst)")
 
 
-def _redirected(rows: DataFrame, merge: DataFrame, *columns: str) -> DataFrame:
+def _redirected(rows: DataFrame, merge: DataFrame, *columns: str, costly: bool = False) -> DataFrame:
     """Replace the node in each column by its `target` in the merge, if it has one."""
-    for column in columns:
-        followed = lookup(rows, merge.selectExpr(f"id AS {column}", "target AS _target"), [column], costly=True)
-        rows = followed.selectExpr(*(f"coalesce(_target, {name}) AS {name}" if name == column else name for name in rows.columns))
-    return rows
+    sides = [(merge.selectExpr(f"id AS {column}", f"target AS _new_{column}"), [column]) for column in columns]
+    followed = (f"coalesce(_new_{name}, {name}) AS {name}" if name in columns else name for name in rows.columns)
+    return lookup_all(rows, sides, costly=costly).selectExpr(*followed)
 
 
 def _nearby_roots(choices: DataFrame) -> DataFrame:
     """Follow each choice to a node that stays, or to a pair that choose each other. Nodes far from one wait a pass."""
     ahead = _redirected(choices, choices, "target").selectExpr("*", "target AS next")
-    ahead = _redirected(ahead, choices, "next").selectExpr("*", "next AS after_next")
-    arrived = _redirected(ahead, choices, "after_next").where("after_next IN (target, next)")
+    ahead = _redirected(ahead, choices, "next", costly=True).selectExpr("*", "next AS after_next")
+    arrived = _redirected(ahead, choices, "after_next", costly=True).where("after_next IN (target, next)")
     return arrived.selectExpr("id", "least(next, after_next) AS target")
 
 
@@ -159,5 +158,5 @@ def _labelled(nodes: DataFrame, merges: list[DataFrame]) -> DataFrame:
     """Label each node with where the merges, one after the other, took it."""
     labelled = nodes.selectExpr("*", "id AS label")
     for merge in merges:
-        labelled = _redirected(labelled, merge, "label")
+        labelled = _redirected(labelled, merge, "label", costly=True)
     return labelled

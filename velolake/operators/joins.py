@@ -12,13 +12,13 @@ _SALTS_PER_PARTITION = 8
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's size estimate. It comes from file sizes, so it is to be trusted for stored data only."""
+    """Spark's size estimate. It comes from the sizes of the files that the rows are read from."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= _broadcast_limit(rows)
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -31,24 +31,57 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if estimated_bytes(rows) < cores * spark._jconf.filesOpenCostInBytes() else rows
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, on: list[str], how: str = "left", costly: bool = False) -> DataFrame:
-    """Join facts to a stored dimension: by broadcast if it fits, otherwise with the busiest keys salted.
+def lookup(
+    facts: DataFrame, dimension: DataFrame, on: list[str], how: str = "left", costly: bool = False
+) -> DataFrame:
+    """Join facts to a dimension: by broadcast if it fits, otherwise with the busiest keys salted.
 
     Finding those keys reads the facts a second time, so `costly` facts are then stored first.
     """
-    if fits_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), on, how)
-    facts = materialize(facts) if costly else facts
-    return _salted_join(facts, dimension, on, how, facts)
+    return lookup_all(facts, [(dimension, on)], how, costly)
 
 
 def lookup_ends(movements: DataFrame, places: DataFrame, how: str = "left", costly: bool = False) -> DataFrame:
     """`lookup` both ends of movements by place uid. Each column of `places` gains `start_` or `end_`."""
-    small = fits_broadcast(places)
-    joined = movements = materialize(movements) if costly and not small else movements
-    for end in ("start", "end"):
-        side, on = places.toDF(*(f"{end}_{column}" for column in places.columns)), [f"{end}_place_uid"]
-        joined = joined.join(F.broadcast(side), on, how) if small else _salted_join(joined, side, on, how, movements)
+    places, fits = _sized(places)
+    sides = [
+        (places.toDF(*(f"{end}_{column}" for column in places.columns)), fits, [f"{end}_place_uid"])
+        for end in ("start", "end")
+    ]
+    return _join_each(movements, sides, how, costly)
+
+
+def lookup_all(
+    facts: DataFrame, dimensions: list[tuple[DataFrame, list[str]]], how: str = "left", costly: bool = False
+) -> DataFrame:
+    """`lookup` several dimensions, each given with the columns of `facts` to join it on."""
+    return _join_each(facts, [(*_sized(dimension), on) for dimension, on in dimensions], how, costly)
+
+
+def _sized(dimension: DataFrame) -> tuple[DataFrame, bool]:
+    """The dimension, and whether it fits a broadcast.
+
+    Estimates ignore how much filters and aggregates remove. Before the facts are shuffled on account
+    of one, the dimension is stored and judged by its real size.
+    """
+    if fits_broadcast(dimension):
+        return dimension, True
+    if _broadcast_limit(dimension) < 0:
+        return dimension, False
+    stored = materialize(dimension)
+    return stored, fits_broadcast(stored)
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _join_each(facts: DataFrame, sides: list[tuple[DataFrame, bool, list[str]]], how: str, costly: bool) -> DataFrame:
+    if costly and not all(fits for _, fits, _ in sides):
+        facts = materialize(facts)
+    joined = facts
+    for side, fits, on in sides:
+        joined = joined.join(F.broadcast(side), on, how) if fits else _salted_join(joined, side, on, how, facts)
     return joined
 
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from velolake.functions.times import HOUR, period_no
-from velolake.operators.frames import summarize
+from velolake.operators.frames import stack, summarize
 
 _UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -113,19 +113,16 @@ class Sequence:
     def _accumulate(self, rows: DataFrame, function: str, terms: Mapping[str, str], frame: str) -> DataFrame:
         """Each chunk is headed by an extra row that carries in the total of the chunks before it."""
         keys, order = ", ".join(self.keys), ", ".join(self.order)
-        chunked = rows.selectExpr("*", f"{self.chunk} AS _chunk", *(f"{term} AS {name}" for name, term in terms.items()))
+        chunked = rows.selectExpr("*", f"{self.chunk} AS _chunk")
+        totals = summarize(chunked, [*self.keys, "_chunk"], *(f"{function}({terms[name]}) AS {name}" for name in terms))
         earlier_chunks = f"OVER (PARTITION BY {keys} ORDER BY _chunk {_BEFORE_HERE})"
-        totals = summarize(chunked, [*self.keys, "_chunk"], *(f"{function}({name}) AS {name}" for name in terms))
-        carried = totals.selectExpr(
-            *self.keys, "_chunk", "true AS _carried", *(f"{function}({name}) {earlier_chunks} AS {name}" for name in terms)
-        )
-        in_chunk = f"OVER (PARTITION BY {keys}, _chunk ORDER BY _carried DESC, {order} {frame})"
-        return (
-            chunked.unionByName(carried, allowMissingColumns=True)
-            .selectExpr(*rows.columns, "_carried", *(f"{function}({name}) {in_chunk} AS {name}" for name in terms))
-            .where("_carried IS NULL")
-            .drop("_carried")
-        )
+        carry = ", ".join(f"{function}({name}) {earlier_chunks} AS {name}" for name in terms)
+        heads = totals.selectExpr(*self.keys, "_chunk", f"struct({carry}) AS _carry", "true AS _is_head")
+        in_chunk = f"OVER (PARTITION BY {keys}, _chunk ORDER BY _is_head DESC, {order} {frame})"
+        running = (f"{function}(if(_is_head, _carry.{name}, {terms[name]})) {in_chunk} AS {name}" for name in terms)
+        # With the shuffle spelt out, the terms are computed after it instead of being sent through it.
+        headed = stack(chunked, heads).repartition(*self.keys, "_chunk")
+        return headed.selectExpr(*rows.columns, "_is_head", *running).where("_is_head IS NULL").drop("_is_head")
 
     def _with_neighbours(self, rows: DataFrame, *window_columns: str) -> DataFrame:
         """Add `later`, the row itself, and `earlier`, its predecessor in the chunk. Structs are built after the shuffle."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from velolake.functions.documents import integer_entries
 from velolake.functions.expressions import once
+from velolake.functions.geodesy import distance_m
 from velolake.functions.times import DAY, HOUR, period_no, period_start, whole_seconds_between
 from velolake.operators.frames import summarize
 from velolake.operators.gaps import GAP_INTERVALS
@@ -13,6 +14,25 @@ from velolake.operators.sequences import Sequence
 from velolake.settings import POLL_INTERVAL_S
 
 
+def changes(polled_stations: DataFrame) -> DataFrame:
+    """The polls at which a station's position, name, city or racks differ from its previous poll.
+
+    The place table keeps only the newest values. A station that moves takes its bikes along, so this
+    also explains movements that nobody rode.
+    """
+    watched = ("name", "city_uid", "bike_racks", "lat", "lng")
+    rows = polled_stations.selectExpr("place_uid", "version.document_id AS snapshot_id", "version.fetched_at", *watched)
+    differs = " OR ".join(f"NOT earlier.{name} <=> later.{name}" for name in watched)
+    pairs = Sequence.by_poll_time("place_uid").pairs(rows.distinct(), differs)
+    return pairs.selectExpr(
+        "place_uid",
+        "later.snapshot_id",
+        "later.fetched_at",
+        f"{distance_m('earlier.lat', 'earlier.lng', 'later.lat', 'later.lng')} AS moved_m",
+        *(f"{row}.{name} AS {age}_{name}" for name in watched for row, age in (("earlier", "old"), ("later", "new"))),
+    )
+
+
 def stockouts(place_status: DataFrame, places: DataFrame, interval_s: int = POLL_INTERVAL_S) -> DataFrame:
     """Each period in which a station had no bike to rent. A feed gap ends it, as nothing is known of the gap."""
 

@@ -135,4 +135,7 @@ def _histogram(movements: DataFrame, column: str, label: str, width: int, bins:
 def _newest_with_names(movements: DataFrame, places: DataFrame, top: int) -> DataFrame:
     newest_first = (F.desc("end_fetched_at"), "movement_id")
     newest = movements.orderBy(*newest_first).limit(top)
-    return lookup_ends(newest, places.select("place_uid", "name"), costly=True).orderBy(*newest_first)
+    for end in ("start", "end"):
+        names = places.selectExpr(f"place_uid AS {end}_place_uid", f"name AS {end}_name")
+        newest = newest.join(names, f"{end}_place_uid", "left")
+    return newest.orderBy(*newest_first)

@@ -30,6 +30,12 @@ def live_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return polls.overview_rows(landed_polls(Warehouse(spark, data_dir))).distinct()
 
 
+def snapshot_archive(spark: SparkSession, data_dir: str, store_raw_json: bool = True) -> DataFrame:
+    """One snapshot row per accepted poll, with its raw payload unless that is switched off."""
+    unique = Warehouse(spark, data_dir).read("live_polls").dropDuplicates(["snapshot_id"])
+    return polls.snapshot_rows(polls.parse_polls(unique, levels=()), store_raw_json)
+
+
 def country_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The operator details in each accepted poll."""
     return _by_poll(polls.country_rows(landed_polls(Warehouse(spark, data_dir), "country")))
@@ -65,6 +71,18 @@ def bike_sighting_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return polls.sighting_rows(landed_polls(Warehouse(spark, data_dir), "bike")).distinct()
 
 
+def zone_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed zone document with its number of features, or the reason why it gives none."""
+    documents = metadata.zone_documents(spread(Warehouse(spark, data_dir).read("meta_feeds")))
+    return metadata.overview_rows(documents, "features")
+
+
+def gbfs_feed_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vehicle-type feed that a GBFS index leads to, with its number of items and any reason to skip it."""
+    documents = metadata.vehicle_type_documents(Warehouse(spark, data_dir).read("meta_feeds"))
+    return metadata.overview_rows(documents, "items")
+
+
 def zone_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable feature of every zone document, before clashing ids are settled."""
     documents = metadata.zone_documents(spread(Warehouse(spark, data_dir).read("meta_feeds")))

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velolake.functions.times import ALL_TIME, TimeRange
+from velolake.functions.times import ALL_TIME, HOUR, TimeRange
 from velolake.operators import fleet, movements
 from velolake.operators.frames import stack
 from velolake.plans import state
@@ -52,6 +52,12 @@ def city_availability(spark: SparkSession, data_dir: str, during: TimeRange = AL
     return fleet.city_availability(data.read("city_status", during), data.read("cities"))
 
 
+def fleet_shortfall(spark: SparkSession, data_dir: str, during: TimeRange = ALL_TIME) -> DataFrame:
+    """How far each city fell short of its target fleet on each day, to decide where spare bikes should go."""
+    data = Warehouse(spark, data_dir)
+    return fleet.shortfall(data.read("city_status", during), data.read("cities"))
+
+
 def activity_by_hour(spark: SparkSession, data_dir: str, during: TimeRange = ALL_TIME, time_zone: str | None = None) -> DataFrame:
     """Different bikes seen at each hour of the day."""
     return fleet.activity(Warehouse(spark, data_dir).read("bike_status", during), time_zone=time_zone)
@@ -74,6 +80,12 @@ def current_bike_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.current_positions(state.last_status(data), data.read("snapshots"), data.read("places"))
 
 
+def missing_bikes(spark: SparkSession, data_dir: str, min_absence_s: int = 2 * HOUR) -> DataFrame:
+    """Bikes that have been off the feed for longer than a ride lasts, with where to start looking."""
+    data = Warehouse(spark, data_dir)
+    return fleet.missing_bikes(state.last_status(data), data.read("snapshots"), data.read("places"), min_absence_s)
+
+
 def longest_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 bikes that have stood longest. Movements count whether they are stored or only visible in the sightings."""
     data = Warehouse(spark, data_dir)

@@ -34,17 +34,26 @@ class CleanupError(RuntimeError):
 
 def cleanup_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what the history cleanup would touch, changing nothing."""
-    figures = {
-        "legacy_places": ("places", "pseudo"),
-        "legacy_place_status_rows": ("place_status", "pseudo"),
-        "bike_status_references_to_clear": ("bike_status", "pseudo"),
-        "movement_start_references_to_clear": ("bike_movement", "pseudo_starts"),
-        "movement_end_references_to_clear": ("bike_movement", "pseudo_ends"),
-        "movements_below_threshold": ("bike_movement", "short"),
-    }
-    data = Warehouse(spark, data_dir)
-    return _legacy_counts(data, data.read("places")).selectExpr(
-        *(f"max(if(table_name = '{table}', {count}, NULL)) AS {name}" for name, (table, count) in figures.items())
+    return _legacy_figures(
+        Warehouse(spark, data_dir),
+        legacy_places=("places", "pseudo"),
+        legacy_place_status_rows=("place_status", "pseudo"),
+        bike_status_references_to_clear=("bike_status", "pseudo"),
+        movement_start_references_to_clear=("bike_movement", "pseudo_starts"),
+        movement_end_references_to_clear=("bike_movement", "pseudo_ends"),
+        movements_below_threshold=("bike_movement", "short"),
+    )
+
+
+def cleanup_verify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five counts that are all zero for clean tables. A movement counts once for each pseudo-station it touches."""
+    return _legacy_figures(
+        Warehouse(spark, data_dir),
+        pseudo_stations=("places", "pseudo"),
+        short_movements=("bike_movement", "short"),
+        sightings_at_pseudo_stations=("bike_status", "pseudo"),
+        status_rows_of_pseudo_stations=("place_status", "pseudo"),
+        movements_at_pseudo_stations=("bike_movement", "pseudo_starts + pseudo_ends - pseudo_loops"),
     )
 
 
@@ -164,6 +173,13 @@ def station_count_mismatches(spark: SparkSession, data_dir: str, during: TimeRan
     return audits.count_mismatches(data.read("place_status", during), data.read("bike_status", during), data.read("places"))
 
 
+def _legacy_figures(data: Warehouse, **figures: tuple[str, str]) -> DataFrame:
+    """One row of figures, each picked from `_legacy_counts` by table and expression."""
+    return _legacy_counts(data, data.read("places")).selectExpr(
+        *(f"max(if(table_name = '{table}', {count}, NULL)) AS {name}" for name, (table, count) in figures.items())
+    )
+
+
 def _legacy_counts(data: Warehouse, places: DataFrame, last_status: DataFrame | None = None) -> DataFrame:
     """One row of counts for each table, judged by the pseudo-stations in `places`."""
     counts = {

@@ -4,10 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from velolake.operators import merges, network, sketches, spatial, stations
 from velolake.operators.joins import spread
-from velolake.sources import metadata
+from velolake.plans.feeds import landed_polls
+from velolake.sources import metadata, polls
 from velolake.sources.warehouse import Warehouse
 
 
+def station_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the landed polls show a station moved, renamed, resized or handed to another city."""
+    return stations.changes(polls.station_rows(landed_polls(Warehouse(spark, data_dir), "place")))
+
+
 def station_stockouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every period in which a station had no bike to rent."""
     data = Warehouse(spark, data_dir)

@@ -1,5 +1,7 @@
 """Raw container output: unwrap each line, and read the JSON record in it if there is one."""
 
+import re
+
 from pyspark.sql import DataFrame
 
 from velolake.functions.documents import TEXT, parse_object
@@ -24,6 +26,13 @@ def collector_lines(log_lines: DataFrame) -> DataFrame:
     return project_lines(log_lines).where(f"service = '{COLLECTOR_SERVICE}'")
 
 
+def may_mention(lines: DataFrame, *texts: str) -> DataFrame:
+    """Drop, without parsing them, lines whose content cannot hold any of the texts. JSON escapes are allowed for."""
+    if not all(re.fullmatch("[A-Za-z0-9_ -]+", text) for text in texts):
+        return lines
+    return lines.where(" OR ".join(f"contains(line, r'{text}')" for text in (*texts, r"\u")))
+
+
 def with_content(lines: DataFrame) -> DataFrame:
     """Replace `line` by `content`: the text in the container's JSON envelope, or the line if it has none."""
     logged = parse_object("line", {"log": TEXT}) + ".log"

@@ -24,6 +24,7 @@ _VEHICLE_TYPE = {
     "vehicle_image": TEXT,
 }
 
+_ORIGIN = ("fetch_id", "domain", "source", "url", "fetched_at")
 _VERSION = "struct(fetched_at, fetch_id AS document_id, position) AS version"
 
 
@@ -91,10 +92,14 @@ def vehicle_type_rows(documents: DataFrame) -> DataFrame:
     return items.selectExpr(*(f"item.{name} AS {name.lstrip('_')}" for name in _VEHICLE_TYPE), _VERSION)
 
 
+def overview_rows(documents: DataFrame, entries: str) -> DataFrame:
+    """One row for each document, with the length of its list column `entries`."""
+    return documents.selectExpr(*_ORIGIN, f"array_size({entries}) AS {entries}", "skip_reason").distinct()
+
+
 def skipped_rows(documents: DataFrame) -> DataFrame:
     """One row for each document that was skipped, for the table that reports them."""
-    skipped = documents.where("skip_reason IS NOT NULL")
-    return skipped.select("fetch_id", "domain", "source", "url", "fetched_at", "skip_reason").distinct()
+    return documents.where("skip_reason IS NOT NULL").select(*_ORIGIN, "skip_reason").distinct()
 
 
 def _parsed(documents: DataFrame, shape: dict) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reading an inbox of Parquet files as a stream, starting a job on it, and replaying a stored table through it."""
+"""Reading an inbox of files as a stream, starting a job on it, and replaying a stored table through it."""
 
 from collections.abc import Callable
 from functools import partial
@@ -19,10 +19,12 @@ _STORED_BYTES_PER_PARTITION = 8 << 20
 _MIN_ROWS_PER_FILE = 50_000
 
 
-def read_inbox(spark: SparkSession, inbox: str, table: str, max_files: int | None = None) -> DataFrame:
+def read_inbox(
+    spark: SparkSession, inbox: str, table: str, max_files: int | None = None, file_format: str = "parquet"
+) -> DataFrame:
     """The rows of a table as its files land in a folder, oldest files first and at most `max_files` to a batch."""
-    reader = spark.readStream.schema(TABLES[table].ddl).option("recursiveFileLookup", True)
-    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(inbox)
+    reader = spark.readStream.format(file_format).schema(TABLES[table].ddl).option("recursiveFileLookup", True)
+    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).load(inbox)
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, output: str, job: str, every_s: float | None) -> StreamingQuery:
