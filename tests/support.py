@@ -66,7 +66,9 @@ def assert_same_rows(actual, expected):
 
 def _arrow(layout, rows):
     schema = to_arrow_schema(TABLES[layout].schema if layout in TABLES else StructType.fromDDL(layout))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema
+    )
 
 
 def _close(got, wanted):

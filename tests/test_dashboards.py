@@ -24,9 +24,16 @@ def test_every_panel_is_published_with_its_rows(spark, small_data_dir, tmp_path)
 
 
 def test_a_refresh_replaces_the_previous_one_and_applies_time_and_range(spark, small_data_dir, tmp_path):
-    options = {"as_of": datetime(2026, 1, 1, tzinfo=UTC), "during": TimeRange(datetime(2025, 5, 29), datetime(2025, 6, 2))}
+    options = {
+        "as_of": datetime(2026, 1, 1, tzinfo=UTC),
+        "during": TimeRange(datetime(2025, 5, 29), datetime(2025, 6, 2)),
+    }
     dashboards.fleet_dashboard_refresh(spark, small_data_dir, str(tmp_path))
-    counts = dict(values(dashboards.fleet_dashboard_refresh(spark, small_data_dir, str(tmp_path), **options), "panel", "row_count"))
+    counts = dict(
+        values(
+            dashboards.fleet_dashboard_refresh(spark, small_data_dir, str(tmp_path), **options), "panel", "row_count"
+        )
+    )
     assert counts["station_hotspots"] == counts["trips_per_day"] == 0
 
     published, jobs = Warehouse(spark, str(tmp_path)), all_jobs()

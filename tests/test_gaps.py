@@ -12,7 +12,9 @@ def test_gap_threshold_and_missing_polls(spark):
 
 
 def test_other_intervals(spark):
-    assert values(gaps.history_gaps(snapshots(spark, 0, 22, 45), interval_s=15), "gap_seconds", "missing_count") == [(23, 0)]
+    assert values(
+        gaps.history_gaps(snapshots(spark, 0, 22, 45), interval_s=15), "gap_seconds", "missing_count"
+    ) == [(23, 0)]
     assert gaps.history_gaps(snapshots(spark, 0, 600), interval_s=0).isEmpty()
 
 

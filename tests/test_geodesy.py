@@ -55,7 +55,10 @@ def test_known_lines(spark):
 
 def test_agrees_with_integrated_geodesics_from_metres_to_half_the_globe(spark):
     draw = random.Random(1)
-    starts = [(draw.uniform(-65, 65), draw.uniform(-180, 180), draw.choice((-1, 1)) * draw.uniform(20, 160)) for _ in range(600)]
+    starts = [
+        (draw.uniform(-65, 65), draw.uniform(-180, 180), draw.choice((-1, 1)) * draw.uniform(20, 160))
+        for _ in range(600)
+    ]
     lengths = [10 ** draw.uniform(0, 7.28) for _ in starts]
     lats, lngs, azimuths = zip(*starts)
     lines = list(zip(lats, lngs, *travel(lats, lngs, azimuths, lengths)))

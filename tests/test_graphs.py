@@ -21,7 +21,9 @@ def exact_ranks(nodes, weights):
         moves[index[src], index[dst]] = weight
     moves[moves.sum(axis=1) == 0] = 1
     moves /= moves.sum(axis=1, keepdims=True)
-    return dict(zip(nodes, np.linalg.solve(np.eye(len(nodes)) - 0.85 * moves.T, np.full(len(nodes), 0.15 / len(nodes)))))
+    return dict(
+        zip(nodes, np.linalg.solve(np.eye(len(nodes)) - 0.85 * moves.T, np.full(len(nodes), 0.15 / len(nodes))))
+    )
 
 
 def exact_components(nodes, links):
@@ -46,7 +48,8 @@ def exact_paths(origins, weights):
 
 
 def graph(spark, size, weights):
-    return spark.range(size), frame(spark, "src bigint, dst bigint, weight bigint", [(*pair, n) for pair, n in weights.items()])
+    edges = [(*pair, weight) for pair, weight in weights.items()]
+    return spark.range(size), frame(spark, "src bigint, dst bigint, weight bigint", edges)
 
 
 def groups(labelled):
@@ -81,7 +84,11 @@ def test_page_rank_with_a_hub_a_cycle_and_dead_ends(spark, tiny_slices):
 
 def test_components_of_long_chains(spark):
     links = dict.fromkeys([*pairwise(range(700)), *pairwise(range(999, 700, -1))], 1)
-    assert groups(graphs.connected_components(*graph(spark, 1000, links))) == [list(range(700)), [700], list(range(701, 1000))]
+    assert groups(graphs.connected_components(*graph(spark, 1000, links))) == [
+        list(range(700)),
+        [700],
+        list(range(701, 1000)),
+    ]
 
 
 def test_shortest_paths_prefer_fewer_hops_at_equal_cost(spark, tiny_slices):
@@ -89,7 +96,8 @@ def test_shortest_paths_prefer_fewer_hops_at_equal_cost(spark, tiny_slices):
     weights = {pair: draw.randint(1, 3) for pair in draw.sample(list(combinations(range(15), 2)), 40)}
     weights |= dict.fromkeys(pairwise([0, *range(15, 26)]), 1)
     found = graphs.shortest_paths(*graph(spark, 30, weights), spark.range(1))
-    assert {node: (cost, hops) for node, cost, hops in values(found)} == dict.fromkeys(range(30), (None, None)) | exact_paths([0], weights)
+    expected = dict.fromkeys(range(30), (None, None)) | exact_paths([0], weights)
+    assert {node: (cost, hops) for node, cost, hops in values(found)} == expected
 
 
 def test_communities_recover_planted_groups_in_a_connected_graph(spark):
@@ -123,7 +131,11 @@ def test_station_ride_times(spark, data_dir, station_cities, trips):
             departures[station_cities[a]][a] += 1
     origins = {city: min((-count, uid) for uid, count in counts.items())[1] for city, counts in departures.items()}
     best = exact_paths(origins.values(), {leg: statistics.median_low(times) for leg, times in durations.items()})
-    expected = [(uid, city, origins[city], *best.get(uid, (None, None))) for uid, city in station_cities.items() if city in origins]
+    expected = [
+        (uid, city, origins[city], *best.get(uid, (None, None)))
+        for uid, city in station_cities.items()
+        if city in origins
+    ]
     assert values(station_reports.station_ride_times(spark, data_dir)) == sorted(expected)
 
 
@@ -139,11 +151,19 @@ def test_station_communities_keep_most_of_their_trips(spark, data_dir, station_c
 
 def test_parking_clusters(spark, data_dir, duck, station_cities):
     cells = defaultdict(list)
-    for uid, lat, lng in duck.sql("SELECT end_place_uid, end_lat, end_lng FROM bike_movement WHERE distance_m >= 60").fetchall():
+    for uid, lat, lng in duck.sql(
+        "SELECT end_place_uid, end_lat, end_lng FROM bike_movement WHERE distance_m >= 60"
+    ).fetchall():
         if uid not in station_cities and None not in (lat, lng):
             cells[round(lat / 0.001), round(lng / 0.001)].append((lat, lng))
     dense = {cell for cell, ends in cells.items() if len(ends) >= 3}
-    links = [((y, x), (y + dy, x + dx)) for y, x in dense for dy in (-1, 0, 1) for dx in (-1, 0, 1) if (y + dy, x + dx) in dense]
+    links = [
+        ((y, x), (y + dy, x + dx))
+        for y, x in dense
+        for dy in (-1, 0, 1)
+        for dx in (-1, 0, 1)
+        if (y + dy, x + dx) in dense
+    ]
     expected = []
     for cell, cluster in sorted(exact_components(dense, links).items()):
         if cell == min(cluster):

@@ -13,15 +13,27 @@ from velolake.streaming import collector
 WRITTEN = """snapshots city_status place_status bike_status rejected_polls snapshot_gaps bike_movement
     countries cities places bikes vehicle_types bike_last_status feed_last_seen""".split()
 
-FIRST = poll(11, 60, city(1, station(5, 49.01, bike("b1", boardcomputer=7, bike_type=5), name="Market"), name="Old"), name="Old")
+FIRST = poll(
+    11, 60, city(1, station(5, 49.01, bike("b1", boardcomputer=7, bike_type=5), name="Market"), name="Old"), name="Old"
+)
 LANDED = [
     FIRST,
     FIRST,
     raw_poll(12, 120, "made-up outage page"),
-    poll(13, 300, city(1, station(5, 49.01), kerb(49.02, bike("b1", electric_lock=False), bike("b2", bike_type=""))), name="New"),
+    poll(
+        13,
+        300,
+        city(1, station(5, 49.01), kerb(49.02, bike("b1", electric_lock=False), bike("b2", bike_type=""))),
+        name="New",
+    ),
     poll(14, 360, city(2, station(6, 49.03, bike("b3", bike_type=9), bike("b3")))),
     # This one lands late, and is the first to list place 4 as a station.
-    poll(15, 180, city(1, station(5, 49.01, name="Late"), station(4, 49.0, bike("b1", boardcomputer=8, electric_lock=True))), name="Late"),
+    poll(
+        15,
+        180,
+        city(1, station(5, 49.01, name="Late"), station(4, 49.0, bike("b1", boardcomputer=8, electric_lock=True))),
+        name="Late",
+    ),
     poll(16, 391, city(1, kerb(49.02, bike("b1"), bike(None, bike_type=6))), name="New"),
 ]
 
@@ -63,7 +75,11 @@ def test_rejected_polls_are_quarantined_and_leave_no_trace(loaded):
 def test_the_newest_poll_replaces_whole_rows(loaded):
     assert values(loaded.read("countries"), "name") == ["New"]
     assert values(loaded.read("cities"), "city_uid", "name") == [(1, None), (3, "Unpolled")]
-    assert values(loaded.read("places"), "place_uid", "spot", "name") == [(4, True, None), (5, True, None), (8, True, "Closed")]
+    assert values(loaded.read("places"), "place_uid", "spot", "name") == [
+        (4, True, None),
+        (5, True, None),
+        (8, True, "Closed"),
+    ]
 
 
 def test_bikes_keep_their_newest_known_attributes(loaded):
@@ -74,13 +90,17 @@ def test_bikes_keep_their_newest_known_attributes(loaded):
 
 
 def test_a_late_poll_moves_backwards_and_displaces_nothing(loaded):
-    assert values(loaded.read("bike_movement"), "start_snapshot_id", "end_snapshot_id", "duration_seconds", "confidence") == [
+    moves = loaded.read("bike_movement")
+    assert values(moves, "start_snapshot_id", "end_snapshot_id", "duration_seconds", "confidence") == [
         (1, 11, 60, 75),
         (11, 13, 240, 60),
         (13, 15, 0, 60),
     ]
     assert values(loaded.read("bike_last_status"), "bike_number", "snapshot_id") == [("b1", 16), ("b2", 13)]
-    assert values(loaded.read("snapshot_gaps"), "gap_start", "gap_seconds", "missing_count") == [(at(60), 240, 3), (at(300), 91, 0)]
+    assert values(loaded.read("snapshot_gaps"), "gap_start", "gap_seconds", "missing_count") == [
+        (at(60), 240, 3),
+        (at(300), 91, 0),
+    ]
 
 
 def test_loading_again_changes_nothing(spark, stored, loaded):

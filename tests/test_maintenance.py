@@ -13,9 +13,13 @@ def test_cleanup_keeps_a_backup_and_can_be_repeated(spark, small_data_dir, tmp_p
     output = str(tmp_path)
     assert all(values(maintenance.cleanup_dry_run(spark, small_data_dir))[0])
     first = maintenance.history_cleanup(spark, small_data_dir, output)
-    assert not any(values(maintenance.cleanup_dry_run(spark, output))[0])
-    assert_same_rows(Warehouse(spark, output).read("bike_status"), maintenance.detach_sighting_places(spark, small_data_dir))
-    assert_same_rows(Warehouse(spark, output, version=1).read("places"), Warehouse(spark, small_data_dir).read("places"))
+    assert values(maintenance.cleanup_verify(spark, output)) == [(0, 0, 0, 0, 0)]
+    assert_same_rows(
+        Warehouse(spark, output).read("bike_status"), maintenance.detach_sighting_places(spark, small_data_dir)
+    )
+    assert_same_rows(
+        Warehouse(spark, output, version=1).read("places"), Warehouse(spark, small_data_dir).read("places")
+    )
 
     again = maintenance.history_cleanup(spark, output, output)
     assert values(again) == [(table, rows, rows, 0, 0) for table, rows in values(first, "table_name", "rows_after")]
@@ -51,7 +55,10 @@ def test_files_of_old_and_new_layouts_are_one_table(spark, tmp_path):
     folder, key = f"{tmp_path}/bike_movement.parquet", "movement_id bigint, end_fetched_at timestamp"
     frame(spark, f"{key}, note string", [(1, at(0), "kept")]).write.parquet(folder)
     frame(spark, f"{key}, movement_reason string", [(2, at(0), "station_change")]).write.mode("append").parquet(folder)
-    assert values(Warehouse(spark, str(tmp_path)).read("bike_movement"), "movement_reason") == ["place_change", "station_change"]
+    assert values(Warehouse(spark, str(tmp_path)).read("bike_movement"), "movement_reason") == [
+        "place_change",
+        "station_change",
+    ]
     maintenance.conform_legacy_schema(spark, str(tmp_path), str(tmp_path))
     upgraded = Warehouse(spark, str(tmp_path)).read_as_stored("bike_movement")
     assert values(upgraded, "movement_reason", "note") == [("place_change", "kept"), ("station_change", None)]

@@ -18,7 +18,16 @@ def zones(*features):
 
 
 def index(*urls):
-    return {"data": {"en": {"feeds": [{"name": "other", "url": "feeds/other"}, *({"name": "vehicle_types", "url": url} for url in urls)]}}}
+    return {
+        "data": {
+            "en": {
+                "feeds": [
+                    {"name": "other", "url": "feeds/other"},
+                    *({"name": "vehicle_types", "url": url} for url in urls),
+                ]
+            }
+        }
+    }
 
 
 def types(*items):
@@ -41,7 +50,11 @@ def test_zone_ids_types_and_vertices(spark, tmp_path):
 def test_the_last_zone_wins_across_loads_and_bad_documents_are_reported(spark, tmp_path):
     output = str(tmp_path / "out")
     clash = zones({"id": 1, "properties": {"name": "first"}}, {"id": 1, "properties": {"fee": 2}})
-    landed = [document(1, "zone-service", zones({"id": "1"}, {"id": 2})), document(2, "flexzone", clash), document(3, "flexzone", "{")]
+    landed = [
+        document(1, "zone-service", zones({"id": "1"}, {"id": 2})),
+        document(2, "flexzone", clash),
+        document(3, "flexzone", "{"),
+    ]
     late = [document(4, "zone-service", zones({"id": 1, "properties": {"name": "late"}}), seconds=-60), *landed[2:]]
     first = refresh_zones(spark, write_tables(tmp_path / "a", meta_feeds=landed), output)
     assert_same_rows(refresh_zones(spark, write_tables(tmp_path / "b", meta_feeds=late), output), first)
@@ -57,16 +70,25 @@ def test_vehicle_types_follow_the_index_and_merge_by_column(spark, tmp_path):
     output = str(tmp_path / "out")
     landed = [
         document(1, "gbfs-index", index("feeds/types", "feeds/second")),
-        document(2, "gbfs-feed", types({"vehicle_type_id": "5", "name": "Old", "rider_capacity": 1, "_description": "Red"})),
+        document(
+            2, "gbfs-feed", types({"vehicle_type_id": "5", "name": "Old", "rider_capacity": 1, "_description": "Red"})
+        ),
         document(3, "gbfs-feed", types({"vehicle_type_id": "5", "name": "", "rider_capacity": "two"}), seconds=60),
         document(4, "gbfs-feed", types({"vehicle_type_id": "6"}, {"name": "no id"})),
         document(5, "gbfs-feed", types({"vehicle_type_id": "7"}), url="feeds/second"),
         document(6, "gbfs-index", index(), refresh_id=2),
         document(7, "gbfs-feed", types({"vehicle_type_id": "8"}), refresh_id=2),
     ]
-    late = [landed[0], document(8, "gbfs-feed", types({"vehicle_type_id": "5", "name": "Late", "_description": "Blue"}), seconds=30)]
+    late = [
+        landed[0],
+        document(8, "gbfs-feed", types({"vehicle_type_id": "5", "name": "Late", "_description": "Blue"}), seconds=30),
+    ]
     columns = ("vehicle_type_id", "name", "rider_capacity", "description")
-    assert values(refresh_vehicle_types(spark, write_tables(tmp_path / "a", meta_feeds=landed), output), *columns) == [("5", "", 1, "Red")]
-    assert values(refresh_vehicle_types(spark, write_tables(tmp_path / "b", meta_feeds=late), output), *columns) == [("5", "", 1, "Blue")]
+    assert values(refresh_vehicle_types(spark, write_tables(tmp_path / "a", meta_feeds=landed), output), *columns) == [
+        ("5", "", 1, "Red")
+    ]
+    assert values(refresh_vehicle_types(spark, write_tables(tmp_path / "b", meta_feeds=late), output), *columns) == [
+        ("5", "", 1, "Blue")
+    ]
     skipped = Warehouse(spark, output).read("skipped_documents")
     assert values(skipped, "fetch_id", "skip_reason") == [(4, "item_without_id"), (6, "no_feed_listed")]

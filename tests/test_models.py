@@ -26,7 +26,8 @@ def data(spark, data_dir):
 def test_demand_forecast_beats_each_citys_mean_and_ignores_the_future(spark, data_dir, data, duck):
     departures = duck.sql(
         f"""SELECT city_uid, floor(epoch(start_fetched_at - timestamptz '{DEFAULT_TRIP_SPLIT}') / 3600)
-        FROM bike_movement JOIN places ON place_uid = start_place_uid WHERE distance_m >= 60 AND spot AND city_uid IS NOT NULL"""
+        FROM bike_movement JOIN places ON place_uid = start_place_uid
+            WHERE distance_m >= 60 AND spot AND city_uid IS NOT NULL"""
     ).fetchall()
     trained, hourly = Counter(city for city, hour in departures if hour < 0), Counter(departures)
     result = predictions.city_demand_forecast(spark, data_dir)
@@ -36,7 +37,9 @@ def test_demand_forecast_beats_each_citys_mean_and_ignores_the_future(spark, dat
     assert forecast.min() >= 0 and np.sum((forecast - actual) ** 2) <= 0.95 * np.sum((naive - actual) ** 2)
 
     past = data.read("bike_movement").where(f"start_fetched_at < {instant(DEFAULT_TRIP_SPLIT)}")
-    assert_same_rows(demand.forecast_week(past, data.read("places"), DEFAULT_TRIP_SPLIT).drop("actual"), result.drop("actual"))
+    assert_same_rows(
+        demand.forecast_week(past, data.read("places"), DEFAULT_TRIP_SPLIT).drop("actual"), result.drop("actual")
+    )
 
 
 def test_duration_model_beats_the_median_and_ignores_the_answer(spark, data_dir, data, duck):
@@ -44,10 +47,12 @@ def test_duration_model_beats_the_median_and_ignores_the_answer(spark, data_dir,
     ((median,),) = duck.sql(f"SELECT median(duration_seconds) {rides} AND {IS_PAST_TRIP}").fetchall()
     result = predictions.trip_duration_model(spark, data_dir)
     ids, actual, predicted = map(np.array, zip(*values(result)))
-    assert list(zip(ids, actual)) == duck.sql(f"SELECT movement_id, duration_seconds {rides} AND NOT {IS_PAST_TRIP} ORDER BY 1").fetchall()
+    later = duck.sql(f"SELECT movement_id, duration_seconds {rides} AND NOT {IS_PAST_TRIP} ORDER BY 1")
+    assert list(zip(ids, actual)) == later.fetchall()
     assert predicted.min() > 0 and np.mean(abs(predicted - actual)) <= 0.8 * np.mean(abs(median - actual))
 
-    hidden = f"if(start_fetched_at >= {instant(DEFAULT_TRIP_SPLIT)} AND duration_seconds BETWEEN 1 AND 7200, 1, duration_seconds)"
+    is_later = f"start_fetched_at >= {instant(DEFAULT_TRIP_SPLIT)}"
+    hidden = f"if({is_later} AND duration_seconds BETWEEN 1 AND 7200, 1, duration_seconds)"
     masked = data.read("bike_movement").selectExpr("* EXCEPT (duration_seconds)", f"{hidden} AS duration_seconds")
     blind = durations.predict_durations(masked, data.read("bikes"), DEFAULT_TRIP_SPLIT)
     assert_same_rows(blind.drop("duration_seconds"), result.drop("duration_seconds"))
@@ -56,8 +61,10 @@ def test_duration_model_beats_the_median_and_ignores_the_answer(spark, data_dir,
 def test_stockout_risk_ranks_and_is_calibrated(spark, data_dir, duck):
     cases = duck.sql(
         f"""SELECT place_uid, time_bucket(INTERVAL 15 MINUTES, fetched_at) AS quarter,
-            first(bikes_available_to_rent ORDER BY fetched_at, snapshot_id) AS available, bool_or(bikes_available_to_rent = 0)
-        FROM place_status WHERE bikes_available_to_rent IS NOT NULL AND place_uid IN (SELECT place_uid FROM places WHERE spot)
+            first(bikes_available_to_rent ORDER BY fetched_at, snapshot_id) AS available,
+            bool_or(bikes_available_to_rent = 0)
+        FROM place_status WHERE bikes_available_to_rent IS NOT NULL
+            AND place_uid IN (SELECT place_uid FROM places WHERE spot)
         GROUP BY 1, 2 HAVING count(*) >= 2 AND available > 0 ORDER BY 1, 2"""
     ).fetchall()
     rows = values(predictions.stockout_risk(spark, data_dir))
@@ -84,7 +91,11 @@ def test_usage_clusters_are_tight(spark, data_dir, duck):
 
 
 def test_range_fit_of_degenerate_types(spark):
-    readings = {"line": [(10, 7.0), (20, 12.0), (30, 17.0), (40, math.inf)], "level": [(50, 1.0), (50, 2.0)], "range": [(10, 0.1), (90, 0.1)]}
+    readings = {
+        "line": [(10, 7.0), (20, 12.0), (30, 17.0), (40, math.inf)],
+        "level": [(50, 1.0), (50, 2.0)],
+        "range": [(10, 0.1), (90, 0.1)],
+    }
     rows = [
         sighting(step, 0, 49, bike_number=f"{kind}{step % 2}", battery_pack_pct=level, battery_range_km=km)
         for kind, pairs in readings.items()
@@ -100,13 +111,27 @@ def test_range_fit_of_degenerate_types(spark):
 
 def test_planted_oddities_are_found_among_ordinary_rides(spark):
     def move(number, metres, seconds, **fields):
-        ends = {"start_lat": 49.0, "start_lng": 8.4, "end_lat": 49 + metres / 111_210, "end_lng": 8.4, "start_place_uid": 1}
-        polls = {"start_snapshot_id": number, "end_snapshot_id": number, "start_fetched_at": at(0), "end_fetched_at": at(seconds)}
+        ends = {
+            "start_lat": 49.0,
+            "start_lng": 8.4,
+            "end_lat": 49 + metres / 111_210,
+            "end_lng": 8.4,
+            "start_place_uid": 1,
+        }
+        polls = {
+            "start_snapshot_id": number,
+            "end_snapshot_id": number,
+            "start_fetched_at": at(0),
+            "end_fetched_at": at(seconds),
+        }
         return {"movement_id": number, "distance_m": metres, "duration_seconds": seconds, **ends, **polls, **fields}
 
     draw = random.Random(6)
     lengths = [int(draw.lognormvariate(7, 0.6)) for _ in range(2000)]
-    rides = [move(number, metres, int((60 + metres / 3) * draw.lognormvariate(0, 0.25))) for number, metres in enumerate(lengths)]
+    rides = [
+        move(number, metres, int((60 + metres / 3) * draw.lognormvariate(0, 0.25)))
+        for number, metres in enumerate(lengths)
+    ]
     planted = {
         "too_fast": [move(-1, 2500, 60)],
         "long_absence": [move(-2, 800, 40_000, duration_seconds=None)],
@@ -117,22 +142,37 @@ def test_planted_oddities_are_found_among_ordinary_rides(spark):
     expected = {row["movement_id"]: finding for finding, rows in planted.items() for row in rows}
     movements = frame(spark, "bike_movement", rides + [row for rows in planted.values() for row in rows])
     places = frame(spark, "places", [{"place_uid": 1, "city_uid": 1, "spot": True, "lat": 49.0, "lng": 8.4}])
-    findings = dict(values(anomalies.score_movements(movements, places, frame(spark, "bikes", [])), "movement_id", "finding"))
+    findings = dict(
+        values(anomalies.score_movements(movements, places, frame(spark, "bikes", [])), "movement_id", "finding")
+    )
     assert {number: findings.pop(number) for number in expected} == expected
     assert Counter(findings.values())["ordinary"] >= 0.99 * len(rides)
 
 
 def test_every_stored_movement_gets_one_finite_score(spark, data_dir, duck):
-    ids, scores, unusual = zip(*values(predictions.unusual_movements(spark, data_dir), "movement_id", "score", "is_unusual"))
+    ids, scores, unusual = zip(
+        *values(predictions.unusual_movements(spark, data_dir), "movement_id", "score", "is_unusual")
+    )
     assert [(number,) for number in ids] == duck.sql("SELECT movement_id FROM bike_movement ORDER BY 1").fetchall()
     assert np.isfinite(scores).all() and 0 < np.mean(unusual) < 0.1
 
 
 def test_models_cope_with_too_little_history(spark):
     places = frame(spark, "places", [{"place_uid": 1, "spot": True}])
-    ride = {"movement_id": 1, "distance_m": 900, "duration_seconds": 300, "start_fetched_at": at(0), "end_fetched_at": at(300), "end_place_uid": 1}
+    ride = {
+        "movement_id": 1,
+        "distance_m": 900,
+        "duration_seconds": 300,
+        "start_fetched_at": at(0),
+        "end_fetched_at": at(300),
+        "end_place_uid": 1,
+    }
     rides = frame(spark, "bike_movement", [ride])
-    stock = frame(spark, "place_status", [{"snapshot_id": n, "fetched_at": at(n), "place_uid": 1, "bikes_available_to_rent": 2} for n in (1, 2)])
+    stock = frame(
+        spark,
+        "place_status",
+        [{"snapshot_id": n, "fetched_at": at(n), "place_uid": 1, "bikes_available_to_rent": 2} for n in (1, 2)],
+    )
     assert values(durations.predict_durations(rides, frame(spark, "bikes", []), at(0))) == [(1, 300, 360.0)]
     assert values(stockouts.predict_risk(stock, places, at(0)), "risk") == [0.0]
     assert values(usage_clusters.cluster_stations(rides, places, min_arrivals=1), "cluster_id") == [0]

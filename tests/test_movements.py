@@ -19,14 +19,18 @@ PLACES = [
 
 def track(*stops):
     """One bike's sightings a minute apart, each as metres north and place uid."""
-    return [sighting(step, 60 * step, None if north is None else 49 + north * METRE, uid) for step, (north, uid) in enumerate(stops)]
+    return [
+        sighting(step, 60 * step, None if north is None else 49 + north * METRE, uid)
+        for step, (north, uid) in enumerate(stops)
+    ]
 
 
 def test_classification(spark):
     rows = track((0, 1), (100, 2), (200, 2), (300, 3), (400, 3), (500, None), (600, 1), (700, 99))
     pairs = movements.displacements(frame(spark, "bike_status", rows))
     classified = movements.classify(pairs, movements.known_stations(frame(spark, "places", PLACES)))
-    assert values(classified, "end_snapshot_id", "distance_m", "is_station_to_station", "confidence", "movement_reason") == [
+    verdict = ("is_station_to_station", "confidence", "movement_reason")
+    assert values(classified, "end_snapshot_id", "distance_m", *verdict) == [
         (1, 100, True, 100, "station_change"),
         (2, 100, True, 100, "coordinate_change"),
         (3, 100, False, 75, "coordinate_change"),
@@ -43,7 +47,9 @@ def test_drift_near_stations_and_missing_positions_are_no_movement(spark):
 
 
 def test_equal_times_keep_the_stored_status_and_then_the_lowest_id(spark):
-    stored = merges.last_status(frame(spark, "bike_status", [sighting(8, 60, 49), sighting(7, 60, 49), sighting(9, 0, 49)]))
+    stored = merges.last_status(
+        frame(spark, "bike_status", [sighting(8, 60, 49), sighting(7, 60, 49), sighting(9, 0, 49)])
+    )
     polled = [sighting(2, 60, 49), sighting(4, 0, 49, bike_number="b2"), sighting(3, 0, 49, bike_number="b2")]
     merged = merges.merge_last_status(stored, frame(spark, "bike_status", polled))
     assert values(merged, "bike_number", "snapshot_id") == [("b1", 7), ("b2", 3)]
@@ -75,17 +81,29 @@ def test_any_split_into_loads_gives_the_pairs_of_one_by_one_arrival(spark, tmp_p
 
 def test_backfill_adds_only_what_is_missing(spark, tmp_path, caplog):
     stored = (1, "b1", 0, 1, at(0), at(60))
-    data = write_tables(tmp_path / "in", bike_status=track((0, 1), (100, 2), (130, None), (300, None)), places=PLACES, bike_movement=[stored])
+    data = write_tables(
+        tmp_path / "in",
+        bike_status=track((0, 1), (100, 2), (130, None), (300, None)),
+        places=PLACES,
+        bike_movement=[stored],
+    )
     output, lax = str(tmp_path / "out"), LoadSettings(min_distance_m=7.5)
     with caplog.at_level(logging.INFO, "velolake"):
-        assert values(tracking.movements_backfill(spark, data, output, lax), "start_snapshot_id", "distance_m") == [(2, 170)]
+        assert values(
+            tracking.movements_backfill(spark, data, output, lax), "start_snapshot_id", "distance_m"
+        ) == [(2, 170)]
     assert "added 1 movements of at least 60 m" in caplog.text
     assert tracking.movements_backfill(spark, data, output, lax).isEmpty()
     table = Warehouse(spark, output).read("bike_movement")
-    assert values(table, "end_snapshot_id", "movement_id = 1", "movement_reason") == [(1, True, "place_change"), (3, False, "coordinate_change")]
+    assert values(table, "end_snapshot_id", "movement_id = 1", "movement_reason") == [
+        (1, True, "place_change"),
+        (3, False, "coordinate_change"),
+    ]
 
 
 def test_a_route_may_start_before_the_time_range(spark, tmp_path):
     rows = [sighting(1, -40 * 86400, 49.0, 1), sighting(2, 0, 49.01, 2), sighting(3, 60, 49.0, 1)]
-    routes = trip_reports.top_routes(spark, write_tables(tmp_path, bike_status=rows, places=PLACES), TimeRange(at(0), at(0)))
+    routes = trip_reports.top_routes(
+        spark, write_tables(tmp_path, bike_status=rows, places=PLACES), TimeRange(at(0), at(0))
+    )
     assert values(routes) == [("Market", "Harbour", 1, 1112, 40 * 86400)]

@@ -46,7 +46,8 @@ def test_time_ranges_reach_the_scan(spark, small_data_dir):
 
 
 @pytest.mark.parametrize(
-    "name", ["fleet_indicators", "gap_causes", "station_catchment", "zone_geofence", "cleaned_movements", "duration_quantiles"]
+    "name",
+    ["fleet_indicators", "gap_causes", "station_catchment", "zone_geofence", "cleaned_movements", "duration_quantiles"],
 )
 def test_joins_stay_equi_joins_when_nothing_fits_a_broadcast(spark, no_broadcasts, small_data_dir, name):
     assert not re.search("CartesianProduct|NestedLoop|Python", plan(JOBS[name](spark, small_data_dir)))

@@ -33,12 +33,18 @@ def test_reject_reasons(spark):
         (raw_poll(16, 0, second_country_is_bad), None),
     ]
     parsed = parse(spark, *(landed for landed, _ in verdicts))
-    assert values(parsed, "snapshot_id", "reject_reason") == [(landed["snapshot_id"], reason) for landed, reason in verdicts]
+    assert values(parsed, "snapshot_id", "reject_reason") == [
+        (landed["snapshot_id"], reason) for landed, reason in verdicts
+    ]
 
 
 def test_bikes_take_their_places_position(spark):
     charged = bike("1", battery_pack={"percentage": 80, "estimated_range_km": 31})
-    places = station(5, 49.0, charged, bike(None), "stray"), kerb(49.5, bike("2", battery_pack=[])), kerb(49.7, bike("3"), lng=None)
+    places = [
+        station(5, 49.0, charged, bike(None), "stray"),
+        kerb(49.5, bike("2", battery_pack=[])),
+        kerb(49.7, bike("3"), lng=None),
+    ]
     sightings = polls.sighting_rows(parse(spark, poll(1, 0, city(1, *places))))
     assert values(sightings, "bike_number", "place_uid", "lat", "lng", "battery_pack_pct", "battery_range_km") == [
         ("1", 5, 49.0, 8.4, 80, 31.0),
@@ -48,19 +54,32 @@ def test_bikes_take_their_places_position(spark):
 
 
 def test_only_stations_become_places(spark):
-    parsed = parse(spark, poll(1, 0, city(1, station(5, 49, place_type=0, bikes=2, bike_types={"9": 1, "10": 1, "x": None}), kerb(49))))
+    parsed = parse(
+        spark,
+        poll(1, 0, city(1, station(5, 49, place_type=0, bikes=2, bike_types={"9": 1, "10": 1, "x": None}), kerb(49))),
+    )
     assert values(polls.station_rows(parsed), "place_uid", "city_uid", "place_type") == [(5, 1, "0")]
-    assert values(flat(polls.station_status_rows(parsed)), "bikes", "free_racks", "bike_types") == [(2, None, "10=1,9=1")]
+    assert values(flat(polls.station_status_rows(parsed)), "bikes", "free_racks", "bike_types") == [
+        (2, None, "10=1,9=1")
+    ]
 
 
 def test_city_fallbacks(spark):
     corner = {"lat": 1.0, "lng": 2.0}
     cities = (
-        city(1, domain="own", refresh_rate="9000", bounds={"south_west": corner, "north_east": corner}, place_types={"a": 1}),
+        city(
+            1,
+            domain="own",
+            refresh_rate="9000",
+            bounds={"south_west": corner, "north_east": corner},
+            place_types={"a": 1},
+        ),
         city(2, domain="", refresh_rate=0, bounds={"south_west": corner, "north_east": {}}, place_types=[]),
         city(3, refresh_rate="soon", bounds=[]),
     )
-    rows = polls.city_rows(parse(spark, poll(1, 0, *cities, domain="country"), poll(2, 0, city(4, refresh_rate=500), domain="")))
+    rows = polls.city_rows(
+        parse(spark, poll(1, 0, *cities, domain="country"), poll(2, 0, city(4, refresh_rate=500), domain=""))
+    )
     assert values(rows, "city_uid", "domain", "refresh_rate_ms", "bounds.min_lng", "place_types") == [
         (1, "own", 9000, 2.0, '{"a":1}'),
         (2, "country", None, None, "{}"),

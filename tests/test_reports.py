@@ -28,13 +28,21 @@ def moves(spark, *rows):
 
 def test_booking_figures_round_exactly_and_count_unmatched_rows_overall(spark):
     booked = [(1, at(0), uid, 2 if uid == 0 else 1) for uid in range(200)] + [(2, at(0), 1, None)]
-    result = fleet.booking_pressure(frame(spark, "city_status", booked), frame(spark, "snapshots", [(1, at(0), "north")]))
+    result = fleet.booking_pressure(
+        frame(spark, "city_status", booked), frame(spark, "snapshots", [(1, at(0), "north")])
+    )
     assert values(result) == [("*", 201, 1.01, 2, 99.5), ("north", 200, 1.01, 2, 100.0)]
 
 
 def test_snapshots_that_share_the_latest_time_count_together(spark):
-    snapshots = frame(spark, "snapshots", [(1, at(0), "north"), (2, at(60), "north"), (3, at(60), "north"), (4, at(0), "south")])
-    rows = [sighting(1, 0, 49, state="ok"), sighting(2, 60, 49, active=False), sighting(3, 60, 49, active=False, state="unknown")]
+    snapshots = frame(
+        spark, "snapshots", [(1, at(0), "north"), (2, at(60), "north"), (3, at(60), "north"), (4, at(0), "south")]
+    )
+    rows = [
+        sighting(1, 0, 49, state="ok"),
+        sighting(2, 60, 49, active=False),
+        sighting(3, 60, 49, active=False, state="unknown"),
+    ]
     sightings = frame(spark, "bike_status", [*rows, sighting(9, 90, 49, state="")])
     assert values(fleet.bike_states(sightings, snapshots)) == [("*", "", 1), ("north", "unknown", 2)]
     status = fleet.status_by_domain(snapshots, sightings, frame(spark, "city_status", []))
@@ -54,18 +62,31 @@ def test_histogram_edges(spark):
 
 def test_equal_names_merge_in_routes_but_not_in_net_flow(spark, places):
     rows = moves(spark, (3, 1, 100, 0, 60), (3, 2, 101, 0, 61), (4, 99, 60, 0, 60), (3, 1, 59, 0, 60))
-    assert values(trips.busiest_routes(rows, places, 5)) == [("Free-floating", "Free-floating", 1, 60, 60), ("market", "Market", 2, 101, 61)]
+    assert values(trips.busiest_routes(rows, places, 5)) == [
+        ("Free-floating", "Free-floating", 1, 60, 60),
+        ("market", "Market", 2, 101, 61),
+    ]
     assert values(trips.net_flow(rows, places, 3), "place_uid", "net") == [(1, 2), (2, 1), (4, -1)]
 
 
 def test_daily_imbalance_applies_simultaneous_events_together(spark, places):
-    rows = moves(spark, (1, 4, 100, 0, 60), (4, 1, 100, -60, 0), (1, 4, 100, 4000, 4060), (1, 4, 100, 8000, 8060), (4, 1, 100, 0, 9000))
+    rows = moves(
+        spark,
+        (1, 4, 100, 0, 60),
+        (4, 1, 100, -60, 0),
+        (1, 4, 100, 4000, 4060),
+        (1, 4, 100, 8000, 8060),
+        (4, 1, 100, 0, 9000),
+    )
     assert values(stations.daily_imbalance(rows, places).drop("day_start")) == [(1, 3, 2, -1, 2, 0)]
 
 
 def test_a_feed_gap_ends_a_stockout(spark, places):
     stock = {-90: 0, 0: 0, 30: None, 90.9: 0, 181.9: 0, 240: 3, 300: 0, 360: -1}
-    rows = [{"snapshot_id": number, "fetched_at": at(seconds), "place_uid": 1, "bikes_available_to_rent": stock[seconds]} for number, seconds in enumerate(stock)]
+    rows = [
+        {"snapshot_id": number, "fetched_at": at(seconds), "place_uid": 1, "bikes_available_to_rent": stock[seconds]}
+        for number, seconds in enumerate(stock)
+    ]
     found = stations.stockouts(frame(spark, "place_status", rows), places)
     assert values(found, "first_snapshot_id", "polls", "refilled") == [(0, 3, False), (4, 1, True), (6, 1, False)]
 
@@ -78,8 +99,18 @@ def test_supply_counts_empty_mixes_but_not_unreadable_ones(spark, places):
 
 def test_ranks_tie_and_untyped_bikes_form_a_group(spark):
     fleet_rows = frame(spark, "bikes", [("a", None, "x"), ("b", None, "x"), ("c", None, "x"), ("d",), ("e",)])
-    ridden = frame(spark, "bike_movement", [{"bike_number": number, "distance_m": 60, "end_fetched_at": at(0)} for number in "abez"])
-    assert values(bikes.utilization(fleet_rows, ridden), "bike_number", "rank_in_type") == [("a", 1), ("b", 1), ("c", 3), ("d", 2), ("e", 1)]
+    ridden = frame(
+        spark,
+        "bike_movement",
+        [{"bike_number": number, "distance_m": 60, "end_fetched_at": at(0)} for number in "abez"],
+    )
+    assert values(bikes.utilization(fleet_rows, ridden), "bike_number", "rank_in_type") == [
+        ("a", 1),
+        ("b", 1),
+        ("c", 3),
+        ("d", 2),
+        ("e", 1),
+    ]
 
 
 def test_the_audit_lists_every_foreign_key_even_without_rows(spark):

@@ -9,7 +9,9 @@ from tests.support import frame, values
 from velolake.operators.sequences import Sequence, leading_rows
 
 histories = st.dictionaries(
-    st.sampled_from(["a", "b", "c", "d", None]), st.dictionaries(st.integers(-30, 30), st.integers(0, 2), min_size=1), min_size=3
+    st.sampled_from(["a", "b", "c", "d", None]),
+    st.dictionaries(st.integers(-30, 30), st.integers(0, 2), min_size=1),
+    min_size=3,
 )
 STANDSTILL = {"a": dict.fromkeys(range(20), 1), "b": {3: 0}}
 few_examples = settings(max_examples=6, deadline=None, derandomize=True, database=None)
@@ -18,7 +20,8 @@ few_examples = settings(max_examples=6, deadline=None, derandomize=True, databas
 def build(spark, history, chunk_length):
     rows = [(key, step, value) for key, steps in history.items() for step, value in steps.items()]
     ordered = {key: sorted(steps.items()) for key, steps in history.items()}
-    return Sequence(("key",), ("step",), f"floor(step / {chunk_length})"), frame(spark, "key string, step int, value int", rows), ordered
+    sequence = Sequence(("key",), ("step",), f"floor(step / {chunk_length})")
+    return sequence, frame(spark, "key string, step int, value int", rows), ordered
 
 
 @few_examples
@@ -59,5 +62,7 @@ def test_running_aggregates(spark, history, chunk_length):
 
 
 def test_leading_rows_keep_ties(spark):
-    rows = frame(spark, "key string, step int, tag string", [("a", 1, "old"), ("a", 2, "x"), ("a", 2, "y"), ("b", 0, "z")])
+    rows = frame(
+        spark, "key string, step int, tag string", [("a", 1, "old"), ("a", 2, "x"), ("a", 2, "y"), ("b", 0, "z")]
+    )
     assert values(leading_rows(rows, "key", "step DESC"), "tag") == ["x", "y", "z"]

@@ -28,13 +28,16 @@ def assert_frequent(result, trips):
     found = {(start, end): (total, estimate) for start, end, total, estimate in values(result)}
     assert {route for route, count in trips.items() if 10 * count >= departures[route[0]]} <= found.keys()
     for route, (total, estimate) in found.items():
-        assert total == departures[route[0]] and trips[route] >= 0.08 * total and abs(estimate - trips[route]) <= 0.02 * total
+        assert total == departures[route[0]] and trips[route] >= 0.08 * total and abs(
+            estimate - trips[route]
+        ) <= 0.02 * total
 
 
 def test_distinct_bikes(spark, data_dir, duck):
     exact = duck.sql(
         f"""SELECT place_uid, period, count(*), count(DISTINCT bike_number)
-        FROM (SELECT *, unnest([fetched_at::date::text, 'all']) AS period FROM bike_status WHERE place_uid {AT_STATIONS})
+        FROM (SELECT *, unnest([fetched_at::date::text, 'all']) AS period FROM bike_status
+            WHERE place_uid {AT_STATIONS})
         GROUP BY ALL ORDER BY ALL"""
     ).fetchall()
     estimated = values(station_reports.approx_distinct_bikes(spark, data_dir))
@@ -44,7 +47,9 @@ def test_distinct_bikes(spark, data_dir, duck):
 
 def test_summaries_of_a_large_fleet_stay_small_and_merge(spark):
     sightings = spark.range(400_000).selectExpr(
-        "1L AS place_uid", "timestamp_seconds(id div 200000 * 86400) AS fetched_at", "string(pmod(id, 250000)) AS bike_number"
+        "1L AS place_uid",
+        "timestamp_seconds(id div 200000 * 86400) AS fetched_at",
+        "string(pmod(id, 250000)) AS bike_number",
     )
     daily = sketches.daily_bike_sketches(sightings, frame(spark, "places", [{"place_uid": 1, "spot": True}]))
     assert max(values(daily, "length(bikes)")) < 17_000
@@ -55,7 +60,8 @@ def test_summaries_of_a_large_fleet_stay_small_and_merge(spark):
 def test_trip_quantiles(spark, data_dir, duck):
     exact = duck.sql(
         """SELECT date_trunc('day', end_fetched_at), measure, list(amount) AS seen
-        FROM (UNPIVOT (FROM bike_movement WHERE distance_m >= 60) ON distance_m, duration_seconds INTO NAME measure VALUE amount)
+        FROM (UNPIVOT (FROM bike_movement WHERE distance_m >= 60)
+            ON distance_m, duration_seconds INTO NAME measure VALUE amount)
         GROUP BY ALL"""
     )
     assert_quantiles(trip_reports.approx_trip_quantiles(spark, data_dir), exact, (0.5, 0.9, 0.99))

@@ -13,17 +13,28 @@ def square(west, south, side):
 
 
 def zone(zone_id, kind, coordinates):
-    return {"zone_id": zone_id, "domain": "north", "geometry_type": kind, "geometry": json.dumps({"coordinates": coordinates})}
+    return {
+        "zone_id": zone_id,
+        "domain": "north",
+        "geometry_type": kind,
+        "geometry": json.dumps({"coordinates": coordinates}),
+    }
 
 
 def sightings(spark, points):
     """A bike of the northern network at each (lng, lat), and one of the southern network beside it."""
-    rows = [{"snapshot_id": poll, "bike_number": f"{poll}-{n}", "lng": lng, "lat": lat} for poll in (1, 2) for n, (lng, lat) in enumerate(points)]
+    rows = [
+        {"snapshot_id": poll, "bike_number": f"{poll}-{n}", "lng": lng, "lat": lat}
+        for poll in (1, 2)
+        for n, (lng, lat) in enumerate(points)
+    ]
     return frame(spark, "bike_status", rows)
 
 
 def count_inside(spark, zones, points):
-    fenced = spatial.geofence(frame(spark, "zones", zones), sightings(spark, points), frame(spark, "snapshots", SNAPSHOTS))
+    fenced = spatial.geofence(
+        frame(spark, "zones", zones), sightings(spark, points), frame(spark, "snapshots", SNAPSHOTS)
+    )
     return dict(values(fenced, "zone_id", "sightings"))
 
 
@@ -58,6 +69,9 @@ def test_catchment_radius_ties_and_the_date_line(spark):
     places = [{"place_uid": uid, "city_uid": 1, "spot": True, "lat": 0, "lng": lng} for uid, lng in sites.items()]
     points = [(0, 0), (600.4 * metre, 0), (600.6 * metre, 0), (-130 * metre, 0), (-179.9995, 0)]
     caught = spatial.catchment(
-        sightings(spark, points), frame(spark, "snapshots", SNAPSHOTS), frame(spark, "places", places), frame(spark, "cities", [(1, "north")])
+        sightings(spark, points),
+        frame(spark, "snapshots", SNAPSHOTS),
+        frame(spark, "places", places),
+        frame(spark, "cities", [(1, "north")]),
     )
     assert values(caught) == [(1, 2, 2, 300.0), (2, 1, 1, 30.0), (3, 1, 1, 111.0)]

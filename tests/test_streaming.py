@@ -62,7 +62,11 @@ def test_movements_survive_a_crash(spark, tmp_path, places_dir, crash):
     job = Job(spark, tmp_path, partial(collector.start_movements, data_dir=places_dir), "bike_status")
     crash(job, sighting(1, 0, 49.0), sighting(2, 60, 49.01), sighting(3, 120, 49.02))
     job.run(sighting(4, 30, 49.0))
-    assert job.result("bike_movement", "start_snapshot_id", "end_snapshot_id", "duration_seconds") == [(1, 2, 60), (2, 3, 60), (3, 4, 0)]
+    assert job.result("bike_movement", "start_snapshot_id", "end_snapshot_id", "duration_seconds") == [
+        (1, 2, 60),
+        (2, 3, 60),
+        (3, 4, 0),
+    ]
 
 
 def test_gaps_survive_a_crash(spark, tmp_path, crash):
@@ -74,10 +78,21 @@ def test_gaps_survive_a_crash(spark, tmp_path, crash):
 
 def test_hotspots_survive_a_crash_and_count_late_rows(spark, tmp_path, places_dir, crash):
     job = Job(spark, tmp_path, partial(rollups.start_station_hotspots, data_dir=places_dir), "bike_status")
-    crash(job, sighting(1, 0, 49, 1), sighting(2, 3600, 49, 1), sighting(3, 40 * DAY, 49, 1), sighting(3, 40 * DAY, 49, 2, "b2"))
+    crash(
+        job,
+        sighting(1, 0, 49, 1),
+        sighting(2, 3600, 49, 1),
+        sighting(3, 40 * DAY, 49, 1),
+        sighting(3, 40 * DAY, 49, 2, "b2"),
+    )
     job.run(sighting(4, 60, 49, 1), sighting(4, 60, 49, 1, "b2"))
-    assert job.result("hourly_hotspots") == [(1, at(0), "Market", 3, 2), (1, at(3600), "Market", 1, 1), (1, at(40 * DAY), "Market", 1, 1)]
-    assert len(list(tmp_path.glob("out/hourly_hotspots/day=20250713/*"))) < len(list(tmp_path.glob("out/hourly_hotspots/day=20250603/*")))
+    assert job.result("hourly_hotspots") == [
+        (1, at(0), "Market", 3, 2),
+        (1, at(3600), "Market", 1, 1),
+        (1, at(40 * DAY), "Market", 1, 1),
+    ]
+    untouched, updated = (list(tmp_path.glob(f"out/hourly_hotspots/day={day}/*")) for day in (20250713, 20250603))
+    assert len(untouched) < len(updated)
 
 
 def test_lateness_bounds_the_state(spark, tmp_path):
@@ -96,7 +111,9 @@ def test_a_continuous_job_picks_up_new_files(spark, tmp_path):
     query = job.start(every_s=0.2)
     try:
         query.processAllAvailable()
-        write_tables(tmp_path / "ready", bike_movement=[{"end_fetched_at": at(60), "distance_m": 200, "duration_seconds": 90}])
+        write_tables(
+            tmp_path / "ready", bike_movement=[{"end_fetched_at": at(60), "distance_m": 200, "duration_seconds": 90}]
+        )
         (tmp_path / "ready").rename(job.inbox / "ready")
         query.processAllAvailable()
     finally:

@@ -13,7 +13,10 @@ def series(points, metric=metrics.ITERATIONS, **labels):
 def log(spark, *contents):
     """Made-up log lines of one collector; a dict becomes a JSON record."""
     texts = (json.dumps(content) if isinstance(content, dict) else content for content in contents)
-    lines = [("c1", number * 30_000, "fleet", "app", "north", json.dumps({"log": f"{text}\n"})) for number, text in enumerate(texts)]
+    lines = [
+        ("c1", number * 30_000, "fleet", "app", "north", json.dumps({"log": f"{text}\n"}))
+        for number, text in enumerate(texts)
+    ]
     return frame(spark, "log_lines", lines + lines[:2])
 
 
@@ -40,13 +43,22 @@ def test_rate_across_the_hour(spark, points, per_minute):
     ],
 )
 def test_histogram_quantiles(spark, growth, quantiles):
-    samples = [row for le, count in growth.items() for row in series([(-300, 0), (0, count)], metrics.DURATION_BUCKETS, le=le)]
+    samples = [
+        row for le, count in growth.items() for row in series([(-300, 0), (0, count)], metrics.DURATION_BUCKETS, le=le)
+    ]
     result = metrics.duration_quantiles(frame(spark, "metric_samples", samples))
     assert values(result, "p50", "p95", "p99") == [pytest.approx(quantiles)]
 
 
 def test_search_looks_at_the_whole_content(spark):
-    lines = log(spark, {"level": "info", "stack": "x" * 30_000 + "error"}, {"msg": "URLError"}, "read error", "ERROR", '{"error": "cut')
+    lines = log(
+        spark,
+        {"level": "info", "stack": "x" * 30_000 + "error"},
+        {"msg": "URLError"},
+        "read error",
+        "ERROR",
+        '{"error": "cut',
+    )
     assert values(collector_logs.search(lines, "error"), "formatted") == [" " * 5, " " * 5, " info    "]
     assert collector_logs.search(lines).count() == 5
 
@@ -78,7 +90,9 @@ def test_counters_and_streaks_follow_line_order_within_a_run(spark):
 
 
 def test_a_gap_is_explained_by_records_after_its_start_up_to_its_end(spark):
-    gaps = frame(spark, "snapshot_gaps", [("north", at(0), at(9000)), ("north", at(9000), at(9100)), ("south", at(0), at(9000))])
+    gaps = frame(
+        spark, "snapshot_gaps", [("north", at(0), at(9000)), ("north", at(9000), at(9100)), ("south", at(0), at(9000))]
+    )
     events = {0: "startup_success", 4000: "ingest_failed", 9000: "ingest_failed", 9050: "startup_success"}
     lines = log(spark, *({"ts": at(seconds).isoformat(), "event": event} for seconds, event in events.items()))
     assert values(collector_logs.gap_causes(gaps, lines), "domain", "gap_start", "failures", "cause") == [

@@ -14,7 +14,6 @@ from velolake.jobs import all_jobs
 from velolake.plans.continuity import overall_health
 from velolake.session import build_session
 from velolake.settings import POLL_INTERVAL_S, LoadSettings
-from velolake.sources.warehouse import Warehouse
 from velolake.streaming import collector, log_shipping, rollups
 from velolake.streaming.runner import read_inbox
 
@@ -39,7 +38,11 @@ _OPTIONS = {
     "poll_interval_s": {"type": int, "default": POLL_INTERVAL_S, "help": "seconds between polls"},
     "min_distance_m": {"type": float, "help": "the shortest shift that counts"},
     "min_absence_s": {"type": int, "help": "seconds off the feed after which a bike is missing"},
-    "store_raw_json": {"action": argparse.BooleanOptionalAction, "default": True, "help": "archive each poll's payload"},
+    "store_raw_json": {
+        "action": argparse.BooleanOptionalAction,
+        "default": True,
+        "help": "archive each poll's payload",
+    },
     "time_zone": {"help": "the zone whose clock hours to use instead of UTC"},
     "text": {"default": "", "help": "the text to search for; every line unless named"},
     "every_s": {"type": float, "help": "keep running, with this many seconds between batches"},

@@ -57,7 +57,9 @@ def parse_object(json_text: str, shape: Shape) -> str:
         # the element, so documents with a type error take that slower way and are read again.
         mended = f"to_json(try_cast(try_parse_json({framed}) AS {_spark_type(frame, lambda leaf: 'variant')}))"
         again = f"from_json({mended}, '{schema}', {_STRICT_JSON})"
-        parsed = let("quick", parsed, f"coalesce(if(quick.complete AND quick.flawed IS NOT NULL, {again}, NULL), quick)")
+        parsed = let(
+            "quick", parsed, f"coalesce(if(quick.complete AND quick.flawed IS NOT NULL, {again}, NULL), quick)"
+        )
     body = _checked("parsed.body", shape)
     return let("parsed", parsed, f"if(parsed.complete AND parsed.body IS NOT NULL, {body}, NULL)")
 

@@ -13,6 +13,8 @@ from velolake.sources.scratch import materialize
 UNUSUAL_SCORE = 3.5
 
 _IS_RIDE = f"distance_m >= {MIN_DISTANCE_M}"
+_TYPICAL_RIDE_M = 1000
+_LAST_LENGTH_BAND_M = 8192
 _MIN_PEERS = 30
 _MIN_SPREAD = 0.15
 _QUARTILES_PER_DEVIATION = 1.349
@@ -36,18 +38,22 @@ def score_movements(movements: DataFrame, places: DataFrame, bikes: DataFrame) -
     move = ["start_snapshot_id", "end_snapshot_id", "route"]
     convoys = summarize(described.where(_IS_RIDE), move, "count(*) AS moved_together").where("moved_together > 1")
 
-    yardsticks = [_yardstick(described, "log_duration", "duration_peers"), _yardstick(described, "log_distance", "distance_peers")]
+    yardsticks = [
+        _yardstick(described, "log_duration", "duration_peers"),
+        _yardstick(described, "log_distance", "distance_peers"),
+    ]
     compared = lookup_all(described, [*yardsticks, (convoys, move)]).selectExpr(
         "*",
         "(log_duration - log_duration_median) / log_duration_spread AS slowness",
         "(log_distance - log_distance_median) / log_distance_spread AS farness",
     )
+    off_station = f"{UNUSUAL_SCORE}D * log2(1 + off_station_m / {_OFF_STATION_M})"
     signals = {
         "too_fast": "-slowness",
         "long_absence": "slowness",
         "too_far": "farness",
         "convoy": f"{UNUSUAL_SCORE}D * log({_CONVOY_BIKES}, moved_together)",
-        "position_fault": f"if(is_impossible, {_IMPOSSIBLE_SCORE}, {UNUSUAL_SCORE}D * log2(1 + off_station_m / {_OFF_STATION_M}))",
+        "position_fault": f"if(is_impossible, {_IMPOSSIBLE_SCORE}, {off_station})",
     }
     ranked = ", ".join(f"struct(greatest({signal}, 0D) AS score, '{name}' AS name)" for name, signal in signals.items())
     return compared.selectExpr("*", f"greatest({ranked}) AS strongest").selectExpr(
@@ -68,7 +74,8 @@ def _described(movements: DataFrame, places: DataFrame, bikes: DataFrame) -> Dat
     off_station = (geodesy.rough_m(f"{end}_lat", f"{end}_lng", f"{end}_site_lat", f"{end}_site_lng") for end in ends)
     impossible = (f"({end}_lat = 0 AND {end}_lng = 0) OR abs({end}_lat) > 90 OR abs({end}_lng) > 180" for end in ends)
     # A missing distance or duration is taken from the positions or the times.
-    metres = f"greatest(coalesce(distance_m, {geodesy.rough_m('start_lat', 'start_lng', 'end_lat', 'end_lng')}, 1000), {MIN_DISTANCE_M})"
+    measured = geodesy.rough_m("start_lat", "start_lng", "end_lat", "end_lng")
+    metres = f"greatest(coalesce(distance_m, {measured}, {_TYPICAL_RIDE_M}), {MIN_DISTANCE_M})"
     seconds = "greatest(coalesce(duration_seconds, unix_seconds(end_fetched_at) - unix_seconds(start_fetched_at)), 0)"
     typed = lookup(movements, bikes.select("bike_number", "bike_type_id"), ["bike_number"])
     return lookup_ends(typed, sites, costly=True).selectExpr(
@@ -80,7 +87,7 @@ def _described(movements: DataFrame, places: DataFrame, bikes: DataFrame) -> Dat
         "distance_m",
         "duration_seconds",
         "xxhash64(start_lat, start_lng, end_lat, end_lng) AS route",
-        f"struct(floor(2 * log2(least({metres}, 8192))) AS wide, bike_type_id) AS duration_peers",
+        f"struct(floor(2 * log2(least({metres}, {_LAST_LENGTH_BAND_M}))) AS wide, bike_type_id) AS duration_peers",
         "struct(true AS wide, coalesce(start_city_uid, end_city_uid) AS city_uid) AS distance_peers",
         f"ln({metres}) AS log_distance",
         f"ln({seconds} + {POLL_INTERVAL_S}) AS log_duration",

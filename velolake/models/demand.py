@@ -34,24 +34,36 @@ def forecast_week(movements: DataFrame, places: DataFrame, split: datetime) -> D
     starts = real_movements(movements).selectExpr("movement_id", "start_place_uid AS place_uid", "start_fetched_at")
     departures = lookup(starts, stations(places).select("place_uid", "city_uid").dropna(), ["place_uid"], "inner")
     hourly = materialize(
-        summarize(departures, ["city_uid", f"{period_no('start_fetched_at', HOUR)} - {first_hour} AS hour"], "count(*) AS actual")
+        summarize(
+            departures,
+            ["city_uid", f"{period_no('start_fetched_at', HOUR)} - {first_hour} AS hour"],
+            "count(*) AS actual",
+        )
     )
 
-    past = hourly.where("hour < 0").selectExpr("*", *slot, f"pow({_WEEKLY_DECAY}D, (-1 - hour) div {WEEK_HOURS}) AS weight")
+    past = hourly.where("hour < 0").selectExpr(
+        "*", *slot, f"pow({_WEEKLY_DECAY}D, (-1 - hour) div {WEEK_HOURS}) AS weight"
+    )
     weeks = past.selectExpr(f"(1 - {_WEEKLY_DECAY}D * min(weight)) / (1 - {_WEEKLY_DECAY}D)").scalar()
     everything = past.selectExpr("sum(weight * actual)").scalar()
     by_city = summarize(past, ["city_uid"], "sum(weight * actual) AS in_city")
-    by_slot = summarize(past, ["weekend", "hour_of_day"], "sum(weight * actual) AS in_slot")
+    # At most 48 rows.
+    by_slot = F.broadcast(summarize(past, ["weekend", "hour_of_day"], "sum(weight * actual) AS in_slot"))
     by_both = summarize(past, ["city_uid", "weekend", "hour_of_day"], "sum(weight * actual) AS observed")
 
     correction = f"(observed + {_PRIOR_DEPARTURES}) / (expected + {_PRIOR_DEPARTURES})"
     return (
         by_city.selectExpr("*", f"explode(sequence(0L, {WEEK_HOURS - 1}L)) AS hour")
         .selectExpr("*", *slot)
-        .join(F.broadcast(by_slot), ["weekend", "hour_of_day"], "left")
+        .join(by_slot, ["weekend", "hour_of_day"], "left")
         .join(by_both, ["city_uid", "weekend", "hour_of_day"], "left")
         .join(hourly.where("hour >= 0"), ["city_uid", "hour"], "left")
         .fillna(0, ["in_slot", "observed", "actual"])
         .withColumns({"expected": F.expr("in_city * in_slot") / everything, "weeks": weeks})
-        .selectExpr("city_uid", f"{hour_start} AS hour_start", "actual", f"expected * {correction} / (weeks * if(weekend, 2, 5)) AS forecast")
+        .selectExpr(
+            "city_uid",
+            f"{hour_start} AS hour_start",
+            "actual",
+            f"expected * {correction} / (weeks * if(weekend, 2, 5)) AS forecast",
+        )
     )

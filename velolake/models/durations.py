@@ -45,11 +45,13 @@ def predict_durations(movements: DataFrame, bikes: DataFrame, split: datetime) -
         f"ln(duration_seconds / {nominal}) AS label",
         "ln(distance_m / 1000) AS length",
         "pow(ln(distance_m / 1000), 2) AS length_sq",
-        f"concat(string({is_weekend('start_fetched_at')}), string({hour_of_day('start_fetched_at')} div 2)) AS time_slot",
-        "concat(string(start_place_uid IS NULL), string(end_place_uid IS NULL)) AS ends",
+        f"concat({is_weekend('start_fetched_at')}, '/', {hour_of_day('start_fetched_at')} div 2) AS time_slot",
+        "concat(start_place_uid IS NULL, '/', end_place_uid IS NULL) AS ends",
         f"xxhash64({grid_cell('start_lat', _AREA_DEGREES)}, {grid_cell('start_lng', _AREA_DEGREES)}) AS area",
     )
-    described = materialize(lookup(described, bikes.select("bike_number", "bike_type_id"), ["bike_number"]).drop("bike_number"))
+    described = materialize(
+        lookup(described, bikes.select("bike_number", "bike_type_id"), ["bike_number"]).drop("bike_number")
+    )
     past, later = described.where("is_past"), described.where("NOT is_past")
     if not past.selectExpr("min(label) < max(label)").first()[0]:
         return later.selectExpr("movement_id", "duration_seconds", "nominal AS predicted_seconds")
@@ -60,7 +62,11 @@ def predict_durations(movements: DataFrame, bikes: DataFrame, split: datetime) -
         LinearRegression(solver="normal", regParam=0.01),
     ]
     model = Pipeline(stages=stages).fit(past)
-    areas = summarize(model.transform(past), ["area"], f"sum(label - prediction) / (count(*) + {_PRIOR_RIDES}) AS area_offset")
+    areas = summarize(
+        model.transform(past), ["area"], f"sum(label - prediction) / (count(*) + {_PRIOR_RIDES}) AS area_offset"
+    )
     return model.transform(lookup(later, areas, ["area"])).selectExpr(
-        "movement_id", "duration_seconds", "nominal * exp(least(greatest(prediction + coalesce(area_offset, 0), -5), 5)) AS predicted_seconds"
+        "movement_id",
+        "duration_seconds",
+        "nominal * exp(least(greatest(prediction + coalesce(area_offset, 0), -5), 5)) AS predicted_seconds",
     )

@@ -42,15 +42,23 @@ def predict_risk(place_status: DataFrame, places: DataFrame, split: datetime) ->
         "hour_churn": damped_log_rate("hour_falls - if(is_past, fell, 0)", "hour_cases - int(is_past)"),
     }
     by_station = summarize(past, ["place_uid"], "sum(fell) AS station_falls", "count(*) AS station_cases")
-    by_hour = summarize(past, ["hour_of_day"], "sum(fell) AS hour_falls", "count(*) AS hour_cases")
+    # At most 24 rows.
+    by_hour = F.broadcast(summarize(past, ["hour_of_day"], "sum(fell) AS hour_falls", "count(*) AS hour_cases"))
     described = (
         lookup(cases, by_station, ["place_uid"])
-        .join(F.broadcast(by_hour), "hour_of_day", "left")
-        .selectExpr(*_CASE, "is_past", "double(ran_empty) AS label", *(f"{value} AS {name}" for name, value in features.items()))
+        .join(by_hour, "hour_of_day", "left")
+        .selectExpr(
+            *_CASE, "is_past", "double(ran_empty) AS label", *(f"{value} AS {name}" for name, value in features.items())
+        )
     )
-    stages = [VectorAssembler(inputCols=list(features), outputCol="features"), LogisticRegression(regParam=0.001, tol=1e-4)]
+    stages = [
+        VectorAssembler(inputCols=list(features), outputCol="features"),
+        LogisticRegression(regParam=0.001, tol=1e-4),
+    ]
     model = Pipeline(stages=stages).fit(described.where("is_past"))
-    return model.transform(described.where("NOT is_past")).select(*_CASE, vector_to_array("probability")[1].alias("risk"))
+    return model.transform(described.where("NOT is_past")).select(
+        *_CASE, vector_to_array("probability")[1].alias("risk")
+    )
 
 
 def _cases(place_status: DataFrame, places: DataFrame) -> DataFrame:

@@ -23,16 +23,16 @@ def cluster_stations(movements: DataFrame, places: DataFrame, clusters: int = 3,
     k-means can settle in a poor optimum, so it is run from several seeds and the tightest result is kept.
     """
     hour = hour_of_day("end_fetched_at")
-    shares = (f"count_if({hour} BETWEEN {first} AND {first + 5}) / count(*) AS {name}" for name, first in _SHARES.items())
+    shares = (
+        f"count_if({hour} BETWEEN {first} AND {first + 5}) / count(*) AS {name}" for name, first in _SHARES.items()
+    )
     profiles = summarize(real_movements(movements), ["end_place_uid AS place_uid"], "count(*) AS arrivals", *shares)
     profiles = materialize(of_stations(profiles.where(f"arrivals >= {min_arrivals}"), places))
     if len(profiles.select(*_SHARES).distinct().take(2)) < 2:
         return profiles.selectExpr("*", "0 AS cluster_id")
 
     points = VectorAssembler(inputCols=list(_SHARES), outputCol="features").transform(profiles)
-    fits = {
-        f"seed {seed}": partial(KMeans(k=clusters, seed=seed, maxIter=200, tol=1e-6, predictionCol="cluster_id").fit, points)
-        for seed in range(_RESTARTS)
-    }
+    kmeans = partial(KMeans, k=clusters, maxIter=200, tol=1e-6, predictionCol="cluster_id")
+    fits = {f"seed {seed}": partial(kmeans(seed=seed).fit, points) for seed in range(_RESTARTS)}
     best = min(concurrently(points.sparkSession, fits).values(), key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")

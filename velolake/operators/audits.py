@@ -51,7 +51,9 @@ def orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
         matched = counts.join(tables[target].selectExpr(key, "true AS found"), key, "left")
         checked.append(matched.selectExpr("table_name", "column_name", "n", "found IS NULL AS is_orphan"))
     every_column = ", ".join(str(referrer) for referrers in FOREIGN_KEYS.values() for referrer in referrers)
-    even_if_empty = checked[0].sparkSession.sql(f"SELECT *, 0L AS n FROM VALUES {every_column} AS t(table_name, column_name)")
+    even_if_empty = checked[0].sparkSession.sql(
+        f"SELECT *, 0L AS n FROM VALUES {every_column} AS t(table_name, column_name)"
+    )
     return summarize(
         stack(*checked, even_if_empty),
         ["table_name", "column_name"],

@@ -16,7 +16,9 @@ BATTERY_MAX_DURATION_S = HOUR
 def parking_spells(sightings: DataFrame) -> DataFrame:
     """Each bike's stays between movements. Outages, jitter and missing positions do not end a stay."""
     rows = sightings.select("bike_number", "snapshot_id", "fetched_at", "place_uid", "lat", "lng")
-    spells = BIKE_HISTORY.runs(rows, HAS_MOVED).selectExpr("bike_number", "first.*", "last.fetched_at AS last_seen_at", "length")
+    spells = BIKE_HISTORY.runs(rows, HAS_MOVED).selectExpr(
+        "bike_number", "first.*", "last.fetched_at AS last_seen_at", "length"
+    )
     return BIKE_HISTORY.running_sums(materialize(spells), {"spell_no": "1L"}).selectExpr(
         "bike_number",
         "spell_no",

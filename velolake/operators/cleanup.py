@@ -61,4 +61,6 @@ def _marked(places: DataFrame) -> DataFrame:
 
 
 def _cleared(marked: DataFrame, columns: list[str], flags: dict[str, str]) -> DataFrame:
-    return marked.selectExpr(*(f"if({flags[name]}, NULL, {name}) AS {name}" if name in flags else name for name in columns))
+    return marked.selectExpr(
+        *(f"if({flags[name]}, NULL, {name}) AS {name}" if name in flags else name for name in columns)
+    )

@@ -32,7 +32,11 @@ _TROUBLE_EVENTS = ("ingest_failed", "startup_success")
 def events(lines: DataFrame) -> DataFrame:
     """Each line's searchable fields and its content; repeats are kept. It takes a batch or a stream."""
     return with_record(with_content(lines), *EVENT_FIELDS).selectExpr(
-        *LINE_KEY, "service", f"{parse_iso('record.ts')} AS ts", *(f"record.{name}" for name in EVENT_FIELDS[1:]), "content"
+        *LINE_KEY,
+        "service",
+        f"{parse_iso('record.ts')} AS ts",
+        *(f"record.{name}" for name in EVENT_FIELDS[1:]),
+        "content",
     )
 
 
@@ -43,7 +47,8 @@ def search(lines: DataFrame, text: str | None = None) -> DataFrame:
     else:
         contents = with_content(lines)
     fields = ", ".join(f"coalesce(record.{name}, '')" for name in EVENT_FIELDS)
-    return with_record(contents, *EVENT_FIELDS).selectExpr(*LINE_KEY, f"concat_ws(' ', {fields}) AS formatted").distinct()
+    records = with_record(contents, *EVENT_FIELDS)
+    return records.selectExpr(*LINE_KEY, f"concat_ws(' ', {fields}) AS formatted").distinct()
 
 
 def standard_audit(lines: DataFrame) -> DataFrame:
@@ -74,7 +79,10 @@ def running_counters(lines: DataFrame) -> DataFrame:
     conditions = {
         "iterations_total": "true",
         "failures_total": _IS_FAILURE,
-        **{f"{reason}_failures": f"{_IS_FAILURE} AND exception_type IN {types}" for reason, types in FAILURE_TYPES.items()},
+        **{
+            f"{reason}_failures": f"{_IS_FAILURE} AND exception_type IN {types}"
+            for reason, types in FAILURE_TYPES.items()
+        },
     }
     buckets = {f"within_{bound}": f"duration_ms <= {bound}" for bound in DURATION_BOUNDS_MS}
     counts = {name: f"if({condition}, 1L, 0L)" for name, condition in (conditions | buckets).items()}
@@ -132,7 +140,9 @@ def gap_causes(gaps: DataFrame, lines: DataFrame) -> DataFrame:
         gap,
         f"count_if({during} AND {_IS_FAILURE}) AS failures",
         f"count_if({during} AND event = 'startup_success') AS restarts",
-    ).selectExpr("*", "CASE WHEN restarts > 0 THEN 'restart' WHEN failures > 0 THEN 'failures' ELSE 'unexplained' END AS cause")
+    ).selectExpr(
+        "*", "CASE WHEN restarts > 0 THEN 'restart' WHEN failures > 0 THEN 'failures' ELSE 'unexplained' END AS cause"
+    )
 
 
 def _records(lines: DataFrame, *fields: str) -> DataFrame:

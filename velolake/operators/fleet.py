@@ -118,7 +118,9 @@ def booking_pressure(city_status: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 def bike_states(sightings: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Bikes by reported state in each domain's latest poll, and in the latest poll of all."""
-    per_poll = summarize(sightings, ["snapshot_id", "fetched_at", "coalesce(state, 'unknown') AS state"], "count(*) AS bikes")
+    per_poll = summarize(
+        sightings, ["snapshot_id", "fetched_at", "coalesce(state, 'unknown') AS state"], "count(*) AS bikes"
+    )
     latest = leading_rows(also_overall(with_domain(per_poll, snapshots, "left")), "domain", "fetched_at DESC")
     return summarize(latest, ["domain", "state"], "sum(bikes) AS bikes")
 
@@ -154,7 +156,9 @@ def activity(sightings: DataFrame, by_weekday: bool = False, time_zone: str | No
     if time_zone:
         sightings = sightings.withColumn("fetched_at", F.from_utc_timestamp("fetched_at", time_zone))
     cell = [f"{weekday('fetched_at')} AS dow"] if by_weekday else []
-    return summarize(sightings, [*cell, f"{hour_of_day('fetched_at')} AS hour_of_day"], "count(DISTINCT bike_number) AS bikes_seen")
+    return summarize(
+        sightings, [*cell, f"{hour_of_day('fetched_at')} AS hour_of_day"], "count(DISTINCT bike_number) AS bikes_seen"
+    )
 
 
 def hotspots(sightings: DataFrame, places: DataFrame) -> DataFrame:
@@ -189,7 +193,9 @@ def missing_bikes(last_status: DataFrame, snapshots: DataFrame, places: DataFram
     )
 
 
-def longest_dwell(last_status: DataFrame, bikes: DataFrame, places: DataFrame, movements: DataFrame, top: int = 20) -> DataFrame:
+def longest_dwell(
+    last_status: DataFrame, bikes: DataFrame, places: DataFrame, movements: DataFrame, top: int = 20
+) -> DataFrame:
     """The bikes that have stood longest: from their last movement, or first sighting, to their last sighting."""
     facts = stack(
         last_status.select("bike_number", "fetched_at", "place_uid"),

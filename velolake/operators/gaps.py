@@ -17,11 +17,16 @@ STALE_INTERVALS = 3
 MIN_STALE_AGE_S = 180
 
 
+def is_gap(start: str, end: str, interval_s: int) -> str:
+    """The condition that the pause between two polls is a gap. It never holds if the interval is not positive."""
+    return f"{whole_seconds_between(start, end)} > {int(GAP_INTERVALS * interval_s)}" if interval_s > 0 else "false"
+
+
 def history_gaps(snapshots: DataFrame, interval_s: int = POLL_INTERVAL_S) -> DataFrame:
     """The gaps between each domain's snapshots in time order. A late snapshot takes its place in time."""
     polls = snapshots.select("domain", "fetched_at", "snapshot_id")
-    pairs = Sequence.by_poll_time("domain").pairs(polls, _is_gap("earlier.fetched_at", "later.fetched_at", interval_s))
-    return _described(pairs, "earlier.fetched_at", "later.fetched_at", interval_s)
+    pause = ("earlier.fetched_at", "later.fetched_at", interval_s)
+    return _described(Sequence.by_poll_time("domain").pairs(polls, is_gap(*pause)), *pause)
 
 
 def arrival_gaps(seen: DataFrame, snapshots: DataFrame, interval_s: int = POLL_INTERVAL_S) -> DataFrame:
@@ -31,7 +36,8 @@ def arrival_gaps(seen: DataFrame, snapshots: DataFrame, interval_s: int = POLL_I
     """
     arrivals = stack(seen, snapshots.select("domain", "fetched_at", "snapshot_id"))
     timed = Sequence.by_number(("domain",), "snapshot_id").earlier_maxima(arrivals, {"known_until": "fetched_at"})
-    return _described(timed.where(_is_gap("known_until", "fetched_at", interval_s)), "known_until", "fetched_at", interval_s)
+    pause = ("known_until", "fetched_at", interval_s)
+    return _described(timed.where(is_gap(*pause)), *pause)
 
 
 def last_seen(*snapshots: DataFrame) -> DataFrame:
@@ -66,7 +72,9 @@ def gap_indicators(snapshots: DataFrame, gaps: DataFrame, as_of: datetime) -> Da
 
 def hourly_quality(snapshots: DataFrame, gaps: DataFrame, during: TimeRange = ALL_TIME) -> DataFrame:
     """Snapshots collected in each hour, and the longest gap that ended in it."""
-    events = stack(snapshots.selectExpr("fetched_at AS time", "snapshot_id"), gaps.selectExpr("gap_end AS time", "gap_seconds"))
+    events = stack(
+        snapshots.selectExpr("fetched_at AS time", "snapshot_id"), gaps.selectExpr("gap_end AS time", "gap_seconds")
+    )
     return summarize(
         events.where(during.holds("time")),
         [f"{period_start('time', HOUR)} AS hour_start"],
@@ -79,11 +87,6 @@ def longest_gaps(gaps: DataFrame, top: int = 20) -> DataFrame:
     return gaps.drop("expected_interval_s").orderBy(F.desc("gap_seconds"), "gap_end", "domain").limit(top)
 
 
-def _is_gap(start: str, end: str, interval_s: int) -> str:
-    """An interval that is not positive switches gap detection off."""
-    return f"{whole_seconds_between(start, end)} > {int(GAP_INTERVALS * interval_s)}" if interval_s > 0 else "false"
-
-
 def _described(pauses: DataFrame, start: str, end: str, interval_s: int) -> DataFrame:
     seconds = whole_seconds_between(start, end)
     return pauses.selectExpr(

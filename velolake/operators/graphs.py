@@ -9,7 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 
 from velolake.operators.frames import stack, summarize
-from velolake.operators.joins import lookup
+from velolake.operators.joins import lookup, lookup_all
 from velolake.sources.scratch import materialize
 
 # A node's outgoing edges are split into slices of this many, so that no task gets a whole hub.
@@ -39,7 +39,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
                 "max(if(weight IS NULL, x - previous, NULL)) AS trend",
             ).selectExpr("*", f"target + {momentum}D * trend AS x")
         ranks = materialize(ranks)
-        worst, residual, total = ranks.selectExpr("max(abs(target - previous))", "sum(abs(target - previous))", "sum(target)").first()
+        worst, residual, total = ranks.selectExpr(
+            "max(abs(target - previous))", "sum(abs(target - previous))", "sum(target)"
+        ).first()
         if worst is None or worst <= tolerance / (2 + tolerance):
             return ranks.selectExpr("id", f"target / {total or 1}D AS score")
         if residual > residual_before * damping**_RANK_STEPS_PER_PASS:
@@ -115,9 +117,14 @@ def _links(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """The edges in slices, plus a loop without weight by which each node keeps its own values."""
     edges = edges.select("src", "dst", "weight")
     sources = summarize(
-        stack(edges, nodes.selectExpr("id AS src")), ["src"], "sum(weight) AS weight_out", f"1 + count(dst) div {SLICE_EDGES} AS slices"
+        stack(edges, nodes.selectExpr("id AS src")),
+        ["src"],
+        "sum(weight) AS weight_out",
+        f"1 + count(dst) div {SLICE_EDGES} AS slices",
+    )
+    sliced = lookup(edges, sources, ["src"], "inner").selectExpr(
+        "* EXCEPT (slices)", "pmod(xxhash64(dst), slices) AS slice"
     )
-    sliced = lookup(edges, sources, ["src"], "inner").selectExpr("* EXCEPT (slices)", "pmod(xxhash64(dst), slices) AS slice")
     return materialize(stack(sliced, sources.selectExpr("src", "src AS dst", "0L AS slice", "slices")))
 
 

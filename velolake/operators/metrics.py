@@ -25,7 +25,9 @@ TREND_WINDOW_S = 5 * MINUTE
 _NUMBER = r"r'^([-+]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][-+]?[0-9]+)?|\+?(?i:inf(inity)?))$'"
 
 
-def latest_values(samples: DataFrame, as_of: datetime, metrics: Sequence[str] = (UP, ITERATIONS, FAILURES, BUILD_INFO)) -> DataFrame:
+def latest_values(
+    samples: DataFrame, as_of: datetime, metrics: Sequence[str] = (UP, ITERATIONS, FAILURES, BUILD_INFO)
+) -> DataFrame:
     """Each series' newest sample at or before `as_of`, however old."""
     known = _usable(samples, metrics).where(f"ts <= {instant(as_of)}")
     return summarize(known, SERIES, "max(ts) AS ts", "max_by(value, ts) AS value")
@@ -34,7 +36,9 @@ def latest_values(samples: DataFrame, as_of: datetime, metrics: Sequence[str] =
 def last_iteration_age(samples: DataFrame, as_of: datetime) -> DataFrame:
     """Seconds since each collector last finished an iteration."""
     age = f"unix_micros({instant(as_of)}) / {MICROS} - value"
-    return latest_values(samples, as_of, [LAST_ITERATION]).selectExpr("instance", "labels", "ts", f"{age} AS age_seconds")
+    return latest_values(samples, as_of, [LAST_ITERATION]).selectExpr(
+        "instance", "labels", "ts", f"{age} AS age_seconds"
+    )
 
 
 def rates(samples: DataFrame, metrics: Sequence[str], window_s: int, step_s: int = MINUTE) -> DataFrame:
@@ -56,7 +60,9 @@ def rates(samples: DataFrame, metrics: Sequence[str], window_s: int, step_s: int
     order = f"OVER (PARTITION BY block, {', '.join(SERIES)} ORDER BY at)"
     in_windows = (
         in_blocks.selectExpr("*", f"lag(at) {order} AS previous_at", f"lag(value) {order} AS previous")
-        .selectExpr("*", f"explode(sequence(at + pmod(-at, {step}), at + pmod(-at, {step}) + {window}, {step}L)) AS until")
+        .selectExpr(
+            "*", f"explode(sequence(at + pmod(-at, {step}), at + pmod(-at, {step}) + {window}, {step}L)) AS until"
+        )
         .where(f"until - at <= {window} AND floor(until / {block}) = block")
     )
     growth = f"if(previous_at >= until - {window}, if(value < previous, value, value - previous), 0)"
@@ -84,7 +90,9 @@ def rates(samples: DataFrame, metrics: Sequence[str], window_s: int, step_s: int
 
 def per_minute_rates(samples: DataFrame) -> DataFrame:
     """Each collector's iterations and failures per minute."""
-    return rates(samples, [ITERATIONS, FAILURES], MINUTE).selectExpr(*SERIES, "eval_time", f"rate * {MINUTE} AS per_minute")
+    return rates(samples, [ITERATIONS, FAILURES], MINUTE).selectExpr(
+        *SERIES, "eval_time", f"rate * {MINUTE} AS per_minute"
+    )
 
 
 def failure_ratio(samples: DataFrame, window_s: int = TREND_WINDOW_S) -> DataFrame:
@@ -95,7 +103,9 @@ def failure_ratio(samples: DataFrame, window_s: int = TREND_WINDOW_S) -> DataFra
         f"sum(rate) FILTER (WHERE metric = '{ITERATIONS}') AS iteration_rate",
         f"sum(rate) FILTER (WHERE metric = '{FAILURES}') AS failure_rate",
     )
-    return totals.where("iteration_rate IS NOT NULL").selectExpr("*", "try_divide(failure_rate, iteration_rate) AS ratio")
+    return totals.where("iteration_rate IS NOT NULL").selectExpr(
+        "*", "try_divide(failure_rate, iteration_rate) AS ratio"
+    )
 
 
 def failures_by_reason(samples: DataFrame, window_s: int = TREND_WINDOW_S) -> DataFrame:
@@ -103,7 +113,9 @@ def failures_by_reason(samples: DataFrame, window_s: int = TREND_WINDOW_S) -> Da
     return summarize(rates(samples, [FAILURE_REASONS], window_s), ["eval_time", reason], "sum(rate) AS per_second")
 
 
-def duration_quantiles(samples: DataFrame, window_s: int = TREND_WINDOW_S, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
+def duration_quantiles(
+    samples: DataFrame, window_s: int = TREND_WINDOW_S, percents: Sequence[int] = (50, 95, 99)
+) -> DataFrame:
     """Quantiles of iteration time across all collectors, interpolated within cumulative histogram buckets."""
     bound = f"try_cast(regexp_substr(trim(get_json_object(labels, '$.le')), {_NUMBER}) AS double)"
     by_labels = summarize(rates(samples, [DURATION_BUCKETS], window_s), ["eval_time", "labels"], "sum(rate) AS rate")

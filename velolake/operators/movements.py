@@ -26,17 +26,23 @@ _NEIGHBOURS = ("earlier.lat", "earlier.lng", "later.lat", "later.lng")
 HAS_MOVED = f"{geodesy.may_reach(*_NEIGHBOURS, MIN_DISTANCE_M)} AND {geodesy.rough_m(*_NEIGHBOURS)} >= {MIN_DISTANCE_M}"
 
 
-def displacements(sightings: DataFrame, min_distance_m: float = MIN_DISTANCE_M, carry: tuple[str, ...] = ()) -> DataFrame:
+def displacements(
+    sightings: DataFrame, min_distance_m: float = MIN_DISTANCE_M, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Pairs of a bike's consecutive sightings, by time, that lie at least `min_distance_m` apart.
 
     Columns named in `carry` come along, like the others, as `start_` and `end_` columns.
     """
     fields = _END_FIELDS + carry
-    pairs = BIKE_HISTORY.pairs(sightings.select("bike_number", *fields), geodesy.may_reach(*_NEIGHBOURS, min_distance_m))
+    pairs = BIKE_HISTORY.pairs(
+        sightings.select("bike_number", *fields), geodesy.may_reach(*_NEIGHBOURS, min_distance_m)
+    )
     return _measured(pairs, fields, min_distance_m)
 
 
-def arrival_displacements(last_status: DataFrame, sightings: DataFrame, min_distance_m: float = MIN_DISTANCE_M) -> DataFrame:
+def arrival_displacements(
+    last_status: DataFrame, sightings: DataFrame, min_distance_m: float = MIN_DISTANCE_M
+) -> DataFrame:
     """Pair each new sighting, in order of arrival, with the newest sighting known when it arrived.
 
     A late sighting is thus paired backwards in time and does not become the bike's status. The pairs
@@ -62,7 +68,9 @@ def known_stations(places: DataFrame, listings: DataFrame | None = None) -> Data
     stored = stations(places).selectExpr("place_uid", "bigint(NULL) AS since_id")
     if listings is None:
         return stored
-    return summarize(stored.union(listings), ["place_uid"], "if(count(since_id) = count(*), min(since_id), NULL) AS since_id")
+    return summarize(
+        stored.union(listings), ["place_uid"], "if(count(since_id) = count(*), min(since_id), NULL) AS since_id"
+    )
 
 
 def classify(pairs: DataFrame, station_uids: DataFrame) -> DataFrame:
@@ -92,7 +100,9 @@ def not_yet_stored(movements: DataFrame, stored: DataFrame) -> DataFrame:
 
 def with_movement_id(movements: DataFrame) -> DataFrame:
     """Derive the id from the key, so that reruns agree. It lies far above the serial ids of older rows."""
-    return movements.selectExpr(f"shiftrightunsigned(xxhash64({', '.join(MOVEMENT_KEY)}), 2) + {2**62} AS movement_id", "*")
+    return movements.selectExpr(
+        f"shiftrightunsigned(xxhash64({', '.join(MOVEMENT_KEY)}), 2) + {2**62} AS movement_id", "*"
+    )
 
 
 def jitter_profile(sightings: DataFrame, ceiling_m: int = 200) -> DataFrame:
@@ -101,7 +111,9 @@ def jitter_profile(sightings: DataFrame, ceiling_m: int = 200) -> DataFrame:
     Nearly all pairs do not move, so standstills are counted by their length instead of pair by pair.
     """
     changed = "NOT (earlier.lat <=> later.lat AND earlier.lng <=> later.lng AND earlier.is_free = later.is_free)"
-    rows = sightings.selectExpr("bike_number", "snapshot_id", "fetched_at", "lat", "lng", "place_uid IS NULL AS is_free")
+    rows = sightings.selectExpr(
+        "bike_number", "snapshot_id", "fetched_at", "lat", "lng", "place_uid IS NULL AS is_free"
+    )
     shift = geodesy.distance_m("last.lat", "last.lng", "next.lat", "next.lng")
     pairs = BIKE_HISTORY.runs(rows, changed).selectExpr(
         f"""stack(2,
@@ -126,7 +138,9 @@ def real_movements(movements: DataFrame) -> DataFrame:
 
 def _measured(pairs: DataFrame, fields: tuple[str, ...], min_distance_m: float) -> DataFrame:
     def both(*names: str) -> list[str]:
-        return [f"{row}.{name} AS {end}_{name}" for row, end in (("earlier", "start"), ("later", "end")) for name in names]
+        return [
+            f"{row}.{name} AS {end}_{name}" for row, end in (("earlier", "start"), ("later", "end")) for name in names
+        ]
 
     ends = [column for name in fields if name not in ("lat", "lng") for column in both(name)] + both("lat", "lng")
     return (

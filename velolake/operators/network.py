@@ -49,7 +49,9 @@ def station_communities(movements: DataFrame, places: DataFrame) -> DataFrame:
     members = materialize(_named_groups(graphs.communities(_station_nodes(places), flows), "community"))
     legs = flows.selectExpr("src AS start_place_uid", "dst AS end_place_uid", "weight")
     visits = lookup_ends(legs, members.select("place_uid", "community_id")).selectExpr(
-        "explode(array(start_place_uid, end_place_uid)) AS place_uid", "weight", "start_community_id = end_community_id AS stays"
+        "explode(array(start_place_uid, end_place_uid)) AS place_uid",
+        "weight",
+        "start_community_id = end_community_id AS stays",
     )
     return summarize(
         stack(members, visits),
@@ -86,14 +88,22 @@ def parking_clusters(movements: DataFrame, places: DataFrame, min_events: int =
     ends = real_movements(movements).select("movement_id", "end_place_uid", "end_lat", "end_lng")
     informal = lookup(ends, stations(places).selectExpr("place_uid AS end_place_uid"), ["end_place_uid"], "left_anti")
     cells = summarize(
-        with_end_cell(informal), ["cell_lat", "cell_lng"], "count(*) AS events", "sum(end_lat) AS lats", "sum(end_lng) AS lngs"
+        with_end_cell(informal),
+        ["cell_lat", "cell_lng"],
+        "count(*) AS events",
+        "sum(end_lat) AS lats",
+        "sum(end_lng) AS lngs",
+    )
+    dense = materialize(
+        cells.where(f"events >= {min_events}").selectExpr("struct(cell_lat, cell_lng) AS id", "events", "lats", "lngs")
     )
-    dense = materialize(cells.where(f"events >= {min_events}").selectExpr("struct(cell_lat, cell_lng) AS id", "events", "lats", "lngs"))
     # Four of the eight neighbours are enough, as each of the others finds this cell.
     neighbours = ", ".join(
-        f"struct(id.cell_lat + {north} AS cell_lat, id.cell_lng + {east} AS cell_lng)" for north, east in ((0, 1), (1, -1), (1, 0), (1, 1))
+        f"struct(id.cell_lat + {north} AS cell_lat, id.cell_lng + {east} AS cell_lng)"
+        for north, east in ((0, 1), (1, -1), (1, 0), (1, 1))
     )
-    touching = dense.selectExpr("id AS src", f"explode(array({neighbours})) AS dst").join(dense.selectExpr("id AS dst"), "dst", "left_semi")
+    around = dense.selectExpr("id AS src", f"explode(array({neighbours})) AS dst")
+    touching = around.join(dense.selectExpr("id AS dst"), "dst", "left_semi")
     return summarize(
         graphs.connected_components(dense, touching),
         ["label"],

@@ -23,7 +23,8 @@ def leading_rows(rows: DataFrame, key: str, order: str) -> DataFrame:
 
     Spark applies a rank limit within each input partition, so only the leaders are shuffled.
     """
-    return rows.selectExpr("*", f"rank() OVER (PARTITION BY {key} ORDER BY {order}) AS _rank").where("_rank = 1").drop("_rank")
+    ranked = rows.selectExpr("*", f"rank() OVER (PARTITION BY {key} ORDER BY {order}) AS _rank")
+    return ranked.where("_rank = 1").drop("_rank")
 
 
 @dataclass(frozen=True)
@@ -90,7 +91,9 @@ class Sequence:
         side = self._window("_side")
         joined = (
             pieces.selectExpr("*", "if(_position = 1 OR next IS NULL, NULL, _chunk) AS _side")
-            .selectExpr("* EXCEPT (next)", f"lag(last) {side} AS earlier", f"coalesce(next, lead(later) {side}) AS next")
+            .selectExpr(
+                "* EXCEPT (next)", f"lag(last) {side} AS earlier", f"coalesce(next, lead(later) {side}) AS next"
+            )
             .selectExpr("*", f"count_if(_position > 1 OR {starts_run}) {self._window('_side', _UP_TO_HERE)} AS _run")
         )
         return summarize(
@@ -125,7 +128,7 @@ class Sequence:
         return headed.selectExpr(*rows.columns, "_is_head", *running).where("_is_head IS NULL").drop("_is_head")
 
     def _with_neighbours(self, rows: DataFrame, *window_columns: str) -> DataFrame:
-        """Add `later`, the row itself, and `earlier`, its predecessor in the chunk. Structs are built after the shuffle."""
+        """Add `later`, the row itself, and `earlier`, its predecessor in the chunk, once the rows are shuffled."""
         in_chunk = self._window("_chunk")
         earlier = f"if(lag(true, 1, false) {in_chunk}, {self._other_row(rows, 'lag', in_chunk)}, NULL)"
         return (

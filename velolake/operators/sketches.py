@@ -33,7 +33,9 @@ def daily_bike_sketches(sightings: DataFrame, places: DataFrame) -> DataFrame:
 def distinct_bike_estimates(sketches: DataFrame) -> DataFrame:
     """Different bikes at each station for every day, and for all time under the period `all`."""
     daily = sketches.selectExpr("place_uid", f"string({utc_date('day_start')}) AS period_key", "sightings", "bikes")
-    all_time = summarize(sketches, ["place_uid"], "'all' AS period_key", "sum(sightings) AS sightings", "hll_union_agg(bikes) AS bikes")
+    all_time = summarize(
+        sketches, ["place_uid"], "'all' AS period_key", "sum(sightings) AS sightings", "hll_union_agg(bikes) AS bikes"
+    )
     return stack(daily, all_time).selectExpr("* EXCEPT (bikes)", "hll_sketch_estimate(bikes) AS approx_bikes")
 
 

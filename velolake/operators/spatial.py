@@ -17,12 +17,13 @@ CATCHMENT_RADIUS_M = 500
 
 _STAND = ["domain", "lat", "lng", "bike_number", "sightings", "free_floating"]
 _POLYGON = ["zone_id", "polygon_no"]
+_HAS_POSITION = f"{is_finite('lat')} AND {is_finite('lng')}"
 _SMALLEST_CELL_DEGREES = 1e-6
 
 
 def stands(sightings: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Each position at which a bike was sighted in a network, with the number of sightings there."""
-    located = sightings.where(f"{is_finite('lat')} AND {is_finite('lng')}").selectExpr(
+    located = sightings.where(_HAS_POSITION).selectExpr(
         "snapshot_id", "lat", "lng", "bike_number", "place_uid IS NULL AS is_free"
     )
     return summarize(
@@ -73,7 +74,7 @@ def catchment(
     """
     reach, side = radius_m + 1, 2 * (radius_m + 1)
     axes = dict(zip(("cube_x", "cube_y", "cube_z"), geodesy.earth_centred("lat", "lng")))
-    sites = stations(places).where(f"{is_finite('lat')} AND {is_finite('lng')}").select("place_uid", "city_uid", "lat", "lng")
+    sites = stations(places).where(_HAS_POSITION).select("place_uid", "city_uid", "lat", "lng")
     sites = lookup(sites, cities.select("city_uid", "domain"), ["city_uid"], "inner")
     for cube, metres in axes.items():
         span = f"floor(({metres} - {reach}) / {side}), floor(({metres} + {reach}) / {side})"
@@ -84,7 +85,9 @@ def catchment(
     in_cubes = free.selectExpr("*", *(f"floor({metres} / {side}) AS {cube}" for cube, metres in axes.items()))
     in_reach = (
         lookup(in_cubes, sites, ["domain", *axes], "inner", costly=True)
-        .selectExpr(*_STAND, "place_uid", f"{once(geodesy.distance_m('lat', 'lng', 'station_lat', 'station_lng'))} AS metres")
+        .selectExpr(
+            *_STAND, "place_uid", f"{once(geodesy.distance_m('lat', 'lng', 'station_lat', 'station_lng'))} AS metres"
+        )
         .where(f"metres <= {radius_m}")
     )
     return summarize(
@@ -109,9 +112,10 @@ def _banded_edges(areas: DataFrame) -> DataFrame:
     edge = f"""named_struct('ring_no', ring_no, 'x1', get(point, 0), 'y1', get(point, 1),
         'x2', get({following}, 0), 'y2', get({following}, 1))"""
     edges = f"flatten(array_compact(transform(rings, (ring, ring_no) -> transform(ring, (point, i) -> {edge}))))"
+    sound_edges = f"filter({edges}, e -> {is_finite('e.x1 + e.y1 + e.x2 + e.y2')})"
     return (
         areas.selectExpr("domain", "zone_id", f"posexplode({polygons}) AS (polygon_no, rings)")
-        .selectExpr("domain", *_POLYGON, f"{once(f'filter({edges}, e -> {is_finite('e.x1 + e.y1 + e.x2 + e.y2')})')} AS edges")
+        .selectExpr("domain", *_POLYGON, f"{once(sound_edges)} AS edges")
         .selectExpr(
             "*",
             "array_min(edges.x1) AS west",
@@ -141,7 +145,8 @@ def _stands_in_boxes(all_stands: DataFrame, boxes: DataFrame) -> DataFrame:
     box_cells = sized.selectExpr("*", f"explode(sequence({cell('west')}, {cell('east')})) AS cell_x").selectExpr(
         "*", f"explode(sequence({cell('south')}, {cell('north')})) AS cell_y"
     )
-    probes = lookup(all_stands, sized.select("domain", "level").distinct(), ["domain"], "inner", costly=True).selectExpr(
+    grids = sized.select("domain", "level").distinct()
+    probes = lookup(all_stands, grids, ["domain"], "inner", costly=True).selectExpr(
         "*", f"{cell('lng')} AS cell_x", f"{cell('lat')} AS cell_y"
     )
     return (

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame
 from velolake.functions.documents import integer_entries
 from velolake.functions.expressions import once
 from velolake.functions.geodesy import distance_m
-from velolake.functions.times import DAY, HOUR, period_no, period_start, whole_seconds_between
+from velolake.functions.times import DAY, HOUR, period_no, period_start
 from velolake.operators.frames import summarize
-from velolake.operators.gaps import GAP_INTERVALS
+from velolake.operators.gaps import is_gap
 from velolake.operators.movements import real_movements
 from velolake.operators.places import of_stations
 from velolake.operators.sequences import Sequence
@@ -35,12 +35,10 @@ def changes(polled_stations: DataFrame) -> DataFrame:
 
 def stockouts(place_status: DataFrame, places: DataFrame, interval_s: int = POLL_INTERVAL_S) -> DataFrame:
     """Each period in which a station had no bike to rent. A feed gap ends it, as nothing is known of the gap."""
-
-    def linked(before: str, after: str) -> str:
-        return f"{whole_seconds_between(f'{before}.fetched_at', f'{after}.fetched_at')} <= {int(GAP_INTERVALS * interval_s)}"
-
     stock = place_status.selectExpr("place_uid", "snapshot_id", "fetched_at", "bikes_available_to_rent AS available")
-    breaks = f"(earlier.available = 0) <> (later.available = 0) OR NOT {linked('earlier', 'later')}"
+    after_gap = is_gap("earlier.fetched_at", "later.fetched_at", interval_s)
+    before_gap = is_gap("last.fetched_at", "next.fetched_at", interval_s)
+    breaks = f"(earlier.available = 0) <> (later.available = 0) OR {after_gap}"
     runs = Sequence.by_poll_time("place_uid").runs(stock.where("available IS NOT NULL"), breaks)
     return of_stations(runs.where("first.available = 0"), places).selectExpr(
         "place_uid",
@@ -48,7 +46,7 @@ def stockouts(place_status: DataFrame, places: DataFrame, interval_s: int = POLL
         "first.fetched_at AS started_at",
         "last.fetched_at AS ended_at",
         "length AS polls",
-        f"coalesce(next.available > 0 AND {linked('last', 'next')}, false) AS refilled",
+        f"coalesce(next.available > 0 AND NOT {before_gap}, false) AS refilled",
     )
 
 
@@ -63,7 +61,11 @@ def supply_by_type(place_status: DataFrame, places: DataFrame) -> DataFrame:
         .selectExpr("place_uid", "n", f"inline(array_append(filter(mix, entry -> entry.value > 0), {every_poll}))")
     )
     per_type = summarize(
-        entries, ["place_uid", "key AS bike_type_id"], "sum(n) AS polls_present", "max(value) AS max_bikes", "sum(n * value) AS total"
+        entries,
+        ["place_uid", "key AS bike_type_id"],
+        "sum(n) AS polls_present",
+        "max(value) AS max_bikes",
+        "sum(n * value) AS total",
     )
     return (
         per_type.selectExpr("*", "max(polls_present) OVER (PARTITION BY place_uid) AS polls")
@@ -81,7 +83,10 @@ def daily_imbalance(movements: DataFrame, places: DataFrame) -> DataFrame:
         "stack(2, start_place_uid, start_fetched_at, -1, end_place_uid, end_fetched_at, 1) AS (place_uid, time, change)"
     )
     instants = summarize(
-        events.where("place_uid IS NOT NULL"), ["place_uid", "time"], "count_if(change > 0) AS arrivals", "sum(change) AS net"
+        events.where("place_uid IS NOT NULL"),
+        ["place_uid", "time"],
+        "count_if(change > 0) AS arrivals",
+        "sum(change) AS net",
     )
     balances = instants.selectExpr("*", f"{period_no('time', HOUR)} AS hour").selectExpr(
         "*", "sum(net) OVER (PARTITION BY place_uid, hour ORDER BY time) AS balance"

@@ -14,7 +14,11 @@ from velolake.operators.places import location
 SUSPECT_MIN_DISTANCE_M = 1500
 SUSPECT_MAX_DURATION_S = 600
 
-TRIP_STATS = ("count(*) AS trips", "avg(distance_m) AS avg_distance_m", "avg(duration_seconds) / 60 AS avg_duration_min")
+TRIP_STATS = (
+    "count(*) AS trips",
+    "avg(distance_m) AS avg_distance_m",
+    "avg(duration_seconds) / 60 AS avg_duration_min",
+)
 
 
 def hourly_stats(movements: DataFrame) -> DataFrame:

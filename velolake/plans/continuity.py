@@ -11,14 +11,18 @@ from velolake.sources.logs import collector_lines
 from velolake.sources.warehouse import Warehouse
 
 
-def snapshot_gaps(spark: SparkSession, data_dir: str, output: str | None = None, poll_interval_s: int = POLL_INTERVAL_S) -> DataFrame:
+def snapshot_gaps(
+    spark: SparkSession, data_dir: str, output: str | None = None, poll_interval_s: int = POLL_INTERVAL_S
+) -> DataFrame:
     """Rebuild the gap table from all snapshots. This also corrects gaps that late polls have since filled."""
     warehouse = Warehouse.for_writing(spark, output, Warehouse(spark, data_dir))
     warehouse.commit(replace={"snapshot_gaps": gaps.history_gaps(warehouse.read("snapshots"), poll_interval_s)})
     return warehouse.read("snapshot_gaps")
 
 
-def feed_freshness(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, poll_interval_s: int = POLL_INTERVAL_S) -> DataFrame:
+def feed_freshness(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, poll_interval_s: int = POLL_INTERVAL_S
+) -> DataFrame:
     """The health check for every network: is its newest snapshot recent enough?"""
     data = Warehouse(spark, data_dir)
     return gaps.freshness(data.read("snapshots"), data.read("cities"), as_of, poll_interval_s)

@@ -15,7 +15,11 @@ from velolake.sources.warehouse import Rows, Warehouse
 
 
 def fleet_dashboard_refresh(
-    spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF, during: TimeRange = ALL_TIME
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    during: TimeRange = ALL_TIME,
 ) -> DataFrame:
     """Publish the fleet dashboard and count each panel's rows. Movements and gaps are derived once for all panels."""
     data = Warehouse(spark, data_dir)
@@ -34,12 +38,17 @@ def fleet_dashboard_refresh(
         trip_reports.station_net_flow,
         trip_reports.rebalancing_suspects,
     )
-    with cached(movements.displacements(data.read("bike_status"))) as inferred, cached(gaps.history_gaps(snapshots)) as outages:
+    with (
+        cached(movements.displacements(data.read("bike_status"))) as inferred,
+        cached(gaps.history_gaps(snapshots)) as outages,
+    ):
         all_moves = stack(data.read("bike_movement"), inferred)
         in_range = inferred.where(during.holds("end_fetched_at"))
         panels = {
             "top_routes": partial(trips.busiest_routes, in_range, places, trip_reports.TOP_ROUTES),
-            "longest_dwell": lambda: fleet.longest_dwell(state.last_status(data), data.read("bikes"), places, all_moves),
+            "longest_dwell": lambda: fleet.longest_dwell(
+                state.last_status(data), data.read("bikes"), places, all_moves
+            ),
             "gap_indicators": partial(gaps.gap_indicators, snapshots, outages, as_of),
             "hourly_feed_quality": partial(gaps.hourly_quality, snapshots, outages, during),
             "longest_gaps": partial(gaps.longest_gaps, outages),
@@ -50,7 +59,9 @@ def fleet_dashboard_refresh(
         return _publish(Warehouse.for_writing(spark, output), panels, as_of)
 
 
-def telemetry_dashboard_refresh(spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def telemetry_dashboard_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
     """Publish the collector-monitoring dashboard and count each panel's rows."""
     live = (telemetry.latest_metric_values, telemetry.last_iteration_age)
     others = (

@@ -33,7 +33,8 @@ def merge_bike(spark: SparkSession, data_dir: str, output: str | None = None) ->
     """Upsert the bike register, keeping known attributes that a poll omits."""
     data = Warehouse(spark, data_dir)
     warehouse = Warehouse.for_writing(spark, output, data)
-    warehouse.commit(replace={"bikes": merges.merge_bikes(warehouse.read("bikes"), polls.bike_rows(landed_polls(data, "bike")))})
+    polled = polls.bike_rows(landed_polls(data, "bike"))
+    warehouse.commit(replace={"bikes": merges.merge_bikes(warehouse.read("bikes"), polled)})
     return flat(warehouse.read("bikes"))
 
 
@@ -64,8 +65,9 @@ def refresh_vehicle_types(spark: SparkSession, data_dir: str, output: str | None
     warehouse = Warehouse.for_writing(spark, output, data)
     landed = data.read("meta_feeds")
     documents = metadata.vehicle_type_documents(landed)
+    merged = merges.merge_vehicle_types(warehouse.read("vehicle_types"), metadata.vehicle_type_rows(documents))
     warehouse.commit(
-        replace={"vehicle_types": merges.merge_vehicle_types(warehouse.read("vehicle_types"), metadata.vehicle_type_rows(documents))},
+        replace={"vehicle_types": merged},
         append={"skipped_documents": _newly_skipped(warehouse, stack(documents, metadata.unusable_indexes(landed)))},
     )
     return flat(warehouse.read("vehicle_types"))

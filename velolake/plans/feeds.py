@@ -7,10 +7,11 @@ from velolake.operators.joins import spread
 from velolake.sources import metadata, polls
 from velolake.sources.warehouse import Warehouse
 
+_TYPE_COUNTS = f"transform({integer_entries('bike_types')}, entry -> entry.key || '=' || entry.value)"
 _FLAT_FORMS = {
     "bounds": "bounds.*",
     "lock_types": "array_join(lock_types, ',') AS lock_types",
-    "bike_types": f"array_join(transform({integer_entries('bike_types')}, e -> e.key || '=' || e.value), ',') AS bike_types",
+    "bike_types": f"array_join({_TYPE_COUNTS}, ',') AS bike_types",
 }
 _TABLE_ONLY = ("version", "versions", "merged_through_id", "place_types", "geometry", "properties")
 

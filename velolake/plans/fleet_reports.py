@@ -13,7 +13,7 @@ from velolake.sources.warehouse import Warehouse
 
 
 def fleet_indicators(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """The headline numbers: bikes known, active, available, reserved, in use and inactive; stations; trips; feed age."""
+    """The headline numbers: bikes known, active, available, reserved, in use and inactive, stations and trips."""
     data = Warehouse(spark, data_dir)
     return fleet.indicators(
         bikes=data.read("bikes"),
@@ -58,12 +58,16 @@ def fleet_shortfall(spark: SparkSession, data_dir: str, during: TimeRange = ALL_
     return fleet.shortfall(data.read("city_status", during), data.read("cities"))
 
 
-def activity_by_hour(spark: SparkSession, data_dir: str, during: TimeRange = ALL_TIME, time_zone: str | None = None) -> DataFrame:
+def activity_by_hour(
+    spark: SparkSession, data_dir: str, during: TimeRange = ALL_TIME, time_zone: str | None = None
+) -> DataFrame:
     """Different bikes seen at each hour of the day."""
     return fleet.activity(Warehouse(spark, data_dir).read("bike_status", during), time_zone=time_zone)
 
 
-def activity_by_weekday_hour(spark: SparkSession, data_dir: str, during: TimeRange = ALL_TIME, time_zone: str | None = None) -> DataFrame:
+def activity_by_weekday_hour(
+    spark: SparkSession, data_dir: str, during: TimeRange = ALL_TIME, time_zone: str | None = None
+) -> DataFrame:
     """Different bikes seen on each weekday, Sunday being 0, and hour."""
     return fleet.activity(Warehouse(spark, data_dir).read("bike_status", during), by_weekday=True, time_zone=time_zone)
 
@@ -71,7 +75,9 @@ def activity_by_weekday_hour(spark: SparkSession, data_dir: str, during: TimeRan
 def station_hotspots(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Different bikes that stood at each place in the last 24 hours."""
     data = Warehouse(spark, data_dir)
-    return fleet.hotspots(data.read("bike_status", TimeRange.looking_back(as_of, fleet.HOTSPOT_WINDOW_S)), data.read("places"))
+    return fleet.hotspots(
+        data.read("bike_status", TimeRange.looking_back(as_of, fleet.HOTSPOT_WINDOW_S)), data.read("places")
+    )
 
 
 def current_bike_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +93,7 @@ def missing_bikes(spark: SparkSession, data_dir: str, min_absence_s: int = 2 * H
 
 
 def longest_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 bikes that have stood longest. Movements count whether they are stored or only visible in the sightings."""
+    """The 20 bikes that have stood longest since a movement, stored or only visible in the sightings."""
     data = Warehouse(spark, data_dir)
     moves = stack(data.read("bike_movement"), movements.displacements(data.read("bike_status")))
     return fleet.longest_dwell(state.last_status(data), data.read("bikes"), data.read("places"), moves)

@@ -31,13 +31,18 @@ def load_polls(warehouse: Warehouse, landed: DataFrame, settings: LoadSettings =
         # The JSON is parsed once. Each table then reads only its own nested columns of the result.
         inputs = concurrently(
             warehouse.spark,
-            {"last_status": lambda: state.stored_last_status(warehouse), "parsed": lambda: materialize(polls.parse_polls(fresh))},
+            {
+                "last_status": lambda: state.stored_last_status(warehouse),
+                "parsed": lambda: materialize(polls.parse_polls(fresh)),
+            },
         )
         if not inputs["parsed"].isEmpty():
             _commit_polls(warehouse, settings, **inputs)
 
 
-def ingest_polls(spark: SparkSession, data_dir: str, output: str | None = None, settings: LoadSettings = LoadSettings()) -> DataFrame:
+def ingest_polls(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: LoadSettings = LoadSettings()
+) -> DataFrame:
     """Load all landed polls once, and report what the written tables hold of each loaded poll."""
     data = Warehouse(spark, data_dir)
     warehouse = Warehouse.for_writing(spark, output, data)
@@ -99,7 +104,9 @@ def _commit_polls(warehouse: Warehouse, settings: LoadSettings, parsed: DataFram
             "bike_last_status": lambda: merges.merge_last_status(last_status, sightings),
             "bikes": lambda: merges.merge_bikes(stored("bikes"), bikes),
             "places": lambda: merges.merge_rows(stored("places"), polls.station_rows(parsed), "place_uid"),
-            "vehicle_types": lambda: merges.register_types(stored("vehicle_types"), merges.types_in_use(stored("bikes"), bikes)),
+            "vehicle_types": lambda: merges.register_types(
+                stored("vehicle_types"), merges.types_in_use(stored("bikes"), bikes)
+            ),
             "cities": lambda: merges.merge_rows(stored("cities"), polls.city_rows(parsed), "city_uid"),
             "countries": lambda: merges.merge_rows(stored("countries"), polls.country_rows(parsed), "domain"),
             "feed_last_seen": lambda: gaps.last_seen(last_seen, snapshots),

@@ -88,7 +88,9 @@ def history_cleanup(spark: SparkSession, data_dir: str, output: str | None = Non
         after.selectExpr("table_name", "total AS rows_after", "coalesce(pseudo, affected) AS violations"),
     )
     figures = ("rows_before", "rows_after", "references_cleared", "violations")
-    warehouse.commit(replace={"cleanup_report": summarize(sides, ["table_name"], *(f"max({name}) AS {name}" for name in figures))})
+    warehouse.commit(
+        replace={"cleanup_report": summarize(sides, ["table_name"], *(f"max({name}) AS {name}" for name in figures))}
+    )
     report = warehouse.read("cleanup_report")
     if failed := report.where("violations > 0").collect():
         raise CleanupError(f"Verification failed; version {backup_version} has the originals: {failed}")
@@ -117,7 +119,9 @@ def conform_legacy_schema(spark: SparkSession, data_dir: str, output: str | None
     """Rewrite the tables whose layout has grown, keeping every row and column, and report on the newer columns."""
     warehouse = Warehouse.for_writing(spark, output, Warehouse(spark, data_dir))
     stored = {table: warehouse.read_as_stored(table) for table in ADDED_COLUMNS if warehouse.has(table)}
-    added = {table: [name for name in ADDED_COLUMNS[table] if name not in rows.columns] for table, rows in stored.items()}
+    added = {
+        table: [name for name in ADDED_COLUMNS[table] if name not in rows.columns] for table, rows in stored.items()
+    }
 
     def upgraded(table: str) -> DataFrame:
         layout = TABLES[table]
@@ -127,8 +131,13 @@ def conform_legacy_schema(spark: SparkSession, data_dir: str, output: str | None
     def report(table: str) -> DataFrame:
         fills = {name: f"'{value}'" for name, value in TABLES[table].defaults.items() if name in added[table]}
         lines = ", ".join(
-            f"""struct('{table}' AS table_name, '{name}' AS column_name, {name in added[table]} AS was_added,
-                count(*) AS row_count, count_if({name} IS NULL) AS null_count, string({fills.get(name, 'NULL')}) AS fill_value)"""
+            f"""struct(
+                '{table}' AS table_name,
+                '{name}' AS column_name,
+                {name in added[table]} AS was_added,
+                count(*) AS row_count,
+                count_if({name} IS NULL) AS null_count,
+                string({fills.get(name, "NULL")}) AS fill_value)"""
             for name in ADDED_COLUMNS[table]
         )
         return warehouse.read(table).selectExpr(f"inline(array({lines}))")
@@ -137,7 +146,9 @@ def conform_legacy_schema(spark: SparkSession, data_dir: str, output: str | None
     return stack(*map(report, stored))
 
 
-def monthly_partitioned_write(spark: SparkSession, data_dir: str, output: str | None = None, during: TimeRange = ALL_TIME) -> DataFrame:
+def monthly_partitioned_write(
+    spark: SparkSession, data_dir: str, output: str | None = None, during: TimeRange = ALL_TIME
+) -> DataFrame:
     """Lay out snapshots and status history by UTC month, and report on the months written.
 
     Every month that `during` touches is written whole and replaces its earlier self. With the data
@@ -170,7 +181,9 @@ def reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_count_mismatches(spark: SparkSession, data_dir: str, during: TimeRange = ALL_TIME) -> DataFrame:
     """Polls in which a station's bike counter disagrees with the bikes listed there."""
     data = Warehouse(spark, data_dir)
-    return audits.count_mismatches(data.read("place_status", during), data.read("bike_status", during), data.read("places"))
+    return audits.count_mismatches(
+        data.read("place_status", during), data.read("bike_status", during), data.read("places")
+    )
 
 
 def _legacy_figures(data: Warehouse, **figures: tuple[str, str]) -> DataFrame:

@@ -14,7 +14,8 @@ estimates AS (
     SELECT eval_time, q, CASE
         WHEN sums[-1] = 0 OR len(bounds) = 2 THEN NULL
         WHEN hit = len(bounds) THEN bounds[-2]
-        ELSE bounds[hit - 1] + (bounds[hit] - bounds[hit - 1]) * (q * sums[-1] - sums[hit - 1]) / (sums[hit] - sums[hit - 1])
+        ELSE bounds[hit - 1] + (bounds[hit] - bounds[hit - 1]) * (q * sums[-1] - sums[hit - 1])
+            / (sums[hit] - sums[hit - 1])
         END AS seconds
     FROM ranks)
 SELECT eval_time, max(seconds) FILTER (q = 0.5) AS p50, max(seconds) FILTER (q = 0.95) AS p95,

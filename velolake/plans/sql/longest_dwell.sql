@@ -4,5 +4,6 @@ SELECT bike_number, coalesce(name, 'Free-floating') AS location_name,
 FROM last_status JOIN bikes USING (bike_number) LEFT JOIN places USING (place_uid)
 LEFT JOIN (
     SELECT bike_number, max(end_fetched_at) AS moved_at
-    FROM (SELECT * FROM inferred_movements UNION ALL BY NAME SELECT * FROM bike_movement) GROUP BY 1) USING (bike_number)
+    FROM (SELECT * FROM inferred_movements UNION ALL BY NAME SELECT * FROM bike_movement) GROUP BY 1)
+        USING (bike_number)
 ORDER BY dwell_minutes DESC, bike_number LIMIT 20

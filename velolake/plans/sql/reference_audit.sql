@@ -4,7 +4,8 @@ WITH referring AS (
         UNION ALL BY NAME SELECT 'city_status' AS table_name, COLUMNS('_id$|_uid$')::text FROM city_status
         UNION ALL BY NAME SELECT 'place_status' AS table_name, COLUMNS('_id$|_uid$')::text FROM place_status
         UNION ALL BY NAME SELECT 'bike_status' AS table_name, COLUMNS('_id$|_uid$|number')::text FROM bike_status
-        UNION ALL BY NAME SELECT 'bike_movement' AS table_name, COLUMNS('snapshot|_uid$|number')::text FROM bike_movement)
+        UNION ALL BY NAME SELECT 'bike_movement' AS table_name, COLUMNS('snapshot|_uid$|number')::text
+            FROM bike_movement)
     ON COLUMNS(* EXCLUDE (table_name)) INTO NAME column_name VALUE value),
 known (key_name, known_value) AS (
     SELECT 'snapshot_id', snapshot_id::text FROM snapshots

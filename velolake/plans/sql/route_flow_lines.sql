@@ -1,4 +1,5 @@
-SELECT '{"type":"LineString","coordinates":[[' || n[1] || ',' || n[2] || '],[' || n[3] || ',' || n[4] || ']]}' AS geojson,
+SELECT '{"type":"LineString","coordinates":[[' || n[1] || ',' || n[2] || '],[' || n[3] || ',' || n[4] || ']]}'
+    AS geojson,
     count(*) AS trips
 FROM (
     SELECT [regexp_replace(rtrim(rtrim(printf('%.9f', degrees), '0'), '.'), '^-0$', '0')

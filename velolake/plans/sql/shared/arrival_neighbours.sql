@@ -5,5 +5,6 @@ SELECT last_value(CASE WHEN advances THEN sighting END IGNORE NULLS) OVER (
 FROM (
     SELECT sighting, arrival,
         coalesce(fetched_at > max(fetched_at) OVER (
-            PARTITION BY bike_number ORDER BY arrival ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS advances
+            PARTITION BY bike_number ORDER BY arrival ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+            true) AS advances
     FROM arrivals AS sighting)

@@ -1,6 +1,7 @@
 -- uses: displacements, stations
 SELECT *,
-    coalesce(start_place_uid IN (SELECT place_uid FROM stations) AND end_place_uid IN (SELECT place_uid FROM stations), false)
+    coalesce(start_place_uid IN (SELECT place_uid FROM stations) AND end_place_uid IN (SELECT place_uid FROM stations),
+        false)
         AS is_station_to_station
 FROM displacements
 WHERE distance_m >= 60

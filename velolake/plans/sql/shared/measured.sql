@@ -6,7 +6,8 @@ WITH RECURSIVE iteration AS (
     WHERE abs(a.lat - b.lat) + abs(a.lng - b.lng) > 0
     UNION ALL
     SELECT lat1, lng1, lat2, lng2, step + 1,
-        radians(lng2 - lng1) + (1 - c) * f * sin_alpha * (sigma + c * sin(sigma) * (m + c * cos(sigma) * (2 * m * m - 1))),
+        radians(lng2 - lng1) + (1 - c) * f * sin_alpha
+            * (sigma + c * sin(sigma) * (m + c * cos(sigma) * (2 * m * m - 1))),
         6378137 * (1 - f) * big_a * (sigma - big_b * sin(sigma) * (m + big_b / 4 * (
             cos(sigma) * (2 * m * m - 1) - big_b / 6 * m * (4 * sin(sigma) ** 2 - 3) * (4 * m * m - 3))))
     FROM (
@@ -18,7 +19,8 @@ WITH RECURSIVE iteration AS (
         FROM (
             SELECT *, 1 / 298.257223563::double AS f,
                 atan((1 - f) * tan(radians(lat1))) AS u1, atan((1 - f) * tan(radians(lat2))) AS u2,
-                sqrt((cos(u2) * sin(turn)) ** 2 + (cos(u1) * sin(u2) - sin(u1) * cos(u2) * cos(turn)) ** 2) AS sin_sigma,
+                sqrt((cos(u2) * sin(turn)) ** 2 + (cos(u1) * sin(u2) - sin(u1) * cos(u2) * cos(turn)) ** 2)
+                    AS sin_sigma,
                 atan2(sin_sigma, sin(u1) * sin(u2) + cos(u1) * cos(u2) * cos(turn)) AS sigma,
                 cos(u1) * cos(u2) * sin(turn) / sin_sigma AS sin_alpha
             FROM iteration WHERE step < 12)))

@@ -14,6 +14,8 @@ SELECT metric, instance, labels, eval_time, window_s,
     increase * (span + if(increase > 0, least(back, span * v[1] / increase), back) + ahead) / span / window_s AS rate
 FROM (
     SELECT *, span / (len(v) - 1) AS spacing,
-        list_sum(list_transform(range(1, len(v)), lambda i: if(v[i + 1] < v[i], v[i + 1], v[i + 1] - v[i]))) AS increase,
-        if(to_start < 1.1 * spacing, to_start, spacing / 2) AS back, if(to_end < 1.1 * spacing, to_end, spacing / 2) AS ahead
+        list_sum(list_transform(range(1, len(v)), lambda i: if(v[i + 1] < v[i], v[i + 1], v[i + 1] - v[i])))
+            AS increase,
+        if(to_start < 1.1 * spacing, to_start, spacing / 2) AS back,
+        if(to_end < 1.1 * spacing, to_end, spacing / 2) AS ahead
     FROM windows)

@@ -6,7 +6,8 @@ FROM (
     SELECT *, date_trunc('day', moment) AS day_start,
         sum(change) OVER (PARTITION BY place_uid, day_start ORDER BY moment) AS balance
     FROM (
-        SELECT unnest([start_place_uid, end_place_uid]) AS place_uid, unnest([start_fetched_at, end_fetched_at]) AS moment,
+        SELECT unnest([start_place_uid, end_place_uid]) AS place_uid,
+            unnest([start_fetched_at, end_fetched_at]) AS moment,
             unnest([-1, 1]) AS change
         FROM bike_movement WHERE distance_m >= 60)
     SEMI JOIN stations USING (place_uid))

@@ -10,12 +10,15 @@ from velolake.sources.warehouse import Warehouse
 
 def last_status(data: Warehouse) -> DataFrame:
     """Each bike's newest sighting."""
-    return data.read("bike_last_status") if data.has("bike_last_status") else merges.last_status(data.read("bike_status"))
+    if data.has("bike_last_status"):
+        return data.read("bike_last_status")
+    return merges.last_status(data.read("bike_status"))
 
 
 def stored_last_status(data: Warehouse) -> DataFrame:
     """`last_status` for a job that reads it several times."""
-    return last_status(data) if data.has("bike_last_status") or not data.has("bike_status") else materialize(last_status(data))
+    from_history = data.has("bike_status") and not data.has("bike_last_status")
+    return materialize(last_status(data)) if from_history else last_status(data)
 
 
 def feed_last_seen(data: Warehouse) -> DataFrame:

@@ -43,7 +43,8 @@ def duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_log_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The project's log lines, of any service, unwrapped and with their six searchable fields."""
-    return collector_logs.events(spread(project_lines(Warehouse(spark, data_dir).read("log_lines")))).drop("content").distinct()
+    lines = spread(project_lines(Warehouse(spark, data_dir).read("log_lines")))
+    return collector_logs.events(lines).drop("content").distinct()
 
 
 def search_logs(spark: SparkSession, data_dir: str, text: str | None = "error") -> DataFrame:

@@ -15,8 +15,10 @@ from velolake.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def track_sightings(warehouse: Warehouse, sightings: DataFrame, station_uids: DataFrame, settings: LoadSettings = LoadSettings()) -> None:
-    """Append the movements that new sightings reveal and advance the last status, in one commit that is safe to repeat."""
+def track_sightings(
+    warehouse: Warehouse, sightings: DataFrame, station_uids: DataFrame, settings: LoadSettings = LoadSettings()
+) -> None:
+    """Append the movements that sightings reveal and advance the last status, in one commit that can be repeated."""
     span = state.time_span(sightings)
     if span is None:
         return
@@ -34,7 +36,9 @@ def track_sightings(warehouse: Warehouse, sightings: DataFrame, station_uids: Da
         )
 
 
-def movements_incremental(spark: SparkSession, data_dir: str, output: str | None = None, settings: LoadSettings = LoadSettings()) -> DataFrame:
+def movements_incremental(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: LoadSettings = LoadSettings()
+) -> DataFrame:
     """Infer movements from the landed polls and each bike's last status, without pairing history again."""
     data = Warehouse(spark, data_dir)
     warehouse = Warehouse.for_writing(spark, output, data)
@@ -55,7 +59,9 @@ def bike_last_status(spark: SparkSession, data_dir: str, output: str | None = No
     return flat(warehouse.read("bike_last_status"))
 
 
-def movements_backfill(spark: SparkSession, data_dir: str, output: str | None = None, settings: LoadSettings = LoadSettings()) -> DataFrame:
+def movements_backfill(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: LoadSettings = LoadSettings()
+) -> DataFrame:
     """Rebuild movements from the full sighting history, add those that the movement table lacks, and return them."""
     warehouse = Warehouse.for_writing(spark, output, Warehouse(spark, data_dir))
     warehouse.take_over("bike_movement")

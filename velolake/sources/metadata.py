@@ -34,7 +34,10 @@ def zone_documents(meta_feeds: DataFrame) -> DataFrame:
     return documents.selectExpr(
         "* EXCEPT (document)",
         "document.features",
-        "CASE WHEN document IS NULL THEN 'bad_json' WHEN document.features IS NULL THEN 'no_features' END AS skip_reason",
+        """CASE
+            WHEN document IS NULL THEN 'bad_json'
+            WHEN document.features IS NULL THEN 'no_features'
+        END AS skip_reason""",
     )
 
 
@@ -67,7 +70,9 @@ def zone_rows(documents: DataFrame) -> DataFrame:
 def vehicle_type_documents(meta_feeds: DataFrame) -> DataFrame:
     """The feeds that an index of the same refresh names first as its English `vehicle_types`, with their `items`."""
     first_url = "get(filter(document.data.en.feeds, feed -> feed.name = 'vehicle_types'), 0).url"
-    indexed = _parsed(meta_feeds.where("source = 'gbfs-index'"), _GBFS_INDEX).selectExpr("refresh_id", f"{first_url} AS url")
+    indexed = _parsed(meta_feeds.where("source = 'gbfs-index'"), _GBFS_INDEX).selectExpr(
+        "refresh_id", f"{first_url} AS url"
+    )
     feeds = _parsed(meta_feeds.where("source = 'gbfs-feed'"), {"data": {"vehicle_types": [_VEHICLE_TYPE]}})
     return feeds.join(indexed.distinct(), ["refresh_id", "url"], "left_semi").selectExpr(
         "* EXCEPT (document)",
@@ -84,11 +89,15 @@ def unusable_indexes(meta_feeds: DataFrame) -> DataFrame:
     """The GBFS indexes that lead to no vehicle-type feed."""
     names_feed = "exists(document.data.en.feeds, feed -> feed.name = 'vehicle_types')"
     indexes = _parsed(meta_feeds.where("source = 'gbfs-index'"), _GBFS_INDEX).where(f"{names_feed} IS NOT TRUE")
-    return indexes.selectExpr("* EXCEPT (document)", "if(document IS NULL, 'bad_json', 'no_feed_listed') AS skip_reason")
+    return indexes.selectExpr(
+        "* EXCEPT (document)", "if(document IS NULL, 'bad_json', 'no_feed_listed') AS skip_reason"
+    )
 
 
 def vehicle_type_rows(documents: DataFrame) -> DataFrame:
-    items = documents.where("skip_reason IS NULL").selectExpr("fetch_id", "fetched_at", "posexplode(items) AS (position, item)")
+    items = documents.where("skip_reason IS NULL").selectExpr(
+        "fetch_id", "fetched_at", "posexplode(items) AS (position, item)"
+    )
     return items.selectExpr(*(f"item.{name} AS {name.lstrip('_')}" for name in _VEHICLE_TYPE), _VERSION)
 
 

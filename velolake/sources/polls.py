@@ -122,7 +122,9 @@ def overview_rows(parsed: DataFrame) -> DataFrame:
 
 def rejected_rows(parsed: DataFrame) -> DataFrame:
     """The polls that cannot be loaded, whole, for the quarantine table."""
-    return parsed.where("reject_reason IS NOT NULL").select("snapshot_id", "domain", "fetched_at", "reject_reason", "payload")
+    return parsed.where("reject_reason IS NOT NULL").select(
+        "snapshot_id", "domain", "fetched_at", "reject_reason", "payload"
+    )
 
 
 def snapshot_rows(parsed: DataFrame, store_raw_json: bool = True) -> DataFrame:

@@ -112,7 +112,10 @@ class Warehouse:
             if name not in TABLES:
                 entry["ddl"] = rows.schema.toNullable().toDDL()
             for period in self._write(name, rows, load):
-                entry["periods"][period] = load if name in replace_periods else entry["periods"].get(period, entry["since"])
+                if name in replace_periods:
+                    entry["periods"][period] = load
+                else:
+                    entry["periods"].setdefault(period, entry["since"])
 
         with session_options(self.spark, WRITE_OPTIONS):
             tables = {**append, **replace, **replace_periods}
@@ -155,7 +158,10 @@ class Warehouse:
         if not periods:
             return []
         since = f"CASE {table.period} {' '.join(f'WHEN {key} THEN {load}' for key, load in periods.items())} END"
-        counts = [f"load BETWEEN {since} AND {self.version}", *(f"load <> {load}" for load in self._state["unfinished"])]
+        counts = [
+            f"load BETWEEN {since} AND {self.version}",
+            *(f"load <> {load}" for load in self._state["unfinished"]),
+        ]
         folders = (f"{self.root}/{name}/{table.period}={key}" for key in periods)
         rows = reader().option("basePath", f"{self.root}/{name}").parquet(*folders)
         return [rows.where(" AND ".join(counts)).drop(table.period, "load")]

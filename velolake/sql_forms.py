@@ -36,4 +36,9 @@ def statement(name: str) -> str:
 
 
 def _files(*folders: Traversable) -> dict[str, Traversable]:
-    return {file.name.removesuffix(".sql"): file for folder in folders for file in folder.iterdir() if file.name.endswith(".sql")}
+    return {
+        file.name.removesuffix(".sql"): file
+        for folder in folders
+        for file in folder.iterdir()
+        if file.name.endswith(".sql")
+    }

@@ -19,15 +19,26 @@ from velolake.sources.warehouse import Warehouse
 from velolake.streaming.runner import replay, start_loading
 
 
-def start_ingest(polls: DataFrame, output: str, settings: LoadSettings = LoadSettings(), every_s: float | None = None) -> StreamingQuery:
+def start_ingest(
+    polls: DataFrame, output: str, settings: LoadSettings = LoadSettings(), every_s: float | None = None
+) -> StreamingQuery:
     """Load polls as they land and keep every table current. A bad poll is quarantined and stops nothing."""
-    return start_loading(polls, output, "ingest", lambda warehouse, batch: load_polls(warehouse, batch, settings), every_s)
+    return start_loading(
+        polls, output, "ingest", lambda warehouse, batch: load_polls(warehouse, batch, settings), every_s
+    )
 
 
 def start_movements(
-    sightings: DataFrame, output: str, data_dir: str, settings: LoadSettings = LoadSettings(), every_s: float | None = None
+    sightings: DataFrame,
+    output: str,
+    data_dir: str,
+    settings: LoadSettings = LoadSettings(),
+    every_s: float | None = None,
 ) -> StreamingQuery:
-    """Append movements as sightings arrive in `snapshot_id` order. Stations are read anew from `data_dir` for each batch."""
+    """Append movements as sightings arrive in `snapshot_id` order.
+
+    Stations are read anew from `data_dir` for each batch.
+    """
 
     def load(warehouse: Warehouse, batch: DataFrame) -> None:
         places = Warehouse(warehouse.spark, data_dir).read("places")
@@ -36,7 +47,9 @@ def start_movements(
     return start_loading(sightings, output, "movements", load, every_s)
 
 
-def start_gaps(snapshots: DataFrame, output: str, settings: LoadSettings = LoadSettings(), every_s: float | None = None) -> StreamingQuery:
+def start_gaps(
+    snapshots: DataFrame, output: str, settings: LoadSettings = LoadSettings(), every_s: float | None = None
+) -> StreamingQuery:
     """Append feed gaps as snapshots arrive in `snapshot_id` order."""
 
     def load(warehouse: Warehouse, batch: DataFrame) -> None:
@@ -73,7 +86,9 @@ def stream_ingest(spark: SparkSession, data_dir: str, output: str | None = None)
 def stream_movements(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The movements that the sighting history gives when it arrives as a stream."""
     job = partial(start_movements, data_dir=data_dir)
-    return replay(Warehouse(spark, data_dir), "bike_status", "snapshot_id", job, output).read("bike_movement").drop("movement_id")
+    return replay(Warehouse(spark, data_dir), "bike_status", "snapshot_id", job, output).read("bike_movement").drop(
+        "movement_id"
+    )
 
 
 def stream_gaps(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

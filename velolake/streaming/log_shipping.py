@@ -21,4 +21,5 @@ def start_log_events(log_lines: DataFrame, output: str, every_s: float | None =
 
 def stream_log_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The searchable fields of the project's log lines after all of them have arrived as a stream."""
-    return replay(Warehouse(spark, data_dir), "log_lines", "line_no", start_log_events, output).read("log_events").drop("content")
+    shipped = replay(Warehouse(spark, data_dir), "log_lines", "line_no", start_log_events, output)
+    return shipped.read("log_events").drop("content")

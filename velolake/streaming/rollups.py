@@ -21,17 +21,23 @@ from velolake.sources.warehouse import Warehouse
 from velolake.streaming.runner import replay, start_loading
 
 
-def start_trip_rollup(movements: DataFrame, output: str, lateness: str | None = None, every_s: float | None = None) -> StreamingQuery:
+def start_trip_rollup(
+    movements: DataFrame, output: str, lateness: str | None = None, every_s: float | None = None
+) -> StreamingQuery:
     """Keep `hourly_trips` current: trips, mean distance and mean duration for each hour."""
     hours = summarize(_windowed(movements, "end_fetched_at", lateness, "1 hour"), ["window"], *TRIP_STATS)
-    return _start_upserting(hours.selectExpr("window.start AS hour_start", "* EXCEPT (window)"), output, "hourly_trips", ["hour_start"], every_s)
+    changes = hours.selectExpr("window.start AS hour_start", "* EXCEPT (window)")
+    return _start_upserting(changes, output, "hourly_trips", ["hour_start"], every_s)
 
 
-def start_active_bikes(sightings: DataFrame, output: str, lateness: str | None = None, every_s: float | None = None) -> StreamingQuery:
+def start_active_bikes(
+    sightings: DataFrame, output: str, lateness: str | None = None, every_s: float | None = None
+) -> StreamingQuery:
     """Keep `active_bike_windows` current: different bikes in the 15 minutes before every fifth minute."""
-    seen = _windowed(sightings, "fetched_at", lateness, f"{ACTIVE_WINDOW_S} seconds", "5 minutes").select("window", "bike_number")
-    windows = summarize(seen.dropDuplicates(), ["window"], "count(*) AS active_bikes")
-    return _start_upserting(windows.selectExpr("window.end AS window_end", "active_bikes"), output, "active_bike_windows", ["window_end"], every_s)
+    seen = _windowed(sightings, "fetched_at", lateness, f"{ACTIVE_WINDOW_S} seconds", "5 minutes")
+    windows = summarize(seen.select("window", "bike_number").dropDuplicates(), ["window"], "count(*) AS active_bikes")
+    changes = windows.selectExpr("window.end AS window_end", "active_bikes")
+    return _start_upserting(changes, output, "active_bike_windows", ["window_end"], every_s)
 
 
 def start_station_hotspots(
@@ -49,19 +55,25 @@ def start_station_hotspots(
     placed = _windowed(sightings.where("place_uid IS NOT NULL"), "fetched_at", lateness, "1 hour")
     visits = placed.select("window", "place_uid", "bike_number")
     marked = visits.selectExpr("*", "false AS is_first").union(visits.dropDuplicates().selectExpr("*", "true"))
-    hours = summarize(marked, ["window", "place_uid"], "count_if(NOT is_first) AS sightings", "count_if(is_first) AS bikes")
+    hours = summarize(
+        marked, ["window", "place_uid"], "count_if(NOT is_first) AS sightings", "count_if(is_first) AS bikes"
+    )
     changes = hours.selectExpr("window.start AS hour_start", "* EXCEPT (window)")
     return _start_upserting(changes, output, "hourly_hotspots", ["place_uid", "hour_start"], every_s, at_named_stations)
 
 
 def stream_trip_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Hourly trip counts and means after all stored movements have arrived as a stream."""
-    return replay(Warehouse(spark, data_dir), "bike_movement", "movement_id", start_trip_rollup, output).read("hourly_trips")
+    return replay(Warehouse(spark, data_dir), "bike_movement", "movement_id", start_trip_rollup, output).read(
+        "hourly_trips"
+    )
 
 
 def stream_active_bikes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Different bikes in each sliding 15 minutes after all sightings have arrived as a stream."""
-    return replay(Warehouse(spark, data_dir), "bike_status", "snapshot_id", start_active_bikes, output).read("active_bike_windows")
+    return replay(Warehouse(spark, data_dir), "bike_status", "snapshot_id", start_active_bikes, output).read(
+        "active_bike_windows"
+    )
 
 
 def stream_station_hotspots(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -87,9 +99,11 @@ def _start_upserting(
 
     def upsert(warehouse: Warehouse, batch: DataFrame) -> None:
         with cached(batch):
-            periods = {period for (period,) in batch.selectExpr(TABLES[table].period_key).distinct().collect()}
+            periods = {str(key) for (key,) in batch.selectExpr(TABLES[table].period_key).distinct().collect()}
             if periods:
-                unchanged = warehouse.read_periods(table, lambda period: period in periods).join(batch, key, "left_anti")
+                unchanged = warehouse.read_periods(table, lambda period: period in periods).join(
+                    batch, key, "left_anti"
+                )
                 warehouse.commit(replace_periods={table: unchanged.unionByName(finish(batch))})
 
     return start_loading(changes, output, table, upsert, every_s, mode="update")

@@ -27,7 +27,9 @@ def read_inbox(
     return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).load(inbox)
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, output: str, job: str, every_s: float | None) -> StreamingQuery:
+def start(
+    spark: SparkSession, writer: DataStreamWriter, output: str, job: str, every_s: float | None
+) -> StreamingQuery:
     """Start a job with its checkpoint inside its output."""
     trigger = {"processingTime": f"{every_s} seconds"} if every_s else {"availableNow": True}
     with session_options(spark, WRITE_OPTIONS):
@@ -35,7 +37,12 @@ def start(spark: SparkSession, writer: DataStreamWriter, output: str, job: str,
 
 
 def start_loading(
-    rows: DataFrame, output: str, job: str, load: Callable[[Warehouse, DataFrame], None], every_s: float | None, mode: str = "append"
+    rows: DataFrame,
+    output: str,
+    job: str,
+    load: Callable[[Warehouse, DataFrame], None],
+    every_s: float | None,
+    mode: str = "append",
 ) -> StreamingQuery:
     """Hand each batch to `load`. Spark repeats a batch after a failure, so `load` must be idempotent."""
 
@@ -80,8 +87,10 @@ def _write_ranges(rows: DataFrame, order: str, count: int, parent: str) -> dict[
     rows_per_file = max(total // (count * spark.sparkContext.defaultParallelism), _MIN_ROWS_PER_FILE)
 
     def write(first: int, beyond: int) -> OwnFolder:
-        folder = OwnFolder(spark, parent)
-        rows.where(f"{order} BETWEEN {first} AND {beyond - 1}").write.option("maxRecordsPerFile", rows_per_file).parquet(folder.location)
+        folder, part = OwnFolder(spark, parent), rows.where(f"{order} BETWEEN {first} AND {beyond - 1}")
+        part.write.option("maxRecordsPerFile", rows_per_file).parquet(folder.location)
         return folder
 
-    return concurrently(spark, {f"replay-{number}": partial(write, *ends) for number, ends in enumerate(pairwise(borders))})
+    return concurrently(
+        spark, {f"replay-{number}": partial(write, *ends) for number, ends in enumerate(pairwise(borders))}
+    )
