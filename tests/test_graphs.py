@@ -109,6 +109,15 @@ def test_communities_recover_planted_groups_in_a_connected_graph(spark):
     assert groups(graphs.communities(*graph(spark, 61, weights))) == [*planted, [60]]
 
 
+def test_a_hub_does_not_swallow_the_groups_around_it(spark):
+    planted = [list(range(first, first + 8)) for first in range(1, 161, 8)]
+    weights = {pair: 3 for group in planted for pair in combinations(group, 2)} | {(0, n): 4 for n in range(1, 161)}
+    with_hub, *others = groups(graphs.communities(*graph(spark, 161, weights)))
+    # Three groups are the fewest with which the hub's own keeps half of its weight inside.
+    assert len(with_hub) == 1 + 3 * 8
+    assert len(others) == 17 and all(group in planted for group in others)
+
+
 def test_station_rank(spark, data_dir, station_cities, trips):
     ranked = values(station_reports.station_rank(spark, data_dir))
     exact = exact_ranks(station_cities, Counter(trip[:2] for trip in trips))

@@ -6,7 +6,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tests.support import frame, values
-from velolake.operators.sequences import Sequence, leading_rows
+from velolake.operators.sequences import Timeline, leading_rows
 
 histories = st.dictionaries(
     st.sampled_from(["a", "b", "c", "d", None]),
@@ -20,7 +20,7 @@ few_examples = settings(max_examples=6, deadline=None, derandomize=True, databas
 def build(spark, history, chunk_length):
     rows = [(key, step, value) for key, steps in history.items() for step, value in steps.items()]
     ordered = {key: sorted(steps.items()) for key, steps in history.items()}
-    sequence = Sequence(("key",), ("step",), f"floor(step / {chunk_length})")
+    sequence = Timeline(("key",), ("step",), f"floor(step / {chunk_length})")
     return sequence, frame(spark, "key string, step int, value int", rows), ordered
 
 

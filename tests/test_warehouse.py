@@ -44,6 +44,7 @@ def test_a_table_can_be_replaced_from_itself_and_the_old_version_stays(spark, wa
         warehouse.commit(replace={"cities": warehouse.read("cities").selectExpr("city_uid + 1 AS city_uid")})
     assert values(warehouse.read("cities"), "city_uid") == [12]
     assert values(Warehouse(spark, warehouse.root, before).read("cities"), "city_uid") == [10]
+    assert warehouse.superseded_folders() == [f"{warehouse.root}/cities/load=2"]
 
 
 def test_replacing_a_month_leaves_the_others(spark, warehouse):
@@ -51,6 +52,7 @@ def test_replacing_a_month_leaves_the_others(spark, warehouse):
     warehouse.commit(replace_periods=snapshots(spark, (5, JUNE)))
     warehouse.commit(append=snapshots(spark, (6, JUNE)))
     assert ids(warehouse) == [1, 3, 5, 6]
+    assert warehouse.superseded_folders() == [f"{warehouse.root}/snapshots/month=202506/load=2"]
 
 
 def test_a_time_range_opens_only_its_months(warehouse):

@@ -14,6 +14,7 @@ from velolake.jobs import all_jobs
 from velolake.plans.continuity import overall_health
 from velolake.session import build_session
 from velolake.settings import POLL_INTERVAL_S, LoadSettings
+from velolake.sources.warehouse import Warehouse
 from velolake.streaming import collector, log_shipping, rollups
 from velolake.streaming.runner import read_inbox
 
@@ -80,6 +81,12 @@ def _run_stream(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _list_superseded(spark: SparkSession, args: argparse.Namespace) -> int:
+    for folder in Warehouse(spark, args.data_dir, args.keep_version).superseded_folders():
+        print(folder)
+    return 0
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("velolake", description="Times are ISO 8601, and UTC unless they name an offset.")
     commands = parser.add_subparsers(required=True, metavar="job")
@@ -97,6 +104,8 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     command("health", overall_health, _run_health)
+    options = command("superseded", Warehouse.superseded_folders, _list_superseded)
+    options.add_argument("--keep-version", type=int, help="the oldest version still needed; the newest unless named")
     for name, (start, table) in STREAMS.items():
         options = command(f"follow_{name}", start, _run_stream, table=table)
         options.add_argument("--inbox", required=True, help=f"the folder in which files of {table} rows land")

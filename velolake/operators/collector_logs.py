@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from velolake.functions.times import HOUR, parse_iso, period_no
 from velolake.operators.frames import stack, summarize
-from velolake.operators.sequences import Sequence
+from velolake.operators.sequences import Timeline
 from velolake.sources.logs import EVENT_FIELDS, may_mention, with_content, with_record
 from velolake.sources.scratch import materialize
 
@@ -23,7 +23,7 @@ FAILURE_TYPES = {"db": ("OperationalError", "InterfaceError", "UniqueViolation")
 DURATION_BOUNDS_MS = (5, 10, 25, 50, 75, 100, 250, 500, 750, 1000, 2500, 5000, 7500, 10000)
 
 _RUN = ("container", "run_id")
-_RUN_LINES = Sequence.by_number(_RUN, "line_no")
+_RUN_LINES = Timeline.by_number(_RUN, "line_no")
 _IS_ITERATION = "event IN ('ingest_success', 'ingest_failed')"
 _IS_FAILURE = "event = 'ingest_failed'"
 _TROUBLE_EVENTS = ("ingest_failed", "startup_success")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from velolake.functions.times import ALL_TIME, DAY, HOUR, TimeRange, instant, period_start, whole_seconds_between
 from velolake.operators.domains import always_overall
 from velolake.operators.frames import stack, summarize
-from velolake.operators.sequences import Sequence
+from velolake.operators.sequences import Timeline
 from velolake.settings import POLL_INTERVAL_S
 
 # A pause is a gap beyond one and a half poll intervals. A feed is stale beyond three, or three minutes if that is more.
@@ -26,7 +26,7 @@ def history_gaps(snapshots: DataFrame, interval_s: int = POLL_INTERVAL_S) -> Dat
     """The gaps between each domain's snapshots in time order. A late snapshot takes its place in time."""
     polls = snapshots.select("domain", "fetched_at", "snapshot_id")
     pause = ("earlier.fetched_at", "later.fetched_at", interval_s)
-    return _described(Sequence.by_poll_time("domain").pairs(polls, is_gap(*pause)), *pause)
+    return _described(Timeline.by_poll_time("domain").pairs(polls, is_gap(*pause)), *pause)
 
 
 def arrival_gaps(seen: DataFrame, snapshots: DataFrame, interval_s: int = POLL_INTERVAL_S) -> DataFrame:
@@ -35,7 +35,7 @@ def arrival_gaps(seen: DataFrame, snapshots: DataFrame, interval_s: int = POLL_I
     `seen` is `last_seen` of the earlier arrivals. A late or replayed snapshot gives no gap and retracts none.
     """
     arrivals = stack(seen, snapshots.select("domain", "fetched_at", "snapshot_id"))
-    timed = Sequence.by_number(("domain",), "snapshot_id").earlier_maxima(arrivals, {"known_until": "fetched_at"})
+    timed = Timeline.by_number(("domain",), "snapshot_id").earlier_maxima(arrivals, {"known_until": "fetched_at"})
     pause = ("known_until", "fetched_at", interval_s)
     return _described(timed.where(is_gap(*pause)), *pause)
 

@@ -82,12 +82,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return _labelled(nodes, merges)
 
 
-def communities(nodes: DataFrame, edges: DataFrame, min_share: float = 0.1) -> DataFrame:
-    """Add a `label` that groups nodes so that most `weight` stays within the groups.
+def communities(nodes: DataFrame, edges: DataFrame, min_affinity: float = 0.1) -> DataFrame:
+    """Add a `label` that groups nodes so that every group keeps at least half of its `weight` inside.
 
-    Every node starts as a group. A group joins its strongest partner as long as it keeps under half
-    of its weight inside, or that partner takes `min_share` of it. The rule is local, so unlike
-    modularity it finds the same groups in a city however many other cities the graph holds.
+    The affinity of two groups is the weight between them over the geometric mean of their totals,
+    which keeps a hub from swallowing all its neighbours. Every node starts as a group, and a group
+    joins its closest partner while it keeps under half inside or their affinity reaches `min_affinity`.
+    The rule is local, so unlike modularity it splits a city alike however many others the graph holds.
     """
 
     def summed(rows: DataFrame) -> DataFrame:
@@ -96,16 +97,16 @@ def communities(nodes: DataFrame, edges: DataFrame, min_share: float = 0.1) -> D
     merges = []
     edges = summed(_both_ways(edges))
     # Both ends rank an edge alike, so the choices form trees around pairs that choose each other.
-    strength = "struct(weight, xxhash64(least(src, dst), greatest(src, dst)) AS draw, dst)"
+    closeness = "struct(weight / sqrt(src_total * dst_total) AS affinity, xxhash64(src) ^ xxhash64(dst) AS draw, dst)"
     while True:
+        totals = summarize(edges, ["src"], "double(sum(weight))")
         groups = summarize(
-            edges,
+            lookup_all(edges, [(totals.toDF(end, f"{end}_total"), [end]) for end in ("src", "dst")]),
             ["src AS id"],
-            "sum(weight) AS total",
-            "sum(if(src = dst, weight, 0)) AS inside",
-            f"max(if(src = dst, NULL, {strength})) AS partner",
+            "sum(if(src = dst, weight, 0)) / sum(weight) AS share_inside",
+            f"max(if(src = dst, NULL, {closeness})) AS partner",
         )
-        joining = groups.where(f"2 * inside < total OR partner.weight >= {min_share}D * total")
+        joining = groups.where(f"share_inside < 0.5 OR partner.affinity >= {min_affinity}D")
         choices = materialize(joining.selectExpr("id", "partner.dst AS target"))
         if choices.isEmpty():
             return _labelled(nodes, merges)

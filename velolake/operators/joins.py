@@ -7,6 +7,7 @@ from velolake.sources.scratch import materialize
 
 # No key outside the busiest 1,000 can hold more than a thousandth of the rows.
 _SALTED_KEYS = 1000
+_MIN_ROWS_TO_SALT = 1000
 # Salts land in partitions by hash, so it takes several for each to fill them evenly.
 _SALTS_PER_PARTITION = 8
 
@@ -88,7 +89,8 @@ def _join_each(facts: DataFrame, sides: list[tuple[DataFrame, bool, list[str]]],
 def _salted_join(facts: DataFrame, dimension: DataFrame, on: list[str], how: str, key_source: DataFrame) -> DataFrame:
     """Split the busiest keys' facts in proportion to their number, and copy only those keys' dimension rows."""
     salts = _SALTS_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    busiest = key_source.groupBy(*on).count().orderBy(F.desc("count"), *on).limit(_SALTED_KEYS)
+    busy = key_source.groupBy(*on).count().where(f"count >= {_MIN_ROWS_TO_SALT}")
+    busiest = busy.orderBy(F.desc("count"), *on).limit(_SALTED_KEYS)
     busiest = F.broadcast(busiest.selectExpr(*on, f"ceil({salts} * count / sum(count) OVER ()) AS _salts"))
     keyless = " OR ".join(f"{key} IS NULL" for key in on)
     salted = facts.join(busiest, on, "left").selectExpr(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velolake.functions.expressions import once
-from velolake.functions.times import HOUR, MICROS, MINUTE, instant
+from velolake.functions.times import MICROS, MINUTE, instant
 from velolake.operators.frames import summarize
 
 # The metrics that a collector exports.
@@ -22,6 +22,7 @@ LAST_ITERATION = "app_last_iteration_timestamp_seconds"
 SERIES = ("metric", "instance", "labels")
 TREND_WINDOW_S = 5 * MINUTE
 
+_WINDOWS_PER_BLOCK = 8
 _NUMBER = r"r'^([-+]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][-+]?[0-9]+)?|\+?(?i:inf(inity)?))$'"
 
 
@@ -48,7 +49,7 @@ def rates(samples: DataFrame, metrics: Sequence[str], window_s: int, step_s: int
     sample spacings, otherwise by half a spacing, and never back past the counter's zero.
     """
     window, step = window_s * MICROS, step_s * MICROS
-    block = max(HOUR * MICROS, window)
+    block = _WINDOWS_PER_BLOCK * window
     # A series is scanned in blocks of evaluation times. Samples just before a block are copied into
     # it, so every window lies within one block and the windows need no further shuffle.
     in_blocks = (

@@ -12,13 +12,13 @@ from velolake.functions.times import rounded_between
 from velolake.operators.frames import summarize
 from velolake.operators.joins import lookup_ends
 from velolake.operators.places import stations
-from velolake.operators.sequences import Sequence
+from velolake.operators.sequences import Timeline
 from velolake.settings import MIN_DISTANCE_M
 
 MOVEMENT_KEY = ["bike_number", "start_snapshot_id", "end_snapshot_id"]
-BIKE_HISTORY = Sequence.by_poll_time("bike_number")
+BIKE_HISTORY = Timeline.by_poll_time("bike_number")
 
-_BIKE_ARRIVALS = Sequence.by_number(("bike_number",), "arrival_id")
+_BIKE_ARRIVALS = Timeline.by_number(("bike_number",), "arrival_id")
 _END_FIELDS = ("snapshot_id", "fetched_at", "place_uid", "lat", "lng")
 _NEIGHBOURS = ("earlier.lat", "earlier.lng", "later.lat", "later.lng")
 

@@ -17,9 +17,9 @@ def pseudo_stations(places: DataFrame) -> DataFrame:
     return places.where("spot IS NOT TRUE")
 
 
-def at_stations(rows: DataFrame, places: DataFrame) -> DataFrame:
+def at_stations(rows: DataFrame, places: DataFrame, costly: bool = False) -> DataFrame:
     """The fact rows whose `place_uid` names a station."""
-    return lookup(rows, stations(places).select("place_uid"), ["place_uid"], "left_semi")
+    return lookup(rows, stations(places).select("place_uid"), ["place_uid"], "left_semi", costly)
 
 
 def of_stations(per_place: DataFrame, places: DataFrame) -> DataFrame:

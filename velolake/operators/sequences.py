@@ -28,7 +28,7 @@ def leading_rows(rows: DataFrame, key: str, order: str) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class Sequence:
+class Timeline:
     """How rows line up within a key.
 
     The `order` columns must not tie within a key, and the expression `chunk` must not decrease
@@ -41,14 +41,14 @@ class Sequence:
     chunk: str
 
     @classmethod
-    def by_poll_time(cls, key: str) -> "Sequence":
+    def by_poll_time(cls, key: str) -> "Timeline":
         """Status rows in the order of their polls, an hour to a chunk."""
         return cls((key,), ("fetched_at", "snapshot_id"), period_no("fetched_at", HOUR))
 
     @classmethod
-    def by_number(cls, keys: tuple[str, ...], number: str) -> "Sequence":
-        """Rows in the order of a serial number, at most 65,536 to a chunk."""
-        return cls(keys, (number,), f"shiftright({number}, 16)")
+    def by_number(cls, keys: tuple[str, ...], number: str) -> "Timeline":
+        """Rows in the order of a serial number, at most 16,384 to a chunk."""
+        return cls(keys, (number,), f"shiftright({number}, 14)")
 
     def pairs(self, rows: DataFrame, keep: str) -> DataFrame:
         """The keys, `earlier` and `later` of all neighbouring rows for which `keep` holds.

@@ -9,8 +9,8 @@ from velolake.functions.times import DAY, HOUR, period_no, period_start
 from velolake.operators.frames import summarize
 from velolake.operators.gaps import is_gap
 from velolake.operators.movements import real_movements
-from velolake.operators.places import of_stations
-from velolake.operators.sequences import Sequence
+from velolake.operators.places import at_stations, of_stations
+from velolake.operators.sequences import Timeline
 from velolake.settings import POLL_INTERVAL_S
 
 
@@ -23,7 +23,7 @@ def changes(polled_stations: DataFrame) -> DataFrame:
     watched = ("name", "city_uid", "bike_racks", "lat", "lng")
     rows = polled_stations.selectExpr("place_uid", "version.document_id AS snapshot_id", "version.fetched_at", *watched)
     differs = " OR ".join(f"NOT earlier.{name} <=> later.{name}" for name in watched)
-    pairs = Sequence.by_poll_time("place_uid").pairs(rows.distinct(), differs)
+    pairs = Timeline.by_poll_time("place_uid").pairs(rows.distinct(), differs)
     return pairs.selectExpr(
         "place_uid",
         "later.snapshot_id",
@@ -39,8 +39,8 @@ def stockouts(place_status: DataFrame, places: DataFrame, interval_s: int = POLL
     after_gap = is_gap("earlier.fetched_at", "later.fetched_at", interval_s)
     before_gap = is_gap("last.fetched_at", "next.fetched_at", interval_s)
     breaks = f"(earlier.available = 0) <> (later.available = 0) OR {after_gap}"
-    runs = Sequence.by_poll_time("place_uid").runs(stock.where("available IS NOT NULL"), breaks)
-    return of_stations(runs.where("first.available = 0"), places).selectExpr(
+    runs = Timeline.by_poll_time("place_uid").runs(stock.where("available IS NOT NULL"), breaks)
+    return at_stations(runs.where("first.available = 0"), places, costly=True).selectExpr(
         "place_uid",
         "first.snapshot_id AS first_snapshot_id",
         "first.fetched_at AS started_at",

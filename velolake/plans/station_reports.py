@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from velolake.functions.times import ALL_TIME, TimeRange
 from velolake.operators import merges, network, sketches, spatial, stations
 from velolake.operators.joins import spread
 from velolake.plans.feeds import landed_polls
@@ -31,11 +32,16 @@ def station_daily_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.daily_imbalance(*_movements_and_places(spark, data_dir))
 
 
-def approx_distinct_bikes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store a small summary of the bikes at each station and day, and estimate different bikes from those alone."""
-    warehouse = Warehouse.for_writing(spark, output, Warehouse(spark, data_dir))
-    daily = sketches.daily_bike_sketches(warehouse.read("bike_status"), warehouse.read("places"))
-    warehouse.commit(replace={"station_bike_sketches": daily})
+def approx_distinct_bikes(
+    spark: SparkSession, data_dir: str, output: str | None = None, during: TimeRange = ALL_TIME
+) -> DataFrame:
+    """Store a small summary of the bikes at each station and day, and estimate different bikes from those alone.
+
+    Only the months that `during` touches are summarised anew; the estimates cover all stored summaries.
+    """
+    data, warehouse = Warehouse(spark, data_dir), Warehouse.for_writing(spark, output)
+    daily = sketches.daily_bike_sketches(data.read("bike_status", during.whole_months()), data.read("places"))
+    warehouse.commit(replace_periods={"station_bike_sketches": daily})
     return sketches.distinct_bike_estimates(warehouse.read("station_bike_sketches"))
 
 

@@ -154,7 +154,10 @@ _STATE = {
     "feed_last_seen": Table("domain string, fetched_at timestamp"),
 }
 
-_STREAMED = {
+_DERIVED = {
+    "station_bike_sketches": Table(
+        "place_uid bigint, day_start timestamp, sightings bigint, bikes binary", "day_start"
+    ),
     "log_events": Table(
         """container string, line_no bigint, service string, ts timestamp, level string, logger string, event string,
         msg string, error string, content string""",
@@ -169,4 +172,4 @@ _STREAMED = {
     ),
 }
 
-TABLES = _LANDED | _DIMENSIONS | _HISTORY | _STATE | _STREAMED
+TABLES = _LANDED | _DIMENSIONS | _HISTORY | _STATE | _DERIVED

@@ -128,6 +128,19 @@ class Warehouse:
         if not self._state["tables"].get(name, {}).get("since"):
             self.commit(replace={name: self.read(name)})
 
+    def superseded_folders(self) -> list[str]:
+        """The load folders that neither this version nor any later one reads, for a retention job to expire."""
+        superseded = []
+        for name, entry in self._state["tables"].items():
+            table, folder = self._table(name), f"{self.root}/{name}"
+            first_loads = {folder: entry["since"]}
+            for key in self._files.partition_values(folder, table.period):
+                first_loads[f"{folder}/{table.period}={key}"] = entry["periods"].get(key, entry["since"])
+            for parent, first in first_loads.items():
+                loads = self._files.partition_values(parent, "load")
+                superseded += [f"{parent}/load={load}" for load in loads if int(load) < first]
+        return superseded
+
     def _parts(
         self, name: str, reader: Callable[[], DataFrameReader], wanted: Callable[[str], bool], first_load: int
     ) -> list[DataFrame]:
