@@ -76,6 +76,8 @@ def catchment(
     axes = dict(zip(("cube_x", "cube_y", "cube_z"), geodesy.earth_centred("lat", "lng")))
     sites = stations(places).where(_HAS_POSITION).select("place_uid", "city_uid", "lat", "lng")
     sites = lookup(sites, cities.select("city_uid", "domain"), ["city_uid"], "inner")
+    # Of stations on one spot, only the lowest uid can ever be chosen.
+    sites = summarize(sites, ["domain", "lat", "lng"], "min(place_uid) AS place_uid")
     for cube, metres in axes.items():
         span = f"floor(({metres} - {reach}) / {side}), floor(({metres} + {reach}) / {side})"
         sites = sites.selectExpr("*", f"explode(sequence({span})) AS {cube}")

@@ -7,7 +7,7 @@ from velolake.operators.frames import stack
 from velolake.operators.joins import spread
 from velolake.plans.feeds import flat, landed_polls
 from velolake.sources import metadata, polls
-from velolake.sources.scratch import materialize
+from velolake.sources.scratch import cached, materialize
 from velolake.sources.warehouse import Warehouse
 
 
@@ -51,11 +51,11 @@ def refresh_zones(spark: SparkSession, data_dir: str, output: str | None = None)
     """Upsert service zones from both GeoJSON feeds. Unusable documents are listed in `skipped_documents`."""
     data = Warehouse(spark, data_dir)
     warehouse = Warehouse.for_writing(spark, output, data)
-    documents = metadata.zone_documents(spread(data.read("meta_feeds")))
-    warehouse.commit(
-        replace={"zones": merges.merge_rows(warehouse.read("zones"), metadata.zone_rows(documents), "zone_id")},
-        append={"skipped_documents": _newly_skipped(warehouse, documents)},
-    )
+    with cached(metadata.zone_documents(spread(data.read("meta_feeds")))) as documents:
+        warehouse.commit(
+            replace={"zones": merges.merge_rows(warehouse.read("zones"), metadata.zone_rows(documents), "zone_id")},
+            append={"skipped_documents": _newly_skipped(warehouse, documents)},
+        )
     return flat(warehouse.read("zones"))
 
 
@@ -63,13 +63,11 @@ def refresh_vehicle_types(spark: SparkSession, data_dir: str, output: str | None
     """Upsert vehicle-type descriptions from the GBFS feeds. Unusable documents are listed in `skipped_documents`."""
     data = Warehouse(spark, data_dir)
     warehouse = Warehouse.for_writing(spark, output, data)
-    landed = data.read("meta_feeds")
-    documents = metadata.vehicle_type_documents(landed)
-    merged = merges.merge_vehicle_types(warehouse.read("vehicle_types"), metadata.vehicle_type_rows(documents))
-    warehouse.commit(
-        replace={"vehicle_types": merged},
-        append={"skipped_documents": _newly_skipped(warehouse, stack(documents, metadata.unusable_indexes(landed)))},
-    )
+    with cached(metadata.gbfs_documents(data.read("meta_feeds"))) as documents:
+        feeds = metadata.vehicle_type_feeds(documents)
+        merged = merges.merge_vehicle_types(warehouse.read("vehicle_types"), metadata.vehicle_type_rows(feeds))
+        skipped = _newly_skipped(warehouse, stack(feeds, metadata.gbfs_indexes(documents)))
+        warehouse.commit(replace={"vehicle_types": merged}, append={"skipped_documents": skipped})
     return flat(warehouse.read("vehicle_types"))
 
 

@@ -80,8 +80,8 @@ def zone_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gbfs_feed_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle-type feed that a GBFS index leads to, with its number of items and any reason to skip it."""
-    documents = metadata.vehicle_type_documents(Warehouse(spark, data_dir).read("meta_feeds"))
-    return metadata.overview_rows(documents, "items")
+    documents = metadata.gbfs_documents(Warehouse(spark, data_dir).read("meta_feeds"))
+    return metadata.overview_rows(metadata.vehicle_type_feeds(documents), "items")
 
 
 def zone_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,8 +92,8 @@ def zone_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicle_type_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item of every vehicle-type feed that a GBFS index leads to."""
-    documents = metadata.vehicle_type_documents(Warehouse(spark, data_dir).read("meta_feeds"))
-    return _by_document(metadata.vehicle_type_rows(documents))
+    documents = metadata.gbfs_documents(Warehouse(spark, data_dir).read("meta_feeds"))
+    return _by_document(metadata.vehicle_type_rows(metadata.vehicle_type_feeds(documents)))
 
 
 def _by_poll(rows: DataFrame) -> DataFrame:

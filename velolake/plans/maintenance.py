@@ -11,7 +11,7 @@ from velolake.operators.frames import stack, summarize
 from velolake.operators.places import stations
 from velolake.plans import state
 from velolake.sources.catalog import TABLES
-from velolake.sources.scratch import scratch_scope
+from velolake.sources.scratch import cached, scratch_scope
 from velolake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -65,11 +65,11 @@ def history_cleanup(spark: SparkSession, data_dir: str, output: str | None = Non
     """
     warehouse = Warehouse.for_writing(spark, output, Warehouse(spark, data_dir))
     backup_version, places = warehouse.version, warehouse.read("places")
-    with scratch_scope():
-        last_status = state.stored_last_status(warehouse)
-        warehouse.commit(replace={"cleanup_findings": _legacy_counts(warehouse, places, last_status)})
-        before = warehouse.read("cleanup_findings")
-        log.info("Cleanup of version %d will touch: %s", backup_version, [row.asDict() for row in before.collect()])
+    warehouse.commit(replace={"cleanup_findings": _legacy_counts(warehouse, places)})
+    findings = warehouse.read("cleanup_findings")
+    log.info("Cleanup of version %d will touch: %s", backup_version, [row.asDict() for row in findings.collect()])
+
+    with scratch_scope(), cached(state.last_status(warehouse)) as last_status:
         warehouse.commit(
             replace={
                 "bike_status": cleanup.detach_places(warehouse.read("bike_status"), places),
@@ -78,19 +78,12 @@ def history_cleanup(spark: SparkSession, data_dir: str, output: str | None = Non
                 "place_status": cleanup.drop_pseudo_rows(warehouse.read("place_status"), places),
             }
         )
-    warehouse.commit(replace={"places": stations(places)})
+        warehouse.commit(replace={"places": stations(places)})
+        # The check uses the old places: against the cleaned ones it could not fail.
+        before = stack(findings, _last_status_counts(last_status, places))
+        after = stack(_legacy_counts(warehouse, places), _last_status_counts(state.last_status(warehouse), places))
+        warehouse.commit(replace={"cleanup_report": _cleanup_report(before, after)})
 
-    # The check uses the old places: against the cleaned ones it could not fail.
-    after = _legacy_counts(warehouse, places, warehouse.read("bike_last_status"))
-    detached = "if(table_name IN ('bike_status', 'bike_last_status'), pseudo, coalesce(ends_to_detach, 0))"
-    sides = stack(
-        before.selectExpr("table_name", "total AS rows_before", f"{detached} AS references_cleared"),
-        after.selectExpr("table_name", "total AS rows_after", "coalesce(pseudo, affected) AS violations"),
-    )
-    figures = ("rows_before", "rows_after", "references_cleared", "violations")
-    warehouse.commit(
-        replace={"cleanup_report": summarize(sides, ["table_name"], *(f"max({name}) AS {name}" for name in figures))}
-    )
     report = warehouse.read("cleanup_report")
     if failed := report.where("violations > 0").collect():
         raise CleanupError(f"Verification failed; version {backup_version} has the originals: {failed}")
@@ -154,8 +147,9 @@ def monthly_partitioned_write(
     Every month that `during` touches is written whole and replaces its earlier self. With the data
     folder as `output`, this compacts the many small loads of a month into one.
     """
-    data = Warehouse(spark, data_dir)
+    # The output is opened first, so that a load which lands in between stops the commit instead of being lost.
     warehouse = Warehouse.for_writing(spark, output)
+    data = Warehouse(spark, data_dir)
     months = during.whole_months()
 
     def report(table: str) -> DataFrame:
@@ -193,7 +187,7 @@ def _legacy_figures(data: Warehouse, **figures: tuple[str, str]) -> DataFrame:
     )
 
 
-def _legacy_counts(data: Warehouse, places: DataFrame, last_status: DataFrame | None = None) -> DataFrame:
+def _legacy_counts(data: Warehouse, places: DataFrame) -> DataFrame:
     """One row of counts for each table, judged by the pseudo-stations in `places`."""
     counts = {
         "places": cleanup.count_places(data.read("places")),
@@ -201,6 +195,18 @@ def _legacy_counts(data: Warehouse, places: DataFrame, last_status: DataFrame |
         "bike_status": cleanup.count_rows(data.read("bike_status"), places),
         "bike_movement": cleanup.count_movements(data.read("bike_movement"), places),
     }
-    if last_status is not None:
-        counts["bike_last_status"] = cleanup.count_rows(last_status, places)
     return stack(*(row.selectExpr(f"'{table}' AS table_name", "*") for table, row in counts.items()))
+
+
+def _last_status_counts(last_status: DataFrame, places: DataFrame) -> DataFrame:
+    return cleanup.count_rows(last_status, places).selectExpr("'bike_last_status' AS table_name", "*")
+
+
+def _cleanup_report(before: DataFrame, after: DataFrame) -> DataFrame:
+    detached = "if(table_name IN ('bike_status', 'bike_last_status'), pseudo, coalesce(ends_to_detach, 0))"
+    sides = stack(
+        before.selectExpr("table_name", "total AS rows_before", f"{detached} AS references_cleared"),
+        after.selectExpr("table_name", "total AS rows_after", "coalesce(pseudo, affected) AS violations"),
+    )
+    figures = ("rows_before", "rows_after", "references_cleared", "violations")
+    return summarize(sides, ["table_name"], *(f"max({name}) AS {name}" for name in figures))

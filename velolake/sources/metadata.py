@@ -10,9 +10,8 @@ from velolake.functions.expressions import once
 
 ZONE_SOURCES = ("zone-service", "flexzone")
 
-# The fields of a zone feed, a GBFS index and a GBFS vehicle type.
+# The fields of a zone feed, a GBFS vehicle type, and a GBFS index or feed.
 _ZONE_FEED = {"features": [{"id": "variant", "properties": "variant", "geometry": "variant"}]}
-_GBFS_INDEX = {"data": {"en": {"feeds": [{"name": TEXT, "url": TEXT}]}}}
 _VEHICLE_TYPE = {
     "vehicle_type_id": TEXT_OR_NUMBER,
     "name": TEXT,
@@ -23,6 +22,7 @@ _VEHICLE_TYPE = {
     "rider_capacity": "int",
     "vehicle_image": TEXT,
 }
+_GBFS_DOCUMENT = {"data": {"en": {"feeds": [{"name": TEXT, "url": TEXT}]}, "vehicle_types": [_VEHICLE_TYPE]}}
 
 _ORIGIN = ("fetch_id", "domain", "source", "url", "fetched_at")
 _VERSION = "struct(fetched_at, fetch_id AS document_id, position) AS version"
@@ -67,31 +67,34 @@ def zone_rows(documents: DataFrame) -> DataFrame:
     return zones.where("zone_id IS NOT NULL AND geometry <> '{}'")
 
 
-def vehicle_type_documents(meta_feeds: DataFrame) -> DataFrame:
-    """The feeds that an index of the same refresh names first as its English `vehicle_types`, with their `items`."""
-    first_url = "get(filter(document.data.en.feeds, feed -> feed.name = 'vehicle_types'), 0).url"
-    indexed = _parsed(meta_feeds.where("source = 'gbfs-index'"), _GBFS_INDEX).selectExpr(
-        "refresh_id", f"{first_url} AS url"
-    )
-    feeds = _parsed(meta_feeds.where("source = 'gbfs-feed'"), {"data": {"vehicle_types": [_VEHICLE_TYPE]}})
-    return feeds.join(indexed.distinct(), ["refresh_id", "url"], "left_semi").selectExpr(
+def gbfs_documents(meta_feeds: DataFrame) -> DataFrame:
+    """GBFS indexes with the `feed_url` of their first English `vehicle_types` entry, and feeds with their `items`."""
+    documents = _parsed(meta_feeds.where("source IN ('gbfs-index', 'gbfs-feed')"), _GBFS_DOCUMENT).selectExpr(
         "* EXCEPT (document)",
+        "document IS NULL AS unreadable",
+        "get(filter(document.data.en.feeds, feed -> feed.name = 'vehicle_types'), 0).url AS feed_url",
         "document.data.vehicle_types AS items",
+    )
+    return documents.selectExpr(
+        "* EXCEPT (unreadable)",
         """CASE
-            WHEN document IS NULL THEN 'bad_json'
-            WHEN document.data.vehicle_types IS NULL THEN 'no_items'
-            WHEN exists(document.data.vehicle_types, item -> item.vehicle_type_id IS NULL) THEN 'item_without_id'
+            WHEN unreadable THEN 'bad_json'
+            WHEN source = 'gbfs-index' THEN if(feed_url IS NULL, 'no_feed_listed', NULL)
+            WHEN items IS NULL THEN 'no_items'
+            WHEN exists(items, item -> item.vehicle_type_id IS NULL) THEN 'item_without_id'
         END AS skip_reason""",
     )
 
 
-def unusable_indexes(meta_feeds: DataFrame) -> DataFrame:
-    """The GBFS indexes that lead to no vehicle-type feed."""
-    names_feed = "exists(document.data.en.feeds, feed -> feed.name = 'vehicle_types')"
-    indexes = _parsed(meta_feeds.where("source = 'gbfs-index'"), _GBFS_INDEX).where(f"{names_feed} IS NOT TRUE")
-    return indexes.selectExpr(
-        "* EXCEPT (document)", "if(document IS NULL, 'bad_json', 'no_feed_listed') AS skip_reason"
-    )
+def gbfs_indexes(documents: DataFrame) -> DataFrame:
+    return documents.where("source = 'gbfs-index'")
+
+
+def vehicle_type_feeds(documents: DataFrame) -> DataFrame:
+    """The feeds that an index of the same refresh leads to."""
+    indexed = gbfs_indexes(documents).selectExpr("refresh_id", "feed_url AS url").distinct()
+    feeds = documents.where("source = 'gbfs-feed'").dropDuplicates(["fetch_id"])
+    return feeds.join(indexed, ["refresh_id", "url"], "left_semi")
 
 
 def vehicle_type_rows(documents: DataFrame) -> DataFrame:
