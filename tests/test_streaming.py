@@ -87,9 +87,10 @@ def test_hotspots_survive_a_crash_and_count_late_rows(spark, tmp_path, places_di
     )
     job.run(sighting(4, 60, 49, 1), sighting(4, 60, 49, 1, "b2"))
     assert job.result("hourly_hotspots") == [
-        (1, at(0), "Market", 3, 2),
-        (1, at(3600), "Market", 1, 1),
-        (1, at(40 * DAY), "Market", 1, 1),
+        (1, at(0), "Market", 3, 2, True),
+        (1, at(3600), "Market", 1, 1, True),
+        (1, at(40 * DAY), "Market", 1, 1, True),
+        (2, at(40 * DAY), None, 1, 1, False),
     ]
     untouched, updated = (list(tmp_path.glob(f"out/hourly_hotspots/day={day}/*")) for day in (20250713, 20250603))
     assert len(untouched) < len(updated)
@@ -101,8 +102,9 @@ def test_lateness_bounds_the_state(spark, tmp_path):
     job.land(sighting(3, 0, 49, bike_number="too late"), sighting(4, 3 * DAY, 49, bike_number="in time"))
     query = job.start()
     query.awaitTermination()
-    assert job.result("active_bike_windows", "active_bikes") == [1, 1, 1, 2, 2, 2]
-    assert sorted(operator.numRowsTotal for operator in query.lastProgress.stateOperators) == [3, 6]
+    assert job.result("active_bike_windows", "bikes") == [1, 1, 1, 2, 2, 2]
+    # Three windows are left, each with its total and two bikes.
+    assert [operator.numRowsTotal for operator in query.lastProgress.stateOperators] == [9]
 
 
 def test_a_continuous_job_picks_up_new_files(spark, tmp_path):

@@ -2,7 +2,8 @@
 
 A window partitioned by the key alone would. Here every key's rows are cut into chunks, such as
 hours, that are scanned independently. A second step mends the seams from one or two rows per chunk,
-so the results are exactly those of the plain window.
+so the results are exactly those of the plain window. In that step, `_side` is null for a key's seam
+rows, which brings them together, and is the chunk for all others, which keeps them apart.
 """
 
 from collections.abc import Mapping

@@ -166,9 +166,11 @@ _DERIVED = {
     "hourly_trips": Table(
         "hour_start timestamp, trips bigint, avg_distance_m double, avg_duration_min double", "hour_start"
     ),
-    "active_bike_windows": Table("window_end timestamp, active_bikes bigint", "window_end"),
+    "active_bike_windows": Table("window_end timestamp, sightings bigint, bikes bigint", "window_end"),
     "hourly_hotspots": Table(
-        "place_uid bigint, hour_start timestamp, place string, sightings bigint, bikes bigint", "hour_start", "day"
+        "place_uid bigint, hour_start timestamp, place string, sightings bigint, bikes bigint, is_station boolean",
+        "hour_start",
+        "day",
     ),
 }
 

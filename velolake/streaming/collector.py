@@ -86,9 +86,8 @@ def stream_ingest(spark: SparkSession, data_dir: str, output: str | None = None)
 def stream_movements(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The movements that the sighting history gives when it arrives as a stream."""
     job = partial(start_movements, data_dir=data_dir)
-    return replay(Warehouse(spark, data_dir), "bike_status", "snapshot_id", job, output).read("bike_movement").drop(
-        "movement_id"
-    )
+    streamed = replay(Warehouse(spark, data_dir), "bike_status", "snapshot_id", job, output)
+    return streamed.read("bike_movement").drop("movement_id")
 
 
 def stream_gaps(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

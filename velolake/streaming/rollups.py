@@ -20,6 +20,8 @@ from velolake.sources.scratch import cached
 from velolake.sources.warehouse import Warehouse
 from velolake.streaming.runner import replay, start_loading
 
+_VISIT = ("snapshot_id", "fetched_at", "bike_number", "place_uid")
+
 
 def start_trip_rollup(
     movements: DataFrame, output: str, lateness: str | None = None, every_s: float | None = None
@@ -35,51 +37,48 @@ def start_active_bikes(
 ) -> StreamingQuery:
     """Keep `active_bike_windows` current: different bikes in the 15 minutes before every fifth minute."""
     seen = _windowed(sightings, "fetched_at", lateness, f"{ACTIVE_WINDOW_S} seconds", "5 minutes")
-    windows = summarize(seen.select("window", "bike_number").dropDuplicates(), ["window"], "count(*) AS active_bikes")
-    changes = windows.selectExpr("window.end AS window_end", "active_bikes")
-    return _start_upserting(changes, output, "active_bike_windows", ["window_end"], every_s)
+    key = ["window_end"]
+    changes = _visit_counts(seen, "window").selectExpr("window.end AS window_end", "* EXCEPT (window)")
+    return _start_upserting(changes, output, "active_bike_windows", key, every_s, partial(_add_visits, key))
 
 
 def start_station_hotspots(
     sightings: DataFrame, output: str, data_dir: str, lateness: str | None = None, every_s: float | None = None
 ) -> StreamingQuery:
-    """Keep `hourly_hotspots` current: sightings and different bikes for each station and hour.
+    """Keep `hourly_hotspots` current: sightings and different bikes for each place and hour.
 
-    Stations and their names are read anew from `data_dir` for each batch, and joined to the changed hours only.
+    Stations are read anew from `data_dir` for each batch, and name and flag the changed hours. Other
+    places are counted too, so that nothing is lost while the place table lags behind a new station.
     """
+    key = ["place_uid", "hour_start"]
 
-    def at_named_stations(hours: DataFrame) -> DataFrame:
-        places = Warehouse(hours.sparkSession, data_dir).read("places")
-        return hours.join(stations(places).selectExpr("place_uid", "name AS place"), "place_uid")
+    def updated(changes: DataFrame, stored: DataFrame) -> DataFrame:
+        places = Warehouse(stored.sparkSession, data_dir).read("places")
+        names = stations(places).selectExpr("place_uid", "name AS place", "spot AS is_station")
+        return _add_visits(key, changes, stored).join(names, "place_uid", "left").fillna(False, "is_station")
 
     placed = _windowed(sightings.where("place_uid IS NOT NULL"), "fetched_at", lateness, "1 hour")
-    visits = placed.select("window", "place_uid", "bike_number")
-    marked = visits.selectExpr("*", "false AS is_first").union(visits.dropDuplicates().selectExpr("*", "true"))
-    hours = summarize(
-        marked, ["window", "place_uid"], "count_if(NOT is_first) AS sightings", "count_if(is_first) AS bikes"
-    )
-    changes = hours.selectExpr("window.start AS hour_start", "* EXCEPT (window)")
-    return _start_upserting(changes, output, "hourly_hotspots", ["place_uid", "hour_start"], every_s, at_named_stations)
+    changes = _visit_counts(placed, "window", "place_uid").selectExpr("window.start AS hour_start", "* EXCEPT (window)")
+    return _start_upserting(changes, output, "hourly_hotspots", key, every_s, updated)
 
 
 def stream_trip_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Hourly trip counts and means after all stored movements have arrived as a stream."""
-    return replay(Warehouse(spark, data_dir), "bike_movement", "movement_id", start_trip_rollup, output).read(
-        "hourly_trips"
-    )
+    streamed = replay(Warehouse(spark, data_dir), "bike_movement", "movement_id", start_trip_rollup, output)
+    return streamed.read("hourly_trips")
 
 
 def stream_active_bikes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Different bikes in each sliding 15 minutes after all sightings have arrived as a stream."""
-    return replay(Warehouse(spark, data_dir), "bike_status", "snapshot_id", start_active_bikes, output).read(
-        "active_bike_windows"
-    )
+    streamed = replay(Warehouse(spark, data_dir), "bike_status", "snapshot_id", start_active_bikes, output, _VISIT)
+    return streamed.read("active_bike_windows").selectExpr("window_end", "bikes AS active_bikes")
 
 
 def stream_station_hotspots(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Hourly sightings and different bikes at each station after all sightings have arrived as a stream."""
     job = partial(start_station_hotspots, data_dir=data_dir)
-    return replay(Warehouse(spark, data_dir), "bike_status", "snapshot_id", job, output).read("hourly_hotspots")
+    streamed = replay(Warehouse(spark, data_dir), "bike_status", "snapshot_id", job, output, _VISIT)
+    return streamed.read("hourly_hotspots").where("is_station").drop("is_station")
 
 
 def _windowed(rows: DataFrame, time: str, lateness: str | None, length: str, slide: str | None = None) -> DataFrame:
@@ -87,23 +86,46 @@ def _windowed(rows: DataFrame, time: str, lateness: str | None, length: str, sli
     return timed.withColumn("window", F.window(time, length, slide))
 
 
+def _visit_counts(sightings: DataFrame, *group: str) -> DataFrame:
+    """Running sighting counts for each group (`is_total`) and for each bike in it, with whether the bike `is_new`.
+
+    A stream cannot count distinct values, and `dropDuplicates` would shuffle every sighting. This
+    aggregate combines them first. A batch has one timestamp, which it keeps when it is repeated, so a
+    changed bike is new if all its sightings carry the same one.
+    """
+    doubled = sightings.selectExpr("*", "explode(array(true, false)) AS is_total", "current_timestamp() AS batch")
+    return summarize(
+        doubled,
+        [*group, "is_total", "if(is_total, NULL, bike_number) AS bike"],
+        "count(*) AS sightings",
+        "min(batch) = max(batch) AS is_new",
+    ).drop("bike")
+
+
+def _add_visits(key: list[str], changes: DataFrame, stored: DataFrame) -> DataFrame:
+    """The changed groups' `sightings` and different `bikes`. A stored row that has all sightings has all bikes."""
+    totals = summarize(changes, key, "max(sightings) AS total", "count_if(is_new AND NOT is_total) AS new_bikes")
+    return totals.join(stored, key, "left").selectExpr(
+        *key, "total AS sightings", "if(sightings = total, bikes, coalesce(bikes, 0) + new_bikes) AS bikes"
+    )
+
+
 def _start_upserting(
     changes: DataFrame,
     output: str,
     table: str,
     key: list[str],
     every_s: float | None,
-    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    updated: Callable[[DataFrame, DataFrame], DataFrame] = lambda changes, stored: changes,
 ) -> StreamingQuery:
-    """Rewrite only the months or days with changed rows. Those carry full values, so a repeated batch does no harm."""
+    """Rewrite only the months or days with changes. `updated` gives the changed keys' new rows."""
 
     def upsert(warehouse: Warehouse, batch: DataFrame) -> None:
         with cached(batch):
-            periods = {str(key) for (key,) in batch.selectExpr(TABLES[table].period_key).distinct().collect()}
+            periods = {str(period) for (period,) in batch.selectExpr(TABLES[table].period_key).distinct().collect()}
             if periods:
-                unchanged = warehouse.read_periods(table, lambda period: period in periods).join(
-                    batch, key, "left_anti"
-                )
-                warehouse.commit(replace_periods={table: unchanged.unionByName(finish(batch))})
+                stored = warehouse.read_periods(table, lambda period: period in periods)
+                rows = updated(batch, stored)
+                warehouse.commit(replace_periods={table: stored.join(rows, key, "left_anti").unionByName(rows)})
 
     return start_loading(changes, output, table, upsert, every_s, mode="update")

@@ -1,6 +1,6 @@
 """Reading an inbox of files as a stream, starting a job on it, and replaying a stored table through it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import pairwise
 
@@ -58,14 +58,15 @@ def replay(
     order: str,
     start_job: Callable[[DataFrame, str], StreamingQuery],
     output: str | None = None,
+    columns: Sequence[str] = ("*",),
     deliveries: int = 3,
 ) -> Warehouse:
     """Feed a stored table through a job in ranges of its `order` column, and return the job's output.
 
-    The ranges land in `<output>/_inbox/<table>` one after the other, and the job is resumed for each.
-    It can then go on from there with live files, which is how a new job catches up with history.
+    The ranges' `columns` land in `<output>/_inbox/<table>` one after the other, and the job is resumed for
+    each. It can then go on from there with live files, which is how a new job catches up with history.
     """
-    spark, rows = data.spark, data.read(table)
+    spark, rows = data.spark, data.read(table).select(*columns)
     output = output or new_folder(spark).location
     inbox = f"{output}/_inbox/{table}"
     # Every state partition writes a file for each batch, so a small table gets no more than the cores need.
