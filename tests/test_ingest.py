@@ -108,6 +108,17 @@ def test_loading_again_changes_nothing(spark, stored, loaded):
     assert Warehouse(spark, loaded.root).version == loaded.version
 
 
+def test_a_newer_poll_is_loaded_without_reading_history(spark, stored, tmp_path, monkeypatch):
+    warehouse = Warehouse.for_writing(spark, str(tmp_path), Warehouse(spark, stored))
+    ingest.load_polls(warehouse, frame(spark, "live_polls", [FIRST]))
+    read, tables = warehouse.read, set()
+    monkeypatch.setattr(warehouse, "read", lambda name, *args: tables.add(name) or read(name, *args))
+    # Its id is lower than the first poll's, as when files are picked up out of order.
+    ingest.load_polls(warehouse, frame(spark, "live_polls", [poll(10, 120, city(1, kerb(49.5, bike("b1"))))]))
+    assert tables.isdisjoint({"snapshots", "city_status", "place_status", "bike_status", "bike_movement"})
+    assert values(read("bike_movement"), "start_snapshot_id", "end_snapshot_id") == [(1, 11), (11, 10)]
+
+
 def test_the_stream_writes_the_same_tables(spark, stored, loaded, tmp_path):
     report = collector.stream_ingest(spark, stored, str(tmp_path))
     assert values(report) == [("north", 4, 2, 4, 4, 5, 3, 2, at(391))]

@@ -3,8 +3,9 @@
 import pytest
 
 from tests.feed_builders import sighting
-from tests.support import at, frame, values
+from tests.support import at, frame, values, write_tables
 from velolake.operators import audits, bikes, fleet, stations, trips
+from velolake.plans import fleet_reports, maintenance
 
 PLACES = [
     {"place_uid": 1, "spot": True, "name": "Market"},
@@ -49,6 +50,14 @@ def test_snapshots_that_share_the_latest_time_count_together(spark):
     assert values(status) == [("north", 1, 0, 0, 1, 2), ("south", 0, 0, 0, 0, 0)]
 
 
+def test_headline_reports_have_their_row_even_without_data(spark, tmp_path):
+    tables = ("bikes", "places", "snapshots", "city_status", "place_status", "bike_status", "bike_movement")
+    empty = write_tables(tmp_path, **dict.fromkeys(tables, []))
+    assert values(fleet_reports.fleet_indicators(spark, empty)) == [(0, 0, 0, None, 0, 0, 0, 0, 0)]
+    assert values(fleet_reports.booking_pressure(spark, empty)) == [("*", 0, None, 0, 0.0)]
+    assert values(maintenance.cleanup_dry_run(spark, empty)) == [(0, 0, 0, 0, 0, 0)]
+
+
 def test_activity_on_local_clocks(spark):
     sightings = frame(spark, "bike_status", [sighting(1, 0, 49), sighting(2, 60, 49)])
     assert values(fleet.activity(sightings, by_weekday=True)) == [(2, 6, 1)]

@@ -23,6 +23,7 @@ def text(variant: str) -> str:
 
 
 def text_or_number(variant: str) -> str:
+    """A JSON string or number as text; null for any other value."""
     return f"coalesce({text(variant)}, regexp_substr(try_cast({variant} AS string), '^[-0-9].*'))"
 
 

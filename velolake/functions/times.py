@@ -31,6 +31,7 @@ def period_no(time: str, seconds: int) -> str:
 
 
 def period_start(time: str, seconds: int) -> str:
+    """The time rounded down to a multiple of `seconds`."""
     return f"timestamp_seconds({period_no(time, seconds)} * {seconds})"
 
 

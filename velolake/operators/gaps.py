@@ -84,6 +84,7 @@ def hourly_quality(snapshots: DataFrame, gaps: DataFrame, during: TimeRange = AL
 
 
 def longest_gaps(gaps: DataFrame, top: int = 20) -> DataFrame:
+    """The longest gaps; of equal ones, the earlier."""
     return gaps.drop("expected_interval_s").orderBy(F.desc("gap_seconds"), "gap_end", "domain").limit(top)
 
 

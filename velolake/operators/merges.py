@@ -14,6 +14,7 @@ from velolake.sources.catalog import BIKE_ATTRIBUTES, VEHICLE_TYPE_ATTRIBUTES
 
 
 def newest_rows(rows: DataFrame, key: str) -> DataFrame:
+    """Each key's row with the greatest `version`."""
     return summarize(rows, [key], "max_by(struct(*), struct(version)) AS newest").select("newest.*")
 
 

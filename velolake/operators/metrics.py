@@ -110,6 +110,7 @@ def failure_ratio(samples: DataFrame, window_s: int = TREND_WINDOW_S) -> DataFra
 
 
 def failures_by_reason(samples: DataFrame, window_s: int = TREND_WINDOW_S) -> DataFrame:
+    """Failures per second across all collectors, for each value of the label `reason`."""
     reason = "coalesce(get_json_object(labels, '$.reason'), '') AS reason"
     return summarize(rates(samples, [FAILURE_REASONS], window_s), ["eval_time", reason], "sum(rate) AS per_second")
 

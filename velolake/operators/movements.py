@@ -95,6 +95,7 @@ def classify(pairs: DataFrame, station_uids: DataFrame) -> DataFrame:
 
 
 def not_yet_stored(movements: DataFrame, stored: DataFrame) -> DataFrame:
+    """The movements whose bike and pair of snapshots no stored movement has."""
     return movements.join(stored, MOVEMENT_KEY, "left_anti")
 
 

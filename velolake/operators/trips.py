@@ -22,18 +22,22 @@ TRIP_STATS = (
 
 
 def hourly_stats(movements: DataFrame) -> DataFrame:
+    """Trips, mean distance and mean duration for each hour that has any."""
     return summarize(movements, [f"{period_start('end_fetched_at', HOUR)} AS hour_start"], *TRIP_STATS)
 
 
 def daily_counts(movements: DataFrame) -> DataFrame:
+    """Trips for each day that has any."""
     return summarize(movements, [f"{period_start('end_fetched_at', DAY)} AS day_start"], "count(*) AS trips")
 
 
 def distance_histogram(movements: DataFrame) -> DataFrame:
+    """Trips in bins of 1,000 m; the bin labelled 10000 takes all longer ones."""
     return _histogram(movements, "distance_m", "distance_m", width=1000, bins=10)
 
 
 def duration_histogram(movements: DataFrame) -> DataFrame:
+    """Trips in bins of five minutes; the bin labelled 3600 takes all longer ones."""
     return _histogram(movements, "duration_seconds", "duration_s", width=300, bins=12)
 
 
@@ -100,6 +104,7 @@ def rebalancing_suspects(movements: DataFrame, places: DataFrame, top: int = 50)
 
 
 def recent_movements(movements: DataFrame, places: DataFrame, top: int = 100) -> DataFrame:
+    """The newest real movements, with the names of their ends."""
     return _newest_with_names(real_movements(movements), places, top).selectExpr(
         "movement_id",
         "bike_number",

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from velolake.operators import gaps, merges, movements
 from velolake.operators.frames import stack, summarize
+from velolake.operators.joins import lookup
 from velolake.plans import state
 from velolake.plans.feeds import landed_polls
-from velolake.session import concurrently
 from velolake.settings import LoadSettings
 from velolake.sources import polls
-from velolake.sources.scratch import materialize, scratch_scope
+from velolake.sources.scratch import scratch_scope
 from velolake.sources.warehouse import Warehouse
 
 _POLL = ["snapshot_id", "fetched_at"]
@@ -22,22 +22,11 @@ def load_polls(warehouse: Warehouse, landed: DataFrame, settings: LoadSettings =
     All tables change in one commit, and known polls are skipped, so it is safe to repeat after any
     failure. Unusable polls go to `rejected_polls` whole and leave no other trace.
     """
-    span = state.time_span(landed)
-    if span is None:
-        return
-    seen = stack(*(warehouse.read(table, span).select(_POLL) for table in ("snapshots", "rejected_polls")))
-    fresh = landed.dropDuplicates(_POLL).join(seen, _POLL, "left_anti")
     with scratch_scope():
         # The JSON is parsed once. Each table then reads only its own nested columns of the result.
-        inputs = concurrently(
-            warehouse.spark,
-            {
-                "last_status": lambda: state.stored_last_status(warehouse),
-                "parsed": lambda: materialize(polls.parse_polls(fresh)),
-            },
-        )
-        if not inputs["parsed"].isEmpty():
-            _commit_polls(warehouse, settings, **inputs)
+        parsed, last_status = state.stage_load(warehouse, polls.parse_polls(_unseen(warehouse, landed)))
+        if not parsed.isEmpty():
+            _commit_polls(warehouse, settings, parsed, last_status)
 
 
 def ingest_polls(
@@ -78,6 +67,21 @@ def feed_rejects(spark: SparkSession, data_dir: str, output: str | None = None)
     return warehouse.read("rejected_polls").drop("payload")
 
 
+def _unseen(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
+    """Each poll once, unless it has been loaded or rejected before.
+
+    A poll that is newer than its network's last cannot have been loaded, so only late and repeated
+    ones cause any of the snapshot history to be read.
+    """
+    known = state.feed_last_seen(warehouse).toDF("domain", "known_until")
+    timed = lookup(landed.select("domain", *_POLL), known, ["domain"])
+    spans = state.time_spans(timed, snapshots="fetched_at <= known_until", rejected_polls="true")
+    unseen = landed.dropDuplicates(_POLL)
+    for table, span in spans.items():
+        unseen = unseen.join(warehouse.read(table, span), _POLL, "left_anti")
+    return unseen
+
+
 def _commit_polls(warehouse: Warehouse, settings: LoadSettings, parsed: DataFrame, last_status: DataFrame) -> None:
     stored, last_seen = warehouse.read, state.feed_last_seen(warehouse)
     snapshots = polls.snapshot_rows(parsed, settings.store_raw_json)

@@ -1,9 +1,12 @@
 """What incremental jobs start from. Each of these reads history only until a load has stored the answer."""
 
+from itertools import batched
+
 from pyspark.sql import DataFrame
 
 from velolake.functions.times import TimeRange
 from velolake.operators import gaps, merges
+from velolake.session import concurrently
 from velolake.sources.scratch import materialize
 from velolake.sources.warehouse import Warehouse
 
@@ -15,10 +18,15 @@ def last_status(data: Warehouse) -> DataFrame:
     return merges.last_status(data.read("bike_status"))
 
 
-def stored_last_status(data: Warehouse) -> DataFrame:
-    """`last_status` for a job that reads it several times."""
-    from_history = data.has("bike_status") and not data.has("bike_last_status")
-    return materialize(last_status(data)) if from_history else last_status(data)
+def stage_load(warehouse: Warehouse, parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The parsed polls and the last status, each computed once, side by side, for the many steps that read them."""
+
+    def status() -> DataFrame:
+        from_history = warehouse.has("bike_status") and not warehouse.has("bike_last_status")
+        return materialize(last_status(warehouse)) if from_history else last_status(warehouse)
+
+    staged = concurrently(warehouse.spark, {"status": status, "polls": lambda: materialize(parsed)})
+    return staged["polls"], staged["status"]
 
 
 def feed_last_seen(data: Warehouse) -> DataFrame:
@@ -26,7 +34,10 @@ def feed_last_seen(data: Warehouse) -> DataFrame:
     return data.read("feed_last_seen") if data.has("feed_last_seen") else gaps.last_seen(data.read("snapshots"))
 
 
-def time_span(rows: DataFrame) -> TimeRange | None:
-    """The poll times that a batch covers, and so the only part of history it can repeat; None if it is empty."""
-    first, last = rows.selectExpr("unix_micros(min(fetched_at))", "unix_micros(max(fetched_at))").first()
-    return None if first is None else TimeRange.from_micros(first, last)
+def time_spans(rows: DataFrame, **conditions: str) -> dict[str, TimeRange]:
+    """For each condition that any row meets, those rows' span of poll times: the history that they could repeat."""
+    ends = (
+        f"unix_micros({end}(if({test}, fetched_at, NULL)))" for test in conditions.values() for end in ("min", "max")
+    )
+    spans = dict(zip(conditions, batched(rows.selectExpr(*ends).first(), 2)))
+    return {name: TimeRange.from_micros(first, last) for name, (first, last) in spans.items() if first is not None}

@@ -9,17 +9,21 @@ from velolake.plans import state
 from velolake.plans.feeds import flat, landed_polls
 from velolake.settings import MIN_DISTANCE_M, LoadSettings
 from velolake.sources import polls
-from velolake.sources.scratch import materialize, scratch_scope
+from velolake.sources.scratch import scratch_scope
 from velolake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
 def track_sightings(
-    warehouse: Warehouse, sightings: DataFrame, station_uids: DataFrame, settings: LoadSettings = LoadSettings()
+    warehouse: Warehouse,
+    last_status: DataFrame,
+    sightings: DataFrame,
+    station_uids: DataFrame,
+    settings: LoadSettings = LoadSettings(),
 ) -> None:
     """Append the movements that sightings reveal and advance the last status, in one commit that can be repeated."""
-    span = state.time_span(sightings)
+    span = state.time_spans(sightings, batch="true").get("batch")
     if span is None:
         return
 
@@ -29,7 +33,6 @@ def track_sightings(
         return movements.with_movement_id(movements.classify(new, station_uids))
 
     with scratch_scope():
-        last_status = state.stored_last_status(warehouse)
         warehouse.commit(
             append={"bike_movement": new_movements},
             replace={"bike_last_status": lambda: merges.merge_last_status(last_status, sightings)},
@@ -43,10 +46,11 @@ def movements_incremental(
     data = Warehouse(spark, data_dir)
     warehouse = Warehouse.for_writing(spark, output, data)
     with scratch_scope():
-        parsed = materialize(landed_polls(data, "bike").drop("payload"))
-        station_uids = movements.known_stations(warehouse.read("places"), polls.station_listings(parsed))
-        always = station_uids.selectExpr("place_uid", "bigint(NULL) AS since_id")
-        track_sightings(warehouse, polls.sighting_rows(parsed).distinct(), always, settings)
+        parsed, last_status = state.stage_load(warehouse, landed_polls(data, "bike").drop("payload"))
+        # Here a place is a station throughout if any of the polls lists it as one.
+        listed = movements.known_stations(warehouse.read("places"), polls.station_listings(parsed))
+        station_uids = listed.selectExpr("place_uid", "bigint(NULL) AS since_id")
+        track_sightings(warehouse, last_status, polls.sighting_rows(parsed).distinct(), station_uids, settings)
     return warehouse.read("bike_movement", first_load=1).drop("movement_id")
 
 

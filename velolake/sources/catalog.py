@@ -41,6 +41,7 @@ class Table:
         return _PERIOD_KEYS[self.period](self.time_column)
 
     def with_defaults(self, rows: DataFrame) -> DataFrame:
+        """Fill in the values that rows of an older layout are taken to have."""
         return rows.fillna(self.defaults) if self.defaults else rows
 
 

@@ -98,6 +98,7 @@ def vehicle_type_feeds(documents: DataFrame) -> DataFrame:
 
 
 def vehicle_type_rows(documents: DataFrame) -> DataFrame:
+    """The items of the feeds that are not skipped."""
     items = documents.where("skip_reason IS NULL").selectExpr(
         "fetch_id", "fetched_at", "posexplode(items) AS (position, item)"
     )

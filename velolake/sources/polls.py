@@ -128,6 +128,7 @@ def rejected_rows(parsed: DataFrame) -> DataFrame:
 
 
 def snapshot_rows(parsed: DataFrame, store_raw_json: bool = True) -> DataFrame:
+    """One row for each accepted poll, under the domain that was asked for."""
     raw_json = "payload" if store_raw_json else "string(NULL)"
     return accepted(parsed).selectExpr(
         "snapshot_id", "fetched_at", "domain", f"'{SNAPSHOT_SOURCE}' AS source", f"{raw_json} AS raw_json"
@@ -135,6 +136,7 @@ def snapshot_rows(parsed: DataFrame, store_raw_json: bool = True) -> DataFrame:
 
 
 def country_rows(parsed: DataFrame) -> DataFrame:
+    """The operator's details, under the domain that the feed names."""
     renamed = {"country": "country_code", "system_operator_address": "operator_address"}
     return accepted(parsed).selectExpr(*(f"country.{name} AS {renamed.get(name, name)}" for name in _COUNTRY), _VERSION)
 
@@ -162,6 +164,7 @@ def city_rows(parsed: DataFrame) -> DataFrame:
 
 
 def city_status_rows(parsed: DataFrame) -> DataFrame:
+    """Each city's availability. A missing counter is null, not 0."""
     return _cities(parsed).selectExpr(
         "snapshot_id",
         "fetched_at",
@@ -183,6 +186,7 @@ def station_listings(parsed: DataFrame) -> DataFrame:
 
 
 def station_status_rows(parsed: DataFrame) -> DataFrame:
+    """Each station's counters as reported, even where its bike list disagrees."""
     stations = _places(parsed).where("place.spot")
     return stations.selectExpr(
         "snapshot_id",

@@ -11,6 +11,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from velolake.session import session_options
 from velolake.sources.files import OwnFolder
 
 _SCOPE: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
@@ -30,6 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession) -> OwnFolder:
+    """A folder of its own within the shared folder."""
     return OwnFolder(spark, shared_folder(spark))
 
 
@@ -60,7 +62,10 @@ def scratch_scope() -> Iterator[None]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Let the actions in a block share one computation of the rows. What an executor loses is computed again."""
+    # Without this option, a cached result keeps all its shuffle partitions however small they are.
+    with session_options(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()

@@ -27,8 +27,12 @@ from velolake.sources.scratch import new_folder
 
 type Rows = DataFrame | Callable[[], DataFrame]
 
-# Spark's default, INT96, has no statistics, so time filters could not skip row groups.
-WRITE_OPTIONS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+WRITE_OPTIONS = {
+    # Spark's default, INT96, has no statistics, so time filters could not skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task whose rows span only a few months writes them without sorting.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+}
 
 
 class Warehouse:
@@ -59,6 +63,7 @@ class Warehouse:
         return warehouse
 
     def has(self, name: str) -> bool:
+        """Whether the table has been written, here or in the base, or exists as plain files."""
         if name in self._state["tables"]:
             return True
         return self._base.has(name) if self._base else self._files.exists(f"{self.root}/{name}.parquet")

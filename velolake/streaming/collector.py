@@ -42,7 +42,7 @@ def start_movements(
 
     def load(warehouse: Warehouse, batch: DataFrame) -> None:
         places = Warehouse(warehouse.spark, data_dir).read("places")
-        track_sightings(warehouse, batch, movements.known_stations(places), settings)
+        track_sightings(warehouse, state.last_status(warehouse), batch, movements.known_stations(places), settings)
 
     return start_loading(sightings, output, "movements", load, every_s)
 
