@@ -42,8 +42,10 @@ def test_classification(spark):
 
 
 def test_drift_near_stations_and_missing_positions_are_no_movement(spark):
-    rows = track((0, None), (40, None), (80, None), (120, 1), (179, 2), (None, None), (5000, None))
-    assert movements.displacements(frame(spark, "bike_status", rows)).isEmpty()
+    rows = track((0, None), (40, None), (80, None), (120, 1), (179, 2), (None, None), (5000, None), (5000, None))
+    sightings = frame(spark, "bike_status", rows)
+    assert movements.displacements(sightings).isEmpty()
+    assert values(movements.displacements(sightings, min_distance_m=0), "distance_m") == [0, 40, 40, 40, 59]
 
 
 def test_equal_times_keep_the_stored_status_and_then_the_lowest_id(spark):
