@@ -129,3 +129,9 @@ def test_a_log_line_is_shipped_once(spark, tmp_path):
     job.run(bare, bare, foreign)
     job.run(bare, ("c1", 0, "fleet", "db", None, r'{"log": "two lines\n\n"}'))
     assert job.result("log_events", "line_no", "level", "content") == [(0, None, "two lines\n"), (1, "info", bare[5])]
+
+
+def test_a_table_is_not_replayed_onto_itself(spark, tmp_path):
+    data = write_tables(tmp_path, bike_status=[sighting(1, 0, 49)])
+    with pytest.raises(ValueError, match="output of its own"):
+        collector.stream_movements(spark, data, output=data)

@@ -68,6 +68,8 @@ def replay(
     """
     spark, rows = data.spark, data.read(table).select(*columns)
     output = output or new_folder(spark).location
+    if Warehouse(spark, output).root == data.root:
+        raise ValueError("A replay needs an output of its own; in its data folder it would meet its own rows.")
     inbox = f"{output}/_inbox/{table}"
     # Every state partition writes a file for each batch, so a small table gets no more than the cores need.
     needed = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // _STORED_BYTES_PER_PARTITION)
