@@ -14,7 +14,8 @@ type Shape = str | list[Shape] | dict[str, Shape]
 TEXT = "text"
 TEXT_OR_NUMBER = "text or number"
 
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'flawed')"
+_STRICT_JSON = """map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'flawed')"""
 
 
 def text(variant: str) -> str:

@@ -11,7 +11,9 @@ DAY = 24 * HOUR
 MICROS = 1_000_000
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-_ISO_LOCAL = "[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?"
+_ISO_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_ISO_MINUTE = _ISO_DATE + "[T ][0-9]{2}:[0-9]{2}"
+_ISO_SECOND = _ISO_MINUTE + ":[0-9]{2}([.][0-9]+)?"
 _ISO_OFFSET = "(Z|[+-][0-9]{2}(:?[0-9]{2})?)"
 
 
@@ -77,10 +79,13 @@ def rounded_between(start: str, end: str, unit_s: int = 1) -> str:
 
 
 def parse_iso(text: str) -> str:
-    """An ISO 8601 date and time, in UTC unless it names an offset; null if unreadable."""
+    """An ISO 8601 date or time, in UTC unless it names an offset; null if unreadable."""
     return f"""try_cast(CASE
-        WHEN {text} RLIKE '^{_ISO_LOCAL}{_ISO_OFFSET}$' THEN {text}
-        WHEN {text} RLIKE '^{_ISO_LOCAL}$' THEN concat({text}, 'Z')
+        WHEN {text} RLIKE '^{_ISO_SECOND}{_ISO_OFFSET}$' THEN {text}
+        WHEN {text} RLIKE '^{_ISO_SECOND}$' THEN {text} || 'Z'
+        WHEN {text} RLIKE '^{_ISO_MINUTE}{_ISO_OFFSET}$' THEN overlay({text} PLACING ':00' FROM 17 FOR 0)
+        WHEN {text} RLIKE '^{_ISO_MINUTE}$' THEN {text} || ':00Z'
+        WHEN {text} RLIKE '^{_ISO_DATE}$' THEN {text} || 'T00:00:00Z'
     END AS timestamp)"""
 
 

@@ -40,8 +40,8 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, version: int | None = None) -> None:
         self.spark = spark
-        self._files = Files(spark, root)
-        self.root = self._files.absolute(root)
+        self._files = Files(spark, str(root))
+        self.root = self._files.absolute(str(root))
         self.version = self._newest_version() if version is None else version
         self._state = {"base": None, "unfinished": [], "tables": {}}
         if self.version:
