@@ -30,12 +30,12 @@ class Files:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> None:
+    def create(self, path: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. An existing file is never replaced."""
         draft = self._path(f"{path}.{uuid4().hex}.draft")
         stream = self._system.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self.exists(path) or not self._system.rename(draft, self._path(path)):
@@ -61,4 +61,5 @@ class OwnFolder(Files):
         self._system.delete(self._path(self.location), True)
 
     def remove_at_exit(self) -> None:
+        self._system.mkdirs(self._path(self.location))
         self._system.deleteOnExit(self._path(self.location))

@@ -5,9 +5,10 @@ column, and has a measured size from which later joins decide whether to broadca
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="velolake-")
     if not context.getCheckpointDir():
@@ -35,15 +36,41 @@ def new_folder(spark: SparkSession) -> OwnFolder:
     return OwnFolder(spark, shared_folder(spark))
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new path in the shared folder, which is kept as long as a materialized result would be."""
+    return _scratch_folder(spark, _SCOPE.get())
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now. They are kept until the enclosing `scratch_scope` ends, or else the application."""
-    folder, scope = new_folder(rows.sparkSession), _SCOPE.get()
-    if scope is not None:
-        scope.append(folder)
-    rows.write.parquet(folder.location)
+    return _store(rows, _SCOPE.get())
+
+
+def materialized[**P](operator: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make an operator store its result, and then remove whatever it materialized on the way."""
+
+    @wraps(operator)
+    def tidy(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        outer = _SCOPE.get()
+        with scratch_scope():
+            return _store(operator(*args, **kwargs), outer)
+
+    return tidy
+
+
+def _scratch_folder(spark: SparkSession, scope: list[OwnFolder] | None) -> str:
+    folder = new_folder(spark)
     if scope is None:
         folder.remove_at_exit()
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.location)
+    else:
+        scope.append(folder)
+    return f"{folder.location}/content"
+
+
+def _store(rows: DataFrame, scope: list[OwnFolder] | None) -> DataFrame:
+    folder = _scratch_folder(rows.sparkSession, scope)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

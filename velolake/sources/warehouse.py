@@ -214,6 +214,6 @@ class Warehouse:
 
     def _publish(self, state: dict) -> None:
         """Fails with FileExistsError if another writer has published since this one opened the warehouse."""
-        self._files.create_text(self._record(self.version + 1), json.dumps(state))
+        self._files.create(self._record(self.version + 1), json.dumps(state).encode())
         self._state = state
         self.version += 1
