@@ -28,8 +28,8 @@ class ClassModels:
     """One model per column of `counts`, which says how often each of the distinct `grams` occurs in each class.
 
     A class keeps only counts of the highest order. What it has rarely or never seen falls back on the
-    counts of all classes together, and those on their continuation counts. So a rare expression is about
-    as likely in every class, however unequal their sizes, and only real evidence tells them apart.
+    counts of all classes together, and those on their continuation counts. What no class has seen is left to
+    those shared levels alone. Otherwise the smallest class, being the least sure, would claim every foreign text.
     """
 
     def __init__(
@@ -40,18 +40,18 @@ class ClassModels:
         self.order = order
         by_gram = np.argsort(grams)
         grams, counts = grams[by_gram], counts[by_gram]
-        self._own = [_Level(grams, column, discount, strength) for column in counts.T]
         self._shared = [_Level(grams, counts.sum(axis=1), discount)]
         for length in range(order - 1, 0, -1):
             suffixes, continuations = np.unique(_last(self._shared[0].grams, length), return_counts=True)
             self._shared.insert(0, _Level(suffixes, continuations, discount))
+        context = np.unique(grams >> 8, return_inverse=True)[1]
+        seen_share = np.bincount(context, self._shared_probabilities(grams) * counts.any(axis=1))[context]
+        self._own = [_Level(grams, column, discount, strength, seen_share) for column in counts.T]
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         """For each class and n-gram, the probability of its last byte after the others."""
-        shared = np.full(len(grams), 1 / 256)
-        for length, level in enumerate(self._shared, 1):
-            shared = level.interpolate(_last(grams, length), shared)
-        return np.array([level.interpolate(grams, shared) for level in self._own])
+        shared, seen = self._shared_probabilities(grams), self._shared[-1].kept(grams) > 0
+        return np.array([np.where(seen, level.interpolate(grams, shared), shared) for level in self._own])
 
     def log_likelihoods(self, words: pa.BinaryArray) -> np.ndarray:
         """For each class and word, the natural logarithm of the word's probability."""
@@ -60,20 +60,30 @@ class ClassModels:
         logs = np.log(self.probabilities(distinct.dictionary.to_numpy()))
         return np.array([np.bincount(word, row[distinct.indices.to_numpy()], len(words)) for row in logs])
 
+    def _shared_probabilities(self, grams: np.ndarray) -> np.ndarray:
+        shared = np.full(len(grams), 1 / 256)
+        for length, level in enumerate(self._shared, 1):
+            shared = level.interpolate(_last(grams, length), shared)
+        return shared
+
 
 class _Level:
     """Sorted n-grams of one length, with the share of probability that each keeps and each context passes on."""
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, discount: float, strength: float = 0.0) -> None:
-        self.grams, counts = grams[counts > 0], counts[counts > 0]
+    def __init__(
+        self, grams: np.ndarray, counts: np.ndarray, discount: float, strength: float = 0.0, share: np.ndarray | float = 1.0
+    ) -> None:
+        self.grams, kept, counts = (each[counts > 0] for each in (grams, share * (counts - discount), counts))
         self._contexts, context, kinds = np.unique(self.grams >> 8, return_inverse=True, return_counts=True)
         totals = np.bincount(context, counts) + strength
-        self._kept = (counts - discount) / totals[context]
+        self._kept = kept / totals[context]
         self._passed_on = (strength + discount * kinds) / totals
 
+    def kept(self, grams: np.ndarray) -> np.ndarray:
+        return _look_up(self.grams, self._kept, grams, missing=0.0)
+
     def interpolate(self, grams: np.ndarray, backoff: np.ndarray) -> np.ndarray:
-        kept = _look_up(self.grams, self._kept, grams, missing=0.0)
-        return kept + _look_up(self._contexts, self._passed_on, grams >> 8, missing=1.0) * backoff
+        return self.kept(grams) + _look_up(self._contexts, self._passed_on, grams >> 8, missing=1.0) * backoff
 
 
 def _last(grams: np.ndarray, length: int) -> np.ndarray:
