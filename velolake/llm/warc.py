@@ -16,13 +16,14 @@ from itertools import chain
 from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velolake.llm import task_files
 from velolake.llm.batches import CHUNK_BYTES, Batches, map_batches, text_chunks
-from velolake.llm.corpus import bounded_sample, for_all_cores
+from velolake.llm.corpus import bounded_sample
 from velolake.operators.frames import summarize
 from velolake.operators.joins import lookup
 from velolake.sources.scratch import materialize, scratch_scope
@@ -32,6 +33,7 @@ DICTIONARY_FRAME = 0x184D2A5D
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _FRAME_HEADER = "<II"
+_READ_BYTES = 1 << 15
 _PRINTABLE_ASCII = bytes(range(0x21, 0x7F))
 # Of a long page, the dictionary is trained on so much from each end, where the shared markup is.
 _SAMPLE_END_BYTES = 4096
@@ -105,7 +107,7 @@ def write_archives(
         )
         records = lookup(hashed, materialize(repeated.where("n > 1").drop("n")), ["content"]).drop("content")
         places = "page_id long, url string, file string, offset long, length long"
-        task_files.commit_manifest(map_batches(for_all_cores(records), write, places), folder)
+        task_files.commit_manifest(map_batches(records, write, places), folder)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,7 +117,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         records, size = [], 0
         for path in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
             with task_files.open_file(path) as file:
-                for record in read_records(file):
+                for record in read_records(pa.BufferedInputStream(file, CHUNK_BYTES)):
                     records.append(record)
                     size += record.payload_bytes + len(record.url)
                     if size >= CHUNK_BYTES:
@@ -136,12 +138,12 @@ def read_records(file: BinaryIO, offset: int | None = None) -> Iterator[Record]:
     decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(file.read(size)))
     if offset is not None:
         file.seek(offset)
-    stream = io.BufferedReader(decompressor.stream_reader(file, read_across_frames=True, closefd=False), 1 << 16)
-    while stream.peek(1):
+    for frame in _frames(file, decompressor):
+        stream = io.BytesIO(frame)
         fields = _read_fields(stream)
         block = io.BytesIO(stream.read(int(fields["Content-Length"])))
-        if stream.read(4) != b"\r\n\r\n":
-            raise ValueError("a record is cut off")
+        if stream.read() != b"\r\n\r\n":
+            raise ValueError("a frame is not exactly one record")
         size, digest = int(_read_fields(block)["Content-Length"]), fields["WARC-Payload-Digest"].removeprefix("sha1:")
         payload = block.read() if fields["WARC-Type"] == "response" else None
         if payload is not None and (len(payload), _digest(payload)) != (size, digest):
@@ -150,6 +152,19 @@ def read_records(file: BinaryIO, offset: int | None = None) -> Iterator[Record]:
         yield Record(page_id, fields["WARC-Target-URI"], fields["WARC-Type"], refers_to, size, digest, payload)
 
 
+def _frames(file: BinaryIO, decompressor: zstandard.ZstdDecompressor) -> Iterator[bytes]:
+    unread = b""
+    while unread := unread or file.read(_READ_BYTES):
+        frame = decompressor.decompressobj()
+        parts = [frame.decompress(unread)]
+        while not frame.eof:
+            if not (more := file.read(_READ_BYTES)):
+                raise ValueError("the archive is cut off")
+            parts.append(frame.decompress(more))
+        unread = frame.unused_data
+        yield b"".join(parts)
+
+
 def _train_dictionary(pages: DataFrame, date: str, max_samples: int, size: int, level: int) -> bytes:
     ends = f"concat(substring(text, 1, {_SAMPLE_END_BYTES}), substring(text, -{_SAMPLE_END_BYTES}))"
     keep = ["page_id", "left(url, 512) AS url", f"if(length(text) > {2 * _SAMPLE_END_BYTES}, {ends}, text) AS text"]
