@@ -76,7 +76,7 @@ def score(
     examples = described.where("log_words > 0").join(F.broadcast(chosen), "doc_id")
     examples = summarize(examples, ["doc_id"], f"min(struct(label, {', '.join(FEATURES)})) AS example")
     good, *features = (column.to_numpy() for column in examples.select("example.*").toArrow().columns)
-    classifier = fit_logistic(np.column_stack(features).astype(float), good, ridge=1.0)
+    classifier = fit_logistic(np.column_stack(features).astype(float), good, ridge=0.1)
 
     evidence = f"greatest(least({classifier.log_odds(FEATURES)}, {_MAX_EVIDENCE}D), -{_MAX_EVIDENCE}D)"
     judged = described.selectExpr(
