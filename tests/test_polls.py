@@ -12,6 +12,7 @@ def parse(spark, *landed):
 
 def test_reject_reasons(spark):
     second_country_is_bad = json.dumps({"countries": [{"domain": "north"}, {"cities": [{}]}, 7]})
+    good = poll(0, 0)["payload"]
     # The broken payloads are corrupted on purpose.
     verdicts = [
         (raw_poll(0, 0, None), "bad_json"),
@@ -31,6 +32,12 @@ def test_reject_reasons(spark):
         (poll(14, 0, city(1, station(None, 49, spot="true"), station(2**40, 49))), None),
         (poll(15, 0, domain=""), None),
         (raw_poll(16, 0, second_country_is_bad), None),
+        (raw_poll(17, 0, f'{good},"x":1'), "bad_json"),
+        (raw_poll(18, 0, f'1,"body":{good}'), "bad_json"),
+        (raw_poll(19, 0, f"{good},{good}"), "bad_json"),
+        (raw_poll(20, 0, f"{good}]"), "bad_json"),
+        (raw_poll(21, 0, good.replace('"north"', '"north", "name": tru')), "bad_json"),
+        (raw_poll(22, 0, "null"), "bad_json"),
     ]
     parsed = parse(spark, *(landed for landed, _ in verdicts))
     assert values(parsed, "snapshot_id", "reject_reason") == [
@@ -38,6 +45,14 @@ def test_reject_reasons(spark):
     ]
 
 
+def test_a_stray_element_and_a_repeated_key_cost_no_neighbour(spark):
+    landed = poll(1, 0, city(1, station(5, 49, bike("a"), 7, bike("b")), "stray", station(6, 49, bike("c")), twice=1))
+    landed["payload"] = landed["payload"].replace('"twice": 1', '"twice": 1, "twice": 2')
+    parsed = parse(spark, landed)
+    assert values(polls.sighting_rows(parsed), "bike_number", "place_uid") == [("a", 5), ("b", 5), ("c", 6)]
+    assert values(polls.station_rows(parsed), "place_uid", "city_uid") == [(5, 1), (6, 1)]
+
+
 def test_bikes_take_their_places_position(spark):
     charged = bike("1", battery_pack={"percentage": 80, "estimated_range_km": 31})
     places = [

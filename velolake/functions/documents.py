@@ -48,27 +48,51 @@ def integer_entries(json_text: str) -> str:
 
 
 def parse_object(json_text: str, shape: Shape) -> str:
-    """The document in the declared shape; null unless the text is one complete JSON object."""
-    # `from_json` stops at the first value's end. The trailing flag is reached only if nothing follows.
-    framed = f"""concat('{{"body":', {json_text}, ',"complete":true}}')"""
-    frame = {"body": shape, "complete": "boolean"}
-    schema = _spark_type({**frame, "flawed": "string"}, lambda leaf: "variant" if leaf in _CHECKS else leaf)
-    parsed = f"from_json({framed}, '{schema}', {_STRICT_JSON})"
-    if "array<struct" in schema:
-        # One stray element makes `from_json` drop its whole array. A cast from variant drops only
-        # the element, so documents with a type error take that slower way and are read again.
-        mended = f"to_json(try_cast(try_parse_json({framed}) AS {_spark_type(frame, lambda leaf: 'variant')}))"
-        again = f"from_json({mended}, '{schema}', {_STRICT_JSON})"
-        parsed = let(
-            "quick", parsed, f"coalesce(if(quick.complete AND quick.flawed IS NOT NULL, {again}, NULL), quick)"
-        )
-    body = _checked("parsed.body", shape)
-    return let("parsed", parsed, f"if(parsed.complete AND parsed.body IS NOT NULL, {body}, NULL)")
+    """The document in the declared shape; null unless the text is exactly one JSON object."""
+    if not isinstance(shape, dict):
+        return f"if({_is_one_object(json_text)}, {_from_json(json_text, shape)}, NULL)"
+    flagged = {**shape, "flawed": "string"}
+    parsed = _from_json(json_text, flagged)
+    if _has_object_lists(shape):
+        # One stray element makes `from_json` drop its whole array. A cast from variant drops only the element, so
+        # documents with a type error are read again that way or, as variants refuse repeated keys, level by level.
+        mended = f"to_json(try_cast(try_parse_json({json_text}) AS {_spark_type(shape, lambda leaf: 'variant')}))"
+        again = f"coalesce({_from_json(mended, flagged)}, {_by_level(json_text, flagged)})"
+        parsed = let("quick", parsed, f"if(quick.flawed IS NULL, quick, {again})")
+    return f"if({_is_one_object(json_text)}, {let('parsed', parsed, _checked('parsed', shape))}, NULL)"
 
 
 _CHECKS = {TEXT: text, TEXT_OR_NUMBER: text_or_number}
 
 
+def _is_one_object(json_text: str) -> str:
+    """`from_json` ignores what follows a value. So the text is skimmed in a list, whose next item must be its hash."""
+    seal = f"xxhash64({json_text})"
+    items = _from_json(f"""concat('[', {json_text}, ',{{"_seal":', {seal}, '}}]')""", [{"_seal": "bigint"}])
+    return let("items", items, f"size(items) = 2 AND get(items, 0) IS NOT NULL AND get(items, 1)._seal = {seal}")
+
+
+def _from_json(json_text: str, shape: Shape) -> str:
+    schema = _spark_type(shape, lambda leaf: "variant" if leaf in _CHECKS else leaf)
+    return f"from_json({json_text}, '{schema}', {_STRICT_JSON})"
+
+
+def _has_object_lists(shape: Shape) -> bool:
+    return "array<struct" in _spark_type(shape, str)
+
+
+def _by_level(json_text: str, shape: Shape) -> str:
+    """Parse a value with its lists of objects left as text, and then each of their items on its own."""
+    if isinstance(shape, list):
+        items = _from_json(json_text, ["string"])
+        return f"transform({items}, item -> if(startswith(item, '{{'), {_by_level('item', shape[0])}, NULL))"
+    nested = [name for name, part in shape.items() if _has_object_lists(part)]
+    values = {name: f"level.`{name}`" for name in shape}
+    values |= {name: _by_level(values[name], shape[name]) for name in nested}
+    fields = ", ".join(f"'{name}', {value}" for name, value in values.items())
+    return let("level", _from_json(json_text, shape | dict.fromkeys(nested, "string")), f"named_struct({fields})")
+
+
 def _spark_type(shape: Shape, leaf_type: Callable[[str], str]) -> str:
     if isinstance(shape, dict):
         return f"struct<{', '.join(f'`{name}`: {_spark_type(part, leaf_type)}' for name, part in shape.items())}>"
