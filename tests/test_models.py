@@ -111,6 +111,7 @@ def test_range_fit_of_degenerate_types(spark):
 
 def test_planted_oddities_are_found_among_ordinary_rides(spark):
     def move(number, metres, seconds, **fields):
+        start = 300 * max(number, 0)
         ends = {
             "start_lat": 49.0,
             "start_lng": 8.4,
@@ -119,10 +120,11 @@ def test_planted_oddities_are_found_among_ordinary_rides(spark):
             "start_place_uid": 1,
         }
         polls = {
+            "bike_number": f"b{number}",
             "start_snapshot_id": number,
             "end_snapshot_id": number,
-            "start_fetched_at": at(0),
-            "end_fetched_at": at(seconds),
+            "start_fetched_at": at(start + number),
+            "end_fetched_at": at(start + number + seconds),
         }
         return {"movement_id": number, "distance_m": metres, "duration_seconds": seconds, **ends, **polls, **fields}
 
@@ -133,11 +135,13 @@ def test_planted_oddities_are_found_among_ordinary_rides(spark):
         for number, metres in enumerate(lengths)
     ]
     planted = {
-        "too_fast": [move(-1, 2500, 60)],
+        "too_fast": [move(-1, 2500, 60), move(-14, 60_000, 4000)],
         "long_absence": [move(-2, 800, 40_000, duration_seconds=None)],
-        "too_far": [move(-3, 60_000, 4000)],
+        "too_far": [move(-3, 60_000, 20_000)],
         "position_fault": [move(-4, 900, 360, end_lat=0.0, end_lng=0.0), move(-5, 900, 360, start_lat=49.05)],
-        "convoy": [move(-number, 900, 360, start_snapshot_id=-9, end_snapshot_id=-9) for number in range(6, 12)],
+        # A van that drops its bikes a few metres and seconds apart.
+        "convoy": [move(-number, 870 + 3 * number, 300 + 9 * number) for number in range(6, 12)],
+        "ordinary": [move(-12, 900, 1, distance_m=None, end_lat=None), move(-13, 5, 60)],
     }
     expected = {row["movement_id"]: finding for finding, rows in planted.items() for row in rows}
     movements = frame(spark, "bike_movement", rides + [row for rows in planted.values() for row in rows])

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 
 from velolake.functions import geodesy
+from velolake.functions.numbers import is_finite
+from velolake.functions.times import MINUTE
 from velolake.operators.frames import summarize
 from velolake.operators.joins import lookup, lookup_all, lookup_ends
 from velolake.operators.places import stations
@@ -12,46 +14,44 @@ from velolake.sources.scratch import materialize
 # Scores are robust standard deviations; this is the customary limit for an outlier.
 UNUSUAL_SCORE = 3.5
 
-_IS_RIDE = f"distance_m >= {MIN_DISTANCE_M}"
-_TYPICAL_RIDE_M = 1000
-_LAST_LENGTH_BAND_M = 8192
-_MIN_PEERS = 30
+_IS_RIDE = f"metres >= {MIN_DISTANCE_M}"
+# A group of peers is trusted as much as all rides together once it has this many.
+_PRIOR_RIDES = 30
 _MIN_SPREAD = 0.15
 _QUARTILES_PER_DEVIATION = 1.349
 # These many bikes moved together, or an end this far from the station that it names, are just unusual.
 _CONVOY_BIKES = 4
 _OFF_STATION_M = 500
 _IMPOSSIBLE_SCORE = 100
+_CONVOY_CELL_DEGREES = 0.002
+_CONVOY_CELL_S = 14 * MINUTE
+
+_ENDS = ("start", "end")
 
 
 def score_movements(movements: DataFrame, places: DataFrame, bikes: DataFrame) -> DataFrame:
     """Give every movement a `score`, the strongest of five signals, and that signal's name as `finding`.
 
-    too_fast, long_absence: its duration against rides of the same length and bike type.
+    too_fast, long_absence: its duration against what its distance takes bikes of its type.
     too_far: its distance against the rides of its city.
-    convoy: other bikes made the same move between the same two polls, as on a van.
+    convoy: other bikes made about the same move at about the same time, as on a van.
     position_fault: an end lies at (0, 0), off the globe, or far from the station that it names.
 
-    Medians and quartiles describe the ordinary, so the outliers sought do not distort the yardstick.
+    Medians and quartiles describe the ordinary, so the outliers sought do not distort the yardstick. A movement
+    of unknown distance is never too fast or too far; its absence is judged against rides of any length.
     """
     described = materialize(_described(movements, places, bikes))
-    move = ["start_snapshot_id", "end_snapshot_id", "route"]
-    convoys = summarize(described.where(_IS_RIDE), move, "count(*) AS moved_together").where("moved_together > 1")
-
-    yardsticks = [
-        _yardstick(described, "log_duration", "duration_peers"),
-        _yardstick(described, "log_distance", "distance_peers"),
-    ]
-    compared = lookup_all(described, [*yardsticks, (convoys, move)]).selectExpr(
-        "*",
-        "(log_duration - log_duration_median) / log_duration_spread AS slowness",
-        "(log_distance - log_distance_median) / log_distance_spread AS farness",
-    )
+    paced = described.selectExpr("*", f"log_duration - ln({_usual_seconds(described)} + {POLL_INTERVAL_S}) AS pace")
+    yardsticks = {"pace": "type_peers", "log_duration": "type_peers", "log_distance": "city_peers"}
+    sides = [(_yardstick(paced, value, peers), [peers]) for value, peers in yardsticks.items()]
+    compared = lookup_all(paced, [*sides, (_convoys(described), ["movement_id"])])
+
+    slowness, lateness, farness = (f"({value} - {value}_median) / {value}_spread" for value in yardsticks)
     off_station = f"{UNUSUAL_SCORE}D * log2(1 + off_station_m / {_OFF_STATION_M})"
     signals = {
-        "too_fast": "-slowness",
-        "long_absence": "slowness",
-        "too_far": "farness",
+        "too_fast": f"-{slowness}",
+        "long_absence": f"coalesce({slowness}, {lateness})",
+        "too_far": farness,
         "convoy": f"{UNUSUAL_SCORE}D * log({_CONVOY_BIKES}, moved_together)",
         "position_fault": f"if(is_impossible, {_IMPOSSIBLE_SCORE}, {off_station})",
     }
@@ -70,40 +70,69 @@ def score_movements(movements: DataFrame, places: DataFrame, bikes: DataFrame) -
 
 def _described(movements: DataFrame, places: DataFrame, bikes: DataFrame) -> DataFrame:
     sites = stations(places).selectExpr("place_uid", "city_uid", "lat AS site_lat", "lng AS site_lng")
-    ends = ("start", "end")
-    off_station = (geodesy.rough_m(f"{end}_lat", f"{end}_lng", f"{end}_site_lat", f"{end}_site_lng") for end in ends)
-    impossible = (f"({end}_lat = 0 AND {end}_lng = 0) OR abs({end}_lat) > 90 OR abs({end}_lng) > 180" for end in ends)
+    off_station = (geodesy.rough_m(f"{end}_lat", f"{end}_lng", f"{end}_site_lat", f"{end}_site_lng") for end in _ENDS)
+    impossible = (f"({end}_lat = 0 AND {end}_lng = 0) OR abs({end}_lat) > 90 OR abs({end}_lng) > 180" for end in _ENDS)
+    in_cells = [f"{end}_{axis} / {_CONVOY_CELL_DEGREES}D" for end in _ENDS for axis in ("lat", "lng")]
+    in_cells += [f"unix_seconds({end}_fetched_at) / {_CONVOY_CELL_S}" for end in _ENDS]
     # A missing distance or duration is taken from the positions or the times.
     measured = geodesy.rough_m("start_lat", "start_lng", "end_lat", "end_lng")
-    metres = f"greatest(coalesce(distance_m, {measured}, {_TYPICAL_RIDE_M}), {MIN_DISTANCE_M})"
     seconds = "greatest(coalesce(duration_seconds, unix_seconds(end_fetched_at) - unix_seconds(start_fetched_at)), 0)"
     typed = lookup(movements, bikes.select("bike_number", "bike_type_id"), ["bike_number"])
     return lookup_ends(typed, sites, costly=True).selectExpr(
         "movement_id",
         "bike_number",
-        "start_snapshot_id",
-        "end_snapshot_id",
         "end_fetched_at",
         "distance_m",
         "duration_seconds",
-        "xxhash64(start_lat, start_lng, end_lat, end_lng) AS route",
-        f"struct(floor(2 * log2(least({metres}, {_LAST_LENGTH_BAND_M}))) AS wide, bike_type_id) AS duration_peers",
-        "struct(true AS wide, coalesce(start_city_uid, end_city_uid) AS city_uid) AS distance_peers",
-        f"ln({metres}) AS log_distance",
-        f"ln({seconds} + {POLL_INTERVAL_S}) AS log_duration",
+        f"nanvl(coalesce(distance_m, {measured}), NULL) AS metres",
+        f"{seconds} AS seconds",
+        f"array({', '.join(in_cells)}) AS move",
+        "struct(bike_type_id) AS type_peers",
+        "struct(coalesce(start_city_uid, end_city_uid) AS city_uid) AS city_peers",
+        # Positions and poll times are only so exact, which matters less the longer the ride.
+        f"ln(metres + {MIN_DISTANCE_M}) AS log_distance",
+        f"ln(seconds + {POLL_INTERVAL_S}) AS log_duration",
         f"greatest({', '.join(off_station)}) AS off_station_m",
         f"{' OR '.join(impossible)} AS is_impossible",
     )
 
 
-def _yardstick(described: DataFrame, value: str, peers: str) -> tuple[DataFrame, list[str]]:
-    """The median and robust deviation of `value` among the rides of each peer group, and the column to join on.
+def _quartiles(value: str) -> str:
+    return f"percentile_approx(if({_IS_RIDE}, {value}, NULL), array(0.25, 0.5, 0.75), 1000)"
 
-    Where a group has too few rides, all rides that share the `wide` part of its key stand in.
-    """
-    quartiles = f"percentile_approx(if({_IS_RIDE}, {value}, NULL), array(0.25, 0.5, 0.75), 1000)"
-    close = summarize(described, [peers], f"if(count_if({_IS_RIDE}) >= {_MIN_PEERS}, {quartiles}, NULL) AS close")
-    wide = summarize(described, [f"{peers}.wide AS wide"], f"{quartiles} AS fallback")
-    both = close.selectExpr("*", f"{peers}.wide").join(wide, "wide").selectExpr(peers, "coalesce(close, fallback) AS q")
+
+def _usual_seconds(described: DataFrame) -> str:
+    """An expression for what `metres` take: the line through the medians of the shortest and the longest rides."""
+    low, _, high = described.selectExpr(_quartiles("metres")).first()[0] or (0, 0, 0)
+    quarters = (f"metres <= {low!r}D", f"metres >= {high!r}D")
+    within = (f"if({quarter}, {value}, NULL)" for value in ("metres", "seconds") for quarter in quarters)
+    medians = (f"{_quartiles(value)}[1]" for value in within)
+    near, far, short, long = (median or 0 for median in described.selectExpr(*medians).first())
+    slope = max(long - short, 0) / (far - near) if far > near else 0
+    return f"({max(short - slope * near, 0)!r}D + {slope!r}D * metres)"
+
+
+def _yardstick(rows: DataFrame, value: str, peers: str) -> DataFrame:
+    """The median and robust deviation of `value` among the rides of each peer group, shrunk towards those of all."""
+    groups = summarize(rows, [peers], f"count_if({_IS_RIDE}) AS rides", f"{_quartiles(value)} AS own")
+    groups = groups.withColumn("overall", rows.selectExpr(_quartiles(value)).scalar())
+    trust = f"rides / (rides + {_PRIOR_RIDES})"
+    blend = f"zip_with(coalesce(own, overall), overall, (near, wide) -> wide + (near - wide) * {trust})"
     spread = f"greatest((q[2] - q[0]) / {_QUARTILES_PER_DEVIATION}D, {_MIN_SPREAD}D)"
-    return both.selectExpr(peers, f"q[1] AS {value}_median", f"{spread} AS {value}_spread"), [peers]
+    blended = groups.selectExpr(peers, f"{blend} AS q")
+    return blended.selectExpr(peers, f"q[1] AS {value}_median", f"{spread} AS {value}_spread")
+
+
+def _convoys(described: DataFrame) -> DataFrame:
+    """The most bikes that share a cell of start and end places and times with each ride, where there are others.
+
+    There is one more shifted grid than a move has coordinates, so moves that lie within a seventh of a cell of
+    each other are together in at least one.
+    """
+    rides = described.where(f"{_IS_RIDE} AND forall(move, x -> {is_finite('x')})")
+    shifted = rides.selectExpr("movement_id", "bike_number", "move", "explode(sequence(0, size(move))) AS grid")
+    cells = shifted.selectExpr(
+        "movement_id", "bike_number", "xxhash64(grid, transform(move, x -> floor(x + grid / (size(move) + 1)))) AS cell"
+    )
+    busy = summarize(cells, ["cell"], "count(DISTINCT bike_number) AS bikes").where("bikes > 1")
+    return summarize(lookup(cells, busy, ["cell"], "inner"), ["movement_id"], "max(bikes) AS moved_together")
