@@ -1,7 +1,7 @@
 """Graph algorithms as repeated joins. Nodes have an `id`; edges go from `src` to `dst`, once per pair.
 
 Edges are read more than once, so callers store them first. Each pass is written to the shared scratch
-folder, which keeps lineage short: a lost executor costs one pass at most.
+folder, which keeps lineage short: a lost executor costs one pass at most. Only the result stays there.
 """
 
 from itertools import count
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from velolake.operators.frames import stack, summarize
 from velolake.operators.joins import lookup, lookup_all
-from velolake.sources.scratch import materialize
+from velolake.sources.scratch import materialize, materialized
 
 # A node's outgoing edges are split into slices of this many, so that no task gets a whole hub.
 SLICE_EDGES = 100_000
@@ -20,6 +20,7 @@ _RANK_MOMENTUM = 0.25
 _PATH_STEPS_PER_PASS = 4
 
 
+@materialized
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Each node's `score`, within a relative `tolerance`, for edges followed in proportion to their `weight`.
 
@@ -49,6 +50,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
         residual_before = residual
 
 
+@materialized
 def shortest_paths(nodes: DataFrame, edges: DataFrame, origins: DataFrame) -> DataFrame:
     """The least `cost` in positive edge weights from any origin, and the fewest `hops` at that cost.
 
@@ -66,6 +68,7 @@ def shortest_paths(nodes: DataFrame, edges: DataFrame, origins: DataFrame) -> Da
                 return best.drop("slices")
 
 
+@materialized
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add a `label` that nodes share exactly if they are connected, in either direction.
 
@@ -82,6 +85,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return _labelled(nodes, merges)
 
 
+@materialized
 def communities(nodes: DataFrame, edges: DataFrame, min_affinity: float = 0.1) -> DataFrame:
     """Add a `label` that groups nodes so that every group keeps at least half of its `weight` inside.
 
