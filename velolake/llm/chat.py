@@ -63,7 +63,8 @@ class Template:
         """What stands before and behind the text of a turn."""
         before, behind = F.concat(F.lit(self.other[0]), self.escape(role), F.lit(self.other[1])), F.lit(self.other[2])
         for name, (opening, closing) in self.roles.items():
-            before, behind = F.when(role == name, opening).otherwise(before), F.when(role == name, closing).otherwise(behind)
+            before = F.when(role == name, opening).otherwise(before)
+            behind = F.when(role == name, closing).otherwise(behind)
         return before, behind
 
     def turns(self, formatted: Column) -> Column:
@@ -163,7 +164,8 @@ def _render(messages: DataFrame, template: Template, is_whole: bool) -> DataFram
     turn = F.concat("before", "body", "behind")
     begin = F.when(F.col("opens"), template.begin).otherwise("")
     order = Window.partitionBy("conv_id", "part").orderBy(F.asc_nulls_last("seq"), "role", "text")
-    start = F.length(begin) + F.sum(F.length(turn)).over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.length(turn)
+    end = F.length(begin) + F.sum(F.length(turn)).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    start = end - F.length(turn)
     span = F.struct((F.col("start") + F.length("before")).alias("start"), F.length("body").cast("long").alias("length"))
     parts = turns.withColumn("start", start).groupBy("conv_id", "part", "opens")
     return parts.agg(

@@ -7,6 +7,7 @@ class's own level also has the strength parameter of Teh's hierarchical Pitman-Y
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 
 from velolake.llm.batches import as_bytes
 
@@ -71,7 +72,7 @@ class _Level:
     """Sorted n-grams of one length, with the share of probability that each keeps and each context passes on."""
 
     def __init__(
-        self, grams: np.ndarray, counts: np.ndarray, discount: float, strength: float = 0.0, share: np.ndarray | float = 1.0
+        self, grams: np.ndarray, counts: np.ndarray, discount: float, strength: float = 0.0, share: ArrayLike = 1.0
     ) -> None:
         self.grams, kept, counts = (each[counts > 0] for each in (grams, share * (counts - discount), counts))
         self._contexts, context, kinds = np.unique(self.grams >> 8, return_inverse=True, return_counts=True)

@@ -32,7 +32,8 @@ def train(docs: DataFrame, max_examples: int = 20_000, filters_per_width: int =
     Each example gives a few windows from across its text. Without any example the model knows no language.
     """
     labelled = docs.select("doc_id", "text", "lang").where("lang IS NOT NULL")
-    starts = f"transform(sequence(0, {_WINDOWS_PER_EXAMPLE - 1}), n -> 1 + int(n * length(text) / {_WINDOWS_PER_EXAMPLE}))"
+    spacing = f"length(text) / {_WINDOWS_PER_EXAMPLE}"
+    starts = f"transform(sequence(0, {_WINDOWS_PER_EXAMPLE - 1}), n -> 1 + int({spacing} * n))"
     excerpts = f"transform({starts}, start -> make_valid_utf8(substring(text, start, {WINDOW_BYTES}))) AS excerpts"
     chosen = bounded_sample(labelled, max_examples, "doc_id, text", strata="lang", keep=["string(lang)", excerpts])
     table = chosen.toArrow()

@@ -68,7 +68,7 @@ class SumOfSquares:
             yield from self.close()
 
     def best_level(self, size: int) -> int:
-        """The level, or 0 for a new window, at which an item adds least to the sum of squares; of equals, the fullest."""
+        """The level, 0 being a new window, at which an item adds least to the sum of squares; in a tie, the fullest."""
         with_room = self.counts[1 : self._capacity - size + 1]
         change = np.append(0, np.where(with_room > 0, 1 - 2 * with_room, np.inf))
         change[:-1] += 1 + 2 * self.counts[size:]

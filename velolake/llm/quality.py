@@ -65,10 +65,8 @@ def score(
     host's. Repeated rows are each scored and counted. Without labels of both kinds there is no evidence,
     and the priors decide. No documents give no rows.
     """
-    keys = {"host": f"string({host})", "path": f"string({path})"}
-    texts = docs.selectExpr(
-        "bigint(doc_id)", f"{ROW_KEY} AS row_key", *(f"{key} AS {name}" for name, key in keys.items()), f"{TEXT} AS text"
-    )
+    site = (f"string({host}) AS host", f"string({path}) AS path")
+    texts = docs.selectExpr("bigint(doc_id)", f"{ROW_KEY} AS row_key", *site, f"{TEXT} AS text")
     layout = f"doc_id long, row_key string, host string, path string, {' float, '.join(FEATURES)} float"
     described = materialize(map_batches(for_all_cores(texts), _describe, layout))
 

@@ -42,7 +42,7 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
 
 @materialized
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """For every row, its `fingerprint` (a signed bigint) and the least `doc_id` that it is linked to, as `component_id`.
+    """For every row, its `fingerprint` (a signed bigint) and as `component_id` the least `doc_id` linked to it.
 
     Rows are linked if their fingerprints differ in at most `max_distance` bits, directly or through others.
     `is_first` marks the row with that id, and any copy of that row; of several texts under the id, only one.

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from velolake.llm.batches import Batches, map_batches
 from velolake.operators.frames import summarize
-from velolake.sources.scratch import materialize, materialized, scratch_folder
+from velolake.sources.scratch import materialized, scratch_folder
 
 _TILE_QUERIES, _TILE_ROWS = 256, 4096
 _LOWEST, _HIGHEST = np.iinfo(np.int64).min, np.iinfo(np.int64).max

@@ -148,7 +148,7 @@ def read_records(file: BinaryIO, offset: int | None = None) -> Iterator[Record]:
         payload = block.read() if fields["WARC-Type"] == "response" else None
         if payload is not None and (len(payload), _digest(payload)) != (size, digest):
             raise ValueError("a payload does not match its digest")
-        page_id, refers_to = (int(fields[name]) if name in fields else None for name in ("Page-ID", "Refers-To-Page-ID"))
+        page_id, refers_to = (int(fields[key]) if key in fields else None for key in ("Page-ID", "Refers-To-Page-ID"))
         yield Record(page_id, fields["WARC-Target-URI"], fields["WARC-Type"], refers_to, size, digest, payload)
 
 
