@@ -1,9 +1,12 @@
 """The load as a whole: at once, repeated, and as a stream with restarts."""
 
+import logging
+
 import pytest
 
 from tests.feed_builders import bike, city, kerb, poll, raw_poll, sighting, station
-from tests.support import assert_same_rows, at, frame, values, write_tables
+from tests.support import assert_same_rows, at, frame, records, values, write_tables
+from velolake.functions.times import TimeRange
 from velolake.plans import dimensions, ingest, tracking
 from velolake.plans.feeds import flat
 from velolake.settings import LoadSettings
@@ -11,7 +14,7 @@ from velolake.sources.warehouse import Warehouse
 from velolake.streaming import collector
 
 WRITTEN = """snapshots city_status place_status bike_status rejected_polls snapshot_gaps bike_movement
-    countries cities places bikes vehicle_types bike_last_status feed_last_seen""".split()
+    countries cities places bikes vehicle_types bike_last_status feed_last_seen latest_polls load_events""".split()
 
 FIRST = poll(
     11, 60, city(1, station(5, 49.01, bike("b1", boardcomputer=7, bike_type=5), name="Market"), name="Old"), name="Old"
@@ -59,7 +62,8 @@ def loaded(spark, stored, tmp_path_factory):
 
 
 def test_report_counts_each_accepted_poll(loaded):
-    report = values(ingest.poll_report(loaded), "snapshot_id", "cities", "places", "bikes", "movements")
+    report = ingest.poll_report(loaded, loaded.read("live_polls"))
+    report = values(report, "snapshot_id", "cities", "places", "bikes", "movements")
     assert report == [(11, 1, 1, 1, 1), (13, 1, 1, 2, 1), (15, 1, 2, 1, 1), (16, 1, 0, 1, 0)]
 
 
@@ -103,19 +107,40 @@ def test_a_late_poll_moves_backwards_and_displaces_nothing(loaded):
     ]
 
 
+def test_every_poll_and_gap_is_accounted_for_and_logged(spark, stored, caplog):
+    warehouse = Warehouse.for_writing(spark, None, Warehouse(spark, stored))
+    with caplog.at_level(logging.INFO, "velolake"):
+        ingest.load_polls(warehouse, frame(spark, "live_polls", LANDED[:4]))
+    assert values(warehouse.read("load_events"), "snapshot_id", "level", "bikes", "reject_reason", "gap_seconds") == [
+        (11, "info", 1, None, None),
+        (12, "error", None, "bad_json", None),
+        (13, "info", 2, None, None),
+        (13, "warn", None, None, 240),
+    ]
+    assert caplog.messages == [
+        "Loaded 2 polls: 2 city rows, 2 station rows, 3 sightings, 2 movements",
+        "Rejected 1 polls; see rejected_polls",
+        "Found 1 feed gaps with 3 polls missing; the longest is 240 s in north",
+    ]
+
+
 def test_loading_again_changes_nothing(spark, stored, loaded):
-    assert_same_rows(ingest.ingest_polls(spark, stored, loaded.root), ingest.poll_report(loaded))
-    assert Warehouse(spark, loaded.root).version == loaded.version
+    files = [sorted(loaded.read(table).inputFiles()) for table in WRITTEN]
+    before = records(ingest.poll_report(loaded, loaded.read("live_polls")))
+    assert_same_rows(ingest.ingest_polls(spark, stored, loaded.root), before)
+    assert [sorted(loaded.read(table).inputFiles()) for table in WRITTEN] == files
 
 
 def test_a_newer_poll_is_loaded_without_reading_history(spark, stored, tmp_path, monkeypatch):
     warehouse = Warehouse.for_writing(spark, str(tmp_path), Warehouse(spark, stored))
     ingest.load_polls(warehouse, frame(spark, "live_polls", [FIRST]))
-    read, tables = warehouse.read, set()
-    monkeypatch.setattr(warehouse, "read", lambda name, *args: tables.add(name) or read(name, *args))
+    read, tables, types = warehouse.read, {}, warehouse.read("vehicle_types").inputFiles()
+    monkeypatch.setattr(warehouse, "read", lambda name, *args: tables.update({name: args}) or read(name, *args))
     # Its id is lower than the first poll's, as when files are picked up out of order.
     ingest.load_polls(warehouse, frame(spark, "live_polls", [poll(10, 120, city(1, kerb(49.5, bike("b1"))))]))
-    assert tables.isdisjoint({"snapshots", "city_status", "place_status", "bike_status", "bike_movement"})
+    assert tables.keys().isdisjoint({"snapshots", "city_status", "place_status", "bike_status"})
+    assert tables["bike_movement"] == (TimeRange(at(120), at(120)),)
+    assert read("vehicle_types").inputFiles() == types
     assert values(read("bike_movement"), "start_snapshot_id", "end_snapshot_id") == [(1, 11), (11, 10)]
 
 
@@ -141,7 +166,7 @@ def test_the_stream_writes_the_same_tables(spark, stored, loaded, tmp_path):
     ],
 )
 def test_single_table_jobs_agree_with_the_load_and_can_be_repeated(spark, stored, loaded, tmp_path, job, table):
-    assert_same_rows(job(spark, stored, str(tmp_path)), job(spark, stored, str(tmp_path)))
+    assert_same_rows(records(job(spark, stored, str(tmp_path))), job(spark, stored, str(tmp_path)))
     assert_same_rows(Warehouse(spark, str(tmp_path)).read(table), loaded.read(table))
 
 

@@ -12,17 +12,18 @@ from velolake.sources.warehouse import Warehouse
 def test_cleanup_keeps_a_backup_and_can_be_repeated(spark, small_data_dir, tmp_path):
     output = str(tmp_path)
     assert all(values(maintenance.cleanup_dry_run(spark, small_data_dir))[0])
-    first = maintenance.history_cleanup(spark, small_data_dir, output)
+    original = Warehouse(spark, small_data_dir)
+    Warehouse.for_writing(spark, output, original).commit(replace={"places": original.read("places")})
+    first = values(maintenance.history_cleanup(spark, small_data_dir, output), "table_name", "rows_after")
     assert values(maintenance.cleanup_verify(spark, output)) == [(0, 0, 0, 0, 0)]
     assert_same_rows(
         Warehouse(spark, output).read("bike_status"), maintenance.detach_sighting_places(spark, small_data_dir)
     )
-    assert_same_rows(
-        Warehouse(spark, output, version=1).read("places"), Warehouse(spark, small_data_dir).read("places")
-    )
+    (backup,) = tmp_path.glob("_replaced/*/places")
+    assert_same_rows(spark.read.parquet(str(backup)), original.read("places"))
 
     again = maintenance.history_cleanup(spark, output, output)
-    assert values(again) == [(table, rows, rows, 0, 0) for table, rows in values(first, "table_name", "rows_after")]
+    assert values(again) == [(table, rows, rows, 0, 0) for table, rows in first]
 
 
 def test_cleanup_fails_if_a_table_still_names_a_pseudo_station(spark, small_data_dir, monkeypatch):
@@ -66,13 +67,14 @@ def test_files_of_old_and_new_layouts_are_one_table(spark, tmp_path):
 
 def test_writing_a_month_again_replaces_just_that_month(spark, small_data_dir, tmp_path):
     def files(month):
-        return {file for file in tmp_path.glob(f"bike_status/month={month}/*/*.parquet")}
+        return {file for file in tmp_path.glob(f"bike_status/month={month}/*.parquet")}
 
     maintenance.monthly_partitioned_write(spark, small_data_dir, str(tmp_path))
     may, june = files(202505), files(202506)
     mid_june = datetime(2025, 6, 15, tzinfo=UTC)
     report = maintenance.monthly_partitioned_write(spark, small_data_dir, str(tmp_path), TimeRange(mid_june, mid_june))
     assert set(values(report, "month_key")) == {"202506"}
-    assert files(202505) == may and files(202506) > june
+    assert files(202505) == may and files(202506).isdisjoint(june)
     for table in maintenance.MONTHLY_TABLES:
-        assert_same_rows(Warehouse(spark, str(tmp_path)).read(table), Warehouse(spark, small_data_dir).read(table))
+        plain = spark.read.parquet(f"{tmp_path}/{table}").drop("month")
+        assert_same_rows(plain, Warehouse(spark, small_data_dir).read(table))

@@ -1,6 +1,6 @@
 import json
 
-from tests.support import assert_same_rows, at, values, write_tables
+from tests.support import assert_same_rows, at, records, values, write_tables
 from velolake.plans.dimensions import refresh_vehicle_types, refresh_zones
 from velolake.sources.warehouse import Warehouse
 
@@ -57,7 +57,7 @@ def test_the_last_zone_wins_across_loads_and_bad_documents_are_reported(spark, t
     ]
     late = [document(4, "zone-service", zones({"id": 1, "properties": {"name": "late"}}), seconds=-60), *landed[2:]]
     first = refresh_zones(spark, write_tables(tmp_path / "a", meta_feeds=landed), output)
-    assert_same_rows(refresh_zones(spark, write_tables(tmp_path / "b", meta_feeds=late), output), first)
+    assert_same_rows(records(first), refresh_zones(spark, write_tables(tmp_path / "b", meta_feeds=late), output))
 
     warehouse = Warehouse(spark, output)
     (winner,) = warehouse.read("zones").where("zone_id = '1'").collect()

@@ -5,7 +5,7 @@ from tests.feed_builders import sighting
 from tests.support import at, frame, values, write_tables
 from velolake.functions.times import TimeRange
 from velolake.operators import merges, movements
-from velolake.plans import state, tracking, trip_reports
+from velolake.plans import tracking, trip_reports
 from velolake.settings import LoadSettings
 from velolake.sources.warehouse import Warehouse
 
@@ -75,12 +75,18 @@ def test_any_split_into_loads_gives_the_pairs_of_one_by_one_arrival(spark, tmp_p
             status[row["bike_number"]] = row
 
     warehouse = Warehouse.for_writing(spark, str(tmp_path))
-    stations = movements.known_stations(frame(spark, "places", PLACES))
     for load in (rows[:50], rows[50:121], rows[20:121], rows[100:]):
-        tracking.track_sightings(warehouse, state.last_status(warehouse), frame(spark, "bike_status", load), stations)
+        tracking.track_sightings(warehouse, frame(spark, "bike_status", load), frame(spark, "places", PLACES))
     assert values(warehouse.read("bike_movement"), *movements.MOVEMENT_KEY) == sorted(expected)
 
 
+def test_an_unseen_lower_id_is_paired(spark, tmp_path):
+    warehouse = Warehouse.for_writing(spark, str(tmp_path))
+    for row in (sighting(10, 0, 49.0), sighting(9, 60, 49.1)):
+        tracking.track_sightings(warehouse, frame(spark, "bike_status", [row]), frame(spark, "places", PLACES))
+    assert values(warehouse.read("bike_movement"), "start_snapshot_id", "end_snapshot_id") == [(10, 9)]
+
+
 def test_backfill_adds_only_what_is_missing(spark, tmp_path, caplog):
     stored = (1, "b1", 0, 1, at(0), at(60))
     data = write_tables(

@@ -7,7 +7,7 @@ import pytest
 
 from velolake.functions.times import TimeRange
 from velolake.jobs import all_jobs
-from velolake.operators import movements
+from velolake.operators import metrics, movements
 from velolake.sources import polls
 from velolake.sources.warehouse import Warehouse
 
@@ -35,6 +35,11 @@ def test_flattening_parses_in_one_step_and_shuffles_nothing(spark, small_data_di
     assert sum("from_json" in line for line in text.splitlines()) == 1
 
 
+def test_rates_shuffle_the_samples_once(spark, small_data_dir):
+    samples = Warehouse(spark, small_data_dir).read("metric_samples")
+    assert count("Exchange", plan(metrics.rates(samples, metrics.COUNTERS, metrics.TREND_WINDOW_S))) == 1
+
+
 def test_last_status_is_reduced_before_the_shuffle(spark, small_data_dir):
     assert re.search(r"WindowGroupLimit\n.*\n.*Partial", plan(JOBS["current_bike_positions"](spark, small_data_dir)))
 

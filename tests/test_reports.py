@@ -46,7 +46,8 @@ def test_snapshots_that_share_the_latest_time_count_together(spark):
     ]
     sightings = frame(spark, "bike_status", [*rows, sighting(9, 90, 49, state="")])
     assert values(fleet.bike_states(sightings, snapshots)) == [("*", "", 1), ("north", "unknown", 2)]
-    status = fleet.status_by_domain(snapshots, sightings, frame(spark, "city_status", []))
+    latest = fleet.latest_polls(fleet.polls_in({"bike_status": sightings}, snapshots))
+    status = fleet.status_by_domain(snapshots, latest, sightings, frame(spark, "city_status", []))
     assert values(status) == [("north", 1, 0, 0, 1, 2), ("south", 0, 0, 0, 0, 0)]
 
 
@@ -60,8 +61,9 @@ def test_headline_reports_have_their_row_even_without_data(spark, tmp_path):
 
 def test_activity_on_local_clocks(spark):
     sightings = frame(spark, "bike_status", [sighting(1, 0, 49), sighting(2, 60, 49)])
-    assert values(fleet.activity(sightings, by_weekday=True)) == [(2, 6, 1)]
-    assert values(fleet.activity(sightings, by_weekday=True, time_zone="America/Los_Angeles")) == [(1, 23, 1)]
+    assert values(fleet.activity(fleet.weekly_presence(sightings), by_weekday=True)) == [(2, 6, 1)]
+    local = fleet.weekly_presence(sightings, "America/Los_Angeles")
+    assert values(fleet.activity(local, by_weekday=True)) == [(1, 23, 1)]
 
 
 def test_histogram_edges(spark):

@@ -1,12 +1,16 @@
 """Stops, failures and late rows. The final results on whole tables are compared with SQL elsewhere."""
 
+import json
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.feed_builders import sighting
-from tests.support import at, values, write_tables
+from tests.feed_builders import bike, city, kerb, poll, sighting
+from tests.support import assert_same_rows, at, duckdb_over, records, values, write_tables
+from velolake import sql_forms
+from velolake.jobs import all_jobs
+from velolake.sources.files import OwnFolder
 from velolake.sources.warehouse import Warehouse
 from velolake.streaming import collector, log_shipping, rollups
 from velolake.streaming.runner import read_inbox
@@ -92,19 +96,70 @@ def test_hotspots_survive_a_crash_and_count_late_rows(spark, tmp_path, places_di
         (1, at(40 * DAY), "Market", 1, 1, True),
         (2, at(40 * DAY), None, 1, 1, False),
     ]
-    untouched, updated = (list(tmp_path.glob(f"out/hourly_hotspots/day={day}/*")) for day in (20250713, 20250603))
-    assert len(untouched) < len(updated)
 
 
-def test_lateness_bounds_the_state(spark, tmp_path):
-    job = Job(spark, tmp_path, partial(rollups.start_active_bikes, lateness="1 day"), "bike_status")
+def test_a_late_sighting_rewrites_only_its_day_and_needs_no_stream_state(spark, tmp_path):
+    job = Job(spark, tmp_path, rollups.start_active_bikes, "bike_status")
     job.run(sighting(1, 0, 49), sighting(2, 3 * DAY, 49))
-    job.land(sighting(3, 0, 49, bike_number="too late"), sighting(4, 3 * DAY, 49, bike_number="in time"))
+    newer_day = sorted(tmp_path.glob("out/*/day=20250606/*"))
+    job.land(sighting(3, 1, 49), sighting(3, 1, 49, bike_number="late"))
     query = job.start()
     query.awaitTermination()
     assert job.result("active_bike_windows", "bikes") == [1, 1, 1, 2, 2, 2]
-    # Three windows are left, each with its total and two bikes.
-    assert [operator.numRowsTotal for operator in query.lastProgress.stateOperators] == [9]
+    assert sorted(tmp_path.glob("out/*/day=20250606/*")) == newer_day and not query.lastProgress.stateOperators
+
+
+def test_lateness_bounds_the_state(spark, tmp_path):
+    job = Job(spark, tmp_path, partial(rollups.start_trip_rollup, lateness="1 day"), "bike_movement")
+    trips = [{"end_fetched_at": at(0)}, {"end_fetched_at": at(3 * DAY)}]
+    job.run(*trips)
+    job.land(*trips)
+    query = job.start()
+    query.awaitTermination()
+    assert job.result("hourly_trips", "trips") == [1, 2]
+    assert [operator.numRowsTotal for operator in query.lastProgress.stateOperators] == [1]
+
+
+def test_side_feeds_reach_the_tables_of_the_polls_in_any_order(spark, tmp_path):
+    def document(fetch_id, source, content):
+        return (fetch_id, 1, "north", source, 1, "made-up/types", at(fetch_id), json.dumps(content))
+
+    def run(*polls, documents, **switches):
+        job.land(*polls)
+        write_tables(tmp_path / "documents" / str(job.deliveries), meta_feeds=documents)
+        job.start(**switches).awaitTermination()
+
+    def start(polls, output, **switches):
+        documents = read_inbox(spark, f"{tmp_path}/documents", "meta_feeds")
+        return collector.start_all_feeds(polls, documents, output, **switches)
+
+    job, point = Job(spark, tmp_path, start, "live_polls"), {"type": "Point", "coordinates": [8, 49]}
+    feed = document(2, "gbfs-feed", {"data": {"vehicle_types": [{"vehicle_type_id": 5, "name": "Cargo"}]}})
+    index = document(1, "gbfs-index", {"data": {"en": {"feeds": [{"name": "vehicle_types", "url": "made-up/types"}]}}})
+    zone, ignored = (document(n, "flexzone", {"features": [{"id": f"z{n}", "geometry": point}]}) for n in (3, 5))
+    run(documents=[feed, zone, document(4, "zone-service", "made-up outage page")])
+    listed = poll(1, 0, city(1, kerb(49, bike("b1", bike_type=5), bike("b2", bike_type=6))))
+    run(listed, documents=[index, ignored], zones=False)
+    assert job.result("vehicle_types", "vehicle_type_id", "name") == [("5", "Cargo"), ("6", None)]
+    assert (job.result("zones", "zone_id"), job.result("skipped_documents", "fetch_id")) == (["z3"], [4])
+
+
+@pytest.mark.parametrize("name", [name for name in all_jobs() if name.startswith("stream_")])
+def test_a_stopped_replay_goes_on_and_then_changes_nothing(spark, small_data_dir, tmp_path, monkeypatch, name):
+    replay = partial(all_jobs()[name], spark, small_data_dir, str(tmp_path))
+    hand_over, budget = OwnFolder.hand_over, iter([1])
+
+    def stopping(folder, destination):
+        if not next(budget, None):
+            raise OSError("made-up failure")
+        hand_over(folder, destination)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(OwnFolder, "hand_over", stopping)
+        replay()
+    expected = records(duckdb_over(small_data_dir).sql(sql_forms.statement(name)))
+    for _ in range(2):
+        assert_same_rows(replay(), expected)
 
 
 def test_a_continuous_job_picks_up_new_files(spark, tmp_path):

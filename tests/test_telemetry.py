@@ -2,8 +2,10 @@ import json
 
 import pytest
 
-from tests.support import at, frame, values
+from tests.support import assert_same_rows, at, frame, values, write_tables
+from velolake.functions.times import TimeRange
 from velolake.operators import collector_logs, metrics
+from velolake.plans import telemetry
 
 
 def series(points, metric=metrics.ITERATIONS, **labels):
@@ -29,8 +31,8 @@ def log(spark, *contents):
         pytest.param([(-45, 1), (-30, 11), (-15, 21), (-1, float("nan"))], 20 * 46.5 / 30, id="never back past zero"),
     ],
 )
-def test_rate_across_the_hour(spark, points, per_minute):
-    rates = metrics.per_minute_rates(frame(spark, "metric_samples", series(points)))
+def test_rate_across_the_hour(spark, tmp_path, points, per_minute):
+    rates = telemetry.counter_rates(spark, write_tables(tmp_path, metric_samples=series(points)))
     assert values(rates, "eval_time", "per_minute") == [(at(0), pytest.approx(per_minute))]
 
 
@@ -46,10 +48,19 @@ def test_histogram_quantiles(spark, growth, quantiles):
     samples = [
         row for le, count in growth.items() for row in series([(-300, 0), (0, count)], metrics.DURATION_BUCKETS, le=le)
     ]
-    result = metrics.duration_quantiles(frame(spark, "metric_samples", samples))
+    rates = metrics.rates(frame(spark, "metric_samples", samples), metrics.COUNTERS, metrics.TREND_WINDOW_S)
+    result = metrics.duration_quantiles(rates)
     assert values(result, "p50", "p95", "p99") == [pytest.approx(quantiles)]
 
 
+@pytest.mark.parametrize("report", [telemetry.counter_rates, telemetry.failure_ratio, telemetry.duration_quantiles])
+def test_a_range_gives_the_same_rows_as_the_whole_chart(spark, small_data_dir, report):
+    whole = report(spark, small_data_dir)
+    times = sorted(set(values(whole, "eval_time")))
+    during = TimeRange(times[len(times) // 3], times[len(times) // 2])
+    assert_same_rows(report(spark, small_data_dir, during), whole.where(during.holds("eval_time")))
+
+
 def test_search_looks_at_the_whole_content(spark):
     lines = log(
         spark,

@@ -7,8 +7,10 @@ from pyspark.errors import PySparkException
 
 from tests.support import frame, values, write_tables
 from velolake.functions.times import TimeRange
+from velolake.plans.maintenance import compact
 from velolake.session import concurrently
 from velolake.sources import scratch
+from velolake.sources.files import Files
 from velolake.sources.warehouse import Warehouse
 
 MAY_END = datetime(2025, 5, 31, 23, 59, 59, 999999, UTC)
@@ -29,34 +31,36 @@ def warehouse(spark, tmp_path):
     return Warehouse.for_writing(spark, str(tmp_path / "own"), Warehouse(spark, base))
 
 
-def test_appends_lie_on_top_of_the_base(spark, warehouse, tmp_path):
+def plain_ids(warehouse):
+    return values(warehouse.spark.read.parquet(f"{warehouse.root}/snapshots"), "snapshot_id")
+
+
+def test_appends_bring_the_old_rows_along_and_leave_the_origin_alone(spark, warehouse, tmp_path):
     warehouse.commit(append=snapshots(spark, (3, JUNE)))
-    load = warehouse.commit(append=snapshots(spark, (4, MAY_END)))
-    assert ids(Warehouse(spark, warehouse.root)) == [1, 2, 3, 4]
-    assert ids(warehouse, first_load=1) == [3, 4]
-    assert ids(warehouse, first_load=load) == [4]
+    warehouse.commit(append=snapshots(spark, (4, MAY_END)))
+    assert ids(Warehouse(spark, warehouse.root)) == plain_ids(warehouse) == [1, 2, 3, 4]
     assert ids(Warehouse(spark, str(tmp_path / "base"))) == [1, 2]
 
 
-def test_a_table_can_be_replaced_from_itself_and_the_old_version_stays(spark, warehouse):
-    before = warehouse.version
-    for _ in range(2):
-        warehouse.commit(replace={"cities": warehouse.read("cities").selectExpr("city_uid + 1 AS city_uid")})
-    assert values(warehouse.read("cities"), "city_uid") == [12]
-    assert values(Warehouse(spark, warehouse.root, before).read("cities"), "city_uid") == [10]
-    assert warehouse.superseded_folders() == [f"{warehouse.root}/cities/load=2"]
+def test_a_table_can_be_replaced_from_itself_and_another_jobs_version_is_kept(spark, warehouse, tmp_path):
+    for writer in (warehouse, warehouse, Warehouse.for_writing(spark, warehouse.root)):
+        writer.commit(replace={"cities": writer.read("cities").selectExpr("city_uid + 1 AS city_uid")})
+    assert values(spark.read.parquet(f"{warehouse.root}/cities"), "city_uid") == [13]
+    (backup,) = tmp_path.glob("own/_replaced/*/cities")
+    assert values(spark.read.parquet(str(backup)), "city_uid") == [12]
+    assert not list(tmp_path.glob("own/_staging/*"))
 
 
 def test_replacing_a_month_leaves_the_others(spark, warehouse):
+    warehouse.commit(replace_periods=snapshots(spark, (7, JUNE)))
     warehouse.commit(append=snapshots(spark, (3, MAY_END), (4, JUNE)))
     warehouse.commit(replace_periods=snapshots(spark, (5, JUNE)))
     warehouse.commit(append=snapshots(spark, (6, JUNE)))
-    assert ids(warehouse) == [1, 3, 5, 6]
-    assert warehouse.superseded_folders() == [f"{warehouse.root}/snapshots/month=202506/load=2"]
+    assert ids(warehouse) == plain_ids(warehouse) == [1, 3, 5, 6]
 
 
 def test_a_time_range_opens_only_its_months(warehouse):
-    warehouse.take_over("snapshots")
+    warehouse.commit(replace={"snapshots": warehouse.read("snapshots")})
     june = warehouse.read("snapshots", TimeRange(start=JUNE))
     assert values(june, "snapshot_id") == [2]
     assert all("month=202506" in file for file in june.inputFiles())
@@ -65,6 +69,14 @@ def test_a_time_range_opens_only_its_months(warehouse):
     assert ids(warehouse, during=TimeRange(end=datetime(2020, 1, 1))) == []
 
 
+def test_after_many_loads_and_a_compaction_a_read_lists_one_file(spark, warehouse):
+    for snapshot_id in range(3, 53):
+        warehouse.commit(append=snapshots(spark, (snapshot_id, JUNE)))
+    compact(spark, warehouse.root, TimeRange(JUNE, JUNE))
+    assert len(warehouse.read("snapshots", TimeRange(start=JUNE)).inputFiles()) == 1
+    assert plain_ids(warehouse) == list(range(1, 53))
+
+
 def test_a_failed_commit_shows_nothing_then_or_later(spark, warehouse):
     failing = spark.range(1).selectExpr("bigint(raise_error('made-up failure')) AS city_uid")
     with pytest.raises(PySparkException):
@@ -76,11 +88,23 @@ def test_a_failed_commit_shows_nothing_then_or_later(spark, warehouse):
     assert values(reopened.read("cities"), "city_uid") == [10]
 
 
-def test_a_writer_that_missed_a_commit_is_refused(spark, warehouse):
-    Warehouse.for_writing(spark, warehouse.root).commit(append=snapshots(spark, (3, JUNE)))
-    with pytest.raises(FileExistsError):
-        warehouse.commit(append=snapshots(spark, (4, JUNE)))
-    assert ids(Warehouse(spark, warehouse.root)) == [1, 2, 3]
+@pytest.mark.parametrize("moves_done", range(5))
+def test_a_writer_that_stopped_while_moving_is_finished_by_the_next(spark, warehouse, monkeypatch, moves_done):
+    warehouse.commit(replace={"cities": warehouse.read("cities")})
+    move, budget = Files.move, iter(range(moves_done))
+
+    def stopping(files, source, destination):
+        if not source.endswith(".draft") and next(budget, None) is None:
+            raise OSError("made-up failure")
+        move(files, source, destination)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Files, "move", stopping)
+        warehouse.commit(snapshots(spark, (3, JUNE)), {"cities": frame(spark, "cities", [(11,)])}, receipt="once")
+    for _ in range(2):
+        reopened = Warehouse.for_writing(spark, warehouse.root)
+        assert (ids(reopened), values(reopened.read("cities"), "city_uid")) == ([1, 2, 3], [11])
+        assert reopened.has_receipt("once")
 
 
 def test_columns_of_the_wrong_type_are_refused(spark, warehouse):
@@ -108,6 +132,18 @@ def test_scratch_rows_live_in_the_shared_folder_until_their_scope_ends(spark):
     assert not file.parent.exists()
 
 
+def test_a_materialized_operator_keeps_only_its_result(spark):
+    steps = []
+
+    @scratch.materialized
+    def doubled(rows):
+        steps.append(scratch.materialize(rows))
+        return steps[0].selectExpr("2 * id AS id")
+
+    assert values(doubled(spark.range(2)), "id") == [0, 2]
+    assert not Path(steps[0].inputFiles()[0].removeprefix("file:")).exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -12,15 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from velolake.functions.times import TimeRange
 from velolake.jobs import all_jobs
 from velolake.plans.continuity import overall_health
+from velolake.plans.maintenance import compact
 from velolake.session import build_session
 from velolake.settings import POLL_INTERVAL_S, LoadSettings
-from velolake.sources.warehouse import Warehouse
 from velolake.streaming import collector, log_shipping, rollups
 from velolake.streaming.runner import read_inbox
 
-# The continuous jobs, and the table whose rows each one expects in its inbox.
+# The continuous jobs, and the table whose rows each one expects in its inbox, or in each of two.
 STREAMS = {
     "ingest": (collector.start_ingest, "live_polls"),
+    "all_feeds": (collector.start_all_feeds, "live_polls", "meta_feeds"),
     "movements": (collector.start_movements, "bike_status"),
     "gaps": (collector.start_gaps, "snapshots"),
     "trip_rollup": (rollups.start_trip_rollup, "bike_movement"),
@@ -30,6 +31,7 @@ STREAMS = {
 }
 
 _TIME = {"type": datetime.fromisoformat, "metavar": "TIME"}
+_SWITCH = {"action": argparse.BooleanOptionalAction, "default": True}
 _OPTIONS = {
     "output": {"help": "the warehouse to write to; the data folder itself unless named"},
     "as_of": {**_TIME, "help": "the instant to report on; now unless named"},
@@ -39,11 +41,9 @@ _OPTIONS = {
     "poll_interval_s": {"type": int, "default": POLL_INTERVAL_S, "help": "seconds between polls"},
     "min_distance_m": {"type": float, "help": "the shortest shift that counts"},
     "min_absence_s": {"type": int, "help": "seconds off the feed after which a bike is missing"},
-    "store_raw_json": {
-        "action": argparse.BooleanOptionalAction,
-        "default": True,
-        "help": "archive each poll's payload",
-    },
+    "store_raw_json": {**_SWITCH, "help": "archive each poll's payload"},
+    "zones": {**_SWITCH, "help": "load the zone documents"},
+    "vehicle_types": {**_SWITCH, "help": "load the vehicle-type descriptions"},
     "time_zone": {"help": "the zone whose clock hours to use instead of UTC"},
     "text": {"default": "", "help": "the text to search for; every line unless named"},
     "every_s": {"type": float, "help": "keep running, with this many seconds between batches"},
@@ -76,14 +76,14 @@ def _run_health(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _run_stream(spark: SparkSession, args: argparse.Namespace) -> int:
-    rows = read_inbox(spark, args.inbox, args.table, args.max_files, args.inbox_format)
-    args.function(rows, **_arguments(args)).awaitTermination()
+    inboxes = zip(args.inbox, args.tables)
+    streams = [read_inbox(spark, inbox, table, args.max_files, args.inbox_format) for inbox, table in inboxes]
+    args.function(*streams, **_arguments(args)).awaitTermination()
     return 0
 
 
-def _list_superseded(spark: SparkSession, args: argparse.Namespace) -> int:
-    for folder in Warehouse(spark, args.data_dir, args.keep_version).superseded_folders():
-        print(folder)
+def _run_compaction(spark: SparkSession, args: argparse.Namespace) -> int:
+    compact(spark, **_arguments(args))
     return 0
 
 
@@ -91,7 +91,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("velolake", description="Times are ISO 8601, and UTC unless they name an offset.")
     commands = parser.add_subparsers(required=True, metavar="job")
 
-    def command(name: str, function: Callable, run: Callable, **defaults: str) -> argparse.ArgumentParser:
+    def command(name: str, function: Callable, run: Callable, **defaults: object) -> argparse.ArgumentParser:
         """A command with an option for each of the function's parameters."""
         about = inspect.getdoc(function)
         options = commands.add_parser(name, help=about.splitlines()[0], description=about)
@@ -104,11 +104,11 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     command("health", overall_health, _run_health)
-    options = command("superseded", Warehouse.superseded_folders, _list_superseded)
-    options.add_argument("--keep-version", type=int, help="the oldest version still needed; the newest unless named")
-    for name, (start, table) in STREAMS.items():
-        options = command(f"follow_{name}", start, _run_stream, table=table)
-        options.add_argument("--inbox", required=True, help=f"the folder in which files of {table} rows land")
+    command("compact", compact, _run_compaction)
+    for name, (start, *tables) in STREAMS.items():
+        options = command(f"follow_{name}", start, _run_stream, tables=tables)
+        about = "the folder in which each table's files land"
+        options.add_argument("--inbox", required=True, nargs=len(tables), metavar=tuple(tables), help=about)
         options.add_argument("--inbox-format", choices=("parquet", "json"), default="parquet")
         options.add_argument("--max-files", type=int, help="the most files to take into one batch")
     for name, job in all_jobs().items():

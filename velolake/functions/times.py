@@ -105,6 +105,10 @@ class TimeRange:
     def from_micros(cls, start: int, end: int) -> "TimeRange":
         return cls(_EPOCH + timedelta(microseconds=start), _EPOCH + timedelta(microseconds=end))
 
+    def with_lead(self, seconds: int) -> "TimeRange":
+        """The range from `seconds` earlier on."""
+        return TimeRange(self.start and as_utc(self.start) - timedelta(seconds=seconds), self.end)
+
     def whole_months(self) -> "TimeRange":
         """The range widened to the first and the last instant of the UTC months that it touches."""
 
@@ -129,3 +133,4 @@ class TimeRange:
 
 
 ALL_TIME = TimeRange()
+NO_TIME = TimeRange.from_micros(1, 0)

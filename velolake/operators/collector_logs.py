@@ -40,15 +40,17 @@ def events(lines: DataFrame) -> DataFrame:
     )
 
 
-def search(lines: DataFrame, text: str | None = None) -> DataFrame:
-    """The lines whose content contains `text` anywhere, or all lines, in short form."""
-    if text:
-        contents = with_content(may_mention(lines, text)).where(F.col("content").contains(text))
-    else:
-        contents = with_content(lines)
+def short_forms(lines: DataFrame, text: str | None = None) -> DataFrame:
+    """Each line once, in short form. It `is_match` if its content contains `text` anywhere, or if there is no text."""
     fields = ", ".join(f"coalesce(record.{name}, '')" for name in EVENT_FIELDS)
+    contents = with_content(lines).withColumn("is_match", F.col("content").contains(text) if text else F.lit(True))
     records = with_record(contents, *EVENT_FIELDS)
-    return records.selectExpr(*LINE_KEY, f"concat_ws(' ', {fields}) AS formatted").distinct()
+    return records.selectExpr(*LINE_KEY, f"concat_ws(' ', {fields}) AS formatted", "is_match").distinct()
+
+
+def search(lines: DataFrame, text: str | None = None) -> DataFrame:
+    """The `short_forms` that match. Lines that cannot are dropped before they are parsed."""
+    return short_forms(may_mention(lines, text) if text else lines, text).where("is_match").drop("is_match")
 
 
 def standard_audit(lines: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from velolake.operators.joins import lookup, lookup_all, lookup_ends
+
 ALL_DOMAINS = "*"
 
 
@@ -10,6 +12,28 @@ def with_domain(per_poll: DataFrame, snapshots: DataFrame, how: str = "inner") -
     return per_poll.join(snapshots.select("snapshot_id", "domain"), "snapshot_id", how)
 
 
+def attribute_movements(
+    movements: DataFrame, snapshots: DataFrame, last_status: DataFrame, places: DataFrame, cities: DataFrame
+) -> DataFrame:
+    """Add the `domain` of each movement, and whether it ends `at_station`.
+
+    Old movements have outlived their snapshots. They belong where their bike was last seen, or else to the city of
+    their end or start.
+    """
+    polls = snapshots.select("snapshot_id", "domain")
+    homes = lookup(last_status.select("bike_number", "snapshot_id"), polls, ["snapshot_id"], "inner", costly=True)
+    sites = lookup(places.select("place_uid", "city_uid", "spot"), cities.select("city_uid", "domain"), ["city_uid"])
+    clues = [
+        (polls.toDF("end_snapshot_id", "poll_domain"), ["end_snapshot_id"]),
+        (homes.selectExpr("bike_number", "domain AS bike_domain"), ["bike_number"]),
+    ]
+    return lookup_ends(lookup_all(movements, clues), sites.drop("city_uid"), costly=True).selectExpr(
+        *movements.columns,
+        "coalesce(poll_domain, bike_domain, end_domain, start_domain) AS domain",
+        "coalesce(end_spot, false) AS at_station",
+    )
+
+
 def also_overall(rows: DataFrame) -> DataFrame:
     """Each row under its own domain, if it has one, and again under the domain that stands for all."""
     domains = f"array_distinct(array_compact(array(domain, '{ALL_DOMAINS}')))"

@@ -1,5 +1,6 @@
 """The state of the fleet: what is available, booked, in use or out of service, and where it stands."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -23,13 +24,13 @@ from velolake.operators.gaps import last_seen
 from velolake.operators.joins import lookup
 from velolake.operators.places import location
 from velolake.operators.sequences import leading_rows
-from velolake.sources.scratch import materialize
 
 # How far back the live panels look.
 ACTIVE_WINDOW_S = 15 * MINUTE
 BOOKING_WINDOW_S = 30 * MINUTE
 HOTSPOT_WINDOW_S = DAY
 
+_POLL = ["snapshot_id", "fetched_at"]
 _CITY_TOTALS = ("sum(available_bikes) AS available_bikes", "sum(booked_bikes) AS reserved_bikes")
 _LISTING_TOTALS = ("count(DISTINCT bike_number) AS bikes_listed", "count_if(NOT active) AS inactive_bikes")
 _IN_USE = "greatest(bikes_listed - available_bikes - reserved_bikes, 0) AS bikes_in_use"
@@ -41,6 +42,17 @@ def latest_rows(status: DataFrame) -> DataFrame:
     return status.where(F.col("fetched_at") == status.selectExpr("max(fetched_at)").scalar())
 
 
+def polls_in(status_tables: Mapping[str, DataFrame], snapshots: DataFrame) -> DataFrame:
+    """Each poll, with its domain if that is known, once for every table that it is `listed_in`."""
+    listed = (rows.selectExpr(f"'{name}' AS listed_in", *_POLL) for name, rows in status_tables.items())
+    return with_domain(stack(*listed).distinct(), snapshots, "left")
+
+
+def latest_polls(*listed: DataFrame) -> DataFrame:
+    """Of the rows of `polls_in`, those at the greatest time of their table and domain."""
+    return leading_rows(stack(*listed), "listed_in, domain", "fetched_at DESC")
+
+
 def indicators(
     *,
     bikes: DataFrame,
@@ -75,20 +87,17 @@ def indicators(
     )
 
 
-def status_by_domain(snapshots: DataFrame, sightings: DataFrame, city_status: DataFrame) -> DataFrame:
-    """Listed, available, reserved, in-use and inactive bikes in each network's own latest poll."""
-    poll = ["snapshot_id", "fetched_at"]
+def status_by_domain(domains: DataFrame, latest: DataFrame, sightings: DataFrame, city_status: DataFrame) -> DataFrame:
+    """Listed, available, reserved, in-use and inactive bikes for each domain, in its polls among `latest_polls`."""
 
-    def latest(per_poll: DataFrame) -> DataFrame:
-        return leading_rows(with_domain(per_poll, snapshots), "domain", "fetched_at DESC")
+    def totals(rows: DataFrame, table: str, *aggregates: str) -> DataFrame:
+        own = latest.where(f"listed_in = '{table}' AND domain IS NOT NULL").drop("listed_in")
+        return summarize(lookup(rows, own, _POLL, "inner"), ["domain"], *aggregates)
 
-    latest_polls = materialize(latest(sightings.select(poll).distinct()))
-    recent = sightings.where(F.col("fetched_at") >= latest_polls.selectExpr("min(fetched_at)").scalar())
-    listed = lookup(recent.select(*poll, "bike_number", "active"), latest_polls, poll, "inner")
     figures = stack(
-        snapshots.select("domain"),
-        summarize(listed, ["domain"], *_LISTING_TOTALS),
-        latest(summarize(city_status, poll, *_CITY_TOTALS)),
+        domains.select("domain"),
+        totals(sightings.select(*_POLL, "bike_number", "active"), "bike_status", *_LISTING_TOTALS),
+        totals(city_status.drop("bike_types"), "city_status", *_CITY_TOTALS),
     )
     counts = ("bikes_listed", "available_bikes", "reserved_bikes", "inactive_bikes")
     totals = summarize(figures, ["domain"], *(f"coalesce(sum({name}), 0) AS {name}" for name in counts))
@@ -151,14 +160,18 @@ def shortfall(city_status: DataFrame, cities: DataFrame, low_percent: int = 75)
     return days.join(cities.selectExpr("city_uid", "name AS city_name"), "city_uid", "left")
 
 
-def activity(sightings: DataFrame, by_weekday: bool = False, time_zone: str | None = None) -> DataFrame:
-    """Different bikes seen in each hour of the day or of the week, on UTC clocks unless a zone is named."""
+def weekly_presence(sightings: DataFrame, time_zone: str | None = None) -> DataFrame:
+    """Which bike was seen on which weekday at which hour, on UTC clocks unless a zone is named."""
     if time_zone:
         sightings = sightings.withColumn("fetched_at", F.from_utc_timestamp("fetched_at", time_zone))
-    cell = [f"{weekday('fetched_at')} AS dow"] if by_weekday else []
-    return summarize(
-        sightings, [*cell, f"{hour_of_day('fetched_at')} AS hour_of_day"], "count(DISTINCT bike_number) AS bikes_seen"
-    )
+    cell = (f"{weekday('fetched_at')} AS dow", f"{hour_of_day('fetched_at')} AS hour_of_day")
+    return sightings.selectExpr(*cell, "bike_number")
+
+
+def activity(presence: DataFrame, by_weekday: bool = False) -> DataFrame:
+    """Different bikes in each hour of the day or of the week, from `weekly_presence`."""
+    cell = ["dow", "hour_of_day"] if by_weekday else ["hour_of_day"]
+    return summarize(presence, cell, "count(DISTINCT bike_number) AS bikes_seen")
 
 
 def hotspots(sightings: DataFrame, places: DataFrame) -> DataFrame:

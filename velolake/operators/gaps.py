@@ -30,14 +30,14 @@ def history_gaps(snapshots: DataFrame, interval_s: int = POLL_INTERVAL_S) -> Dat
 
 
 def arrival_gaps(seen: DataFrame, snapshots: DataFrame, interval_s: int = POLL_INTERVAL_S) -> DataFrame:
-    """The gaps as a collector notices them: from the newest time known when a snapshot arrives.
+    """The gaps as a collector notices them: from the newest time known when the snapshot `snapshot_id` arrives.
 
     `seen` is `last_seen` of the earlier arrivals. A late or replayed snapshot gives no gap and retracts none.
     """
     arrivals = stack(seen, snapshots.select("domain", "fetched_at", "snapshot_id"))
     timed = Timeline.by_number(("domain",), "snapshot_id").earlier_maxima(arrivals, {"known_until": "fetched_at"})
     pause = ("known_until", "fetched_at", interval_s)
-    return _described(timed.where(is_gap(*pause)), *pause)
+    return _described(timed.where(is_gap(*pause)), *pause, "snapshot_id")
 
 
 def last_seen(*snapshots: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def longest_gaps(gaps: DataFrame, top: int = 20) -> DataFrame:
     return gaps.drop("expected_interval_s").orderBy(F.desc("gap_seconds"), "gap_end", "domain").limit(top)
 
 
-def _described(pauses: DataFrame, start: str, end: str, interval_s: int) -> DataFrame:
+def _described(pauses: DataFrame, start: str, end: str, interval_s: int, *others: str) -> DataFrame:
     seconds = whole_seconds_between(start, end)
     return pauses.selectExpr(
         "domain",
@@ -97,4 +97,5 @@ def _described(pauses: DataFrame, start: str, end: str, interval_s: int) -> Data
         f"{seconds} AS gap_seconds",
         f"{interval_s} AS expected_interval_s",
         f"{seconds} div {interval_s} - 1 AS missing_count",
+        *others,
     )

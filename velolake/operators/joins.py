@@ -59,6 +59,13 @@ def lookup_all(
     return _join_each(facts, [(*_sized(dimension), on) for dimension, on in dimensions], how, costly)
 
 
+def drop_repeats(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Keep one row of each key. As only the keys in `repeated` have several, no other row is shuffled."""
+    key = repeated.columns
+    single, several = (lookup(rows, repeated, key, how) for how in ("left_anti", "left_semi"))
+    return single.union(several.dropDuplicates(key)).select(rows.columns)
+
+
 def _sized(dimension: DataFrame) -> tuple[DataFrame, bool]:
     """The dimension, and whether it fits a broadcast.
 

@@ -59,32 +59,26 @@ def types_in_use(stored_bikes: DataFrame, polled_bikes: DataFrame) -> DataFrame:
     return summarize(named, ["bike_type_id AS vehicle_type_id"], "bool_and(is_new) AS is_new")
 
 
-def register_types(vehicle_types: DataFrame, in_use: DataFrame) -> DataFrame:
-    """The vehicle-type table plus an id-only row for each type that it lacks."""
+def missing_types(vehicle_types: DataFrame, in_use: DataFrame) -> DataFrame:
+    """An id-only row for each type in use that the vehicle-type table lacks."""
     missing = in_use.select("vehicle_type_id").join(vehicle_types, "vehicle_type_id", "left_anti")
-    return vehicle_types.unionByName(missing, allowMissingColumns=True)
+    return vehicle_types.limit(0).unionByName(missing, allowMissingColumns=True)
 
 
 def last_status(sightings: DataFrame) -> DataFrame:
     """Each bike's newest sighting in a history; on equal times, the one with the lowest snapshot id."""
     newest = leading_rows(sightings, "bike_number", "fetched_at DESC, snapshot_id")
-    others = (column for column in sightings.columns if column != "bike_number")
-    return newest.selectExpr("bike_number", *others, "bigint(NULL) AS merged_through_id")
+    return newest.select("bike_number", *(column for column in sightings.columns if column != "bike_number"))
 
 
 def merge_last_status(stored: DataFrame, sightings: DataFrame) -> DataFrame:
-    """Advance each bike's last status. Only a strictly newer sighting displaces the stored one.
-
-    `merged_through_id` is the highest snapshot id merged for the bike, by which replays are recognised.
-    """
+    """Advance each bike's last status. Only a strictly newer sighting displaces the stored one."""
     fields = [column for column in sightings.columns if column != "bike_number"]
-    polled = sightings.selectExpr("*", "snapshot_id AS merged_through_id", "false AS is_stored")
     return summarize(
-        stored.selectExpr("*", "true AS is_stored").unionByName(polled),
+        stored.selectExpr("*", "true AS is_stored").unionByName(sightings.selectExpr("*", "false AS is_stored")),
         ["bike_number"],
         f"max_by(struct({', '.join(fields)}), struct(fetched_at, is_stored, ~snapshot_id)) AS newest",
-        "max(merged_through_id) AS merged_through_id",
-    ).select("bike_number", "newest.*", "merged_through_id")
+    ).select("bike_number", "newest.*")
 
 
 def _same_version(columns: Sequence[str]) -> str:

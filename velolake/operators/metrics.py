@@ -18,6 +18,7 @@ FAILURES = "app_iteration_failures_total"
 FAILURE_REASONS = "app_iteration_failure_reasons_total"
 DURATION_BUCKETS = "app_iteration_duration_seconds_bucket"
 LAST_ITERATION = "app_last_iteration_timestamp_seconds"
+COUNTERS = (ITERATIONS, FAILURES, FAILURE_REASONS, DURATION_BUCKETS)
 
 SERIES = ("metric", "instance", "labels")
 TREND_WINDOW_S = 5 * MINUTE
@@ -46,7 +47,7 @@ def rates(samples: DataFrame, metrics: Sequence[str], window_s: int, step_s: int
     """Each counter series' `rate` per second over the window that ends at every multiple of `step_s`.
 
     A drop is a restart from zero. The sampled span is extended to a window edge that lies within 1.1
-    sample spacings, otherwise by half a spacing, and never back past the counter's zero.
+    sample spacings, otherwise by half a spacing, and never back past the counter's zero. A repeated sample counts once.
     """
     window, step = window_s * MICROS, step_s * MICROS
     block = _WINDOWS_PER_BLOCK * window
@@ -55,12 +56,12 @@ def rates(samples: DataFrame, metrics: Sequence[str], window_s: int, step_s: int
     in_blocks = (
         _usable(samples, metrics)
         .selectExpr(*SERIES, "unix_micros(ts) AS at", "value")
-        .distinct()
         .selectExpr("*", f"explode(sequence(floor(at / {block}), floor((at + {window}) / {block}))) AS block")
     )
     order = f"OVER (PARTITION BY block, {', '.join(SERIES)} ORDER BY at)"
     in_windows = (
         in_blocks.selectExpr("*", f"lag(at) {order} AS previous_at", f"lag(value) {order} AS previous")
+        .where("previous_at IS DISTINCT FROM at")
         .selectExpr(
             "*", f"explode(sequence(at + pmod(-at, {step}), at + pmod(-at, {step}) + {window}, {step}L)) AS until"
         )
@@ -89,17 +90,10 @@ def rates(samples: DataFrame, metrics: Sequence[str], window_s: int, step_s: int
     )
 
 
-def per_minute_rates(samples: DataFrame) -> DataFrame:
-    """Each collector's iterations and failures per minute."""
-    return rates(samples, [ITERATIONS, FAILURES], MINUTE).selectExpr(
-        *SERIES, "eval_time", f"rate * {MINUTE} AS per_minute"
-    )
-
-
-def failure_ratio(samples: DataFrame, window_s: int = TREND_WINDOW_S) -> DataFrame:
+def failure_ratio(series_rates: DataFrame) -> DataFrame:
     """The share of failing iterations across all collectors."""
     totals = summarize(
-        rates(samples, [ITERATIONS, FAILURES], window_s),
+        series_rates,
         ["eval_time"],
         f"sum(rate) FILTER (WHERE metric = '{ITERATIONS}') AS iteration_rate",
         f"sum(rate) FILTER (WHERE metric = '{FAILURES}') AS failure_rate",
@@ -109,18 +103,18 @@ def failure_ratio(samples: DataFrame, window_s: int = TREND_WINDOW_S) -> DataFra
     )
 
 
-def failures_by_reason(samples: DataFrame, window_s: int = TREND_WINDOW_S) -> DataFrame:
+def failures_by_reason(series_rates: DataFrame) -> DataFrame:
     """Failures per second across all collectors, for each value of the label `reason`."""
     reason = "coalesce(get_json_object(labels, '$.reason'), '') AS reason"
-    return summarize(rates(samples, [FAILURE_REASONS], window_s), ["eval_time", reason], "sum(rate) AS per_second")
+    failures = series_rates.where(F.col("metric") == FAILURE_REASONS)
+    return summarize(failures, ["eval_time", reason], "sum(rate) AS per_second")
 
 
-def duration_quantiles(
-    samples: DataFrame, window_s: int = TREND_WINDOW_S, percents: Sequence[int] = (50, 95, 99)
-) -> DataFrame:
+def duration_quantiles(series_rates: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
     """Quantiles of iteration time across all collectors, interpolated within cumulative histogram buckets."""
     bound = f"try_cast(regexp_substr(trim(get_json_object(labels, '$.le')), {_NUMBER}) AS double)"
-    by_labels = summarize(rates(samples, [DURATION_BUCKETS], window_s), ["eval_time", "labels"], "sum(rate) AS rate")
+    histograms = series_rates.where(F.col("metric") == DURATION_BUCKETS)
+    by_labels = summarize(histograms, ["eval_time", "labels"], "sum(rate) AS rate")
     bounded = by_labels.selectExpr("*", f"{once(bound)} AS bound").where("bound IS NOT NULL")
     buckets = summarize(bounded, ["eval_time", "bound"], "sum(rate) AS rate")
     # Buckets are extrapolated separately, so a sum can fall below that of a lower bound.

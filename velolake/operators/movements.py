@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 
 from velolake.functions import geodesy
 from velolake.functions.expressions import once
-from velolake.functions.times import rounded_between
-from velolake.operators.frames import summarize
-from velolake.operators.joins import lookup_ends
+from velolake.functions.times import day_key, rounded_between
+from velolake.operators.frames import stack, summarize
+from velolake.operators.joins import lookup, lookup_ends
 from velolake.operators.places import stations
 from velolake.operators.sequences import Timeline
 from velolake.settings import MIN_DISTANCE_M
+from velolake.sources.scratch import materialize
 
 MOVEMENT_KEY = ["bike_number", "start_snapshot_id", "end_snapshot_id"]
 BIKE_HISTORY = Timeline.by_poll_time("bike_number")
@@ -21,6 +22,7 @@ BIKE_HISTORY = Timeline.by_poll_time("bike_number")
 _BIKE_ARRIVALS = Timeline.by_number(("bike_number",), "arrival_id")
 _END_FIELDS = ("snapshot_id", "fetched_at", "place_uid", "lat", "lng")
 _NEIGHBOURS = ("earlier.lat", "earlier.lng", "later.lat", "later.lng")
+_WITHIN_A_DAY = f"({day_key('start_fetched_at')} = {day_key('end_fetched_at')})"
 
 # The condition that the sightings `earlier` and `later` make a movement.
 HAS_MOVED = f"{geodesy.may_reach(*_NEIGHBOURS, MIN_DISTANCE_M)} AND {geodesy.rough_m(*_NEIGHBOURS)} >= {MIN_DISTANCE_M}"
@@ -46,17 +48,16 @@ def arrival_displacements(
     """Pair each new sighting, in order of arrival, with the newest sighting known when it arrived.
 
     A late sighting is thus paired backwards in time and does not become the bike's status. The pairs
-    are the same however the sightings are split into loads. Sightings up to a bike's `merged_through_id`,
-    where that is set, are replays and give none.
+    are the same however the sightings are split into loads. No sighting may have been paired before.
     """
     sighting = f"struct({', '.join(_END_FIELDS)}) AS later"
-    known = last_status.selectExpr("bike_number", sighting, "bigint(NULL) AS arrival_id", "merged_through_id")
-    arrived = sightings.selectExpr("bike_number", sighting, "snapshot_id AS arrival_id", "bigint(NULL)")
+    known = last_status.selectExpr("bike_number", sighting, "bigint(NULL) AS arrival_id")
+    arrived = sightings.selectExpr("bike_number", sighting, "snapshot_id AS arrival_id")
     # On equal times the stored status stands, and after it the first arrival.
     newest = "struct(later.fetched_at, arrival_id IS NULL AS is_stored, ~arrival_id AS earliness, later)"
     pairs = (
-        _BIKE_ARRIVALS.earlier_maxima(known.union(arrived), {"status": newest, "merged_id": "merged_through_id"})
-        .where("arrival_id IS NOT NULL AND (merged_id IS NULL OR arrival_id > merged_id)")
+        _BIKE_ARRIVALS.earlier_maxima(known.union(arrived), {"status": newest})
+        .where("arrival_id IS NOT NULL")
         .selectExpr("bike_number", "status.later AS earlier", "later")
         .where(geodesy.may_reach(*_NEIGHBOURS, min_distance_m))
     )
@@ -99,11 +100,45 @@ def not_yet_stored(movements: DataFrame, stored: DataFrame) -> DataFrame:
     return movements.join(stored, MOVEMENT_KEY, "left_anti")
 
 
-def with_movement_id(movements: DataFrame) -> DataFrame:
-    """Derive the id from the key, so that reruns agree. It lies far above the serial ids of older rows."""
-    return movements.selectExpr(
-        f"shiftrightunsigned(xxhash64({', '.join(MOVEMENT_KEY)}), 2) + {2**62} AS movement_id", "*"
-    )
+def still_sighted(movements: DataFrame, sightings: DataFrame) -> DataFrame:
+    """The movements whose start and end are both among the sightings."""
+    key = ["bike_number", "snapshot_id"]
+    ends = movements.selectExpr("bike_number", "explode(array(start_snapshot_id, end_snapshot_id)) AS snapshot_id")
+    found = materialize(lookup(sightings.select(key), ends.distinct(), key, "left_semi"))
+    for end in ("start_snapshot_id", "end_snapshot_id"):
+        movements = movements.join(found.toDF("bike_number", end), ["bike_number", end], "left_semi")
+    return movements
+
+
+def for_storage(movements: DataFrame, is_backfilled: bool) -> DataFrame:
+    """Add the id. It is derived from the key, so that reruns agree, and lies far above the serial ids of older rows."""
+    movement_id = f"shiftrightunsigned(xxhash64({', '.join(MOVEMENT_KEY)}), 2) + {2**62} AS movement_id"
+    return movements.selectExpr(movement_id, "*", f"{is_backfilled} AS is_backfilled")
+
+
+def reported(stored: DataFrame) -> DataFrame:
+    """Stored movements without what `for_storage` adds."""
+    return stored.drop("movement_id", "is_backfilled")
+
+
+def day_digests(sightings: DataFrame) -> DataFrame:
+    """All that `from_day_digests` needs of whole UTC days of sightings, whatever is known about other days.
+
+    That is the displacements within a day, and as rows without a start, each bike's first and last sighting in it.
+    """
+    sighting = "struct(fetched_at, snapshot_id, place_uid, lat, lng)"
+    first_and_last = f"array(min({sighting}), max({sighting})) AS ends"
+    days = summarize(sightings, ["bike_number", day_key("fetched_at")], first_and_last)
+    ends = days.selectExpr("bike_number", "inline(array_distinct(ends))")
+    ends = ends.selectExpr("bike_number", *(f"{name} AS end_{name}" for name in _END_FIELDS))
+    return stack(displacements(sightings).where(_WITHIN_A_DAY), ends)
+
+
+def from_day_digests(digests: DataFrame) -> DataFrame:
+    """The `displacements` of all sightings of which these are the digests."""
+    ends = digests.where("start_snapshot_id IS NULL")
+    ends = ends.selectExpr("bike_number", *(f"end_{name} AS {name}" for name in _END_FIELDS))
+    return stack(digests.where("start_snapshot_id IS NOT NULL"), displacements(ends).where(f"NOT {_WITHIN_A_DAY}"))
 
 
 def jitter_profile(sightings: DataFrame, ceiling_m: int = 200) -> DataFrame:

@@ -17,6 +17,7 @@ CATCHMENT_RADIUS_M = 500
 
 _STAND = ["domain", "lat", "lng", "bike_number", "sightings", "free_floating"]
 _POLYGON = ["zone_id", "polygon_no"]
+_IS_AREA = "geometry_type IN ('Polygon', 'MultiPolygon')"
 _HAS_POSITION = f"{is_finite('lat')} AND {is_finite('lng')}"
 _SMALLEST_CELL_DEGREES = 1e-6
 
@@ -34,28 +35,43 @@ def stands(sightings: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
 
 
-def geofence(zones: DataFrame, sightings: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """How many sightings and bikes lie inside each polygon zone of their own network.
+def inside_zones(points: DataFrame, zones: DataFrame) -> DataFrame:
+    """Each distinct point, with `domain`, `lat` and `lng`, beside the `zone_id` of each zone of that domain around it.
 
-    A stand meets only the polygons whose box holds it, and of those only the edges at about its
+    A point meets only the polygons whose box holds it, and of those only the edges at about its
     latitude. It lies in a ring if a ray to the east crosses an odd number of that ring's edges.
     """
-    areas = zones.where("geometry_type IN ('Polygon', 'MultiPolygon')")
-    edges = materialize(_banded_edges(areas))
+    point = points.columns
+    edges = materialize(_banded_edges(zones.where(_IS_AREA)))
     boxes = edges.select("domain", *_POLYGON, "west", "east", "south", "north", "band_height").distinct()
     near_edges = lookup(
-        _stands_in_boxes(stands(sightings, snapshots), boxes),
+        _points_in_boxes(points, boxes),
         edges.select(*_POLYGON, "band", "ring_no", "x1", "y1", "x2", "y2"),
         [*_POLYGON, "band"],
         "inner",
         costly=True,
     )
     crossings = near_edges.where("(y1 > lat) <> (y2 > lat) AND lng < x1 + (x2 - x1) * try_divide(lat - y1, y2 - y1)")
-    in_rings = summarize(crossings, [*_STAND, *_POLYGON, "ring_no"], "count(*) AS crossed").where("crossed & 1 = 1")
-    # Ring 0 is the outline; a stand in any later ring is in a hole.
-    in_polygons = summarize(in_rings, [*_STAND, *_POLYGON], "max(ring_no) AS last_ring").where("last_ring = 0")
+    in_rings = summarize(crossings, [*point, *_POLYGON, "ring_no"], "count(*) AS crossed").where("crossed & 1 = 1")
+    # Ring 0 is the outline; a point in any later ring is in a hole.
+    in_polygons = summarize(in_rings, [*point, *_POLYGON], "max(ring_no) AS last_ring").where("last_ring = 0")
+    return in_polygons.select(*point, "zone_id").distinct()
+
+
+def outside_zones(returns: DataFrame, zones: DataFrame) -> DataFrame:
+    """The movements whose end lies in no polygon zone of their `domain`, provided that it has any."""
+    end = ["domain", "end_lat", "end_lng"]
+    domains = zones.where(_IS_AREA).select("domain").distinct()
+    zoned = materialize(lookup(returns, domains, ["domain"], "inner", costly=True))
+    ends = zoned.select(end).distinct().toDF("domain", "lat", "lng").where(_HAS_POSITION)
+    inside = inside_zones(ends, zones).drop("zone_id").distinct().toDF(*end)
+    return lookup(zoned, inside, end, "left_anti").select(returns.columns)
+
+
+def geofence(zones: DataFrame, sightings: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """How many sightings and bikes lie inside each polygon zone of their own network."""
     return summarize(
-        stack(areas.select("zone_id", "zone_type"), in_polygons.select(*_STAND, "zone_id").distinct()),
+        stack(zones.where(_IS_AREA).select("zone_id", "zone_type"), inside_zones(stands(sightings, snapshots), zones)),
         ["zone_id"],
         "max(zone_type) AS zone_type",
         "coalesce(sum(sightings), 0) AS sightings",
@@ -132,11 +148,11 @@ def _banded_edges(areas: DataFrame) -> DataFrame:
     )
 
 
-def _stands_in_boxes(all_stands: DataFrame, boxes: DataFrame) -> DataFrame:
-    """Pair stands with the polygons whose box holds them, and add the stand's `band` in that polygon.
+def _points_in_boxes(points: DataFrame, boxes: DataFrame) -> DataFrame:
+    """Pair points with the polygons whose box holds them, and add the point's `band` in that polygon.
 
     Each box goes on a grid whose cell, a power of two, is just larger than the box, so it touches
-    four cells at most. A stand looks into one cell of each grid that its network uses.
+    four cells at most. A point looks into one cell of each grid that its network uses.
     """
     extent = f"greatest(east - west, north - south, {_SMALLEST_CELL_DEGREES}D)"
     sized = boxes.selectExpr("*", f"int(ceil(log2({extent}))) AS level")
@@ -148,13 +164,13 @@ def _stands_in_boxes(all_stands: DataFrame, boxes: DataFrame) -> DataFrame:
         "*", f"explode(sequence({cell('south')}, {cell('north')})) AS cell_y"
     )
     grids = sized.select("domain", "level").distinct()
-    probes = lookup(all_stands, grids, ["domain"], "inner", costly=True).selectExpr(
+    probes = lookup(points, grids, ["domain"], "inner", costly=True).selectExpr(
         "*", f"{cell('lng')} AS cell_x", f"{cell('lat')} AS cell_y"
     )
     return (
         lookup(probes, box_cells, ["domain", "level", "cell_x", "cell_y"], "inner")
         .where("lng BETWEEN west AND east AND lat BETWEEN south AND north")
-        .selectExpr(*_STAND, *_POLYGON, f"{_band('lat')} AS band")
+        .selectExpr(*points.columns, *_POLYGON, f"{_band('lat')} AS band")
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from velolake.functions.times import ALL_TIME, TimeRange
 from velolake.operators import collector_logs, gaps
+from velolake.plans import state
 from velolake.settings import DEFAULT_AS_OF, POLL_INTERVAL_S
 from velolake.sources.logs import collector_lines
 from velolake.sources.warehouse import Warehouse
@@ -25,7 +26,7 @@ def feed_freshness(
 ) -> DataFrame:
     """The health check for every network: is its newest snapshot recent enough?"""
     data = Warehouse(spark, data_dir)
-    return gaps.freshness(data.read("snapshots"), data.read("cities"), as_of, poll_interval_s)
+    return gaps.freshness(state.feed_last_seen(data), data.read("cities"), as_of, poll_interval_s)
 
 
 def overall_health(spark: SparkSession, data_dir: str, as_of: datetime, poll_interval_s: int = POLL_INTERVAL_S) -> dict:

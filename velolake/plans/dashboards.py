@@ -5,14 +5,28 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velolake.functions.times import ALL_TIME, TimeRange, instant
-from velolake.operators import fleet, gaps, movements, trips
+from velolake.functions.times import ALL_TIME, TimeRange, day_key, hour_of_day, instant, utc_date
+from velolake.operators import collector_logs, fleet, gaps, metrics, movements, trips
 from velolake.operators.frames import stack
-from velolake.plans import fleet_reports, state, telemetry, trip_reports
+from velolake.operators.joins import spread
+from velolake.plans import continuity, fleet_reports, ingest, state, telemetry, tracking, trip_reports
+from velolake.session import shared
 from velolake.settings import DEFAULT_AS_OF
-from velolake.sources.scratch import cached
+from velolake.sources.logs import collector_lines
+from velolake.sources.scratch import materialize, scratch_scope
 from velolake.sources.warehouse import Rows, Warehouse
 
+_HISTORY_RECEIPT = "history-derived"
+
+# The label, detail and amount by which `warehouse_dashboard_refresh` lists the rows of some panels.
+_LISTED_PANELS = {
+    "od_matrix": ("start_location", "end_location", "trips"),
+    "longest_dwell": ("bike_number", "location_name", "dwell_minutes"),
+    "activity_by_weekday_hour": ("dow", "hour_of_day", "bikes_seen"),
+    "hourly_trip_stats": (utc_date("hour_start"), hour_of_day("hour_start"), "trips"),
+    "gap_indicators": ("domain", "''", "missing_snapshots"),
+}
+
 
 def fleet_dashboard_refresh(
     spark: SparkSession,
@@ -21,14 +35,104 @@ def fleet_dashboard_refresh(
     as_of: datetime = DEFAULT_AS_OF,
     during: TimeRange = ALL_TIME,
 ) -> DataFrame:
-    """Publish the fleet dashboard and count each panel's rows. Movements and gaps are derived once for all panels."""
+    """Publish the fleet dashboard with movements and gaps as the raw history shows them, and count each panel's rows.
+
+    A named output keeps a digest of each day's sightings, so that the next refresh pairs only days that changed.
+    """
+    data, warehouse = Warehouse(spark, data_dir), Warehouse.for_writing(spark, output)
+    with scratch_scope():
+        pairs = _digested_movements(data, warehouse) if output else movements.displacements(data.read("bike_status"))
+        inferred = shared(lambda: materialize(pairs))
+        outages = shared(lambda: materialize(gaps.history_gaps(data.read("snapshots"))))
+        panels = _fleet_panels(
+            data,
+            as_of,
+            during,
+            rides=lambda: inferred().where(during.holds("end_fetched_at")),
+            all_moves=lambda: stack(data.read("bike_movement"), inferred()),
+            outages=outages,
+        )
+        return _publish(warehouse, panels, as_of)
+
+
+def stored_dashboard_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    during: TimeRange = ALL_TIME,
+) -> DataFrame:
+    """Publish the fleet dashboard from the movements, gaps and last status that loads keep; count each panel's rows.
+
+    The first refresh stores those of the history. Later ones read no sightings but the range's and the last day's.
+    """
+    warehouse = Warehouse.for_writing(spark, output, Warehouse(spark, data_dir))
+    _derive_history_once(warehouse)
+    stored = partial(warehouse.read, "bike_movement")
+    with scratch_scope():
+        outages = partial(warehouse.read, "snapshot_gaps")
+        panels = _fleet_panels(warehouse, as_of, during, partial(stored, during), stored, outages)
+        return _publish(warehouse, panels, as_of)
+
+
+def warehouse_dashboard_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load the landed polls, run `stored_dashboard_refresh` as of the newest one, and list five of its panels."""
     data = Warehouse(spark, data_dir)
-    places, snapshots = data.read("places"), data.read("snapshots")
+    warehouse = Warehouse.for_writing(spark, output, data)
+    _derive_history_once(warehouse)
+    ingest.load_polls(warehouse, data.read("live_polls"))
+    as_of = state.span_of(state.feed_last_seen(warehouse)).end
+    stored_dashboard_refresh(spark, warehouse.root, warehouse.root, as_of)
+    return stack(
+        *(
+            warehouse.read(panel).selectExpr(
+                f"'{panel}' AS panel",
+                f"string({label}) AS label",
+                f"string({detail}) AS detail",
+                f"bigint({amount}) AS amount",
+            )
+            for panel, (label, detail, amount) in _LISTED_PANELS.items()
+        )
+    )
+
+
+def telemetry_dashboard_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    during: TimeRange = ALL_TIME,
+) -> DataFrame:
+    """Publish the collector-monitoring dashboard and count each panel's rows. The range limits the four rate charts.
+
+    The three five-minute charts share one computation of rates, and the two log panels one parse.
+    """
+    lines = spread(collector_lines(Warehouse(spark, data_dir).read("log_lines")))
+    with scratch_scope():
+        trends = shared(lambda: materialize(telemetry.rates(Warehouse(spark, data_dir), metrics.COUNTERS, during)))
+        logs = shared(lambda: materialize(collector_logs.short_forms(lines, telemetry.TROUBLE_TEXT)))
+        panels = {
+            "duration_quantiles": lambda: metrics.duration_quantiles(trends()),
+            "failure_ratio": lambda: metrics.failure_ratio(trends()),
+            "failures_by_reason": lambda: metrics.failures_by_reason(trends()),
+            "counter_rates": partial(telemetry.counter_rates, spark, data_dir, during),
+            "search_logs": lambda: logs().where("is_match").drop("is_match"),
+            "all_logs": lambda: logs().drop("is_match"),
+            "latest_metric_values": partial(telemetry.latest_metric_values, spark, data_dir, as_of),
+            "last_iteration_age": partial(telemetry.last_iteration_age, spark, data_dir, as_of),
+        }
+        return _publish(Warehouse.for_writing(spark, output), panels, as_of)
+
+
+def _fleet_panels(
+    data: Warehouse, as_of: datetime, during: TimeRange, rides: Rows, all_moves: Rows, outages: Rows
+) -> dict[str, Rows]:
+    """All 20 panels, given functions for the movements within the range, for all movements, and for all gaps."""
+    spark, places = data.spark, data.read("places")
+    presence = shared(lambda: materialize(fleet.weekly_presence(data.read("bike_status", during)).distinct()))
     live = (fleet_reports.fleet_indicators, fleet_reports.booking_pressure, fleet_reports.station_hotspots)
     ranged = (
         fleet_reports.city_availability,
-        fleet_reports.activity_by_hour,
-        fleet_reports.activity_by_weekday_hour,
         trip_reports.hourly_trip_stats,
         trip_reports.trips_per_day,
         trip_reports.trip_distance_histogram,
@@ -38,48 +142,56 @@ def fleet_dashboard_refresh(
         trip_reports.station_net_flow,
         trip_reports.rebalancing_suspects,
     )
-    with (
-        cached(movements.displacements(data.read("bike_status"))) as inferred,
-        cached(gaps.history_gaps(snapshots)) as outages,
-    ):
-        all_moves = stack(data.read("bike_movement"), inferred)
-        in_range = inferred.where(during.holds("end_fetched_at"))
-        panels = {
-            "top_routes": partial(trips.busiest_routes, in_range, places, trip_reports.TOP_ROUTES),
-            "longest_dwell": lambda: fleet.longest_dwell(
-                state.last_status(data), data.read("bikes"), places, all_moves
-            ),
-            "gap_indicators": partial(gaps.gap_indicators, snapshots, outages, as_of),
-            "hourly_feed_quality": partial(gaps.hourly_quality, snapshots, outages, during),
-            "longest_gaps": partial(gaps.longest_gaps, outages),
-            "bike_states": partial(fleet_reports.bike_states, spark, data_dir),
-            **{report.__name__: partial(report, spark, data_dir, as_of) for report in live},
-            **{report.__name__: partial(report, spark, data_dir, during) for report in ranged},
+    return {
+        "top_routes": lambda: trips.busiest_routes(rides(), places, trip_reports.TOP_ROUTES),
+        "longest_gaps": lambda: gaps.longest_gaps(outages()),
+        "activity_by_hour": lambda: fleet.activity(presence()),
+        "bike_states": partial(fleet_reports.bike_states, spark, data.root),
+        **{report.__name__: partial(report, spark, data.root, as_of) for report in live},
+        **{report.__name__: partial(report, spark, data.root, during) for report in ranged},
+        "activity_by_weekday_hour": lambda: fleet.activity(presence(), by_weekday=True),
+        "gap_indicators": lambda: gaps.gap_indicators(state.feed_last_seen(data), outages(), as_of),
+        "hourly_feed_quality": lambda: gaps.hourly_quality(data.read("snapshots", during), outages(), during),
+        "longest_dwell": lambda: fleet.longest_dwell(state.last_status(data), data.read("bikes"), places, all_moves()),
+    }
+
+
+def _derive_history_once(warehouse: Warehouse) -> None:
+    if not warehouse.has_receipt(_HISTORY_RECEIPT):
+        with scratch_scope():
+            tracking.movements_backfill(warehouse.spark, warehouse.root, warehouse.root)
+        continuity.snapshot_gaps(warehouse.spark, warehouse.root, warehouse.root)
+        known = {
+            "bike_last_status": state.last_status,
+            "feed_last_seen": state.feed_last_seen,
+            "latest_polls": state.latest_polls,
         }
-        return _publish(Warehouse.for_writing(spark, output), panels, as_of)
+        missing = {name: partial(derive, warehouse) for name, derive in known.items() if not warehouse.has(name)}
+        warehouse.commit(replace=missing, receipt=_HISTORY_RECEIPT)
 
 
-def telemetry_dashboard_refresh(
-    spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF
-) -> DataFrame:
-    """Publish the collector-monitoring dashboard and count each panel's rows."""
-    live = (telemetry.latest_metric_values, telemetry.last_iteration_age)
-    others = (
-        telemetry.duration_quantiles,
-        telemetry.counter_rates,
-        telemetry.failure_ratio,
-        telemetry.failures_by_reason,
-        telemetry.search_logs,
-    )
-    panels = {
-        **{report.__name__: partial(report, spark, data_dir) for report in others},
-        **{report.__name__: partial(report, spark, data_dir, as_of) for report in live},
-        "all_logs": partial(telemetry.search_logs, spark, data_dir, text=None),
-    }
-    return _publish(Warehouse.for_writing(spark, output), panels, as_of)
+def _digested_movements(data: Warehouse, warehouse: Warehouse) -> DataFrame:
+    """All movements in the sightings. Only the days of files that came or went since the last time are paired anew."""
+    spark, day = data.spark, day_key("fetched_at")
+    sightings = data.read("bike_status")
+    present = spark.createDataFrame([(file,) for file in sightings.inputFiles()], "file string")
+    known = warehouse.read("digested_files")
+    gone = known.join(present, "file", "left_anti")
+    added = known.limit(0)
+    if new_files := [file for (file,) in present.join(known, "file", "left_anti").collect()]:
+        times = spark.read.schema("fetched_at timestamp").parquet(*new_files)
+        added = materialize(times.selectExpr("input_file_name() AS file", f"{day} AS day").distinct())
+    if days := {str(key) for (key,) in stack(added, gone).select("day").distinct().collect()}:
+        months = data.read_periods("bike_status", lambda month: any(key.startswith(month) for key in days))
+        warehouse.commit(
+            replace_periods={"sighting_digests": movements.day_digests(months.where(f"{day} IN ({', '.join(days)})"))},
+            replace={"digested_files": stack(known.join(present, "file", "left_semi"), added)},
+        )
+    current = {str(key) for (key,) in warehouse.read("digested_files").select("day").distinct().collect()}
+    return movements.from_day_digests(warehouse.read_periods("sighting_digests", current.__contains__))
 
 
 def _publish(warehouse: Warehouse, panels: dict[str, Rows], as_of: datetime) -> DataFrame:
     warehouse.commit(replace=panels)
-    sizes = (warehouse.read(name).selectExpr(f"'{name}' AS panel", "count(*) AS row_count") for name in panels)
+    sizes = (warehouse.count(name).selectExpr(f"'{name}' AS panel", "row_count") for name in panels)
     return stack(*sizes).selectExpr("*", f"{instant(as_of)} AS as_of")

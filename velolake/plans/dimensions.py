@@ -7,6 +7,7 @@ from velolake.operators.frames import stack
 from velolake.operators.joins import spread
 from velolake.plans.feeds import flat, landed_polls
 from velolake.sources import metadata, polls
+from velolake.sources.catalog import TABLES
 from velolake.sources.scratch import cached, materialize
 from velolake.sources.warehouse import Warehouse
 
@@ -43,7 +44,7 @@ def register_vehicle_types(spark: SparkSession, data_dir: str, output: str | Non
     data = Warehouse(spark, data_dir)
     warehouse = Warehouse.for_writing(spark, output, data)
     in_use = materialize(merges.types_in_use(warehouse.read("bikes"), polls.bike_rows(landed_polls(data, "bike"))))
-    warehouse.commit(replace={"vehicle_types": merges.register_types(warehouse.read("vehicle_types"), in_use)})
+    warehouse.commit(append={"vehicle_types": merges.missing_types(warehouse.read("vehicle_types"), in_use)})
     return in_use
 
 
@@ -51,11 +52,7 @@ def refresh_zones(spark: SparkSession, data_dir: str, output: str | None = None)
     """Upsert service zones from both GeoJSON feeds. Unusable documents are listed in `skipped_documents`."""
     data = Warehouse(spark, data_dir)
     warehouse = Warehouse.for_writing(spark, output, data)
-    with cached(metadata.zone_documents(spread(data.read("meta_feeds")))) as documents:
-        warehouse.commit(
-            replace={"zones": merges.merge_rows(warehouse.read("zones"), metadata.zone_rows(documents), "zone_id")},
-            append={"skipped_documents": _newly_skipped(warehouse, documents)},
-        )
+    load_zones(warehouse, data.read("meta_feeds"))
     return flat(warehouse.read("zones"))
 
 
@@ -63,12 +60,36 @@ def refresh_vehicle_types(spark: SparkSession, data_dir: str, output: str | None
     """Upsert vehicle-type descriptions from the GBFS feeds. Unusable documents are listed in `skipped_documents`."""
     data = Warehouse(spark, data_dir)
     warehouse = Warehouse.for_writing(spark, output, data)
-    with cached(metadata.gbfs_documents(data.read("meta_feeds"))) as documents:
+    load_vehicle_types(warehouse, data.read("meta_feeds"))
+    return flat(warehouse.read("vehicle_types"))
+
+
+def load_zones(warehouse: Warehouse, meta_feeds: DataFrame) -> None:
+    """Upsert the zones in these documents."""
+    with cached(metadata.zone_documents(spread(meta_feeds))) as documents:
+        warehouse.commit(
+            replace={"zones": merges.merge_rows(warehouse.read("zones"), metadata.zone_rows(documents), "zone_id")},
+            append={"skipped_documents": _newly_skipped(warehouse, documents)},
+        )
+
+
+def load_vehicle_types(warehouse: Warehouse, meta_feeds: DataFrame) -> None:
+    """Upsert the descriptions in these documents.
+
+    A feed counts once its index is known, and either may come in a later load. So both are kept, and those of the
+    same rounds of fetches are looked at again.
+    """
+    landed = new = meta_feeds.where(f"source IN {metadata.GBFS_SOURCES}")
+    if warehouse.has("gbfs_documents"):
+        blocks = {str(key) for (key,) in new.selectExpr(TABLES["gbfs_documents"].period_key).distinct().collect()}
+        kept = warehouse.read_periods("gbfs_documents", blocks.__contains__)
+        landed = stack(new, kept.join(new.select("refresh_id"), "refresh_id", "left_semi"))
+        new = new.join(kept, "fetch_id", "left_anti")
+    with cached(metadata.gbfs_documents(landed)) as documents:
         feeds = metadata.vehicle_type_feeds(documents)
         merged = merges.merge_vehicle_types(warehouse.read("vehicle_types"), metadata.vehicle_type_rows(feeds))
         skipped = _newly_skipped(warehouse, stack(feeds, metadata.gbfs_indexes(documents)))
-        warehouse.commit(replace={"vehicle_types": merged}, append={"skipped_documents": skipped})
-    return flat(warehouse.read("vehicle_types"))
+        warehouse.commit({"skipped_documents": skipped, "gbfs_documents": new}, replace={"vehicle_types": merged})
 
 
 def _upsert(data: Warehouse, output: str | None, table: str, key: str, updates: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from velolake.functions.documents import integer_entries
-from velolake.operators.joins import spread
+from velolake.operators.joins import drop_repeats, spread
 from velolake.sources import metadata, polls
 from velolake.sources.warehouse import Warehouse
 
@@ -13,7 +13,7 @@ _FLAT_FORMS = {
     "lock_types": "array_join(lock_types, ',') AS lock_types",
     "bike_types": f"array_join({_TYPE_COUNTS}, ',') AS bike_types",
 }
-_TABLE_ONLY = ("version", "versions", "merged_through_id", "place_types", "geometry", "properties")
+_TABLE_ONLY = ("version", "versions", "place_types", "geometry", "properties")
 
 
 def landed_polls(data: Warehouse, *levels: str) -> DataFrame:
@@ -33,8 +33,9 @@ def live_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_archive(spark: SparkSession, data_dir: str, store_raw_json: bool = True) -> DataFrame:
     """One snapshot row per accepted poll, with its raw payload unless that is switched off."""
-    unique = Warehouse(spark, data_dir).read("live_polls").dropDuplicates(["snapshot_id"])
-    return polls.snapshot_rows(polls.parse_polls(unique, levels=()), store_raw_json)
+    landed = Warehouse(spark, data_dir).read("live_polls")
+    unique = drop_repeats(landed, landed.groupBy("snapshot_id").count().where("count > 1").drop("count"))
+    return polls.snapshot_rows(polls.parse_polls(spread(unique), levels=()), store_raw_json)
 
 
 def country_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,14 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from velolake.functions.times import ALL_TIME, HOUR, TimeRange
 from velolake.operators import fleet, movements
 from velolake.operators.frames import stack
 from velolake.plans import state
 from velolake.settings import DEFAULT_AS_OF
+from velolake.sources.scratch import materialize
 from velolake.sources.warehouse import Warehouse
 
 
@@ -18,7 +20,7 @@ def fleet_indicators(spark: SparkSession, data_dir: str, as_of: datetime = DEFAU
     return fleet.indicators(
         bikes=data.read("bikes"),
         places=data.read("places"),
-        snapshots=data.read("snapshots"),
+        snapshots=data.read_newest_period("snapshots"),
         recent_sightings=data.read("bike_status", TimeRange.looking_back(as_of, fleet.ACTIVE_WINDOW_S)),
         sightings=data.read_newest_period("bike_status"),
         city_status=data.read_newest_period("city_status"),
@@ -30,20 +32,26 @@ def fleet_indicators(spark: SparkSession, data_dir: str, as_of: datetime = DEFAU
 def fleet_status_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Available, reserved, in-use and inactive bikes for every network."""
     data = Warehouse(spark, data_dir)
-    return fleet.status_by_domain(data.read("snapshots"), data.read("bike_status"), data.read("city_status"))
+    latest = materialize(state.latest_polls(data))
+    status = (state.read_around(data, table, latest) for table in ("bike_status", "city_status"))
+    return fleet.status_by_domain(state.feed_last_seen(data), latest, *status)
 
 
 def booking_pressure(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Mean, peak and frequency of bookings in the last 30 minutes, for each network and overall."""
     data = Warehouse(spark, data_dir)
     recent = data.read("city_status", TimeRange.looking_back(as_of, fleet.BOOKING_WINDOW_S))
-    return fleet.booking_pressure(recent, data.read("snapshots"))
+    since = F.col("snapshot_id") >= recent.selectExpr("min(snapshot_id)").scalar()
+    return fleet.booking_pressure(recent, data.read("snapshots").where(since))
 
 
 def bike_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bikes by reported state in the latest poll, for each network and overall."""
     data = Warehouse(spark, data_dir)
-    return fleet.bike_states(data.read("bike_status"), data.read("snapshots"))
+    if not data.has("latest_polls"):
+        return fleet.bike_states(data.read("bike_status"), data.read("snapshots"))
+    latest = data.read("latest_polls").where("listed_in = 'bike_status'")
+    return fleet.bike_states(state.read_around(data, "bike_status", latest), latest)
 
 
 def city_availability(spark: SparkSession, data_dir: str, during: TimeRange = ALL_TIME) -> DataFrame:
@@ -62,14 +70,15 @@ def activity_by_hour(
     spark: SparkSession, data_dir: str, during: TimeRange = ALL_TIME, time_zone: str | None = None
 ) -> DataFrame:
     """Different bikes seen at each hour of the day."""
-    return fleet.activity(Warehouse(spark, data_dir).read("bike_status", during), time_zone=time_zone)
+    return fleet.activity(fleet.weekly_presence(Warehouse(spark, data_dir).read("bike_status", during), time_zone))
 
 
 def activity_by_weekday_hour(
     spark: SparkSession, data_dir: str, during: TimeRange = ALL_TIME, time_zone: str | None = None
 ) -> DataFrame:
     """Different bikes seen on each weekday, Sunday being 0, and hour."""
-    return fleet.activity(Warehouse(spark, data_dir).read("bike_status", during), by_weekday=True, time_zone=time_zone)
+    sightings = Warehouse(spark, data_dir).read("bike_status", during)
+    return fleet.activity(fleet.weekly_presence(sightings, time_zone), by_weekday=True)
 
 
 def station_hotspots(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -1,32 +1,74 @@
 """The load: landed polls become snapshots, status history, current dimensions, gaps and movements."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from velolake.operators import gaps, merges, movements
+from velolake.operators import fleet, gaps, merges
 from velolake.operators.frames import stack, summarize
-from velolake.operators.joins import lookup
-from velolake.plans import state
+from velolake.operators.joins import spread
+from velolake.plans import state, tracking
 from velolake.plans.feeds import landed_polls
+from velolake.plans.state import POLL
+from velolake.session import shared
 from velolake.settings import LoadSettings
 from velolake.sources import polls
-from velolake.sources.scratch import scratch_scope
-from velolake.sources.warehouse import Warehouse
+from velolake.sources.scratch import materialize, scratch_scope
+from velolake.sources.warehouse import Rows, Warehouse
+
+log = logging.getLogger(__name__)
 
-_POLL = ["snapshot_id", "fetched_at"]
+_LOGGED_TOTALS = (
+    "count_if(event = 'ingest_success') AS loaded",
+    "count(reject_reason) AS rejected",
+    "count(gap_start) AS gaps",
+    "max(struct(gap_seconds, domain)).gap_seconds AS longest_gap",
+    "max(struct(gap_seconds, domain)).domain AS longest_gap_domain",
+    *(f"coalesce(sum({count}), 0) AS {count}" for count in ("cities", "places", "bikes", "movements", "missing_count")),
+)
 
 
 def load_polls(warehouse: Warehouse, landed: DataFrame, settings: LoadSettings = LoadSettings()) -> None:
-    """Load the polls that the warehouse has not seen, as if one by one in `snapshot_id` order.
+    """Load the polls that the warehouse has not seen, as if one by one in `snapshot_id` order, and log a summary.
 
-    All tables change in one commit, and known polls are skipped, so it is safe to repeat after any
-    failure. Unusable polls go to `rejected_polls` whole and leave no other trace.
+    All tables change in one commit, and known polls are skipped, so it is safe to repeat after any failure.
+    Unusable polls go to `rejected_polls` whole. `load_events` accounts for every poll and gap.
     """
     with scratch_scope():
+        unseen, span = state.unseen_polls(warehouse, landed)
         # The JSON is parsed once. Each table then reads only its own nested columns of the result.
-        parsed, last_status = state.stage_load(warehouse, polls.parse_polls(_unseen(warehouse, landed)))
-        if not parsed.isEmpty():
-            _commit_polls(warehouse, settings, parsed, last_status)
+        parsed, last_status = state.stage_load(warehouse, polls.parse_polls(spread(unseen)))
+        if parsed.isEmpty():
+            return
+        last_seen, totals = state.feed_last_seen(warehouse), Observation()
+        snapshots, sightings = polls.snapshot_rows(parsed, settings.store_raw_json), polls.sighting_rows(parsed)
+        new_gaps = shared(lambda: materialize(gaps.arrival_gaps(last_seen, snapshots, settings.poll_interval_s)))
+        moves = shared(lambda: materialize(tracking.polled_movements(warehouse, last_status, parsed, span, settings)))
+
+        def events() -> DataFrame:
+            return _events(parsed, moves(), new_gaps()).observe(totals, *map(F.expr, _LOGGED_TOTALS))
+
+        warehouse.commit(
+            append={
+                "bike_movement": moves,
+                "snapshot_gaps": lambda: new_gaps().drop("snapshot_id"),
+                "load_events": events,
+                "snapshots": snapshots,
+                "bike_status": sightings,
+                "place_status": lambda: polls.station_status_rows(parsed),
+                "city_status": lambda: polls.city_status_rows(parsed),
+                "rejected_polls": lambda: polls.rejected_rows(parsed),
+                "vehicle_types": lambda: _new_types(warehouse, parsed),
+            },
+            replace={
+                **_dimensions(warehouse, parsed),
+                "bike_last_status": lambda: merges.merge_last_status(last_status, sightings),
+                "feed_last_seen": lambda: gaps.last_seen(last_seen, snapshots),
+                "latest_polls": lambda: fleet.latest_polls(state.latest_polls(warehouse), polls.listings(parsed)),
+            },
+        )
+    _log(totals.get)
 
 
 def ingest_polls(
@@ -36,83 +78,88 @@ def ingest_polls(
     data = Warehouse(spark, data_dir)
     warehouse = Warehouse.for_writing(spark, output, data)
     load_polls(warehouse, data.read("live_polls"), settings)
-    return poll_report(warehouse)
+    return poll_report(warehouse, data.read("live_polls"))
 
 
-def poll_report(warehouse: Warehouse) -> DataFrame:
-    """For each poll loaded into the warehouse, its cities, stations and bikes, and the movements that end in it."""
+def poll_report(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
+    """For each landed poll that the warehouse holds, its cities, stations and bikes, and the movements it revealed."""
+    span = state.span_of(landed)
     counted = {
-        "cities": ("city_status", "snapshot_id"),
-        "places": ("place_status", "snapshot_id"),
-        "bikes": ("bike_status", "snapshot_id"),
-        "movements": ("bike_movement", "end_snapshot_id"),
+        "cities": warehouse.read("city_status", span),
+        "places": warehouse.read("place_status", span),
+        "bikes": warehouse.read("bike_status", span),
+        "movements": tracking.on_arrival(warehouse, span).selectExpr(*(f"end_{name} AS {name}" for name in POLL)),
     }
     rows = stack(
-        warehouse.read("snapshots", first_load=1).select("snapshot_id", "domain", "fetched_at"),
-        *(
-            summarize(warehouse.read(table, first_load=1), [f"{poll} AS snapshot_id"], f"count(*) AS {name}")
-            for name, (table, poll) in counted.items()
-        ),
+        warehouse.read("snapshots", span).select(*POLL, "domain"),
+        landed.selectExpr(*POLL, "true AS is_landed"),
+        *(table.selectExpr(*POLL, f"true AS {name}") for name, table in counted.items()),
     )
-    counts = (f"coalesce(sum({name}), 0) AS {name}" for name in counted)
-    return summarize(rows, ["snapshot_id"], "max(domain) AS domain", "max(fetched_at) AS fetched_at", *counts)
+    counts = (f"count({name}) AS {name}" for name in counted)
+    report = summarize(rows, POLL, "max(domain) AS domain", "max(is_landed) AS is_landed", *counts)
+    return report.where("is_landed AND domain IS NOT NULL").select("snapshot_id", "domain", "fetched_at", *counted)
 
 
 def feed_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the landed polls that cannot be loaded, and list them with the reason."""
     data = Warehouse(spark, data_dir)
     warehouse = Warehouse.for_writing(spark, output, data)
-    rejected = polls.rejected_rows(landed_polls(data)).dropDuplicates(_POLL)
-    warehouse.commit(append={"rejected_polls": rejected.join(warehouse.read("rejected_polls"), _POLL, "left_anti")})
+    with scratch_scope():
+        rejected = polls.rejected_rows(landed_polls(data)).dropDuplicates(POLL)
+        new = materialize(rejected.join(warehouse.read("rejected_polls"), POLL, "left_anti"))
+        warehouse.commit(append={"rejected_polls": new, "load_events": _failures(new)})
     return warehouse.read("rejected_polls").drop("payload")
 
 
-def _unseen(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
-    """Each poll once, unless it has been loaded or rejected before.
+def _dimensions(warehouse: Warehouse, parsed: DataFrame) -> dict[str, Rows]:
+    stored = warehouse.read
+    return {
+        "bikes": lambda: merges.merge_bikes(stored("bikes"), polls.bike_rows(parsed)),
+        "places": lambda: merges.merge_rows(stored("places"), polls.station_rows(parsed), "place_uid"),
+        "cities": lambda: merges.merge_rows(stored("cities"), polls.city_rows(parsed), "city_uid"),
+        "countries": lambda: merges.merge_rows(stored("countries"), polls.country_rows(parsed), "domain"),
+    }
 
-    A poll that is newer than its network's last cannot have been loaded, so only late and repeated
-    ones cause any of the snapshot history to be read.
-    """
-    known = state.feed_last_seen(warehouse).toDF("domain", "known_until")
-    timed = lookup(landed.select("domain", *_POLL), known, ["domain"])
-    spans = state.time_spans(timed, snapshots="fetched_at <= known_until", rejected_polls="true")
-    unseen = landed.dropDuplicates(_POLL)
-    for table, span in spans.items():
-        unseen = unseen.join(warehouse.read(table, span), _POLL, "left_anti")
-    return unseen
-
-
-def _commit_polls(warehouse: Warehouse, settings: LoadSettings, parsed: DataFrame, last_status: DataFrame) -> None:
-    stored, last_seen = warehouse.read, state.feed_last_seen(warehouse)
-    snapshots = polls.snapshot_rows(parsed, settings.store_raw_json)
-    sightings, bikes = polls.sighting_rows(parsed), polls.bike_rows(parsed)
-
-    def new_movements() -> DataFrame:
-        # These polls are known to be new, so even one with a lower id than an earlier load's is paired.
-        status = last_status.withColumn("merged_through_id", F.lit(None))
-        pairs = movements.arrival_displacements(status, sightings, settings.min_distance_m)
-        stations = movements.known_stations(stored("places"), polls.station_listings(parsed))
-        return movements.with_movement_id(movements.classify(pairs, stations))
-
-    warehouse.commit(
-        append={
-            "bike_movement": new_movements,
-            "snapshot_gaps": lambda: gaps.arrival_gaps(last_seen, snapshots, settings.poll_interval_s),
-            "snapshots": snapshots,
-            "bike_status": sightings,
-            "place_status": lambda: polls.station_status_rows(parsed),
-            "city_status": lambda: polls.city_status_rows(parsed),
-            "rejected_polls": lambda: polls.rejected_rows(parsed),
-        },
-        replace={
-            "bike_last_status": lambda: merges.merge_last_status(last_status, sightings),
-            "bikes": lambda: merges.merge_bikes(stored("bikes"), bikes),
-            "places": lambda: merges.merge_rows(stored("places"), polls.station_rows(parsed), "place_uid"),
-            "vehicle_types": lambda: merges.register_types(
-                stored("vehicle_types"), merges.types_in_use(stored("bikes"), bikes)
-            ),
-            "cities": lambda: merges.merge_rows(stored("cities"), polls.city_rows(parsed), "city_uid"),
-            "countries": lambda: merges.merge_rows(stored("countries"), polls.country_rows(parsed), "domain"),
-            "feed_last_seen": lambda: gaps.last_seen(last_seen, snapshots),
-        },
+
+def _new_types(warehouse: Warehouse, parsed: DataFrame) -> DataFrame | None:
+    in_use = merges.types_in_use(warehouse.read("bikes"), polls.bike_rows(parsed))
+    missing = merges.missing_types(warehouse.read("vehicle_types"), in_use)
+    return None if missing.isEmpty() else missing
+
+
+def _failures(rejected: DataFrame) -> DataFrame:
+    return rejected.selectExpr(*POLL, "domain", "'ingest_failed' AS event", "'error' AS level", "reject_reason")
+
+
+def _events(parsed: DataFrame, moves: DataFrame, new_gaps: DataFrame) -> DataFrame:
+    revealed = summarize(moves, ["end_snapshot_id AS snapshot_id"], "count(*) AS movements")
+    successes = polls.overview_rows(polls.accepted(parsed)).join(revealed, "snapshot_id", "left").selectExpr(
+        *POLL,
+        "domain",
+        "'ingest_success' AS event",
+        "'info' AS level",
+        "bigint(cities)",
+        "bigint(stations) AS places",
+        "bigint(bikes)",
+        "coalesce(movements, 0) AS movements",
+    )
+    warnings = new_gaps.selectExpr(
+        "* EXCEPT (gap_end, expected_interval_s)", "gap_end AS fetched_at", "'snapshot_gap' AS event", "'warn' AS level"
+    )
+    return stack(successes, _failures(polls.rejected_rows(parsed)), warnings)
+
+
+def _log(totals: dict) -> None:
+    log.info(
+        "Loaded %(loaded)d polls: %(cities)d city rows, %(places)d station rows, %(bikes)d sightings,"
+        " %(movements)d movements",
+        totals,
     )
+    if totals["rejected"]:
+        log.error("Rejected %(rejected)d polls; see rejected_polls", totals)
+    if totals["gaps"]:
+        log.warning(
+            "Found %(gaps)d feed gaps with %(missing_count)d polls missing; the longest is %(longest_gap)d s"
+            " in %(longest_gap_domain)s",
+            totals,
+        )

@@ -1,35 +1,50 @@
 """Care of the stored tables: cleanup, upgrade, monthly layout and audits."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velolake.functions.times import ALL_TIME, TimeRange, month_key
-from velolake.operators import audits, cleanup
+from velolake.operators import audits, cleanup, movements
 from velolake.operators.frames import stack, summarize
+from velolake.operators.joins import estimated_bytes
 from velolake.operators.places import stations
-from velolake.plans import state
+from velolake.plans import ingest, state, tracking
+from velolake.session import concurrently
 from velolake.sources.catalog import TABLES
-from velolake.sources.scratch import cached, scratch_scope
+from velolake.sources.scratch import materialize, scratch_scope
 from velolake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 MONTHLY_TABLES = ("snapshots", "city_status", "place_status", "bike_status")
+_OTHER_APPENDED_TABLES = (
+    "bike_movement",
+    "snapshot_gaps",
+    "rejected_polls",
+    "load_events",
+    "skipped_documents",
+    "paired_sightings",
+    "log_events",
+    "active_bike_visits",
+    "hotspot_visits",
+)
+_COMPACT_FILE_BYTES = 128 << 20
 
 # The columns that older layouts lack.
 ADDED_COLUMNS = {
     "cities": ("place_types", "return_to_official_only"),
-    "vehicle_types": ("description", "rider_capacity", "vehicle_image"),
     "place_status": ("bike_types",),
     "bike_status": ("battery_range_km",),
     "bike_movement": ("movement_reason",),
 }
+_ADDED_TYPE_COLUMNS = {"vehicle_types": ("description", "rider_capacity", "vehicle_image")}
 
 
 class CleanupError(RuntimeError):
-    """The cleaned tables still hold pseudo-stations or short movements."""
+    """The cleaned tables still hold pseudo-stations or short movements, or have lost a station."""
 
 
 def cleanup_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,16 +75,19 @@ def cleanup_verify(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_cleanup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Remove pseudo-stations and short movements from history, keep all positions, and verify the result.
 
-    The originals stay readable as the warehouse's earlier version. Places go last, so a stopped run
-    still knows the pseudo-stations when it is repeated. Raises CleanupError if verification fails.
+    The originals stay in the data folder or, if that is the output, in its backups. Places go last, so a stopped
+    run still knows the pseudo-stations when it is repeated. Raises CleanupError if verification fails.
     """
     warehouse = Warehouse.for_writing(spark, output, Warehouse(spark, data_dir))
-    backup_version, places = warehouse.version, warehouse.read("places")
-    warehouse.commit(replace={"cleanup_findings": _legacy_counts(warehouse, places)})
-    findings = warehouse.read("cleanup_findings")
-    log.info("Cleanup of version %d will touch: %s", backup_version, [row.asDict() for row in findings.collect()])
+    with scratch_scope():
+        # The check at the end uses the old places: against the cleaned ones it could not fail.
+        places = warehouse.read("places")
+        findings = _legacy_counts(warehouse, places)
+        originals = {"places": places, "last_status": state.last_status(warehouse), "findings": findings}
+        kept = concurrently(spark, {name: partial(materialize, rows) for name, rows in originals.items()})
+        places, last_status, findings = kept.values()
+        log.info("The cleanup will touch: %s", [row.asDict() for row in findings.collect()])
 
-    with scratch_scope(), cached(state.last_status(warehouse)) as last_status:
         warehouse.commit(
             replace={
                 "bike_status": cleanup.detach_places(warehouse.read("bike_status"), places),
@@ -79,21 +97,21 @@ def history_cleanup(spark: SparkSession, data_dir: str, output: str | None = Non
             }
         )
         warehouse.commit(replace={"places": stations(places)})
-        # The check uses the old places: against the cleaned ones it could not fail.
         before = stack(findings, _last_status_counts(last_status, places))
         after = stack(_legacy_counts(warehouse, places), _last_status_counts(state.last_status(warehouse), places))
         warehouse.commit(replace={"cleanup_report": _cleanup_report(before, after)})
 
     report = warehouse.read("cleanup_report")
     if failed := report.where("violations > 0").collect():
-        raise CleanupError(f"Verification failed; version {backup_version} has the originals: {failed}")
+        raise CleanupError(f"Verification failed: {failed}")
     return report
 
 
 def cleaned_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movement table as the cleanup would leave it, in the older layout."""
     data = Warehouse(spark, data_dir)
-    return cleanup.clean_movements(data.read("bike_movement").drop("movement_reason"), data.read("places"))
+    older_layout = data.read("bike_movement").drop("movement_reason", "is_backfilled")
+    return cleanup.clean_movements(older_layout, data.read("places"))
 
 
 def detach_sighting_places(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,12 +127,14 @@ def purge_pseudo_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conform_legacy_schema(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Rewrite the tables whose layout has grown, keeping every row and column, and report on the newer columns."""
+    """Rewrite the tables whose layout has grown, keeping every row and column, and report on the newer columns.
+
+    A stored vehicle-type table is upgraded too, but is not reported on.
+    """
     warehouse = Warehouse.for_writing(spark, output, Warehouse(spark, data_dir))
-    stored = {table: warehouse.read_as_stored(table) for table in ADDED_COLUMNS if warehouse.has(table)}
-    added = {
-        table: [name for name in ADDED_COLUMNS[table] if name not in rows.columns] for table, rows in stored.items()
-    }
+    newer = ADDED_COLUMNS | _ADDED_TYPE_COLUMNS
+    stored = {table: warehouse.read_as_stored(table) for table in newer if warehouse.has(table)}
+    added = {table: [name for name in newer[table] if name not in rows.columns] for table, rows in stored.items()}
 
     def upgraded(table: str) -> DataFrame:
         layout = TABLES[table]
@@ -135,8 +155,31 @@ def conform_legacy_schema(spark: SparkSession, data_dir: str, output: str | None
         )
         return warehouse.read(table).selectExpr(f"inline(array({lines}))")
 
-    warehouse.commit(replace={table: upgraded(table) for table in stored})
-    return stack(*map(report, stored))
+    def is_current(table: str) -> bool:
+        unfilled = (stored[table].where(f"{name} IS NULL") for name in TABLES[table].defaults)
+        return warehouse.has_written(table) and not added[table] and all(rows.isEmpty() for rows in unfilled)
+
+    warehouse.commit(replace={table: upgraded(table) for table in stored if not is_current(table)})
+    return stack(*(report(table) for table in ADDED_COLUMNS if table in stored))
+
+
+def warehouse_upgrade(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Bring an old installation up to date: layout, cleanup, landed polls and backfill. Returns all its movements.
+
+    The originals stay in the data folder or, if that is the output, in its backups. Every step is safe to repeat,
+    so a stopped run is. Raises CleanupError if the cleanup fails, a station is lost or a pseudo-station returns.
+    """
+    data = Warehouse(spark, data_dir)
+    warehouse = Warehouse.for_writing(spark, output, data)
+    with scratch_scope():
+        known = materialize(stations(warehouse.read("places")).select("place_uid"))
+        conform_legacy_schema(spark, warehouse.root, warehouse.root)
+        history_cleanup(spark, warehouse.root, warehouse.root)
+        ingest.load_polls(warehouse, data.read("live_polls"))
+        if not known.join(warehouse.read("places"), "place_uid", "full").where("spot IS NOT TRUE").isEmpty():
+            raise CleanupError("After the load, a station is missing or a pseudo-station is stored.")
+        tracking.movements_backfill(spark, warehouse.root, warehouse.root)
+    return movements.reported(warehouse.read("bike_movement"))
 
 
 def monthly_partitioned_write(
@@ -144,10 +187,8 @@ def monthly_partitioned_write(
 ) -> DataFrame:
     """Lay out snapshots and status history by UTC month, and report on the months written.
 
-    Every month that `during` touches is written whole and replaces its earlier self. With the data
-    folder as `output`, this compacts the many small loads of a month into one.
+    Every month that `during` touches is written whole and replaces its earlier self.
     """
-    # The output is opened first, so that a load which lands in between stops the commit instead of being lost.
     warehouse = Warehouse.for_writing(spark, output)
     data = Warehouse(spark, data_dir)
     months = during.whole_months()
@@ -166,6 +207,15 @@ def monthly_partitioned_write(
     return stack(*map(report, MONTHLY_TABLES)).withColumn("month_key", F.col("month_key").cast("string"))
 
 
+def compact(spark: SparkSession, data_dir: str, during: TimeRange = ALL_TIME) -> None:
+    """Rewrite the small files that continuous jobs append, in every table and month that `during` touches."""
+    warehouse, months = Warehouse.for_writing(spark, data_dir), during.whole_months()
+    appended = (*MONTHLY_TABLES, *_OTHER_APPENDED_TABLES)
+    tables = {name: warehouse.read(name, months) for name in appended if warehouse.has(name)}
+    sized = {name: rows.coalesce(1 + estimated_bytes(rows) // _COMPACT_FILE_BYTES) for name, rows in tables.items()}
+    warehouse.commit(replace_periods=sized)
+
+
 def reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every foreign key between the stored tables."""
     data = Warehouse(spark, data_dir)

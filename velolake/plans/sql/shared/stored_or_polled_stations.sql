@@ -1,2 +1,3 @@
 -- uses: polled_stations
-SELECT place_uid FROM places WHERE spot UNION SELECT place_uid FROM polled_stations
+SELECT place_uid, NULL::bigint AS since_id FROM places WHERE spot
+UNION ALL SELECT place_uid, min(snapshot_id) FROM polled_stations GROUP BY 1

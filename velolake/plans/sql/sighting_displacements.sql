@@ -1,2 +1,2 @@
 -- uses: history_neighbours AS neighbours, displacements
-SELECT * FROM displacements WHERE distance_m >= 1
+SELECT * FROM displacements WHERE distance_m IS NOT NULL

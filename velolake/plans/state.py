@@ -4,12 +4,17 @@ from itertools import batched
 
 from pyspark.sql import DataFrame
 
-from velolake.functions.times import TimeRange
-from velolake.operators import gaps, merges
+from velolake.functions.times import NO_TIME, TimeRange, day_key
+from velolake.operators import fleet, gaps, merges
+from velolake.operators.frames import summarize
+from velolake.operators.joins import drop_repeats, lookup
 from velolake.session import concurrently
+from velolake.sources.catalog import TABLES
 from velolake.sources.scratch import materialize
 from velolake.sources.warehouse import Warehouse
 
+POLL = ["snapshot_id", "fetched_at"]
+
 
 def last_status(data: Warehouse) -> DataFrame:
     """Each bike's newest sighting."""
@@ -34,6 +39,43 @@ def feed_last_seen(data: Warehouse) -> DataFrame:
     return data.read("feed_last_seen") if data.has("feed_last_seen") else gaps.last_seen(data.read("snapshots"))
 
 
+def latest_polls(data: Warehouse) -> DataFrame:
+    """Each network's newest polls with sightings, and with city rows."""
+    if data.has("latest_polls"):
+        return data.read("latest_polls")
+    listed = {table: data.read(table) for table in ("bike_status", "city_status")}
+    return fleet.latest_polls(fleet.polls_in(listed, data.read("snapshots")))
+
+
+class Stretches:
+    """Where in time some rows of a table lie: on each of their days, from the first to the last.
+
+    Looking them up then costs one old row an instant of history, not everything since.
+    """
+
+    def __init__(self, table: str, rows: DataFrame) -> None:
+        time = TABLES[table].time_column
+        ends = (f"unix_micros({end}({time}))" for end in ("min", "max"))
+        days = summarize(rows, [day_key(time)], *ends).collect()
+        self._days = [str(day or 0) for day, *_ in days]
+        self._conditions = [
+            f"{time} IS NULL" if first is None else TimeRange.from_micros(first, last).holds(time)
+            for _, first, last in days
+        ]
+
+    def read(self, data: Warehouse, table: str) -> DataFrame:
+        return self.read_periods(data, table).where(" OR ".join(self._conditions) or "false")
+
+    def read_periods(self, data: Warehouse, table: str) -> DataFrame:
+        """The whole months or days that hold the stretches."""
+        return data.read_periods(table, lambda period: any(day.startswith(period) for day in self._days))
+
+
+def read_around(data: Warehouse, table: str, rows: DataFrame) -> DataFrame:
+    """The `Stretches` of a table that can hold the times of `rows`."""
+    return Stretches(table, rows).read(data, table)
+
+
 def time_spans(rows: DataFrame, **conditions: str) -> dict[str, TimeRange]:
     """For each condition that any row meets, those rows' span of poll times: the history that they could repeat."""
     ends = (
@@ -41,3 +83,25 @@ def time_spans(rows: DataFrame, **conditions: str) -> dict[str, TimeRange]:
     )
     spans = dict(zip(conditions, batched(rows.selectExpr(*ends).first(), 2)))
     return {name: TimeRange.from_micros(first, last) for name, (first, last) in spans.items() if first is not None}
+
+
+def span_of(polls: DataFrame) -> TimeRange:
+    """From the first of the polls to the last."""
+    return time_spans(polls, all="true").get("all", NO_TIME)
+
+
+def unseen_polls(warehouse: Warehouse, landed: DataFrame) -> tuple[DataFrame, TimeRange]:
+    """Each poll once, unless it has been loaded or rejected before; and the span of the landed ones.
+
+    A poll that is newer than its network's last cannot have been loaded, so only late and repeated ones cause any
+    of the snapshot history to be read. Only the payloads of polls that landed twice are shuffled.
+    """
+    deliveries = materialize(landed.groupBy("domain", *POLL).count())
+    timed = lookup(deliveries, feed_last_seen(warehouse).toDF("domain", "known_until"), ["domain"])
+    spans = time_spans(timed, snapshots="fetched_at <= known_until", rejected_polls="true", repeated="count > 1")
+    unseen = drop_repeats(landed, deliveries.where("count > 1").select(POLL)) if spans.pop("repeated", None) else landed
+    for table, span in spans.items():
+        if warehouse.has(table):
+            known = deliveries.select(POLL).join(warehouse.read(table, span), POLL, "left_semi")
+            unseen = lookup(unseen, known, POLL, "left_anti")
+    return unseen, spans.get("rejected_polls", NO_TIME)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from velolake.functions.times import ALL_TIME, TimeRange
-from velolake.operators import merges, network, sketches, spatial, stations
+from velolake.operators import domains, merges, movements, network, sketches, spatial, stations
 from velolake.operators.joins import spread
+from velolake.plans import state
 from velolake.plans.feeds import landed_polls
 from velolake.sources import metadata, polls
 from velolake.sources.warehouse import Warehouse
@@ -93,6 +94,17 @@ def zone_geofence(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.geofence(_zones(data), data.read("bike_status"), data.read("snapshots"))
 
 
+def returns_outside_zones(spark: SparkSession, data_dir: str, during: TimeRange = ALL_TIME) -> DataFrame:
+    """Rides that end outside every service zone of their network, as the basis for return fees."""
+    data = Warehouse(spark, data_dir)
+    rides = movements.real_movements(data.read("bike_movement", during)).where("end_lat + end_lng IS NOT NULL")
+    returns = domains.attribute_movements(
+        rides, data.read("snapshots"), state.last_status(data), data.read("places"), data.read("cities")
+    )
+    columns = "movement_id bike_number domain end_fetched_at end_place_uid end_lat end_lng distance_m at_station"
+    return spatial.outside_zones(returns.select(columns.split()), _zones(data))
+
+
 def _zones(data: Warehouse) -> DataFrame:
     """The zone table, or the zones in the landed documents if none has been written."""
     if data.has("zones"):

@@ -1,15 +1,19 @@
 """Reports on the collectors themselves, from their metrics and logs."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from velolake.functions.times import ALL_TIME, MINUTE, TimeRange
 from velolake.operators import collector_logs, metrics
 from velolake.operators.joins import spread
 from velolake.settings import DEFAULT_AS_OF
 from velolake.sources.logs import collector_lines, project_lines
 from velolake.sources.warehouse import Warehouse
 
+TROUBLE_TEXT = "error"
+
 
 def latest_metric_values(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Each collector's newest up flag, iteration total, failure total and build information."""
@@ -21,24 +25,33 @@ def last_iteration_age(spark: SparkSession, data_dir: str, as_of: datetime = DEF
     return metrics.last_iteration_age(_samples(spark, data_dir), as_of)
 
 
-def counter_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def rates(
+    data: Warehouse, names: Sequence[str], during: TimeRange, window_s: int = metrics.TREND_WINDOW_S
+) -> DataFrame:
+    """The rates of these counters at the times in a range. Only the samples that their windows hold are read."""
+    samples = data.read("metric_samples", during.with_lead(window_s))
+    return metrics.rates(samples, names, window_s).where(during.holds("eval_time"))
+
+
+def counter_rates(spark: SparkSession, data_dir: str, during: TimeRange = ALL_TIME) -> DataFrame:
     """Iterations and failures per minute for each collector, allowing for counter resets."""
-    return metrics.per_minute_rates(_samples(spark, data_dir))
+    per_second = rates(Warehouse(spark, data_dir), [metrics.ITERATIONS, metrics.FAILURES], during, MINUTE)
+    return per_second.selectExpr(*metrics.SERIES, "eval_time", f"rate * {MINUTE} AS per_minute")
 
 
-def failure_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_ratio(spark: SparkSession, data_dir: str, during: TimeRange = ALL_TIME) -> DataFrame:
     """The share of failing iterations over a sliding five minutes."""
-    return metrics.failure_ratio(_samples(spark, data_dir))
+    return metrics.failure_ratio(rates(Warehouse(spark, data_dir), [metrics.ITERATIONS, metrics.FAILURES], during))
 
 
-def failures_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+def failures_by_reason(spark: SparkSession, data_dir: str, during: TimeRange = ALL_TIME) -> DataFrame:
     """Failures per second by reason over a sliding five minutes."""
-    return metrics.failures_by_reason(_samples(spark, data_dir))
+    return metrics.failures_by_reason(rates(Warehouse(spark, data_dir), [metrics.FAILURE_REASONS], during))
 
 
-def duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def duration_quantiles(spark: SparkSession, data_dir: str, during: TimeRange = ALL_TIME) -> DataFrame:
     """Median, 95th and 99th percentile of iteration time over a sliding five minutes."""
-    return metrics.duration_quantiles(_samples(spark, data_dir))
+    return metrics.duration_quantiles(rates(Warehouse(spark, data_dir), [metrics.DURATION_BUCKETS], during))
 
 
 def parse_log_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +60,7 @@ def parse_log_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return collector_logs.events(lines).drop("content").distinct()
 
 
-def search_logs(spark: SparkSession, data_dir: str, text: str | None = "error") -> DataFrame:
+def search_logs(spark: SparkSession, data_dir: str, text: str | None = TROUBLE_TEXT) -> DataFrame:
     """The collectors' log lines that contain a text, in short form; without a text, all of them."""
     return collector_logs.search(_lines(spark, data_dir), text)
 

@@ -3,63 +3,99 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from velolake.functions.times import TimeRange
 from velolake.operators import merges, movements
+from velolake.operators.frames import stack
+from velolake.operators.joins import lookup, spread
 from velolake.plans import state
-from velolake.plans.feeds import flat, landed_polls
+from velolake.plans.feeds import flat
+from velolake.plans.state import POLL
 from velolake.settings import MIN_DISTANCE_M, LoadSettings
 from velolake.sources import polls
-from velolake.sources.scratch import scratch_scope
+from velolake.sources.scratch import materialize, materialized, scratch_scope
 from velolake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_SIGHTING = [*POLL, "bike_number"]
+
+
+def polled_movements(
+    warehouse: Warehouse, last_status: DataFrame, parsed: DataFrame, span: TimeRange, settings: LoadSettings
+) -> DataFrame:
+    """The movements to store for polls that are not loaded yet. A place is a station from the poll that lists it on."""
+    stations = movements.known_stations(warehouse.read("places"), polls.station_listings(parsed))
+    sightings = _unpaired(warehouse, polls.sighting_rows(parsed), span)
+    return _new_movements(warehouse, last_status, sightings, stations, span, settings)
 
-def track_sightings(
-    warehouse: Warehouse,
-    last_status: DataFrame,
-    sightings: DataFrame,
-    station_uids: DataFrame,
-    settings: LoadSettings = LoadSettings(),
-) -> None:
-    """Append the movements that sightings reveal and advance the last status, in one commit that can be repeated."""
-    span = state.time_spans(sightings, batch="true").get("batch")
-    if span is None:
-        return
 
-    def new_movements() -> DataFrame:
-        pairs = movements.arrival_displacements(last_status, sightings, settings.min_distance_m)
-        new = movements.not_yet_stored(pairs, warehouse.read("bike_movement", span))
-        return movements.with_movement_id(movements.classify(new, station_uids))
+def track_polls(warehouse: Warehouse, landed: DataFrame, settings: LoadSettings = LoadSettings()) -> None:
+    """Take only movements, last status and stations from landed polls, and leave the rest to a later load.
 
+    The last status never advances without pairing, and `paired_sightings` tells every other job not to pair
+    these again. So jobs can run in any order, and any number of times, on one warehouse.
+    """
     with scratch_scope():
+        unseen, span = state.unseen_polls(warehouse, landed)
+        parsed = polls.accepted(polls.parse_polls(spread(unseen), ("place", "bike")))
+        parsed, last_status = state.stage_load(warehouse, parsed.drop("payload"))
+        sightings = _unpaired(warehouse, polls.sighting_rows(parsed), span)
         warehouse.commit(
-            append={"bike_movement": new_movements},
-            replace={"bike_last_status": lambda: merges.merge_last_status(last_status, sightings)},
+            append={
+                "bike_movement": lambda: polled_movements(warehouse, last_status, parsed, span, settings),
+                "paired_sightings": sightings.select(_SIGHTING),
+            },
+            replace={
+                "bike_last_status": merges.merge_last_status(last_status, sightings),
+                "places": merges.merge_rows(warehouse.read("places"), polls.station_rows(parsed), "place_uid"),
+            },
         )
 
 
+def track_sightings(
+    warehouse: Warehouse, sightings: DataFrame, places: DataFrame, settings: LoadSettings = LoadSettings()
+) -> None:
+    """`track_polls` for sightings, which may be any part of a poll. Those loaded or paired before are skipped."""
+    span, last_status = state.span_of(sightings), state.last_status(warehouse)
+    with scratch_scope():
+        if warehouse.has("snapshots"):
+            sightings = lookup(sightings, warehouse.read("snapshots", span).select(POLL), POLL, "left_anti")
+        sightings, stations = _unpaired(warehouse, sightings, span), movements.known_stations(places)
+        warehouse.commit(
+            append={
+                "bike_movement": lambda: _new_movements(warehouse, last_status, sightings, stations, span, settings),
+                "paired_sightings": sightings.select(_SIGHTING),
+            },
+            replace={"bike_last_status": merges.merge_last_status(last_status, sightings)},
+        )
+
+
+def on_arrival(warehouse: Warehouse, during: TimeRange) -> DataFrame:
+    """The stored movements without those that a backfill or repair added afterwards."""
+    return warehouse.read("bike_movement", during).where("is_backfilled IS NOT TRUE")
+
+
 def movements_incremental(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: LoadSettings = LoadSettings()
 ) -> DataFrame:
     """Infer movements from the landed polls and each bike's last status, without pairing history again."""
     data = Warehouse(spark, data_dir)
-    warehouse = Warehouse.for_writing(spark, output, data)
-    with scratch_scope():
-        parsed, last_status = state.stage_load(warehouse, landed_polls(data, "bike").drop("payload"))
-        # Here a place is a station throughout if any of the polls lists it as one.
-        listed = movements.known_stations(warehouse.read("places"), polls.station_listings(parsed))
-        station_uids = listed.selectExpr("place_uid", "bigint(NULL) AS since_id")
-        track_sightings(warehouse, last_status, polls.sighting_rows(parsed).distinct(), station_uids, settings)
-    return warehouse.read("bike_movement", first_load=1).drop("movement_id")
+    warehouse, landed = Warehouse.for_writing(spark, output, data), data.read("live_polls")
+    track_polls(warehouse, landed, settings)
+    found = movements.reported(on_arrival(warehouse, state.span_of(landed)))
+    ends = landed.selectExpr(*(f"{name} AS end_{name}" for name in POLL)).distinct()
+    return found.join(ends, ends.columns, "left_semi").select(found.columns)
 
 
-def bike_last_status(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Bring the table of each bike's newest sighting up to date from the landed polls."""
+def bike_last_status(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: LoadSettings = LoadSettings()
+) -> DataFrame:
+    """Bring the table of each bike's newest sighting up to date from the landed polls, and keep their movements."""
     data = Warehouse(spark, data_dir)
     warehouse = Warehouse.for_writing(spark, output, data)
-    sightings = polls.sighting_rows(landed_polls(data, "bike"))
-    warehouse.commit(replace={"bike_last_status": merges.merge_last_status(state.last_status(warehouse), sightings)})
+    track_polls(warehouse, data.read("live_polls"), settings)
     return flat(warehouse.read("bike_last_status"))
 
 
@@ -68,18 +104,34 @@ def movements_backfill(
 ) -> DataFrame:
     """Rebuild movements from the full sighting history, add those that the movement table lacks, and return them."""
     warehouse = Warehouse.for_writing(spark, output, Warehouse(spark, data_dir))
-    warehouse.take_over("bike_movement")
-    pairs = movements.displacements(warehouse.read("bike_status"), settings.min_distance_m)
-    missing = movements.not_yet_stored(pairs, warehouse.read("bike_movement"))
-    classified = movements.classify(missing, movements.known_stations(warehouse.read("places")))
-    load = warehouse.commit(append={"bike_movement": movements.with_movement_id(classified)})
-    added = warehouse.read("bike_movement", first_load=load).drop("movement_id")
+    added = _missing(warehouse, movements.displacements(warehouse.read("bike_status"), settings.min_distance_m))
+    warehouse.commit(append={"bike_movement": added})
     log.info("Backfill added %d movements of at least %g m", added.count(), settings.min_distance_m)
-    return added
+    return movements.reported(added)
 
 
-def sighting_displacements(spark: SparkSession, data_dir: str, min_distance_m: float = 1) -> DataFrame:
-    """Every change of position between a bike's consecutive sightings, jitter included."""
+@materialized
+def repair_movements(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: LoadSettings = LoadSettings()
+) -> DataFrame:
+    """Make the movement table agree with the sightings in time order, and list each `action`: add or retract.
+
+    Pairing on arrival invents a backward movement for a late sighting, and hides the true ones around it.
+    A movement is only retracted while both its sightings are still stored.
+    """
+    warehouse = Warehouse.for_writing(spark, output, Warehouse(spark, data_dir))
+    stored, sightings = warehouse.read("bike_movement"), warehouse.read("bike_status")
+    right = materialize(movements.displacements(sightings, settings.min_distance_m))
+    added = _missing(warehouse, right)
+    retracted = materialize(movements.still_sighted(movements.not_yet_stored(stored, right), sightings))
+    actions = stack(added.selectExpr("'add' AS action", "*"), retracted.selectExpr("'retract' AS action", "*"))
+    if not actions.isEmpty():
+        warehouse.commit(replace={"bike_movement": stack(movements.not_yet_stored(stored, retracted), added)})
+    return movements.reported(actions)
+
+
+def sighting_displacements(spark: SparkSession, data_dir: str, min_distance_m: float = 0) -> DataFrame:
+    """Every pair of a bike's consecutive sightings that both have a position, with the distance between them."""
     return movements.displacements(Warehouse(spark, data_dir).read("bike_status"), min_distance_m)
 
 
@@ -93,3 +145,31 @@ def classify_movements(spark: SparkSession, data_dir: str, min_distance_m: float
 def jitter_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far bikes shift between sightings, to tune the distance threshold."""
     return movements.jitter_profile(Warehouse(spark, data_dir).read("bike_status"))
+
+
+def _unpaired(warehouse: Warehouse, sightings: DataFrame, span: TimeRange) -> DataFrame:
+    if not warehouse.has("paired_sightings"):
+        return sightings
+    # While ids rise, the files' statistics alone show that there is nothing to compare with.
+    since = F.col("snapshot_id") >= sightings.selectExpr("min(snapshot_id)").scalar()
+    return lookup(sightings, warehouse.read("paired_sightings", span).where(since), _SIGHTING, "left_anti")
+
+
+def _new_movements(
+    warehouse: Warehouse,
+    last_status: DataFrame,
+    unpaired: DataFrame,
+    stations: DataFrame,
+    span: TimeRange,
+    settings: LoadSettings,
+) -> DataFrame:
+    """The one pairing step of all incremental jobs."""
+    pairs = movements.arrival_displacements(last_status, unpaired, settings.min_distance_m)
+    new = movements.not_yet_stored(pairs, warehouse.read("bike_movement", span))
+    return movements.for_storage(movements.classify(new, stations), is_backfilled=False)
+
+
+def _missing(warehouse: Warehouse, pairs: DataFrame) -> DataFrame:
+    missing = movements.not_yet_stored(pairs, warehouse.read("bike_movement"))
+    classified = movements.classify(missing, movements.known_stations(warehouse.read("places")))
+    return materialize(movements.for_storage(classified, is_backfilled=True))

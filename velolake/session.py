@@ -4,6 +4,8 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from functools import cache
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -23,7 +25,7 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_CONCURRENT_ACTIONS = 8
+_CONCURRENT_ACTIONS = 12
 
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
@@ -59,3 +61,14 @@ def concurrently[T](spark: SparkSession, actions: Mapping[str, Callable[[], T]])
             for name, action in actions.items()
         }
     return {name: future.result() for name, future in running.items()}
+
+
+def shared[T](action: Callable[[], T]) -> Callable[[], T]:
+    """For a result that several concurrent actions need: the first to ask computes it, and the others wait."""
+    lock, once = Lock(), cache(action)
+
+    def result() -> T:
+        with lock:
+            return once()
+
+    return result

@@ -19,12 +19,15 @@ COUNTERS = (
     "free_special_racks",
 )
 
-_PERIOD_KEYS = {"month": month_key, "day": day_key}
+_PERIOD_KEYS = {"month": month_key, "day": day_key, "block": lambda number: f"({number} div 10000)"}
 
 
 @dataclass
 class Table:
-    """A table's columns, the time by whose UTC `period` it is laid out, and values for old rows."""
+    """A table's columns, the time by whose UTC `period` it is laid out, and values for old rows.
+
+    A table laid out by `block` has a serial number in place of the time.
+    """
 
     ddl: str
     time_column: str | None = None
@@ -37,8 +40,8 @@ class Table:
 
     @property
     def period_key(self) -> str:
-        """The expression for the folder that a row belongs in."""
-        return _PERIOD_KEYS[self.period](self.time_column)
+        """The expression for the folder that a row belongs in; 0 for one without a time."""
+        return f"coalesce({_PERIOD_KEYS[self.period](self.time_column)}, 0)"
 
     def with_defaults(self, rows: DataFrame) -> DataFrame:
         """Fill in the values that rows of an older layout are taken to have."""
@@ -68,6 +71,9 @@ VEHICLE_TYPE_ATTRIBUTES = (
 _COUNTERS = ", ".join(f"{counter} int" for counter in COUNTERS)
 _BIKE_STATE = """place_uid bigint, active boolean, state string, pedelec_battery int, battery_pack_pct int,
     battery_range_km double, lat double, lng double"""
+_DISPLACEMENT = """bike_number string, start_snapshot_id bigint, end_snapshot_id bigint,
+    start_fetched_at timestamp, end_fetched_at timestamp, start_place_uid bigint, end_place_uid bigint,
+    start_lat double, start_lng double, end_lat double, end_lng double, distance_m int, duration_seconds int"""
 
 _LANDED = {
     "live_polls": Table("snapshot_id bigint, domain string, fetched_at timestamp, payload string", "fetched_at"),
@@ -126,10 +132,8 @@ _HISTORY = {
     ),
     "bike_status": Table(f"snapshot_id bigint, fetched_at timestamp, bike_number string, {_BIKE_STATE}", "fetched_at"),
     "bike_movement": Table(
-        """movement_id bigint, bike_number string, start_snapshot_id bigint, end_snapshot_id bigint,
-        start_fetched_at timestamp, end_fetched_at timestamp, start_place_uid bigint, end_place_uid bigint,
-        start_lat double, start_lng double, end_lat double, end_lng double, distance_m int, duration_seconds int,
-        is_station_to_station boolean, confidence int, movement_reason string""",
+        f"""movement_id bigint, {_DISPLACEMENT}, is_station_to_station boolean, confidence int,
+        movement_reason string, is_backfilled boolean""",
         "end_fetched_at",
         defaults={"movement_reason": "place_change"},
     ),
@@ -141,6 +145,12 @@ _HISTORY = {
     "rejected_polls": Table(
         "snapshot_id bigint, domain string, fetched_at timestamp, reject_reason string, payload string", "fetched_at"
     ),
+    "load_events": Table(
+        """snapshot_id bigint, event string, level string, domain string, fetched_at timestamp, cities bigint,
+        places bigint, bikes bigint, movements bigint, reject_reason string, gap_start timestamp, gap_seconds bigint,
+        missing_count bigint""",
+        "fetched_at",
+    ),
     "skipped_documents": Table(
         "fetch_id bigint, domain string, source string, url string, fetched_at timestamp, skip_reason string",
         "fetched_at",
@@ -149,10 +159,15 @@ _HISTORY = {
 
 # What a load must remember so that the next one need not read history.
 _STATE = {
-    "bike_last_status": Table(
-        f"bike_number string, snapshot_id bigint, fetched_at timestamp, {_BIKE_STATE}, merged_through_id bigint"
-    ),
+    "bike_last_status": Table(f"bike_number string, snapshot_id bigint, fetched_at timestamp, {_BIKE_STATE}"),
     "feed_last_seen": Table("domain string, fetched_at timestamp"),
+    "latest_polls": Table("listed_in string, domain string, snapshot_id bigint, fetched_at timestamp"),
+    "paired_sightings": Table("snapshot_id bigint, fetched_at timestamp, bike_number string", "fetched_at", "day"),
+    "gbfs_documents": Table(_LANDED["meta_feeds"].ddl, "refresh_id", "block"),
+    "active_bike_visits": Table("window_end timestamp, bike_number string", "window_end", "day"),
+    "hotspot_visits": Table("place_uid bigint, hour_start timestamp, bike_number string", "hour_start", "day"),
+    "sighting_digests": Table(_DISPLACEMENT, "end_fetched_at", "day"),
+    "digested_files": Table("file string, day int"),
 }
 
 _DERIVED = {
@@ -163,6 +178,7 @@ _DERIVED = {
         """container string, line_no bigint, service string, ts timestamp, level string, logger string, event string,
         msg string, error string, content string""",
         "ts",
+        "day",
     ),
     "hourly_trips": Table(
         "hour_start timestamp, trips bigint, avg_distance_m double, avg_duration_min double", "hour_start"

@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -18,10 +19,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def partition_values(self, folder: str, column: str) -> list[str]:
-        """The values of the `column=value` folders directly inside a folder."""
-        names = (status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
-        return sorted(name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}="))
+    def names(self, folder: str) -> list[str]:
+        """What lies directly inside a folder, if that exists, without the markers that Spark's readers skip too."""
+        listing = self._system.globStatus(self._path(f"{_literal(folder)}/[^_.]*"))
+        return sorted(status.getPath().getName() for status in listing or ())
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
@@ -30,17 +31,26 @@ class Files:
         finally:
             stream.close()
 
-    def create(self, path: str, content: bytes) -> None:
+    def create(self, path: str, content: bytes = b"") -> None:
         """Create a file that appears whole or not at all. An existing file is never replaced."""
-        draft = self._path(f"{path}.{uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
+        draft = f"{path}.{uuid4().hex}.draft"
+        stream = self._system.create(self._path(draft), False)
         try:
             stream.write(bytearray(content))
         finally:
             stream.close()
-        if self.exists(path) or not self._system.rename(draft, self._path(path)):
-            self._system.delete(draft, False)
-            raise FileExistsError(path)
+        try:
+            self.move(draft, path)
+        except FileExistsError:
+            self._system.delete(self._path(draft), False)
+            raise
+
+    def move(self, source: str, destination: str) -> None:
+        """Give a file or folder another name, which must be new."""
+        target = self._path(destination)
+        self._system.mkdirs(target.getParent())
+        if self._system.exists(target) or not self._system.rename(self._path(source), target):
+            raise FileExistsError(destination)
 
 
 class OwnFolder(Files):
@@ -52,10 +62,7 @@ class OwnFolder(Files):
 
     def hand_over(self, destination: str) -> None:
         """Give the folder its final name, which must be new."""
-        target = self._path(destination)
-        self._system.mkdirs(target.getParent())
-        if self.exists(destination) or not self._system.rename(self._path(self.location), target):
-            raise FileExistsError(destination)
+        self.move(self.location, destination)
 
     def remove(self) -> None:
         self._system.delete(self._path(self.location), True)
@@ -63,3 +70,7 @@ class OwnFolder(Files):
     def remove_at_exit(self) -> None:
         self._system.mkdirs(self._path(self.location))
         self._system.deleteOnExit(self._path(self.location))
+
+
+def _literal(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

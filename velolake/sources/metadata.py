@@ -9,6 +9,7 @@ from velolake.functions.documents import TEXT, TEXT_OR_NUMBER, filled_text, obje
 from velolake.functions.expressions import once
 
 ZONE_SOURCES = ("zone-service", "flexzone")
+GBFS_SOURCES = ("gbfs-index", "gbfs-feed")
 
 # The fields of a zone feed, a GBFS vehicle type, and a GBFS index or feed.
 _ZONE_FEED = {"features": [{"id": "variant", "properties": "variant", "geometry": "variant"}]}
@@ -69,7 +70,7 @@ def zone_rows(documents: DataFrame) -> DataFrame:
 
 def gbfs_documents(meta_feeds: DataFrame) -> DataFrame:
     """GBFS indexes with the `feed_url` of their first English `vehicle_types` entry, and feeds with their `items`."""
-    documents = _parsed(meta_feeds.where("source IN ('gbfs-index', 'gbfs-feed')"), _GBFS_DOCUMENT).selectExpr(
+    documents = _parsed(meta_feeds.where(f"source IN {GBFS_SOURCES}"), _GBFS_DOCUMENT).selectExpr(
         "* EXCEPT (document)",
         "document IS NULL AS unreadable",
         "get(filter(document.data.en.feeds, feed -> feed.name = 'vehicle_types'), 0).url AS feed_url",

@@ -120,6 +120,14 @@ def overview_rows(parsed: DataFrame) -> DataFrame:
     )
 
 
+def listings(parsed: DataFrame) -> DataFrame:
+    """Each accepted poll once for every status table, of bikes or cities, that it is `listed_in`."""
+    tables = "array_compact(array(if(bikes > 0, 'bike_status', NULL), if(cities > 0, 'city_status', NULL)))"
+    return overview_rows(accepted(parsed)).selectExpr(
+        f"explode({tables}) AS listed_in", "domain", "snapshot_id", "fetched_at"
+    )
+
+
 def rejected_rows(parsed: DataFrame) -> DataFrame:
     """The polls that cannot be loaded, whole, for the quarantine table."""
     return parsed.where("reject_reason IS NOT NULL").select(

@@ -1,31 +1,30 @@
-"""A folder of Parquet tables to which a job adds several tables' rows at once, or nothing.
+"""A folder of plain Parquet tables, which any Parquet reader can open.
 
-    <root>/<table>.parquet                    plain files, such as an export or landed input
-    <root>/<table>/month=YYYYMM/load=N/       history that load N wrote
-    <root>/<table>/load=N/                    a merged table as load N left it
-    <root>/_versions/N.json                   which loads count
+    <root>/<table>/month=YYYYMM/     a history table; a few are laid out by day instead
+    <root>/<table>/                  any other table
+    <root>/<table>.parquet           an export or landed input, which counts until the table is first written
+    <root>/_replaced/<time>/         the folders that a job replaced, as its backup
 
-Spark's writer puts each load into folders of its own, and one small record then makes them visible.
-So a job can read the table it replaces, a failed job leaves no trace, and no file is overwritten or
-removed. The record says since which load each table, and each of its months, has been written, and
-which loads never finished. A warehouse takes one writer at a time and any number of readers.
+A job writes all its tables to a staging folder, and only then moves them into place. So it can read the table
+that it replaces, and one that fails adds nothing. If it stops while moving, the next writer finishes that first.
+A warehouse takes one writer at a time.
 """
 
-import json
-from bisect import bisect_left
 from collections.abc import Callable, Mapping
-from copy import deepcopy
-from functools import partial, reduce
+from datetime import UTC, datetime
+from functools import partial
+from itertools import chain
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from velolake.functions.times import ALL_TIME, TimeRange
 from velolake.session import concurrently, session_options
-from velolake.sources.catalog import TABLES, Table
-from velolake.sources.files import Files
+from velolake.sources.catalog import TABLES
+from velolake.sources.files import Files, OwnFolder
 from velolake.sources.scratch import new_folder
 
-type Rows = DataFrame | Callable[[], DataFrame]
+# Rows given as a function are planned while others are written. It may return None to leave the table alone.
+type Rows = DataFrame | Callable[[], DataFrame | None]
 
 WRITE_OPTIONS = {
     # Spark's default, INT96, has no statistics, so time filters could not skip row groups.
@@ -36,184 +35,167 @@ WRITE_OPTIONS = {
 
 
 class Warehouse:
-    """The tables under `root` as of its newest version, or as of an earlier `version`."""
+    """The tables under `root`. Those that it lacks are read from the folder that it was started from, if any."""
 
-    def __init__(self, spark: SparkSession, root: str, version: int | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self._files = Files(spark, str(root))
         self.root = self._files.absolute(str(root))
-        self.version = self._newest_version() if version is None else version
-        self._state = {"base": None, "unfinished": [], "tables": {}}
-        if self.version:
-            self._state = json.loads(self._files.read_text(self._record(self.version)))
-        self._base = Warehouse(spark, *self._state["base"]) if self._state["base"] else None
+        self._is_started = self._files.exists(f"{self.root}/_origin")
+        origin = self._is_started and self._files.read_text(f"{self.root}/_origin")
+        self._origin = Warehouse(spark, origin) if origin else None
+        self._own_files: dict[str, list[str]] = {}
 
     @classmethod
-    def for_writing(cls, spark: SparkSession, root: str | None, base: "Warehouse | None" = None) -> "Warehouse":
-        """Open the warehouse at `root`, or start it; without a root, in a new shared scratch folder.
-
-        A new warehouse begins with the tables of `base`, which it reads in place and never changes.
-        """
+    def for_writing(cls, spark: SparkSession, root: str | None, origin: "Warehouse | None" = None) -> "Warehouse":
+        """Open the warehouse at `root`, or start it from `origin`; without a root, in a new shared scratch folder."""
         warehouse = cls(spark, root or new_folder(spark).location)
-        if not warehouse.version:
-            if base and base.root != warehouse.root:
-                warehouse._base = base
-                warehouse._state["base"] = [base.root, base.version]
-            warehouse._publish(warehouse._state)
+        files, root = warehouse._files, warehouse.root
+        if not warehouse._is_started:
+            files.create(f"{root}/_origin", origin.root.encode() if origin and origin.root != root else b"")
+            return cls(spark, root)
+        for name in files.names(f"{root}/_staging"):
+            if files.exists(f"{root}/_staging/{name}/_COMPLETE"):
+                warehouse._move_in(f"{root}/_staging/{name}")
         return warehouse
 
     def has(self, name: str) -> bool:
-        """Whether the table has been written, here or in the base, or exists as plain files."""
-        if name in self._state["tables"]:
-            return True
-        return self._base.has(name) if self._base else self._files.exists(f"{self.root}/{name}.parquet")
+        return self._location(name) is not None
 
-    def read(self, name: str, during: TimeRange = ALL_TIME, first_load: int = 0) -> DataFrame:
-        """A table in the current layout. Only the folders that `during` touches are listed and read.
+    def has_written(self, name: str) -> bool:
+        """Whether the table lies here in a folder of its own, rather than in an export or the origin."""
+        return self._files.exists(f"{self.root}/{name}")
 
-        A positive `first_load` gives just what this warehouse's loads wrote from that one on.
-        """
-        rows = self.read_periods(name, during.touches, first_load)
-        return rows if during == ALL_TIME else rows.where(during.holds(self._table(name).time_column))
+    def has_receipt(self, receipt: str) -> bool:
+        """Whether a commit has left this receipt."""
+        return self._files.exists(f"{self.root}/_receipts/{receipt}")
+
+    def read(self, name: str, during: TimeRange = ALL_TIME) -> DataFrame:
+        """A table in the current layout. Only the folders that `during` touches are listed and read."""
+        rows = self.read_periods(name, during.touches)
+        return rows if during == ALL_TIME else rows.where(during.holds(TABLES[name].time_column))
 
     def read_newest_period(self, name: str) -> DataFrame:
         """A table without the month or day folders that cannot hold its greatest time."""
-        newest = max(self._state["tables"].get(name, {}).get("periods", ()), default="")
+        newest = max(self._periods(name, self._location(name)) or (), default="")
         return self.read_periods(name, lambda period: period >= newest)
 
-    def read_periods(self, name: str, wanted: Callable[[str], bool], first_load: int = 0) -> DataFrame:
+    def read_periods(self, name: str, wanted: Callable[[str], bool]) -> DataFrame:
         """A table without the month or day folders whose key is not `wanted`."""
-        table = self._table(name)
-        parts = self._parts(name, lambda: self.spark.read.schema(table.ddl), wanted, first_load)
-        if not parts:
+        table, location = TABLES.get(name), self._location(name)
+        if not location and not (table and self._is_started):
+            raise FileNotFoundError(f"{self.root} has no table {name}")
+        if not table:
+            return self.spark.read.parquet(location)
+        periods = self._periods(name, location)
+        folders = [location] if periods is None else [folder for key, folder in periods.items() if wanted(key)]
+        if not folders:
             return self.spark.sql(f"SELECT inline(array(cast(NULL AS struct<{table.ddl}>))) LIMIT 0")
-        return table.with_defaults(reduce(DataFrame.unionByName, parts))
+        return table.with_defaults(self.spark.read.schema(table.ddl).parquet(*folders))
 
     def read_as_stored(self, name: str) -> DataFrame:
         """A table with exactly the columns that any of its files has."""
-        parts = self._parts(name, lambda: self.spark.read.option("mergeSchema", True), ALL_TIME.touches, 0)
-        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts) if parts else self.read(name)
+        location = self._location(name)
+        periods = self._periods(name, location)
+        folders = [location] if periods is None else periods.values()
+        return self.spark.read.parquet(*folders, mergeSchema=True) if folders else self.read(name)
+
+    def count(self, name: str) -> DataFrame:
+        """A table's `row_count`, which Parquet's footers give without its schema being inferred first."""
+        return self.spark.read.schema("_any int").parquet(self._location(name)).selectExpr("count(*) AS row_count")
 
     def commit(
         self,
         append: Mapping[str, Rows] | None = None,
         replace: Mapping[str, Rows] | None = None,
         replace_periods: Mapping[str, Rows] | None = None,
-    ) -> int:
-        """Write tables side by side, make them visible together, and return the load's number.
+        receipt: str | None = None,
+    ) -> None:
+        """Write tables side by side, and move them into place once all are complete.
 
-        `append` adds history, `replace` supersedes whole tables, and `replace_periods` supersedes the
-        months or days for which it brings rows. Rows given as a function are planned while others are written.
+        `append` adds rows, `replace` supersedes whole tables, and `replace_periods` supersedes the months or days
+        for which it brings rows. The first write of a table that so far lay elsewhere brings its old rows along.
+        A `receipt` is left together with the tables, for work that must be done only once.
         """
-        append, replace, replace_periods = append or {}, replace or {}, replace_periods or {}
-        load, done = self.version + 1, deepcopy(self._state)
-        self._publish({**self._state, "unfinished": [*self._state["unfinished"], load]})
-
-        def write(name: str, rows: Rows) -> None:
-            rows = rows() if callable(rows) else rows
-            if name in replace:
-                done["tables"][name] = {"since": load, "periods": {}}
-            entry = done["tables"].setdefault(name, {"since": 0, "periods": {}})
-            if name not in TABLES:
-                entry["ddl"] = rows.schema.toNullable().toDDL()
-            for period in self._write(name, rows, load):
-                if name in replace_periods:
-                    entry["periods"][period] = load
+        staging = OwnFolder(self.spark, f"{self.root}/_staging")
+        steps = {"append": append or {}, "replace_periods": replace_periods or {}}
+        elsewhere = [name for name in chain(*steps.values()) if not self.has_written(name) and self.has(name)]
+        steps |= {"adopt": {name: partial(self._for_adoption, name) for name in elsewhere}, "replace": replace or {}}
+        writes = {
+            f"{step}/{name}": partial(_write, name, rows, f"{staging.location}/{step}/{name}")
+            for step, tables in steps.items()
+            for name, rows in tables.items()
+        }
+        try:
+            with session_options(self.spark, WRITE_OPTIONS):
+                concurrently(self.spark, writes)
+        except BaseException:
+            staging.remove()
+            raise
+        if receipt:
+            staging.create(f"{staging.location}/receipts/{receipt}")
+        staging.create(f"{staging.location}/_COMPLETE")
+        self._move_in(staging.location)
+        staging.remove()
+
+    def _move_in(self, staging: str) -> None:
+        """Move whatever a complete staging folder still holds into place.
+
+        What a job replaces of its own writing needs no backup, and goes with its staging folder. So a continuous
+        job does not keep a copy for every batch.
+        """
+        files, backup = self._files, f"{self.root}/_replaced/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+
+        def move(source: str, path: str, replaced_depth: int | None) -> None:
+            for name in files.names(source):
+                target = f"{self.root}{path}/{name}"
+                if path.count("/") == replaced_depth:
+                    if files.exists(target):
+                        is_own = files.names(target) == self._own_files.get(target)
+                        files.move(target, f"{f'{staging}/outdated' if is_own else backup}{path}/{name}")
+                    self._own_files[target] = [file for file in files.names(f"{source}/{name}") if "=" not in file]
+                if files.exists(target):
+                    move(f"{source}/{name}", f"{path}/{name}", replaced_depth)
                 else:
-                    entry["periods"].setdefault(period, entry["since"])
-
-        with session_options(self.spark, WRITE_OPTIONS):
-            tables = {**append, **replace, **replace_periods}
-            concurrently(self.spark, {name: partial(write, name, rows) for name, rows in tables.items()})
-        self._publish(done)
-        return load
-
-    def take_over(self, name: str) -> None:
-        """Copy a table that still rests on plain files or on the base into this warehouse's own layout."""
-        if not self._state["tables"].get(name, {}).get("since"):
-            self.commit(replace={name: self.read(name)})
-
-    def superseded_folders(self) -> list[str]:
-        """The load folders that neither this version nor any later one reads, for a retention job to expire."""
-        superseded = []
-        for name, entry in self._state["tables"].items():
-            table, folder = self._table(name), f"{self.root}/{name}"
-            first_loads = {folder: entry["since"]}
-            for key in self._files.partition_values(folder, table.period):
-                first_loads[f"{folder}/{table.period}={key}"] = entry["periods"].get(key, entry["since"])
-            for parent, first in first_loads.items():
-                loads = self._files.partition_values(parent, "load")
-                superseded += [f"{parent}/load={load}" for load in loads if int(load) < first]
-        return superseded
-
-    def _parts(
-        self, name: str, reader: Callable[[], DataFrameReader], wanted: Callable[[str], bool], first_load: int
-    ) -> list[DataFrame]:
-        """The rows that the table began with and the rows of its loads, as far as either still counts."""
-        if not self.version and not self.has(name):
-            raise FileNotFoundError(f"{self.root} has no table {name}")
-        entry = self._state["tables"].get(name)
-        parts = self._loaded(name, reader, wanted, first_load) if entry else []
-        if first_load or (entry and entry["since"]):
-            return parts
-
-        plain = f"{self.root}/{name}.parquet"
-        if self._base:
-            initial = self._base._parts(name, reader, wanted, 0) if self._base.has(name) else []
-        else:
-            initial = [reader().parquet(plain)] if self._files.exists(plain) else []
-        if replaced := entry and ", ".join(key for key, since in entry["periods"].items() if since):
-            initial = [part.where(f"{self._table(name).period_key} NOT IN ({replaced})") for part in initial]
-        return initial + parts
-
-    def _loaded(
-        self, name: str, reader: Callable[[], DataFrameReader], wanted: Callable[[str], bool], first_load: int
-    ) -> list[DataFrame]:
-        table, entry = self._table(name), self._state["tables"][name]
-        if not table.time_column:
-            return [reader().parquet(f"{self.root}/{name}/load={entry['since']}")]
-        periods = {key: max(since, first_load) for key, since in entry["periods"].items() if wanted(key)}
-        if not periods:
-            return []
-        since = f"CASE {table.period} {' '.join(f'WHEN {key} THEN {load}' for key, load in periods.items())} END"
-        counts = [
-            f"load BETWEEN {since} AND {self.version}",
-            *(f"load <> {load}" for load in self._state["unfinished"]),
-        ]
-        folders = (f"{self.root}/{name}/{table.period}={key}" for key in periods)
-        rows = reader().option("basePath", f"{self.root}/{name}").parquet(*folders)
-        return [rows.where(" AND ".join(counts)).drop(table.period, "load")]
-
-    def _write(self, name: str, rows: DataFrame, load: int) -> list[str]:
-        """Write one table's part of a load, and return the periods that it has rows for."""
-        table, folder = TABLES.get(name), f"{self.root}/{name}"
-        if table:
-            declared = {column.name: column.dataType.simpleString() for column in table.schema}
-            if wrong := [column for column, kind in rows.dtypes if declared.get(column, kind) != kind]:
-                raise TypeError(f"{name} declares other types for {', '.join(wrong)}")
-        if not (table and table.time_column):
-            rows.write.parquet(f"{folder}/load={load}")
-            return []
-        keyed = rows.selectExpr("*", f"{table.period_key} AS {table.period}", f"{load} AS load")
-        keyed.write.partitionBy(table.period, "load").mode("append").parquet(folder)
-        periods = self._files.partition_values(folder, table.period)
-        return [key for key in periods if self._files.exists(f"{folder}/{table.period}={key}/load={load}")]
-
-    def _table(self, name: str) -> Table:
-        return TABLES.get(name) or Table(self._state["tables"][name]["ddl"])
-
-    def _record(self, version: int) -> str:
-        return f"{self.root}/_versions/{version}.json"
-
-    def _newest_version(self) -> int:
-        """Versions have no holes, so the newest is found without listing them all."""
-        limit = 1
-        while self._files.exists(self._record(limit)):
-            limit *= 2
-        return bisect_left(range(1, limit), True, key=lambda version: not self._files.exists(self._record(version)))
-
-    def _publish(self, state: dict) -> None:
-        """Fails with FileExistsError if another writer has published since this one opened the warehouse."""
-        self._files.create(self._record(self.version + 1), json.dumps(state).encode())
-        self._state = state
-        self.version += 1
+                    files.move(f"{source}/{name}", target)
+
+        for step, replaced_depth in (("adopt", 0), ("replace", 0), ("replace_periods", 1), ("append", None)):
+            move(f"{staging}/{step}", "", replaced_depth)
+        move(f"{staging}/receipts", "/_receipts", None)
+
+    def _for_adoption(self, name: str) -> DataFrame:
+        """A table with all the columns that it is stored with, in the declared types."""
+        rows = self.read_as_stored(name)
+        return rows.withColumns({column: rows[column].cast(kind) for column, kind in _mistyped(name, rows).items()})
+
+    def _location(self, name: str) -> str | None:
+        for location in (f"{self.root}/{name}", f"{self.root}/{name}.parquet"):
+            if self._files.exists(location):
+                return location
+        return self._origin and self._origin._location(name)
+
+    def _periods(self, name: str, location: str | None) -> dict[str, str] | None:
+        """The folder of each month or day, or None for a table that is not laid out so."""
+        if not location:
+            return {}
+        if not TABLES[name].time_column or location.endswith(".parquet"):
+            return None
+        return {folder.partition("=")[2]: f"{location}/{folder}" for folder in self._files.names(location)}
+
+
+def _mistyped(name: str, rows: DataFrame) -> dict[str, str]:
+    """The declared type of each column that has another."""
+    declared = {column.name: column.dataType.simpleString() for column in TABLES[name].schema}
+    return {column: declared[column] for column, kind in rows.dtypes if declared.get(column, kind) != kind}
+
+
+def _write(name: str, rows: Rows, folder: str) -> None:
+    rows, table = rows() if callable(rows) else rows, TABLES.get(name)
+    if rows is None:
+        return
+    if table and (wrong := _mistyped(name, rows)):
+        raise TypeError(f"{name} declares other types for {', '.join(wrong)}")
+    if table and table.time_column:
+        rows.selectExpr("*", f"{table.period_key} AS {table.period}").write.partitionBy(table.period).parquet(folder)
+    else:
+        rows.write.parquet(folder)

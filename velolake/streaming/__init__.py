@@ -5,4 +5,5 @@ query. With `every_s` it runs continuously; without, it stops once it has caught
 in the output, so starting a job again resumes it without losing or repeating rows.
 
 Each `stream_*` function replays a stored table through such a job and returns the final result.
+Called again on the same output, it goes on where it stopped.
 """

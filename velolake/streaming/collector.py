@@ -12,9 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 from velolake.operators import gaps, movements
 from velolake.operators.frames import stack, summarize
 from velolake.plans import state
+from velolake.plans.dimensions import load_vehicle_types, load_zones
 from velolake.plans.ingest import load_polls, poll_report
+from velolake.plans.state import POLL
 from velolake.plans.tracking import track_sightings
 from velolake.settings import LoadSettings
+from velolake.sources import metadata
+from velolake.sources.catalog import TABLES
 from velolake.sources.warehouse import Warehouse
 from velolake.streaming.runner import replay, start_loading
 
@@ -24,10 +28,35 @@ def start_ingest(
 ) -> StreamingQuery:
     """Load polls as they land and keep every table current. A bad poll is quarantined and stops nothing."""
     return start_loading(
-        polls, output, "ingest", lambda warehouse, batch: load_polls(warehouse, batch, settings), every_s
+        polls, output, "ingest", lambda warehouse, batch, _: load_polls(warehouse, batch, settings), every_s
     )
 
 
+def start_all_feeds(
+    polls: DataFrame,
+    documents: DataFrame,
+    output: str,
+    settings: LoadSettings = LoadSettings(),
+    zones: bool = True,
+    vehicle_types: bool = True,
+    every_s: float | None = None,
+) -> StreamingQuery:
+    """Load polls, and zone and vehicle-type documents, as they land. An unusable document is listed and skipped.
+
+    Both inputs are one stream, so that the warehouse has a single writer.
+    """
+    side_feeds = {load_zones: metadata.ZONE_SOURCES * zones, load_vehicle_types: metadata.GBFS_SOURCES * vehicle_types}
+
+    def load(warehouse: Warehouse, batch: DataFrame, _: str) -> None:
+        load_polls(warehouse, batch.where("is_poll").select(TABLES["live_polls"].schema.names), settings)
+        for load_documents, sources in side_feeds.items():
+            landed = batch.where(batch["source"].isin(*sources)).select(TABLES["meta_feeds"].schema.names)
+            if not landed.isEmpty():
+                load_documents(warehouse, landed)
+
+    return start_loading(stack(polls.selectExpr("*", "true AS is_poll"), documents), output, "all_feeds", load, every_s)
+
+
 def start_movements(
     sightings: DataFrame,
     output: str,
@@ -35,14 +64,13 @@ def start_movements(
     settings: LoadSettings = LoadSettings(),
     every_s: float | None = None,
 ) -> StreamingQuery:
-    """Append movements as sightings arrive in `snapshot_id` order.
+    """Append movements as sightings arrive. Within a batch, they count in `snapshot_id` order.
 
     Stations are read anew from `data_dir` for each batch.
     """
 
-    def load(warehouse: Warehouse, batch: DataFrame) -> None:
-        places = Warehouse(warehouse.spark, data_dir).read("places")
-        track_sightings(warehouse, state.last_status(warehouse), batch, movements.known_stations(places), settings)
+    def load(warehouse: Warehouse, batch: DataFrame, _: str) -> None:
+        track_sightings(warehouse, batch, Warehouse(warehouse.spark, data_dir).read("places"), settings)
 
     return start_loading(sightings, output, "movements", load, every_s)
 
@@ -52,11 +80,12 @@ def start_gaps(
 ) -> StreamingQuery:
     """Append feed gaps as snapshots arrive in `snapshot_id` order."""
 
-    def load(warehouse: Warehouse, batch: DataFrame) -> None:
+    def load(warehouse: Warehouse, batch: DataFrame, receipt: str) -> None:
         seen = state.feed_last_seen(warehouse)
         warehouse.commit(
-            append={"snapshot_gaps": gaps.arrival_gaps(seen, batch, settings.poll_interval_s)},
+            append={"snapshot_gaps": gaps.arrival_gaps(seen, batch, settings.poll_interval_s).drop("snapshot_id")},
             replace={"feed_last_seen": gaps.last_seen(seen, batch)},
+            receipt=receipt,
         )
 
     return start_loading(snapshots.select("snapshot_id", "domain", "fetched_at"), output, "gaps", load, every_s)
@@ -64,32 +93,64 @@ def start_gaps(
 
 def stream_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the landed polls onto the stored tables, and report what was written for each network."""
-    data = Warehouse(spark, data_dir)
-    warehouse = replay(data, "live_polls", "snapshot_id", start_ingest, Warehouse.for_writing(spark, output, data).root)
-    written = stack(
-        poll_report(warehouse),
-        warehouse.read("rejected_polls", first_load=1).select("domain", "reject_reason"),
-        warehouse.read("snapshot_gaps", first_load=1).select("domain", "gap_end"),
-    )
+    warehouse, landed = _stream_polls(spark, data_dir, output)
+    troubles = _events_of(warehouse, landed).select("domain", "reject_reason", "gap_start")
     totals = {"city_rows": "cities", "station_rows": "places", "sightings": "bikes", "movements": "movements"}
     return summarize(
-        written,
+        stack(poll_report(warehouse, landed), troubles),
         ["domain"],
         "count(snapshot_id) AS accepted",
         "count(reject_reason) AS rejected",
         *(f"coalesce(sum({per_poll}), 0) AS {name}" for name, per_poll in totals.items()),
-        "count(gap_end) AS gaps",
+        "count(gap_start) AS gaps",
         "max(fetched_at) AS last_fetched_at",
     )
 
 
+def stream_load_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Stream the landed polls onto the stored tables, and list each one's summary or failure, and each gap."""
+    return _events_of(*_stream_polls(spark, data_dir, output))
+
+
+def stream_all_feeds(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Stream polls and their side feeds onto the stored tables, and list the zones and vehicle types."""
+    data = Warehouse(spark, data_dir)
+    orders = {"live_polls": "snapshot_id", "meta_feeds": "fetch_id"}
+    warehouse = replay(data, orders, start_all_feeds, Warehouse.for_writing(spark, output, data).root)
+    fleets = summarize(warehouse.read("bikes"), ["bike_type_id AS vehicle_type_id"], "count(*) AS bikes")
+    zones = warehouse.read("zones").selectExpr(
+        "'zone' AS kind", "zone_id AS entry_id", "name", "zone_type AS category", "vertices"
+    )
+    types = warehouse.read("vehicle_types").join(fleets, "vehicle_type_id", "left")
+    types = types.selectExpr(
+        "'vehicle_type' AS kind",
+        "vehicle_type_id AS entry_id",
+        "name",
+        "form_factor AS category",
+        "max_range_meters",
+        "coalesce(bikes, 0) AS bikes",
+    )
+    return stack(zones, types)
+
+
 def stream_movements(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The movements that the sighting history gives when it arrives as a stream."""
     job = partial(start_movements, data_dir=data_dir)
-    streamed = replay(Warehouse(spark, data_dir), "bike_status", "snapshot_id", job, output)
-    return streamed.read("bike_movement").drop("movement_id")
+    streamed = replay(Warehouse(spark, data_dir), {"bike_status": "snapshot_id"}, job, output)
+    return movements.reported(streamed.read("bike_movement"))
 
 
 def stream_gaps(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The gaps that the snapshots give when they arrive as a stream."""
-    return replay(Warehouse(spark, data_dir), "snapshots", "snapshot_id", start_gaps, output).read("snapshot_gaps")
+    return replay(Warehouse(spark, data_dir), {"snapshots": "snapshot_id"}, start_gaps, output).read("snapshot_gaps")
+
+
+def _stream_polls(spark: SparkSession, data_dir: str, output: str | None) -> tuple[Warehouse, DataFrame]:
+    data = Warehouse(spark, data_dir)
+    output = Warehouse.for_writing(spark, output, data).root
+    return replay(data, {"live_polls": "snapshot_id"}, start_ingest, output), data.read("live_polls")
+
+
+def _events_of(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
+    events = warehouse.read("load_events", state.span_of(landed))
+    return events.join(landed.select(POLL).distinct(), POLL, "left_semi").select(events.columns)

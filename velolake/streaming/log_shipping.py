@@ -1,25 +1,34 @@
 """Shipping container logs into a searchable table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from velolake.operators import collector_logs
+from velolake.plans import state
 from velolake.sources.logs import project_lines
+from velolake.sources.scratch import cached
 from velolake.sources.warehouse import Warehouse
-from velolake.streaming.runner import replay, start
+from velolake.streaming.runner import replay, start_loading
 
 
 def start_log_events(log_lines: DataFrame, output: str, every_s: float | None = None) -> StreamingQuery:
     """Append each of the project's lines to `log_events` once, however often or late it is delivered.
 
-    The state store keeps the key of every line seen, and the file sink commits each batch exactly once.
+    The job keeps no state. A repeated line has its original's time, so it is looked up in the table around that time.
     """
-    events = collector_logs.events(project_lines(log_lines).dropDuplicates(list(collector_logs.LINE_KEY)))
-    writer = events.writeStream.format("parquet").option("path", f"{output}/log_events.parquet")
-    return start(events.sparkSession, writer, output, "log_events", every_s)
+    key = list(collector_logs.LINE_KEY)
+
+    def ship(warehouse: Warehouse, batch: DataFrame, receipt: str) -> None:
+        with cached(collector_logs.events(batch.dropDuplicates(key))) as events:
+            shipped = state.read_around(warehouse, "log_events", events)
+            shipped = shipped.where(F.col("line_no") >= events.selectExpr("min(line_no)").scalar())
+            warehouse.commit(append={"log_events": events.join(shipped, key, "left_anti")}, receipt=receipt)
+
+    return start_loading(project_lines(log_lines), output, "log_events", ship, every_s)
 
 
 def stream_log_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The searchable fields of the project's log lines after all of them have arrived as a stream."""
-    shipped = replay(Warehouse(spark, data_dir), "log_lines", "line_no", start_log_events, output)
+    shipped = replay(Warehouse(spark, data_dir), {"log_lines": "line_no"}, start_log_events, output)
     return shipped.read("log_events").drop("content")

@@ -1,7 +1,7 @@
-"""Dashboard tables kept current from streams. Spark's state store aggregates, and changed rows are upserted.
+"""Dashboard tables kept current from streams. Every row counts, however late it comes.
 
-By default every row counts however late it comes, so state never expires. Giving `lateness`, such
-as "7 days", sets a watermark that bounds the state and ignores rows later than that.
+Trip figures are kept in Spark's state store, one row per hour. Counting different bikes has to remember every
+bike in every window; those visits are a table laid out by day, of which a batch reads only what it touches.
 """
 
 from collections.abc import Callable
@@ -11,121 +11,110 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from velolake.functions.times import HOUR, MINUTE, period_no, period_start
 from velolake.operators.fleet import ACTIVE_WINDOW_S
-from velolake.operators.frames import summarize
+from velolake.operators.frames import stack, summarize
 from velolake.operators.places import stations
 from velolake.operators.trips import TRIP_STATS
+from velolake.plans import state
 from velolake.sources.catalog import TABLES
 from velolake.sources.scratch import cached
 from velolake.sources.warehouse import Warehouse
 from velolake.streaming.runner import replay, start_loading
 
 _VISIT = ("snapshot_id", "fetched_at", "bike_number", "place_uid")
+_SLIDE_S = 5 * MINUTE
 
 
 def start_trip_rollup(
     movements: DataFrame, output: str, lateness: str | None = None, every_s: float | None = None
 ) -> StreamingQuery:
-    """Keep `hourly_trips` current: trips, mean distance and mean duration for each hour."""
-    hours = summarize(_windowed(movements, "end_fetched_at", lateness, "1 hour"), ["window"], *TRIP_STATS)
-    changes = hours.selectExpr("window.start AS hour_start", "* EXCEPT (window)")
-    return _start_upserting(changes, output, "hourly_trips", ["hour_start"], every_s)
+    """Keep `hourly_trips` current: trips, mean distance and mean duration for each hour.
 
+    Giving `lateness`, such as "7 days", expires old hours from the state and ignores rows later than that.
+    """
 
-def start_active_bikes(
-    sightings: DataFrame, output: str, lateness: str | None = None, every_s: float | None = None
-) -> StreamingQuery:
+    def upsert(warehouse: Warehouse, changes: DataFrame, receipt: str) -> None:
+        with cached(changes):
+            stored = state.Stretches("hourly_trips", changes).read_periods(warehouse, "hourly_trips")
+            rows = stack(stored.join(changes, "hour_start", "left_anti"), changes)
+            warehouse.commit(replace_periods={"hourly_trips": rows}, receipt=receipt)
+
+    timed = movements.withWatermark("end_fetched_at", lateness) if lateness else movements
+    hours = summarize(timed.withColumn("window", F.window("end_fetched_at", "1 hour")), ["window"], *TRIP_STATS)
+    hours = hours.selectExpr("window.start AS hour_start", "* EXCEPT (window)")
+    return start_loading(hours, output, "hourly_trips", upsert, every_s, mode="update")
+
+
+def start_active_bikes(sightings: DataFrame, output: str, every_s: float | None = None) -> StreamingQuery:
     """Keep `active_bike_windows` current: different bikes in the 15 minutes before every fifth minute."""
-    seen = _windowed(sightings, "fetched_at", lateness, f"{ACTIVE_WINDOW_S} seconds", "5 minutes")
-    key = ["window_end"]
-    changes = _visit_counts(seen, "window").selectExpr("window.end AS window_end", "* EXCEPT (window)")
-    return _start_upserting(changes, output, "active_bike_windows", key, every_s, partial(_add_visits, key))
+
+    def count(warehouse: Warehouse, batch: DataFrame, receipt: str) -> None:
+        slot = f"{period_no('fetched_at', _SLIDE_S)} AS slot"
+        slots = summarize(batch, [slot, "bike_number"], "count(*) AS sightings")
+        ends = f"transform(sequence(1, {ACTIVE_WINDOW_S // _SLIDE_S}), n -> timestamp_seconds((slot + n) * {_SLIDE_S}))"
+        visits = slots.selectExpr(f"explode({ends}) AS window_end", "bike_number", "sightings")
+        _add_visits(warehouse, visits, "active_bike_visits", "active_bike_windows", receipt)
+
+    return start_loading(sightings.select("fetched_at", "bike_number"), output, "active_bike_windows", count, every_s)
 
 
 def start_station_hotspots(
-    sightings: DataFrame, output: str, data_dir: str, lateness: str | None = None, every_s: float | None = None
+    sightings: DataFrame, output: str, data_dir: str, every_s: float | None = None
 ) -> StreamingQuery:
     """Keep `hourly_hotspots` current: sightings and different bikes for each place and hour.
 
-    Stations are read anew from `data_dir` for each batch, and name and flag the changed hours. Other
+    Stations are read anew from `data_dir` for each batch, and name and flag the changed days. Other
     places are counted too, so that nothing is lost while the place table lags behind a new station.
     """
-    key = ["place_uid", "hour_start"]
 
-    def updated(changes: DataFrame, stored: DataFrame) -> DataFrame:
-        places = Warehouse(stored.sparkSession, data_dir).read("places")
+    def named(hours: DataFrame) -> DataFrame:
+        places = Warehouse(hours.sparkSession, data_dir).read("places")
         names = stations(places).selectExpr("place_uid", "name AS place", "spot AS is_station")
-        return _add_visits(key, changes, stored).join(names, "place_uid", "left").fillna(False, "is_station")
+        return hours.join(names, "place_uid", "left").fillna(False, "is_station")
 
-    placed = _windowed(sightings.where("place_uid IS NOT NULL"), "fetched_at", lateness, "1 hour")
-    changes = _visit_counts(placed, "window", "place_uid").selectExpr("window.start AS hour_start", "* EXCEPT (window)")
-    return _start_upserting(changes, output, "hourly_hotspots", key, every_s, updated)
+    def count(warehouse: Warehouse, batch: DataFrame, receipt: str) -> None:
+        _add_visits(warehouse, batch, "hotspot_visits", "hourly_hotspots", receipt, named)
+
+    visits = sightings.where("place_uid IS NOT NULL").selectExpr(
+        "place_uid", f"{period_start('fetched_at', HOUR)} AS hour_start", "bike_number", "1L AS sightings"
+    )
+    return start_loading(visits, output, "hourly_hotspots", count, every_s)
 
 
 def stream_trip_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Hourly trip counts and means after all stored movements have arrived as a stream."""
-    streamed = replay(Warehouse(spark, data_dir), "bike_movement", "movement_id", start_trip_rollup, output)
+    streamed = replay(Warehouse(spark, data_dir), {"bike_movement": "movement_id"}, start_trip_rollup, output)
     return streamed.read("hourly_trips")
 
 
 def stream_active_bikes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Different bikes in each sliding 15 minutes after all sightings have arrived as a stream."""
-    streamed = replay(Warehouse(spark, data_dir), "bike_status", "snapshot_id", start_active_bikes, output, _VISIT)
+    streamed = replay(Warehouse(spark, data_dir), {"bike_status": "snapshot_id"}, start_active_bikes, output, _VISIT)
     return streamed.read("active_bike_windows").selectExpr("window_end", "bikes AS active_bikes")
 
 
 def stream_station_hotspots(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Hourly sightings and different bikes at each station after all sightings have arrived as a stream."""
     job = partial(start_station_hotspots, data_dir=data_dir)
-    streamed = replay(Warehouse(spark, data_dir), "bike_status", "snapshot_id", job, output, _VISIT)
+    streamed = replay(Warehouse(spark, data_dir), {"bike_status": "snapshot_id"}, job, output, _VISIT)
     return streamed.read("hourly_hotspots").where("is_station").drop("is_station")
 
 
-def _windowed(rows: DataFrame, time: str, lateness: str | None, length: str, slide: str | None = None) -> DataFrame:
-    timed = rows.withWatermark(time, lateness) if lateness else rows
-    return timed.withColumn("window", F.window(time, length, slide))
-
-
-def _visit_counts(sightings: DataFrame, *group: str) -> DataFrame:
-    """Running sighting counts for each group (`is_total`) and for each bike in it, with whether the bike `is_new`.
-
-    A stream cannot count distinct values, and `dropDuplicates` would shuffle every sighting. This
-    aggregate combines them first. A batch has one timestamp, which it keeps when it is repeated, so a
-    changed bike is new if all its sightings carry the same one.
-    """
-    doubled = sightings.selectExpr("*", "explode(array(true, false)) AS is_total", "current_timestamp() AS batch")
-    return summarize(
-        doubled,
-        [*group, "is_total", "if(is_total, NULL, bike_number) AS bike"],
-        "count(*) AS sightings",
-        "min(batch) = max(batch) AS is_new",
-    ).drop("bike")
-
-
-def _add_visits(key: list[str], changes: DataFrame, stored: DataFrame) -> DataFrame:
-    """The changed groups' `sightings` and different `bikes`. A stored row that has all sightings has all bikes."""
-    totals = summarize(changes, key, "max(sightings) AS total", "count_if(is_new AND NOT is_total) AS new_bikes")
-    return totals.join(stored, key, "left").selectExpr(
-        *key, "total AS sightings", "if(sightings = total, bikes, coalesce(bikes, 0) + new_bikes) AS bikes"
-    )
-
-
-def _start_upserting(
-    changes: DataFrame,
-    output: str,
+def _add_visits(
+    warehouse: Warehouse,
+    visits: DataFrame,
+    memory: str,
     table: str,
-    key: list[str],
-    every_s: float | None,
-    updated: Callable[[DataFrame, DataFrame], DataFrame] = lambda changes, stored: changes,
-) -> StreamingQuery:
-    """Rewrite only the months or days with changes. `updated` gives the changed keys' new rows."""
-
-    def upsert(warehouse: Warehouse, batch: DataFrame) -> None:
-        with cached(batch):
-            periods = {str(period) for (period,) in batch.selectExpr(TABLES[table].period_key).distinct().collect()}
-            if periods:
-                stored = warehouse.read_periods(table, lambda period: period in periods)
-                rows = updated(batch, stored)
-                warehouse.commit(replace_periods={table: stored.join(rows, key, "left_anti").unionByName(rows)})
-
-    return start_loading(changes, output, table, upsert, every_s, mode="update")
+    receipt: str,
+    finished: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    """Add the visits' `sightings` to `table`, and count as `bikes` those that the table `memory` does not have yet."""
+    visit = TABLES[memory].schema.names
+    group = [column for column in visit if column != "bike_number"]
+    with cached(summarize(visits, visit, "sum(sightings) AS sightings")) as distinct:
+        touched = state.Stretches(table, distinct)
+        new = distinct.select(visit).join(touched.read(warehouse, memory), visit, "left_anti")
+        counts = stack(touched.read_periods(warehouse, table), distinct, new.selectExpr("*", "1L AS bikes"))
+        totals = summarize(counts, group, "sum(sightings) AS sightings", "sum(bikes) AS bikes")
+        warehouse.commit(append={memory: new}, replace_periods={table: finished(totals)}, receipt=receipt)

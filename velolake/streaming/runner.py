@@ -1,22 +1,20 @@
-"""Reading an inbox of files as a stream, starting a job on it, and replaying a stored table through it."""
+"""Reading an inbox of files as a stream, starting a job on it, and replaying stored tables through it."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from velolake.operators.joins import estimated_bytes
 from velolake.session import concurrently, session_options
 from velolake.sources.catalog import TABLES
-from velolake.sources.files import OwnFolder
-from velolake.sources.scratch import new_folder
+from velolake.sources.files import Files, OwnFolder
+from velolake.sources.scratch import new_folder, scratch_scope
 from velolake.sources.warehouse import WRITE_OPTIONS, Warehouse
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_STORED_BYTES_PER_PARTITION = 8 << 20
 _MIN_ROWS_PER_FILE = 50_000
+_REPLAYED = "replay-through-"
 
 
 def read_inbox(
@@ -27,73 +25,79 @@ def read_inbox(
     return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).load(inbox)
 
 
-def start(
-    spark: SparkSession, writer: DataStreamWriter, output: str, job: str, every_s: float | None
-) -> StreamingQuery:
-    """Start a job with its checkpoint inside its output."""
-    trigger = {"processingTime": f"{every_s} seconds"} if every_s else {"availableNow": True}
-    with session_options(spark, WRITE_OPTIONS):
-        return writer.option("checkpointLocation", f"{output}/_checkpoints/{job}").trigger(**trigger).start()
-
-
 def start_loading(
     rows: DataFrame,
     output: str,
     job: str,
-    load: Callable[[Warehouse, DataFrame], None],
+    load: Callable[[Warehouse, DataFrame, str], None],
     every_s: float | None,
     mode: str = "append",
 ) -> StreamingQuery:
-    """Hand each batch to `load`. Spark repeats a batch after a failure, so `load` must be idempotent."""
+    """Start a job with its checkpoint inside its output, and hand each batch to `load` together with a receipt.
+
+    Spark repeats a batch after a failure. So `load` either commits the receipt with its tables, or is idempotent.
+    """
+    warehouse = Warehouse.for_writing(rows.sparkSession, output)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        load(Warehouse.for_writing(rows.sparkSession, output), batch)
+        # The query's id is as old as its checkpoint, so batch numbers never repeat under it.
+        receipt = f"{job}-{rows.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+        if not warehouse.has_receipt(receipt):
+            with scratch_scope():
+                load(warehouse, batch, receipt)
 
-    return start(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(load_batch), output, job, every_s)
+    trigger = {"processingTime": f"{every_s} seconds"} if every_s else {"availableNow": True}
+    writer = rows.writeStream.outputMode(mode).foreachBatch(load_batch).trigger(**trigger)
+    with session_options(rows.sparkSession, WRITE_OPTIONS):
+        return writer.option("checkpointLocation", f"{output}/_checkpoints/{job}").start()
 
 
 def replay(
     data: Warehouse,
-    table: str,
-    order: str,
-    start_job: Callable[[DataFrame, str], StreamingQuery],
+    orders: Mapping[str, str],
+    start_job: Callable[..., StreamingQuery],
     output: str | None = None,
     columns: Sequence[str] = ("*",),
     deliveries: int = 3,
 ) -> Warehouse:
-    """Feed a stored table through a job in ranges of its `order` column, and return the job's output.
+    """Feed stored tables through a job, each in ranges of the column that `orders` names, and return its output.
 
-    The ranges' `columns` land in `<output>/_inbox/<table>` one after the other, and the job is resumed for
-    each. It can then go on from there with live files, which is how a new job catches up with history.
+    The ranges' `columns` land in `<output>/_inbox/<table>` one after the other, and the job is resumed for each.
+    It can then go on with live files, which is how a new job catches up with history. Called again on the same
+    output, a replay finishes what has landed and delivers only the rows beyond it.
     """
-    spark, rows = data.spark, data.read(table).select(*columns)
+    spark = data.spark
     output = output or new_folder(spark).location
     if Warehouse(spark, output).root == data.root:
         raise ValueError("A replay needs an output of its own; in its data folder it would meet its own rows.")
-    inbox = f"{output}/_inbox/{table}"
-    # Every state partition writes a file for each batch, so a small table gets no more than the cores need.
-    needed = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // _STORED_BYTES_PER_PARTITION)
-    partitions = min(needed, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
-    for name, delivery in _write_ranges(rows, order, deliveries, f"{output}/_inbox").items():
-        delivery.hand_over(f"{inbox}/{name}")
-        with session_options(spark, {_SHUFFLE_PARTITIONS: str(partitions)}):
-            query = start_job(read_inbox(spark, inbox, table), output)
-        query.awaitTermination()
-    return Warehouse.for_writing(spark, output)
-
-
-def _write_ranges(rows: DataFrame, order: str, count: int, parent: str) -> dict[str, OwnFolder]:
-    """Write equally wide ranges of `order`, each as enough files to occupy the cores, and return them in order."""
+    inboxes = {table: f"{output}/_inbox/{table}" for table in orders}
+    ranges = (
+        _write_ranges(data.read(table).select(*columns), order, deliveries, inboxes[table]).items()
+        for table, order in orders.items()
+    )
+    for together in list(zip_longest(*ranges)) or [()]:
+        for destination, delivery in filter(None, together):
+            delivery.hand_over(destination)
+        start_job(*(read_inbox(spark, inbox, table) for table, inbox in inboxes.items()), output).awaitTermination()
+    return Warehouse(spark, output)
+
+
+def _write_ranges(rows: DataFrame, order: str, count: int, inbox: str) -> dict[str, OwnFolder]:
+    """Write what the inbox lacks as equally wide ranges of `order`, and return them in order, by their destination."""
     spark = rows.sparkSession
-    low, high, total = rows.selectExpr(f"coalesce(min({order}), 0)", f"coalesce(max({order}), 0)", "count(*)").first()
+    names = Files(spark, inbox).names(inbox)
+    if landed := [int(name.removeprefix(_REPLAYED)) for name in names if name.startswith(_REPLAYED)]:
+        rows, count = rows.where(f"{order} > {max(landed)}"), max(count - len(landed), 1)
+    low, high, total = rows.selectExpr(f"coalesce(min({order}), -1)", f"coalesce(max({order}), -1)", "count(*)").first()
+    if landed and not total:
+        return {}
     borders = sorted({low + (high + 1 - low) * step // count for step in range(count + 1)})
     rows_per_file = max(total // (count * spark.sparkContext.defaultParallelism), _MIN_ROWS_PER_FILE)
 
-    def write(first: int, beyond: int) -> OwnFolder:
-        folder, part = OwnFolder(spark, parent), rows.where(f"{order} BETWEEN {first} AND {beyond - 1}")
+    def write(first: int, last: int) -> OwnFolder:
+        folder, part = OwnFolder(spark, inbox.rpartition("/")[0]), rows.where(f"{order} BETWEEN {first} AND {last}")
         part.write.option("maxRecordsPerFile", rows_per_file).parquet(folder.location)
         return folder
 
-    return concurrently(
-        spark, {f"replay-{number}": partial(write, *ends) for number, ends in enumerate(pairwise(borders))}
-    )
+    spans = ((first, beyond - 1) for first, beyond in pairwise(borders))
+    return concurrently(spark, {f"{inbox}/{_REPLAYED}{last}": partial(write, first, last) for first, last in spans})
