@@ -32,6 +32,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if estimated_bytes(rows) < cores * spark._jconf.filesOpenCostInBytes() else rows
 
 
+def gathered(rows: DataFrame, task_bytes: int) -> DataFrame:
+    """The opposite of `spread`: read many small files with few tasks, so that these write few files in turn."""
+    return rows.coalesce(1 + estimated_bytes(rows) // task_bytes)
+
+
 def lookup(
     facts: DataFrame, dimension: DataFrame, on: list[str], how: str = "left", costly: bool = False
 ) -> DataFrame:

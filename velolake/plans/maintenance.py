@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from velolake.functions.times import ALL_TIME, TimeRange, month_key
 from velolake.operators import audits, cleanup, movements
 from velolake.operators.frames import stack, summarize
-from velolake.operators.joins import estimated_bytes
+from velolake.operators.joins import gathered
 from velolake.operators.places import stations
 from velolake.plans import ingest, state, tracking
 from velolake.session import concurrently
@@ -211,9 +211,8 @@ def compact(spark: SparkSession, data_dir: str, during: TimeRange = ALL_TIME) ->
     """Rewrite the small files that continuous jobs append, in every table and month that `during` touches."""
     warehouse, months = Warehouse.for_writing(spark, data_dir), during.whole_months()
     appended = (*MONTHLY_TABLES, *_OTHER_APPENDED_TABLES)
-    tables = {name: warehouse.read(name, months) for name in appended if warehouse.has(name)}
-    sized = {name: rows.coalesce(1 + estimated_bytes(rows) // _COMPACT_FILE_BYTES) for name, rows in tables.items()}
-    warehouse.commit(replace_periods=sized)
+    tables = {name: warehouse.read(name, months) for name in appended if warehouse.has_written(name)}
+    warehouse.commit(replace_periods={name: gathered(rows, _COMPACT_FILE_BYTES) for name, rows in tables.items()})
 
 
 def reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:

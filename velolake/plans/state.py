@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from velolake.functions.times import NO_TIME, TimeRange, day_key
 from velolake.operators import fleet, gaps, merges
 from velolake.operators.frames import summarize
-from velolake.operators.joins import drop_repeats, lookup
+from velolake.operators.joins import drop_repeats, gathered, lookup
 from velolake.session import concurrently
 from velolake.sources.catalog import TABLES
 from velolake.sources.scratch import materialize
@@ -15,6 +15,8 @@ from velolake.sources.warehouse import Warehouse
 
 POLL = ["snapshot_id", "fetched_at"]
 
+_STAGED_BYTES_PER_TASK = 8 << 20
+
 
 def last_status(data: Warehouse) -> DataFrame:
     """Each bike's newest sighting."""
@@ -31,7 +33,7 @@ def stage_load(warehouse: Warehouse, parsed: DataFrame) -> tuple[DataFrame, Data
         return materialize(last_status(warehouse)) if from_history else last_status(warehouse)
 
     staged = concurrently(warehouse.spark, {"status": status, "polls": lambda: materialize(parsed)})
-    return staged["polls"], staged["status"]
+    return gathered(staged["polls"], _STAGED_BYTES_PER_TASK), staged["status"]
 
 
 def feed_last_seen(data: Warehouse) -> DataFrame:

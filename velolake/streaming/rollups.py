@@ -17,6 +17,7 @@ from velolake.operators.frames import stack, summarize
 from velolake.operators.places import stations
 from velolake.operators.trips import TRIP_STATS
 from velolake.plans import state
+from velolake.session import session_options
 from velolake.sources.catalog import TABLES
 from velolake.sources.scratch import cached
 from velolake.sources.warehouse import Warehouse
@@ -24,6 +25,7 @@ from velolake.streaming.runner import replay, start_loading
 
 _VISIT = ("snapshot_id", "fetched_at", "bike_number", "place_uid")
 _SLIDE_S = 5 * MINUTE
+_HOUR_PARTITIONS = 4
 
 
 def start_trip_rollup(
@@ -43,7 +45,9 @@ def start_trip_rollup(
     timed = movements.withWatermark("end_fetched_at", lateness) if lateness else movements
     hours = summarize(timed.withColumn("window", F.window("end_fetched_at", "1 hour")), ["window"], *TRIP_STATS)
     hours = hours.selectExpr("window.start AS hour_start", "* EXCEPT (window)")
-    return start_loading(hours, output, "hourly_trips", upsert, every_s, mode="update")
+    # Every state partition writes a file for each batch, and a year has under 9,000 hours.
+    with session_options(movements.sparkSession, {"spark.sql.shuffle.partitions": str(_HOUR_PARTITIONS)}):
+        return start_loading(hours, output, "hourly_trips", upsert, every_s, mode="update")
 
 
 def start_active_bikes(sightings: DataFrame, output: str, every_s: float | None = None) -> StreamingQuery:
