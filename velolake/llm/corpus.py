@@ -52,13 +52,18 @@ def known_labels(labels: DataFrame, column: str, docs: DataFrame) -> DataFrame:
     return summarize(usable, ["doc_id"], "max(label) AS label").join(docs.select("doc_id").distinct(), "doc_id")
 
 
-def bounded_sample(rows: DataFrame, limit: int, key: str, strata: str = "0", keep: Sequence[str] = ()) -> DataFrame:
-    """At most `limit` rows, chosen by the hash of `key`, in equal shares of the `strata` as far as these have rows.
+def bounded_sample(
+    rows: DataFrame, limit: int, key: str, strata: str | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """At most `limit` rows, chosen by the hash of `key`, in equal shares per value of the column `strata`.
 
     Rows are thinned out and reduced to the expressions in `keep` where they lie, so little is ever moved.
     """
-    drawn = rows.selectExpr("*", f"{strata} AS _stratum", f"shiftrightunsigned(xxhash64({key}), 11) AS _draw")
-    sizes = materialize(drawn.groupBy("_stratum").count())
-    share = limit / max(sizes.count(), 1)
-    thinned = lookup(drawn, sizes, ["_stratum"], "inner").where(f"_draw / {2**53} * count < {share}D")
+    if strata:
+        sizes = materialize(summarize(rows, [strata], "count(*) AS _size"))
+        sized, share = lookup(rows, sizes, [strata], "inner"), limit / max(sizes.count(), 1)
+    else:
+        sized, share = rows.selectExpr("*", f"{rows.count()}L AS _size"), limit
+    drawn = sized.selectExpr("*", f"shiftrightunsigned(xxhash64({key}), 11) AS _draw")
+    thinned = drawn.where(f"_draw / {2**53} * _size < {share}D")
     return thinned.selectExpr("_draw", *keep or rows.columns).orderBy("_draw").limit(limit).drop("_draw")
