@@ -52,6 +52,12 @@ class Files:
         if self._system.exists(target) or not self._system.rename(self._path(source), target):
             raise FileExistsError(destination)
 
+    def merge(self, source: str, destination: str) -> None:
+        """Move the contents of one folder into another, joining folders of the same name."""
+        for name in self.names(source):
+            step = self.merge if self.exists(f"{destination}/{name}") else self.move
+            step(f"{source}/{name}", f"{destination}/{name}")
+
 
 class OwnFolder(Files):
     """A new folder of a unique name inside `parent`. It is the only kind of folder that is ever removed."""

@@ -138,29 +138,26 @@ class Warehouse:
         staging.remove()
 
     def _move_in(self, staging: str) -> None:
-        """Move whatever a complete staging folder still holds into place.
-
-        What a job replaces of its own writing needs no backup, and goes with its staging folder. So a continuous
-        job does not keep a copy for every batch.
-        """
-        files, backup = self._files, f"{self.root}/_replaced/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
-
-        def move(source: str, path: str, replaced_depth: int | None) -> None:
-            for name in files.names(source):
-                target = f"{self.root}{path}/{name}"
-                if path.count("/") == replaced_depth:
-                    if files.exists(target):
-                        is_own = files.names(target) == self._own_files.get(target)
-                        files.move(target, f"{f'{staging}/outdated' if is_own else backup}{path}/{name}")
-                    self._own_files[target] = [file for file in files.names(f"{source}/{name}") if "=" not in file]
-                if files.exists(target):
-                    move(f"{source}/{name}", f"{path}/{name}", replaced_depth)
-                else:
-                    files.move(f"{source}/{name}", target)
-
-        for step, replaced_depth in (("adopt", 0), ("replace", 0), ("replace_periods", 1), ("append", None)):
-            move(f"{staging}/{step}", "", replaced_depth)
-        move(f"{staging}/receipts", "/_receipts", None)
+        """Move whatever a complete staging folder still holds into place."""
+        files, backups = self._files, f"{self.root}/_replaced/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+
+        def replace(step: str, folder: str) -> None:
+            new, target = f"{staging}/{step}/{folder}", f"{self.root}/{folder}"
+            if files.exists(target):
+                # What this job itself wrote needs no backup, so a continuous one does not leave a copy per batch.
+                is_own = files.names(target) == self._own_files.get(folder)
+                files.move(target, f"{staging}/outdated/{folder}" if is_own else f"{backups}/{folder}")
+            self._own_files[folder] = [name for name in files.names(new) if name.endswith(".parquet")]
+            files.move(new, target)
+
+        for step in ("adopt", "replace"):
+            for name in files.names(f"{staging}/{step}"):
+                replace(step, name)
+        for name in files.names(f"{staging}/replace_periods"):
+            for period in files.names(f"{staging}/replace_periods/{name}"):
+                replace("replace_periods", f"{name}/{period}")
+        files.merge(f"{staging}/append", self.root)
+        files.merge(f"{staging}/receipts", f"{self.root}/_receipts")
 
     def _for_adoption(self, name: str) -> DataFrame:
         """A table with all the columns that it is stored with, in the declared types."""
