@@ -53,6 +53,14 @@ def test_a_stray_element_and_a_repeated_key_cost_no_neighbour(spark):
     assert values(polls.station_rows(parsed), "place_uid", "city_uid") == [(5, 1), (6, 1)]
 
 
+def test_a_repeated_key_in_a_free_form_value_costs_only_that_value(spark):
+    landed = poll(1, 0, city(1, {"bike_types": {"7": 1}, **station(5, 49, bike("a"))}, station(6, 49, bike("b"))))
+    landed["payload"] = landed["payload"].replace('"7": 1', '"7": 1, "7": 2')
+    parsed = parse(spark, landed)
+    assert values(polls.sighting_rows(parsed), "bike_number", "place_uid") == [("a", 5), ("b", 6)]
+    assert values(polls.station_status_rows(parsed), "bike_types") == ["{}", "{}"]
+
+
 def test_bikes_take_their_places_position(spark):
     charged = bike("1", battery_pack={"percentage": 80, "estimated_range_km": 31})
     places = [
