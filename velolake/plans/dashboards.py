@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,8 @@ from velolake.sources.scratch import materialize, scratch_scope
 from velolake.sources.warehouse import Rows, Warehouse
 
 _HISTORY_RECEIPT = "history-derived"
+# An export may be written anew under its old name.
+_FILE_VERSION = "concat_ws(' ', _metadata.file_path, unix_millis(_metadata.file_modification_time)) AS file"
 
 # The label, detail and amount by which `warehouse_dashboard_refresh` lists the rows of some panels.
 _LISTED_PANELS = {
@@ -174,13 +177,14 @@ def _digested_movements(data: Warehouse, warehouse: Warehouse) -> DataFrame:
     """All movements in the sightings. Only the days of files that came or went since the last time are paired anew."""
     spark, day = data.spark, day_key("fetched_at")
     sightings = data.read("bike_status")
-    present = spark.createDataFrame([(file,) for file in sightings.inputFiles()], "file string")
+    if not (paths := list(map(unquote, sightings.inputFiles()))):
+        return movements.displacements(sightings)
+    present = spark.read.format("binaryFile").load(paths).selectExpr(_FILE_VERSION, "path")
     known = warehouse.read("digested_files")
-    gone = known.join(present, "file", "left_anti")
-    added = known.limit(0)
-    if new_files := [file for (file,) in present.join(known, "file", "left_anti").collect()]:
-        times = spark.read.schema("fetched_at timestamp").parquet(*new_files)
-        added = materialize(times.selectExpr("input_file_name() AS file", f"{day} AS day").distinct())
+    gone, added = known.join(present, "file", "left_anti"), known.limit(0)
+    if new_paths := [row.path for row in present.join(known, "file", "left_anti").collect()]:
+        times = spark.read.schema("fetched_at timestamp").parquet(*new_paths)
+        added = materialize(times.selectExpr(_FILE_VERSION, f"{day} AS day").distinct())
     if days := {str(key) for (key,) in stack(added, gone).select("day").distinct().collect()}:
         months = data.read_periods("bike_status", lambda month: any(key.startswith(month) for key in days))
         warehouse.commit(
