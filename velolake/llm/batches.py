@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from velolake.llm.shipping import ship_library
+from velolake.llm.shipping import prepare_workers
 
 type Batches = Iterator[pa.RecordBatch]
 
@@ -26,8 +26,10 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable[list]],
     def typed(batches: Batches) -> Batches:
         for columns in function(batches):
             yield pa.record_batch(columns, schema=layout)
+        # The worker outlives the task, and would hold on to Arrow's buffers while other stages need the memory.
+        pa.default_memory_pool().release_unused()
 
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(typed, schema)
 
 

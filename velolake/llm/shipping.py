@@ -1,4 +1,4 @@
-"""Making this library importable by the Python workers, whether or not it is installed on their machines."""
+"""Getting a session ready to run this library in its Python workers."""
 
 import io
 from pathlib import Path
@@ -11,9 +11,17 @@ import velolake
 from velolake.sources.scratch import new_folder
 
 _SERVED = WeakSet()
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library along, and keep Arrow batches of texts small unless the session names a size of its own."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Add the library's sources to the application's Python files, once, by way of the shared folder."""
     package = Path(velolake.__file__).parent
     # A package that is no folder was itself submitted as an archive, which the workers already have.

@@ -20,7 +20,7 @@ from velolake.llm.batches import Batches, map_batches, text_chunks
 from velolake.llm.corpus import TEXT, bounded_sample, for_all_cores, known_labels
 from velolake.llm.kneser_ney import MAX_ORDER, ClassModels, ngrams
 from velolake.llm.logistic import Logistic, fit_logistic
-from velolake.llm.shipping import ship_library
+from velolake.llm.shipping import prepare_workers
 from velolake.llm.words import WordCounts, count_words
 from velolake.operators.frames import summarize
 from velolake.sources.scratch import materialize, scratch_scope
@@ -97,7 +97,7 @@ def _figures(docs: DataFrame, model: ToxicityModel) -> Column:
         likelihoods, evidence = map(np.hstack, zip(*(_compare(model.classes.value, each["text"]) for each in chunks)))
         return pa.StructArray.from_arrays([model.calibration.probabilities(evidence.T), *likelihoods[::-1]], _FIGURES)
 
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return toxicity(F.expr(TEXT))
 
 
