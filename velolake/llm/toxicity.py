@@ -8,10 +8,12 @@ calibration, fitted on documents that the scoring models have not seen, turns th
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,11 +40,24 @@ _WORDS_PER_REPEAT = 50
 _FIGURES = ("score", "toxic_log_likelihood", "ordinary_log_likelihood")
 
 
+@dataclass(frozen=True)
+class NgramCounts:
+    """Counts in ordinary and in toxic text. The models are many times larger, so each worker builds its own."""
+
+    grams: np.ndarray
+    counts: np.ndarray
+    order: int
+
+    @cached_property
+    def models(self) -> ClassModels:
+        return ClassModels(self.grams, self.counts, self.order)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The broadcast `ClassModels`, ordinary first, and the calibration of their differences."""
+    """The broadcast `NgramCounts`, and the calibration of their models' differences."""
 
-    classes: Broadcast
+    counts: Broadcast
     calibration: Logistic
 
 
@@ -66,13 +81,10 @@ def train(
         examples = summarize(labelled, ["text"], "max(label) AS label", f"pmod(hash(text), {_FOLDS}) AS fold")
         examples = materialize(examples)
 
-        counted = map_batches(examples, lambda batches: _count(batches, order), "gram long, cell long, n long")
-        cells = (f"int(sum(if(cell = {cell}, n, 0))) AS n{cell}" for cell in range(2 * _FOLDS))
-        table = summarize(counted, ["gram"], "sum(n) AS total", *cells).orderBy(F.desc("total"), "gram")
-        grams, *cells = (column.to_numpy() for column in table.limit(max_ngrams).drop("total").toArrow().columns)
-        counts = np.column_stack(cells).reshape(-1, _FOLDS, 2)
+        grams, counts = _commonest_ngrams(examples, order, max_ngrams)
+        pa.default_memory_pool().release_unused()
         calibration = _calibrate(examples, grams, counts, order)
-    return ToxicityModel(spark.sparkContext.broadcast(ClassModels(grams, counts.sum(axis=1), order)), calibration)
+    return ToxicityModel(spark.sparkContext.broadcast(NgramCounts(grams, counts.sum(axis=1), order)), calibration)
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -93,8 +105,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 def _figures(docs: DataFrame, model: ToxicityModel) -> Column:
     @F.arrow_udf(", ".join(f"{name} double" for name in _FIGURES))
     def toxicity(texts: pa.Array) -> pa.Array:
-        chunks = text_chunks([pa.record_batch({"text": texts})])
-        likelihoods, evidence = map(np.hstack, zip(*(_compare(model.classes.value, each["text"]) for each in chunks)))
+        classes, chunks = model.counts.value.models, text_chunks([pa.record_batch({"text": texts})])
+        likelihoods, evidence = map(np.hstack, zip(*(_compare(classes, each["text"]) for each in chunks)))
         return pa.StructArray.from_arrays([model.calibration.probabilities(evidence.T), *likelihoods[::-1]], _FIGURES)
 
     prepare_workers(docs.sparkSession)
@@ -118,6 +130,15 @@ def _compare(classes: ClassModels, texts: pa.Array) -> tuple[np.ndarray, np.ndar
     return likelihoods / np.maximum(length, 1), differences / (length + _NEUTRAL_WORDS)
 
 
+def _commonest_ngrams(examples: DataFrame, order: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams, and their counts by fold and class."""
+    counted = map_batches(examples, lambda batches: _count(batches, order), "gram long, cell long, n long")
+    cells = (f"int(sum(if(cell = {cell}, n, 0))) AS n{cell}" for cell in range(2 * _FOLDS))
+    table = summarize(counted, ["gram"], "sum(n) AS total", *cells).orderBy(F.desc("total"), "gram").limit(limit)
+    grams, *counts = (column.to_numpy() for column in table.drop("total").toArrow().columns)
+    return grams, np.column_stack(counts).reshape(-1, _FOLDS, 2)
+
+
 def _count(batches: Batches, order: int) -> Iterator[list]:
     """N-gram counts for each cell, which is a fold and a class."""
     for batch in batches:
@@ -136,16 +157,13 @@ def _calibrate(examples: DataFrame, grams: np.ndarray, counts: np.ndarray, order
     table = examples.sparkSession.sparkContext.broadcast((grams, counts))
 
     def held_out(batches: Batches) -> Iterator[list]:
-        @lru_cache(maxsize=1)
-        def without(fold: int) -> ClassModels:
-            all_grams, by_fold = table.value
-            return ClassModels(all_grams, by_fold.sum(axis=1) - by_fold[:, fold], order)
-
-        for chunk in text_chunks(batches):
-            folds = chunk["fold"].to_numpy()
-            for fold in np.unique(folds):
-                part = chunk.filter(folds == fold)
-                yield [part["label"], *_compare(without(fold), part["text"])[1]]
+        all_grams, by_fold = table.value
+        chunks = text_chunks(batches)
+        parts = (chunk.filter(pc.equal(chunk["fold"], fold)) for chunk in chunks for fold in chunk["fold"].unique())
+        for fold, own in groupby(parts, lambda part: part["fold"][0].as_py()):
+            others = NgramCounts(all_grams, by_fold.sum(axis=1) - by_fold[:, fold], order)
+            for part in own:
+                yield [part["label"], *_compare(others.models, part["text"])[1]]
 
     compared = map_batches(examples.sortWithinPartitions("fold"), held_out, "label int, overall double, clear double")
     labels, *differences = (column.to_numpy() for column in compared.toArrow().columns)
