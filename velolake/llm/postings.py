@@ -19,8 +19,9 @@ _ALPHABET = "abcdefghijklmnopqrstuvwxyz"
 
 # Tables made from the phrases do not grow with the corpus. Up to this stored size, they are broadcast.
 MAX_BROADCAST_BYTES = 16 << 20
-# The Bloom filter of wanted positions has at most this many 64-bit words.
-_FILTER_WORDS = 1 << 22
+# The Bloom filter of wanted places has at most this many 64-bit words, and one key for so many positions.
+_FILTER_WORDS = 1 << 20
+_FILTER_KEY = "doc, position div 64"
 
 
 def terms_of(text: str) -> str:
@@ -80,7 +81,7 @@ def search(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
     wanted = join_small(seeds, places, "lead").selectExpr(
         "phrase", "size", "place", "doc", "pivot + gap - place AS start", "pivot + shift AS position", "term"
     )
-    present = _probably_among(join_small(index, terms.select("term").distinct(), "term"), wanted, "doc, position")
+    present = _probably_among(join_small(index, terms.select("term").distinct(), "term"), wanted, _FILTER_KEY)
     found = wanted.join(present.select("doc", "position", "term"), ["doc", "position", "term"])
     occurrences = summarize(
         found,
