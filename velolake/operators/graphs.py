@@ -80,7 +80,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     edges = materialize(_both_ways(edges.select("src", "dst")).where("src <> dst").distinct())
     while not edges.isEmpty():
         ranked = [f"struct(xxhash64({end}, {len(merges)}) AS rank, {end} AS id)" for end in ("src", "dst")]
-        merges.append(summarize(edges, ["src AS id"], f"min(least({', '.join(ranked)})).id AS target"))
+        targets = summarize(edges, ["src AS id"], f"min(least({', '.join(ranked)})).id AS target")
+        merges.append(materialize(targets.where("target <> id")))
         edges = materialize(_redirected(edges, merges[-1], "src", "dst").where("src <> dst").distinct())
     return _labelled(nodes, merges)
 
