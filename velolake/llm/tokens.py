@@ -31,7 +31,8 @@ class Encoder:
     """Gives the ids that the tokenizer gives without special tokens, but runs it only once for each distinct word.
 
     Texts are cut where a word ends, which is where the usual pre-tokenizers cut them anyway. A tokenizer
-    whose ids for a probe text change by such cuts gets whole texts instead.
+    whose ids for a probe text change by such cuts gets whole texts instead. For one that the probe shows to
+    ignore case and spacing, all spellings of a word are one.
     """
 
     def __init__(self, vocabulary: str) -> None:
@@ -42,14 +43,15 @@ class Encoder:
         self._tokenizer.no_padding()
         self.largest_id = max(self._tokenizer.get_vocab().values())
 
-        in_added_tokens = set("".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values()))
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._cuts = np.zeros((256, 256), bool)
         for before, after in ((string.printable.rstrip(), " \n"), (string.ascii_letters, string.punctuation)):
-            self._cuts[np.ix_(list(before.encode()), [ord(mark) for mark in set(after) - in_added_tokens])] = True
+            self._cuts[np.ix_(list(before.encode()), [ord(mark) for mark in set(after).difference(*added)])] = True
         self._forget()
-        in_pieces, _ = self._tokenize(self._cut(pa.array([_PROBE]))[0])
-        if in_pieces.tolist() != self._tokenizer.encode(_PROBE, add_special_tokens=False).ids:
+        pieces, whole = self._cut(pa.array([_PROBE]))[0], self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
+        if self._tokenize(pieces)[0].tolist() != whole:
             self._cuts[:] = False
+        self._is_uncased = self._tokenize(_bare(pieces))[0].tolist() == whole and not any(map(str.isalpha, added))
 
     def encode(self, batches: Batches, end_id: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """For runs of rows: the ids of every `text`, each followed by `end_id`, and each text's offset in them."""
@@ -57,14 +59,18 @@ class Encoder:
             chunks = list(text_chunks([batch]))
             pieces, first_pieces = zip(*(self._cut(chunk["text"]) for chunk in chunks))
             pieces = pa.concat_arrays(pieces).dictionary_encode()
-            entries = self._entries(pieces.dictionary)
+            if self._is_uncased:
+                words = _bare(pieces.dictionary).dictionary_encode()
+                entries = self._entries(words.dictionary)[words.indices.to_numpy()]
+            else:
+                entries = self._entries(pieces.dictionary)
             starts, sizes = self._offsets[entries], self._offsets[entries + 1] - self._offsets[entries]
 
             by_chunk = np.split(pieces.indices.to_numpy(), np.cumsum([first[-1] for first in first_pieces]))
             for chunk, piece, first_piece in zip(chunks, by_chunk, first_pieces):
-                size = sizes[piece]
+                size = sizes.take(piece)
                 offsets = offsets_of(size)[first_piece]
-                ids = self._ids[ranges(starts[piece], size)].astype("<u4")
+                ids = self._ids.take(ranges(starts.take(piece), size)).astype("<u4")
                 yield chunk, np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     def _cut(self, texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
@@ -108,6 +114,12 @@ class Encoder:
         self._ids = np.empty(0, np.min_scalar_type(self.largest_id))
 
 
+def _bare(pieces: pa.BinaryArray) -> pa.BinaryArray:
+    """The pieces, with those that are one word of ASCII letters lower-cased and without the space before it."""
+    words = pc.ascii_ltrim(pieces.view(pa.string()), " \n")
+    return pc.if_else(pc.ascii_is_alpha(words), pc.ascii_lower(words).view(pa.binary()), pieces)
+
+
 @lru_cache(maxsize=1)
 def encoder_for(vocabulary: str) -> Encoder:
     """The worker's encoder, which keeps its words from one task to the next."""
