@@ -71,13 +71,14 @@ def train(
 ) -> ToxicityModel:
     """Fit on at most `max_examples` labelled documents, half from each class, and their `max_ngrams` commonest n-grams.
 
-    Copies of a text count once. The calibration weighs both classes equally. Without examples of both
-    classes there is nothing to compare, and every text scores 0.5.
+    Each id gives one text, and copies of a text count once. The calibration weighs both classes equally.
+    Without examples of both classes there is nothing to compare, and every text scores 0.5.
     """
     spark = docs.sparkSession
     with scratch_scope():
         chosen = bounded_sample(known_labels(labels, label_column, docs), max_examples, "doc_id", strata="label")
         labelled = docs.selectExpr("doc_id", f"{TEXT} AS text").join(F.broadcast(chosen), "doc_id")
+        labelled = summarize(labelled, ["doc_id", "label"], "max(text) AS text")
         examples = summarize(labelled, ["text"], "max(label) AS label", f"pmod(hash(text), {_FOLDS}) AS fold")
         examples = materialize(examples)
 
