@@ -1,5 +1,6 @@
 import math
 import random
+from pathlib import Path
 
 import pytest
 
@@ -40,5 +41,14 @@ def test_odd_vectors_and_too_few_candidates(spark):
     assert top_k.search(vectors, vectors.limit(0)).isEmpty()
 
 
+def test_no_block_of_queries_outlives_the_search(spark):
+    broadcast_files = Path(spark.sparkContext._temp_dir)
+    before, rows = set(broadcast_files.iterdir()), [(n, [n, 1]) for n in range(4)]
+    vectors = frame(spark, VECTORS, rows)
+    found = top_k.search(vectors, vectors, k=1, block_bytes=80)
+    assert set(broadcast_files.iterdir()) <= before
+    assert values(found) == brute_force(rows, rows, 1)
+
+
 def test_the_report_agrees_with_its_sql_form(spark, data_dir, duck):
     assert_same_rows(queries.nearest_embeddings(spark, data_dir), duck.sql(sql_forms.NEAREST_EMBEDDINGS))

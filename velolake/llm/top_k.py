@@ -10,7 +10,7 @@ each partition of the rows is a local list of partial scores.
 3. The partial scores that the collected rows still lack are looked up, and their exact scores decide.
 
 A row's slices lie in one task, so the look-ups are local and only k rows per query leave a task. Queries are
-broadcast in blocks of bounded size, and scores are computed in tiles of bounded size.
+broadcast one block of bounded size at a time, and scores are computed in tiles of bounded size.
 """
 
 from collections.abc import Callable, Iterator
@@ -19,10 +19,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velolake.llm.batches import Batches, map_batches
+from velolake.llm.shipping import broadcasting
 from velolake.operators.frames import summarize
 from velolake.sources.scratch import materialized, scratch_folder
 
@@ -83,18 +85,19 @@ def search(queries: DataFrame, rows: DataFrame, k: int = 10, lists: int = 2, blo
         ids, vectors = table["vec_id"].to_numpy(), _matrix(table["vector"], width)
         block = _Block(ids, vectors, np.full(len(ids), _LOWEST), np.full(len(ids), _HIGHEST))
 
-        cutoffs = _ranked(rows, block, k, lists, heads_of_lists).where(f"rank = {k}").toArrow()
+        with broadcasting(spark, block) as shared:
+            cutoffs = _ranked(rows, shared, k, lists, heads_of_lists).where(f"rank = {k}").toArrow()
         at = ids.searchsorted(cutoffs["query_id"].to_numpy())
         block.cutoff_scores[at], block.cutoff_ids[at] = cutoffs["score"].to_numpy(), cutoffs["vec_id"].to_numpy()
-        _ranked(rows, block, k, lists, over_threshold).write.parquet(f"{folder}/found", mode="append")
+        with broadcasting(spark, block) as shared:
+            _ranked(rows, shared, k, lists, over_threshold).write.parquet(f"{folder}/found", mode="append")
     return spark.read.schema(_RESULT).parquet(f"{folder}/found")
 
 
 def _ranked(
-    rows: DataFrame, block: _Block, k: int, lists: int, reported: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    rows: DataFrame, shared: Broadcast, k: int, lists: int, reported: Callable[[np.ndarray, np.ndarray], np.ndarray]
 ) -> DataFrame:
-    """Each query's k best among the rows within its cutoff that any list reports, by their exact scores."""
-    shared = rows.sparkSession.sparkContext.broadcast(block)
+    """For each query of a `_Block`, the k best rows within its cutoff that any list reports, by exact score."""
 
     def scan(batches: Batches) -> Iterator[list]:
         starts = range(0, len(shared.value.ids), _TILE_QUERIES)
