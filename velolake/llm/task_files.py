@@ -21,12 +21,21 @@ from velolake.sources.files import Files
 
 _BUFFER_BYTES = 1 << 20
 
+# Hadoop's names for a file system that Arrow knows by another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 def as_uri(spark: SparkSession, folder: str) -> str:
     """The folder with its scheme, so that Spark and the workers mean the same file system."""
     return Files(spark, folder).absolute(folder)
 
 
+def arrow_uri(uri: str) -> str:
+    """A URI as Hadoop prints it, in the form that Arrow expects: percent-encoded, and under its own scheme."""
+    scheme, _, rest = uri.partition(":")
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
+
+
 def task_file_name(number: int, suffix: str) -> str:
     """A name for this attempt's `number`-th file. Names sort by partition and then by number."""
     task = TaskContext.get()
@@ -69,5 +78,4 @@ def one_task_each(files: DataFrame) -> DataFrame:
 
 
 def _resolve(uri: str) -> tuple[FileSystem, str]:
-    # Hadoop prints paths as they are, where Arrow expects them percent-encoded.
-    return FileSystem.from_uri(quote(uri, safe="/:@"))
+    return FileSystem.from_uri(arrow_uri(uri))
