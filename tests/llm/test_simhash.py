@@ -75,6 +75,12 @@ def test_a_third_of_all_rows_may_be_copies(spark, no_broadcasts):
     assert (sizes[2], len(sizes)) == (1500, 3001)
 
 
+def test_a_third_of_all_rows_may_be_one_repeated_row(spark, no_broadcasts):
+    ids = spark.range(900).selectExpr("if(id % 3 = 0, 0, id) AS doc_id")
+    kept = simhash.deduplicate(ids.selectExpr("*", "string(doc_id) AS text", "map('n', doc_id) AS details"))
+    assert values(kept, "doc_id") == [n for n in range(900) if n % 3 or not n]
+
+
 def test_no_documents_give_no_rows(spark):
     assert simhash.deduplicate(frame(spark, DOCS, [])).isEmpty()
 

@@ -79,6 +79,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 
 
 def deduplicate(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """Exactly one row of each group of near duplicates, with all its columns: the one with the least `doc_id`."""
+    """Exactly one row of each group of near duplicates, with all its columns: the one with the least `doc_id`.
+
+    Of rows with the same id and text, any one stays. Each task drops its own repeats before they are shuffled.
+    """
     others = near_duplicates(docs, shingle_words, max_distance).where("NOT is_first").select("row_key").distinct()
     return with_row_keys(docs).dropDuplicates(["row_key"]).join(others, "row_key", "left_anti").select("row.*")
