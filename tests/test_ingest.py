@@ -124,6 +124,26 @@ def test_every_poll_and_gap_is_accounted_for_and_logged(spark, stored, caplog):
     ]
 
 
+def test_an_outage_is_quarantined_without_rewriting_any_table(spark, stored, caplog):
+    warehouse = Warehouse.for_writing(spark, None, Warehouse(spark, stored))
+    outage = frame(spark, "live_polls", [LANDED[2], LANDED[2], LANDED[4]])
+    with caplog.at_level(logging.INFO, "velolake"):
+        ingest.load_polls(warehouse, outage)
+        ingest.load_polls(warehouse, outage)
+    assert caplog.messages == ["Rejected 2 polls; see rejected_polls"]
+    assert list(filter(warehouse.has_written, WRITTEN)) == ["rejected_polls", "load_events"]
+    assert ingest.poll_report(warehouse, outage).isEmpty()
+
+    ingest.load_polls(warehouse, frame(spark, "live_polls", LANDED[2:5]))
+    assert values(warehouse.read("rejected_polls"), "snapshot_id") == [12, 14]
+    assert values(warehouse.read("load_events"), "snapshot_id", "event", "reject_reason", "gap_seconds") == [
+        (12, "ingest_failed", "bad_json", None),
+        (13, "ingest_success", None, None),
+        (13, "snapshot_gap", None, 300),
+        (14, "ingest_failed", "repeated_bike", None),
+    ]
+
+
 def test_loading_again_changes_nothing(spark, stored, loaded):
     files = [sorted(loaded.read(table).inputFiles()) for table in WRITTEN]
     before = records(ingest.poll_report(loaded, loaded.read("live_polls")))

@@ -19,6 +19,7 @@ from velolake.sources.warehouse import Rows, Warehouse
 
 log = logging.getLogger(__name__)
 
+_REJECTION_MESSAGE = "Rejected %d polls; see rejected_polls"
 _LOGGED_TOTALS = (
     "count_if(event = 'ingest_success') AS loaded",
     "count(reject_reason) AS rejected",
@@ -33,13 +34,15 @@ def load_polls(warehouse: Warehouse, landed: DataFrame, settings: LoadSettings =
     """Load the polls that the warehouse has not seen, as if one by one in `snapshot_id` order, and log a summary.
 
     All tables change in one commit, and known polls are skipped, so it is safe to repeat after any failure.
-    Unusable polls go to `rejected_polls` whole. `load_events` accounts for every poll and gap.
+    Unusable polls go to `rejected_polls` whole. `load_events` accounts for every poll and gap. A load without
+    a usable poll, as during a feed outage, writes no other table.
     """
     with scratch_scope():
         unseen, span = state.unseen_polls(warehouse, landed)
         # The JSON is parsed once. Each table then reads only its own nested columns of the result.
         parsed, last_status = state.stage_load(warehouse, polls.parse_polls(spread(unseen)))
-        if parsed.isEmpty():
+        if polls.accepted(parsed).isEmpty():
+            _quarantine(warehouse, polls.rejected_rows(parsed))
             return
         last_seen, totals = state.feed_last_seen(warehouse), Observation()
         snapshots, sightings = polls.snapshot_rows(parsed, settings.store_raw_json), polls.sighting_rows(parsed)
@@ -106,11 +109,16 @@ def feed_rejects(spark: SparkSession, data_dir: str, output: str | None = None)
     warehouse = Warehouse.for_writing(spark, output, data)
     with scratch_scope():
         rejected = polls.rejected_rows(landed_polls(data)).dropDuplicates(POLL)
-        new = materialize(rejected.join(warehouse.read("rejected_polls"), POLL, "left_anti"))
-        warehouse.commit(append={"rejected_polls": new, "load_events": _failures(new)})
+        _quarantine(warehouse, materialize(rejected.join(warehouse.read("rejected_polls"), POLL, "left_anti")))
     return warehouse.read("rejected_polls").drop("payload")
 
 
+def _quarantine(warehouse: Warehouse, rejected: DataFrame) -> None:
+    if count := rejected.count():
+        warehouse.commit(append={"rejected_polls": rejected, "load_events": _failures(rejected)})
+        log.error(_REJECTION_MESSAGE, count)
+
+
 def _dimensions(warehouse: Warehouse, parsed: DataFrame) -> dict[str, Rows]:
     stored = warehouse.read
     return {
@@ -156,7 +164,7 @@ def _log(totals: dict) -> None:
         totals,
     )
     if totals["rejected"]:
-        log.error("Rejected %(rejected)d polls; see rejected_polls", totals)
+        log.error(_REJECTION_MESSAGE, totals["rejected"])
     if totals["gaps"]:
         log.warning(
             "Found %(gaps)d feed gaps with %(missing_count)d polls missing; the longest is %(longest_gap)d s"
