@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +23,27 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable[list]],
     """`mapInArrow` for a function that yields each batch as a list of columns, in the order of `ddl`."""
     schema = StructType.fromDDL(ddl)
     layout = to_arrow_schema(schema)
+    prepare_workers(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: _typed(function(batches), layout), schema)
+
 
-    def typed(batches: Batches) -> Batches:
-        for columns in function(batches):
-            yield pa.record_batch(columns, schema=layout)
-        # The worker outlives the task, and would hold on to Arrow's buffers while other stages need the memory.
-        pa.default_memory_pool().release_unused()
+def map_groups(rows: DataFrame, key: str, function: Callable[[Any, Batches], Iterable[list]], ddl: str) -> DataFrame:
+    """`map_batches` for a function that is called with each value of the column `key` and its rows."""
+    schema = StructType.fromDDL(ddl)
+    layout = to_arrow_schema(schema)
+
+    def of_group(keys: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _typed(function(keys[0].as_py(), batches), layout)
 
     prepare_workers(rows.sparkSession)
-    return rows.mapInArrow(typed, schema)
+    return rows.groupBy(key).applyInArrow(of_group, schema)
+
+
+def _typed(results: Iterable[list], layout: pa.Schema) -> Batches:
+    for columns in results:
+        yield pa.record_batch(columns, schema=layout)
+    # The worker outlives the task, and would hold on to Arrow's buffers while other stages need the memory.
+    pa.default_memory_pool().release_unused()
 
 
 def text_chunks(batches: Batches, max_bytes: int = CHUNK_BYTES) -> Batches:

@@ -6,9 +6,20 @@ Vocabulary files lie in the folder that TOKENIZER_DIR names. Files that a report
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velolake.llm import decontamination, language_id, packing, quality, simhash, token_files, top_k, toxicity, warc
+from velolake.llm import (
+    decontamination,
+    language_id,
+    packing,
+    quality,
+    simhash,
+    substring_dedup,
+    token_files,
+    top_k,
+    toxicity,
+    warc,
+)
 from velolake.llm.corpus import read_table
-from velolake.sources.scratch import materialize, scratch_folder
+from velolake.sources.scratch import materialize, materialized, scratch_folder
 
 # Documents have no URL. Their source is the host, and their language the section of it.
 DOCUMENT_SITE = {"host": "source", "path": "lang"}
@@ -105,3 +116,15 @@ def archive_round_trip(spark: SparkSession, data_dir: str, output: str | None =
     warc.write_archives(read_table(spark, data_dir, "pages"), folder, min_revisit_bytes=0)
     records = warc.read_archives(spark, folder)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+@materialized
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in strings of 200 bytes that occur twice, and a digest of the rest."""
+    return substring_dedup.remove_repeats(read_table(spark, data_dir, "documents"), min_bytes=200).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - octet_length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )

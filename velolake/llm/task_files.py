@@ -7,9 +7,10 @@ Each attempt of a task writes files of its own, and only the rows of one attempt
 Spark commits. Readers go by the manifest, so a lost or speculative task adds nothing and breaks nothing.
 """
 
-from collections.abc import Iterator
+from collections.abc import Buffer, Iterator
 from contextlib import contextmanager
 from urllib.parse import quote
+from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -77,5 +78,35 @@ def one_task_each(files: DataFrame) -> DataFrame:
     return files.repartitionByRange(max(files.count(), 1), "path")
 
 
+class WorkFiles:
+    """Numbered files that a task writes and reads back, in a new folder of its own that goes when the block ends."""
+
+    def __init__(self, parent: str) -> None:
+        self._system, self._folder = _resolve(f"{parent}/{uuid4().hex}")
+        self._written: set[int] = set()
+
+    def __enter__(self) -> "WorkFiles":
+        self._system.create_dir(self._folder)
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._system.delete_dir(self._folder)
+
+    def put(self, number: int, content: Buffer) -> None:
+        with self._system.open_output_stream(f"{self._folder}/{number}", compression=None) as stream:
+            stream.write(content)
+        self._written.add(number)
+
+    def take(self, number: int) -> Buffer:
+        """Read a file from front to back and remove it. One that was not written is empty."""
+        if number not in self._written:
+            return b""
+        with self._system.open_input_file(f"{self._folder}/{number}") as stream:
+            content = stream.read()
+        self._system.delete_file(f"{self._folder}/{number}")
+        self._written.remove(number)
+        return content
+
+
 def _resolve(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(arrow_uri(uri))
