@@ -2,10 +2,8 @@
 
 from datetime import datetime
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,14 +49,12 @@ def predict_risk(place_status: DataFrame, places: DataFrame, split: datetime) ->
             *_CASE, "is_past", "double(ran_empty) AS label", *(f"{value} AS {name}" for name, value in features.items())
         )
     )
-    stages = [
-        VectorAssembler(inputCols=list(features), outputCol="features"),
-        LogisticRegression(regParam=0.001, tol=1e-4),
-    ]
-    model = Pipeline(stages=stages).fit(described.where("is_past"))
-    return model.transform(described.where("NOT is_past")).select(
-        *_CASE, vector_to_array("probability")[1].alias("risk")
-    )
+    examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(described.where("is_past"))
+    model = LogisticRegression(regParam=0.001, tol=1e-4).fit(examples)
+    # The fitted model holds on to the session, which cannot always be sent to a task. Its coefficients can.
+    log_odds = " + ".join(f"{float(weight)!r}D * {name}" for name, weight in zip(features, model.coefficients))
+    risk = f"1 / (1 + exp(-({model.intercept!r}D + {log_odds}))) AS risk"
+    return described.where("NOT is_past").selectExpr(*_CASE, risk)
 
 
 def _cases(place_status: DataFrame, places: DataFrame) -> DataFrame:
