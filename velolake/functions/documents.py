@@ -14,6 +14,9 @@ type Shape = str | list[Shape] | dict[str, Shape]
 TEXT = "text"
 TEXT_OR_NUMBER = "text or number"
 
+# With these, a key that is repeated in an object keeps its last value instead of spoiling the document.
+ANY_OBJECT_OPTIONS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 _STRICT_JSON = """map(
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'flawed')"""
 
@@ -39,6 +42,26 @@ def object_json(variant: str) -> str:
     return let("json", f"to_json({variant})", "if(startswith(json, '{'), json, '{}')")
 
 
+def json_type(variant: str) -> str:
+    """The name of a JSON value's type."""
+    return f"""CASE left({_json_text(variant)}, 1)
+        WHEN '"' THEN 'string' WHEN '{{' THEN 'object' WHEN '[' THEN 'array' WHEN 'n' THEN 'null'
+        WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END"""
+
+
+def value_digest(variant: str) -> str:
+    """A digest of a JSON value that key order, layout, escapes and the spelling of numbers do not change.
+
+    `to_json` evens out all but the numbers that were written with an exponent. A missing value counts as null.
+    """
+    tokens = r"""regexp_extract_all(json, r'"(?:[^"\\]++|\\.)*+"|[-0-9][-0-9.E]*+|[^-0-9"]++', 0)"""
+    decimal = "try_cast(token AS decimal(38, 20))"
+    plain = f"if(double({decimal}) = double(token), to_json(cast({decimal} AS variant)), token)"
+    respelt = f"array_join(transform({tokens}, token -> if(token RLIKE '^[-0-9.]+(E|[.]0$)', {plain}, token)), '')"
+    canonical = f"if(json RLIKE '[0-9]E|[.]0(?![0-9])', {respelt}, json)"
+    return f"unhex(sha2({let('json', _json_text(variant), canonical)}, 256))"
+
+
 def integer_entries(json_text: str) -> str:
     """The entries of a JSON object that hold integers, as (key, value) sorted by key; null if no object."""
     integer = "if(schema_of_variant(entry.value) = 'BIGINT', try_cast(entry.value AS int), NULL)"
@@ -62,9 +85,18 @@ def parse_object(json_text: str, shape: Shape) -> str:
     return f"if({_is_one_object(json_text)}, {let('parsed', parsed, _checked('parsed', shape))}, NULL)"
 
 
+def parse_any_object(json_text: str) -> str:
+    """The whole document as a variant; null unless the text is exactly one JSON object. Needs `ANY_OBJECT_OPTIONS`."""
+    return f"if({_is_one_object(json_text)}, try_parse_json({json_text}), NULL)"
+
+
 _CHECKS = {TEXT: text, TEXT_OR_NUMBER: text_or_number}
 
 
+def _json_text(variant: str) -> str:
+    return f"coalesce(to_json({variant}), 'null')"
+
+
 def _is_one_object(json_text: str) -> str:
     """`from_json` ignores what follows a value. So the text is skimmed in a list, whose next item must be its hash."""
     seal = f"xxhash64({json_text})"

@@ -118,6 +118,17 @@ class TimeRange:
         end = self.end and month_start(month_start(self.end) + timedelta(days=31)) - timedelta(microseconds=1)
         return TimeRange(self.start and month_start(self.start), end)
 
+    def split_by(self, seconds: int) -> tuple["TimeRange", list["TimeRange"]]:
+        """The whole periods of this length within the range, and the broken ones at its ends."""
+        period, tick = timedelta(seconds=seconds), timedelta(microseconds=1)
+        start, end = (moment and as_utc(moment) for moment in (self.start, self.end))
+        first, last = start and start + (_EPOCH - start) % period, end and end - (end + tick - _EPOCH) % period
+        if start and end and first > last:
+            return NO_TIME, [self]
+        head = [TimeRange(start, first - tick)] if first != start else []
+        tail = [TimeRange(last + tick, end)] if last != end else []
+        return TimeRange(first, last), head + tail
+
     def holds(self, time: str) -> str:
         """The condition that a time lies in the range."""
         limits = [f"{time} {test} {instant(end)}" for test, end in ((">=", self.start), ("<=", self.end)) if end]

@@ -12,6 +12,10 @@ MIN_DISTANCE_M = 60
 # when the caller names none; the command line passes the present time instead.
 DEFAULT_AS_OF = datetime(2025, 6, 3, 8, tzinfo=UTC)
 
+# Log lines and metric samples are kept for 14 days, counted back from this instant unless another is named.
+RETENTION_HOURS = 336
+DEFAULT_EXPIRY_AS_OF = datetime(2025, 6, 17, 7, 30, tzinfo=UTC)
+
 # Unless told otherwise, the models learn from trips and from station polls before these times.
 DEFAULT_TRIP_SPLIT = datetime(2025, 5, 19, tzinfo=UTC)
 DEFAULT_STOCK_SPLIT = datetime(2025, 6, 1, tzinfo=UTC)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from velolake.functions.documents import TEXT, parse_object
 from velolake.functions.expressions import once
+from velolake.functions.times import parse_iso
 
 PROJECT = "fleet"
 COLLECTOR_SERVICE = "app"
@@ -40,6 +41,12 @@ def with_content(lines: DataFrame) -> DataFrame:
     return lines.selectExpr("* EXCEPT (line)", f"{once(content)} AS content")
 
 
+def with_envelope_time(lines: DataFrame) -> DataFrame:
+    """Add `logged_at`, the time that the container's JSON envelope gives a line, if that is readable."""
+    stamped = lines.selectExpr("*", f"{once(parse_object('line', {'time': TEXT}) + '.time')} AS stamp")
+    return stamped.selectExpr(*lines.columns, f"{parse_iso('stamp')} AS logged_at")
+
+
 def with_record(lines: DataFrame, *fields: str) -> DataFrame:
     """Add `record`, the named fields of `content`. It is null unless the content is a JSON object."""
     shape = {name: _FIELD_TYPES.get(name, "string") for name in fields}
