@@ -10,6 +10,8 @@ _SALTED_KEYS = 1000
 _MIN_ROWS_TO_SALT = 1000
 # Salts land in partitions by hash, so it takes several for each to fill them evenly.
 _SALTS_PER_PARTITION = 8
+# The most keys that are pushed into a scan. Of many more, one would pass every Bloom filter by chance.
+_PUSHED_KEYS = 200
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -71,6 +73,17 @@ def drop_repeats(rows: DataFrame, repeated: DataFrame) -> DataFrame:
     return single.union(several.dropDuplicates(key)).select(rows.columns)
 
 
+def few_values(keys: DataFrame) -> list | None:
+    """The values of a single column, or None if there are more than a scan can be `narrowed` by."""
+    values = [value for (value,) in keys.take(_PUSHED_KEYS + 1)]
+    return values if len(values) <= _PUSHED_KEYS else None
+
+
+def narrowed(rows: DataFrame, column: str, values: list | None) -> DataFrame:
+    """The rows that can match `few_values`. Parquet skips the row groups whose Bloom filters or dictionaries do not."""
+    return rows if values is None else rows.where(F.col(column).isin(values))
+
+
 def _sized(dimension: DataFrame) -> tuple[DataFrame, bool]:
     """The dimension, and whether it fits a broadcast.
 

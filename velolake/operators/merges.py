@@ -23,6 +23,11 @@ def merge_rows(stored: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     return newest_rows(stored.unionByName(updates), key)
 
 
+def overwrite_rows(stored: DataFrame, updates: DataFrame, key: str) -> DataFrame:
+    """The stored rows, with one update for each key that is known to be the newer."""
+    return stored.join(updates, key, "left_anti").unionByName(updates)
+
+
 def merge_values(rows: DataFrame, key: str, columns: Sequence[str], *other_aggregates: str) -> DataFrame:
     """Each key's newest non-null value of every column. `rows.versions` has a version for each column."""
     known = {column: f"if({column} IS NULL, NULL, struct(versions.{column}))" for column in columns}
@@ -32,16 +37,17 @@ def merge_values(rows: DataFrame, key: str, columns: Sequence[str], *other_aggre
 
 
 def merge_bikes(stored: DataFrame, polled: DataFrame) -> DataFrame:
-    """The bike register. A poll that omits an attribute does not erase it."""
+    """The bike register. A poll that omits an attribute does not erase it. Further columns follow the newest poll."""
+    further = [column for column in polled.columns if column not in ("bike_number", *BIKE_ATTRIBUTES, "version")]
     updates = polled.selectExpr(
-        "bike_number",
-        *BIKE_ATTRIBUTES,
+        "* EXCEPT (version)",
         "version.fetched_at AS first_seen_at",
         "version.fetched_at AS last_seen_at",
         _same_version(BIKE_ATTRIBUTES),
     )
     seen = ("min(first_seen_at) AS first_seen_at", "max(last_seen_at) AS last_seen_at")
-    return merge_values(stored.unionByName(updates), "bike_number", BIKE_ATTRIBUTES, *seen)
+    newest = (f"max_by({column}, last_seen_at) AS {column}" for column in further)
+    return merge_values(stored.unionByName(updates), "bike_number", BIKE_ATTRIBUTES, *seen, *newest)
 
 
 def merge_vehicle_types(stored: DataFrame, described: DataFrame) -> DataFrame:

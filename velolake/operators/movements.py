@@ -39,7 +39,7 @@ def displacements(
     pairs = BIKE_HISTORY.pairs(
         sightings.select("bike_number", *fields), geodesy.may_reach(*_NEIGHBOURS, min_distance_m)
     )
-    return _measured(pairs, fields, min_distance_m)
+    return measured(pairs, min_distance_m, fields)
 
 
 def arrival_displacements(
@@ -61,7 +61,7 @@ def arrival_displacements(
         .selectExpr("bike_number", "status.later AS earlier", "later")
         .where(geodesy.may_reach(*_NEIGHBOURS, min_distance_m))
     )
-    return _measured(pairs, _END_FIELDS, min_distance_m)
+    return measured(pairs, min_distance_m)
 
 
 def known_stations(places: DataFrame, listings: DataFrame | None = None) -> DataFrame:
@@ -172,7 +172,9 @@ def real_movements(movements: DataFrame) -> DataFrame:
     return movements.where(f"distance_m >= {MIN_DISTANCE_M}")
 
 
-def _measured(pairs: DataFrame, fields: tuple[str, ...], min_distance_m: float) -> DataFrame:
+def measured(pairs: DataFrame, min_distance_m: float, fields: tuple[str, ...] = _END_FIELDS) -> DataFrame:
+    """The displacements of at least `min_distance_m` between a bike's sightings `earlier` and `later`."""
+
     def both(*names: str) -> list[str]:
         return [
             f"{row}.{name} AS {end}_{name}" for row, end in (("earlier", "start"), ("later", "end")) for name in names

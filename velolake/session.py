@@ -25,7 +25,7 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_CONCURRENT_ACTIONS = 12
+_CONCURRENT_ACTIONS = 24
 
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:

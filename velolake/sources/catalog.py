@@ -3,7 +3,8 @@
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from velolake.functions.times import day_key, month_key
@@ -19,20 +20,37 @@ COUNTERS = (
     "free_special_racks",
 )
 
-_PERIOD_KEYS = {"month": month_key, "day": day_key, "block": lambda number: f"({number} div 10000)"}
+# The folder of rows without a time, or without a network.
+NO_PERIOD = "0"
+
+_PERIOD_KEYS = {
+    "month": month_key,
+    "day": day_key,
+    "block": lambda number: f"({number} div 10000)",
+    "bucket": lambda _: "bucket",
+}
+
+
+def subfolder_name(value: Column) -> Column:
+    """A name for any text that every file system accepts. Two texts may share one."""
+    return F.regexp_replace(F.left(value, F.lit(100)), "[^a-z0-9]|^$", "_")
 
 
 @dataclass
 class Table:
     """A table's columns, the time by whose UTC `period` it is laid out, and values for old rows.
 
-    A table laid out by `block` has a serial number in place of the time.
+    A table laid out by `block` has a serial number in place of the time, and one by `bucket` has neither. Each value
+    of `split_by` has a subfolder within its period, and the column `looked_up_by` gets Bloom filters.
     """
 
     ddl: str
     time_column: str | None = None
     period: str = "month"
     defaults: dict[str, str] = field(default_factory=dict)
+    split_by: str | None = None
+    sorted_by: tuple[str, ...] = ()
+    looked_up_by: str | None = None
 
     @cached_property
     def schema(self) -> StructType:
@@ -40,8 +58,24 @@ class Table:
 
     @property
     def period_key(self) -> str:
-        """The expression for the folder that a row belongs in; 0 for one without a time."""
-        return f"coalesce({_PERIOD_KEYS[self.period](self.time_column)}, 0)"
+        """The expression for the folder that a row belongs in."""
+        return f"coalesce({_PERIOD_KEYS[self.period](self.time_column)}, {NO_PERIOD})"
+
+    @property
+    def is_bucketed(self) -> bool:
+        return self.period == "bucket"
+
+    @property
+    def has_periods(self) -> bool:
+        return self.is_bucketed or self.time_column is not None
+
+    @property
+    def folder_types(self) -> dict[str, str]:
+        """The columns that the names of its folders stand for."""
+        return {self.period: "bigint", **({"subfolder": "string"} if self.split_by else {})} if self.has_periods else {}
+
+    def subfolders(self) -> dict[str, Column]:
+        return {"subfolder": subfolder_name(F.col(self.split_by))} if self.split_by else {}
 
     def with_defaults(self, rows: DataFrame) -> DataFrame:
         """Fill in the values that rows of an older layout are taken to have."""
@@ -57,6 +91,11 @@ def _versions(*columns: str) -> str:
     return f"struct<{', '.join(f'{column}: {_VERSION}' for column in columns)}>"
 
 
+def _by_network(ddl: str) -> Table:
+    """A table in buckets, whose first column is its key."""
+    return Table(ddl, period="bucket", looked_up_by=ddl.split()[0])
+
+
 BIKE_ATTRIBUTES = ("boardcomputer", "bike_type_id", "electric_lock", "lock_types")
 VEHICLE_TYPE_ATTRIBUTES = (
     "name",
@@ -97,12 +136,12 @@ _DIMENSIONS = {
         bounds struct<min_lng: double, min_lat: double, max_lng: double, max_lat: double>, refresh_rate_ms int,
         website string, place_types string, return_to_official_only boolean, version {_VERSION}"""
     ),
-    "places": Table(
+    "places": _by_network(
         f"""place_uid bigint, city_uid bigint, name string, number int, spot boolean, terminal_type string,
         lat double, lng double, maintenance boolean, active_place int, bike boolean, {_COUNTERS},
         rack_locks boolean, place_type string, address string, version {_VERSION}"""
     ),
-    "bikes": Table(
+    "bikes": _by_network(
         f"""bike_number string, boardcomputer bigint, bike_type_id string, electric_lock boolean,
         lock_types array<string>, first_seen_at timestamp, last_seen_at timestamp,
         versions {_versions(*BIKE_ATTRIBUTES)}"""
@@ -111,16 +150,18 @@ _DIMENSIONS = {
         f"""vehicle_type_id string, name string, form_factor string, propulsion_type string, max_range_meters int,
         description string, rider_capacity int, vehicle_image string, versions {_versions(*VEHICLE_TYPE_ATTRIBUTES)}"""
     ),
-    "zones": Table(
-        f"""zone_id string, domain string, city_uid bigint, zone_source string, zone_type string, name string,
-        geometry_type string, vertices int, fetched_at timestamp, geometry string, properties string,
-        version {_VERSION}"""
+    "zones": _by_network(
+        """zone_id string, domain string, city_uid bigint, zone_source string, zone_type string, name string,
+        geometry_type string, vertices int, geometry string, properties string"""
     ),
+    "zone_versions": _by_network(f"zone_id string, digest binary, version {_VERSION}"),
 }
 
 _HISTORY = {
     "snapshots": Table(
-        "snapshot_id bigint, fetched_at timestamp, domain string, source string, raw_json string", "fetched_at"
+        "snapshot_id bigint, fetched_at timestamp, domain string, source string, raw_json string",
+        "fetched_at",
+        looked_up_by="snapshot_id",
     ),
     "city_status": Table(
         """snapshot_id bigint, fetched_at timestamp, city_uid bigint, booked_bikes int, set_point_bikes int,
@@ -136,6 +177,7 @@ _HISTORY = {
         movement_reason string, is_backfilled boolean""",
         "end_fetched_at",
         defaults={"movement_reason": "place_change"},
+        looked_up_by="end_snapshot_id",
     ),
     "snapshot_gaps": Table(
         """domain string, gap_start timestamp, gap_end timestamp, gap_seconds bigint, expected_interval_s int,
@@ -159,10 +201,12 @@ _HISTORY = {
 
 # What a load must remember so that the next one need not read history.
 _STATE = {
-    "bike_last_status": Table(f"bike_number string, snapshot_id bigint, fetched_at timestamp, {_BIKE_STATE}"),
+    "bike_last_status": _by_network(f"bike_number string, snapshot_id bigint, fetched_at timestamp, {_BIKE_STATE}"),
     "feed_last_seen": Table("domain string, fetched_at timestamp"),
     "latest_polls": Table("listed_in string, domain string, snapshot_id bigint, fetched_at timestamp"),
-    "paired_sightings": Table("snapshot_id bigint, fetched_at timestamp, bike_number string", "fetched_at", "day"),
+    "paired_polls": Table("snapshot_id bigint, fetched_at timestamp", "fetched_at"),
+    "bike_ids": _by_network("bike_number string, bike_id bigint"),
+    "activity_bitmaps": Table("hour_start timestamp, block bigint, bikes binary", "hour_start", "day"),
     "gbfs_documents": Table(_LANDED["meta_feeds"].ddl, "refresh_id", "block"),
     "active_bike_visits": Table("window_end timestamp, bike_number string", "window_end", "day"),
     "hotspot_visits": Table("place_uid bigint, hour_start timestamp, bike_number string", "hour_start", "day"),
@@ -191,4 +235,11 @@ _DERIVED = {
     ),
 }
 
-TABLES = _LANDED | _DIMENSIONS | _HISTORY | _STATE | _DERIVED
+_TELEMETRY = {
+    "log_store": Table(f"{_LANDED['log_lines'].ddl}, logged_at timestamp, has_own_time boolean", "logged_at", "day"),
+    "sample_store": Table(
+        _LANDED["metric_samples"].ddl, "ts", "day", split_by="metric", sorted_by=("metric", "instance", "labels", "ts")
+    ),
+}
+
+TABLES = _LANDED | _DIMENSIONS | _HISTORY | _STATE | _DERIVED | _TELEMETRY

@@ -1,10 +1,22 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import re
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_CONCURRENT_OPERATIONS = 16
+
+
+def for_each(operation: Callable[..., None], arguments: Iterable[tuple]) -> None:
+    """Run file operations side by side: on an object store, each move is a copy. All have ended when this does."""
+    with ThreadPoolExecutor(_CONCURRENT_OPERATIONS) as pool:
+        running = [pool.submit(operation, *own) for own in arguments]
+    for future in running:
+        future.result()
+
 
 class Files:
     """The file system that holds `location`."""
@@ -45,6 +57,9 @@ class Files:
             self._system.delete(self._path(draft), False)
             raise
 
+    def make_folder(self, path: str) -> None:
+        self._system.mkdirs(self._path(path))
+
     def move(self, source: str, destination: str) -> None:
         """Give a file or folder another name, which must be new."""
         target = self._path(destination)
@@ -54,9 +69,12 @@ class Files:
 
     def merge(self, source: str, destination: str) -> None:
         """Move the contents of one folder into another, joining folders of the same name."""
+        for_each(self.move, list(self._moves_to_merge(source, destination)))
+
+    def _moves_to_merge(self, source: str, destination: str) -> Iterator[tuple[str, str]]:
         for name in self.names(source):
-            step = self.merge if self.exists(f"{destination}/{name}") else self.move
-            step(f"{source}/{name}", f"{destination}/{name}")
+            move = f"{source}/{name}", f"{destination}/{name}"
+            yield from self._moves_to_merge(*move) if self.exists(move[1]) else [move]
 
 
 class OwnFolder(Files):
@@ -74,7 +92,7 @@ class OwnFolder(Files):
         self._system.delete(self._path(self.location), True)
 
     def remove_at_exit(self) -> None:
-        self._system.mkdirs(self._path(self.location))
+        self.make_folder(self.location)
         self._system.deleteOnExit(self._path(self.location))
 
 

@@ -2,7 +2,8 @@
 
 A poll is one JSON document, `countries[] > cities[] > places[] > bike_list[]`, of which only the
 first country counts. Each poll is handled on its own, so nothing here shuffles. Repeated rows are
-left to the caller, who can drop them where they are narrowest.
+left to the caller, who can drop them where they are narrowest. Some functions take `extra` select
+items, which may use the poll's landed `domain`.
 """
 
 from pyspark.sql import DataFrame
@@ -182,10 +183,11 @@ def city_status_rows(parsed: DataFrame) -> DataFrame:
     )
 
 
-def station_rows(parsed: DataFrame) -> DataFrame:
+def station_rows(parsed: DataFrame, *extra: str) -> DataFrame:
     """Official stations. The feed also lists each free-standing bike as a place; those are never stored."""
     copied = (f"place.{name}" for name in _PLACE if name not in ("uid", "bike_types"))
-    return _places(parsed).where("place.spot").selectExpr("place.uid AS place_uid", "city_uid", *copied, _VERSION)
+    stations = _places(parsed).where("place.spot")
+    return stations.selectExpr("place.uid AS place_uid", "city_uid", *copied, _VERSION, *extra)
 
 
 def station_listings(parsed: DataFrame) -> DataFrame:
@@ -205,7 +207,7 @@ def station_status_rows(parsed: DataFrame) -> DataFrame:
     )
 
 
-def sighting_rows(parsed: DataFrame) -> DataFrame:
+def sighting_rows(parsed: DataFrame, *extra: str) -> DataFrame:
     """Numbered bikes, at the position of the place that lists them; `place_uid` is null away from stations."""
     return _bikes(parsed).selectExpr(
         "snapshot_id",
@@ -219,10 +221,11 @@ def sighting_rows(parsed: DataFrame) -> DataFrame:
         "bike.battery_pack.estimated_range_km AS battery_range_km",
         "lat",
         "lng",
+        *extra,
     )
 
 
-def bike_rows(parsed: DataFrame) -> DataFrame:
+def bike_rows(parsed: DataFrame, *extra: str) -> DataFrame:
     """The lasting attributes of numbered bikes."""
     return _bikes(parsed).selectExpr(
         "bike.number AS bike_number",
@@ -231,6 +234,7 @@ def bike_rows(parsed: DataFrame) -> DataFrame:
         "bike.electric_lock",
         "bike.lock_types",
         _VERSION,
+        *extra,
     )
 
 
@@ -241,14 +245,15 @@ def _cities(parsed: DataFrame) -> DataFrame:
 
 
 def _places(parsed: DataFrame) -> DataFrame:
-    cities = _cities(parsed).selectExpr("snapshot_id", "fetched_at", "city.uid AS city_uid", "city.places")
-    return cities.selectExpr("snapshot_id", "fetched_at", "city_uid", "explode(places) AS place")
+    cities = _cities(parsed).selectExpr("snapshot_id", "fetched_at", "domain", "city.uid AS city_uid", "city.places")
+    return cities.selectExpr("* EXCEPT (places)", "explode(places) AS place")
 
 
 def _bikes(parsed: DataFrame) -> DataFrame:
     spots = _places(parsed).selectExpr(
         "snapshot_id",
         "fetched_at",
+        "domain",
         "if(place.spot, place.uid, NULL) AS place_uid",
         "if(place.lng IS NULL, NULL, place.lat) AS lat",
         "if(place.lat IS NULL, NULL, place.lng) AS lng",

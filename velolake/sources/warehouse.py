@@ -1,30 +1,42 @@
 """A folder of plain Parquet tables, which any Parquet reader can open.
 
     <root>/<table>/month=YYYYMM/     a history table; a few are laid out by day instead
+    <root>/<table>/bucket=N/         a large table with one row per key, by network
     <root>/<table>/                  any other table
     <root>/<table>.parquet           an export or landed input, which counts until the table is first written
     <root>/_replaced/<time>/         the folders that a job replaced, as its backup
 
 A job writes all its tables to a staging folder, and only then moves them into place. So it can read the table
 that it replaces, and one that fails adds nothing. If it stops while moving, the next writer finishes that first.
-A warehouse takes one writer at a time.
+A warehouse takes one writer at a time, and one more for each further *lane*: a set of tables that no other writes.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from velolake.functions.times import ALL_TIME, TimeRange
 from velolake.session import concurrently, session_options
-from velolake.sources.catalog import TABLES
-from velolake.sources.files import Files, OwnFolder
+from velolake.sources.catalog import NO_PERIOD, TABLES, Table
+from velolake.sources.files import Files, OwnFolder, for_each
 from velolake.sources.scratch import new_folder
 
+
+class Periods(NamedTuple):
+    """Rows that supersede the folders with these keys, also those for which there are none."""
+
+    rows: DataFrame
+    keys: Collection[str]
+
+
 # Rows given as a function are planned while others are written. It may return None to leave the table alone.
-type Rows = DataFrame | Callable[[], DataFrame | None]
+type Rows = DataFrame | Periods | Callable[[], DataFrame | Periods | None]
 
 WRITE_OPTIONS = {
     # Spark's default, INT96, has no statistics, so time filters could not skip row groups.
@@ -37,26 +49,29 @@ WRITE_OPTIONS = {
 class Warehouse:
     """The tables under `root`. Those that it lacks are read from the folder that it was started from, if any."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, lane: str = "") -> None:
         self.spark = spark
         self._files = Files(spark, str(root))
         self.root = self._files.absolute(str(root))
         self._is_started = self._files.exists(f"{self.root}/_origin")
         origin = self._is_started and self._files.read_text(f"{self.root}/_origin")
         self._origin = Warehouse(spark, origin) if origin else None
+        self._staging = f"{self.root}/_staging-{lane}" if lane else f"{self.root}/_staging"
         self._own_files: dict[str, list[str]] = {}
 
     @classmethod
-    def for_writing(cls, spark: SparkSession, root: str | None, origin: "Warehouse | None" = None) -> "Warehouse":
+    def for_writing(
+        cls, spark: SparkSession, root: str | None, origin: "Warehouse | None" = None, lane: str = ""
+    ) -> "Warehouse":
         """Open the warehouse at `root`, or start it from `origin`; without a root, in a new shared scratch folder."""
-        warehouse = cls(spark, root or new_folder(spark).location)
+        warehouse = cls(spark, root or new_folder(spark).location, lane)
         files, root = warehouse._files, warehouse.root
         if not warehouse._is_started:
             files.create(f"{root}/_origin", origin.root.encode() if origin and origin.root != root else b"")
-        for name in files.names(f"{root}/_staging"):
-            if files.exists(f"{root}/_staging/{name}/_COMPLETE"):
-                warehouse._move_in(f"{root}/_staging/{name}")
-        return cls(spark, root)
+        for name in files.names(warehouse._staging):
+            if files.exists(f"{warehouse._staging}/{name}/_COMPLETE"):
+                warehouse._move_in(f"{warehouse._staging}/{name}")
+        return cls(spark, root, lane)
 
     def has(self, name: str) -> bool:
         return self._location(name) is not None
@@ -69,6 +84,10 @@ class Warehouse:
         """Whether a commit has left this receipt."""
         return self._files.exists(f"{self.root}/_receipts/{receipt}")
 
+    def own_periods(self, name: str) -> dict[str, str] | None:
+        """The folder of each month, day or bucket; None unless the table lies here in such folders."""
+        return self._periods(name, f"{self.root}/{name}") if self.has_written(name) else None
+
     def read(self, name: str, during: TimeRange = ALL_TIME) -> DataFrame:
         """A table in the current layout. Only the folders that `during` touches are listed and read."""
         rows = self.read_periods(name, during.touches)
@@ -80,24 +99,31 @@ class Warehouse:
         return self.read_periods(name, lambda period: period >= newest)
 
     def read_periods(self, name: str, wanted: Callable[[str], bool]) -> DataFrame:
-        """A table without the month or day folders whose key is not `wanted`."""
+        """A table without the month, day or bucket folders whose key is not `wanted`."""
+        rows = self.read_with_folders(name, wanted)
+        return rows.drop(*TABLES[name].folder_types) if name in TABLES else rows
+
+    def read_with_folders(self, name: str, wanted: Callable[[str], bool] = lambda _: True) -> DataFrame:
+        """`read_periods` with the columns that name each row's folder. They are null in a table without folders."""
         table, location = TABLES.get(name), self._location(name)
         if not location and not (table and self._is_started):
             raise FileNotFoundError(f"{self.root} has no table {name}")
         if not table:
             return self.spark.read.parquet(location)
-        periods = self._periods(name, location)
-        folders = [location] if periods is None else [folder for key, folder in periods.items() if wanted(key)]
-        if not folders:
-            return self.spark.sql(f"SELECT inline(array(cast(NULL AS struct<{table.ddl}>))) LIMIT 0")
-        return table.with_defaults(self.spark.read.schema(table.ddl).parquet(*folders))
+        ddl = ", ".join([table.ddl, *(f"{column} {kind}" for column, kind in table.folder_types.items())])
+        if (periods := self._periods(name, location)) is None:
+            return table.with_defaults(self.spark.read.schema(ddl).parquet(location))
+        if folders := [folder for key, folder in periods.items() if wanted(key)]:
+            return table.with_defaults(self.spark.read.schema(ddl).option("basePath", location).parquet(*folders))
+        return self.spark.sql(f"SELECT inline(array(cast(NULL AS struct<{ddl}>))) LIMIT 0")
 
     def read_as_stored(self, name: str) -> DataFrame:
         """A table with exactly the columns that any of its files has."""
         location = self._location(name)
         periods = self._periods(name, location)
         folders = [location] if periods is None else periods.values()
-        return self.spark.read.parquet(*folders, mergeSchema=True) if folders else self.read(name)
+        reader = self.spark.read.options(mergeSchema=True, recursiveFileLookup=periods is not None)
+        return reader.parquet(*folders) if folders else self.read(name)
 
     def count(self, name: str) -> DataFrame:
         """A table's `row_count`, which Parquet's footers give without its schema being inferred first."""
@@ -112,22 +138,42 @@ class Warehouse:
     ) -> None:
         """Write tables side by side, and move them into place once all are complete.
 
-        `append` adds rows, `replace` supersedes whole tables, and `replace_periods` supersedes the months or days
-        for which it brings rows. The first write of a table that so far lay elsewhere brings its old rows along.
-        A `receipt` is left together with the tables, for work that must be done only once.
+        `append` adds rows, `replace` supersedes whole tables, and `replace_periods` supersedes the folders that it
+        brings rows for or names. The first write of a table that so far lay elsewhere brings its old rows along;
+        only a table that gets its first buckets must be given whole. A `receipt` is left together with the tables,
+        for work that must be done only once.
         """
-        staging = OwnFolder(self.spark, f"{self.root}/_staging")
-        steps = {"append": append or {}, "replace_periods": replace_periods or {}}
+        replace, replace_periods = dict(replace or {}), dict(replace_periods or {})
+        for name in list(replace_periods):
+            if TABLES[name].is_bucketed and self.own_periods(name) is None:
+                replace[name] = replace_periods.pop(name)
+        steps = {"append": append or {}, "replace_periods": replace_periods}
         elsewhere = [name for name in chain(*steps.values()) if not self.has_written(name) and self.has(name)]
-        steps |= {"adopt": {name: partial(self._for_adoption, name) for name in elsewhere}, "replace": replace or {}}
-        writes = {
-            f"{step}/{name}": partial(_write, name, rows, f"{staging.location}/{step}/{name}")
-            for step, tables in steps.items()
-            for name, rows in tables.items()
-        }
+        steps |= {"adopt": {name: partial(self._for_adoption, name) for name in elsewhere}, "replace": replace}
+        with self._staged(receipt) as staging:
+            writes = {
+                f"{step}/{name}": partial(self._write, name, rows, f"{staging}/{step}/{name}")
+                for step, tables in steps.items()
+                for name, rows in tables.items()
+            }
+            concurrently(self.spark, writes)
+
+    def rewrite_periods[T](self, periods: Iterable[tuple[str, str]], rewrite: Callable[..., T]) -> list[T]:
+        """Call `rewrite` with each table and key, its folder and a new one, and then swap in all that were written."""
+        folders = {f"{name}/{TABLES[name].period}={key}": (name, key) for name, key in periods}
+        with self._staged() as staging:
+            rewrites = {
+                folder: partial(rewrite, *period, f"{self.root}/{folder}", f"{staging}/replace_periods/{folder}")
+                for folder, period in folders.items()
+            }
+            return list(concurrently(self.spark, rewrites).values())
+
+    @contextmanager
+    def _staged(self, receipt: str | None = None) -> Iterator[str]:
+        staging = OwnFolder(self.spark, self._staging)
         try:
             with session_options(self.spark, WRITE_OPTIONS):
-                concurrently(self.spark, writes)
+                yield staging.location
         except BaseException:
             staging.remove()
             raise
@@ -137,6 +183,22 @@ class Warehouse:
         self._move_in(staging.location)
         staging.remove()
 
+    def _write(self, name: str, given: Rows, folder: str) -> None:
+        given, table = given() if callable(given) else given, TABLES.get(name)
+        rows, keys = given if isinstance(given, Periods) else (given, ())
+        if rows is None:
+            return
+        if table and (wrong := _mistyped(name, rows)):
+            raise TypeError(f"{name} declares other types for {', '.join(wrong)}")
+        if not (table and table.has_periods):
+            rows.write.parquet(folder)
+            return
+        period = NO_PERIOD if table.is_bucketed and "bucket" not in rows.columns else table.period_key
+        write_folders(table, rows, folder, {table.period: F.expr(period), **table.subfolders()}, table.sorted_by)
+        # An empty folder stands for a period that is to go.
+        for key in keys:
+            self._files.make_folder(f"{folder}/{table.period}={key}")
+
     def _move_in(self, staging: str) -> None:
         """Move whatever a complete staging folder still holds into place."""
         files, backups = self._files, f"{self.root}/_replaced/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
@@ -147,15 +209,15 @@ class Warehouse:
                 # What this job itself wrote needs no backup, so a continuous one does not leave a copy per batch.
                 is_own = files.names(target) == self._own_files.get(folder)
                 files.move(target, f"{staging}/outdated/{folder}" if is_own else f"{backups}/{folder}")
-            self._own_files[folder] = [name for name in files.names(new) if name.endswith(".parquet")]
-            files.move(new, target)
-
-        for step in ("adopt", "replace"):
-            for name in files.names(f"{staging}/{step}"):
-                replace(step, name)
-        for name in files.names(f"{staging}/replace_periods"):
-            for period in files.names(f"{staging}/replace_periods/{name}"):
-                replace("replace_periods", f"{name}/{period}")
+            content = files.names(new)
+            self._own_files[folder] = [name for name in content if name.endswith(".parquet")]
+            files.move(new, f"{staging}/emptied/{folder}" if step == "replace_periods" and not content else target)
+
+        tables = ((step, name) for step in ("adopt", "replace") for name in files.names(f"{staging}/{step}"))
+        for_each(replace, tables)
+        staged = f"{staging}/replace_periods"
+        periods = (f"{name}/{period}" for name in files.names(staged) for period in files.names(f"{staged}/{name}"))
+        for_each(replace, (("replace_periods", folder) for folder in periods))
         files.merge(f"{staging}/append", self.root)
         files.merge(f"{staging}/receipts", f"{self.root}/_receipts")
 
@@ -171,27 +233,33 @@ class Warehouse:
         return self._origin and self._origin._location(name)
 
     def _periods(self, name: str, location: str | None) -> dict[str, str] | None:
-        """The folder of each month or day, or None for a table that is not laid out so."""
+        """The folder of each month, day or bucket, or None for a table that is not laid out so."""
         if not location:
             return {}
-        if not TABLES[name].time_column or location.endswith(".parquet"):
+        if not TABLES[name].has_periods or location.endswith(".parquet"):
             return None
-        return {folder.partition("=")[2]: f"{location}/{folder}" for folder in self._files.names(location)}
+        folders = {folder.partition("=")[2]: f"{location}/{folder}" for folder in self._files.names(location)}
+        return None if "" in folders else folders
+
+
+def write_folders(
+    table: Table,
+    rows: DataFrame,
+    location: str,
+    folders: Mapping[str, Column],
+    order: Sequence[str],
+    options: Mapping[str, object] | None = None,
+) -> None:
+    """Write rows of a table in folders by these columns, each file in the given order and with its Bloom filters."""
+    rows = rows.withColumns(dict(folders)) if folders else rows
+    writer = (rows.sortWithinPartitions(*folders, *order) if order else rows).write.options(**options or {})
+    if table.looked_up_by:
+        bloom = {f"enabled#{table.looked_up_by}": True, "adaptive.enabled": True, "candidates.number": 10}
+        writer = writer.options(**{f"parquet.bloom.filter.{option}": value for option, value in bloom.items()})
+    writer.partitionBy(list(folders)).parquet(location)
 
 
 def _mistyped(name: str, rows: DataFrame) -> dict[str, str]:
     """The declared type of each column that has another."""
     declared = {column.name: column.dataType.simpleString() for column in TABLES[name].schema}
     return {column: declared[column] for column, kind in rows.dtypes if declared.get(column, kind) != kind}
-
-
-def _write(name: str, rows: Rows, folder: str) -> None:
-    rows, table = rows() if callable(rows) else rows, TABLES.get(name)
-    if rows is None:
-        return
-    if table and (wrong := _mistyped(name, rows)):
-        raise TypeError(f"{name} declares other types for {', '.join(wrong)}")
-    if table and table.time_column:
-        rows.selectExpr("*", f"{table.period_key} AS {table.period}").write.partitionBy(table.period).parquet(folder)
-    else:
-        rows.write.parquet(folder)
