@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velolake.functions.documents import integer_entries
+from velolake.functions.documents import ANY_OBJECT_OPTIONS, integer_entries
+from velolake.operators import drift
 from velolake.operators.joins import drop_repeats, spread
+from velolake.session import session_options
 from velolake.sources import metadata, polls
+from velolake.sources.scratch import cached, materialize
 from velolake.sources.warehouse import Warehouse
 
 _TYPE_COUNTS = f"transform({integer_entries('bike_types')}, entry -> entry.key || '=' || entry.value)"
@@ -13,7 +16,7 @@ _FLAT_FORMS = {
     "lock_types": "array_join(lock_types, ',') AS lock_types",
     "bike_types": f"array_join({_TYPE_COUNTS}, ',') AS bike_types",
 }
-_TABLE_ONLY = ("version", "versions", "place_types", "geometry", "properties")
+_TABLE_ONLY = ("version", "versions", "place_types", "geometry", "properties", "geometry_digest", "properties_digest")
 
 
 def landed_polls(data: Warehouse, *levels: str) -> DataFrame:
@@ -33,9 +36,13 @@ def live_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_archive(spark: SparkSession, data_dir: str, store_raw_json: bool = True) -> DataFrame:
     """One snapshot row per accepted poll, with its raw payload unless that is switched off."""
-    landed = Warehouse(spark, data_dir).read("live_polls")
-    unique = drop_repeats(landed, landed.groupBy("snapshot_id").count().where("count > 1").drop("count"))
-    return polls.snapshot_rows(polls.parse_polls(spread(unique), levels=()), store_raw_json)
+    return polls.snapshot_rows(polls.parse_polls(_each_poll_once(spark, data_dir), levels=()), store_raw_json)
+
+
+def feed_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields arrive in each network's feed, in which types and since when, also those that the load ignores."""
+    with session_options(spark, ANY_OBJECT_OPTIONS):
+        return materialize(drift.field_profile(_each_poll_once(spark, data_dir)))
 
 
 def country_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,12 +98,24 @@ def zone_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_document(metadata.zone_rows(documents))
 
 
+def zone_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each service zone was published, altered or withdrawn, which the zone table does not remember."""
+    with cached(metadata.zone_documents(spread(Warehouse(spark, data_dir).read("meta_feeds")))) as documents:
+        zones = materialize(metadata.zone_rows(documents).drop("geometry", "properties"))
+        return drift.zone_changes(materialize(documents.drop("features")), zones)
+
+
 def vehicle_type_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item of every vehicle-type feed that a GBFS index leads to."""
     documents = metadata.gbfs_documents(Warehouse(spark, data_dir).read("meta_feeds"))
     return _by_document(metadata.vehicle_type_rows(metadata.vehicle_type_feeds(documents)))
 
 
+def _each_poll_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    landed = Warehouse(spark, data_dir).read("live_polls")
+    return spread(drop_repeats(landed, landed.groupBy("snapshot_id").count().where("count > 1").drop("count")))
+
+
 def _by_poll(rows: DataFrame) -> DataFrame:
     return flat(rows.selectExpr("version.document_id AS snapshot_id", "version.fetched_at", "*")).distinct()
 

@@ -5,7 +5,7 @@ Each reader gives a `skip_reason` to the documents that it cannot use, and goes
 
 from pyspark.sql import DataFrame
 
-from velolake.functions.documents import TEXT, TEXT_OR_NUMBER, filled_text, object_json, parse_object
+from velolake.functions.documents import TEXT, TEXT_OR_NUMBER, filled_text, object_json, parse_object, value_digest
 from velolake.functions.expressions import once
 
 ZONE_SOURCES = ("zone-service", "flexzone")
@@ -63,6 +63,7 @@ def zone_rows(documents: DataFrame) -> DataFrame:
         "fetched_at",
         f"{object_json('feature.geometry')} AS geometry",
         f"{object_json('feature.properties')} AS properties",
+        *(f"{value_digest(f'feature.{part}')} AS {part}_digest" for part in ("geometry", "properties")),
         _VERSION,
     )
     return zones.where("zone_id IS NOT NULL AND geometry <> '{}'")
