@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from velolake.session import session_options
 from velolake.sources.catalog import TABLES
 
 START = datetime(2025, 6, 3, 6, tzinfo=UTC)
@@ -64,6 +65,19 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def data_files(folder):
+    return set(Path(folder).rglob("*.parquet"))
+
+
+def rows_read(result):
+    """How many rows the scans of a query decode, which is all that Parquet's statistics and filters cannot skip."""
+    with session_options(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        query = result.select("*")
+        query.collect()
+    leaves = query._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(leaves.apply(n).metrics().apply("numOutputRows").value() for n in range(leaves.size()))
+
+
 def _arrow(layout, rows):
     schema = to_arrow_schema(TABLES[layout].schema if layout in TABLES else StructType.fromDDL(layout))
     return pa.Table.from_pylist(

@@ -3,11 +3,14 @@
 import logging
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tests.feed_builders import bike, city, kerb, poll, raw_poll, sighting, station
-from tests.support import assert_same_rows, at, frame, records, values, write_tables
-from velolake.functions.times import TimeRange
-from velolake.plans import dimensions, ingest, tracking
+from tests.support import assert_same_rows, at, frame, records, rows_read, values, write_tables
+from velolake.jobs import all_jobs
+from velolake.operators import movements
+from velolake.plans import dimensions, ingest, predictions, tracking
 from velolake.plans.feeds import flat
 from velolake.settings import LoadSettings
 from velolake.sources.warehouse import Warehouse
@@ -154,12 +157,16 @@ def test_loading_again_changes_nothing(spark, stored, loaded):
 def test_a_newer_poll_is_loaded_without_reading_history(spark, stored, tmp_path, monkeypatch):
     warehouse = Warehouse.for_writing(spark, str(tmp_path), Warehouse(spark, stored))
     ingest.load_polls(warehouse, frame(spark, "live_polls", [FIRST]))
-    read, tables, types = warehouse.read, {}, warehouse.read("vehicle_types").inputFiles()
-    monkeypatch.setattr(warehouse, "read", lambda name, *args: tables.update({name: args}) or read(name, *args))
+    read, tables, types = warehouse.read_with_folders, set(), warehouse.read("vehicle_types").inputFiles()
+    monkeypatch.setattr(warehouse, "read_with_folders", lambda name, *args: tables.add(name) or read(name, *args))
+    compared, not_yet_stored = [], movements.not_yet_stored
+    monkeypatch.setattr(
+        movements, "not_yet_stored", lambda new, old: compared.append(rows_read(old)) or not_yet_stored(new, old)
+    )
     # Its id is lower than the first poll's, as when files are picked up out of order.
     ingest.load_polls(warehouse, frame(spark, "live_polls", [poll(10, 120, city(1, kerb(49.5, bike("b1"))))]))
-    assert tables.keys().isdisjoint({"snapshots", "city_status", "place_status", "bike_status"})
-    assert tables["bike_movement"] == (TimeRange(at(120), at(120)),)
+    assert tables.isdisjoint({"snapshots", "city_status", "place_status", "bike_status"})
+    assert compared == [0]
     assert read("vehicle_types").inputFiles() == types
     assert values(read("bike_movement"), "start_snapshot_id", "end_snapshot_id") == [(1, 11), (11, 10)]
 
@@ -196,3 +203,10 @@ def test_a_first_load_needs_no_stored_tables_and_can_skip_the_payload(spark, loa
     assert values(fresh.read("snapshots"), "snapshot_id", "source", "raw_json") == [(11, "live", None)]
     assert values(loaded.read("snapshots").where("snapshot_id = 11"), "raw_json") == [FIRST["payload"]]
     assert fresh.read("bike_movement").isEmpty() and fresh.read("snapshot_gaps").isEmpty()
+
+
+def test_every_model_runs_in_a_session_that_has_loaded_and_observed(spark, loaded, data_dir):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    for job in all_jobs().values():
+        if job.__module__ == predictions.__name__:
+            assert job(spark, data_dir).collect()

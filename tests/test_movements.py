@@ -2,12 +2,14 @@ import logging
 import random
 
 from tests.feed_builders import sighting
-from tests.support import at, frame, values, write_tables
+from tests.support import assert_same_rows, at, frame, values, write_tables
 from velolake.functions.times import TimeRange
 from velolake.operators import merges, movements
 from velolake.plans import tracking, trip_reports
 from velolake.settings import LoadSettings
 from velolake.sources.warehouse import Warehouse
+from velolake.streaming import collector
+from velolake.streaming.runner import read_inbox
 
 METRE = 1 / 111_209.7
 PLACES = [
@@ -57,8 +59,9 @@ def test_equal_times_keep_the_stored_status_and_then_the_lowest_id(spark):
     assert values(merged, "bike_number", "snapshot_id") == [("b1", 7), ("b2", 3)]
 
 
-def test_any_split_into_loads_gives_the_pairs_of_one_by_one_arrival(spark, tmp_path):
-    draw = random.Random(3)
+def arriving(seed):
+    """Sightings of six bikes in the order of arrival, some late, and the movements that they give one by one."""
+    draw = random.Random(seed)
     times = {step * 20_000: 60 * (step - draw.choice((0, 0, 0, 1, 5))) for step in range(40)}
     rows = [
         sighting(snapshot_id, seconds, draw.choice((49.0, 49.0, 49.01, 49.02, None)), bike_number=f"b{number}")
@@ -73,20 +76,51 @@ def test_any_split_into_loads_gives_the_pairs_of_one_by_one_arrival(spark, tmp_p
             expected.append((row["bike_number"], known["snapshot_id"], row["snapshot_id"]))
         if row["fetched_at"] > known["fetched_at"]:
             status[row["bike_number"]] = row
+    return rows, sorted(expected)
 
-    warehouse = Warehouse.for_writing(spark, str(tmp_path))
-    for load in (rows[:50], rows[50:121], rows[20:121], rows[100:]):
-        tracking.track_sightings(warehouse, frame(spark, "bike_status", load), frame(spark, "places", PLACES))
-    assert values(warehouse.read("bike_movement"), *movements.MOVEMENT_KEY) == sorted(expected)
+
+def streamed(spark, folder, *loads):
+    """The output of the movement stream, which is restarted for each load, and its last progress."""
+    data, output = write_tables(folder / "data", places=PLACES), str(folder / "out")
+    for number, load in enumerate(loads):
+        write_tables(folder / "inbox" / str(number), bike_status=load)
+        query = collector.start_movements(read_inbox(spark, f"{folder}/inbox", "bike_status"), output, data)
+        query.awaitTermination()
+    return Warehouse(spark, output), query.lastProgress
+
+
+def test_any_split_into_loads_gives_the_pairs_of_one_by_one_arrival(spark):
+    (rows, expected), found = arriving(3), []
+    status = frame(spark, "bike_last_status", [])
+    for load in (frame(spark, "bike_status", part) for part in (rows[:50], rows[50:121], rows[121:])):
+        found += values(movements.arrival_displacements(status, load), *movements.MOVEMENT_KEY)
+        status = merges.merge_last_status(status, load)
+    assert sorted(found) == expected
+
+
+def test_the_stream_skips_repeats_although_it_remembers_one_row_per_bike(spark, tmp_path):
+    rows, expected = arriving(3)
+    warehouse, progress = streamed(spark, tmp_path, rows[49::-1], rows[50:121], rows[20:121], rows[100:])
+    assert values(warehouse.read("bike_movement"), *movements.MOVEMENT_KEY) == expected
+    assert [operator.numRowsTotal for operator in progress.stateOperators] == [6]
+    assert [folder.name for folder in tmp_path.glob("out/[!_.]*")] == ["bike_movement"]
+    memory = collector.movement_memory(spark, warehouse.root)
+    assert_same_rows(memory, merges.last_status(frame(spark, "bike_status", rows)).select(memory.columns))
 
 
 def test_an_unseen_lower_id_is_paired(spark, tmp_path):
-    warehouse = Warehouse.for_writing(spark, str(tmp_path))
-    for row in (sighting(10, 0, 49.0), sighting(9, 60, 49.1)):
-        tracking.track_sightings(warehouse, frame(spark, "bike_status", [row]), frame(spark, "places", PLACES))
+    warehouse, _ = streamed(spark, tmp_path, [sighting(10, 0, 49.0)], [sighting(9, 60, 49.1)])
     assert values(warehouse.read("bike_movement"), "start_snapshot_id", "end_snapshot_id") == [(10, 9)]
 
 
+def test_the_stream_starts_from_stored_sightings_and_keeps_large_uids_exact(spark, tmp_path):
+    uid, idle = 2**62 + 1, [sighting(2, 60, 49.0, bike_number=f"idle{n}") for n in range(200)]
+    write_tables(tmp_path / "out", bike_status=[sighting(1, 0, 49.0, uid)], snapshots=[(3, at(120), "north")])
+    warehouse, _ = streamed(spark, tmp_path, [sighting(2, 60, 49.1), *idle], [sighting(3, 120, 49.2), sighting(4, 180, 49)])
+    found = values(warehouse.read("bike_movement"), "start_snapshot_id", "end_snapshot_id", "start_place_uid")
+    assert found == [(1, 2, uid), (3, 4, None)]
+
+
 def test_backfill_adds_only_what_is_missing(spark, tmp_path, caplog):
     stored = (1, "b1", 0, 1, at(0), at(60))
     data = write_tables(

@@ -7,13 +7,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.feed_builders import bike, city, kerb, poll, sighting
-from tests.support import assert_same_rows, at, duckdb_over, records, values, write_tables
+from tests.support import assert_same_rows, at, data_files, duckdb_over, records, values, write_tables
 from velolake import sql_forms
 from velolake.jobs import all_jobs
 from velolake.sources.files import OwnFolder
 from velolake.sources.warehouse import Warehouse
 from velolake.streaming import collector, log_shipping, rollups
-from velolake.streaming.runner import read_inbox
+from velolake.streaming.runner import read_inbox, start_loading
 
 DAY = 86_400
 
@@ -21,10 +21,11 @@ DAY = 86_400
 class Job:
     """A streaming job with its inbox and output."""
 
-    def __init__(self, spark, folder, start, table):
+    def __init__(self, spark, folder, start, table, archive=None):
         self.spark, self.inbox, self.output = spark, folder / "inbox", str(folder / "out")
         self.table, self.deliveries = table, 0
-        self.start = lambda **options: start(read_inbox(spark, str(self.inbox), table), self.output, **options)
+        rows = partial(read_inbox, spark, str(self.inbox), table, archive=archive)
+        self.start = lambda **options: start(rows(), self.output, **options)
 
     def land(self, *rows):
         self.deliveries += 1
@@ -73,6 +74,41 @@ def test_movements_survive_a_crash(spark, tmp_path, places_dir, crash):
     ]
 
 
+def test_trip_counts_survive_a_crash(spark, tmp_path, crash):
+    job = Job(spark, tmp_path, rollups.start_trip_rollup, "bike_movement")
+    crash(job, {"end_fetched_at": at(0)})
+    job.run({"end_fetched_at": at(60)})
+    assert job.result("hourly_trips", "trips") == [2]
+
+
+def test_after_fifty_batches_the_inbox_holds_no_old_files(spark, tmp_path):
+    inbox, archive, seen = tmp_path / "inbox", tmp_path / "archive", []
+    spark.range(0, 50, numPartitions=50).toDF("snapshot_id").write.parquet(str(inbox))
+
+    def load(_, batch, receipt):
+        seen.extend(row.snapshot_id for row in batch.collect())
+
+    rows = read_inbox(spark, str(inbox), "snapshots", max_files=1, archive=str(archive))
+    start_loading(rows, str(tmp_path / "out"), "listing", load, every_s=None).awaitTermination()
+    assert sorted(seen) == list(range(50))
+    assert len(data_files(inbox)) <= 1 and len(data_files(inbox) | data_files(archive)) == 50
+
+
+def test_a_file_is_archived_only_once_its_polls_are_safe(spark, tmp_path, crash):
+    job = Job(spark, tmp_path, collector.start_ingest, "live_polls", archive=str(tmp_path / "archive"))
+    crash(job, poll(1, 0, city(1, kerb(49.0, bike("b1")))))
+    (first,) = data_files(job.inbox)
+    job.run(poll(2, 60, city(1, kerb(49.1, bike("b1")))))
+    assert not first.exists() and (tmp_path / "archive" / first.relative_to("/")).exists()
+    assert job.result("snapshots", "snapshot_id") == [1, 2]
+    assert job.result("bike_movement", "start_snapshot_id", "end_snapshot_id") == [(1, 2)]
+
+
+def test_an_archive_inside_the_inbox_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="outside the inbox"):
+        read_inbox(spark, str(tmp_path), "live_polls", archive=f"{tmp_path}/done")
+
+
 def test_gaps_survive_a_crash(spark, tmp_path, crash):
     job = Job(spark, tmp_path, collector.start_gaps, "snapshots")
     crash(job, (1, at(0), "north"), (2, at(300), "north"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from velolake.functions.times import ALL_TIME, HOUR, TimeRange
 from velolake.operators import fleet, movements
 from velolake.operators.frames import stack
-from velolake.plans import state
+from velolake.plans import activity, state
 from velolake.settings import DEFAULT_AS_OF
 from velolake.sources.scratch import materialize
 from velolake.sources.warehouse import Warehouse
@@ -70,15 +70,16 @@ def activity_by_hour(
     spark: SparkSession, data_dir: str, during: TimeRange = ALL_TIME, time_zone: str | None = None
 ) -> DataFrame:
     """Different bikes seen at each hour of the day."""
-    return fleet.activity(fleet.weekly_presence(Warehouse(spark, data_dir).read("bike_status", during), time_zone))
+    summary, count = activity.weekly_summary(Warehouse(spark, data_dir), during, time_zone)
+    return count(summary)
 
 
 def activity_by_weekday_hour(
     spark: SparkSession, data_dir: str, during: TimeRange = ALL_TIME, time_zone: str | None = None
 ) -> DataFrame:
     """Different bikes seen on each weekday, Sunday being 0, and hour."""
-    sightings = Warehouse(spark, data_dir).read("bike_status", during)
-    return fleet.activity(fleet.weekly_presence(sightings, time_zone), by_weekday=True)
+    summary, count = activity.weekly_summary(Warehouse(spark, data_dir), during, time_zone)
+    return count(summary, by_weekday=True)
 
 
 def station_hotspots(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -1,24 +1,26 @@
 """The load: landed polls become snapshots, status history, current dimensions, gaps and movements."""
 
 import logging
+from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from velolake.operators import fleet, gaps, merges
 from velolake.operators.frames import stack, summarize
 from velolake.operators.joins import spread
-from velolake.plans import state, tracking
+from velolake.plans import activity, state, tracking
 from velolake.plans.feeds import landed_polls
 from velolake.plans.state import POLL
-from velolake.session import shared
+from velolake.session import concurrently, shared
 from velolake.settings import LoadSettings
 from velolake.sources import polls
+from velolake.sources.buckets import Upsert, buckets_of, network_bucket
 from velolake.sources.scratch import materialize, scratch_scope
 from velolake.sources.warehouse import Rows, Warehouse
 
 log = logging.getLogger(__name__)
 
+_TYPES_RECEIPT = "stored-types-registered"
 _REJECTION_MESSAGE = "Rejected %d polls; see rejected_polls"
 _LOGGED_TOTALS = (
     "count_if(event = 'ingest_success') AS loaded",
@@ -35,43 +37,47 @@ def load_polls(warehouse: Warehouse, landed: DataFrame, settings: LoadSettings =
 
     All tables change in one commit, and known polls are skipped, so it is safe to repeat after any failure.
     Unusable polls go to `rejected_polls` whole. `load_events` accounts for every poll and gap. A load without
-    a usable poll, as during a feed outage, writes no other table.
+    a usable poll, as during a feed outage, writes no other table. Of bikes, places and last status, only the
+    buckets of the polled networks are rewritten.
     """
     with scratch_scope():
-        unseen, span = state.unseen_polls(warehouse, landed)
+        landing = state.Landing(warehouse, landed)
         # The JSON is parsed once. Each table then reads only its own nested columns of the result.
-        parsed, last_status = state.stage_load(warehouse, polls.parse_polls(spread(unseen)))
-        if polls.accepted(parsed).isEmpty():
+        parsed, first_status = state.stage_load(warehouse, polls.parse_polls(spread(landing.unseen())))
+        if not (homes := buckets_of(polls.accepted(parsed))):
             _quarantine(warehouse, polls.rejected_rows(parsed))
             return
-        last_seen, totals = state.feed_last_seen(warehouse), Observation()
-        snapshots, sightings = polls.snapshot_rows(parsed, settings.store_raw_json), polls.sighting_rows(parsed)
+        tracked = tracking.Tracking(warehouse, landing, parsed, homes, first_status)
+        bikes = Upsert(warehouse, "bikes", polls.bike_rows(parsed, network_bucket(warehouse.spark)), homes)
+        snapshots, last_seen = polls.snapshot_rows(parsed, settings.store_raw_json), state.feed_last_seen(warehouse)
         new_gaps = shared(lambda: materialize(gaps.arrival_gaps(last_seen, snapshots, settings.poll_interval_s)))
-        moves = shared(lambda: materialize(tracking.polled_movements(warehouse, last_status, parsed, span, settings)))
+        moves = shared(lambda: materialize(tracked.movements(settings)))
+        events = shared(lambda: _events(parsed, moves(), new_gaps()))
+        is_first = not warehouse.has_receipt(_TYPES_RECEIPT)
 
-        def events() -> DataFrame:
-            return _events(parsed, moves(), new_gaps()).observe(totals, *map(F.expr, _LOGGED_TOTALS))
-
-        warehouse.commit(
+        commit = partial(
+            warehouse.commit,
             append={
                 "bike_movement": moves,
                 "snapshot_gaps": lambda: new_gaps().drop("snapshot_id"),
                 "load_events": events,
                 "snapshots": snapshots,
-                "bike_status": sightings,
+                "bike_status": lambda: tracked.sightings.drop("bucket"),
                 "place_status": lambda: polls.station_status_rows(parsed),
                 "city_status": lambda: polls.city_status_rows(parsed),
                 "rejected_polls": lambda: polls.rejected_rows(parsed),
-                "vehicle_types": lambda: _new_types(warehouse, parsed),
+                "vehicle_types": lambda: _new_types(warehouse, bikes.updates, is_first),
             },
-            replace={
-                **_dimensions(warehouse, parsed),
-                "bike_last_status": lambda: merges.merge_last_status(last_status, sightings),
-                "feed_last_seen": lambda: gaps.last_seen(last_seen, snapshots),
-                "latest_polls": lambda: fleet.latest_polls(state.latest_polls(warehouse), polls.listings(parsed)),
+            replace=_small_tables(warehouse, parsed, gaps.last_seen(last_seen, snapshots)),
+            replace_periods={
+                "bikes": partial(bikes.merged, merges.merge_bikes),
+                **tracked.buckets(),
+                **activity.with_sightings(warehouse, tracked.sightings, homes),
             },
+            receipt=_TYPES_RECEIPT if is_first else None,
         )
-    _log(totals.get)
+        steps = {"commit": commit, "totals": lambda: events().selectExpr(*_LOGGED_TOTALS).first().asDict()}
+        _log(concurrently(warehouse.spark, steps)["totals"])
 
 
 def ingest_polls(
@@ -119,18 +125,20 @@ def _quarantine(warehouse: Warehouse, rejected: DataFrame) -> None:
         log.error(_REJECTION_MESSAGE, count)
 
 
-def _dimensions(warehouse: Warehouse, parsed: DataFrame) -> dict[str, Rows]:
-    stored = warehouse.read
+def _small_tables(warehouse: Warehouse, parsed: DataFrame, last_seen: DataFrame) -> dict[str, Rows]:
+    """The tables with a row or two for each network or city, which are rewritten whole."""
     return {
-        "bikes": lambda: merges.merge_bikes(stored("bikes"), polls.bike_rows(parsed)),
-        "places": lambda: merges.merge_rows(stored("places"), polls.station_rows(parsed), "place_uid"),
-        "cities": lambda: merges.merge_rows(stored("cities"), polls.city_rows(parsed), "city_uid"),
-        "countries": lambda: merges.merge_rows(stored("countries"), polls.country_rows(parsed), "domain"),
+        "cities": lambda: merges.merge_rows(warehouse.read("cities"), polls.city_rows(parsed), "city_uid"),
+        "countries": lambda: merges.merge_rows(warehouse.read("countries"), polls.country_rows(parsed), "domain"),
+        "feed_last_seen": last_seen,
+        "latest_polls": lambda: fleet.latest_polls(state.latest_polls(warehouse), polls.listings(parsed)),
     }
 
 
-def _new_types(warehouse: Warehouse, parsed: DataFrame) -> DataFrame | None:
-    in_use = merges.types_in_use(warehouse.read("bikes"), polls.bike_rows(parsed))
+def _new_types(warehouse: Warehouse, polled_bikes: DataFrame, is_first: bool) -> DataFrame | None:
+    """The first load also registers the types of all stored bikes."""
+    stored_bikes = warehouse.read("bikes") if is_first else warehouse.read_periods("bikes", lambda _: False)
+    in_use = merges.types_in_use(stored_bikes, polled_bikes)
     missing = merges.missing_types(warehouse.read("vehicle_types"), in_use)
     return None if missing.isEmpty() else missing
 

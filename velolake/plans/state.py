@@ -1,15 +1,16 @@
 """What incremental jobs start from. Each of these reads history only until a load has stored the answer."""
 
-from itertools import batched
+from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from velolake.functions.times import NO_TIME, TimeRange, day_key
+from velolake.functions.times import HOUR, MICROS, NO_TIME, TimeRange, day_key
 from velolake.operators import fleet, gaps, merges
-from velolake.operators.frames import summarize
-from velolake.operators.joins import drop_repeats, gathered, lookup
+from velolake.operators.frames import stack, summarize
+from velolake.operators.joins import drop_repeats, few_values, gathered, lookup, narrowed
 from velolake.session import concurrently
-from velolake.sources.catalog import TABLES
+from velolake.sources.catalog import NO_PERIOD, TABLES
 from velolake.sources.scratch import materialize
 from velolake.sources.warehouse import Warehouse
 
@@ -25,15 +26,13 @@ def last_status(data: Warehouse) -> DataFrame:
     return merges.last_status(data.read("bike_status"))
 
 
-def stage_load(warehouse: Warehouse, parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The parsed polls and the last status, each computed once, side by side, for the many steps that read them."""
-
-    def status() -> DataFrame:
-        from_history = warehouse.has("bike_status") and not warehouse.has("bike_last_status")
-        return materialize(last_status(warehouse)) if from_history else last_status(warehouse)
-
-    staged = concurrently(warehouse.spark, {"status": status, "polls": lambda: materialize(parsed)})
-    return gathered(staged["polls"], _STAGED_BYTES_PER_TASK), staged["status"]
+def stage_load(warehouse: Warehouse, parsed: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The parsed polls and, unless it is stored, the last status: each computed once for the many steps that read it."""
+    wanted = {"polls": parsed}
+    if warehouse.has("bike_status") and not warehouse.has("bike_last_status"):
+        wanted["status"] = last_status(warehouse)
+    staged = concurrently(warehouse.spark, {name: partial(materialize, rows) for name, rows in wanted.items()})
+    return gathered(staged["polls"], _STAGED_BYTES_PER_TASK), staged.get("status")
 
 
 def feed_last_seen(data: Warehouse) -> DataFrame:
@@ -55,18 +54,40 @@ class Stretches:
     Looking them up then costs one old row an instant of history, not everything since.
     """
 
-    def __init__(self, table: str, rows: DataFrame) -> None:
-        time = TABLES[table].time_column
-        ends = (f"unix_micros({end}({time}))" for end in ("min", "max"))
-        days = summarize(rows, [day_key(time)], *ends).collect()
-        self._days = [str(day or 0) for day, *_ in days]
-        self._conditions = [
-            f"{time} IS NULL" if first is None else TimeRange.from_micros(first, last).holds(time)
-            for _, first, last in days
-        ]
+    def __init__(self, days: Iterable[tuple[int | None, int | None, int | None]]) -> None:
+        """From each day's key and its first and last microsecond, which are all None for rows without a time."""
+        self._days, self._spans = [], []
+        for day, first, last in sorted(days, key=lambda stretch: stretch[0] or 0):
+            self._days.append(str(day or NO_PERIOD))
+            if day and self._spans and first - self._spans[-1][1] < HOUR * MICROS:
+                first = self._spans.pop()[0]
+            if day:
+                self._spans.append((first, last))
+
+    @classmethod
+    def of(cls, rows: DataFrame, time: str) -> "Stretches":
+        return cls.by_condition(rows, time, all="true")["all"]
+
+    @classmethod
+    def by_condition(cls, rows: DataFrame, time: str, **conditions: str) -> dict[str, "Stretches"]:
+        """The stretches of the rows that meet each condition, from a single pass."""
+
+        def ends(test: str) -> str:
+            micros = f"if({test}, unix_micros({time}), NULL)"
+            return f"if(bool_or({test}), array(min({micros}), max({micros})), NULL)"
+
+        figures = (f"{ends(test)} AS `{name}`" for name, test in conditions.items())
+        days = summarize(rows, [f"{day_key(time)} AS day"], *figures).collect()
+        return {name: cls((row.day, *row[name]) for row in days if row[name]) for name in conditions}
+
+    def __bool__(self) -> bool:
+        return bool(self._days)
 
     def read(self, data: Warehouse, table: str) -> DataFrame:
-        return self.read_periods(data, table).where(" OR ".join(self._conditions) or "false")
+        time = TABLES[table].time_column
+        conditions = [TimeRange.from_micros(*span).holds(time) for span in self._spans]
+        conditions += [f"{time} IS NULL"] if NO_PERIOD in self._days else []
+        return self.read_periods(data, table).where(" OR ".join(conditions) or "false")
 
     def read_periods(self, data: Warehouse, table: str) -> DataFrame:
         """The whole months or days that hold the stretches."""
@@ -75,35 +96,46 @@ class Stretches:
 
 def read_around(data: Warehouse, table: str, rows: DataFrame) -> DataFrame:
     """The `Stretches` of a table that can hold the times of `rows`."""
-    return Stretches(table, rows).read(data, table)
-
-
-def time_spans(rows: DataFrame, **conditions: str) -> dict[str, TimeRange]:
-    """For each condition that any row meets, those rows' span of poll times: the history that they could repeat."""
-    ends = (
-        f"unix_micros({end}(if({test}, fetched_at, NULL)))" for test in conditions.values() for end in ("min", "max")
-    )
-    spans = dict(zip(conditions, batched(rows.selectExpr(*ends).first(), 2)))
-    return {name: TimeRange.from_micros(first, last) for name, (first, last) in spans.items() if first is not None}
+    return Stretches.of(rows, TABLES[table].time_column).read(data, table)
 
 
 def span_of(polls: DataFrame) -> TimeRange:
     """From the first of the polls to the last."""
-    return time_spans(polls, all="true").get("all", NO_TIME)
+    first, last = polls.selectExpr("unix_micros(min(fetched_at))", "unix_micros(max(fetched_at))").first()
+    return NO_TIME if first is None else TimeRange.from_micros(first, last)
 
 
-def unseen_polls(warehouse: Warehouse, landed: DataFrame) -> tuple[DataFrame, TimeRange]:
-    """Each poll once, unless it has been loaded or rejected before; and the span of the landed ones.
+class Landing:
+    """A batch of landed polls, and the little of a warehouse's history that can have to do with them.
 
-    A poll that is newer than its network's last cannot have been loaded, so only late and repeated ones cause any
-    of the snapshot history to be read. Only the payloads of polls that landed twice are shuffled.
+    A *fresh* poll is newer than its network's last, so the files' time statistics rule out nearly all history. A
+    *late* one is not, and lies within the time span of many files. It is looked up by its id as well.
     """
-    deliveries = materialize(landed.groupBy("domain", *POLL).count())
-    timed = lookup(deliveries, feed_last_seen(warehouse).toDF("domain", "known_until"), ["domain"])
-    spans = time_spans(timed, snapshots="fetched_at <= known_until", rejected_polls="true", repeated="count > 1")
-    unseen = drop_repeats(landed, deliveries.where("count > 1").select(POLL)) if spans.pop("repeated", None) else landed
-    for table, span in spans.items():
-        if warehouse.has(table):
-            known = deliveries.select(POLL).join(warehouse.read(table, span), POLL, "left_semi")
-            unseen = lookup(unseen, known, POLL, "left_anti")
-    return unseen, spans.get("rejected_polls", NO_TIME)
+
+    def __init__(self, warehouse: Warehouse, landed: DataFrame) -> None:
+        self._warehouse, self._landed = warehouse, landed
+        deliveries = materialize(landed.groupBy("domain", *POLL).count())
+        timed = lookup(deliveries, feed_last_seen(warehouse).toDF("domain", "known_until"), ["domain"])
+        late, repeated = "fetched_at <= known_until", "count > 1"
+        found = Stretches.by_condition(timed, "fetched_at", late=late, fresh=f"({late}) IS NOT TRUE", repeated=repeated)
+        self._polls, self._fresh, self._late = deliveries.select(POLL), found["fresh"], found["late"]
+        self._late_ids = few_values(timed.where(late).select("snapshot_id")) if self._late else []
+        self._repeated = deliveries.where(repeated).select(POLL) if found["repeated"] else None
+
+    def stored(self, table: str, poll_id: str = "snapshot_id") -> DataFrame:
+        """The rows of a table that can belong to these polls, for lookups: a few others may come too, or twice."""
+        fresh = self._fresh.read(self._warehouse, table)
+        return stack(fresh, self._stored_for_late(table, poll_id)) if self._late else fresh
+
+    def unseen(self) -> DataFrame:
+        """Each poll once, unless it has been loaded or rejected before. Only payloads that landed twice are shuffled."""
+        polls = self._landed if self._repeated is None else drop_repeats(self._landed, self._repeated)
+        seen = [self._stored_for_late("snapshots", "snapshot_id")] if self._late else []
+        seen += [self.stored("rejected_polls")] if self._warehouse.has("rejected_polls") else []
+        if not seen:
+            return polls
+        known = self._polls.join(stack(*(rows.select(POLL) for rows in seen)), POLL, "left_semi")
+        return lookup(polls, known, POLL, "left_anti")
+
+    def _stored_for_late(self, table: str, poll_id: str) -> DataFrame:
+        return narrowed(self._late.read(self._warehouse, table), poll_id, self._late_ids)

@@ -1,9 +1,10 @@
 """From sightings to movements: over the whole history, or load by load from each bike's last status."""
 
 import logging
+from collections.abc import Set
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from velolake.functions.times import TimeRange
 from velolake.operators import merges, movements
@@ -11,64 +12,71 @@ from velolake.operators.frames import stack
 from velolake.operators.joins import lookup, spread
 from velolake.plans import state
 from velolake.plans.feeds import flat
-from velolake.plans.state import POLL
+from velolake.plans.state import POLL, Landing
 from velolake.settings import MIN_DISTANCE_M, LoadSettings
 from velolake.sources import polls
+from velolake.sources.buckets import Upsert, buckets_of, network_bucket
+from velolake.sources.catalog import TABLES
 from velolake.sources.scratch import materialize, materialized, scratch_scope
-from velolake.sources.warehouse import Warehouse
+from velolake.sources.warehouse import Periods, Rows, Warehouse
 
 log = logging.getLogger(__name__)
 
-_SIGHTING = [*POLL, "bike_number"]
 
+class Tracking:
+    """The one pairing step of all jobs that take polls: their movements, and the state that these were judged by.
 
-def polled_movements(
-    warehouse: Warehouse, last_status: DataFrame, parsed: DataFrame, span: TimeRange, settings: LoadSettings
-) -> DataFrame:
-    """The movements to store for polls that are not loaded yet. A place is a station from the poll that lists it on."""
-    stations = movements.known_stations(warehouse.read("places"), polls.station_listings(parsed))
-    sightings = _unpaired(warehouse, polls.sighting_rows(parsed), span)
-    return _new_movements(warehouse, last_status, sightings, stations, span, settings)
+    `homes` are the buckets of the polls' networks, and `first_status` is the last status if none is stored yet.
+    """
+
+    def __init__(
+        self, warehouse: Warehouse, landing: Landing, parsed: DataFrame, homes: Set[str], first_status: DataFrame | None
+    ) -> None:
+        self._warehouse, self._landing, self._parsed = warehouse, landing, parsed
+        bucket = network_bucket(warehouse.spark)
+        self.sightings = polls.sighting_rows(parsed, bucket)
+        self._status = Upsert(warehouse, "bike_last_status", self.sightings, homes, first_status)
+        self._places = Upsert(warehouse, "places", polls.station_rows(parsed, bucket), homes)
+
+    def movements(self, settings: LoadSettings) -> DataFrame:
+        """The movements to append. A place is a station from the poll that lists it on."""
+        status, sightings = self._status.stored(), self.unpaired(self.sightings)
+        pairs = movements.arrival_displacements(status, sightings, settings.min_distance_m)
+        new = movements.not_yet_stored(pairs, self._landing.stored("bike_movement", "end_snapshot_id"))
+        stations = movements.known_stations(self._warehouse.read("places"), polls.station_listings(self._parsed))
+        return movements.for_storage(movements.classify(new, stations), is_backfilled=False)
+
+    def buckets(self) -> dict[str, Rows]:
+        """The buckets of last status and places that must be replaced in the commit of the movements."""
+        return {
+            "bike_last_status": partial(self._status.merged, merges.merge_last_status),
+            "places": partial(self._places.merged, partial(merges.merge_rows, key="place_uid")),
+        }
+
+    def unpaired(self, rows: DataFrame) -> DataFrame:
+        """The rows of polls that `track_polls` has not taken before."""
+        if not self._warehouse.has("paired_polls"):
+            return rows
+        return lookup(rows, self._landing.stored("paired_polls"), POLL, "left_anti")
 
 
 def track_polls(warehouse: Warehouse, landed: DataFrame, settings: LoadSettings = LoadSettings()) -> None:
     """Take only movements, last status and stations from landed polls, and leave the rest to a later load.
 
-    The last status never advances without pairing, and `paired_sightings` tells every other job not to pair
+    The last status never advances without pairing, and `paired_polls` tells every other job not to pair
     these again. So jobs can run in any order, and any number of times, on one warehouse.
     """
     with scratch_scope():
-        unseen, span = state.unseen_polls(warehouse, landed)
-        parsed = polls.accepted(polls.parse_polls(spread(unseen), ("place", "bike")))
-        parsed, last_status = state.stage_load(warehouse, parsed.drop("payload"))
-        sightings = _unpaired(warehouse, polls.sighting_rows(parsed), span)
-        warehouse.commit(
-            append={
-                "bike_movement": lambda: polled_movements(warehouse, last_status, parsed, span, settings),
-                "paired_sightings": sightings.select(_SIGHTING),
-            },
-            replace={
-                "bike_last_status": merges.merge_last_status(last_status, sightings),
-                "places": merges.merge_rows(warehouse.read("places"), polls.station_rows(parsed), "place_uid"),
-            },
-        )
-
-
-def track_sightings(
-    warehouse: Warehouse, sightings: DataFrame, places: DataFrame, settings: LoadSettings = LoadSettings()
-) -> None:
-    """`track_polls` for sightings, which may be any part of a poll. Those loaded or paired before are skipped."""
-    span, last_status = state.span_of(sightings), state.last_status(warehouse)
-    with scratch_scope():
-        if warehouse.has("snapshots"):
-            sightings = lookup(sightings, warehouse.read("snapshots", span).select(POLL), POLL, "left_anti")
-        sightings, stations = _unpaired(warehouse, sightings, span), movements.known_stations(places)
+        landing = Landing(warehouse, landed)
+        parsed = polls.accepted(polls.parse_polls(spread(landing.unseen()), ("place", "bike")))
+        parsed, first_status = state.stage_load(warehouse, parsed.drop("payload"))
+        tracked = Tracking(warehouse, landing, parsed, buckets_of(parsed), first_status)
         warehouse.commit(
             append={
-                "bike_movement": lambda: _new_movements(warehouse, last_status, sightings, stations, span, settings),
-                "paired_sightings": sightings.select(_SIGHTING),
+                "bike_movement": partial(tracked.movements, settings),
+                "paired_polls": tracked.unpaired(parsed.select(POLL)),
             },
-            replace={"bike_last_status": merges.merge_last_status(last_status, sightings)},
+            replace_periods=tracked.buckets(),
         )
 
 
@@ -117,7 +125,7 @@ def repair_movements(
     """Make the movement table agree with the sightings in time order, and list each `action`: add or retract.
 
     Pairing on arrival invents a backward movement for a late sighting, and hides the true ones around it.
-    A movement is only retracted while both its sightings are still stored.
+    A movement is only retracted while both its sightings are still stored. Only months with an action are rewritten.
     """
     warehouse = Warehouse.for_writing(spark, output, Warehouse(spark, data_dir))
     stored, sightings = warehouse.read("bike_movement"), warehouse.read("bike_status")
@@ -125,8 +133,11 @@ def repair_movements(
     added = _missing(warehouse, right)
     retracted = materialize(movements.still_sighted(movements.not_yet_stored(stored, right), sightings))
     actions = stack(added.selectExpr("'add' AS action", "*"), retracted.selectExpr("'retract' AS action", "*"))
-    if not actions.isEmpty():
-        warehouse.commit(replace={"bike_movement": stack(movements.not_yet_stored(stored, retracted), added)})
+    month = TABLES["bike_movement"].period_key
+    if months := {str(key) for (key,) in actions.selectExpr(month).distinct().collect()}:
+        changed = warehouse.read_periods("bike_movement", months.__contains__)
+        kept = movements.not_yet_stored(changed.where(f"{month} IN ({', '.join(months)})"), retracted)
+        warehouse.commit(replace_periods={"bike_movement": Periods(stack(kept, added), months)})
     return movements.reported(actions)
 
 
@@ -147,28 +158,6 @@ def jitter_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return movements.jitter_profile(Warehouse(spark, data_dir).read("bike_status"))
 
 
-def _unpaired(warehouse: Warehouse, sightings: DataFrame, span: TimeRange) -> DataFrame:
-    if not warehouse.has("paired_sightings"):
-        return sightings
-    # While ids rise, the files' statistics alone show that there is nothing to compare with.
-    since = F.col("snapshot_id") >= sightings.selectExpr("min(snapshot_id)").scalar()
-    return lookup(sightings, warehouse.read("paired_sightings", span).where(since), _SIGHTING, "left_anti")
-
-
-def _new_movements(
-    warehouse: Warehouse,
-    last_status: DataFrame,
-    unpaired: DataFrame,
-    stations: DataFrame,
-    span: TimeRange,
-    settings: LoadSettings,
-) -> DataFrame:
-    """The one pairing step of all incremental jobs."""
-    pairs = movements.arrival_displacements(last_status, unpaired, settings.min_distance_m)
-    new = movements.not_yet_stored(pairs, warehouse.read("bike_movement", span))
-    return movements.for_storage(movements.classify(new, stations), is_backfilled=False)
-
-
 def _missing(warehouse: Warehouse, pairs: DataFrame) -> DataFrame:
     missing = movements.not_yet_stored(pairs, warehouse.read("bike_movement"))
     classified = movements.classify(missing, movements.known_stations(warehouse.read("places")))

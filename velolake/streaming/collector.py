@@ -1,7 +1,8 @@
 """The continuous collector, and its movement and gap detection as jobs of their own.
 
-Their state, one row per bike or network, is a warehouse table that is committed together with the
-rows derived from it. Streams and batch loads thus share their code and can take over from each other.
+The collector's state, one row per bike or network, is a warehouse table that is committed together with the
+rows derived from it. Streams and batch loads thus share their code and can take over from each other. The job
+that only finds movements keeps its row per bike in Spark's state store instead.
 """
 
 from functools import partial
@@ -15,12 +16,16 @@ from velolake.plans import state
 from velolake.plans.dimensions import load_vehicle_types, load_zones
 from velolake.plans.ingest import load_polls, poll_report
 from velolake.plans.state import POLL
-from velolake.plans.tracking import track_sightings
 from velolake.settings import LoadSettings
 from velolake.sources import metadata
 from velolake.sources.catalog import TABLES
+from velolake.sources.files import OwnFolder
+from velolake.sources.scratch import materialize
 from velolake.sources.warehouse import Warehouse
-from velolake.streaming.runner import replay, start_loading
+from velolake.streaming import pairing
+from velolake.streaming.runner import checkpoint_of, read_inbox, replay, start_loading
+
+_MOVEMENT_JOB = "bike_movements"
 
 
 def start_ingest(
@@ -66,13 +71,28 @@ def start_movements(
 ) -> StreamingQuery:
     """Append movements as sightings arrive. Within a batch, they count in `snapshot_id` order.
 
-    Stations are read anew from `data_dir` for each batch.
+    The job remembers each bike's last status and nothing else; `pairing.moved_pairs` has the rules. It starts
+    from the sightings that the output has at its first run, and leaves polls that a load has stored there to that
+    load. Stations are read anew from `data_dir` for each batch.
     """
 
-    def load(warehouse: Warehouse, batch: DataFrame, _: str) -> None:
-        track_sightings(warehouse, batch, Warehouse(warehouse.spark, data_dir).read("places"), settings)
+    def load(warehouse: Warehouse, batch: DataFrame, receipt: str) -> None:
+        pairs = materialize(movements.measured(batch, settings.min_distance_m))
+        around = state.Stretches.of(pairs, "end_fetched_at")
+        loaded = around.read(warehouse, "snapshots").selectExpr("snapshot_id AS end_snapshot_id")
+        new = movements.not_yet_stored(pairs, around.read(warehouse, "bike_movement"))
+        new = new.join(loaded, "end_snapshot_id", "left_anti").select(pairs.columns)
+        stations = movements.known_stations(Warehouse(warehouse.spark, data_dir).read("places"))
+        found = movements.for_storage(movements.classify(new, stations), is_backfilled=False)
+        warehouse.commit(append={"bike_movement": found}, receipt=receipt)
+
+    pairs = pairing.moved_pairs(sightings, _first_status(sightings.sparkSession, output))
+    return start_loading(pairs, output, _MOVEMENT_JOB, load, every_s)
 
-    return start_loading(sightings, output, "movements", load, every_s)
+
+def movement_memory(spark: SparkSession, output: str) -> DataFrame:
+    """The last status of each bike as `start_movements` remembers it."""
+    return pairing.remembered(spark, checkpoint_of(output, _MOVEMENT_JOB))
 
 
 def start_gaps(
@@ -145,6 +165,16 @@ def stream_gaps(spark: SparkSession, data_dir: str, output: str | None = None) -
     return replay(Warehouse(spark, data_dir), {"snapshots": "snapshot_id"}, start_gaps, output).read("snapshot_gaps")
 
 
+def _first_status(spark: SparkSession, output: str) -> DataFrame:
+    """A stream of the output's last status at the job's first run, which is set aside then."""
+    warehouse, inbox = Warehouse.for_writing(spark, output), checkpoint_of(output, f"{_MOVEMENT_JOB}_start")
+    draft = OwnFolder(spark, inbox.rpartition("/")[0])
+    if not draft.exists(inbox):
+        state.last_status(warehouse).write.parquet(draft.location)
+        draft.hand_over(inbox)
+    return read_inbox(spark, inbox, "bike_last_status")
+
+
 def _stream_polls(spark: SparkSession, data_dir: str, output: str | None) -> tuple[Warehouse, DataFrame]:
     data = Warehouse(spark, data_dir)
     output = Warehouse.for_writing(spark, output, data).root

@@ -38,7 +38,7 @@ def start_trip_rollup(
 
     def upsert(warehouse: Warehouse, changes: DataFrame, receipt: str) -> None:
         with cached(changes):
-            stored = state.Stretches("hourly_trips", changes).read_periods(warehouse, "hourly_trips")
+            stored = state.Stretches.of(changes, "hour_start").read_periods(warehouse, "hourly_trips")
             rows = stack(stored.join(changes, "hour_start", "left_anti"), changes)
             warehouse.commit(replace_periods={"hourly_trips": rows}, receipt=receipt)
 
@@ -117,7 +117,7 @@ def _add_visits(
     visit = TABLES[memory].schema.names
     group = [column for column in visit if column != "bike_number"]
     with cached(summarize(visits, visit, "sum(sightings) AS sightings")) as distinct:
-        touched = state.Stretches(table, distinct)
+        touched = state.Stretches.of(distinct, TABLES[table].time_column)
         new = distinct.select(visit).join(touched.read(warehouse, memory), visit, "left_anti")
         counts = stack(touched.read_periods(warehouse, table), distinct, new.selectExpr("*", "1L AS bikes"))
         totals = summarize(counts, group, "sum(sightings) AS sightings", "sum(bikes) AS bikes")

@@ -18,11 +18,32 @@ _REPLAYED = "replay-through-"
 
 
 def read_inbox(
-    spark: SparkSession, inbox: str, table: str, max_files: int | None = None, file_format: str = "parquet"
+    spark: SparkSession,
+    inbox: str,
+    table: str,
+    max_files: int | None = None,
+    file_format: str = "parquet",
+    archive: str | None = None,
 ) -> DataFrame:
-    """The rows of a table as its files land in a folder, oldest files first and at most `max_files` to a batch."""
-    reader = spark.readStream.format(file_format).schema(TABLES[table].ddl).option("recursiveFileLookup", True)
-    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).load(inbox)
+    """The rows of a table as its files land in a folder, oldest files first and at most `max_files` to a batch.
+
+    Every trigger lists the whole inbox. To keep that short, name an `archive` on the same file system: Spark then
+    moves each file there, under its full old path, once its batch is committed and can never be needed again. No
+    other job may read such an inbox. Folders are not moved, so land files without a folder each. A file whose move
+    a crash prevents stays behind, and is not loaded again.
+    """
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": max_files}
+    if archive:
+        files = Files(spark, inbox)
+        if f"{files.absolute(archive)}/".startswith(f"{files.absolute(inbox)}/"):
+            raise ValueError("The archive must lie outside the inbox, or its files would land again.")
+        options |= {"cleanSource": "archive", "sourceArchiveDir": archive}
+    reader = spark.readStream.format(file_format).schema(TABLES[table].ddl)
+    return reader.options(**{name: value for name, value in options.items() if value}).load(inbox)
+
+
+def checkpoint_of(output: str, job: str) -> str:
+    return f"{output}/_checkpoints/{job}"
 
 
 def start_loading(
@@ -42,14 +63,17 @@ def start_loading(
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         # The query's id is as old as its checkpoint, so batch numbers never repeat under it.
         receipt = f"{job}-{rows.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
-        if not warehouse.has_receipt(receipt):
-            with scratch_scope():
-                load(warehouse, batch, receipt)
+        if warehouse.has_receipt(receipt):
+            # The tables have this batch. The state store takes it only if it is computed, though.
+            batch.write.format("noop").mode("append").save()
+            return
+        with scratch_scope():
+            load(warehouse, batch, receipt)
 
     trigger = {"processingTime": f"{every_s} seconds"} if every_s else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).foreachBatch(load_batch).trigger(**trigger)
     with session_options(rows.sparkSession, WRITE_OPTIONS):
-        return writer.option("checkpointLocation", f"{output}/_checkpoints/{job}").start()
+        return writer.option("checkpointLocation", checkpoint_of(output, job)).start()
 
 
 def replay(
