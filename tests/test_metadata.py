@@ -1,7 +1,7 @@
 import json
 
-from tests.support import assert_same_rows, at, records, values, write_tables
-from velolake.plans.dimensions import refresh_vehicle_types, refresh_zones
+from tests.support import assert_same_rows, at, data_files, frame, records, values, write_tables
+from velolake.plans.dimensions import load_zones, refresh_vehicle_types, refresh_zones
 from velolake.sources.warehouse import Warehouse
 
 POINT = {"type": "Point", "coordinates": [8.4, 49.0]}
@@ -66,6 +66,28 @@ def test_the_last_zone_wins_across_loads_and_bad_documents_are_reported(spark, t
     assert values(warehouse.read("skipped_documents"), "fetch_id", "skip_reason") == [(3, "bad_json")]
 
 
+def test_an_unchanged_zone_is_not_rewritten_and_still_outdates_a_late_one(spark, tmp_path):
+    def load(fetch_id, seconds, name):
+        feed = zones({"id": 1, "properties": {"name": name}}, {"id": 2})
+        data = write_tables(tmp_path / str(fetch_id), meta_feeds=[document(fetch_id, "flexzone", feed, seconds)])
+        return values(refresh_zones(spark, data, f"{tmp_path}/out").where("zone_id = '1'"), "name", "fetched_at")
+
+    load(1, 0, "Park")
+    geometry = data_files(tmp_path / "out/zones")
+    assert load(2, 120, "Park") == load(3, 60, "Late") == [("Park", at(120))]
+    assert data_files(tmp_path / "out/zones") == geometry
+    assert load(4, 180, "Garden") == [("Garden", at(180))]
+
+
+def test_zones_of_the_older_layout_keep_their_versions(spark, tmp_path):
+    layout = "zone_id string, name string, version struct<fetched_at: timestamp, document_id: bigint, position: int>"
+    frame(spark, layout, [(zone_id, "Old", (at(60), 5, 0)) for zone_id in "12"]).write.parquet(f"{tmp_path}/zones")
+    landed = [document(n, "flexzone", zones({"id": n, "properties": {"name": "New"}}), 50 * n) for n in (1, 2)]
+    warehouse = Warehouse.for_writing(spark, str(tmp_path))
+    load_zones(warehouse, frame(spark, "meta_feeds", landed))
+    assert values(warehouse.read("zones").join(warehouse.read("zone_versions"), "zone_id"), "name") == ["New", "Old"]
+
+
 def test_vehicle_types_follow_the_index_and_merge_by_column(spark, tmp_path):
     output = str(tmp_path / "out")
     landed = [

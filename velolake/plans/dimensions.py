@@ -1,15 +1,24 @@
 """Upserts of single dimension tables. Each can be repeated, and takes late documents, without harm."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from velolake.operators import merges
 from velolake.operators.frames import stack
 from velolake.operators.joins import spread
+from velolake.plans import state
 from velolake.plans.feeds import flat, landed_polls
 from velolake.sources import metadata, polls
+from velolake.sources.buckets import Upsert, buckets_of, network_bucket
 from velolake.sources.catalog import TABLES
-from velolake.sources.scratch import cached, materialize
-from velolake.sources.warehouse import Warehouse
+from velolake.sources.scratch import cached, materialize, scratch_scope
+from velolake.sources.warehouse import Periods, Warehouse
+
+# All that a zone's row in `zones` depends on.
+_ZONE_DIGEST = """unhex(sha2(to_json(
+    struct(domain, city_uid, zone_source, zone_type, name, geometry_digest, properties_digest)), 256)) AS digest"""
 
 
 def merge_country(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -26,17 +35,13 @@ def merge_city(spark: SparkSession, data_dir: str, output: str | None = None) ->
 
 def merge_station(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Upsert official stations into the place table. Stations that left the feed stay."""
-    data = Warehouse(spark, data_dir)
-    return _upsert(data, output, "places", "place_uid", polls.station_rows(landed_polls(data, "place")))
+    merge = partial(merges.merge_rows, key="place_uid")
+    return _upsert_buckets(Warehouse(spark, data_dir), output, "places", "place", polls.station_rows, merge)
 
 
 def merge_bike(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Upsert the bike register, keeping known attributes that a poll omits."""
-    data = Warehouse(spark, data_dir)
-    warehouse = Warehouse.for_writing(spark, output, data)
-    polled = polls.bike_rows(landed_polls(data, "bike"))
-    warehouse.commit(replace={"bikes": merges.merge_bikes(warehouse.read("bikes"), polled)})
-    return flat(warehouse.read("bikes"))
+    return _upsert_buckets(Warehouse(spark, data_dir), output, "bikes", "bike", polls.bike_rows, merges.merge_bikes)
 
 
 def register_vehicle_types(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -53,7 +58,8 @@ def refresh_zones(spark: SparkSession, data_dir: str, output: str | None = None)
     data = Warehouse(spark, data_dir)
     warehouse = Warehouse.for_writing(spark, output, data)
     load_zones(warehouse, data.read("meta_feeds"))
-    return flat(warehouse.read("zones"))
+    confirmed = warehouse.read("zone_versions").select("zone_id", "version.fetched_at")
+    return flat(warehouse.read("zones").join(confirmed, "zone_id"))
 
 
 def refresh_vehicle_types(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -65,11 +71,33 @@ def refresh_vehicle_types(spark: SparkSession, data_dir: str, output: str | None
 
 
 def load_zones(warehouse: Warehouse, meta_feeds: DataFrame) -> None:
-    """Upsert the zones in these documents."""
-    with cached(metadata.zone_documents(spread(meta_feeds))) as documents:
+    """Upsert the zones in these documents, and rewrite geometry only where it has changed.
+
+    Feeds repeat their zones at every fetch. The narrow table `zone_versions` notes the newest document of each
+    zone and a digest of its content. That decides whether a document is late, and whether it says anything new.
+    """
+    bucket = network_bucket(warehouse.spark)
+    with scratch_scope(), cached(metadata.zone_documents(spread(meta_feeds))) as documents:
+        listed = metadata.zone_rows(documents).selectExpr("*", _ZONE_DIGEST, bucket)
+        listed = materialize(merges.newest_rows(listed, "zone_id"))
+        stamps = listed.select(*TABLES["zone_versions"].schema.names, "bucket")
+        versions = Upsert(warehouse, "zone_versions", stamps, buckets_of(listed), _versions_in_zones(warehouse))
+        known = versions.stored().selectExpr("zone_id", "digest AS known_digest", "version AS known_version")
+        newer = listed.join(known, "zone_id", "left").where("(version <= known_version) IS NOT TRUE")
+
+        def advanced_versions() -> Periods | None:
+            is_current = warehouse.has("zone_versions") and newer.isEmpty()
+            return None if is_current else versions.merged(partial(merges.merge_rows, key="zone_id"))
+
+        def changed_zones() -> Periods | None:
+            changed = newer.where("NOT digest <=> known_digest").select(*TABLES["zones"].schema.names, "bucket")
+            if not (homes := buckets_of(changed)):
+                return None
+            return Upsert(warehouse, "zones", changed, homes).merged(partial(merges.overwrite_rows, key="zone_id"))
+
         warehouse.commit(
-            replace={"zones": merges.merge_rows(warehouse.read("zones"), metadata.zone_rows(documents), "zone_id")},
-            append={"skipped_documents": _newly_skipped(warehouse, documents)},
+            append={"skipped_documents": partial(_newly_skipped, warehouse, documents)},
+            replace_periods={"zone_versions": advanced_versions, "zones": changed_zones},
         )
 
 
@@ -88,7 +116,7 @@ def load_vehicle_types(warehouse: Warehouse, meta_feeds: DataFrame) -> None:
     with cached(metadata.gbfs_documents(landed)) as documents:
         feeds = metadata.vehicle_type_feeds(documents)
         merged = merges.merge_vehicle_types(warehouse.read("vehicle_types"), metadata.vehicle_type_rows(feeds))
-        skipped = _newly_skipped(warehouse, stack(feeds, metadata.gbfs_indexes(documents)))
+        skipped = partial(_newly_skipped, warehouse, stack(feeds, metadata.gbfs_indexes(documents)))
         warehouse.commit({"skipped_documents": skipped, "gbfs_documents": new}, replace={"vehicle_types": merged})
 
 
@@ -98,5 +126,26 @@ def _upsert(data: Warehouse, output: str | None, table: str, key: str, updates:
     return flat(warehouse.read(table))
 
 
+def _upsert_buckets(
+    data: Warehouse, output: str | None, table: str, level: str, flatten: Callable, merge: Callable
+) -> DataFrame:
+    warehouse = Warehouse.for_writing(data.spark, output, data)
+    updates = flatten(landed_polls(data, level), network_bucket(data.spark))
+    upsert = Upsert(warehouse, table, updates, buckets_of(data.read("live_polls")))
+    warehouse.commit(replace_periods={table: upsert.merged(merge)})
+    return flat(warehouse.read(table))
+
+
+def _versions_in_zones(warehouse: Warehouse) -> DataFrame | None:
+    """An older layout had no table of versions, but a version in each zone."""
+    if warehouse.has("zone_versions") or not warehouse.has("zones"):
+        return None
+    layout = warehouse.read("zone_versions")
+    return stack(layout, warehouse.read_as_stored("zones")).select(layout.columns)
+
+
 def _newly_skipped(warehouse: Warehouse, documents: DataFrame) -> DataFrame:
-    return metadata.skipped_rows(documents).join(warehouse.read("skipped_documents"), "fetch_id", "left_anti")
+    skipped = metadata.skipped_rows(documents)
+    if not warehouse.has("skipped_documents"):
+        return skipped
+    return skipped.join(state.read_around(warehouse, "skipped_documents", skipped), "fetch_id", "left_anti")
