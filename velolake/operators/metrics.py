@@ -18,6 +18,7 @@ FAILURES = "app_iteration_failures_total"
 FAILURE_REASONS = "app_iteration_failure_reasons_total"
 DURATION_BUCKETS = "app_iteration_duration_seconds_bucket"
 LAST_ITERATION = "app_last_iteration_timestamp_seconds"
+HEADLINES = (UP, ITERATIONS, FAILURES, BUILD_INFO)
 COUNTERS = (ITERATIONS, FAILURES, FAILURE_REASONS, DURATION_BUCKETS)
 
 SERIES = ("metric", "instance", "labels")
@@ -27,9 +28,7 @@ _WINDOWS_PER_BLOCK = 8
 _NUMBER = r"r'^([-+]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][-+]?[0-9]+)?|\+?(?i:inf(inity)?))$'"
 
 
-def latest_values(
-    samples: DataFrame, as_of: datetime, metrics: Sequence[str] = (UP, ITERATIONS, FAILURES, BUILD_INFO)
-) -> DataFrame:
+def latest_values(samples: DataFrame, as_of: datetime, metrics: Sequence[str] = HEADLINES) -> DataFrame:
     """Each series' newest sample at or before `as_of`, however old."""
     known = _usable(samples, metrics).where(f"ts <= {instant(as_of)}")
     return summarize(known, SERIES, "max(ts) AS ts", "max_by(value, ts) AS value")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from velolake.functions.times import ALL_TIME, TimeRange
 from velolake.operators import collector_logs, gaps
 from velolake.plans import state
+from velolake.plans.retention import read_lines
 from velolake.settings import DEFAULT_AS_OF, POLL_INTERVAL_S
 from velolake.sources.logs import collector_lines
 from velolake.sources.warehouse import Warehouse
@@ -61,4 +62,4 @@ def longest_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def gap_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gap with what its network's collector logged during it."""
     data = Warehouse(spark, data_dir)
-    return collector_logs.gap_causes(gaps.history_gaps(data.read("snapshots")), collector_lines(data.read("log_lines")))
+    return collector_logs.gap_causes(gaps.history_gaps(data.read("snapshots")), collector_lines(read_lines(data)))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from velolake.functions.times import ALL_TIME, MINUTE, TimeRange
 from velolake.operators import collector_logs, metrics
 from velolake.operators.joins import spread
+from velolake.plans.retention import read_lines, read_samples
 from velolake.settings import DEFAULT_AS_OF
 from velolake.sources.logs import collector_lines, project_lines
 from velolake.sources.warehouse import Warehouse
@@ -17,19 +18,21 @@ TROUBLE_TEXT = "error"
 
 def latest_metric_values(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Each collector's newest up flag, iteration total, failure total and build information."""
-    return metrics.latest_values(_samples(spark, data_dir), as_of)
+    samples = read_samples(Warehouse(spark, data_dir), metrics.HEADLINES, TimeRange(end=as_of))
+    return metrics.latest_values(samples, as_of)
 
 
 def last_iteration_age(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Seconds since each collector last finished an iteration."""
-    return metrics.last_iteration_age(_samples(spark, data_dir), as_of)
+    samples = read_samples(Warehouse(spark, data_dir), [metrics.LAST_ITERATION], TimeRange(end=as_of))
+    return metrics.last_iteration_age(samples, as_of)
 
 
 def rates(
     data: Warehouse, names: Sequence[str], during: TimeRange, window_s: int = metrics.TREND_WINDOW_S
 ) -> DataFrame:
     """The rates of these counters at the times in a range. Only the samples that their windows hold are read."""
-    samples = data.read("metric_samples", during.with_lead(window_s))
+    samples = read_samples(data, names, during.with_lead(window_s))
     return metrics.rates(samples, names, window_s).where(during.holds("eval_time"))
 
 
@@ -56,7 +59,7 @@ def duration_quantiles(spark: SparkSession, data_dir: str, during: TimeRange = A
 
 def parse_log_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The project's log lines, of any service, unwrapped and with their six searchable fields."""
-    lines = spread(project_lines(Warehouse(spark, data_dir).read("log_lines")))
+    lines = spread(project_lines(read_lines(Warehouse(spark, data_dir))))
     return collector_logs.events(lines).drop("content").distinct()
 
 
@@ -80,9 +83,5 @@ def collector_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return collector_logs.runs(_lines(spark, data_dir))
 
 
-def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Warehouse(spark, data_dir).read("metric_samples")
-
-
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(collector_lines(Warehouse(spark, data_dir).read("log_lines")))
+    return spread(collector_lines(read_lines(Warehouse(spark, data_dir))))
