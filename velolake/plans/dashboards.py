@@ -1,26 +1,37 @@
 """Whole dashboards in one run: a table for every panel, all of which replace the previous refresh together."""
 
-from datetime import datetime
+import time
+from collections.abc import Iterable
+from datetime import UTC, datetime
 from functools import partial
+from itertools import count, islice
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velolake.functions.times import ALL_TIME, TimeRange, day_key, hour_of_day, instant, utc_date
+from velolake.functions.times import ALL_TIME, HOUR, TimeRange, day_key, hour_of_day, instant, utc_date
 from velolake.operators import collector_logs, fleet, gaps, metrics, movements, trips
 from velolake.operators.frames import stack
 from velolake.operators.joins import spread
-from velolake.plans import continuity, fleet_reports, ingest, state, telemetry, tracking, trip_reports
+from velolake.plans import activity, continuity, fleet_reports, ingest, state, telemetry, tracking, trip_reports
+from velolake.plans.retention import read_lines
 from velolake.session import shared
-from velolake.settings import DEFAULT_AS_OF
+from velolake.settings import DEFAULT_AS_OF, POLL_INTERVAL_S
 from velolake.sources.logs import collector_lines
 from velolake.sources.scratch import materialize, scratch_scope
 from velolake.sources.warehouse import Rows, Warehouse
 
-_HISTORY_RECEIPT = "history-derived"
+# Panels are written apart from all other tables, so a refresh can run while a collector loads.
+_FLEET_LANE, _TELEMETRY_LANE = "fleet-panels", "telemetry-panels"
 # An export may be written anew under its old name.
 _FILE_VERSION = "concat_ws(' ', _metadata.file_path, unix_millis(_metadata.file_modification_time)) AS file"
 
+_STATE = {
+    "bike_last_status": state.last_status,
+    "feed_last_seen": state.feed_last_seen,
+    "latest_polls": state.latest_polls,
+}
+
 # The label, detail and amount by which `warehouse_dashboard_refresh` lists the rows of some panels.
 _LISTED_PANELS = {
     "od_matrix": ("start_location", "end_location", "trips"),
@@ -42,7 +53,7 @@ def fleet_dashboard_refresh(
 
     A named output keeps a digest of each day's sightings, so that the next refresh pairs only days that changed.
     """
-    data, warehouse = Warehouse(spark, data_dir), Warehouse.for_writing(spark, output)
+    data, warehouse = Warehouse(spark, data_dir), Warehouse.for_writing(spark, output, lane=_FLEET_LANE)
     with scratch_scope():
         pairs = _digested_movements(data, warehouse) if output else movements.displacements(data.read("bike_status"))
         inferred = shared(lambda: materialize(pairs))
@@ -58,6 +69,25 @@ def fleet_dashboard_refresh(
         return _publish(warehouse, panels, as_of)
 
 
+def prepare_dashboard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Derive from the history whatever the stored dashboard lacks, for loads to keep current; count each table's rows.
+
+    This is a set-up job, which reads all sightings and must not run beside a load. It changes no table that
+    exists, with one exception: where no gap was ever stored, the missing movements are backfilled too.
+    """
+    warehouse = Warehouse.for_writing(spark, output, Warehouse(spark, data_dir))
+    root = warehouse.root
+    if not warehouse.has("snapshot_gaps"):
+        with scratch_scope():
+            tracking.movements_backfill(spark, root, root)
+        continuity.snapshot_gaps(spark, root, root)
+    if not warehouse.has("activity_bitmaps"):
+        activity.index_activity(spark, root, root)
+    if missing := {name: partial(derive, warehouse) for name, derive in _STATE.items() if not warehouse.has(name)}:
+        warehouse.commit(replace=missing)
+    return _row_counts(warehouse, ("bike_movement", "snapshot_gaps", "activity_bitmaps", *_STATE), "table_name")
+
+
 def stored_dashboard_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -67,22 +97,38 @@ def stored_dashboard_refresh(
 ) -> DataFrame:
     """Publish the fleet dashboard from the movements, gaps and last status that loads keep; count each panel's rows.
 
-    The first refresh stores those of the history. Later ones read no sightings but the range's and the last day's.
+    It writes nothing but panels, and may run beside a load. After `prepare_dashboard`, it reads no sightings but
+    those of the last day and of the broken hours at the range's ends.
     """
-    warehouse = Warehouse.for_writing(spark, output, Warehouse(spark, data_dir))
-    _derive_history_once(warehouse)
-    stored = partial(warehouse.read, "bike_movement")
-    with scratch_scope():
-        outages = partial(warehouse.read, "snapshot_gaps")
-        panels = _fleet_panels(warehouse, as_of, during, partial(stored, during), stored, outages)
-        return _publish(warehouse, panels, as_of)
+    warehouse = Warehouse.for_writing(spark, output, Warehouse(spark, data_dir), _FLEET_LANE)
+    return _publish_stored(warehouse, as_of, during)
+
+
+def follow_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every_s: float = POLL_INTERVAL_S,
+    last_hours: int | None = None,
+    refreshes: int | None = None,
+) -> None:
+    """Run `stored_dashboard_refresh` again and again as of now, over all time or the last hours.
+
+    Each refresh discards the one before it, where separate runs would each leave a backup.
+    """
+    warehouse = Warehouse.for_writing(spark, output, Warehouse(spark, data_dir), _FLEET_LANE)
+    due = time.monotonic()
+    for _ in islice(count(), refreshes):
+        time.sleep(max(due - time.monotonic(), 0))
+        due, now = time.monotonic() + every_s, datetime.now(UTC)
+        _publish_stored(warehouse, now, TimeRange.looking_back(now, last_hours * HOUR) if last_hours else ALL_TIME)
 
 
 def warehouse_dashboard_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the landed polls, run `stored_dashboard_refresh` as of the newest one, and list five of its panels."""
+    """Prepare the dashboard, load the landed polls, refresh as of the newest one, and list five of the panels."""
     data = Warehouse(spark, data_dir)
     warehouse = Warehouse.for_writing(spark, output, data)
-    _derive_history_once(warehouse)
+    prepare_dashboard(spark, warehouse.root, warehouse.root)
     ingest.load_polls(warehouse, data.read("live_polls"))
     as_of = state.span_of(state.feed_last_seen(warehouse)).end
     stored_dashboard_refresh(spark, warehouse.root, warehouse.root, as_of)
@@ -110,7 +156,7 @@ def telemetry_dashboard_refresh(
 
     The three five-minute charts share one computation of rates, and the two log panels one parse.
     """
-    lines = spread(collector_lines(Warehouse(spark, data_dir).read("log_lines")))
+    lines = spread(collector_lines(read_lines(Warehouse(spark, data_dir))))
     with scratch_scope():
         trends = shared(lambda: materialize(telemetry.rates(Warehouse(spark, data_dir), metrics.COUNTERS, during)))
         logs = shared(lambda: materialize(collector_logs.short_forms(lines, telemetry.TROUBLE_TEXT)))
@@ -124,7 +170,7 @@ def telemetry_dashboard_refresh(
             "latest_metric_values": partial(telemetry.latest_metric_values, spark, data_dir, as_of),
             "last_iteration_age": partial(telemetry.last_iteration_age, spark, data_dir, as_of),
         }
-        return _publish(Warehouse.for_writing(spark, output), panels, as_of)
+        return _publish(Warehouse.for_writing(spark, output, lane=_TELEMETRY_LANE), panels, as_of)
 
 
 def _fleet_panels(
@@ -132,7 +178,8 @@ def _fleet_panels(
 ) -> dict[str, Rows]:
     """All 20 panels, given functions for the movements within the range, for all movements, and for all gaps."""
     spark, places = data.spark, data.read("places")
-    presence = shared(lambda: materialize(fleet.weekly_presence(data.read("bike_status", during)).distinct()))
+    summary, count_bikes = activity.weekly_summary(data, during)
+    presence = shared(lambda: materialize(summary.distinct()))
     live = (fleet_reports.fleet_indicators, fleet_reports.booking_pressure, fleet_reports.station_hotspots)
     ranged = (
         fleet_reports.city_availability,
@@ -148,29 +195,27 @@ def _fleet_panels(
     return {
         "top_routes": lambda: trips.busiest_routes(rides(), places, trip_reports.TOP_ROUTES),
         "longest_gaps": lambda: gaps.longest_gaps(outages()),
-        "activity_by_hour": lambda: fleet.activity(presence()),
+        "activity_by_hour": lambda: count_bikes(presence()),
         "bike_states": partial(fleet_reports.bike_states, spark, data.root),
         **{report.__name__: partial(report, spark, data.root, as_of) for report in live},
         **{report.__name__: partial(report, spark, data.root, during) for report in ranged},
-        "activity_by_weekday_hour": lambda: fleet.activity(presence(), by_weekday=True),
+        "activity_by_weekday_hour": lambda: count_bikes(presence(), by_weekday=True),
         "gap_indicators": lambda: gaps.gap_indicators(state.feed_last_seen(data), outages(), as_of),
         "hourly_feed_quality": lambda: gaps.hourly_quality(data.read("snapshots", during), outages(), during),
         "longest_dwell": lambda: fleet.longest_dwell(state.last_status(data), data.read("bikes"), places, all_moves()),
     }
 
 
-def _derive_history_once(warehouse: Warehouse) -> None:
-    if not warehouse.has_receipt(_HISTORY_RECEIPT):
-        with scratch_scope():
-            tracking.movements_backfill(warehouse.spark, warehouse.root, warehouse.root)
-        continuity.snapshot_gaps(warehouse.spark, warehouse.root, warehouse.root)
-        known = {
-            "bike_last_status": state.last_status,
-            "feed_last_seen": state.feed_last_seen,
-            "latest_polls": state.latest_polls,
-        }
-        missing = {name: partial(derive, warehouse) for name, derive in known.items() if not warehouse.has(name)}
-        warehouse.commit(replace=missing, receipt=_HISTORY_RECEIPT)
+def _publish_stored(warehouse: Warehouse, as_of: datetime, during: TimeRange) -> DataFrame:
+    def outages() -> DataFrame:
+        """An export that no job has loaded or prepared has no gap table."""
+        is_kept = warehouse.has("snapshot_gaps")
+        return warehouse.read("snapshot_gaps") if is_kept else gaps.history_gaps(warehouse.read("snapshots"))
+
+    stored = partial(warehouse.read, "bike_movement")
+    with scratch_scope():
+        panels = _fleet_panels(warehouse, as_of, during, partial(stored, during), stored, outages)
+        return _publish(warehouse, panels, as_of)
 
 
 def _digested_movements(data: Warehouse, warehouse: Warehouse) -> DataFrame:
@@ -197,5 +242,8 @@ def _digested_movements(data: Warehouse, warehouse: Warehouse) -> DataFrame:
 
 def _publish(warehouse: Warehouse, panels: dict[str, Rows], as_of: datetime) -> DataFrame:
     warehouse.commit(replace=panels)
-    sizes = (warehouse.count(name).selectExpr(f"'{name}' AS panel", "row_count") for name in panels)
-    return stack(*sizes).selectExpr("*", f"{instant(as_of)} AS as_of")
+    return _row_counts(warehouse, panels, "panel").selectExpr("*", f"{instant(as_of)} AS as_of")
+
+
+def _row_counts(warehouse: Warehouse, tables: Iterable[str], label: str) -> DataFrame:
+    return stack(*(warehouse.count(name).selectExpr(f"'{name}' AS {label}", "row_count") for name in tables))
