@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 
 from tests.support import frame, values, write_tables
 from velolake.functions.times import TimeRange
-from velolake.plans.maintenance import compact
+from velolake.plans.compaction import compact
 from velolake.session import concurrently
 from velolake.sources import scratch
 from velolake.sources.files import Files

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from velolake.functions.times import TimeRange
 from velolake.jobs import all_jobs
+from velolake.plans.compaction import compact
 from velolake.plans.continuity import overall_health
-from velolake.plans.maintenance import compact
+from velolake.plans.dashboards import follow_dashboard
+from velolake.plans.retention import expire
 from velolake.session import build_session
 from velolake.settings import POLL_INTERVAL_S, LoadSettings
 from velolake.streaming import collector, log_shipping, rollups
@@ -47,6 +49,10 @@ _OPTIONS = {
     "time_zone": {"help": "the zone whose clock hours to use instead of UTC"},
     "text": {"default": "", "help": "the text to search for; every line unless named"},
     "every_s": {"type": float, "help": "keep running, with this many seconds between batches"},
+    "last_hours": {"type": int, "help": "show only this many hours before each refresh"},
+    "refreshes": {"type": int, "help": "stop after this many"},
+    "retention_hours": {"type": int, "help": "how long rows are kept; 14 days unless named"},
+    "file_bytes": {"type": int, "help": "the size of the files to aim for"},
     "lateness": {"help": "ignore rows later than this, such as '7 days', so that state stays bounded"},
 }
 _COMPOUND = {"during": ("start", "end"), "settings": ("poll_interval_s", "min_distance_m", "store_raw_json")}
@@ -77,13 +83,13 @@ def _run_health(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _run_stream(spark: SparkSession, args: argparse.Namespace) -> int:
     inboxes = zip(args.inbox, args.tables)
-    streams = [read_inbox(spark, inbox, table, args.max_files, args.inbox_format) for inbox, table in inboxes]
+    streams = [read_inbox(spark, *inbox, args.max_files, args.inbox_format, args.archive) for inbox in inboxes]
     args.function(*streams, **_arguments(args)).awaitTermination()
     return 0
 
 
-def _run_compaction(spark: SparkSession, args: argparse.Namespace) -> int:
-    compact(spark, **_arguments(args))
+def _run_upkeep(spark: SparkSession, args: argparse.Namespace) -> int:
+    args.function(spark, **_arguments(args))
     return 0
 
 
@@ -104,12 +110,14 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     command("health", overall_health, _run_health)
-    command("compact", compact, _run_compaction)
+    for upkeep in (compact, expire, follow_dashboard):
+        command(upkeep.__name__, upkeep, _run_upkeep)
     for name, (start, *tables) in STREAMS.items():
         options = command(f"follow_{name}", start, _run_stream, tables=tables)
         about = "the folder in which each table's files land"
         options.add_argument("--inbox", required=True, nargs=len(tables), metavar=tuple(tables), help=about)
         options.add_argument("--inbox-format", choices=("parquet", "json"), default="parquet")
+        options.add_argument("--archive", metavar="FOLDER", help="move loaded files here, to keep the inbox short")
         options.add_argument("--max-files", type=int, help="the most files to take into one batch")
     for name, job in all_jobs().items():
         options = command(name, job, _run_job)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from velolake.functions.times import ALL_TIME, TimeRange, month_key
 from velolake.operators import audits, cleanup, movements
 from velolake.operators.frames import stack, summarize
-from velolake.operators.joins import gathered
 from velolake.operators.places import stations
 from velolake.plans import ingest, state, tracking
 from velolake.session import concurrently
@@ -20,18 +19,6 @@ from velolake.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 MONTHLY_TABLES = ("snapshots", "city_status", "place_status", "bike_status")
-_OTHER_APPENDED_TABLES = (
-    "bike_movement",
-    "snapshot_gaps",
-    "rejected_polls",
-    "load_events",
-    "skipped_documents",
-    "paired_sightings",
-    "log_events",
-    "active_bike_visits",
-    "hotspot_visits",
-)
-_COMPACT_FILE_BYTES = 128 << 20
 
 # The columns that older layouts lack.
 ADDED_COLUMNS = {
@@ -96,7 +83,7 @@ def history_cleanup(spark: SparkSession, data_dir: str, output: str | None = Non
                 "place_status": cleanup.drop_pseudo_rows(warehouse.read("place_status"), places),
             }
         )
-        warehouse.commit(replace={"places": stations(places)})
+        warehouse.commit(replace={"places": stations(warehouse.read_with_folders("places"))})
         before = stack(findings, _last_status_counts(last_status, places))
         after = stack(_legacy_counts(warehouse, places), _last_status_counts(state.last_status(warehouse), places))
         warehouse.commit(replace={"cleanup_report": _cleanup_report(before, after)})
@@ -207,14 +194,6 @@ def monthly_partitioned_write(
     return stack(*map(report, MONTHLY_TABLES)).withColumn("month_key", F.col("month_key").cast("string"))
 
 
-def compact(spark: SparkSession, data_dir: str, during: TimeRange = ALL_TIME) -> None:
-    """Rewrite the small files that continuous jobs append, in every table and month that `during` touches."""
-    warehouse, months = Warehouse.for_writing(spark, data_dir), during.whole_months()
-    appended = (*MONTHLY_TABLES, *_OTHER_APPENDED_TABLES)
-    tables = {name: warehouse.read(name, months) for name in appended if warehouse.has_written(name)}
-    warehouse.commit(replace_periods={name: gathered(rows, _COMPACT_FILE_BYTES) for name, rows in tables.items()})
-
-
 def reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every foreign key between the stored tables."""
     data = Warehouse(spark, data_dir)
