@@ -1,5 +1,6 @@
 """The insults here are made up."""
 
+import math
 import random
 from collections import Counter
 
@@ -73,6 +74,41 @@ def test_probabilities_follow_the_textbook_recursion_and_add_up_to_one():
         np.testing.assert_allclose(actual.sum(axis=1), 1)
 
 
+def test_scores_equal_a_plain_count_of_every_word_and_n_gram(spark):
+    examples = ["banana " * 300 + "nab", "a bandana", "nab a ban", "dab " * 300, "dab bad " * 99, "bad dab a"]
+    labels = [(n, None, int(n >= 3)) for n in range(6)]
+    model = toxicity.train(frame(spark, DOCS, list(enumerate(examples))), frame(spark, LABELS, labels), order=3)
+    own = [trigrams(" ".join(texts).encode().split()) for texts in (examples[:3], examples[3:])]
+    pooled = own[0] + own[1]
+    bigrams = Counter(gram[1:] for gram in pooled)
+
+    def shared(gram):
+        probability = 1 / 256
+        for length, level in enumerate((Counter(gram[1:] for gram in bigrams), bigrams, pooled), 1):
+            probability = textbook_probability(gram[-length:], level, probability)
+        return probability
+
+    def probability(gram, counts):
+        seen = sum(shared(other) for other in pooled if other[:2] == gram[:2])
+        return textbook_probability(gram, counts, shared(gram), model.strength, seen) if gram in pooled else shared(gram)
+
+    def figures(words):
+        ordinary, toxic = (
+            {word: sum(math.log(probability(gram, each)) for gram in trigrams([word]).elements()) for word in words}
+            for each in own
+        )
+        ratio = {word: toxic[word] - ordinary[word] for word in words}
+        clear = {word: value for word, value in ratio.items() if value > 2}
+        evidence = [sum(each.get(word, 0) for word in words) / (len(words) + 100) for each in (ratio, clear)]
+        evidence += [total / (len(ratio) + 100) for total in (sum(clear.values()), len(clear))]
+        score = 1 / (1 + math.exp(-model.calibration.intercept - math.sumprod(evidence, model.calibration.weights)))
+        return score, *(sum(each[word] for word in words) / len(words) for each in (toxic, ordinary))
+
+    texts = ["banana dab zoo", "nab " * 50 + "bad " * 7, "a"]
+    found = values(toxicity.score(frame(spark, DOCS, list(enumerate(texts))), model))
+    np.testing.assert_allclose([row[1:] for row in found], [figures(text.encode().split()) for text in texts])
+
+
 def test_insults_are_found_in_new_forms_and_at_the_end_of_long_texts(spark, model):
     draw = random.Random(4)
     clean = [prose(draw, 3), prose(draw, 5000), prose(draw, 100, "east"), "kari " * 500]

@@ -31,10 +31,11 @@ class ClassModels:
     A class keeps only counts of the highest order. What it has rarely or never seen falls back on the
     counts of all classes together, and those on their continuation counts. What no class has seen is left to
     those shared levels alone. Otherwise the smallest class, being the least sure, would claim every foreign text.
+    Several values of `strength` give the models of all classes for each value in turn.
     """
 
     def __init__(
-        self, grams: np.ndarray, counts: np.ndarray, order: int, discount: float = 0.75, strength: float = 50.0
+        self, grams: np.ndarray, counts: np.ndarray, order: int, discount: float = 0.75, strength: ArrayLike = 50.0
     ) -> None:
         if not 1 <= order <= MAX_ORDER:
             raise ValueError(f"order must be between 1 and {MAX_ORDER}")
@@ -47,7 +48,8 @@ class ClassModels:
             self._shared.insert(0, _Level(suffixes, continuations, discount))
         context = np.unique(grams >> 8, return_inverse=True)[1]
         seen_share = np.bincount(context, self._shared_probabilities(grams) * counts.any(axis=1))[context]
-        self._own = [_Level(grams, column, discount, strength, seen_share) for column in counts.T]
+        strengths = np.atleast_1d(strength)
+        self._own = [_Level(grams, column, discount, each, seen_share) for each in strengths for column in counts.T]
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         """For each class and n-gram, the probability of its last byte after the others."""

@@ -16,6 +16,11 @@ class Logistic:
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         return _sigmoid(features @ self.weights + self.intercept)
 
+    def loss(self, features: np.ndarray, labels: np.ndarray) -> float:
+        """The cross-entropy, in which both labels weigh the same in total."""
+        surprise = np.logaddexp(0, (1 - 2 * labels) * (features @ self.weights + self.intercept))
+        return float((surprise / np.bincount(labels)[labels]).sum())
+
     def log_odds(self, columns: Sequence[str]) -> str:
         """The model as an SQL expression over the features' columns."""
         terms = (f"{weight!r}D * {column}" for weight, column in zip(self.weights, columns, strict=True))

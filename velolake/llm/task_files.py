@@ -13,7 +13,8 @@ from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem, FileType
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,6 +63,14 @@ def open_file(uri: str) -> pa.NativeFile:
     return system.open_input_file(path)
 
 
+def read_parquet(uri: str) -> pa.Table | None:
+    """In a task, a folder of bounded size that Spark has written; None if it has written no such folder."""
+    system, path = _resolve(uri)
+    if system.get_file_info(path).type == FileType.NotFound:
+        return None
+    return pq.read_table(path, filesystem=system, partitioning=None, use_threads=False)
+
+
 def commit_manifest(rows: DataFrame, folder: str) -> None:
     """Run the tasks that write the files and name them in `file`. A folder that has a manifest is refused."""
     rows.write.parquet(f"{folder}/manifest")

@@ -2,19 +2,19 @@
 
 The models spell words byte by byte, so an insult is recognised in forms that were never labelled. A text is
 judged by the difference of its two log-likelihoods per word: over all its words, and over just those that
-clearly favour the toxic model, as abuse is usually a few words among many ordinary ones. A logistic
-calibration, fitted on documents that the scoring models have not seen, turns the two into a score.
+clearly favour the toxic model, as abuse is usually a few words among many ordinary ones. The latter is also
+taken over its distinct words, which tells abuse from one odd word that is repeated. A logistic calibration,
+fitted on documents that the scoring models have not seen, turns these figures into a score.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import groupby
+from functools import lru_cache
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,41 +23,32 @@ from velolake.llm.corpus import TEXT, bounded_sample, for_all_cores, known_label
 from velolake.llm.kneser_ney import MAX_ORDER, ClassModels, ngrams
 from velolake.llm.logistic import Logistic, fit_logistic
 from velolake.llm.shipping import prepare_workers
-from velolake.llm.words import WordCounts, count_words
+from velolake.llm.task_files import as_uri, read_parquet
+from velolake.llm.words import count_words
 from velolake.operators.frames import summarize
-from velolake.sources.scratch import materialize, scratch_scope
+from velolake.sources.scratch import materialize, scratch_folder, scratch_scope
 
 THRESHOLD = 0.7
 
 _FOLDS = 5
-# In nats: from where a word clearly favours one model, and the most that one word may weigh.
-_CLEAR_RATIO, _MAX_RATIO = 2.0, 8.0
+# How far a class leans on the shared counts. Few examples want less than many, so cross-validation decides.
+_STRENGTHS = (12.5, 50.0, 200.0)
+# In nats: from where a word clearly favours the toxic model.
+_CLEAR_RATIO = 2.0
 # Differences are averaged as if a text had this many neutral words more, so that one odd word makes no verdict.
 _NEUTRAL_WORDS = 100
-# A word counts at most once for so many distinct words of its text, so that repetition is no evidence.
-_WORDS_PER_REPEAT = 50
 
 _FIGURES = ("score", "toxic_log_likelihood", "ordinary_log_likelihood")
-
-
-@dataclass(frozen=True)
-class NgramCounts:
-    """Counts in ordinary and in toxic text. The models are many times larger, so each worker builds its own."""
-
-    grams: np.ndarray
-    counts: np.ndarray
-    order: int
-
-    @cached_property
-    def models(self) -> ClassModels:
-        return ClassModels(self.grams, self.counts, self.order)
+_EVIDENCE = ("overall", "clear", "clear_among_distinct", "share_among_distinct")
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The broadcast `NgramCounts`, and the calibration of their models' differences."""
+    """The Parquet folder with the count of every n-gram by fold and class, and how to make scores of them."""
 
-    counts: Broadcast
+    counts: str
+    order: int
+    strength: float
     calibration: Logistic
 
 
@@ -67,14 +58,17 @@ def train(
     label_column: str = "toxic",
     order: int = MAX_ORDER,
     max_examples: int = 12_000,
-    max_ngrams: int = 500_000,
+    folder: str | None = None,
 ) -> ToxicityModel:
-    """Fit on at most `max_examples` labelled documents, half from each class, and their `max_ngrams` commonest n-grams.
+    """Fit on every word of at most `max_examples` labelled documents, half from each class.
 
     Each id gives one text, and copies of a text count once. The calibration weighs both classes equally.
     Without examples of both classes there is nothing to compare, and every text scores 0.5.
+
+    The counts go to a new `folder`, by default in the shared scratch space, from where the workers read them.
     """
     spark = docs.sparkSession
+    counts = as_uri(spark, folder or scratch_folder(spark))
     with scratch_scope():
         chosen = bounded_sample(known_labels(labels, label_column, docs), max_examples, "doc_id", strata="label")
         labelled = docs.selectExpr("doc_id", f"{TEXT} AS text").join(F.broadcast(chosen), "doc_id")
@@ -82,10 +76,10 @@ def train(
         examples = summarize(labelled, ["text"], "max(label) AS label", f"pmod(hash(text), {_FOLDS}) AS fold")
         examples = materialize(examples)
 
-        grams, counts = _commonest_ngrams(examples, order, max_ngrams)
-        pa.default_memory_pool().release_unused()
-        calibration = _calibrate(examples, grams, counts, order)
-    return ToxicityModel(spark.sparkContext.broadcast(NgramCounts(grams, counts.sum(axis=1), order)), calibration)
+        counted = map_batches(examples, lambda batches: _count(batches, order), "gram long, cell long, n long")
+        cells = (f"sum(if(cell = {cell}, n, 0)) AS n{cell}" for cell in range(2 * _FOLDS))
+        summarize(counted, ["gram"], *cells).write.parquet(counts)
+        return _calibrated(examples, counts, order)
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -106,38 +100,37 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 def _figures(docs: DataFrame, model: ToxicityModel) -> Column:
     @F.arrow_udf(", ".join(f"{name} double" for name in _FIGURES))
     def toxicity(texts: pa.Array) -> pa.Array:
-        classes, chunks = model.counts.value.models, text_chunks([pa.record_batch({"text": texts})])
-        likelihoods, evidence = map(np.hstack, zip(*(_compare(classes, each["text"]) for each in chunks)))
+        classes = _models(model.counts, model.order, (model.strength,))
+        chunks = text_chunks([pa.record_batch({"text": texts})])
+        likelihoods, evidence = map(np.hstack, zip(*(next(_compare(classes, each["text"])) for each in chunks)))
         return pa.StructArray.from_arrays([model.calibration.probabilities(evidence.T), *likelihoods[::-1]], _FIGURES)
 
     prepare_workers(docs.sparkSession)
     return toxicity(F.expr(TEXT))
 
 
-def _weights(words: WordCounts) -> np.ndarray:
-    distinct = np.bincount(words.row, minlength=words.n_texts)
-    return np.minimum(words.count, -(-distinct // _WORDS_PER_REPEAT)[words.row])
+@lru_cache(maxsize=1)
+def _models(counts: str, order: int, strengths: tuple[float, ...], without_fold: int | None = None) -> ClassModels:
+    """The models are many times larger than the counts. So each worker builds its own, and keeps them between tasks."""
+    table, folds = read_parquet(counts), [fold for fold in range(_FOLDS) if fold != without_fold]
+    by_class = [sum(table[f"n{2 * fold + label}"].to_numpy() for fold in folds) for label in (0, 1)]
+    grams = table["gram"].to_numpy()
+    del table
+    return ClassModels(grams, np.column_stack(by_class), order, strength=strengths)
 
 
-def _compare(classes: ClassModels, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Per word of each text: the log-likelihood under each class, and their two differences."""
+def _compare(classes: ClassModels, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each strength: every text's log-likelihood per word under each class, and its figures of `_EVIDENCE`."""
     words = count_words(texts)
-    weights = _weights(words)
-    length = words.total(weights)
-    by_class = classes.log_likelihoods(words.vocabulary)[:, words.word]
-    ratio = np.clip(by_class[1] - by_class[0], -_MAX_RATIO, _MAX_RATIO)
-    likelihoods = np.array([words.total(weights * each) for each in by_class])
-    differences = np.array([words.total(weights * ratio), words.total(weights * ratio * (ratio > _CLEAR_RATIO))])
-    return likelihoods / np.maximum(length, 1), differences / (length + _NEUTRAL_WORDS)
-
-
-def _commonest_ngrams(examples: DataFrame, order: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams, and their counts by fold and class."""
-    counted = map_batches(examples, lambda batches: _count(batches, order), "gram long, cell long, n long")
-    cells = (f"int(sum(if(cell = {cell}, n, 0))) AS n{cell}" for cell in range(2 * _FOLDS))
-    table = summarize(counted, ["gram"], "sum(n) AS total", *cells).orderBy(F.desc("total"), "gram").limit(limit)
-    grams, *counts = (column.to_numpy() for column in table.drop("total").toArrow().columns)
-    return grams, np.column_stack(counts).reshape(-1, _FOLDS, 2)
+    length, distinct = words.total(words.count), words.total(words.count > 0)
+    for pair in batched(classes.log_likelihoods(words.vocabulary), 2):
+        ordinary, toxic = (each[words.word] for each in pair)
+        likelihoods = np.array([words.total(words.count * each) for each in (ordinary, toxic)]) / np.maximum(length, 1)
+        ratio = toxic - ordinary
+        is_clear = ratio > _CLEAR_RATIO
+        of_all = [words.total(words.count * each) / (length + _NEUTRAL_WORDS) for each in (ratio, ratio * is_clear)]
+        of_distinct = [words.total(each) / (distinct + _NEUTRAL_WORDS) for each in (ratio * is_clear, is_clear)]
+        yield likelihoods, np.array(of_all + of_distinct)
 
 
 def _count(batches: Batches, order: int) -> Iterator[list]:
@@ -149,24 +142,24 @@ def _count(batches: Batches, order: int) -> Iterator[list]:
                 words = count_words(chunk["text"])
                 grams, word = ngrams(words.vocabulary, order)
                 grams, gram = np.unique(grams, return_inverse=True)
-                counts = np.bincount(gram, np.bincount(words.word, _weights(words))[word])
+                counts = np.bincount(gram, np.bincount(words.word, words.count)[word])
                 yield [grams, np.full(len(grams), cell), counts.astype(np.int64)]
 
 
-def _calibrate(examples: DataFrame, grams: np.ndarray, counts: np.ndarray, order: int) -> Logistic:
-    """Compare each example under models of the other folds, and fit the labels to the differences."""
-    table = examples.sparkSession.sparkContext.broadcast((grams, counts))
+def _calibrated(examples: DataFrame, counts: str, order: int) -> ToxicityModel:
+    """Compare each example under models of the other folds, and take the strength that explains the labels best."""
 
     def held_out(batches: Batches) -> Iterator[list]:
-        all_grams, by_fold = table.value
-        chunks = text_chunks(batches)
-        parts = (chunk.filter(pc.equal(chunk["fold"], fold)) for chunk in chunks for fold in chunk["fold"].unique())
-        for fold, own in groupby(parts, lambda part: part["fold"][0].as_py()):
-            others = NgramCounts(all_grams, by_fold.sum(axis=1) - by_fold[:, fold], order)
-            for part in own:
-                yield [part["label"], *_compare(others.models, part["text"])[1]]
-
-    compared = map_batches(examples.sortWithinPartitions("fold"), held_out, "label int, overall double, clear double")
-    labels, *differences = (column.to_numpy() for column in compared.toArrow().columns)
-    table.destroy()
-    return fit_logistic(np.column_stack(differences), labels, ridge=0.1)
+        for chunk in text_chunks(batches):
+            for fold in chunk["fold"].unique().to_pylist():
+                part, others = chunk.filter(pc.equal(chunk["fold"], fold)), _models(counts, order, _STRENGTHS, fold)
+                yield [part["label"], *(figure for _, own in _compare(others, part["text"]) for figure in own)]
+        _models.cache_clear()
+
+    layout = ", ".join(f"{name}_{number} double" for number in range(len(_STRENGTHS)) for name in _EVIDENCE)
+    compared = map_batches(examples.repartitionById(_FOLDS, "fold"), held_out, f"label int, {layout}")
+    labels, *figures = (column.to_numpy() for column in compared.toArrow().columns)
+    evidence = dict(zip(_STRENGTHS, map(np.column_stack, batched(figures, len(_EVIDENCE)))))
+    fits = {strength: fit_logistic(own, labels, ridge=0.1) for strength, own in evidence.items()}
+    best = min(fits, key=lambda strength: fits[strength].loss(evidence[strength], labels))
+    return ToxicityModel(counts, order, best, fits[best])
