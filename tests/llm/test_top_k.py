@@ -3,6 +3,7 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.llm.corpora import with_clashes
 from tests.support import assert_same_rows, frame, values
@@ -50,5 +51,35 @@ def test_no_block_of_queries_outlives_the_search(spark):
     assert values(found) == brute_force(rows, rows, 1)
 
 
+def test_huge_scores_are_exact_and_only_returned_ones_must_fit(spark):
+    vectors = top_k.quantize(frame(spark, EMBEDDINGS, [(0, [2.4e6, 0]), (1, [2.4e6, 0]), (2, [2.5e6, 0]), (3, [-9e9])]))
+    asked, rows = vectors.where("vec_id = 0"), values(vectors)
+    assert values(top_k.search(asked, vectors, k=2)) == brute_force(rows[:1], rows, 2)
+    with pytest.raises(PySparkException, match="does not fit"):
+        top_k.search(asked, vectors, k=3)
+    cancelling = [(0, [2**40, 2**40]), (1, [2**40, 1 - 2**40]), (2, [0, 0])]
+    found = top_k.search(frame(spark, VECTORS, cancelling[:1]), frame(spark, VECTORS, cancelling))
+    assert values(found) == brute_force(cancelling[:1], cancelling, 10)
+
+
+def test_the_cutoff_spares_all_but_k_blocks_a_second_scoring(spark, monkeypatch):
+    draw, requested, resolve = random.Random(5), [], top_k._Phases.within_cutoffs
+    monkeypatch.setattr(
+        top_k._Phases, "within_cutoffs", lambda phases, rows: requested.append(rows.count()) or resolve(phases, rows)
+    )
+    rows = [(n, [draw.randint(-99, 99) for _ in range(4)] if n % 3 else [99] * 4) for n in range(2000)]
+    found = top_k.search(frame(spark, VECTORS, rows[:20]), frame(spark, VECTORS, rows), k=3, block_bytes=2000)
+    assert values(found) == brute_force(rows[:20], rows, 3)
+    # There are 40 blocks.
+    assert requested[0] <= 20 * 3
+
+
+def test_the_report_equals_brute_force(spark, data_dir, duck):
+    embeddings = duck.sql("SELECT vec_id, embedding FROM embeddings").fetchall()
+    rows = [(vec_id, [math.floor(1024 * x) for x in vector]) for vec_id, vector in embeddings]
+    expected = brute_force([row for row in rows if row[0] % 100 == 0], rows, 10)
+    assert values(queries.nearest_embeddings(spark, data_dir)) == expected
+
+
 def test_the_report_agrees_with_its_sql_form(spark, data_dir, duck):
     assert_same_rows(queries.nearest_embeddings(spark, data_dir), duck.sql(sql_forms.NEAREST_EMBEDDINGS))

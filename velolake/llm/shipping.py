@@ -1,13 +1,10 @@
 """Getting a session ready to run this library in its Python workers."""
 
 import io
-from collections.abc import Iterator
-from contextlib import contextmanager
 from pathlib import Path
 from weakref import WeakSet
 from zipfile import ZipFile
 
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 import velolake
@@ -24,16 +21,6 @@ def prepare_workers(spark: SparkSession) -> None:
     _ship_library(spark)
 
 
-@contextmanager
-def broadcasting[T](spark: SparkSession, value: T) -> Iterator[Broadcast[T]]:
-    """Broadcast a value of bounded size for the actions in a block, and then free it on every machine."""
-    shared = spark.sparkContext.broadcast(value)
-    try:
-        yield shared
-    finally:
-        shared.destroy()
-
-
 def _ship_library(spark: SparkSession) -> None:
     """Add the library's sources to the application's Python files, once, by way of the shared folder."""
     package = Path(velolake.__file__).parent

@@ -1,45 +1,40 @@
 """Exact top-k inner-product search by the three-phase uniform threshold algorithm (Cao and Wang, 2004).
 
 An inner product is the sum of partial scores over `lists` slices of the dimensions. For a query, each slice of
-each partition of the rows is a local list of partial scores.
+each block of the rows is a local list of partial scores.
 
-1. Every list names its k best rows. The k-th best score among all these is a safe cutoff: the true k-th best
-   cannot be lower.
-2. The cutoff is broadcast. A row can reach it only if it reaches the uniform threshold, cutoff / lists, in at
-   least one list. Collecting those entries is therefore sufficient.
+1. Every list names its best rows, and every block its best of all. The k-th best score among these is a safe
+   cutoff: the true k-th best cannot be lower.
+2. The cutoff goes back to the blocks whose best reaches it, which are at most k; no other is scored again. A row
+   can reach the cutoff only if it reaches the uniform threshold, cutoff / lists, in at least one list. Collecting
+   those entries is therefore sufficient.
 3. The partial scores that the collected rows still lack are looked up, and their exact scores decide.
 
-A row's slices lie in one task, so the look-ups are local and only k rows per query leave a task. Queries are
-broadcast one block of bounded size at a time, and scores are computed in tiles of bounded size.
+Queries and rows are stored in blocks of bounded size, and a task opens the ones that it is to score. So no vector
+passes through the driver, and a row's slices lie in one task, where the look-ups are local.
 """
 
-from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from velolake.llm.batches import Batches, map_batches
-from velolake.llm.shipping import broadcasting
+from velolake.llm.task_files import as_uri, read_parquet
 from velolake.operators.frames import summarize
-from velolake.sources.scratch import materialized, scratch_folder
+from velolake.operators.joins import lookup
+from velolake.sources.scratch import materialize, materialized, scratch_folder
 
-_TILE_QUERIES, _TILE_ROWS = 256, 4096
-_LOWEST, _HIGHEST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
-_RESULT = "query_id long, rank int, vec_id long, score long"
-
-
-class _Block(NamedTuple):
-    """Queries in the order of their ids. A row ranks within a cutoff by a higher score, or an id no greater."""
-
-    ids: np.ndarray
-    vectors: np.ndarray
-    cutoff_scores: np.ndarray
-    cutoff_ids: np.ndarray
+_SCORES_AT_ONCE = 1 << 20
+_MIN_BLOCK_ROWS = 1024
+_TASKS_PER_CORE = 16
+_LOWEST, _HIGHEST = -(2**63), 2**63 - 1
+_OVERFLOW = "A score among the best does not fit 64 bits."
+_ENTRIES = "query_id long, vec_id long, score long"
 
 
 def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
@@ -55,65 +50,134 @@ def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
 
 
 @materialized
-def search(queries: DataFrame, rows: DataFrame, k: int = 10, lists: int = 2, block_bytes: int = 32 << 20) -> DataFrame:
+def search(queries: DataFrame, rows: DataFrame, k: int = 10, lists: int = 2, block_bytes: int = 8 << 20) -> DataFrame:
     """For each query, the `rank` and `score` of its k best rows, or of all if there are fewer.
 
-    Both inputs are as `quantize` gives them; `rows` is read twice for each block of queries, so store it first.
-    The row with a query's own id is no candidate, and ties go to the smaller id. Shorter vectors count as padded
-    with zeros. Scores are exact integers, clamped where they would leave 64 bits. Empty inputs give no rows.
+    Both inputs are as `quantize` gives them, and are read more than once, so store them first. The row with a
+    query's own id is no candidate, and ties go to the smaller id. Shorter vectors count as padded with zeros.
+    Scores are exact integers; if one that is to be returned does not fit 64 bits, the search fails. Empty inputs
+    give no rows.
     """
     if k < 1 or lists < 1:
         raise ValueError("k and lists must be positive")
-    spark = rows.sparkSession
-    n_queries, width = queries.selectExpr("count(*)", "greatest(max(size(vector)), 1)").first()
-    if not n_queries:
-        return spark.createDataFrame([], _RESULT)
-    n_blocks, folder = -(-8 * (width + 3) * n_queries // block_bytes), scratch_folder(spark)
-    in_blocks = queries.selectExpr("vec_id", "vector", f"pmod(xxhash64(vec_id), {n_blocks}) AS block")
-    in_blocks.repartition("block").write.partitionBy("block").parquet(f"{folder}/queries")
-    in_blocks = spark.read.schema(in_blocks.schema).parquet(f"{folder}/queries")
-
-    def heads_of_lists(partial: np.ndarray, _: np.ndarray) -> np.ndarray:
-        last = max(partial.shape[2] - k, 0)
-        return partial >= np.partition(partial, last, axis=2)[:, :, last, None]
-
-    def over_threshold(partial: np.ndarray, cutoffs: np.ndarray) -> np.ndarray:
-        return partial >= (cutoffs // lists)[:, None]
-
-    for number in range(n_blocks):
-        table = in_blocks.where(f"block = {number}").toArrow().sort_by("vec_id")
-        ids, vectors = table["vec_id"].to_numpy(), _matrix(table["vector"], width)
-        block = _Block(ids, vectors, np.full(len(ids), _LOWEST), np.full(len(ids), _HIGHEST))
-
-        with broadcasting(spark, block) as shared:
-            cutoffs = _ranked(rows, shared, k, lists, heads_of_lists).where(f"rank = {k}").toArrow()
-        at = ids.searchsorted(cutoffs["query_id"].to_numpy())
-        block.cutoff_scores[at], block.cutoff_ids[at] = cutoffs["score"].to_numpy(), cutoffs["vec_id"].to_numpy()
-        with broadcasting(spark, block) as shared:
-            _ranked(rows, shared, k, lists, over_threshold).write.parquet(f"{folder}/found", mode="append")
-    return spark.read.schema(_RESULT).parquet(f"{folder}/found")
-
-
-def _ranked(
-    rows: DataFrame, shared: Broadcast, k: int, lists: int, reported: Callable[[np.ndarray, np.ndarray], np.ndarray]
-) -> DataFrame:
-    """For each query of a `_Block`, the k best rows within its cutoff that any list reports, by exact score."""
-
-    def scan(batches: Batches) -> Iterator[list]:
-        starts = range(0, len(shared.value.ids), _TILE_QUERIES)
-        tiles = [_Block(*(field[start : start + _TILE_QUERIES] for field in shared.value)) for start in starts]
-        best = [np.empty((3, 0), np.int64) for _ in tiles]
-        for batch in (whole.slice(at, _TILE_ROWS) for whole in batches for at in range(0, len(whole), _TILE_ROWS)):
-            ids, vectors = batch["vec_id"].to_numpy(), _matrix(batch["vector"], shared.value.vectors.shape[1])
-            for number, tile in enumerate(tiles):
-                partial = _partial_scores(tile.vectors, vectors, lists)
-                query, row = np.nonzero(reported(partial, tile.cutoff_scores).any(axis=0))
-                best[number] = _first_k(np.hstack([best[number], _resolve(tile, ids, partial, query, row)]), k)
-        yield from map(list, best)
-
-    local = map_batches(rows.select("vec_id", "vector"), scan, "query_id long, vec_id long, score long")
-    rank = F.expr("row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)").alias("rank")
-    return local.select("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
+    (width,) = queries.selectExpr("greatest(max(size(vector)), 1)").first()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    phases = _Phases(_Blocks.store(rows, width, block_bytes, cores), k, lists)
+
+    heads = materialize(phases.heads(rows.sparkSession, _Blocks.store(queries, width, block_bytes)))
+    cutoffs = _ranked(heads, k).where(f"rank = {k}").selectExpr("query_id", "score AS cutoff", "vec_id AS cutoff_id")
+    bests = lookup(heads.where("is_best"), materialize(cutoffs), ["query_id"])
+    bests = bests.fillna({"cutoff": _LOWEST, "cutoff_id": _HIGHEST})
+    reaching = bests.where("score > cutoff OR score = cutoff AND vec_id <= cutoff_id").drop("vec_id", "score")
+    requests = reaching.drop("is_best").join(queries.selectExpr("vec_id AS query_id", "vector"), "query_id")
+
+    found = _ranked(phases.within_cutoffs(requests), k)
+    return found.selectExpr("* EXCEPT (score)", f"if(score = {_LOWEST}L, raise_error('{_OVERFLOW}'), score) AS score")
+
+
+@dataclass(frozen=True)
+class _Blocks:
+    """Vectors in the shared folder, dealt into `count` blocks."""
+
+    folder: str
+    count: int
+    width: int
+
+    @classmethod
+    def store(cls, vectors: DataFrame, width: int, block_bytes: int, cores: int = 1) -> "_Blocks":
+        spark, size = vectors.sparkSession, vectors.count()
+        count = max(-(-8 * (width + 1) * size // block_bytes), min(cores, size // _MIN_BLOCK_ROWS), 1)
+        folder = as_uri(spark, scratch_folder(spark))
+        dealt = vectors.selectExpr("vec_id", "vector", f"pmod(xxhash64(vec_id), {count}) AS block")
+        dealt.repartition("block").write.partitionBy("block").parquet(folder)
+        return cls(folder, count, width)
+
+    def read(self, block: int) -> tuple[np.ndarray, np.ndarray]:
+        """In a task: a block's ids in ascending order, and their vectors."""
+        if (table := read_parquet(f"{self.folder}/block={block}")) is None:
+            return np.empty(0, np.int64), np.empty((0, self.width), np.int64)
+        table = table.sort_by("vec_id")
+        return table["vec_id"].to_numpy(), _matrix(table["vector"], self.width)
+
+
+@dataclass(frozen=True)
+class _Phases:
+    rows: _Blocks
+    k: int
+    lists: int
+
+    def heads(self, spark: SparkSession, queries: _Blocks) -> DataFrame:
+        """Phase 1: for each query and `block`, the k best of the rows that it names, and which one `is_best` there."""
+
+        def scan(batches: Batches) -> Iterator[list]:
+            read_rows = lru_cache(maxsize=1)(self.rows.read)
+            for pair in (pair for batch in batches for pair in batch["id"].to_pylist()):
+                block, query_block = divmod(pair, queries.count)
+                (ids, vectors), (query_ids, asked) = read_rows(block), queries.read(query_block)
+                for some, partial in self._tiles(asked, vectors):
+                    entries, ranks = self._first_k(self._named(query_ids[some], ids, partial))
+                    yield [*entries, np.full(len(ranks), block), ranks == 0]
+
+        n_pairs = self.rows.count * queries.count
+        pairs = spark.range(0, n_pairs, 1, min(n_pairs, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism))
+        return map_batches(pairs, scan, f"{_ENTRIES}, block long, is_best boolean")
+
+    def within_cutoffs(self, requests: DataFrame) -> DataFrame:
+        """Phases 2 and 3: for each requested query and `block`, its k best rows that rank within the cutoff."""
+
+        def scan(batches: Batches) -> Iterator[list]:
+            read_rows = lru_cache(maxsize=1)(self.rows.read)
+            for batch in batches:
+                for block in batch["block"].unique():
+                    own, (ids, vectors) = batch.filter(pc.equal(batch["block"], block)), read_rows(block.as_py())
+                    for some, partial in self._tiles(_matrix(own["vector"], self.rows.width), vectors):
+                        yield list(self._first_k(self._collected(own[some], ids, partial))[0])
+
+        # Ranges keep a block's requests together, but split those of one that most queries want.
+        in_order = requests.repartitionByRange(self.rows.count, "block", "query_id").sortWithinPartitions("block")
+        return map_batches(in_order, scan, _ENTRIES)
+
+    def _tiles(self, queries: np.ndarray, vectors: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """Partial scores by list, query and row. Doubles are exact while no sum can reach 2^53, and integers beyond."""
+        if not queries.size or not vectors.size:
+            return
+        bound = np.abs(queries, dtype=float).sum(axis=1).max() * np.abs(vectors, dtype=float).max()
+        kinds = (float, np.int64) if bound < 2**53 else (object, object)
+        slices = list(zip(*(np.array_split(matrix.astype(kinds[0]), self.lists, 1) for matrix in (queries, vectors))))
+        step = max(_SCORES_AT_ONCE // len(vectors), 1)
+        for some in (slice(first, first + step) for first in range(0, len(queries), step)):
+            yield some, np.array([left[some] @ right.T for left, right in slices], kinds[1])
+
+    def _named(self, query_ids: np.ndarray, ids: np.ndarray, partial: np.ndarray) -> np.ndarray:
+        # A list names one row more than k, as one may be the query's own.
+        last = max(len(ids) - self.k - 1, 0)
+        is_other = query_ids[:, None] != ids
+        scores = _as_longs(np.where(is_other, partial.sum(axis=0), _LOWEST))
+        named = np.zeros(scores.shape, bool)
+        for rows in (*np.argpartition(partial, last, axis=2)[:, :, last:], scores.argmax(axis=1, keepdims=True)):
+            np.put_along_axis(named, rows, True, axis=1)
+        query, row = np.nonzero(named & is_other)
+        return np.array([query_ids[query], ids[row], scores[query, row]])
+
+    def _collected(self, requests: pa.RecordBatch, ids: np.ndarray, partial: np.ndarray) -> np.ndarray:
+        query_ids, cutoffs, cutoff_ids = (requests[name].to_numpy() for name in ("query_id", "cutoff", "cutoff_id"))
+        over_threshold = (partial >= (cutoffs // self.lists)[:, None]).any(axis=0) | (cutoffs == _LOWEST)[:, None]
+        query, row = np.nonzero(over_threshold & (query_ids[:, None] != ids))
+        scores = _as_longs(partial[:, query, row].sum(axis=0))
+        within = (scores > cutoffs[query]) | (scores == cutoffs[query]) & (ids[row] <= cutoff_ids[query])
+        return np.array([query_ids[query], ids[row], scores])[:, within]
+
+    def _first_k(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each query's k best entries, and their ranks from 0."""
+        query_ids, ids, scores = entries
+        entries = entries[:, np.lexsort([ids, ~scores, query_ids])]
+        ranks = np.arange(len(ids)) - entries[0].searchsorted(entries[0])
+        return entries[:, ranks < self.k], ranks[ranks < self.k]
+
+
+def _ranked(entries: DataFrame, k: int) -> DataFrame:
+    rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
+    return entries.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -124,23 +188,10 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return matrix
 
 
-def _partial_scores(queries: np.ndarray, vectors: np.ndarray, lists: int) -> np.ndarray:
-    """By list, query and row. Doubles are exact while no sum can reach 2^53; beyond that, Python's integers are."""
-    bound = np.abs(queries, dtype=float).sum(axis=1).max() * np.abs(vectors, dtype=float).max()
-    kind = float if bound < 2**53 else object
-    slices = zip(*(np.array_split(matrix.astype(kind), lists, axis=1) for matrix in (queries, vectors)))
-    limit = _HIGHEST // lists
-    return np.array([np.clip(left @ right.T, -limit, limit) for left, right in slices]).astype(np.int64)
-
-
-def _resolve(tile: _Block, ids: np.ndarray, partial: np.ndarray, query: np.ndarray, row: np.ndarray) -> np.ndarray:
-    """Look the collected entries up in all lists: query id, row id and score of those within the cutoff."""
-    scores, cutoffs = partial[:, query, row].sum(axis=0), tile.cutoff_scores[query]
-    within = (scores > cutoffs) | (scores == cutoffs) & (ids[row] <= tile.cutoff_ids[query])
-    return np.array([tile.ids[query], ids[row], scores])[:, within & (tile.ids[query] != ids[row])]
-
-
-def _first_k(entries: np.ndarray, k: int) -> np.ndarray:
-    query_ids, row_ids, scores = entries
-    entries = entries[:, np.lexsort([row_ids, -scores, query_ids])]
-    return entries[:, np.arange(len(scores)) - entries[0].searchsorted(entries[0]) < k]
+def _as_longs(scores: np.ndarray) -> np.ndarray:
+    """A score that is too high is sure to be among the best. One that is too low is marked as the lowest."""
+    if scores.dtype != object:
+        return scores
+    if (scores > _HIGHEST).any():
+        raise OverflowError(_OVERFLOW)
+    return np.maximum(scores, _LOWEST).astype(np.int64)
