@@ -6,7 +6,7 @@ import pytest
 from tests.llm.corpora import DOCS, odd_docs, plan, prose, with_clashes
 from tests.support import frame, values
 from velolake.llm import language_id, queries
-from velolake.llm.byte_cnn import PADDING, ByteCnn
+from velolake.llm.byte_cnn import PADDING, WIDTHS, WINDOW_BYTES, ByteCnn
 from velolake.llm.corpus import bounded_sample
 
 
@@ -49,6 +49,37 @@ def test_the_whole_text_decides(spark, model):
     assert "Exchange" not in plan(found)
 
 
+def test_evidence_anywhere_in_a_text_is_learned(spark):
+    draw, languages = random.Random(1), ["north", "east"] * 10
+    docs = [(n, "1234567 " * 500 + prose(draw, 40, lang), lang) for n, lang in enumerate(languages)]
+    model = language_id.train(frame(spark, DOCS, docs), steps=100)
+    unseen = frame(spark, DOCS, [(n, prose(draw, 20, lang)) for n, lang in enumerate(languages)])
+    assert values(language_id.identify(unseen, model), "doc_id", "lang_pred") == list(enumerate(languages))
+
+
+def test_scores_equal_a_plain_forward_pass(spark, model):
+    network = model.network
+    widths = np.repeat(WIDTHS, len(network.filter_biases) // len(WIDTHS))
+
+    def logits(window):
+        def response(number, first):
+            patch = network.embeddings[list(window[first : first + widths[number]])].ravel()
+            return patch @ network.filters[: len(patch), number]
+
+        pooled = [max(response(number, first) for first in range(WINDOW_BYTES)) for number in range(len(widths))]
+        return np.maximum(pooled + network.filter_biases, 0) @ network.weights + network.biases
+
+    def verdict(text):
+        data = text.lower().encode()
+        windows = [data[first : first + WINDOW_BYTES] for first in range(0, len(data), WINDOW_BYTES)]
+        odds = np.exp(sum(len(window) * logits(window) for window in windows).astype(float) / len(data))
+        return model.languages[odds.argmax()], pytest.approx(odds.max() / odds.sum(), abs=1e-4)
+
+    texts = ["X", "o a", f"{'kari tomu ' * 14}{'даро ми ' * 9}"]
+    found = values(language_id.identify(frame(spark, DOCS, list(enumerate(texts))), model))
+    assert [row[1:] for row in found] == list(map(verdict, texts))
+
+
 def test_odd_rows_each_get_an_answer(spark, model):
     found = language_id.identify(odd_docs(spark), model)
     assert values(found.where("doc_id IS DISTINCT FROM -7"), "doc_id", "lang_pred", "score > 0.5") == [

@@ -14,9 +14,10 @@ WIDTHS = (1, 2, 3, 4)
 SPAN = max(WIDTHS)
 # This byte never occurs in UTF-8. It fills short windows, and its embedding is zero.
 PADDING = 0xFF
+# The windows of one training step.
+BATCH = 64
 
 _EMBEDDING_SIZE = 8
-_BATCH = 64
 _LEARNING_RATE = 0.02
 
 
@@ -46,8 +47,8 @@ class ByteCnn:
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
         """One row per window and one column per class. Small batches keep the responses in the processor's cache."""
         strongest = np.empty((len(windows), len(self.filter_biases)), self.filters.dtype)
-        for first in range(0, len(windows), _BATCH // 2):
-            some = slice(first, first + _BATCH // 2)
+        for first in range(0, len(windows), BATCH // 2):
+            some = slice(first, first + BATCH // 2)
             self._convolve(windows[some])[1].max(axis=0, out=strongest[some])
         return self._classify(strongest)[1]
 
@@ -88,8 +89,8 @@ def fit(windows: np.ndarray, classes: np.ndarray, filters_per_width: int, steps:
     network = ByteCnn.untrained(classes.max() + 1, filters_per_width, random)
     moments = {name: np.zeros((2, *values.shape)) for name, values in vars(network).items()}
     for step in range(1, steps + 1):
-        chosen = random.integers(len(windows), size=_BATCH)
-        kept = np.arange(WINDOW_BYTES) < np.exp2(random.uniform(3, 11, size=(_BATCH, 1)))
+        chosen = random.integers(len(windows), size=BATCH)
+        kept = np.arange(WINDOW_BYTES) < np.exp2(random.uniform(3, 11, size=(BATCH, 1)))
         gradients = network.gradients(np.where(kept, windows[chosen], PADDING), classes[chosen])
         rate = _LEARNING_RATE * (1 - step / (steps + 1)) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
         for name, gradient in vars(gradients).items():

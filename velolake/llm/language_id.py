@@ -7,15 +7,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from velolake.llm import byte_cnn
-from velolake.llm.batches import Batches, as_bytes, map_batches, offsets_of, text_chunks
+from velolake.llm.batches import Batches, as_bytes, as_strings, map_batches, offsets_of, text_chunks
 from velolake.llm.byte_cnn import PADDING, WINDOW_BYTES, ByteCnn
 from velolake.llm.corpus import TEXT, bounded_sample, for_all_cores
+from velolake.operators.frames import summarize
+from velolake.sources.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
 
-_WINDOWS_PER_EXAMPLE = 4
+_IN_LETTERS = np.array([0x80 <= byte < PADDING or chr(byte).isascii() and chr(byte).isalpha() for byte in range(256)])
 
 
 @dataclass(frozen=True)
@@ -27,24 +30,24 @@ class LanguageModel:
 
 
 def train(docs: DataFrame, max_examples: int = 20_000, filters_per_width: int = 16, steps: int = 1200) -> LanguageModel:
-    """Fit on at most `max_examples` rows with a `lang`, in equal shares per language as far as each has them.
+    """Fit on at most `max_examples` rows with an id and a `lang`, in equal shares per language as far as each has them.
 
-    Each example gives a few windows from across its text. Without any example the model knows no language.
+    Their whole texts are cut into windows. The batches of the training `steps` are drawn from all windows that
+    have a letter, again in equal shares. Without any such window the model knows no language.
     """
-    labelled = docs.select("doc_id", "text", "lang").where("lang IS NOT NULL")
-    spacing = f"length(text) / {_WINDOWS_PER_EXAMPLE}"
-    starts = f"transform(sequence(0, {_WINDOWS_PER_EXAMPLE - 1}), n -> 1 + int({spacing} * n))"
-    excerpts = f"transform({starts}, start -> make_valid_utf8(substring(text, start, {WINDOW_BYTES}))) AS excerpts"
-    chosen = bounded_sample(labelled, max_examples, "doc_id, text", strata="lang", keep=["string(lang)", excerpts])
-    table = chosen.toArrow()
-    texts, languages = pc.list_flatten(table["excerpts"]), table["lang"].take(pc.list_parent_indices(table["excerpts"]))
-    texts, languages = (column.filter(_has_letter(texts)).combine_chunks() for column in (texts, languages))
-    if not len(texts):
+    labelled = docs.selectExpr("doc_id", "string(lang)", f"{TEXT} AS text").where("lang IS NOT NULL")
+    with scratch_scope():
+        chosen = bounded_sample(labelled.select("doc_id", "lang"), max_examples, "doc_id", strata="lang")
+        examples = labelled.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi")
+        examples = summarize(examples, ["doc_id", "lang"], "max(text) AS text", "xxhash64(doc_id) AS example")
+        cut = materialize(map_batches(examples, _all_windows, "lang string, example long, place long, bytes binary"))
+        drawn = bounded_sample(cut, steps * byte_cnn.BATCH, "example, place", "lang", ["lang", "bytes"]).toArrow()
+    if not len(drawn):
         return LanguageModel((), None)
 
-    names, classes = np.unique(languages.to_numpy(zero_copy_only=False), return_inverse=True)
-    windows, first_windows = _windows(texts)
-    return LanguageModel(tuple(names), byte_cnn.fit(windows[first_windows[:-1]], classes, filters_per_width, steps))
+    names, classes = np.unique(drawn["lang"].to_numpy(), return_inverse=True)
+    windows = as_bytes(drawn["bytes"].combine_chunks())[0].reshape(-1, WINDOW_BYTES)
+    return LanguageModel(tuple(names), byte_cnn.fit(windows, classes, filters_per_width, steps))
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -81,6 +84,16 @@ def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return padded.reshape(-1, WINDOW_BYTES), offsets_of(-(-sizes // WINDOW_BYTES))
 
 
+def _all_windows(batches: Batches) -> Iterator[list]:
+    for chunk in text_chunks(batches):
+        chunk = chunk.filter(_has_letter(chunk["text"]))
+        windows, offsets = _windows(chunk["text"])
+        legible = np.flatnonzero(_IN_LETTERS[windows].any(axis=1))
+        rows = offsets.searchsorted(legible, side="right") - 1
+        contents = as_strings(windows[legible].ravel(), WINDOW_BYTES * np.arange(len(legible) + 1))
+        yield [chunk["lang"].take(rows), chunk["example"].take(rows), legible - offsets[rows], contents]
+
+
 def _probabilities(network: ByteCnn, texts: pa.Array) -> np.ndarray:
     windows, offsets = _windows(texts)
     lengths = (windows != PADDING).sum(axis=1, keepdims=True)
