@@ -29,7 +29,7 @@ def sequence_lengths(pieces):
 @settings(deadline=None)
 @given(st.lists(st.integers(1, 11), max_size=60))
 def test_each_item_goes_where_the_sum_of_squares_is_least(sizes):
-    packer, levels = SumOfSquares(12, min_cut=12, max_open=100), Counter()
+    packer, levels = SumOfSquares(12, min_cut=12), Counter()
     for size in sizes:
         fitting = [level for level in (0, *levels) if level + size <= 12]
         after = {level: levels - Counter([level]) + Counter([level + size]) - Counter([12]) for level in fitting}
@@ -40,12 +40,11 @@ def test_each_item_goes_where_the_sum_of_squares_is_least(sizes):
 
 
 @settings(deadline=None)
-@given(st.lists(st.integers(1, 40), max_size=50), st.integers(1, 16), st.integers(1, 20))
-def test_every_id_lands_once_and_no_window_overflows(sizes, min_cut, max_open):
-    packer, windows = SumOfSquares(16, min_cut, max_open), []
+@given(st.lists(st.integers(1, 40), max_size=50), st.integers(1, 16))
+def test_every_id_lands_once_and_no_window_overflows(sizes, min_cut):
+    packer, windows = SumOfSquares(16, min_cut), []
     for doc_id, size in enumerate(sizes):
         windows += packer.add(document(doc_id, size))
-        assert packer.counts.sum() <= max_open
     windows += packer.close()
     pieces = [piece for window in windows for piece in window]
     assert all(0 < sum(len(piece.ids) for piece in window) <= 16 for window in windows)
@@ -56,6 +55,14 @@ def test_every_id_lands_once_and_no_window_overflows(sizes, min_cut, max_open):
         assert len(pieces) == sum(-(-size // 16) for size in sizes)
 
 
+def test_the_rule_holds_however_many_windows_stay_open():
+    packer, sizes = SumOfSquares(1024, min_cut=16), np.random.default_rng(0).integers(520, 901, 20_000)
+    assert not [window for doc_id, size in enumerate(sizes) for window in packer.add(document(doc_id, size))]
+    assert packer.counts.tolist() == np.bincount(sizes, minlength=1024).tolist()
+    filled = [sum(len(piece.ids) for piece in window) for window in packer.close()]
+    assert sum(filled) == sizes.sum() and np.mean(filled) > 0.99 * 1024
+
+
 def test_odd_rows_are_all_packed_and_assembled(spark):
     packed = packing.pack(odd_docs(spark), VOCABULARY, end_id=9, capacity=256)
     pieces = records(packed)

@@ -8,6 +8,7 @@ Every task packs its own documents as they stream by. No token is shuffled, and
 tasks, a lost task is redone without touching the others.
 """
 
+from collections import deque
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -40,10 +41,10 @@ type Window = list[Piece]
 
 
 class SumOfSquares:
-    """An online packer that never has more than `max_open` partly filled windows."""
+    """An online packer. `counts` has the number of partly filled windows at each level, however many there are."""
 
-    def __init__(self, capacity: int, min_cut: int, max_open: int) -> None:
-        self._capacity, self._min_cut, self._max_open = capacity, min_cut, max_open
+    def __init__(self, capacity: int, min_cut: int) -> None:
+        self._capacity, self._min_cut = capacity, min_cut
         self.counts = np.zeros(capacity, np.int64)
         self._windows: list[list[Window]] = [[] for _ in range(capacity)]
 
@@ -64,8 +65,6 @@ class SumOfSquares:
             return
         self._windows[level].append(window)
         self.counts[level] += 1
-        if self.counts.sum() > self._max_open:
-            yield from self.close()
 
     def best_level(self, size: int) -> int:
         """The level, 0 being a new window, at which an item adds least to the sum of squares; in a tie, the fullest."""
@@ -76,12 +75,13 @@ class SumOfSquares:
 
     def close(self) -> Iterator[Window]:
         """Finish all windows. The emptiest are cut up to fill those gaps of the others that take `min_cut` ids."""
-        waiting = [(level, self._take(level)) for level in np.repeat(np.arange(self._capacity), self.counts).tolist()]
+        levels = np.repeat(np.arange(self._capacity), self.counts).tolist()
+        waiting = deque((level, self._take(level)) for level in levels)
         spare: Window = []
         while waiting:
             level, window = waiting.pop()
             while self._capacity - level >= self._min_cut and (spare or waiting):
-                spare = spare or waiting.pop(0)[1]
+                spare = spare or waiting.popleft()[1]
                 head, rest = spare.pop().cut(self._capacity - level)
                 window.append(head)
                 level += len(head.ids)
@@ -96,23 +96,25 @@ class SumOfSquares:
         return self._windows[level].pop()
 
 
-def pack(
-    docs: DataFrame, vocabulary_file: str, end_id: int, capacity: int = 1024, min_cut: int = 16, max_open: int = 4096
-) -> DataFrame:
+def pack(docs: DataFrame, vocabulary_file: str, end_id: int, capacity: int = 1024, min_cut: int = 16) -> DataFrame:
     """One row per piece of a document: `ids` (little-endian uint32) lie at `offset` in sequence `sequence_id`.
 
     A document is its ids and then `end_id`, `doc_tokens` in all; a piece holds `length` of them from `start`
-    on, and each is in exactly one piece. A `min_cut` of `capacity` keeps every shorter document whole.
+    on, and each is in exactly one piece.
+
+    Every document is placed by the rule. A task holds the ids of its partly filled windows, at worst those of its
+    whole input split. When it ends, the emptiest are cut up to fill gaps of at least `min_cut` ids in the others;
+    a `min_cut` of `capacity` leaves them as the rule made them.
 
     A null or empty text is `end_id` alone. Every row is packed, also with a null or repeated id. A very long
     text spans many sequences. No documents give no rows. Sequence ids are unique but have holes.
     """
-    if min(capacity, min_cut, max_open) < 1:
-        raise ValueError("capacity, min_cut and max_open must be positive")
+    if min(capacity, min_cut) < 1:
+        raise ValueError("capacity and min_cut must be positive")
     vocabulary = share_vocabulary(docs.sparkSession, vocabulary_file)
 
     def finished_windows(batches: Batches) -> Iterator[list[Window]]:
-        packer = SumOfSquares(capacity, min_cut, max_open)
+        packer = SumOfSquares(capacity, min_cut)
         for chunk, ids, offsets in encoder_for(vocabulary.value).encode(batches, end_id):
             documents = zip(chunk["doc_id"].to_pylist(), np.split(ids, offsets[1:-1]))
             yield [window for doc_id, own in documents for window in packer.add(Piece(doc_id, len(own), 0, own))]
