@@ -18,11 +18,14 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from velolake.llm.ranks import with_ranks
 from velolake.operators.frames import summarize
 from velolake.operators.joins import lookup
 from velolake.sources.scratch import materialize
 
 _RESTARTS = "('message', 'edit', 'regenerate', 'delete')"
+_EVENT_ORDER = ("unplaced", "seq", "continues", "kind", "role", "text")
+_TURN_ORDER = ("seq IS NULL", "seq", "role", "text")
 
 
 @dataclass(frozen=True)
@@ -91,57 +94,65 @@ class Template:
         return "|".join(rf"{re.escape(mark[0])}(?={backslash}\\*{re.escape(mark[1:])})" for mark in self.controls)
 
 
-def format_conversations(events: DataFrame, template: Template = Template(), part_events: int = 2048) -> DataFrame:
+def format_conversations(events: DataFrame, template: Template = Template(), part_turns: int = 2048) -> DataFrame:
     """Fold and render a log: `conv_id`, `part`, `is_whole`, `n_turns`, `formatted` and `loss_spans`.
 
-    A conversation of up to `part_events` events is shuffled once, and is one row. A longer one is spread over
-    many tasks, and comes in parts of so many `seq` numbers, whose texts add up to the whole in the order of `part`.
+    Every `part_turns` final messages of a conversation make a part, numbered from 0, and the parts' texts add up
+    to the whole. That depends neither on the spacing of `seq` nor on the number of events behind the messages.
     Each loss span has the `start`, from 0, and `length` in code points of one text of the learned role.
 
-    Events with a null `conv_id` form one conversation. One whose messages are all deleted gives no row, as does an
-    empty log. `fold` says what becomes of other nulls, ties and repeats; texts may have any length.
+    Events apply in the order of `seq`, nulls last; ties apply restarts before deltas, and then go by their content.
+    An event delivered twice counts once, but events without `message_id` are all kept. A null kind is `message`,
+    and an unknown one changes no text. A message has the `seq` of its first event and its first role that is not
+    null; tied messages go by role and text. Null texts and roles are empty, and texts may have any length. Events
+    with a null `conv_id` form one conversation. One whose messages are all deleted gives no row, as does an empty log.
     """
-    events = events.selectExpr(
-        "conv_id", "bigint(seq)", "message_id", "kind", "role", "text", "xxhash64(conv_id) AS conv_hash"
+    events = events.withColumn("kind", F.coalesce("kind", F.lit("message"))).selectExpr(
+        "conv_id",
+        "message_id",
+        "seq IS NULL AS unplaced",
+        "bigint(seq)",
+        f"kind NOT IN {_RESTARTS} AS continues",
+        "kind",
+        "role",
+        f"if(kind IN {_RESTARTS} OR kind = 'delta', coalesce(text, ''), '') AS text",
+        "xxhash64(conv_id) AS conv_hash",
     )
-    long = materialize(events.groupBy("conv_hash").count().where(f"count > {part_events}").drop("count"))
+    # A short log is a single part, and is shuffled once. A long one is spread over many tasks, to the same effect.
+    long = materialize(events.groupBy("conv_hash").count().where(f"count > {part_turns}").drop("count"))
     any_long = not long.isEmpty()
     usual = lookup(events, long, ["conv_hash"], "left_anti") if any_long else events
-    whole = fold(usual.repartition("conv_id")).selectExpr("*", "0L AS part", "true AS opens")
-    formatted = _render(whole, template, is_whole=True)
+    whole = _messages(usual.repartition("conv_id").selectExpr("*", "0L AS rank"))
+    formatted = _render(whole.selectExpr("*", "0L AS part", "true AS is_whole"), template)
     if not any_long:
         return formatted
+    return formatted.union(_render(_in_parts(lookup(events, long, ["conv_hash"], "left_semi"), part_turns), template))
 
-    part = f"coalesce(seq div {part_events}, {2**63 - 1}) AS part"
-    compacted = _fold_within(lookup(events, long, ["conv_hash"], "left_semi").selectExpr("*", part), "part")
-    messages = materialize(fold(compacted).selectExpr("*", part))
-    keyed = messages.selectExpr("*", "struct(conv_id) AS conversation")
-    firsts = summarize(keyed, ["conversation"], "min(part) AS first_part")
-    in_parts = lookup(keyed, firsts, ["conversation"]).selectExpr(*messages.columns, "part = first_part AS opens")
-    return formatted.union(_render(in_parts, template, is_whole=False))
 
+def _in_parts(events: DataFrame, part_turns: int) -> DataFrame:
+    """The messages of long logs. Stretches of events are folded first, so that no task gets all deltas of a message."""
+    distinct = events.where("message_id IS NOT NULL").distinct().union(events.where("message_id IS NULL"))
+    ranked = with_ranks(materialize(distinct), "conv_id", _EVENT_ORDER)
+    messages = materialize(_messages(_fold_within(ranked, f"rank div {part_turns}")))
+    turns = with_ranks(messages, "conv_id", _TURN_ORDER).selectExpr("*", "struct(conv_id) AS conversation")
+    sizes = summarize(messages, ["struct(conv_id) AS conversation"], f"count(*) <= {part_turns} AS is_whole")
+    return lookup(turns, sizes, ["conversation"]).selectExpr("*", f"rank div {part_turns} AS part")
 
-def fold(events: DataFrame) -> DataFrame:
-    """The final `role` and `text` of every message, with the `seq` of its first event.
 
-    Events apply in the order of `seq`, nulls last; ties apply restarts before deltas, and then go by their content.
-    An event delivered twice counts once, but events without `message_id` are all kept. A null kind is `message`,
-    and an unknown one changes no text. A message has its first role that is not null. Null texts and roles are empty.
-    """
+def _messages(events: DataFrame) -> DataFrame:
     final = _fold_within(events).where("kind <> 'delete'")
     return final.selectExpr("conv_id", "seq", "coalesce(role, '') AS role", "text")
 
 
 def _fold_within(events: DataFrame, *keys: str) -> DataFrame:
-    """Replace a message's events, within each value of `keys`, by one event with the same effect."""
-    kind = "coalesce(kind, 'message')"
-    event = (
-        f"struct(seq IS NULL AS unplaced, seq, {kind} NOT IN {_RESTARTS} AS continues, {kind} AS kind, role,"
-        f" if({kind} IN {_RESTARTS} OR kind = 'delta', coalesce(text, ''), '') AS text)"
-    )
-    # Messages without id are only grouped with others of their `seq`, and are taken apart again.
-    groups = ["conv_id", "message_id", *keys, "if(message_id IS NULL, seq, NULL) AS own_seq"]
-    logs = summarize(events, groups, f"sort_array(collect_list({event})) AS log").selectExpr(
+    """Replace a message's events, within each value of `keys`, by one event with the same effect.
+
+    Events go by `rank` first. It must agree with their order, and keeps that of the replacements where `seq` ties.
+    """
+    # Messages without id are only grouped with others of their rank and `seq`, and are taken apart again.
+    groups = ["conv_id", "message_id", *keys, *(f"if(message_id IS NULL, {name}, NULL)" for name in ("rank", "seq"))]
+    logs = summarize(events, groups, f"sort_array(collect_list(struct(rank, {', '.join(_EVENT_ORDER)}))) AS log")
+    logs = logs.selectExpr(
         "conv_id",
         "message_id",
         "explode(if(message_id IS NULL, transform(log, event -> array(event)),"
@@ -151,29 +162,29 @@ def _fold_within(events: DataFrame, *keys: str) -> DataFrame:
     return logs.selectExpr("*", f"slice(log, {last_restart} + 1, size(log)) AS live").selectExpr(
         "conv_id",
         "message_id",
-        "log[0].seq AS seq",
+        *(f"log[0].{name} AS {name}" for name in ("rank", "unplaced", "seq")),
+        "live[0].continues AS continues",
         "if(live[0].continues, 'delta', live[0].kind) AS kind",
         "get(array_compact(log.role), 0) AS role",
         "array_join(live.text, '') AS text",
     )
 
 
-def _render(messages: DataFrame, template: Template, is_whole: bool) -> DataFrame:
+def _render(messages: DataFrame, template: Template) -> DataFrame:
     before, behind = template.marks(F.col("role"))
     turns = messages.withColumns({"before": before, "body": template.escape(F.col("text")), "behind": behind})
     turn = F.concat("before", "body", "behind")
-    begin = F.when(F.col("opens"), template.begin).otherwise("")
-    order = Window.partitionBy("conv_id", "part").orderBy(F.asc_nulls_last("seq"), "role", "text")
+    begin = F.when(F.col("part") == 0, template.begin).otherwise("")
+    order = Window.partitionBy("conv_id", "part").orderBy(*map(F.expr, _TURN_ORDER))
     end = F.length(begin) + F.sum(F.length(turn)).over(order.rowsBetween(Window.unboundedPreceding, 0))
     start = end - F.length(turn)
     span = F.struct((F.col("start") + F.length("before")).alias("start"), F.length("body").cast("long").alias("length"))
-    parts = turns.withColumn("start", start).groupBy("conv_id", "part", "opens")
+    parts = turns.withColumn("start", start).groupBy("conv_id", "part", "is_whole")
     return parts.agg(
-        F.lit(is_whole).alias("is_whole"),
         F.count("*").alias("n_turns"),
         F.concat(begin, in_order(turn, F.col("start"))).alias("formatted"),
         F.sort_array(F.collect_list(F.when(F.col("role") == template.learned_role, span))).alias("loss_spans"),
-    ).drop("opens")
+    )
 
 
 def in_order(text: Column, place: Column) -> Column:
