@@ -1,4 +1,7 @@
+import hashlib
 import random
+import re
+from collections import defaultdict
 
 import pytest
 
@@ -73,5 +76,24 @@ def test_empty_tables_hit_nothing(spark):
     assert decontamination.contamination(one.limit(0), benchmark).isEmpty()
 
 
+def test_the_report_equals_brute_force(spark, data_dir, duck):
+    def words(text):
+        return tuple(re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower()))
+
+    windows, expected = defaultdict(set), []
+    for item_id, item in ((item_id, words(text)) for item_id, text in duck.sql("FROM benchmark").fetchall()):
+        for first in range(max(len(item) - 9, bool(item))):
+            windows[item[first : first + 10]].add(str(item_id))
+    sizes = set(map(len, windows))
+    for doc_id, own in ((row[0], words(row[1])) for row in duck.sql("FROM documents ORDER BY doc_id").fetchall()):
+        spans = [(first, first + size) for size in sizes for first in range(len(own) - size + 1)]
+        spans = [span for span in spans if own[slice(*span)] in windows]
+        hit = {position for span in spans for position in range(*span)}
+        items = sorted({item_id for span in spans for item_id in windows[own[slice(*span)]]})
+        digest = hashlib.sha256(",".join(items).encode()).hexdigest()
+        expected.append((doc_id, len(own), len(hit), len(items), digest, bool(hit)))
+    assert values(queries.benchmark_contamination(spark, data_dir)) == expected
+
+
 def test_the_report_agrees_with_its_sql_form(spark, data_dir, duck):
     assert_same_rows(queries.benchmark_contamination(spark, data_dir), duck.sql(sql_forms.BENCHMARK_CONTAMINATION))

@@ -53,5 +53,10 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, planted, tmp_
     assert packed == sorted((doc_id, len(token_ids("byte_bpe_50k.json", text, 0))) for doc_id, text in texts)
 
 
+def test_the_whole_pipeline_packs_just_the_clean_documents(spark, planted):
+    clean = [doc_id for doc_id in range(100, 500) if doc_id % 10 > 1]
+    assert values(corpus_pipeline.run(spark, planted).where("start = 0"), "doc_id") == [None, 4, 5, 6, 6, *clean, 600]
+
+
 def test_empty_tables_give_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write(spark, tmp_path, [], [], [])).isEmpty()

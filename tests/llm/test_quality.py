@@ -1,3 +1,4 @@
+import math
 import random
 
 import pytest
@@ -40,6 +41,38 @@ def test_the_prior_strength_is_recovered_from_the_scatter_of_hosts(spark):
     assert undecided_scores(spark, known, [("probe", None)]) == pytest.approx([(10 + 5) / (10 + 10)], abs=0.03)
 
 
+def test_posteriors_equal_a_plain_computation_row_by_row(spark):
+    draw = random.Random(8)
+    leanings = {(f"h{host}", f"p{path}"): 2 * host - 5 + draw.gauss(0, 2) for host in range(6) for path in range(3)}
+    sites = draw.choices(list(leanings), k=300)
+    rows = [(doc_id, *site, draw.gauss(leanings[site], 3)) for doc_id, site in enumerate(sites)]
+    good = [1 / (1 + 3 / 7 * math.exp(-row[3])) for row in rows]
+    overall = (sum(good) + 1) / (len(good) + 2)
+
+    def share(values, prior, strength):
+        return (sum(values) + strength * prior) / (len(values) + strength)
+
+    def strength(groups):
+        excess = sum((sum(own) - len(own) * mean) ** 2 / (len(own) * mean * (1 - mean)) - 1 for own, mean in groups)
+        return max(sum(len(own) - 1 for own, _ in groups) / excess - 1, 1)
+
+    def goods(host, paths=("p0", "p1", "p2"), without=None):
+        return [good[n] for n, site in enumerate(sites) if site[0] == host and site[1] in paths and n != without]
+
+    def beside(host, path):
+        return goods(host, {"p0", "p1", "p2"} - {path})
+
+    of_hosts = strength([(goods(f"h{host}"), overall) for host in range(6)])
+    of_paths = strength([(goods(host, [path]), share(beside(host, path), overall, of_hosts)) for host, path in leanings])
+    found = quality.add_site_priors(frame(spark, JUDGED, rows), base_rate=0.7)
+    for (doc_id, host, path, evidence), row in zip(rows, values(found, "doc_id", "host_prior", "path_prior", "score")):
+        known = 1 / (1 / of_paths + 1 / (of_hosts + len(beside(host, path))))
+        prior = share(goods(host, [path], doc_id), share(beside(host, path), overall, of_hosts), known)
+        odds = prior / (1 - prior) * math.exp(evidence)
+        expected = (doc_id, share(goods(host, without=doc_id), overall, of_hosts), prior, odds / (1 + odds))
+        assert row == pytest.approx(expected)
+
+
 def test_sites_that_do_not_differ_are_pooled(spark):
     known = site("a", "x", 50, 50) + site("b", "x", 50, 50) + site("c", "x", 6, 4)
     assert undecided_scores(spark, known, [("c", "x")]) == pytest.approx([0.505], abs=0.002)

@@ -7,7 +7,6 @@ need first, so further columns may have any name. A null text counts as empty.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from velolake.operators.frames import summarize
 from velolake.operators.joins import estimated_bytes, lookup
@@ -34,18 +33,6 @@ def for_all_cores(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def with_row_keys(docs: DataFrame) -> DataFrame:
-    """Each whole `row` as a struct beside its `row_key`, so that no column of the caller's can clash with another."""
-    return docs.select(F.expr(ROW_KEY).alias("row_key"), F.struct("*").alias("row"))
-
-
-def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose key is not a `row_key` of `unwanted`."""
-    # Stored, the keys have a known size, and Spark broadcasts them if they are few instead of shuffling the texts.
-    keys = materialize(unwanted.select("row_key").distinct())
-    return with_row_keys(docs).join(keys, "row_key", "left_anti").select("row.*")
-
-
 def known_labels(labels: DataFrame, column: str, docs: DataFrame) -> DataFrame:
     """One `label`, 0 or 1, for each labelled `doc_id` of `docs`. Other values are ignored; of two labels, 1 counts."""
     usable = labels.selectExpr("doc_id", f"int(`{column}`) AS label").where("label IN (0, 1)")

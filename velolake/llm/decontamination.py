@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from velolake.llm import postings
-from velolake.llm.corpus import TEXT, without_rows
+from velolake.llm.corpus import TEXT
+from velolake.llm.dropping import without_rows
 from velolake.operators.frames import stack, summarize
 from velolake.sources.scratch import materialize, materialized, scratch_folder
 

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velolake.llm.batches import Batches, as_bytes, map_batches, text_chunks
-from velolake.llm.corpus import ROW_KEY, TEXT, bounded_sample, for_all_cores, known_labels, without_rows
+from velolake.llm.corpus import ROW_KEY, TEXT, bounded_sample, for_all_cores, known_labels
+from velolake.llm.dropping import without_rows
 from velolake.llm.logistic import fit_logistic
 from velolake.llm.words import count_words
 from velolake.operators.frames import summarize

@@ -13,7 +13,8 @@ from xxhash import xxh64_intdigest
 
 from velolake.llm import anchors
 from velolake.llm.batches import Batches, map_batches, text_chunks
-from velolake.llm.corpus import ROW_KEY, TEXT, for_all_cores, with_row_keys
+from velolake.llm.corpus import ROW_KEY, TEXT, for_all_cores
+from velolake.llm.dropping import without_rows
 from velolake.operators.frames import summarize
 from velolake.operators.graphs import connected_components
 from velolake.operators.joins import lookup
@@ -81,7 +82,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 def deduplicate(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Exactly one row of each group of near duplicates, with all its columns: the one with the least `doc_id`.
 
-    Of rows with the same id and text, any one stays. Each task drops its own repeats before they are shuffled.
+    Of rows with the same id and text, any one stays.
     """
-    others = near_duplicates(docs, shingle_words, max_distance).where("NOT is_first").select("row_key").distinct()
-    return with_row_keys(docs).dropDuplicates(["row_key"]).join(others, "row_key", "left_anti").select("row.*")
+    others = near_duplicates(docs, shingle_words, max_distance).where("NOT is_first")
+    return without_rows(docs, others, repeats_too=True)
