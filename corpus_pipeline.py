@@ -4,7 +4,8 @@
 
 The data folder holds `documents`, `labels` and `benchmark` as Parquet. Each stage takes all that the one before
 it kept, and its result is written to the shared folder before the next starts, so a lost executor never costs
-more than a part of one stage.
+more than a part of one stage. All stages read whole texts of any length, take null for empty, accept null ids, and
+give no rows for no rows. The filters pass further columns on, whatever their names.
 """
 
 import argparse
@@ -19,27 +20,45 @@ from velolake.sources.scratch import materialized
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that language models of the labelled ones score as toxic. Empty texts stay."""
+    """Remove the documents that language models of the labelled ones score as toxic.
+
+    A score equal to the threshold is toxic. Null and empty texts stay, repeated rows share their fate, and without
+    labels of both kinds all stay.
+    """
     return toxicity.drop_toxic(docs, toxicity.train(docs, read_table(spark, sf_dir, "labels")))
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that are more likely junk than good, given text and site. Those without words go."""
+    """Remove the documents that are more likely junk than good, given text and site.
+
+    An even chance stays. Null, empty and other wordless texts go, a null source or language has the prior of the
+    level above, and repeated rows share their fate.
+    """
     return quality.drop_poor(docs, quality.score(docs, read_table(spark, sf_dir, "labels"), **DOCUMENT_SITE))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the least id, of each group of near duplicates, exact copies and repeated rows."""
+    """Keep one row, that with the least id, of each group of near duplicates, exact copies and repeated rows.
+
+    Null and blank texts are one group. A null id is never the least, and of several rows with that id one stays.
+    """
     return simhash.deduplicate(docs, shingle_words=3, max_distance=2)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Remove the documents that hold ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Null and empty texts stay, and such items match nothing. Repeated rows share their fate.
+    """
     return decontamination.decontaminate(docs, read_table(spark, sf_dir, "benchmark"), window_words=10)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row and place its pieces, with their ids, in sequences of 1,024 tokens."""
+    """Tokenize every row and place its pieces, with their ids, in sequences of 1,024 tokens.
+
+    A null or empty text is the end id alone, a long one spans many sequences, and a repeated row is packed each
+    time. Of equally good windows, the fullest is taken.
+    """
     return pack_documents(docs)
 
 
