@@ -76,7 +76,7 @@ def test_a_source_beyond_one_block_is_proved_without_a_join(spark):
 
 def test_odd_rows_and_sources_in_byte_order(spark):
     rows = [(doc_id, source, lang, text and len(text) or None, text) for doc_id, text, lang, source in odd_rows()]
-    rows += [(20, source, "", 0, "-") for source in ("", "Z", "é", "￿", "😀")]
+    rows += [(20, source, "", 0, "-") for source in ("", "Z", "é", chr(0xFFFF), "😀")]
     docs = with_clashes(frame(spark, LAYOUT, rows)).withColumns(dict.fromkeys(("tree", "hash", "rank"), F.lit(0)))
     assert_like_plain(merkle.manifest(docs), rows)
 

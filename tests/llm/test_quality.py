@@ -63,11 +63,12 @@ def test_posteriors_equal_a_plain_computation_row_by_row(spark):
         return goods(host, {"p0", "p1", "p2"} - {path})
 
     of_hosts = strength([(goods(f"h{host}"), overall) for host in range(6)])
-    of_paths = strength([(goods(host, [path]), share(beside(host, path), overall, of_hosts)) for host, path in leanings])
+    usual = {site: share(beside(*site), overall, of_hosts) for site in leanings}
+    of_paths = strength([(goods(host, [path]), usual[host, path]) for host, path in leanings])
     found = quality.add_site_priors(frame(spark, JUDGED, rows), base_rate=0.7)
     for (doc_id, host, path, evidence), row in zip(rows, values(found, "doc_id", "host_prior", "path_prior", "score")):
         known = 1 / (1 / of_paths + 1 / (of_hosts + len(beside(host, path))))
-        prior = share(goods(host, [path], doc_id), share(beside(host, path), overall, of_hosts), known)
+        prior = share(goods(host, [path], doc_id), usual[host, path], known)
         odds = prior / (1 - prior) * math.exp(evidence)
         expected = (doc_id, share(goods(host, without=doc_id), overall, of_hosts), prior, odds / (1 + odds))
         assert row == pytest.approx(expected)

@@ -89,8 +89,8 @@ def test_scores_equal_a_plain_count_of_every_word_and_n_gram(spark):
         return probability
 
     def probability(gram, counts):
-        seen = sum(shared(other) for other in pooled if other[:2] == gram[:2])
-        return textbook_probability(gram, counts, shared(gram), model.strength, seen) if gram in pooled else shared(gram)
+        backoff, seen = shared(gram), sum(shared(other) for other in pooled if other[:2] == gram[:2])
+        return textbook_probability(gram, counts, backoff, model.strength, seen) if gram in pooled else backoff
 
     def figures(words):
         ordinary, toxic = (

@@ -21,7 +21,7 @@ _MULTIPLIER = 0x9E3779B97F4A7C15
 
 
 class Fragments(NamedTuple):
-    """Each fragment's hashed `anchor`, its `start` and `length` in the data, and the bytes that `lead` to the anchor."""
+    """Each fragment's hashed `anchor`, its `start` and `length` in the data, and the bytes that `lead` up to it."""
 
     anchor: np.ndarray
     start: np.ndarray

@@ -97,7 +97,7 @@ class _Rollup:
         inherited = [name for name in above.columns if name not in ("tree", "rank")]
         for blocks in reversed(tiers):
             both = stack(blocks, above.select("tree", "rank", *inherited))
-            met = summarize(both, ["tree", "rank"], *(f"first({name}, true) AS {name}" for name in ["node", *inherited]))
+            met = summarize(both, ["tree", "rank"], *(f"first({name}, true) AS {name}" for name in both.columns[2:]))
             above = self._unnested(met.select("node", *inherited)).select("node.item.*", "node.hash", *inherited)
         return above
 

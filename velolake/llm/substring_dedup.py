@@ -132,7 +132,7 @@ class _Search:
             yield [[blake2b(data[start:end], digest_size=16).digest() for start, end in spans], *some]
 
     def _find_repeats(self, _: int, batches: Batches) -> Iterator[list]:
-        """Sort the suffixes of one collection. Its anchors are set in columns of one phase, and so are equal windows."""
+        """Sort a collection's suffixes. With all anchors indented to one phase, equal windows share theirs."""
         distinct = pa.concat_batches(list(batches))
         strings = pa.concat_batches([distinct, distinct.filter(distinct["copies"].to_numpy() > 1)])
         text, borders = collection_bwt.terminated(*as_bytes(strings["text"]))
