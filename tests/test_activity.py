@@ -29,7 +29,8 @@ def test_whole_hours_and_broken_ends_make_up_the_range(start, end):
 def test_ids_have_no_gaps_and_counts_are_exact_across_blocks(spark):
     ids = bitmaps.numbered(spark.range(70_000).selectExpr("string(id) AS bike_number"), highest_id=5)
     assert values(ids, "min(bike_id)", "max(bike_id)", "count(DISTINCT bike_id)") == [(6, 70_005, 70_000)]
-    sightings = spark.range(100_000).selectExpr("string(id % 70000) AS bike_number", "timestamp_seconds(id) AS fetched_at")
+    seconds = spark.range(100_000)
+    sightings = seconds.selectExpr("string(id % 70000) AS bike_number", "timestamp_seconds(id) AS fetched_at")
     hours = bitmaps.hourly_bitmaps(bitmaps.hourly_visits(sightings), ids)
     counted = bitmaps.activity(bitmaps.weekly(bitmaps.merged(hours, hours)))
     assert_same_rows(counted, fleet.activity(fleet.weekly_presence(sightings)))
@@ -45,7 +46,8 @@ def test_loads_keep_the_panels_exact_so_that_they_need_no_sightings(spark, tmp_p
         landed = poll(snapshot_id, seconds, city(1, kerb(49, *map(bike, numbers)))) | {"domain": domain}
         ingest.load_polls(warehouse, frame(spark, "live_polls", [landed]))
 
-    warehouse, old_day = Warehouse.for_writing(spark, output), data_files(tmp_path / "out/activity_bitmaps/day=20250527")
+    warehouse = Warehouse.for_writing(spark, output)
+    old_day = data_files(tmp_path / "out/activity_bitmaps/day=20250527")
     load(4, 4100, "b1", "b2")
     ids = data_files(tmp_path / "out/bike_ids")
     load(5, 2 * HOUR, "b2")

@@ -36,7 +36,8 @@ def test_afterwards_a_quarter_hour_reads_a_sliver_of_its_month(spark, tmp_path):
     assert report[:4] == ("bike_status", "202506", 300_000, 12) and 1 < report.files_after < 6
     assert_same_rows(warehouse.read("bike_status", quarter), expected)
     assert len(expected) <= rows_read(warehouse.read("bike_status", quarter)) < 9_000
-    times = [time for file in sorted(data_files(tmp_path / "bike_status")) for time in pq.read_table(file)[2].to_numpy()]
+    files = sorted(data_files(tmp_path / "bike_status"))
+    times = [time for file in files for time in pq.read_table(file)["fetched_at"].to_numpy()]
     assert all(earlier <= later for earlier, later in pairwise(times))
 
 

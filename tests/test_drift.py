@@ -8,7 +8,8 @@ POINT = '{"type": "Point", "coordinates": [100, 0.0001]}'
 
 
 def document(fetch_id, seconds, *features, source="flexzone", city_uid=None):
-    return (fetch_id, 1, "north", source, city_uid, "feeds/zones", at(seconds), f'{{"features": [{", ".join(features)}]}}')
+    payload = f'{{"features": [{", ".join(features)}]}}'
+    return (fetch_id, 1, "north", source, city_uid, "feeds/zones", at(seconds), payload)
 
 
 def zone(zone_id, properties=None, geometry=POINT):
@@ -16,8 +17,9 @@ def zone(zone_id, properties=None, geometry=POINT):
 
 
 def test_fields_of_all_levels_with_repeated_keys_escapes_and_stray_shapes(spark, tmp_path):
-    bikes = r'[{"n": "12", "battery_pack": {"pct": -1e3}}, {"n": 1, "n": null, "battery_pack": []}, 7, {}]'
-    full = f'{{"countries": [{{"cities": [null, {{"places": [{{"bike_list": {bikes}}}]}}, {{"places": {{}}}}]}}, {{"x": 1}}]}}'
+    bikes = r'[{"n": "12", "battery_pack": {"pct": -1e3}}, {"n": 1, "\u006e": null, "battery_pack": []}, 7, {}]'
+    cities = f'[null, {{"places": [{{"bike_list": {bikes}}}]}}, {{"places": {{}}}}]'
+    full = f'{{"countries": [{{"cities": {cities}}}, {{"x": 1}}]}}'
     landed = [raw_poll(1, 60, full), raw_poll(1, 60, full), raw_poll(2, 0, '{"countries": [{"cities": [], "": true}]}')]
     unread = [None, full[:-1], full + "]", f"[{full}]", '{"countries": {"cities": []}}', '{"countries": ["{}"]}']
     landed += [raw_poll(3 + n, 0, payload) for n, payload in enumerate(unread)]
@@ -38,7 +40,7 @@ def test_fields_of_all_levels_with_repeated_keys_escapes_and_stray_shapes(spark,
 
 
 def test_zones_change_by_value_and_only_within_their_feed(spark, tmp_path):
-    first, respelt = '{"name": "Café 1.0", "fee": [2, 0]}', r'{ "fee": [2.00, -0e1], "name": "Café 1.0" }'
+    first, respelt = '{"name": "Café 1.0", "fee": [2, 0]}', r'{ "fee": [2.00, -0e1], "name": "Caf\u00e9 1.0" }'
     landed = [
         document(9, 0, zone(1, '{"name": "overridden"}'), zone(1, first), zone(2), zone(3, "{}")),
         document(2, 60, zone(1, respelt, '{"coordinates":[1E2,1e-4],"type":"Point"}'), zone(2, "null"), zone(3)),

@@ -20,7 +20,7 @@ def test_cleanup_keeps_a_backup_and_can_be_repeated(spark, small_data_dir, tmp_p
         Warehouse(spark, output).read("bike_status"), maintenance.detach_sighting_places(spark, small_data_dir)
     )
     (backup,) = tmp_path.glob("_replaced/*/places")
-    assert_same_rows(spark.read.parquet(str(backup)), original.read("places"))
+    assert_same_rows(spark.read.parquet(str(backup)).drop("bucket"), original.read("places"))
 
     again = maintenance.history_cleanup(spark, output, output)
     assert values(again) == [(table, rows, rows, 0, 0) for table, rows in first]

@@ -116,7 +116,8 @@ def test_an_unseen_lower_id_is_paired(spark, tmp_path):
 def test_the_stream_starts_from_stored_sightings_and_keeps_large_uids_exact(spark, tmp_path):
     uid, idle = 2**62 + 1, [sighting(2, 60, 49.0, bike_number=f"idle{n}") for n in range(200)]
     write_tables(tmp_path / "out", bike_status=[sighting(1, 0, 49.0, uid)], snapshots=[(3, at(120), "north")])
-    warehouse, _ = streamed(spark, tmp_path, [sighting(2, 60, 49.1), *idle], [sighting(3, 120, 49.2), sighting(4, 180, 49)])
+    loads = ([sighting(2, 60, 49.1), *idle], [sighting(3, 120, 49.2), sighting(4, 180, 49)])
+    warehouse, _ = streamed(spark, tmp_path, *loads)
     found = values(warehouse.read("bike_movement"), "start_snapshot_id", "end_snapshot_id", "start_place_uid")
     assert found == [(1, 2, uid), (3, 4, None)]
 

@@ -70,7 +70,9 @@ def history_cleanup(spark: SparkSession, data_dir: str, output: str | None = Non
         # The check at the end uses the old places: against the cleaned ones it could not fail.
         places = warehouse.read("places")
         findings = _legacy_counts(warehouse, places)
-        originals = {"places": places, "last_status": state.last_status(warehouse), "findings": findings}
+        is_stored = warehouse.has("bike_last_status")
+        last_status = warehouse.read_with_folders("bike_last_status") if is_stored else state.last_status(warehouse)
+        originals = {"places": places, "last_status": last_status, "findings": findings}
         kept = concurrently(spark, {name: partial(materialize, rows) for name, rows in originals.items()})
         places, last_status, findings = kept.values()
         log.info("The cleanup will touch: %s", [row.asDict() for row in findings.collect()])

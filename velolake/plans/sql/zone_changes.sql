@@ -25,7 +25,8 @@ compared AS (
     SELECT coalesce(newer.fetch_id, older.next_id) AS fetch_id, coalesce(newer.zone_id, older.zone_id) AS zone_id,
         CASE WHEN older.zone_id IS NULL THEN 'added' WHEN newer.zone_id IS NULL THEN 'removed' ELSE 'changed' END
             AS change_kind,
-        newer.geometry <> older.geometry AS geometry_changed, newer.properties <> older.properties AS properties_changed,
+        newer.geometry <> older.geometry AS geometry_changed,
+        newer.properties <> older.properties AS properties_changed,
         if(newer.zone_id IS NULL, older.zone_type, newer.zone_type) AS zone_type,
         if(newer.zone_id IS NULL, older.name, newer.name) AS name, coalesce(newer.vertices, older.vertices) AS vertices
     FROM zones AS newer

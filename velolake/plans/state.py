@@ -27,7 +27,7 @@ def last_status(data: Warehouse) -> DataFrame:
 
 
 def stage_load(warehouse: Warehouse, parsed: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The parsed polls and, unless it is stored, the last status: each computed once for the many steps that read it."""
+    """The parsed polls and, unless it is stored, the last status: each computed once for the many that read it."""
     wanted = {"polls": parsed}
     if warehouse.has("bike_status") and not warehouse.has("bike_last_status"):
         wanted["status"] = last_status(warehouse)
@@ -128,7 +128,7 @@ class Landing:
         return stack(fresh, self._stored_for_late(table, poll_id)) if self._late else fresh
 
     def unseen(self) -> DataFrame:
-        """Each poll once, unless it has been loaded or rejected before. Only payloads that landed twice are shuffled."""
+        """Each poll once, unless it was loaded or rejected before. Only payloads that landed twice are shuffled."""
         polls = self._landed if self._repeated is None else drop_repeats(self._landed, self._repeated)
         seen = [self._stored_for_late("snapshots", "snapshot_id")] if self._late else []
         seen += [self.stored("rejected_polls")] if self._warehouse.has("rejected_polls") else []
