@@ -42,8 +42,13 @@ def map_groups(rows: DataFrame, key: str, function: Callable[[Any, Batches], Ite
 def _typed(results: Iterable[list], layout: pa.Schema) -> Batches:
     for columns in results:
         yield pa.record_batch(columns, schema=layout)
-    # The worker outlives the task, and would hold on to Arrow's buffers while other stages need the memory.
-    pa.default_memory_pool().release_unused()
+    release_memory()
+
+
+def release_memory() -> None:
+    """A worker outlives its task, and would hold on to what Arrow and numpy have freed while other stages need it."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def text_chunks(batches: Batches, max_bytes: int = CHUNK_BYTES) -> Batches:

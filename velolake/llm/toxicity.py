@@ -9,7 +9,7 @@ fitted on documents that the scoring models have not seen, turns these figures i
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import batched
 
 import numpy as np
@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from velolake.llm.batches import Batches, map_batches, text_chunks
+from velolake.llm.batches import Batches, map_batches, release_memory, text_chunks
 from velolake.llm.corpus import TEXT, bounded_sample, for_all_cores, known_labels
 from velolake.llm.kneser_ney import MAX_ORDER, ClassModels, ngrams
 from velolake.llm.logistic import Logistic, fit_logistic
@@ -99,19 +99,24 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 def _figures(docs: DataFrame, model: ToxicityModel) -> Column:
     @F.arrow_udf(", ".join(f"{name} double" for name in _FIGURES))
-    def toxicity(texts: pa.Array) -> pa.Array:
-        classes = _models(model.counts, model.order, (model.strength,))
-        chunks = text_chunks([pa.record_batch({"text": texts})])
-        likelihoods, evidence = map(np.hstack, zip(*(next(_compare(classes, each["text"])) for each in chunks)))
-        return pa.StructArray.from_arrays([model.calibration.probabilities(evidence.T), *likelihoods[::-1]], _FIGURES)
+    def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from _scored(batches, model)
+        release_memory()
 
     prepare_workers(docs.sparkSession)
     return toxicity(F.expr(TEXT))
 
 
-@lru_cache(maxsize=1)
+def _scored(batches: Iterator[pa.Array], model: ToxicityModel) -> Iterator[pa.Array]:
+    classes = _models(model.counts, model.order, (model.strength,))
+    for texts in batches:
+        chunks = text_chunks([pa.record_batch({"text": texts})])
+        likelihoods, evidence = map(np.hstack, zip(*(next(_compare(classes, each["text"])) for each in chunks)))
+        yield pa.StructArray.from_arrays([model.calibration.probabilities(evidence.T), *likelihoods[::-1]], _FIGURES)
+
+
 def _models(counts: str, order: int, strengths: tuple[float, ...], without_fold: int | None = None) -> ClassModels:
-    """The models are many times larger than the counts. So each worker builds its own, and keeps them between tasks."""
+    """The models are many times larger than the counts. So each task builds its own, and frees them when it ends."""
     table, folds = read_parquet(counts), [fold for fold in range(_FOLDS) if fold != without_fold]
     by_class = [sum(table[f"n{2 * fold + label}"].to_numpy() for fold in folds) for label in (0, 1)]
     grams = table["gram"].to_numpy()
@@ -150,11 +155,11 @@ def _calibrated(examples: DataFrame, counts: str, order: int) -> ToxicityModel:
     """Compare each example under models of the other folds, and take the strength that explains the labels best."""
 
     def held_out(batches: Batches) -> Iterator[list]:
+        models_without = lru_cache(maxsize=1)(partial(_models, counts, order, _STRENGTHS))
         for chunk in text_chunks(batches):
             for fold in chunk["fold"].unique().to_pylist():
-                part, others = chunk.filter(pc.equal(chunk["fold"], fold)), _models(counts, order, _STRENGTHS, fold)
+                part, others = chunk.filter(pc.equal(chunk["fold"], fold)), models_without(fold)
                 yield [part["label"], *(figure for _, own in _compare(others, part["text"]) for figure in own)]
-        _models.cache_clear()
 
     layout = ", ".join(f"{name}_{number} double" for number in range(len(_STRENGTHS)) for name in _EVIDENCE)
     compared = map_batches(examples.repartitionById(_FOLDS, "fold"), held_out, f"label int, {layout}")
