@@ -129,9 +129,10 @@ def _upsert(data: Warehouse, output: str | None, table: str, key: str, updates:
 def _upsert_buckets(
     data: Warehouse, output: str | None, table: str, level: str, flatten: Callable, merge: Callable
 ) -> DataFrame:
-    warehouse = Warehouse.for_writing(data.spark, output, data)
-    updates = flatten(landed_polls(data, level), network_bucket(data.spark))
-    upsert = Upsert(warehouse, table, updates, buckets_of(data.read("live_polls")))
+    warehouse, bucket = Warehouse.for_writing(data.spark, output, data), network_bucket(data.spark)
+    landed = data.read("live_polls")
+    updates = flatten(polls.parse_polls(spread(landed), (level,)), bucket)
+    upsert = Upsert(warehouse, table, updates, buckets_of(landed.selectExpr(bucket)))
     warehouse.commit(replace_periods={table: upsert.merged(merge)})
     return flat(warehouse.read(table))
 

@@ -14,7 +14,7 @@ from velolake.plans.state import POLL
 from velolake.session import concurrently, shared
 from velolake.settings import LoadSettings
 from velolake.sources import polls
-from velolake.sources.buckets import Upsert, buckets_of, network_bucket
+from velolake.sources.buckets import Upsert
 from velolake.sources.scratch import materialize, scratch_scope
 from velolake.sources.warehouse import Rows, Warehouse
 
@@ -44,11 +44,11 @@ def load_polls(warehouse: Warehouse, landed: DataFrame, settings: LoadSettings =
         landing = state.Landing(warehouse, landed)
         # The JSON is parsed once. Each table then reads only its own nested columns of the result.
         parsed, first_status = state.stage_load(warehouse, polls.parse_polls(spread(landing.unseen())))
-        if not (homes := buckets_of(polls.accepted(parsed))):
+        tracked = tracking.Tracking(warehouse, landing, parsed, first_status)
+        if not tracked.homes:
             _quarantine(warehouse, polls.rejected_rows(parsed))
             return
-        tracked = tracking.Tracking(warehouse, landing, parsed, homes, first_status)
-        bikes = Upsert(warehouse, "bikes", polls.bike_rows(parsed, network_bucket(warehouse.spark)), homes)
+        bikes = Upsert(warehouse, "bikes", polls.bike_rows(parsed, tracked.bucket), tracked.homes)
         snapshots, last_seen = polls.snapshot_rows(parsed, settings.store_raw_json), state.feed_last_seen(warehouse)
         new_gaps = shared(lambda: materialize(gaps.arrival_gaps(last_seen, snapshots, settings.poll_interval_s)))
         moves = shared(lambda: materialize(tracked.movements(settings)))
@@ -72,7 +72,7 @@ def load_polls(warehouse: Warehouse, landed: DataFrame, settings: LoadSettings =
             replace_periods={
                 "bikes": partial(bikes.merged, merges.merge_bikes),
                 **tracked.buckets(),
-                **activity.with_sightings(warehouse, tracked.sightings, homes),
+                **activity.with_sightings(warehouse, tracked.sightings, tracked.homes),
             },
             receipt=_TYPES_RECEIPT if is_first else None,
         )

@@ -1,7 +1,6 @@
 """From sightings to movements: over the whole history, or load by load from each bike's last status."""
 
 import logging
-from collections.abc import Set
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,17 +25,18 @@ log = logging.getLogger(__name__)
 class Tracking:
     """The one pairing step of all jobs that take polls: their movements, and the state that these were judged by.
 
-    `homes` are the buckets of the polls' networks, and `first_status` is the last status if none is stored yet.
+    `first_status` is the last status if none is stored yet. `homes` are the buckets of the accepted polls' networks.
     """
 
     def __init__(
-        self, warehouse: Warehouse, landing: Landing, parsed: DataFrame, homes: Set[str], first_status: DataFrame | None
+        self, warehouse: Warehouse, landing: Landing, parsed: DataFrame, first_status: DataFrame | None
     ) -> None:
         self._warehouse, self._landing, self._parsed = warehouse, landing, parsed
-        bucket = network_bucket(warehouse.spark)
-        self.sightings = polls.sighting_rows(parsed, bucket)
-        self._status = Upsert(warehouse, "bike_last_status", self.sightings, homes, first_status)
-        self._places = Upsert(warehouse, "places", polls.station_rows(parsed, bucket), homes)
+        self.bucket = network_bucket(warehouse.spark)
+        self.homes = buckets_of(polls.accepted(parsed).selectExpr(self.bucket))
+        self.sightings = polls.sighting_rows(parsed, self.bucket)
+        self._status = Upsert(warehouse, "bike_last_status", self.sightings, self.homes, first_status)
+        self._places = Upsert(warehouse, "places", polls.station_rows(parsed, self.bucket), self.homes)
 
     def movements(self, settings: LoadSettings) -> DataFrame:
         """The movements to append. A place is a station from the poll that lists it on."""
@@ -70,7 +70,7 @@ def track_polls(warehouse: Warehouse, landed: DataFrame, settings: LoadSettings
         landing = Landing(warehouse, landed)
         parsed = polls.accepted(polls.parse_polls(spread(landing.unseen()), ("place", "bike")))
         parsed, first_status = state.stage_load(warehouse, parsed.drop("payload"))
-        tracked = Tracking(warehouse, landing, parsed, buckets_of(parsed), first_status)
+        tracked = Tracking(warehouse, landing, parsed, first_status)
         warehouse.commit(
             append={
                 "bike_movement": partial(tracked.movements, settings),

@@ -23,13 +23,12 @@ _DEFAULT_BUCKETS = 16
 
 
 def network_bucket(spark: SparkSession) -> str:
-    """The select item that gives a row with a `domain` its `bucket`."""
+    """The select item that gives a row with a `domain` its `bucket`. Use one item for all of a load."""
     return f"1 + int(pmod(xxhash64(domain), {int(spark.conf.get(BUCKETS_OPTION, str(_DEFAULT_BUCKETS)))})) AS bucket"
 
 
 def buckets_of(rows: DataFrame) -> set[str]:
-    """The buckets of the rows' networks."""
-    return {str(bucket) for (bucket,) in rows.selectExpr(network_bucket(rows.sparkSession)).distinct().collect()}
+    return {str(bucket) for (bucket,) in rows.select("bucket").distinct().collect()}
 
 
 class Upsert:
