@@ -1,6 +1,9 @@
 import inspect
 from datetime import UTC, datetime
 
+import pytest
+from pyspark.errors import PySparkException
+
 from tests.support import assert_same_rows, duckdb_over, values
 from velolake import sql_forms
 from velolake.functions.times import TimeRange
@@ -41,3 +44,16 @@ def test_a_refresh_replaces_the_previous_one_and_applies_time_and_range(spark, s
         taken = {name: value for name, value in options.items() if name in inspect.signature(jobs[panel]).parameters}
         if taken:
             assert_same_rows(published.read(panel), jobs[panel](spark, small_data_dir, **taken))
+
+
+def test_a_followed_dashboard_outlasts_single_failures_but_not_lasting_ones(spark, tmp_path, monkeypatch):
+    outcomes = [False] * 4 + [True] + [False] * 6
+
+    def publish(*_):
+        if not outcomes.pop(0):
+            raise PySparkException("made-up failure")
+
+    monkeypatch.setattr(dashboards, "_publish_stored", publish)
+    with pytest.raises(PySparkException):
+        dashboards.follow_dashboard(spark, str(tmp_path), every_s=0)
+    assert outcomes == [False]

@@ -1,5 +1,6 @@
 """Whole dashboards in one run: a table for every panel, all of which replace the previous refresh together."""
 
+import logging
 import time
 from collections.abc import Iterable
 from datetime import UTC, datetime
@@ -7,6 +8,8 @@ from functools import partial
 from itertools import count, islice
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from velolake.functions.times import ALL_TIME, HOUR, TimeRange, day_key, hour_of_day, instant, utc_date
@@ -21,6 +24,9 @@ from velolake.sources.logs import collector_lines
 from velolake.sources.scratch import materialize, scratch_scope
 from velolake.sources.warehouse import Rows, Warehouse
 
+log = logging.getLogger(__name__)
+
+_FAILURES_IN_A_ROW = 5
 # Panels are written apart from all other tables, so a refresh can run while a collector loads.
 _FLEET_LANE, _TELEMETRY_LANE = "fleet-panels", "telemetry-panels"
 # An export may be written anew under its old name.
@@ -114,14 +120,21 @@ def follow_dashboard(
 ) -> None:
     """Run `stored_dashboard_refresh` again and again as of now, over all time or the last hours.
 
-    Each refresh discards the one before it, where separate runs would each leave a backup.
+    Each refresh discards the one before it, where separate runs would each leave a backup. One may fail because a
+    load replaced a folder that it was reading. The old panels then stay, and only repeated failures end the job.
     """
     warehouse = Warehouse.for_writing(spark, output, Warehouse(spark, data_dir), _FLEET_LANE)
-    due = time.monotonic()
+    due, failures = time.monotonic(), 0
     for _ in islice(count(), refreshes):
         time.sleep(max(due - time.monotonic(), 0))
         due, now = time.monotonic() + every_s, datetime.now(UTC)
-        _publish_stored(warehouse, now, TimeRange.looking_back(now, last_hours * HOUR) if last_hours else ALL_TIME)
+        try:
+            _publish_stored(warehouse, now, TimeRange.looking_back(now, last_hours * HOUR) if last_hours else ALL_TIME)
+            failures = 0
+        except (PySparkException, Py4JJavaError):
+            if (failures := failures + 1) == _FAILURES_IN_A_ROW:
+                raise
+            log.exception("The refresh as of %s failed", now)
 
 
 def warehouse_dashboard_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
