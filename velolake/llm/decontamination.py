@@ -9,7 +9,7 @@ from velolake.operators.frames import stack, summarize
 from velolake.sources.scratch import materialize, materialized, scratch_folder
 
 
-def find_passages(index: DataFrame, benchmark: DataFrame, window_words: int = 10, slop: int = 0) -> DataFrame:
+def find_passages(index: postings.Index, benchmark: DataFrame, window_words: int = 10, slop: int = 0) -> DataFrame:
     """Every occurrence of a benchmark window: `doc`, `start`, the `positions` hit, and the `item_ids` that have it.
 
     A window is `window_words` consecutive words of an item's `text`; a shorter item is one window, and one without

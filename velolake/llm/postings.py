@@ -1,27 +1,53 @@
 """A positional inverted index over a corpus, and phrase and proximity search in it. Built-in functions only.
 
+    <folder>/postings/    a `term`, `doc` and `position` for every word; each segment is ordered by `term_bucket`
+    <folder>/lexicon/     the `count` of each `term`
+    <folder>/sizes/       the `count` of each `term_bucket`
+    <folder>/_layout      the number of buckets that the segments lie in; written last
+
 The index is partitioned by document, as in large search engines: each task turns its own documents into one
-segment of postings grouped by term. Building it shuffles nothing, and the list of even the commonest term
-is spread over all segments. Any number of phrase sets can then be searched without reading the texts again.
+segment. So the list of even the commonest term is spread over all segments, and lists are intersected within each:
+no posting is shuffled, neither to build the index nor to confirm a match. Any number of phrase sets can be searched
+without reading the texts again, and a search skips the Parquet pages of the terms that it does not ask for.
 """
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velolake.llm.corpus import ROW_KEY, TEXT, for_all_cores
-from velolake.operators.frames import summarize
+from velolake.llm.segments import SEGMENT, Layout, local_joins
+from velolake.operators.frames import stack, summarize
 from velolake.operators.joins import estimated_bytes, lookup
-from velolake.sources.scratch import materialize, materialized
+from velolake.sources.files import Files
+from velolake.sources.scratch import materialize, materialized, scratch_folder
 
 # Everything but ASCII controls, white space and punctuation.
 _WORD = r"[^\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+"
 _ALPHABET = "abcdefghijklmnopqrstuvwxyz"
 
+_POSTINGS = "term string, doc bigint, position int, term_bucket int, segment int"
+# Terms are hashed into 65,536 buckets. The postings that close the rows have one of their own, before these.
+_TERM_BUCKET = "hash(term) & 65535"
+_ROW_ENDS = -1
+
 # Tables made from the phrases do not grow with the corpus. Up to this stored size, they are broadcast.
 MAX_BROADCAST_BYTES = 16 << 20
-# The Bloom filter of wanted places has at most this many 64-bit words, and one key for so many positions.
-_FILTER_WORDS = 1 << 20
-_FILTER_KEY = "doc, position div 64"
+# A scan is told of this many runs of unwanted term buckets, the largest. Other runs are read and then discarded.
+_SKIPPED_RUNS = 32
+# To confirm matches, a task holds one key for each stretch of so many words that has a candidate.
+_STRETCH_WORDS = 64
+
+
+@dataclass(frozen=True)
+class Index:
+    """The stored tables of an index."""
+
+    postings: DataFrame
+    lexicon: DataFrame
+    sizes: DataFrame
+    layout: Layout
 
 
 def terms_of(text: str) -> str:
@@ -29,84 +55,135 @@ def terms_of(text: str) -> str:
     return f"transform({_words(text)}, word -> {_lowered('word')})"
 
 
-def build_index(docs: DataFrame, folder: str) -> DataFrame:
-    """Store a posting (`term`, `doc`, `position`) for every word of every row in a new folder, and return them.
+def build_index(docs: DataFrame, folder: str) -> Index:
+    """Store a posting for every word of every row, and the count of every term, in a new folder.
 
-    `doc` numbers the rows, so rows with equal or null ids stay apart. Each also has one posting of the empty term
-    after its last word, which carries its `doc_id` and `row_key`.
+    `doc` numbers the rows, so rows with equal or null ids stay apart. Each is closed by one more posting after its
+    last word, whose term is its row key; that is all that a null or empty text has. No rows give an empty index.
     """
-    texts = for_all_cores(docs.select("doc_id", "text")).selectExpr(
-        "monotonically_increasing_id() AS doc", "doc_id", f"{ROW_KEY} AS row_key", f"{TEXT} AS text"
-    )
+    spark, rows = docs.sparkSession, for_all_cores(docs.select("doc_id", "text"))
+    layout = Layout.of(rows)
+    texts = rows.selectExpr("monotonically_increasing_id() AS doc", f"{ROW_KEY} AS row_key", f"{TEXT} AS text")
     words = texts.selectExpr("* EXCEPT (text)", f"posexplode(array_append({_words('text')}, '')) AS (position, word)")
-    postings = words.selectExpr(
-        f"{_lowered('word')} AS term",
-        "doc",
-        "position",
-        *(f"if(word = '', {column}, NULL) AS {column}" for column in ("doc_id", "row_key")),
+    postings = words.selectExpr("*", f"if(word = '', row_key, {_lowered('word')}) AS term").selectExpr(
+        "term", "doc", "position", f"if(word = '', {_ROW_ENDS}, {_TERM_BUCKET}) AS term_bucket"
     )
-    # Grouping terms by their hash is a radix sort, where comparing them would not be.
-    postings.sortWithinPartitions(F.hash("term")).write.parquet(folder, compression="zstd")
-    return docs.sparkSession.read.schema(postings.schema).parquet(folder)
+    # Grouping terms by a short hash is a radix sort of few passes, where comparing them would be none.
+    postings = postings.sortWithinPartitions(F.col("term_bucket") - _ROW_ENDS).selectExpr("*", SEGMENT)
+    postings = layout.write(postings, f"{folder}/postings")
+
+    postings.where(f"term_bucket > {_ROW_ENDS}").groupBy("term").count().write.parquet(f"{folder}/lexicon")
+    sizes = summarize(_lexicon(spark, folder), [f"{_TERM_BUCKET} AS term_bucket"], "sum(count) AS count")
+    sizes.write.parquet(f"{folder}/sizes")
+    Files(spark, folder).create(f"{folder}/_layout", str(layout.buckets).encode())
+    return open_index(spark, folder)
+
+
+def open_index(spark: SparkSession, folder: str) -> Index:
+    """The index that `build_index` stored in a folder. One whose building was cut short cannot be opened."""
+    files = Files(spark, folder)
+    if not files.exists(f"{folder}/_layout"):
+        raise FileNotFoundError(f"{folder} holds no complete index")
+    layout = Layout(int(files.read_text(f"{folder}/_layout")))
+    sizes = spark.read.schema("term_bucket int, count bigint").parquet(f"{folder}/sizes")
+    return Index(layout.read(spark, f"{folder}/postings", _POSTINGS), _lexicon(spark, folder), sizes, layout)
 
 
-def indexed_rows(index: DataFrame) -> DataFrame:
+def indexed_rows(index: Index) -> DataFrame:
     """The `doc`, `doc_id`, `row_key` and `n_words` of every indexed row."""
-    return index.where("term = ''").selectExpr("doc", "doc_id", "row_key", "bigint(position) AS n_words")
+    return index.postings.where(f"term_bucket = {_ROW_ENDS}").selectExpr(
+        "doc",
+        "try_cast(substring_index(term, ':', 1) AS bigint) AS doc_id",
+        "term AS row_key",
+        "bigint(position) AS n_words",
+    )
 
 
-@materialized
-def search(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
+def lists_of(index: Index, terms: DataFrame) -> DataFrame:
+    """All postings of each `term`, among those of other terms that the scan cannot skip."""
+    buckets = stack(index.sizes, terms.selectExpr(f"{_TERM_BUCKET} AS term_bucket", "true AS wanted"))
+    buckets = summarize(buckets, ["term_bucket"], "sum(count) AS count", "max(wanted) AS wanted")
+    # The window holds one row for each term bucket, whatever the corpus.
+    unwanted = buckets.selectExpr("*", "count(wanted) OVER (ORDER BY term_bucket) AS run").where("wanted IS NULL")
+    runs = summarize(unwanted, ["run"], "min(term_bucket) AS low", "max(term_bucket) AS high", "sum(count) AS size")
+    largest = runs.orderBy(F.desc("size"), "run").take(_SKIPPED_RUNS)
+    outside = [f"(term_bucket < {run.low} OR term_bucket > {run.high})" for run in largest]
+    return index.postings.where(" AND ".join([f"term_bucket > {_ROW_ENDS}", *outside])).drop("term_bucket")
+
+
+def search(index: Index, phrases: DataFrame, slop: int = 0) -> DataFrame:
     """Every occurrence of the phrases, which have a unique `phrase` id and an array of `terms`.
 
     An occurrence is a `doc` and the `start` that the phrase's rarest term implies, with the `positions` matched.
     Each other term stands within `slop` words of its place in the phrase, and as many positions are matched
     as the phrase has terms. With a slop of zero these are the exact occurrences.
 
-    The lists of a phrase's two rarest terms are intersected first. Only the few places that survive are looked
-    up in the other lists, so the postings of common words are scanned but hardly ever shuffled.
+    The lists of a phrase's two rarest terms are intersected first, and only the places that survive are looked up
+    in the other lists. Both steps stay within each segment. Only for phrases too many to broadcast does the first
+    step shuffle the lists that it reads, salted; its survivors then return to their segments.
     """
-    terms = materialize(_ranked_terms(index, phrases))
-    near = f"explode(sequence(gap - {slop}, gap + {slop}))"
-    # Overlapping phrases mostly have the same two rarest terms, and share their intersection.
-    leads = terms.where("rank <= 2").selectExpr("lead", "rank", "least(size, 2) AS ranks", "term", "gap").distinct()
-    leads = leads.selectExpr("*", f"{near} AS shift").where("rank = 2 OR shift = 0").drop("gap")
-    adjusted = join_small(index.select("term", "doc", "position"), leads, "term").selectExpr(
-        "lead", "doc", "position - shift AS pivot", "rank", "ranks"
-    )
-    seeds = summarize(adjusted, ["lead", "doc", "pivot"], "bit_count(bit_or(rank)) = max(ranks) AS in_both")
-    seeds = materialize(seeds.where("in_both").drop("in_both"))
+    with local_joins(phrases.sparkSession):
+        return _occurrences(index, phrases, slop)
+
+
+def join_small(rows: DataFrame, side: DataFrame, key: str) -> DataFrame:
+    """Join a table made from the phrases: by broadcast if it is stored in `MAX_BROADCAST_BYTES`, or else salted."""
+    side = materialize(side.hint("rebalance"))
+    if estimated_bytes(side) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(side), key)
+    return lookup(rows, side, [key], "inner")
+
 
-    places = terms.selectExpr("*", f"{near} AS shift").where("rank > 1 OR shift = 0")
-    wanted = join_small(seeds, places, "lead").selectExpr(
-        "phrase", "size", "place", "doc", "pivot + gap - place AS start", "pivot + shift AS position", "term"
+@materialized
+def _occurrences(index: Index, phrases: DataFrame, slop: int) -> DataFrame:
+    terms = materialize(_ranked_terms(index, phrases))
+    places = terms.selectExpr("*", f"explode(sequence(gap - {slop}, gap + {slop})) AS shift")
+    places = places.where("rank > 1 OR shift = 0")
+    wanted = index.layout.align(join_small(_seeds(index, places), places, "lead")).selectExpr(
+        "segment", "doc", "pivot + shift AS position", "term", "phrase", "size", "place", "pivot + gap - place AS start"
     )
-    present = _probably_among(join_small(index, terms.select("term").distinct(), "term"), wanted, _FILTER_KEY)
-    found = wanted.join(present.select("doc", "position", "term"), ["doc", "position", "term"])
     occurrences = summarize(
-        found,
-        ["phrase", "size", "doc", "start"],
+        _confirmed(wanted, lists_of(index, terms)),
+        ["segment", "doc", "phrase", "size", "start"],
         "size(collect_set(place)) AS places",
         "sort_array(collect_set(position)) AS positions",
     )
     return occurrences.where("places = size AND size(positions) >= size").select("phrase", "doc", "start", "positions")
 
 
-def join_small(rows: DataFrame, side: DataFrame, key: str) -> DataFrame:
-    """Join a table made from the phrases: by broadcast if it is stored in `MAX_BROADCAST_BYTES`, or else salted."""
-    side = materialize(side.hint("rebalance"))
-    if estimated_bytes(side) <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(side), key)
-    return lookup(rows, side, [key], "inner")
+def _seeds(index: Index, places: DataFrame) -> DataFrame:
+    """Each `pivot`, a position of a phrase's rarest term, that has the second rarest at the right distance.
+
+    Overlapping phrases mostly have the same `lead`, and share this intersection.
+    """
+    leads = places.where("rank <= 2").selectExpr("lead", "rank", "least(size, 2) AS ranks", "term", "shift").distinct()
+    adjusted = join_small(lists_of(index, leads), leads, "term").selectExpr(
+        "segment", "doc", "lead", "position - shift AS pivot", "rank", "ranks"
+    )
+    seeds = summarize(adjusted, ["segment", "doc", "lead", "pivot"], "bit_count(bit_or(rank)) = max(ranks) AS in_both")
+    seeds = index.layout.align(seeds.where("in_both").drop("in_both"))
+    return index.layout.write(seeds, scratch_folder(places.sparkSession))
+
+
+def _confirmed(wanted: DataFrame, lists: DataFrame) -> DataFrame:
+    """The wanted places that have their term, found segment by segment.
+
+    A hash join first keeps the postings near any such place. Its table is bounded by the size of the segment,
+    however many phrases there are. The exact join then sorts only those, and can spill.
+    """
+    stretch = f"position div {_STRETCH_WORDS} AS stretch"
+    stretches = wanted.selectExpr("segment", "doc", stretch).distinct().hint("shuffle_hash")
+    near = lists.selectExpr("*", stretch).join(stretches, ["segment", "doc", "stretch"], "left_semi")
+    return wanted.join(near.drop("stretch").hint("merge"), ["doc", "position", "segment", "term"])
 
 
-def _ranked_terms(index: DataFrame, phrases: DataFrame) -> DataFrame:
+def _ranked_terms(index: Index, phrases: DataFrame) -> DataFrame:
     """Each term at its `place` in its phrase, with its `rank` from the rarest and its `gap` to that one.
 
     `lead` is the same for phrases whose two rarest terms and their gap are.
     """
     terms = phrases.selectExpr("phrase", "size(terms) AS size", "posexplode(terms) AS (place, term)")
-    frequencies = join_small(index.select("term"), terms.select("term").distinct(), "term").groupBy("term").count()
+    frequencies = join_small(index.lexicon, terms.select("term").distinct(), "term")
     ordered = summarize(
         lookup(terms, materialize(frequencies), ["term"]),
         ["phrase", "size"],
@@ -125,12 +202,8 @@ def _ranked_terms(index: DataFrame, phrases: DataFrame) -> DataFrame:
     )
 
 
-def _probably_among(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """All rows whose key occurs in `others`, and a few more, by a broadcast Bloom filter of bounded size."""
-    word = f"pmod(xxhash64({key}), {_FILTER_WORDS})"
-    bits = " | ".join(f"shiftleft(1L, shiftright(hash({key}), {6 * bit}))" for bit in range(3))
-    bloom = summarize(others, [f"{word} AS _word"], f"bit_or({bits}) AS _bits")
-    return rows.join(F.broadcast(bloom), F.expr(f"{word} = _word AND ({bits}) & ~_bits = 0"), "left_semi")
+def _lexicon(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema("term string, count bigint").parquet(f"{folder}/lexicon")
 
 
 def _words(text: str) -> str:
