@@ -23,21 +23,28 @@ from velolake.operators.joins import estimated_bytes, lookup
 from velolake.sources.files import Files
 from velolake.sources.scratch import materialize, materialized, scratch_folder
 
-# Everything but ASCII controls, white space and punctuation.
-_WORD = r"[^\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+"
+# Everything but ASCII controls, white space and punctuation. Java looks single characters up in a table, but
+# tests ranges one after the other.
+_WORD = "[^" + "".join(rf"\\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 _ALPHABET = "abcdefghijklmnopqrstuvwxyz"
 
 _POSTINGS = "term string, doc bigint, position int, term_bucket int, segment int"
 # Terms are hashed into 65,536 buckets. The postings that close the rows have one of their own, before these.
 _TERM_BUCKET = "hash(term) & 65535"
 _ROW_ENDS = -1
+# Pages are skipped by term bucket alone, so other statistics are not worth gathering.
+_WITHOUT_STATISTICS = {
+    "parquet.size.statistics.enabled": "false",
+    **{f"parquet.column.statistics.enabled#{column}": "false" for column in ("term", "doc", "position", "segment")},
+}
 
 # Tables made from the phrases do not grow with the corpus. Up to this stored size, they are broadcast.
 MAX_BROADCAST_BYTES = 16 << 20
-# A scan is told of this many runs of unwanted term buckets, the largest. Other runs are read and then discarded.
-_SKIPPED_RUNS = 32
-# To confirm matches, a task holds one key for each stretch of so many words that has a candidate.
-_STRETCH_WORDS = 64
+# A scan skips the runs of unwanted term buckets that hold this share of all postings. Testing every posting for
+# a shorter run would cost more than reading that run and discarding it.
+_MIN_SKIPPED_SHARE = 0.03
+# To confirm matches, a task holds one key for each stretch of 64 words that has a candidate.
+_STRETCH_BITS = 6
 
 
 @dataclass(frozen=True)
@@ -70,7 +77,7 @@ def build_index(docs: DataFrame, folder: str) -> Index:
     )
     # Grouping terms by a short hash is a radix sort of few passes, where comparing them would be none.
     postings = postings.sortWithinPartitions(F.col("term_bucket") - _ROW_ENDS).selectExpr("*", SEGMENT)
-    postings = layout.write(postings, f"{folder}/postings")
+    postings = layout.write(postings, f"{folder}/postings", _WITHOUT_STATISTICS)
 
     postings.where(f"term_bucket > {_ROW_ENDS}").groupBy("term").count().write.parquet(f"{folder}/lexicon")
     sizes = summarize(_lexicon(spark, folder), [f"{_TERM_BUCKET} AS term_bucket"], "sum(count) AS count")
@@ -104,10 +111,12 @@ def lists_of(index: Index, terms: DataFrame) -> DataFrame:
     buckets = stack(index.sizes, terms.selectExpr(f"{_TERM_BUCKET} AS term_bucket", "true AS wanted"))
     buckets = summarize(buckets, ["term_bucket"], "sum(count) AS count", "max(wanted) AS wanted")
     # The window holds one row for each term bucket, whatever the corpus.
-    unwanted = buckets.selectExpr("*", "count(wanted) OVER (ORDER BY term_bucket) AS run").where("wanted IS NULL")
-    runs = summarize(unwanted, ["run"], "min(term_bucket) AS low", "max(term_bucket) AS high", "sum(count) AS size")
-    largest = runs.orderBy(F.desc("size"), "run").take(_SKIPPED_RUNS)
-    outside = [f"(term_bucket < {run.low} OR term_bucket > {run.high})" for run in largest]
+    unwanted = buckets.selectExpr(
+        "*", "count(wanted) OVER (ORDER BY term_bucket) AS run", "count / sum(count) OVER () AS share"
+    ).where("wanted IS NULL")
+    runs = summarize(unwanted, ["run"], "min(term_bucket) AS low", "max(term_bucket) AS high", "sum(share) AS share")
+    skipped = runs.where(f"share >= {_MIN_SKIPPED_SHARE}").collect()
+    outside = [f"(term_bucket < {run.low} OR term_bucket > {run.high})" for run in skipped]
     return index.postings.where(" AND ".join([f"term_bucket > {_ROW_ENDS}", *outside])).drop("term_bucket")
 
 
@@ -171,9 +180,10 @@ def _confirmed(wanted: DataFrame, lists: DataFrame) -> DataFrame:
     A hash join first keeps the postings near any such place. Its table is bounded by the size of the segment,
     however many phrases there are. The exact join then sorts only those, and can spill.
     """
-    stretch = f"position div {_STRETCH_WORDS} AS stretch"
-    stretches = wanted.selectExpr("segment", "doc", stretch).distinct().hint("shuffle_hash")
-    near = lists.selectExpr("*", stretch).join(stretches, ["segment", "doc", "stretch"], "left_semi")
+    # Spark joins on two ints as on one long, which is its fastest key.
+    stretch = f"hash(doc, shiftright(position, {_STRETCH_BITS})) AS stretch"
+    stretches = wanted.selectExpr("segment", stretch).distinct().hint("shuffle_hash")
+    near = lists.selectExpr("*", stretch).join(stretches, ["segment", "stretch"], "left_semi")
     return wanted.join(near.drop("stretch").hint("merge"), ["doc", "position", "segment", "term"])
 
 
@@ -212,5 +222,5 @@ def _words(text: str) -> str:
 
 def _lowered(word: str) -> str:
     """`lower` is much the faster, but would also change letters outside ASCII."""
-    by_table = f"translate({word}, '{_ALPHABET.upper()}', '{_ALPHABET}')"
+    by_table = f"if({word} RLIKE '[A-Z]', translate({word}, '{_ALPHABET.upper()}', '{_ALPHABET}'), {word})"
     return f"if(octet_length({word}) = length({word}), lower({word}), {by_table})"

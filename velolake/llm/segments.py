@@ -5,7 +5,7 @@ file, and a later task reads the same segments of every table. Spark learns of b
 so a folder is registered as an external table just while it is written or opened.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
@@ -37,12 +37,12 @@ class Layout:
         """Bring rows to the tasks of their segments. Those that are there already are not moved."""
         return rows.repartition(self.buckets, "segment")
 
-    def write(self, rows: DataFrame, folder: str) -> DataFrame:
+    def write(self, rows: DataFrame, folder: str, options: Mapping[str, str] | None = None) -> DataFrame:
         """Store rows in a new folder, in the order that each task has them in, and return them from there."""
-        spark = rows.sparkSession
+        spark, writer = rows.sparkSession, rows.write.options(**options or {})
         # Without concurrent writers, Spark would sort by bucket, although a task has only one.
         with session_options(spark, {"spark.sql.maxConcurrentOutputFileWriters": "2"}), _table_name(spark) as name:
-            rows.write.bucketBy(self.buckets, "segment").saveAsTable(name, "parquet", path=folder, compression="zstd")
+            writer.bucketBy(self.buckets, "segment").saveAsTable(name, "parquet", path=folder, compression="zstd")
             return spark.table(name)
 
     def read(self, spark: SparkSession, folder: str, columns: str) -> DataFrame:
