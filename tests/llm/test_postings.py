@@ -48,7 +48,7 @@ def rows_scanned(rows):
 def test_the_lexicon_counts_every_word(index, texts):
     counts = Counter(word for text in texts for word in text.split())
     assert dict(values(index.lexicon)) == counts
-    assert sum(count for _, count in values(index.sizes)) == counts.total()
+    assert sum(index.sizes.values()) == counts.total()
 
 
 def test_a_lookup_skips_the_pages_of_other_terms(spark, index):

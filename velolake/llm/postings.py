@@ -12,13 +12,14 @@ without reading the texts again, and a search skips the Parquet pages of the ter
 """
 
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velolake.llm.corpus import ROW_KEY, TEXT, for_all_cores
 from velolake.llm.segments import SEGMENT, Layout, local_joins
-from velolake.operators.frames import stack, summarize
+from velolake.operators.frames import summarize
 from velolake.operators.joins import estimated_bytes, lookup
 from velolake.sources.files import Files
 from velolake.sources.scratch import materialize, materialized, scratch_folder
@@ -49,11 +50,11 @@ _STRETCH_BITS = 6
 
 @dataclass(frozen=True)
 class Index:
-    """The stored tables of an index."""
+    """The stored tables of an index, and the `sizes` of its at most 65,536 term buckets, to plan scans by."""
 
     postings: DataFrame
     lexicon: DataFrame
-    sizes: DataFrame
+    sizes: dict[int, int]
     layout: Layout
 
 
@@ -92,7 +93,7 @@ def open_index(spark: SparkSession, folder: str) -> Index:
     if not files.exists(f"{folder}/_layout"):
         raise FileNotFoundError(f"{folder} holds no complete index")
     layout = Layout(int(files.read_text(f"{folder}/_layout")))
-    sizes = spark.read.schema("term_bucket int, count bigint").parquet(f"{folder}/sizes")
+    sizes = dict(spark.read.schema("term_bucket int, count bigint").parquet(f"{folder}/sizes").collect())
     return Index(layout.read(spark, f"{folder}/postings", _POSTINGS), _lexicon(spark, folder), sizes, layout)
 
 
@@ -108,16 +109,14 @@ def indexed_rows(index: Index) -> DataFrame:
 
 def lists_of(index: Index, terms: DataFrame) -> DataFrame:
     """All postings of each `term`, among those of other terms that the scan cannot skip."""
-    buckets = stack(index.sizes, terms.selectExpr(f"{_TERM_BUCKET} AS term_bucket", "true AS wanted"))
-    buckets = summarize(buckets, ["term_bucket"], "sum(count) AS count", "max(wanted) AS wanted")
-    # The window holds one row for each term bucket, whatever the corpus.
-    unwanted = buckets.selectExpr(
-        "*", "count(wanted) OVER (ORDER BY term_bucket) AS run", "count / sum(count) OVER () AS share"
-    ).where("wanted IS NULL")
-    runs = summarize(unwanted, ["run"], "min(term_bucket) AS low", "max(term_bucket) AS high", "sum(share) AS share")
-    skipped = runs.where(f"share >= {_MIN_SKIPPED_SHARE}").collect()
-    outside = [f"(term_bucket < {run.low} OR term_bucket > {run.high})" for run in skipped]
-    return index.postings.where(" AND ".join([f"term_bucket > {_ROW_ENDS}", *outside])).drop("term_bucket")
+    wanted = {bucket for (bucket,) in terms.selectExpr(_TERM_BUCKET).distinct().collect()}
+    worth_skipping = _MIN_SKIPPED_SHARE * sum(index.sizes.values())
+    conditions = [f"term_bucket > {_ROW_ENDS}"]
+    for is_wanted, buckets in groupby(sorted(index.sizes), wanted.__contains__):
+        run = list(buckets)
+        if not is_wanted and sum(map(index.sizes.get, run)) >= worth_skipping:
+            conditions.append(f"(term_bucket < {run[0]} OR term_bucket > {run[-1]})")
+    return index.postings.where(" AND ".join(conditions)).drop("term_bucket")
 
 
 def search(index: Index, phrases: DataFrame, slop: int = 0) -> DataFrame:
