@@ -5,11 +5,12 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import AddedToken, Regex, Tokenizer, normalizers, pre_tokenizers
 
 from tests.llm.corpora import token_ids, tokenizer
 from velolake.llm import tokens
 from velolake.llm.batches import runs_within
+from velolake.llm.word_borders import word_borders
 
 FRAGMENTS = [*"aB1 \n\t.,'!<|é字 ́Σ", "  ", "\n\n", "'s", "word", "<|endoftext|>"]
 TEXTS = st.lists(st.one_of(st.text(), st.lists(st.sampled_from(FRAGMENTS)).map("".join)), min_size=1, max_size=5)
@@ -45,6 +46,53 @@ def test_a_tokenizer_that_minds_cuts_gets_whole_texts():
     assert encoded(tokens.Encoder(touchy.to_str()), [text]) == [[*touchy.encode(text).ids, 7]]
 
 
+def altered(file, added=(), **steps):
+    changed = Tokenizer.from_str(tokenizer(file).to_str())
+    changed.add_tokens(list(added))
+    for name, step in steps.items():
+        setattr(changed, name, step)
+    return changed
+
+
+PHRASES = pre_tokenizers.Split(Regex(r"new york|\w+|[^\w\s]+"), "removed", invert=True)
+RARE_EFFECTS = {
+    "a replaced phrase": ("byte_bpe_50k.json", {"normalizer": normalizers.Replace("New York", "NYC")}),
+    "a phrase kept whole": ("word_bpe_49k.json", {"pre_tokenizer": PHRASES}),
+    "a token that takes the next space": ("byte_bpe_50k.json", {"added": [AddedToken("<mask>", rstrip=True)]}),
+    "a token that spans any spacing": ("word_bpe_49k.json", {"added": [AddedToken("new york", normalized=True)]}),
+    "a token that minds case": ("word_bpe_49k.json", {"added": [AddedToken("York", normalized=False)]}),
+}
+
+
+@pytest.mark.parametrize(("file", "changes"), RARE_EFFECTS.values(), ids=RARE_EFFECTS)
+def test_steps_that_matter_only_for_rare_texts_are_respected(file, changes):
+    changed, texts = altered(file, **changes), ["In New York, <mask> it is", "New\nYork", "York york", ""]
+    expected = [[*changed.encode(text, add_special_tokens=False).ids, 7] for text in texts]
+    assert encoded(tokens.Encoder(changed.to_str()), texts) == expected
+
+
+@cache
+def splitting_at_punctuation():
+    steps = normalizers.Sequence([normalizers.NFKD(), normalizers.Lowercase()])
+    changed = altered("word_bpe_49k.json", normalizer=steps, pre_tokenizer=pre_tokenizers.BertPreTokenizer())
+    assert word_borders(changed.to_str()).is_uncased
+    return changed, tokens.Encoder(changed.to_str())
+
+
+@settings(deadline=None, max_examples=300)
+@given(texts=TEXTS)
+def test_other_known_steps_give_the_ids_of_whole_texts(texts):
+    plain, remembering = splitting_at_punctuation()
+    assert encoded(remembering, texts) == [[*plain.encode(text, add_special_tokens=False).ids, 7] for text in texts]
+
+
+@pytest.mark.parametrize(("file", "is_uncased"), [("byte_bpe_50k.json", False), ("word_bpe_49k.json", True)])
+def test_the_usual_vocabularies_are_cut_into_words_but_not_within_added_tokens(file, is_uncased):
+    borders = word_borders(tokenizer(file).to_str())
+    assert [borders.cuts[tuple(pair)] for pair in (b"a ", b"a,", b"ab", b"t|")] == [True, True, False, False]
+    assert borders.is_uncased == is_uncased
+
+
 def test_runs_respect_the_limit_unless_one_item_exceeds_it():
     assert list(runs_within(np.array([0, 2, 3, 9, 0, 1, 4, 1]), 5)) == [(0, 3), (3, 4), (4, 7), (7, 8)]
     assert list(runs_within(np.array([], int), 5)) == []

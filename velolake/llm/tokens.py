@@ -1,7 +1,6 @@
 """Token ids for batches of texts, from a vocabulary file of the `tokenizers` library."""
 
 import os
-import string
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -14,11 +13,11 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from velolake.llm.batches import Batches, as_bytes, as_strings, offsets_of, ranges, text_chunks
+from velolake.llm.word_borders import word_borders
 
 _MAX_REMEMBERED_BYTES = 64 << 20
 _BYTES_PER_LOOKUP = 16 << 20
 _PIECES_PER_CALL = 256
-_PROBE = f"It's  a test,\n\n of 12 345 cafés... Ünï 字 \n\tend \n{''.join(f'a{mark}b ' for mark in string.punctuation)}"
 
 
 def share_vocabulary(spark: SparkSession, file: str) -> Broadcast:
@@ -30,9 +29,8 @@ def share_vocabulary(spark: SparkSession, file: str) -> Broadcast:
 class Encoder:
     """Gives the ids that the tokenizer gives without special tokens, but runs it only once for each distinct word.
 
-    Texts are cut where a word ends, which is where the usual pre-tokenizers cut them anyway. A tokenizer
-    whose ids for a probe text change by such cuts gets whole texts instead. For one that the probe shows to
-    ignore case and spacing, all spellings of a word are one.
+    Texts are cut only at `word_borders`, where the tokenizer declares that it cuts them anyway; one that declares
+    other steps gets whole texts. For one that ignores case and spacing, all spellings of a word are one.
     """
 
     def __init__(self, vocabulary: str) -> None:
@@ -42,16 +40,8 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.largest_id = max(self._tokenizer.get_vocab().values())
-
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._cuts = np.zeros((256, 256), bool)
-        for before, after in ((string.printable.rstrip(), " \n"), (string.ascii_letters, string.punctuation)):
-            self._cuts[np.ix_(list(before.encode()), [ord(mark) for mark in set(after).difference(*added)])] = True
+        self._borders = word_borders(self._tokenizer.to_str())
         self._forget()
-        pieces, whole = self._cut(pa.array([_PROBE]))[0], self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        if self._tokenize(pieces)[0].tolist() != whole:
-            self._cuts[:] = False
-        self._is_uncased = self._tokenize(_bare(pieces))[0].tolist() == whole and not any(map(str.isalpha, added))
 
     def encode(self, batches: Batches, end_id: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """For runs of rows: the ids of every `text`, each followed by `end_id`, and each text's offset in them."""
@@ -59,7 +49,7 @@ class Encoder:
             chunks = list(text_chunks([batch]))
             pieces, first_pieces = zip(*(self._cut(chunk["text"]) for chunk in chunks))
             pieces = pa.concat_arrays(pieces).dictionary_encode()
-            if self._is_uncased:
+            if self._borders.is_uncased:
                 words = _bare(pieces.dictionary).dictionary_encode()
                 entries = self._entries(words.dictionary)[words.indices.to_numpy()]
             else:
@@ -77,7 +67,7 @@ class Encoder:
         """The pieces of all texts, and the offset of each text in them."""
         data, offsets = as_bytes(texts)
         cut = np.zeros(len(data) + 1, bool)
-        cut[1:-1] = self._cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        cut[1:-1] = self._borders.cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         cut[offsets] = True
         borders = np.flatnonzero(cut)
         return as_strings(data, borders), np.searchsorted(borders, offsets)
