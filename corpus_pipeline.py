@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from velolake.llm import decontamination, quality, simhash, toxicity
 from velolake.llm.corpus import read_table
-from velolake.llm.queries import DOCUMENT_SITE, pack_documents
+from velolake.llm.queries import pack_documents, score_quality
 from velolake.session import build_session
 from velolake.sources.scratch import materialized
 
@@ -31,10 +31,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents that are more likely junk than good, given text and site.
 
-    An even chance stays. Null, empty and other wordless texts go, a null source or language has the prior of the
-    level above, and repeated rows share their fate.
+    The site comes from a document's `url` if it has a usable one, and else from its source and language. An even
+    chance stays. Null, empty and other wordless texts go, a null source or language has the prior of the level
+    above, and repeated rows share their fate.
     """
-    return quality.drop_poor(docs, quality.score(docs, read_table(spark, sf_dir, "labels"), **DOCUMENT_SITE))
+    return quality.drop_poor(docs, score_quality(docs, read_table(spark, sf_dir, "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -85,6 +85,16 @@ def test_urls_give_host_and_first_path_segment(spark):
     assert list(map(tuple, sites.collect())) == [("example.org", "blog"), ("example.org", ""), *[(None, None)] * 2]
 
 
+def test_a_usable_url_goes_before_source_and_language(spark):
+    urls = ["https://www.example.org/blog/1", "no url", None]
+    docs = frame(spark, f"{DOCS}, url string", [(n, "some words", "en", "crawl", url) for n, url in enumerate(urls)])
+    labels = frame(spark, LABELS, [])
+    sites = values(queries.score_quality(docs, labels), "doc_id", "host", "path")
+    assert sites == [(0, "example.org", "blog"), (1, "crawl", "en"), (2, "crawl", "en")]
+    clashing = queries.score_quality(docs.selectExpr("* EXCEPT (url)", "array(1) AS url"), labels)
+    assert values(clashing, "host", "path") == [("crawl", "en")] * 3
+
+
 def test_junk_and_wordless_rows_go_and_other_odd_rows_stay(spark):
     draw = random.Random(6)
     docs = [

@@ -84,6 +84,19 @@ def score(
     return add_site_priors(judged, base_rate=(good.sum() + 1) / (len(good) + 2))
 
 
+def url_site_or(docs: DataFrame, host: str, path: str) -> dict[str, str]:
+    """The `host` and `path` for `score`: those of a row's `url`, or the given expressions where it names no host.
+
+    That is all rows if `docs` has no string column of this name.
+    """
+    if dict(docs.dtypes).get("url") != "string":
+        return {"host": host, "path": path}
+    return {
+        "host": f"coalesce({URL_HOST}, string({host}))",
+        "path": f"if({URL_HOST} IS NULL, string({path}), {URL_PATH})",
+    }
+
+
 def drop_poor(docs: DataFrame, scores: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of `docs`, with all their columns, whose `score` reaches `threshold`."""
     return without_rows(docs, scores.where(F.col("score") < threshold))

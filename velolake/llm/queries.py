@@ -21,7 +21,7 @@ from velolake.llm import (
 from velolake.llm.corpus import read_table
 from velolake.sources.scratch import materialize, materialized, scratch_folder
 
-# Documents have no URL. Their source is the host, and their language the section of it.
+# For a document without a URL, its source is the host, and its language the section of it.
 DOCUMENT_SITE = {"host": "source", "path": "lang"}
 
 _FOLD = "crc32(string(doc_id))"
@@ -46,11 +46,16 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.selectExpr("doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id")
 
 
+def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """`quality.score` with the site that a document's `url` names, or else with its source and language."""
+    return quality.score(docs, labels, **quality.url_site_or(docs, **DOCUMENT_SITE))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's posterior probability of being good. A third of the labels is held out to measure it by."""
     held_out = f"{_FOLD} % 3 <=> 1"
     labels = read_table(spark, data_dir, "labels").where(f"NOT {held_out}")
-    return quality.score(read_table(spark, data_dir, "documents"), labels, **DOCUMENT_SITE).selectExpr(
+    return score_quality(read_table(spark, data_dir, "documents"), labels).selectExpr(
         "doc_id",
         f"{held_out} AS held_out",
         "score",
