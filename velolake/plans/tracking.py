@@ -39,11 +39,15 @@ class Tracking:
         self._places = Upsert(warehouse, "places", polls.station_rows(parsed, self.bucket), self.homes)
 
     def movements(self, settings: LoadSettings) -> DataFrame:
-        """The movements to append. A place is a station from the poll that lists it on."""
+        """The movements to append. A place is a station from the poll that lists it on.
+
+        Of the stored places, only those that the polls list or that their bikes last stood at are looked up.
+        """
         status, sightings = self._status.stored(), self.unpaired(self.sightings)
         pairs = movements.arrival_displacements(status, sightings, settings.min_distance_m)
         new = movements.not_yet_stored(pairs, self._landing.stored("bike_movement", "end_snapshot_id"))
-        stations = movements.known_stations(self._warehouse.read("places"), polls.station_listings(self._parsed))
+        last_stops = status.join(self.sightings.select("bike_number").distinct(), "bike_number", "left_semi")
+        stations = movements.known_stations(self._places.stored_with(last_stops), polls.station_listings(self._parsed))
         return movements.for_storage(movements.classify(new, stations), is_backfilled=False)
 
     def buckets(self) -> dict[str, Rows]:

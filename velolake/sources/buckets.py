@@ -13,6 +13,7 @@ from collections.abc import Callable, Set
 
 from pyspark.sql import DataFrame, SparkSession
 
+from velolake.operators.frames import stack
 from velolake.operators.joins import few_values, narrowed
 from velolake.session import shared
 from velolake.sources.catalog import TABLES
@@ -51,22 +52,38 @@ class Upsert:
         touched = self._touched()
         return self._warehouse.read_with_folders(self._table, lambda bucket: touched is None or bucket in touched)
 
+    def stored_with(self, keys: DataFrame) -> DataFrame:
+        """At least the `stored` rows and those of some further keys, whose buckets are not rewritten for that.
+
+        If the updates concern most buckets anyway, reading the rest costs less than looking for the keys.
+        """
+        present = self._warehouse.own_periods(self._table)
+        if present is None:
+            return self.stored()
+        if len(present.keys() - self._homes) < len(self._homes):
+            return self._warehouse.read_with_folders(self._table)
+        further = self._outside(self._touched(), keys)
+        return self.stored() if further is None else stack(self.stored(), further)
+
     def merged(self, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> Periods:
         """What replaces those buckets. `merge` gets their rows and the updates, and keeps each winner's `bucket`."""
         # One file to a bucket, unless a large network needs several tasks.
         return Periods(merge(self.stored(), self.updates).hint("rebalance", "bucket"), self._touched() or ())
 
     def _find_buckets(self) -> set[str] | None:
-        present = self._warehouse.own_periods(self._table)
-        if present is None:
+        if self._warehouse.own_periods(self._table) is None:
+            return None
+        strays = self._outside(self._homes, self.updates)
+        return set(self._homes) if strays is None else buckets_of(strays) | self._homes
+
+    def _outside(self, buckets: Set[str], keys: DataFrame) -> DataFrame | None:
+        """The rows of those keys that lie in other buckets than these, or None if no other needs to be read."""
+        if self._warehouse.own_periods(self._table).keys() <= buckets:
             return None
-        if present.keys() <= self._homes:
-            return set(self._homes)
         key = TABLES[self._table].looked_up_by
-        at_home = self._warehouse.read_periods(self._table, self._homes.__contains__)
-        strays = self.updates.select(key).distinct().join(at_home, key, "left_anti")
+        inside = self._warehouse.read_periods(self._table, buckets.__contains__)
+        strays = keys.select(key).dropna().distinct().join(inside, key, "left_anti")
         if (few := few_values(strays)) == []:
-            return set(self._homes)
-        elsewhere = self._warehouse.read_with_folders(self._table, lambda bucket: bucket not in self._homes)
-        found = narrowed(elsewhere, key, few) if few else elsewhere.join(strays, key, "left_semi")
-        return {*self._homes, *(str(bucket) for (bucket,) in found.select("bucket").distinct().collect())}
+            return None
+        elsewhere = self._warehouse.read_with_folders(self._table, lambda bucket: bucket not in buckets)
+        return narrowed(elsewhere, key, few) if few else elsewhere.join(strays, key, "left_semi")
