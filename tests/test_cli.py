@@ -5,13 +5,16 @@ import pytest
 from tests.feed_builders import bike, city, poll, station
 from tests.support import at, frame, values, write_tables
 from velolake.cli import main
+from velolake.plans.compaction import compact
 
 
 def test_from_an_inbox_to_a_saved_report(spark, tmp_path):
     landed = [poll(n, 60 * n, city(1, station(n, 49 + n / 100, bike("b1"), name=f"Stop {n}"))) for n in (1, 2, 3)]
     inbox, lake, saved = (str(tmp_path / name) for name in ("inbox", "lake", "saved"))
     frame(spark, "live_polls", landed).write.json(inbox)
-    assert main(["follow_ingest", lake, "--inbox", inbox, "--inbox-format", "json", "--no-store-raw-json"]) == 0
+    options = ["--inbox-format", "json", "--no-store-raw-json", "--compact-every", "1"]
+    assert main(["follow_ingest", lake, "--inbox", inbox, *options]) == 0
+    assert compact(spark, lake) == []
     assert main(["od_matrix", lake, "--start", at(121).isoformat(), "--save", saved, "--format", "json"]) == 0
     assert values(spark.read.json(saved), "start_location", "end_location", "trips") == [("Stop 2", "Stop 3", 1)]
 

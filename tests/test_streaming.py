@@ -10,6 +10,7 @@ from tests.feed_builders import bike, city, kerb, poll, sighting
 from tests.support import assert_same_rows, at, data_files, duckdb_over, records, values, write_tables
 from velolake import sql_forms
 from velolake.jobs import all_jobs
+from velolake.plans import compaction
 from velolake.sources.files import OwnFolder
 from velolake.sources.warehouse import Warehouse
 from velolake.streaming import collector, log_shipping, rollups
@@ -63,6 +64,31 @@ def crash(request, monkeypatch):
     return run
 
 
+def start_compacting(rows, output, compact_every):
+    def load(warehouse, batch, receipt):
+        warehouse.commit(append={"snapshots": batch}, receipt=receipt)
+
+    return start_loading(rows, output, "snapshots", load, None, compact_every=compact_every)
+
+
+def test_a_job_compacts_its_own_files_between_batches_and_across_restarts(spark, tmp_path):
+    job, n_files = Job(spark, tmp_path, partial(start_compacting, compact_every=2), "snapshots"), []
+    for snapshot_id in range(3):
+        job.run((snapshot_id, at(600 - snapshot_id)))
+        n_files.append(len(data_files(f"{job.output}/snapshots")))
+    assert n_files == [1, 1, 2]
+    assert job.result("snapshots", "snapshot_id") == [0, 1, 2]
+
+
+def test_a_faulty_compaction_stops_no_job(spark, tmp_path, monkeypatch, caplog):
+    write = compaction.write_folders
+    monkeypatch.setattr(compaction, "write_folders", lambda table, rows, *rest: write(table, rows.limit(1), *rest))
+    job = Job(spark, tmp_path, partial(start_compacting, compact_every=1), "snapshots")
+    job.run((1, at(0)), (2, at(60)))
+    assert job.result("snapshots", "snapshot_id") == [1, 2]
+    assert "Compaction replaced nothing" in caplog.text
+
+
 def test_movements_survive_a_crash(spark, tmp_path, places_dir, crash):
     job = Job(spark, tmp_path, partial(collector.start_movements, data_dir=places_dir), "bike_status")
     crash(job, sighting(1, 0, 49.0), sighting(2, 60, 49.01), sighting(3, 120, 49.02))

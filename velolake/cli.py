@@ -49,6 +49,7 @@ _OPTIONS = {
     "time_zone": {"help": "the zone whose clock hours to use instead of UTC"},
     "text": {"default": "", "help": "the text to search for; every line unless named"},
     "every_s": {"type": float, "help": "keep running, with this many seconds between batches"},
+    "compact_every": {"type": int, "metavar": "BATCHES", "help": "merge the small files after this many batches"},
     "last_hours": {"type": int, "help": "show only this many hours before each refresh"},
     "refreshes": {"type": int, "help": "stop after this many"},
     "retention_hours": {"type": int, "help": "how long rows are kept; 14 days unless named"},

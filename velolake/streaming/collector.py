@@ -29,12 +29,18 @@ _MOVEMENT_JOB = "bike_movements"
 
 
 def start_ingest(
-    polls: DataFrame, output: str, settings: LoadSettings = LoadSettings(), every_s: float | None = None
+    polls: DataFrame,
+    output: str,
+    settings: LoadSettings = LoadSettings(),
+    every_s: float | None = None,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Load polls as they land and keep every table current. A bad poll is quarantined and stops nothing."""
-    return start_loading(
-        polls, output, "ingest", lambda warehouse, batch, _: load_polls(warehouse, batch, settings), every_s
-    )
+
+    def load(warehouse: Warehouse, batch: DataFrame, _: str) -> None:
+        load_polls(warehouse, batch, settings)
+
+    return start_loading(polls, output, "ingest", load, every_s, compact_every=compact_every)
 
 
 def start_all_feeds(
@@ -45,6 +51,7 @@ def start_all_feeds(
     zones: bool = True,
     vehicle_types: bool = True,
     every_s: float | None = None,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Load polls, and zone and vehicle-type documents, as they land. An unusable document is listed and skipped.
 
@@ -59,7 +66,8 @@ def start_all_feeds(
             if not landed.isEmpty():
                 load_documents(warehouse, landed)
 
-    return start_loading(stack(polls.selectExpr("*", "true AS is_poll"), documents), output, "all_feeds", load, every_s)
+    both = stack(polls.selectExpr("*", "true AS is_poll"), documents)
+    return start_loading(both, output, "all_feeds", load, every_s, compact_every=compact_every)
 
 
 def start_movements(

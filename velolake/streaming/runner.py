@@ -1,5 +1,6 @@
 """Reading an inbox of files as a stream, starting a job on it, and replaying stored tables through it."""
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from itertools import pairwise, zip_longest
@@ -7,12 +8,15 @@ from itertools import pairwise, zip_longest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from velolake.plans.compaction import CompactionError, compact
 from velolake.session import concurrently, session_options
 from velolake.sources.catalog import TABLES
 from velolake.sources.files import Files, OwnFolder
 from velolake.sources.scratch import new_folder, scratch_scope
 from velolake.sources.warehouse import WRITE_OPTIONS, Warehouse
 
+log = logging.getLogger(__name__)
+
 _MIN_ROWS_PER_FILE = 50_000
 _REPLAYED = "replay-through-"
 
@@ -53,11 +57,17 @@ def start_loading(
     load: Callable[[Warehouse, DataFrame, str], None],
     every_s: float | None,
     mode: str = "append",
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Start a job with its checkpoint inside its output, and hand each batch to `load` together with a receipt.
 
     Spark repeats a batch after a failure. So `load` either commits the receipt with its tables, or is idempotent.
+
+    While the job runs, no other may write its tables. So it can `compact` them itself, after every `compact_every`
+    batches, counted across restarts. The next batch waits for that. A rewrite that fails its check is only logged.
     """
+    if compact_every is not None and compact_every < 1:
+        raise ValueError("compact_every must be positive")
     warehouse = Warehouse.for_writing(rows.sparkSession, output)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
@@ -69,6 +79,11 @@ def start_loading(
             return
         with scratch_scope():
             load(warehouse, batch, receipt)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            try:
+                compact(warehouse.spark, warehouse.root)
+            except CompactionError:
+                log.exception("Compaction replaced nothing; loading goes on")
 
     trigger = {"processingTime": f"{every_s} seconds"} if every_s else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).foreachBatch(load_batch).trigger(**trigger)
