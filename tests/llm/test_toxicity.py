@@ -12,6 +12,7 @@ from tests.llm.corpora import DOCS, LABELS, odd_docs, plan, prose, with_clashes,
 from tests.support import frame, records, values
 from velolake.llm import queries, toxicity
 from velolake.llm.kneser_ney import ClassModels, ngrams
+from velolake.llm.logistic import fit_logistic, fit_logistic_on_rows
 from velolake.llm.words import count_words
 
 CLASS_WORDS = ([b"banana", b"bandana", b"nab", b"banana", b"a"], [b"ban", b"dab", b"dab"])
@@ -144,3 +145,37 @@ def test_held_out_labels_are_predicted(spark, data_dir, duck):
     rates = "SELECT toxic, avg(predicted) FROM toxicity_scores JOIN labels USING (doc_id) WHERE held_out GROUP BY 1"
     flagged = dict(duck.sql(rates).fetchall())
     assert flagged[1] > 0.85 and flagged[0] < 0.02
+
+
+def test_every_labelled_document_is_counted(spark):
+    docs = spark.range(100_000, 115_000).selectExpr("id AS doc_id", "string(id) AS text", "int(id % 10 = 0) AS toxic")
+    counts = spark.read.parquet(f"{toxicity.train(docs, docs).counts.folder}/grams")
+    assert values(counts.where("gram & 255 = 0"), "sum(ordinary)", "sum(toxic)") == [(13_500, 1_500)]
+
+
+def test_shards_and_blocks_change_no_score(spark, monkeypatch):
+    draw = random.Random(5)
+    texts = [with_insults(draw, prose(draw, 40)) if n % 3 == 0 else prose(draw, 40) for n in range(60)]
+    docs = frame(spark, DOCS, list(enumerate(texts)))
+    labels = docs.selectExpr("doc_id", "int(doc_id % 3 = 0) AS toxic")
+    batches = [pa.array(part) for part in (texts[:9], [""], ["žluť 42 grobnaxing", prose(draw, 30, "east")])]
+
+    def figures(model):
+        return [list(row.values()) for scores in toxicity._scored(batches, model) for row in scores.to_pylist()]
+
+    expected = figures(toxicity.train(docs, labels))
+    monkeypatch.setattr(toxicity, "SHARD_GRAMS", 50)
+    monkeypatch.setattr(toxicity, "BLOCK_BYTES", 1)
+    sharded = toxicity.train(docs, labels)
+    assert sharded.counts.shards > 3
+    np.testing.assert_allclose(figures(sharded), expected, rtol=1e-6)
+
+
+def test_the_calibration_over_partitions_equals_that_in_memory(spark):
+    draw = np.random.default_rng(6)
+    labels = (draw.random(500) < 0.2).astype(int)
+    features = np.column_stack([draw.normal(2 * labels), draw.normal(size=500) * 100, np.ones(500)])
+    rows = frame(spark, "label int, a double, b double, c double", list(zip(labels.tolist(), *features.T)))
+    (found, loss), expected = fit_logistic_on_rows(rows.repartition(3), "abc", 0.1), fit_logistic(features, labels, 0.1)
+    np.testing.assert_allclose(found.probabilities(features), expected.probabilities(features), rtol=1e-5)
+    assert loss == pytest.approx(expected.loss(features, labels))

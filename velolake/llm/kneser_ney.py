@@ -5,6 +5,8 @@ start of a word and marks its end. Smoothing is interpolated Kneser-Ney (Chen an
 class's own level also has the strength parameter of Teh's hierarchical Pitman-Yor model (2006).
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from numpy.typing import ArrayLike
@@ -25,28 +27,45 @@ def ngrams(words: pa.BinaryArray, order: int) -> tuple[np.ndarray, np.ndarray]:
     return grams, np.repeat(np.arange(len(words)), np.diff(offsets) + 1)
 
 
+def log_likelihoods(words: pa.BinaryArray, order: int, probabilities: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """For each class and word, the natural logarithm of the word's probability, given those of n-grams."""
+    grams, word = ngrams(words, order)
+    distinct = pa.array(grams).dictionary_encode()
+    logs = np.log(probabilities(distinct.dictionary.to_numpy()))
+    return np.array([np.bincount(word, row[distinct.indices.to_numpy()], len(words)) for row in logs])
+
+
 class ClassModels:
     """One model per column of `counts`, which says how often each of the distinct `grams` occurs in each class.
 
     A class keeps only counts of the highest order. What it has rarely or never seen falls back on the
     counts of all classes together, and those on their continuation counts. What no class has seen is left to
     those shared levels alone. Otherwise the smallest class, being the least sure, would claim every foreign text.
-    Several values of `strength` give the models of all classes for each value in turn.
+    Several values of `strength` give the models of all classes for each value in turn. If the sorted n-grams that will
+    be asked for are named as `only`, the classes' own levels are built for just their contexts.
     """
 
     def __init__(
-        self, grams: np.ndarray, counts: np.ndarray, order: int, discount: float = 0.75, strength: ArrayLike = 50.0
+        self,
+        grams: np.ndarray,
+        counts: np.ndarray,
+        order: int,
+        discount: float = 0.75,
+        strength: ArrayLike = 50.0,
+        only: np.ndarray | None = None,
     ) -> None:
         if not 1 <= order <= MAX_ORDER:
             raise ValueError(f"order must be between 1 and {MAX_ORDER}")
-        self.order = order
-        by_gram = np.argsort(grams)
+        by_gram = np.argsort(grams, kind="stable")
         grams, counts = grams[by_gram], counts[by_gram]
         self._shared = [_Level(grams, counts.sum(axis=1), discount)]
         for length in range(order - 1, 0, -1):
             suffixes, continuations = np.unique(_last(self._shared[0].grams, length), return_counts=True)
             self._shared.insert(0, _Level(suffixes, continuations, discount))
-        context = np.unique(grams >> 8, return_inverse=True)[1]
+        if only is not None:
+            needed = _look_up(only >> 8, np.ones(len(only), bool), grams >> 8, missing=False)
+            grams, counts = grams[needed], counts[needed]
+        _, context = _runs(grams >> 8)
         seen_share = np.bincount(context, self._shared_probabilities(grams) * counts.any(axis=1))[context]
         strengths = np.atleast_1d(strength)
         self._own = [_Level(grams, column, discount, each, seen_share) for each in strengths for column in counts.T]
@@ -56,13 +75,6 @@ class ClassModels:
         shared, seen = self._shared_probabilities(grams), self._shared[-1].kept(grams) > 0
         return np.array([np.where(seen, level.interpolate(grams, shared), shared) for level in self._own])
 
-    def log_likelihoods(self, words: pa.BinaryArray) -> np.ndarray:
-        """For each class and word, the natural logarithm of the word's probability."""
-        grams, word = ngrams(words, self.order)
-        distinct = pa.array(grams).dictionary_encode()
-        logs = np.log(self.probabilities(distinct.dictionary.to_numpy()))
-        return np.array([np.bincount(word, row[distinct.indices.to_numpy()], len(words)) for row in logs])
-
     def _shared_probabilities(self, grams: np.ndarray) -> np.ndarray:
         shared = np.full(len(grams), 1 / 256)
         for length, level in enumerate(self._shared, 1):
@@ -77,8 +89,8 @@ class _Level:
         self, grams: np.ndarray, counts: np.ndarray, discount: float, strength: float = 0.0, share: ArrayLike = 1.0
     ) -> None:
         self.grams, kept, counts = (each[counts > 0] for each in (grams, share * (counts - discount), counts))
-        self._contexts, context, kinds = np.unique(self.grams >> 8, return_inverse=True, return_counts=True)
-        totals = np.bincount(context, counts) + strength
+        self._contexts, context = _runs(self.grams >> 8)
+        kinds, totals = np.bincount(context), np.bincount(context, counts) + strength
         self._kept = kept / totals[context]
         self._passed_on = (strength + discount * kinds) / totals
 
@@ -89,6 +101,12 @@ class _Level:
         return self.kept(grams) + _look_up(self._contexts, self._passed_on, grams >> 8, missing=1.0) * backoff
 
 
+def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of a sorted array, and the index of each value among them."""
+    is_first = np.diff(ordered, prepend=-1) != 0
+    return ordered[is_first], np.cumsum(is_first) - 1
+
+
 def _last(grams: np.ndarray, length: int) -> np.ndarray:
     return grams & (1 << 8 * length) - 1
 

@@ -1,9 +1,12 @@
-"""Logistic regression on a small sample, to be applied to any number of rows."""
+"""Logistic regression, fitted on a small sample or on all rows of a DataFrame."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import DataFrame
+
+from velolake.llm.batches import Batches, map_batches
 
 _MAX_STEPS = 100
 
@@ -60,5 +63,52 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float) -> Logi
     return Logistic(tuple(slopes.tolist()), float(weights[-1] - slopes @ centre))
 
 
+def fit_logistic_on_rows(rows: DataFrame, features: Sequence[str], ridge: float) -> tuple[Logistic, float]:
+    """`fit_logistic` for any number of rows with a `label`, and the model's `loss` on them.
+
+    Each step reads the rows once, so store them first. Only the sums for loss, gradient and curvature leave the tasks.
+    """
+    moments = (f"array({', '.join(f'{moment}({name})' for name in features)})" for moment in ("avg", "stddev_pop"))
+    *sizes, centre, spread = rows.selectExpr("count_if(label = 0)", "count_if(label = 1)", *moments).first()
+    if not all(sizes):
+        return Logistic((0.0,) * len(features), 0.0), float(np.count_nonzero(sizes) * np.log(2))
+    half, width = sum(sizes) / 2, len(features) + 1
+    centre, spread = np.array(centre), np.where(np.array(spread) > 1e-9, spread, 1.0)
+    penalty = np.append(np.full(len(features), ridge), 1e-6)
+
+    def measure(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        """The penalised loss at these weights, and Newton's step from them."""
+
+        def partial_sums(batches: Batches) -> Iterator[list]:
+            for batch in batches:
+                labels, *columns = (column.to_numpy() for column in batch.columns)
+                design = np.column_stack([(np.column_stack(columns) - centre) / spread, np.ones(len(labels))])
+                importance, predicted = (half / np.array(sizes))[labels], _sigmoid(design @ weights)
+                loss = importance @ np.logaddexp(0, (1 - 2 * labels) * (design @ weights))
+                curvature = (design.T * importance * predicted * (1 - predicted)) @ design
+                terms = np.hstack([loss, design.T @ (importance * (labels - predicted)), curvature.ravel()])
+                yield [np.arange(len(terms)), terms]
+
+        parts = map_batches(rows.select("label", *features), partial_sums, "term long, value double")
+        sums = np.array([value for _, value in sorted(parts.groupBy("term").sum("value").collect())])
+        gradient, curvature = sums[1 : 1 + width] - penalty * weights, sums[1 + width :].reshape(width, width)
+        return sums[0] + penalty @ weights**2 / 2, np.linalg.solve(curvature + np.diag(penalty), gradient)
+
+    weights = np.zeros(width)
+    loss, step = measure(weights)
+    for _ in range(_MAX_STEPS):
+        if np.abs(step).max() < 1e-7:
+            break
+        next_loss, next_step = measure(weights + step)
+        # Sums differ in their last digits with the order of their parts.
+        if next_loss > loss * (1 + 1e-12):
+            step = step / 2
+        else:
+            weights, loss, step = weights + step, next_loss, next_step
+    slopes = weights[:-1] / spread
+    model = Logistic(tuple(slopes.tolist()), float(weights[-1] - slopes @ centre))
+    return model, float(loss - penalty @ weights**2 / 2) / half
+
+
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))

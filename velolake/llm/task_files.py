@@ -63,12 +63,12 @@ def open_file(uri: str) -> pa.NativeFile:
     return system.open_input_file(path)
 
 
-def read_parquet(uri: str) -> pa.Table | None:
+def read_parquet(uri: str, columns: list[str] | None = None) -> pa.Table | None:
     """In a task, a folder of bounded size that Spark has written; None if it has written no such folder."""
     system, path = _resolve(uri)
     if system.get_file_info(path).type == FileType.NotFound:
         return None
-    return pq.read_table(path, filesystem=system, partitioning=None, use_threads=False)
+    return pq.read_table(path, columns=columns, filesystem=system, partitioning=None, use_threads=False)
 
 
 def commit_manifest(rows: DataFrame, folder: str) -> None:

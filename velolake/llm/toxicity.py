@@ -5,32 +5,43 @@ judged by the difference of its two log-likelihoods per word: over all its words
 clearly favour the toxic model, as abuse is usually a few words among many ordinary ones. The latter is also
 taken over its distinct words, which tells abuse from one odd word that is repeated. A logistic calibration,
 fitted on documents that the scoring models have not seen, turns these figures into a score.
+
+The n-gram counts grow with the labelled texts, so they are stored in shards. A task gathers the words of a block
+of texts, and then looks up their n-grams in one shard after the other.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from velolake.llm.batches import Batches, map_batches, release_memory, text_chunks
-from velolake.llm.corpus import TEXT, bounded_sample, for_all_cores, known_labels
-from velolake.llm.kneser_ney import MAX_ORDER, ClassModels, ngrams
-from velolake.llm.logistic import Logistic, fit_logistic
+from velolake.llm.batches import Batches, map_batches, offsets_of, release_memory, text_chunks
+from velolake.llm.corpus import ROW_KEY, TEXT, for_all_cores, known_labels
+from velolake.llm.dropping import without_rows
+from velolake.llm.kneser_ney import MAX_ORDER, ClassModels, log_likelihoods, ngrams
+from velolake.llm.logistic import Logistic, fit_logistic_on_rows
 from velolake.llm.shipping import prepare_workers
 from velolake.llm.task_files import as_uri, read_parquet
-from velolake.llm.words import count_words
-from velolake.operators.frames import summarize
+from velolake.llm.words import WordCounts, count_words
+from velolake.operators.frames import stack, summarize
+from velolake.operators.joins import estimated_bytes, gathered
+from velolake.session import concurrently
 from velolake.sources.scratch import materialize, scratch_folder, scratch_scope
 
 THRESHOLD = 0.7
 
+# A shard has about this many n-grams, until each of the 256 bytes that can end a context has its own.
+SHARD_GRAMS = 250_000
+# The memory for a block's words, and for the arrays of their n-grams.
+BLOCK_BYTES = 96 << 20
+
 _FOLDS = 5
+_TASK_BYTES = 32 << 20
 # How far a class leans on the shared counts. Few examples want less than many, so cross-validation decides.
 _STRENGTHS = (12.5, 50.0, 200.0)
 # In nats: from where a word clearly favours the toxic model.
@@ -43,24 +54,58 @@ _EVIDENCE = ("overall", "clear", "clear_among_distinct", "share_among_distinct")
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    """The Parquet folder with the count of every n-gram by fold and class, and how to make scores of them."""
+class GramCounts:
+    """The Parquet folder with the count of every n-gram by fold and class, in shards by the last byte of its context.
+
+    Backoff keeps that byte until no context is left. That last level takes only the pairs of bytes, which lie apart.
+    """
 
-    counts: str
+    folder: str
     order: int
+    shards: int
+
+    def probabilities(
+        self, grams: np.ndarray, strengths: tuple[float, ...], without_fold: int | None = None
+    ) -> np.ndarray:
+        """`ClassModels.probabilities` under all the counts, of which one shard at a time is in memory."""
+        found = np.empty((2 * len(strengths), len(grams)))
+        pairs, by_gram = self._read("pairs", without_fold), np.argsort(grams)
+        shards = self._shard(grams[by_gram])
+        for shard in np.unique(shards).tolist():
+            own, foreign_pairs = by_gram[shards == shard], pairs[self._shard(pairs[:, 0]) != shard]
+            table = np.vstack([self._read(f"grams/shard={shard}", without_fold), foreign_pairs])
+            models = ClassModels(table[:, 0], table[:, 1:], self.order, strength=strengths, only=grams[own])
+            found[:, own] = models.probabilities(grams[own])
+        return found
+
+    def _shard(self, grams: np.ndarray) -> np.ndarray:
+        return (grams >> 8 & 0xFF) % self.shards
+
+    def _read(self, part: str, without_fold: int | None) -> np.ndarray:
+        """Rows of an n-gram and its count in each class."""
+        left_out = [] if without_fold is None else [f"n{2 * without_fold + label}" for label in (0, 1)]
+        table = read_parquet(f"{self.folder}/{part}", ["gram", "ordinary", "toxic", *left_out])
+        if table is None:
+            return np.empty((0, 3), np.int64)
+        rows = np.column_stack([column.to_numpy() for column in table.columns])
+        if left_out:
+            rows[:, 1:3] -= rows[:, 3:]
+        return rows[:, :3]
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """The stored n-gram counts, and how to make scores of them."""
+
+    counts: GramCounts
     strength: float
     calibration: Logistic
 
 
 def train(
-    docs: DataFrame,
-    labels: DataFrame,
-    label_column: str = "toxic",
-    order: int = MAX_ORDER,
-    max_examples: int = 12_000,
-    folder: str | None = None,
+    docs: DataFrame, labels: DataFrame, label_column: str = "toxic", order: int = MAX_ORDER, folder: str | None = None
 ) -> ToxicityModel:
-    """Fit on every word of at most `max_examples` labelled documents, half from each class.
+    """Fit the counts, the smoothing and the calibration on every word of every labelled document.
 
     Each id gives one text, and copies of a text count once. The calibration weighs both classes equally.
     Without examples of both classes there is nothing to compare, and every text scores 0.5.
@@ -68,18 +113,10 @@ def train(
     The counts go to a new `folder`, by default in the shared scratch space, from where the workers read them.
     """
     spark = docs.sparkSession
-    counts = as_uri(spark, folder or scratch_folder(spark))
+    folder = as_uri(spark, folder or scratch_folder(spark))
     with scratch_scope():
-        chosen = bounded_sample(known_labels(labels, label_column, docs), max_examples, "doc_id", strata="label")
-        labelled = docs.selectExpr("doc_id", f"{TEXT} AS text").join(F.broadcast(chosen), "doc_id")
-        labelled = summarize(labelled, ["doc_id", "label"], "max(text) AS text")
-        examples = summarize(labelled, ["text"], "max(label) AS label", f"pmod(hash(text), {_FOLDS}) AS fold")
-        examples = materialize(examples)
-
-        counted = map_batches(examples, lambda batches: _count(batches, order), "gram long, cell long, n long")
-        cells = (f"sum(if(cell = {cell}, n, 0)) AS n{cell}" for cell in range(2 * _FOLDS))
-        summarize(counted, ["gram"], *cells).write.parquet(counts)
-        return _calibrated(examples, counts, order)
+        examples = _examples(docs, known_labels(labels, label_column, docs))
+        return _calibrated(examples, _write_counts(examples, order, folder))
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -108,27 +145,43 @@ def _figures(docs: DataFrame, model: ToxicityModel) -> Column:
 
 
 def _scored(batches: Iterator[pa.Array], model: ToxicityModel) -> Iterator[pa.Array]:
-    classes = _models(model.counts, model.order, (model.strength,))
-    for texts in batches:
-        chunks = text_chunks([pa.record_batch({"text": texts})])
-        likelihoods, evidence = map(np.hstack, zip(*(next(_compare(classes, each["text"])) for each in chunks)))
+    texts = (pa.record_batch({"text": each}) for each in batches)
+    probabilities = partial(model.counts.probabilities, strengths=(model.strength,))
+    for _, words, of_words in _with_likelihoods(texts, model.counts.order, probabilities):
+        likelihoods, evidence = next(_compare(words, of_words))
         yield pa.StructArray.from_arrays([model.calibration.probabilities(evidence.T), *likelihoods[::-1]], _FIGURES)
 
 
-def _models(counts: str, order: int, strengths: tuple[float, ...], without_fold: int | None = None) -> ClassModels:
-    """The models are many times larger than the counts. So each task builds its own, and frees them when it ends."""
-    table, folds = read_parquet(counts), [fold for fold in range(_FOLDS) if fold != without_fold]
-    by_class = [sum(table[f"n{2 * fold + label}"].to_numpy() for fold in folds) for label in (0, 1)]
-    grams = table["gram"].to_numpy()
-    del table
-    return ClassModels(grams, np.column_stack(by_class), order, strength=strengths)
-
-
-def _compare(classes: ClassModels, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _with_likelihoods(
+    batches: Batches, order: int, probabilities: Callable[[np.ndarray], np.ndarray]
+) -> Iterator[tuple[dict[str, list], WordCounts, np.ndarray]]:
+    """For each chunk of texts: its other columns, its words, and the log-likelihoods of its vocabulary."""
+    for block in _blocks(batches):
+        vocabularies = [words.vocabulary for _, words in block]
+        distinct = pa.concat_arrays(vocabularies).dictionary_encode()
+        of_words = log_likelihoods(distinct.dictionary, order, probabilities)
+        borders = offsets_of(np.array([len(each) for each in vocabularies]))[1:-1]
+        for (others, words), own in zip(block, np.split(distinct.indices.to_numpy(), borders)):
+            yield others, words, of_words[:, own]
+
+
+def _blocks(batches: Batches) -> Iterator[list[tuple[dict[str, list], WordCounts]]]:
+    block, size = [], 0
+    for chunk in text_chunks(batches):
+        words = count_words(chunk["text"])
+        block.append((chunk.drop_columns("text").to_pydict(), words))
+        size += 32 * words.vocabulary.nbytes + 3 * words.row.nbytes
+        if size >= BLOCK_BYTES:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
+
+
+def _compare(words: WordCounts, of_words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each strength: every text's log-likelihood per word under each class, and its figures of `_EVIDENCE`."""
-    words = count_words(texts)
     length, distinct = words.total(words.count), words.total(words.count > 0)
-    for pair in batched(classes.log_likelihoods(words.vocabulary), 2):
+    for pair in batched(of_words, 2):
         ordinary, toxic = (each[words.word] for each in pair)
         likelihoods = np.array([words.total(words.count * each) for each in (ordinary, toxic)]) / np.maximum(length, 1)
         ratio = toxic - ordinary
@@ -138,6 +191,35 @@ def _compare(classes: ClassModels, texts: pa.Array) -> Iterator[tuple[np.ndarray
         yield likelihoods, np.array(of_all + of_distinct)
 
 
+def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each distinct labelled `text` with its `label`, stored by `fold`. No other text is shuffled."""
+    keys = materialize(docs.selectExpr("doc_id", f"{ROW_KEY} AS row_key", f"unhex(sha2({TEXT}, 256)) AS digest"))
+    by_id = summarize(keys.join(labels, "doc_id"), ["doc_id", "label"], "max(struct(digest, row_key)) AS own")
+    chosen = materialize(summarize(by_id, ["own.digest"], "min(own.row_key) AS row_key", "max(label) AS label"))
+    texts = without_rows(docs, keys.join(chosen, "row_key", "left_anti"), repeats_too=True)
+    labelled = texts.selectExpr(f"{ROW_KEY} AS row_key", f"{TEXT} AS text").join(chosen, "row_key")
+    examples = labelled.selectExpr("text", "label", f"pmod(hash(text), {_FOLDS}) AS fold")
+    examples.write.partitionBy("fold").parquet(folder := scratch_folder(docs.sparkSession))
+    return docs.sparkSession.read.schema(examples.schema).parquet(folder)
+
+
+def _write_counts(examples: DataFrame, order: int, folder: str) -> GramCounts:
+    cells = [f"n{cell}" for cell in range(2 * _FOLDS)]
+    # Every task sends each common n-gram once, so the small files of the folds are read by few tasks.
+    tasks = max(examples.sparkSession.sparkContext.defaultParallelism, 1 + estimated_bytes(examples) // _TASK_BYTES)
+    counted = map_batches(examples.coalesce(tasks), partial(_count, order=order), "gram long, cell long, n long")
+    by_cell = summarize(counted, ["gram"], *(f"sum(if(cell = {n}, n, 0)) AS {name}" for n, name in enumerate(cells)))
+    totals = (f"{' + '.join(cells[label::2])} AS {name}" for label, name in enumerate(("ordinary", "toxic")))
+    counts = materialize(by_cell.selectExpr("*", *totals))
+    shards = min(1 + counts.count() // SHARD_GRAMS, 256)
+    sharded = counts.selectExpr("*", f"int(shiftright(gram, 8) & 255) % {shards} AS shard")
+    in_order = sharded.repartitionById(shards, "shard").sortWithinPartitions("shard", "gram")
+    in_order.write.partitionBy("shard").parquet(f"{folder}/grams")
+    pairs = summarize(counts, ["gram & 65535 AS gram"], *(f"sum({name}) AS {name}" for name in counts.columns[1:]))
+    pairs.coalesce(1).write.parquet(f"{folder}/pairs")
+    return GramCounts(folder, order, shards)
+
+
 def _count(batches: Batches, order: int) -> Iterator[list]:
     """N-gram counts for each cell, which is a fold and a class."""
     for batch in batches:
@@ -151,20 +233,25 @@ def _count(batches: Batches, order: int) -> Iterator[list]:
                 yield [grams, np.full(len(grams), cell), counts.astype(np.int64)]
 
 
-def _calibrated(examples: DataFrame, counts: str, order: int) -> ToxicityModel:
+def _calibrated(examples: DataFrame, counts: GramCounts) -> ToxicityModel:
     """Compare each example under models of the other folds, and take the strength that explains the labels best."""
 
-    def held_out(batches: Batches) -> Iterator[list]:
-        models_without = lru_cache(maxsize=1)(partial(_models, counts, order, _STRENGTHS))
-        for chunk in text_chunks(batches):
-            for fold in chunk["fold"].unique().to_pylist():
-                part, others = chunk.filter(pc.equal(chunk["fold"], fold)), models_without(fold)
-                yield [part["label"], *(figure for _, own in _compare(others, part["text"]) for figure in own)]
-
-    layout = ", ".join(f"{name}_{number} double" for number in range(len(_STRENGTHS)) for name in _EVIDENCE)
-    compared = map_batches(examples.repartitionById(_FOLDS, "fold"), held_out, f"label int, {layout}")
-    labels, *figures = (column.to_numpy() for column in compared.toArrow().columns)
-    evidence = dict(zip(_STRENGTHS, map(np.column_stack, batched(figures, len(_EVIDENCE)))))
-    fits = {strength: fit_logistic(own, labels, ridge=0.1) for strength, own in evidence.items()}
-    best = min(fits, key=lambda strength: fits[strength].loss(evidence[strength], labels))
-    return ToxicityModel(counts, order, best, fits[best])
+    def held_out(fold: int, batches: Batches) -> Iterator[list]:
+        probabilities = partial(counts.probabilities, strengths=_STRENGTHS, without_fold=fold)
+        for others, words, of_words in _with_likelihoods(batches, counts.order, probabilities):
+            yield [others["label"], *(figure for _, own in _compare(words, of_words) for figure in own)]
+
+    columns = {strength: [f"{name}_{number}" for name in _EVIDENCE] for number, strength in enumerate(_STRENGTHS)}
+    layout = ", ".join(["label int", *(f"{name} double" for names in columns.values() for name in names)])
+    tasks = 1 + estimated_bytes(examples) // (_FOLDS * _TASK_BYTES)
+
+    def of_fold(fold: int) -> DataFrame:
+        own = examples.where(f"fold = {fold}").drop("fold").coalesce(tasks)
+        return materialize(map_batches(own, partial(held_out, fold), layout))
+
+    # Each fold is a job of its own, as Spark would run a union of single partitions in one task.
+    compared = concurrently(examples.sparkSession, {fold: partial(of_fold, fold) for fold in range(_FOLDS)})
+    fit = partial(fit_logistic_on_rows, gathered(stack(*compared.values()), _TASK_BYTES), ridge=0.1)
+    fits = concurrently(examples.sparkSession, {strength: partial(fit, names) for strength, names in columns.items()})
+    best = min(fits, key=lambda strength: fits[strength][1])
+    return ToxicityModel(counts, best, fits[best][0])
