@@ -1,6 +1,7 @@
 import json
 import math
 import random
+import re
 
 from tests.support import at, frame, values
 from velolake.operators import spatial
@@ -75,3 +76,25 @@ def test_catchment_radius_ties_and_the_date_line(spark):
         frame(spark, "cities", [(1, "north")]),
     )
     assert values(caught) == [(1, 2, 2, 300.0), (2, 1, 1, 30.0), (3, 1, 1, 111.0)]
+
+
+def test_stands_of_bikes_that_change_networks_or_lack_a_poll(spark):
+    seen = {"stays": (1, 3), "roams": (1, 2, 3), "orphan": (1, 9), "lost": (9,), "twice": (4,), None: (2,)}
+    rows = [{"snapshot_id": poll, "bike_number": bike, "lat": 1, "lng": 2} for bike in seen for poll in seen[bike]]
+    snapshots = frame(spark, "snapshots", [*SNAPSHOTS, (3, at(60), "north"), *[(4, at(60), "south")] * 2])
+    found = spatial.stands(frame(spark, "bike_status", rows), snapshots)
+    assert values(found, "bike_number", "domain", "sightings") == [
+        (None, "south", 1),
+        ("orphan", "north", 1),
+        ("roams", "north", 2),
+        ("roams", "south", 1),
+        ("stays", "north", 2),
+        ("twice", "south", 2),
+    ]
+
+
+def test_crossings_are_counted_without_a_shuffle(spark):
+    points = frame(spark, "domain string, lat double, lng double", [("north", 1, 1), ("north", 1, 5)])
+    inside = spatial.inside_zones(points, frame(spark, "zones", [zone("town", "Polygon", [square(0, 0, 2)])]))
+    assert values(inside) == [("north", 1, 1, "town")]
+    assert not re.search(r"hashpartitioning\(.*ring_no", inside._jdf.queryExecution().executedPlan().toString())

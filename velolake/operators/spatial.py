@@ -6,7 +6,7 @@ A parked bike reports one position many times, so sightings are first reduced to
 from pyspark.sql import DataFrame
 
 from velolake.functions import geodesy
-from velolake.functions.expressions import once
+from velolake.functions.expressions import let, once
 from velolake.functions.numbers import is_finite
 from velolake.operators.frames import stack, summarize
 from velolake.operators.joins import lookup
@@ -23,16 +23,21 @@ _SMALLEST_CELL_DEGREES = 1e-6
 
 
 def stands(sightings: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Each position at which a bike was sighted in a network, with the number of sightings there."""
+    """Each position at which a bike was sighted in a network, with the number of sightings there.
+
+    Positions are counted where the sightings lie, and only poll and bike are shuffled to learn each bike's network.
+    The sightings of a bike without one single network are matched with their polls one by one.
+    """
     located = sightings.where(_HAS_POSITION).selectExpr(
         "snapshot_id", "lat", "lng", "bike_number", "place_uid IS NULL AS is_free"
     )
-    return summarize(
-        lookup(located, snapshots.select("snapshot_id", "domain"), ["snapshot_id"], "inner"),
-        _STAND[:4],
-        "count(*) AS sightings",
-        "count_if(is_free) AS free_floating",
-    )
+    polls, counts = snapshots.select("snapshot_id", "domain"), ("count(*)", "count_if(is_free)")
+    homes = materialize(_home_networks(located, polls))
+    counted = summarize(located, _STAND[1:4], *counts).toDF(*_STAND[1:])
+    settled = lookup(counted, homes.dropna(), ["bike_number"], "inner", costly=True)
+    roaming = lookup(located, homes.where("domain IS NULL").drop("domain"), ["bike_number"], "left_semi")
+    roaming = lookup(stack(roaming, located.where("bike_number IS NULL")), polls, ["snapshot_id"], "inner")
+    return settled.select(_STAND).union(summarize(roaming, _STAND[:4], *counts))
 
 
 def inside_zones(points: DataFrame, zones: DataFrame) -> DataFrame:
@@ -44,18 +49,13 @@ def inside_zones(points: DataFrame, zones: DataFrame) -> DataFrame:
     point = points.columns
     edges = materialize(_banded_edges(zones.where(_IS_AREA)))
     boxes = edges.select("domain", *_POLYGON, "west", "east", "south", "north", "band_height").distinct()
-    near_edges = lookup(
-        _points_in_boxes(points, boxes),
-        edges.select(*_POLYGON, "band", "ring_no", "x1", "y1", "x2", "y2"),
-        [*_POLYGON, "band"],
-        "inner",
-        costly=True,
-    )
-    crossings = near_edges.where("(y1 > lat) <> (y2 > lat) AND lng < x1 + (x2 - x1) * try_divide(lat - y1, y2 - y1)")
-    in_rings = summarize(crossings, [*point, *_POLYGON, "ring_no"], "count(*) AS crossed").where("crossed & 1 = 1")
+    bands = summarize(edges, [*_POLYGON, "band"], "collect_list(struct(ring_no, x1, y1, x2, y2)) AS edges")
+    near_edges = lookup(_points_in_boxes(points, boxes), bands, [*_POLYGON, "band"], "inner", costly=True)
+    crosses = "(e.y1 > lat) <> (e.y2 > lat) AND lng < e.x1 + (e.x2 - e.x1) * try_divide(lat - e.y1, e.y2 - e.y1)"
+    in_rings = "filter(array_distinct(crossed), ring -> (size(crossed) - size(array_remove(crossed, ring))) & 1 = 1)"
     # Ring 0 is the outline; a point in any later ring is in a hole.
-    in_polygons = summarize(in_rings, [*point, *_POLYGON], "max(ring_no) AS last_ring").where("last_ring = 0")
-    return in_polygons.select(*point, "zone_id").distinct()
+    is_inside = let("crossed", f"filter(edges, e -> {crosses}).ring_no", f"{in_rings} = array(0)")
+    return near_edges.where(is_inside).select(*point, "zone_id").distinct()
 
 
 def outside_zones(returns: DataFrame, zones: DataFrame) -> DataFrame:
@@ -117,6 +117,14 @@ def catchment(
     )
 
 
+def _home_networks(sightings: DataFrame, polls: DataFrame) -> DataFrame:
+    """Each bike's `domain`. It is null unless all polls that saw the bike are stored once, under that domain."""
+    stored = summarize(polls, polls.columns, "count(*) = 1 AS is_single")
+    seen = lookup(sightings.select("snapshot_id", "bike_number"), stored, ["snapshot_id"]).drop("snapshot_id")
+    home = "if(count(*) = 1 AND bool_and(is_single), max(domain), NULL) AS domain"
+    return summarize(seen.distinct(), ["bike_number"], home)
+
+
 def _banded_edges(areas: DataFrame) -> DataFrame:
     """Every polygon edge, once for each latitude band that it touches, with the polygon's box.
 
