@@ -72,3 +72,13 @@ def test_the_history_can_be_compacted_again_and_in_place(spark, tmp_path):
             (at(0), 3, 2, at(0), at(899)),
             (at(900), 1, 1, at(900), at(900)),
         ]
+
+
+def test_rows_that_compress_well_are_still_sorted_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(compaction, "FILE_ROWS", 10_000)
+    warehouse, start = Warehouse.for_writing(spark, str(tmp_path)), int(at(0).timestamp())
+    rows = spark.range(45_000).selectExpr("id AS snapshot_id", f"timestamp_seconds({start}) AS fetched_at")
+    warehouse.commit(append={"bike_status": rows})
+    compaction.compact(spark, warehouse.root)
+    sizes = [pq.read_metadata(file).num_rows for file in data_files(tmp_path / "bike_status")]
+    assert (len(sizes), sum(sizes)) == (5, 45_000) and max(sizes) < 15_000

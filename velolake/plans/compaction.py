@@ -25,6 +25,8 @@ log = logging.getLogger(__name__)
 
 FILE_BYTES = 256 << 20
 ROW_GROUP_BYTES = 16 << 20
+# One task sorts a file's rows, and status rows compress so well that bytes on disk say little about that work.
+FILE_ROWS = 2_000_000
 
 # The history tables, each with the id in whose order its rows arrive, and with what its rows are about.
 _HISTORY = {
@@ -117,11 +119,12 @@ def _rewrite(
 
     rows = spark.read.parquet(old, mergeSchema=True, recursiveFileLookup=True)
     order = table.sorted_by or (table.time_column,)
+    expected = _fingerprint(rows)
+    ranges = 1 + max(estimated_bytes(rows) // file_bytes, expected[0] // FILE_ROWS)
     # The hash only splits an instant that has more rows than a file should.
-    in_ranges = rows.repartitionByRange(1 + estimated_bytes(rows) // file_bytes, *order, F.xxhash64(*rows.columns))
+    in_ranges = rows.repartitionByRange(ranges, *order, F.xxhash64(*rows.columns))
     write_folders(table, in_ranges, new, table.subfolders(), order, {"parquet.block.size": row_group_bytes})
 
-    expected = _fingerprint(rows)
     if _fingerprint(spark.read.schema(rows.schema).parquet(new, recursiveFileLookup=True)) != expected:
         raise CompactionError(f"The rewritten rows of {name} {key} differ from the stored ones.")
     after = _file_names(spark, new)
