@@ -1,7 +1,8 @@
 """The payloads here are made up, and written as text so that their spelling is exact."""
 
 from tests.feed_builders import raw_poll
-from tests.support import at, values, write_tables
+from tests.support import at, frame, values, write_tables
+from velolake.operators import drift
 from velolake.plans import feeds
 
 POINT = '{"type": "Point", "coordinates": [100, 0.0001]}'
@@ -62,3 +63,12 @@ def test_zones_change_by_value_and_only_within_their_feed(spark, tmp_path):
         (9, "2", "added", None, None, None),
         (9, "3", "added", None, None, None),
     ]
+
+
+def test_a_payload_is_parsed_once_and_strictly(spark):
+    spellings = ['"a": 1e999', '"a": ' + "9" * 50, '"a": NaN', '"a": -Infinity', '"a": 01', "'a': 1", r'"\ud800": {}']
+    landed = [raw_poll(n, 0, f'{{"countries": [{{{fields}}}]}}') for n, fields in enumerate(spellings)]
+    profile = drift.field_profile(frame(spark, "live_polls", landed))
+    assert values(profile, "field", "json_type", "polls", "objects") == [("?", "object", 1, 3), ("a", "number", 2, 3)]
+    plan = profile._jdf.queryExecution().analyzed().toString()
+    assert "from_json" not in plan and "to_json" not in plan

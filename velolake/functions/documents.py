@@ -14,9 +14,6 @@ type Shape = str | list[Shape] | dict[str, Shape]
 TEXT = "text"
 TEXT_OR_NUMBER = "text or number"
 
-# With these, a key that is repeated in an object keeps its last value instead of spoiling the document.
-ANY_OBJECT_OPTIONS = {"spark.sql.variant.allowDuplicateKeys": "true"}
-
 _STRICT_JSON = """map(
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'flawed')"""
 
@@ -42,13 +39,6 @@ def object_json(variant: str) -> str:
     return let("json", f"to_json({variant})", "if(startswith(json, '{'), json, '{}')")
 
 
-def json_type(variant: str) -> str:
-    """The name of a JSON value's type."""
-    return f"""CASE left({_json_text(variant)}, 1)
-        WHEN '"' THEN 'string' WHEN '{{' THEN 'object' WHEN '[' THEN 'array' WHEN 'n' THEN 'null'
-        WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END"""
-
-
 def value_digest(variant: str) -> str:
     """A digest of a JSON value that key order, layout, escapes and the spelling of numbers do not change.
 
@@ -85,11 +75,6 @@ def parse_object(json_text: str, shape: Shape) -> str:
     return f"if({_is_one_object(json_text)}, {let('parsed', parsed, _checked('parsed', shape))}, NULL)"
 
 
-def parse_any_object(json_text: str) -> str:
-    """The whole document as a variant; null unless the text is exactly one JSON object. Needs `ANY_OBJECT_OPTIONS`."""
-    return f"if({_is_one_object(json_text)}, try_parse_json({json_text}), NULL)"
-
-
 _CHECKS = {TEXT: text, TEXT_OR_NUMBER: text_or_number}
 
 

@@ -1,14 +1,17 @@
 """What changes in the feeds themselves: the fields that polls carry, and the zones that documents list."""
 
+import json
+from collections import Counter
+from collections.abc import Callable, Iterator
+
 from pyspark.sql import DataFrame
 
-from velolake.functions.documents import json_type, parse_any_object
-from velolake.functions.expressions import let
 from velolake.functions.times import DAY, period_no
 from velolake.operators.frames import stack, summarize
 from velolake.operators.sequences import Timeline
 
-_OBJECT = "map<string, variant>"
+_JSON_TYPES = {type(None): "null", bool: "boolean", float: "number", str: "string", list: "array", dict: "object"}
+_FIELD_COUNTS = "array<struct<level: string, field: string, json_type: string, count: bigint>>"
 _FEED = ("domain", "city_uid", "zone_source")
 _FEED_HISTORY = Timeline(_FEED, ("fetched_at", "fetch_id"), period_no("fetched_at", DAY))
 _DESCRIPTION = ("zone_type", "name", "vertices")
@@ -18,34 +21,13 @@ def field_profile(polls: DataFrame) -> DataFrame:
     """For each network, level of the feed, field and JSON type: in how many objects and polls it came, and when.
 
     `polls` has each poll once. Payloads are read without a schema, so unknown fields and wrong types show. Counts
-    are taken where the payloads lie, and only one row per poll, field and type is shuffled.
+    are taken where the payloads lie, in Python with PyArrow, and at most one row per poll, field and type is shuffled.
     """
-
-    def listed(parents: str, key: str) -> str:
-        lists = f"transform({parents}, parent -> try_cast(parent['{key}'] AS array<{_OBJECT}>))"
-        return f"flatten(array_compact({lists}))"
-
-    levels = {
-        "country": f"array(try_variant_get({parse_any_object('payload')}, '$.countries[0]', '{_OBJECT}'))",
-        "city": listed("country", "cities"),
-        "place": listed("city", "places"),
-        "bike": listed("place", "bike_list"),
-        "battery_pack": f"transform(bike, parent -> try_cast(parent['battery_pack'] AS {_OBJECT}))",
-    }
-    types = f"transform_values(object, (key, value) -> {json_type('value')})"
-    visited = ", ".join(f"transform({level}, object -> struct('{level}', map_entries({types})))" for level in levels)
-    # One expression holds all levels, since a variant that is put in a row brings all keys of its document along.
-    visited = f"concat({visited})"
-    for level, objects in reversed(levels.items()):
-        visited = let(level, f"array_compact({objects})", visited)
-
-    poll = ("domain", "snapshot_id", "fetched_at")
-    objects = polls.selectExpr(*poll, f"inline({visited}) AS (level, entries)")
-    # The entry without a field stands for the object itself.
-    entries = objects.selectExpr(*poll, "level", "inline(array_append(entries, NULL)) AS (field, json_type)")
+    payloads = polls.selectExpr("domain", "fetched_at", "binary(coalesce(payload, '')) AS payload")
+    by_poll = payloads.mapInArrow(_field_counter(), f"domain string, fetched_at timestamp, fields {_FIELD_COUNTS}")
     group = ["domain", "level", "field", "json_type"]
     profile = summarize(
-        entries.groupBy(*poll, *group[1:]).count(),
+        by_poll.selectExpr("domain", "fetched_at", "inline(fields)"),
         group,
         "sum(count) AS occurrences",
         "count(*) AS polls",
@@ -81,3 +63,43 @@ def zone_changes(documents: DataFrame, zones: DataFrame) -> DataFrame:
         *(f"coalesce(new, old).{name} AS {name}" for name in _DESCRIPTION),
     )
     return changes.where("change_kind <> 'changed' OR geometry_changed OR properties_changed")
+
+
+def _field_counter() -> Callable:
+    """A nested function is sent to the workers whole, so that they need not have this library."""
+
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    def objects(values: list) -> list[dict]:
+        return [value for value in values if type(value) is dict]
+
+    def listed(parents: list[dict], key: str) -> list:
+        return [item for parent in parents if type(parent.get(key)) is list for item in parent[key]]
+
+    def fields(payload: bytes) -> list[tuple]:
+        try:
+            document = json.loads(payload.decode(errors="replace"), parse_int=float, parse_constant=refuse)
+        except (ValueError, RecursionError):
+            return []
+        levels = {"country": objects(listed(objects([document]), "countries")[:1])}
+        levels["city"] = objects(listed(levels["country"], "cities"))
+        levels["place"] = objects(listed(levels["city"], "places"))
+        levels["bike"] = objects(listed(levels["place"], "bike_list"))
+        levels["battery_pack"] = objects([bike.get("battery_pack") for bike in levels["bike"]])
+        # The entry without a field stands for the objects themselves.
+        found = [(level, None, None, len(visited)) for level, visited in levels.items() if visited]
+        for level, visited in levels.items():
+            counts = Counter(entry for each in visited for entry in zip(each, map(type, each.values())))
+            found += ((level, key.encode(errors="replace"), _JSON_TYPES[kind], n) for (key, kind), n in counts.items())
+        return found
+
+    def count(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+
+        entry = pa.struct({"level": pa.string(), "field": pa.string(), "json_type": pa.string(), "count": pa.int64()})
+        for batch in batches:
+            counted = pa.array([fields(payload.as_py()) for payload in batch["payload"]], pa.list_(entry))
+            yield batch.drop_columns("payload").append_column("fields", counted)
+
+    return count

@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velolake.functions.documents import ANY_OBJECT_OPTIONS, integer_entries
+from velolake.functions.documents import integer_entries
 from velolake.operators import drift
 from velolake.operators.joins import drop_repeats, spread
-from velolake.session import session_options
 from velolake.sources import metadata, polls
 from velolake.sources.scratch import cached, materialize
 from velolake.sources.warehouse import Warehouse
@@ -41,8 +40,7 @@ def snapshot_archive(spark: SparkSession, data_dir: str, store_raw_json: bool =
 
 def feed_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields arrive in each network's feed, in which types and since when, also those that the load ignores."""
-    with session_options(spark, ANY_OBJECT_OPTIONS):
-        return materialize(drift.field_profile(_each_poll_once(spark, data_dir)))
+    return drift.field_profile(_each_poll_once(spark, data_dir))
 
 
 def country_rows(spark: SparkSession, data_dir: str) -> DataFrame:
