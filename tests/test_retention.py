@@ -84,3 +84,14 @@ def test_reports_are_the_same_from_the_stores(spark, warehouse, small_data_dir):
     retention.store_telemetry(warehouse, landed.read("log_lines"), landed.read("metric_samples"))
     for report in (telemetry.last_iteration_age, telemetry.failure_ratio, telemetry.search_logs):
         assert_same_rows(report(spark, warehouse.root), report(spark, small_data_dir))
+
+
+def test_no_task_stores_or_expires_much_more_than_its_share_of_samples(spark, warehouse, tmp_path, monkeypatch):
+    def file_sizes():
+        return [pq.read_metadata(file).num_rows for file in data_files(tmp_path / "sample_store")]
+
+    monkeypatch.setattr(retention, "SAMPLES_PER_TASK", 100)
+    store(warehouse, samples=[sample(seconds) for seconds in (*range(2000), *range(0, 2000, 10))])
+    assert sum(file_sizes()) == 2000 and max(file_sizes()) <= 150
+    retention.expire(spark, warehouse.root, at(14 * DAY + 100))
+    assert sum(file_sizes()) == 1900 and max(file_sizes()) <= 150

@@ -28,6 +28,9 @@ from velolake.sources.warehouse import Periods, Warehouse
 
 log = logging.getLogger(__name__)
 
+# A task sorts the samples that it writes. They compress too well for Spark to size its share by bytes.
+SAMPLES_PER_TASK = 250_000
+
 # Each store's table, and the column that says where its rows came from.
 _STORES = {"logs": ("log_store", "container"), "metrics": ("sample_store", "instance")}
 _CONTAINER_LOG = Timeline.by_number(("container",), "line_no")
@@ -83,7 +86,8 @@ def expire(
         outdated = [day for day in sorted(days) if not kept.touches(day)]
         if border.where(f"NOT ({is_kept})").isEmpty():
             return Periods(border.limit(0), outdated)
-        return Periods(border.where(is_kept), [*outdated, *filter(cutoff.touches, days)])
+        rest = _in_sample_ranges(border.where(is_kept)) if table == "sample_store" else border.where(is_kept)
+        return Periods(rest, [*outdated, *filter(cutoff.touches, days)])
 
     changes = concurrently(spark, {table: partial(remainder, table) for table, _ in _STORES.values()})
     if changes := {table: periods for table, periods in changes.items() if periods.keys}:
@@ -126,4 +130,9 @@ def _new_samples(warehouse: Warehouse, samples: DataFrame) -> DataFrame:
     key = [*metrics.SERIES, "ts"]
     if warehouse.has("sample_store"):
         samples = samples.join(state.read_around(warehouse, "sample_store", samples), key, "left_anti")
-    return samples.dropDuplicates(key)
+    return _in_sample_ranges(samples).dropDuplicates(key)
+
+
+def _in_sample_ranges(samples: DataFrame) -> DataFrame:
+    """Ranges of a bounded number of samples. Each spans few of the store's folders, and holds all copies of its own."""
+    return samples.repartitionByRange(1 + samples.count() // SAMPLES_PER_TASK, "metric", "ts", "instance", "labels")
