@@ -6,6 +6,7 @@ from tests.support import assert_same_rows, at, frame, values, write_tables
 from velolake.functions.times import TimeRange
 from velolake.operators import merges, movements
 from velolake.plans import tracking, trip_reports
+from velolake.session import session_options
 from velolake.settings import LoadSettings
 from velolake.sources.warehouse import Warehouse
 from velolake.streaming import collector
@@ -150,3 +151,22 @@ def test_a_route_may_start_before_the_time_range(spark, tmp_path):
         spark, write_tables(tmp_path, bike_status=rows, places=PLACES), TimeRange(at(0), at(0))
     )
     assert values(routes) == [("Market", "Harbour", 1, 1112, 40 * 86400)]
+
+
+def test_the_last_status_does_not_sort_the_history(spark):
+    history = spark.range(0, 20_000, 1, 1).selectExpr(
+        "id div 10 AS snapshot_id", "timestamp_seconds(id div 10) AS fetched_at", "string(id % 10) AS bike_number"
+    )
+    with session_options(spark, {"spark.sql.adaptive.enabled": "false"}):
+        status = merges.last_status(history)
+        assert [row.snapshot_id for row in status.collect()] == [1999] * 10
+    step = status._jdf.queryExecution().executedPlan()
+    while step.nodeName() == "WindowGroupLimit" or not step.metrics().contains("numOutputRows"):
+        step = step.children().head()
+    assert step.metrics().apply("numOutputRows").value() == 10
+
+
+def test_sightings_without_time_or_bike_still_give_a_last_status(spark):
+    rows = [(1, None, "timeless"), (2, None, "timeless"), (1, None, "b1"), (3, at(0), "b1"), (4, at(60), None)]
+    status = merges.last_status(frame(spark, "bike_status", rows))
+    assert values(status, "bike_number", "snapshot_id") == [(None, 4), ("b1", 3), ("timeless", 1)]

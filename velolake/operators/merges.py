@@ -7,11 +7,15 @@ rows without a version count as older than any update.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from velolake.operators.frames import summarize
 from velolake.operators.sequences import leading_rows
 from velolake.sources.catalog import BIKE_ATTRIBUTES, VEHICLE_TYPE_ATTRIBUTES
 
+# The most 64-bit words in the Bloom filter of last sightings, which bounds its broadcast.
+_FILTER_WORDS = 1 << 19
+
 
 def newest_rows(rows: DataFrame, key: str) -> DataFrame:
     """Each key's row with the greatest `version`."""
@@ -72,8 +76,18 @@ def missing_types(vehicle_types: DataFrame, in_use: DataFrame) -> DataFrame:
 
 
 def last_status(sightings: DataFrame) -> DataFrame:
-    """Each bike's newest sighting in a history; on equal times, the one with the lowest snapshot id."""
-    newest = leading_rows(sightings, "bike_number", "fetched_at DESC, snapshot_id")
+    """Each bike's newest sighting in a history; on equal times, the one with the lowest snapshot id.
+
+    Ranking sorts all that a task gives it. So each bike's last time is found first, and a Bloom filter of those
+    keeps nearly all other sightings from being ranked.
+    """
+    draw = "xxhash64(bike_number, fetched_at)"
+    word = f"pmod({draw}, {_FILTER_WORDS}) AS _word"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({draw}, {offset}) & 63))" for offset in (32, 40))
+    last_times = summarize(sightings, ["bike_number"], "max(fetched_at) AS fetched_at")
+    marks = F.broadcast(summarize(last_times, [word], f"bit_or({bits}) AS _marked"))
+    candidates = sightings.selectExpr("*", word).join(marks, "_word").where(f"({bits}) & ~_marked = 0")
+    newest = leading_rows(candidates.select(sightings.columns), "bike_number", "fetched_at DESC, snapshot_id")
     return newest.select("bike_number", *(column for column in sightings.columns if column != "bike_number"))
 
 
