@@ -179,3 +179,18 @@ def test_parking_clusters(spark, data_dir, duck, station_cities):
             ends = [end for member in cluster for end in cells[member]]
             expected.append(pytest.approx((*cell, len(cluster), len(ends), *np.mean(ends, axis=0)), abs=1e-9))
     assert values(station_reports.parking_clusters(spark, data_dir)) == expected
+
+
+def test_no_step_of_page_rank_broadcasts_the_graph(spark, monkeypatch):
+    plans, store = [], graphs.materialize
+
+    def recording(rows):
+        if "target" in rows.columns:
+            rows.collect()
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return store(rows)
+
+    monkeypatch.setattr(graphs, "materialize", recording)
+    scores = graphs.page_rank(*graph(spark, 2, {(0, 1): 1, (1, 0): 1}))
+    assert dict(values(scores)) == pytest.approx({0: 0.5, 1: 0.5})
+    assert plans and not any("BroadcastExchange" in plan for plan in plans)

@@ -139,9 +139,9 @@ def _start(links: DataFrame, *values: str) -> DataFrame:
 
 
 def _send(values: DataFrame, links: DataFrame) -> DataFrame:
-    """Each link with the values of its source."""
+    """Each link with the values of its source. A broadcast would take all nodes through the driver at every step."""
     copies = values.selectExpr("id AS src", "* EXCEPT (id, slices)", "explode(sequence(0L, slices - 1)) AS slice")
-    return copies.join(links, ["src", "slice"])
+    return copies.hint("shuffle_hash").join(links, ["src", "slice"])
 
 
 def _gather(messages: DataFrame, *aggregates: str) -> DataFrame:
