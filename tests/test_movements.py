@@ -1,7 +1,9 @@
 import logging
 import random
 
-from tests.feed_builders import sighting
+import pytest
+
+from tests.feed_builders import bike, city, kerb, poll, sighting
 from tests.support import assert_same_rows, at, frame, values, write_tables
 from velolake.functions.times import TimeRange
 from velolake.operators import merges, movements
@@ -170,3 +172,23 @@ def test_sightings_without_time_or_bike_still_give_a_last_status(spark):
     rows = [(1, None, "timeless"), (2, None, "timeless"), (1, None, "b1"), (3, at(0), "b1"), (4, at(60), None)]
     status = merges.last_status(frame(spark, "bike_status", rows))
     assert values(status, "bike_number", "snapshot_id") == [(None, 4), ("b1", 3), ("timeless", 1)]
+
+
+@pytest.fixture
+def ranked_sightings(monkeypatch):
+    """How many sightings each derivation of the last status had to sort."""
+    counts, rank = [], merges.leading_rows
+    monkeypatch.setattr(merges, "leading_rows", lambda rows, *order: counts.append(rows.count()) or rank(rows, *order))
+    return counts
+
+
+@pytest.fixture
+def long_history(tmp_path):
+    """A bike that stood still for 500 polls, and a landed poll in which it has moved."""
+    stored, landed = [sighting(n, 60 * n, 49.0) for n in range(500)], poll(500, 30_000, city(1, kerb(49.1, bike("b1"))))
+    return write_tables(tmp_path, bike_status=stored, places=PLACES, live_polls=[landed])
+
+
+def test_advancing_the_last_status_sorts_one_stored_sighting_per_bike(spark, long_history, ranked_sightings):
+    assert values(tracking.bike_last_status(spark, long_history), "snapshot_id") == [500]
+    assert ranked_sightings == [1]
