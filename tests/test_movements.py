@@ -192,3 +192,8 @@ def long_history(tmp_path):
 def test_advancing_the_last_status_sorts_one_stored_sighting_per_bike(spark, long_history, ranked_sightings):
     assert values(tracking.bike_last_status(spark, long_history), "snapshot_id") == [500]
     assert ranked_sightings == [1]
+
+
+def test_the_first_incremental_load_sorts_one_stored_sighting_per_bike(spark, long_history, ranked_sightings):
+    assert values(tracking.movements_incremental(spark, long_history), *movements.MOVEMENT_KEY) == [("b1", 499, 500)]
+    assert ranked_sightings == [1]
