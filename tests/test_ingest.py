@@ -12,7 +12,9 @@ from velolake.jobs import all_jobs
 from velolake.operators import movements
 from velolake.plans import dimensions, ingest, predictions, tracking
 from velolake.plans.feeds import flat
+from velolake.session import session_options
 from velolake.settings import LoadSettings
+from velolake.sources import polls
 from velolake.sources.warehouse import Warehouse
 from velolake.streaming import collector
 
@@ -210,3 +212,17 @@ def test_every_model_runs_in_a_session_that_has_loaded_and_observed(spark, loade
     for job in all_jobs().values():
         if job.__module__ == predictions.__name__:
             assert job(spark, data_dir).collect()
+
+
+def test_a_large_batch_in_one_file_is_parsed_by_all_cores(spark, tmp_path, monkeypatch):
+    def parse(landed, original=polls.parse_polls):
+        sizes.extend(values(landed.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count"))
+        return original(landed)
+
+    sizes, cores = [], spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(polls, "parse_polls", parse)
+    data = write_tables(tmp_path, live_polls=[raw_poll(n, n, "made-up outage page") for n in range(100 * cores)])
+    # With this setting, a small file counts as a large one.
+    with session_options(spark, {"spark.sql.files.openCostInBytes": "1"}):
+        ingest.load_polls(Warehouse.for_writing(spark, None), Warehouse(spark, data).read("live_polls"))
+    assert (len(sizes), sum(sizes)) == (cores, 100 * cores) and max(sizes) < 150

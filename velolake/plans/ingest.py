@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from velolake.operators import fleet, gaps, merges
 from velolake.operators.frames import stack, summarize
-from velolake.operators.joins import spread
 from velolake.plans import activity, state, tracking
 from velolake.plans.feeds import landed_polls
 from velolake.plans.state import POLL
@@ -43,7 +42,7 @@ def load_polls(warehouse: Warehouse, landed: DataFrame, settings: LoadSettings =
     with scratch_scope():
         landing = state.Landing(warehouse, landed)
         # The JSON is parsed once. Each table then reads only its own nested columns of the result.
-        parsed, first_status = state.stage_load(warehouse, polls.parse_polls(spread(landing.unseen())))
+        parsed, first_status = state.stage_load(warehouse, polls.parse_polls(landing.dealt_out()))
         tracked = tracking.Tracking(warehouse, landing, parsed, first_status)
         if not tracked.homes:
             _quarantine(warehouse, polls.rejected_rows(parsed))

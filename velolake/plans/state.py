@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from velolake.functions.times import HOUR, MICROS, NO_TIME, TimeRange, day_key
 from velolake.operators import fleet, gaps, merges
 from velolake.operators.frames import stack, summarize
-from velolake.operators.joins import drop_repeats, few_values, gathered, lookup, narrowed
+from velolake.operators.joins import drop_repeats, few_values, gathered, lookup, narrowed, spread
 from velolake.session import concurrently
 from velolake.sources.catalog import NO_PERIOD, TABLES
 from velolake.sources.scratch import materialize
@@ -17,6 +17,9 @@ from velolake.sources.warehouse import Warehouse
 POLL = ["snapshot_id", "fetched_at"]
 
 _STAGED_BYTES_PER_TASK = 8 << 20
+_DEALT_POLLS_PER_TASK = 20_000
+# How many times a core's share of the polls one input split may hold before they are dealt out.
+_UNEVEN_SHARE = 1.25
 
 
 def last_status(data: Warehouse) -> DataFrame:
@@ -114,7 +117,9 @@ class Landing:
 
     def __init__(self, warehouse: Warehouse, landed: DataFrame) -> None:
         self._warehouse, self._landed = warehouse, landed
-        deliveries = materialize(landed.groupBy("domain", *POLL).count())
+        placed = landed.selectExpr("domain", *POLL, "spark_partition_id() AS split")
+        deliveries = materialize(summarize(placed, ["domain", *POLL], "count(*) AS count", "min(split) AS split"))
+        self._splits = deliveries.groupBy("split").count()
         timed = lookup(deliveries, feed_last_seen(warehouse).toDF("domain", "known_until"), ["domain"])
         late, repeated = "fetched_at <= known_until", "count > 1"
         found = Stretches.by_condition(timed, "fetched_at", late=late, fresh=f"({late}) IS NOT TRUE", repeated=repeated)
@@ -137,5 +142,16 @@ class Landing:
         known = self._polls.join(stack(*(rows.select(POLL) for rows in seen)), POLL, "left_semi")
         return lookup(polls, known, POLL, "left_anti")
 
+    def dealt_out(self) -> DataFrame:
+        """The `unseen` polls, in tasks that keep every core parsing.
+
+        A batch of any size may lie in a few files that cannot be split. Large batches that are even stay in place.
+        """
+        cores = self._warehouse.spark.sparkContext.defaultParallelism
+        total, most = self._splits.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
+        if most * cores <= _UNEVEN_SHARE * total:
+            return spread(self.unseen())
+        return self.unseen().repartition(cores * (1 + total // (cores * _DEALT_POLLS_PER_TASK)), "snapshot_id")
+
     def _stored_for_late(self, table: str, poll_id: str) -> DataFrame:
         return narrowed(self._late.read(self._warehouse, table), poll_id, self._late_ids)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from velolake.functions.times import TimeRange
 from velolake.operators import merges, movements
 from velolake.operators.frames import stack
-from velolake.operators.joins import lookup, spread
+from velolake.operators.joins import lookup
 from velolake.plans import state
 from velolake.plans.feeds import flat
 from velolake.plans.state import POLL, Landing
@@ -72,7 +72,7 @@ def track_polls(warehouse: Warehouse, landed: DataFrame, settings: LoadSettings
     """
     with scratch_scope():
         landing = Landing(warehouse, landed)
-        parsed = polls.accepted(polls.parse_polls(spread(landing.unseen()), ("place", "bike")))
+        parsed = polls.accepted(polls.parse_polls(landing.dealt_out(), ("place", "bike")))
         parsed, first_status = state.stage_load(warehouse, parsed.drop("payload"))
         tracked = Tracking(warehouse, landing, parsed, first_status)
         warehouse.commit(
