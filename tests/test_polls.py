@@ -4,6 +4,7 @@ from tests.feed_builders import bike, city, kerb, poll, raw_poll, station
 from tests.support import frame, values
 from velolake.plans.feeds import flat
 from velolake.sources import polls
+from velolake.sources.scratch import materialize
 
 
 def parse(spark, *landed):
@@ -116,3 +117,12 @@ def test_a_poll_of_several_megabytes_is_read_whole(spark):
     landed = poll(1, 0, city(1, station(5, 49, *fleet)))
     assert len(landed["payload"]) > 3_000_000
     assert polls.sighting_rows(parse(spark, landed)).count() == len(fleet)
+
+
+def test_stored_polls_are_summarised_without_reading_their_lists(spark, capsys):
+    landed = poll(1, 0, city(1, station(5, 49, bike("a"), bike("")), kerb(49, bike("b"))), city(2))
+    overview = polls.overview_rows(materialize(parse(spark, landed, raw_poll(2, 0, None))))
+    assert values(overview, "snapshot_id", "cities", "stations", "bikes") == [(1, 2, 1, 2), (2, 0, 0, 0)]
+    overview.explain("formatted")
+    (read,) = (line for line in capsys.readouterr().out.splitlines() if line.startswith("ReadSchema"))
+    assert "array" not in read

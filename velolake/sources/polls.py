@@ -76,7 +76,7 @@ _VERSION = "struct(fetched_at, snapshot_id AS document_id, 0 AS position) AS ver
 
 
 def parse_polls(polls: DataFrame, levels: tuple[str, ...] = LEVELS) -> DataFrame:
-    """Add each poll's `country` and its `reject_reason`, which is null for a poll that can be loaded.
+    """Add each poll's `country`, its numbers of `entries`, and its `reject_reason`: null if it can be loaded.
 
     Of levels not named in `levels`, only keys and positions are parsed.
     """
@@ -89,17 +89,22 @@ def parse_polls(polls: DataFrame, levels: tuple[str, ...] = LEVELS) -> DataFrame
     city = {**fields("city", _CITY, "uid"), "places": [place]}
     country = {**fields("country", _COUNTRY, "domain"), "cities": [city]}
 
+    entries = {"cities": _CITY_UIDS, "stations": _STATION_UIDS, "bikes": _BIKE_NUMBERS}
+    keys = ", ".join(f"'{name}', {listed}" for name, listed in entries.items())
+    counts = ", ".join(f"'{name}', coalesce(array_size(listed.{name}), 0)" for name in entries)
     reject_reason = f"""CASE
         WHEN unreadable THEN 'bad_json'
         WHEN country.domain IS NULL THEN 'no_country'
-        WHEN {_has_null_or_repeat(_CITY_UIDS)} THEN 'bad_city'
-        WHEN {_has_null_or_repeat(_STATION_UIDS)} THEN 'bad_station'
-        WHEN {_has_null_or_repeat(_BIKE_NUMBERS)} THEN 'repeated_bike'
+        WHEN {_has_null_or_repeat("listed.cities")} THEN 'bad_city'
+        WHEN {_has_null_or_repeat("listed.stations")} THEN 'bad_station'
+        WHEN {_has_null_or_repeat("listed.bikes")} THEN 'repeated_bike'
     END"""
+    verdict = f"named_struct('reject_reason', {reject_reason}, 'entries', named_struct({counts}))"
     return (
         polls.selectExpr("*", f"{once(parse_object('payload', {'countries': [country]}))} AS document")
         .selectExpr(*polls.columns, "document IS NULL AS unreadable", "get(document.countries, 0) AS country")
-        .selectExpr(*polls.columns, f"{once(reject_reason)} AS reject_reason", "country")
+        .selectExpr("*", f"{once(let('listed', f'named_struct({keys})', verdict))} AS verdict")
+        .selectExpr(*polls.columns, "verdict.reject_reason", "country", "verdict.entries")
     )
 
 
@@ -108,15 +113,14 @@ def accepted(parsed: DataFrame) -> DataFrame:
 
 
 def overview_rows(parsed: DataFrame) -> DataFrame:
-    """What each poll holds, loadable or not."""
-    entries = {"cities": _CITY_UIDS, "stations": _STATION_UIDS, "bikes": _BIKE_NUMBERS}
+    """What each poll holds, loadable or not. Of stored polls, this reads none of the nested lists."""
     return parsed.selectExpr(
         "snapshot_id",
         "domain",
         "fetched_at",
         "octet_length(payload) AS payload_bytes",
         "country.domain AS country_domain",
-        *(f"coalesce(array_size({keys}), 0) AS {name}" for name, keys in entries.items()),
+        "entries.*",
         "reject_reason",
     )
 
