@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.feed_builders import bike, city, kerb, poll, sighting
-from tests.support import assert_same_rows, at, data_files, duckdb_over, records, values, write_tables
+from tests.support import assert_same_rows, at, data_files, duckdb_over, records, rows_read, values, write_tables
 from velolake import sql_forms
 from velolake.jobs import all_jobs
 from velolake.plans import compaction
@@ -252,3 +252,14 @@ def test_a_table_is_not_replayed_onto_itself(spark, tmp_path):
     data = write_tables(tmp_path, bike_status=[sighting(1, 0, 49)])
     with pytest.raises(ValueError, match="output of its own"):
         collector.stream_movements(spark, data, output=data)
+
+
+def test_side_feeds_are_loaded_without_reading_the_polls_again(spark, tmp_path, monkeypatch):
+    read = []
+    monkeypatch.setattr(collector, "load_polls", lambda *_: None)
+    monkeypatch.setattr(collector, "load_zones", lambda _, landed: read.append(rows_read(landed)))
+    write_tables(tmp_path / "documents", meta_feeds=[(1, 1, "north", "flexzone", 1, "made-up/zones", at(0), "{}")])
+    start = partial(collector.start_all_feeds, documents=read_inbox(spark, f"{tmp_path}/documents", "meta_feeds"))
+    job = Job(spark, tmp_path, lambda polls, output: start(polls, output=output), "live_polls")
+    job.run(*(poll(n, n) for n in range(50)))
+    assert read == [1]

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from velolake.operators import gaps, movements
 from velolake.operators.frames import stack, summarize
+from velolake.operators.joins import gathered
 from velolake.plans import state
 from velolake.plans.dimensions import load_vehicle_types, load_zones
 from velolake.plans.ingest import load_polls, poll_report
@@ -26,6 +27,7 @@ from velolake.streaming import pairing
 from velolake.streaming.runner import checkpoint_of, read_inbox, replay, start_loading
 
 _MOVEMENT_JOB = "bike_movements"
+_DOCUMENT_BYTES_PER_TASK = 256 << 10
 
 
 def start_ingest(
@@ -61,8 +63,9 @@ def start_all_feeds(
 
     def load(warehouse: Warehouse, batch: DataFrame, _: str) -> None:
         load_polls(warehouse, batch.where("is_poll").select(TABLES["live_polls"].schema.names), settings)
+        staged = _staged_documents(batch)
         for load_documents, sources in side_feeds.items():
-            landed = batch.where(batch["source"].isin(*sources)).select(TABLES["meta_feeds"].schema.names)
+            landed = staged.where(staged["source"].isin(*sources))
             if not landed.isEmpty():
                 load_documents(warehouse, landed)
 
@@ -173,6 +176,13 @@ def stream_gaps(spark: SparkSession, data_dir: str, output: str | None = None) -
     return replay(Warehouse(spark, data_dir), {"snapshots": "snapshot_id"}, start_gaps, output).read("snapshot_gaps")
 
 
+def _staged_documents(batch: DataFrame) -> DataFrame:
+    """A mixed batch's side-feed documents, stored in even files. Each read of the batch decodes all its polls too."""
+    documents = batch.where("is_poll IS NULL").select(TABLES["meta_feeds"].schema.names)
+    dealt = documents.repartition(batch.sparkSession.sparkContext.defaultParallelism, "fetch_id")
+    return gathered(materialize(dealt), _DOCUMENT_BYTES_PER_TASK)
+
+
 def _first_status(spark: SparkSession, output: str) -> DataFrame:
     """A stream of the output's last status at the job's first run, which is set aside then."""
     warehouse, inbox = Warehouse.for_writing(spark, output), checkpoint_of(output, f"{_MOVEMENT_JOB}_start")
