@@ -7,9 +7,10 @@ from tests.feed_builders import bike, city, kerb, poll, sighting
 from tests.support import assert_same_rows, at, frame, values, write_tables
 from velolake.functions.times import TimeRange
 from velolake.operators import merges, movements
-from velolake.plans import tracking, trip_reports
+from velolake.plans import state, tracking, trip_reports
 from velolake.session import session_options
 from velolake.settings import LoadSettings
+from velolake.sources import polls
 from velolake.sources.warehouse import Warehouse
 from velolake.streaming import collector
 from velolake.streaming.runner import read_inbox
@@ -197,3 +198,12 @@ def test_advancing_the_last_status_sorts_one_stored_sighting_per_bike(spark, lon
 def test_the_first_incremental_load_sorts_one_stored_sighting_per_bike(spark, long_history, ranked_sightings):
     assert values(tracking.movements_incremental(spark, long_history), *movements.MOVEMENT_KEY) == [("b1", 499, 500)]
     assert ranked_sightings == [1]
+
+
+def test_a_load_flattens_its_sightings_once_for_all_readers(spark, tmp_path, capsys):
+    warehouse = Warehouse.for_writing(spark, str(tmp_path))
+    landed = frame(spark, "live_polls", [poll(1, 0, city(1, kerb(49, bike("b1"), bike("b2"))))])
+    tracked = tracking.Tracking(warehouse, state.Landing(warehouse, landed), polls.parse_polls(landed), None)
+    tracked.sightings.explain()
+    assert "Generate" not in capsys.readouterr().out
+    assert values(tracked.sightings, "bike_number") == ["b1", "b2"]

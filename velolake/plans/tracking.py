@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from velolake.functions.times import TimeRange
 from velolake.operators import merges, movements
 from velolake.operators.frames import stack
-from velolake.operators.joins import lookup
+from velolake.operators.joins import gathered, lookup
 from velolake.plans import state
 from velolake.plans.feeds import flat
 from velolake.plans.state import POLL, Landing
@@ -21,6 +21,8 @@ from velolake.sources.warehouse import Periods, Rows, Warehouse
 
 log = logging.getLogger(__name__)
 
+_SIGHTING_BYTES_PER_TASK = 1 << 20
+
 
 class Tracking:
     """The one pairing step of all jobs that take polls: their movements, and the state that these were judged by.
@@ -34,7 +36,8 @@ class Tracking:
         self._warehouse, self._landing, self._parsed = warehouse, landing, parsed
         self.bucket = network_bucket(warehouse.spark)
         self.homes = buckets_of(polls.accepted(parsed).selectExpr(self.bucket))
-        self.sightings = polls.sighting_rows(parsed, self.bucket)
+        # Flattening decodes the polls whole, while most of the many readers of sightings need only a few columns.
+        self.sightings = gathered(materialize(polls.sighting_rows(parsed, self.bucket)), _SIGHTING_BYTES_PER_TASK)
         self._status = Upsert(warehouse, "bike_last_status", self.sightings, self.homes, first_status)
         self._places = Upsert(warehouse, "places", polls.station_rows(parsed, self.bucket), self.homes)
 
