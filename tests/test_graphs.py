@@ -194,3 +194,19 @@ def test_no_step_of_page_rank_broadcasts_the_graph(spark, monkeypatch):
     scores = graphs.page_rank(*graph(spark, 2, {(0, 1): 1, (1, 0): 1}))
     assert dict(values(scores)) == pytest.approx({0: 0.5, 1: 0.5})
     assert plans and not any("BroadcastExchange" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("hubs, partners", [(1, 1000), (2, 4)])
+def test_hubs_take_many_partners_in_a_pass_and_end_with_the_same(spark, monkeypatch, hubs, partners):
+    pairs = range(hubs, hubs + 32 * hubs, 2)
+    weights = {(n, n + 1): 8 + n % 3 for n in pairs} | {(n // 2 % hubs, n): 2 for n in pairs}
+    weights |= {(n + 1, n + 3): 1 for n in pairs[:-1:5]}
+    weights |= {(hub, 100 + 2 * n + hub): 4 for hub in range(hubs) for n in range(12)}
+    weights |= {(n, n + 50): 500 for n in range(100, 124)}
+    merges, labelled = [], graphs._labelled
+    monkeypatch.setattr(graphs, "_labelled", lambda nodes, done: merges.append(len(done)) or labelled(nodes, done))
+    monkeypatch.setattr(graphs, "_AHEAD_PARTNERS", partners)
+    ahead = values(graphs.communities(*graph(spark, 174, weights)), "id", "label")
+    monkeypatch.setattr(graphs, "_AHEAD_GROUPS", 0)
+    assert ahead == values(graphs.communities(*graph(spark, 174, weights)), "id", "label")
+    assert merges[0] < merges[1]

@@ -4,9 +4,14 @@ Edges are read more than once, so callers store them first. Each pass is written
 folder, which keeps lineage short: a lost executor costs one pass at most. Only the result stays there.
 """
 
+import json
+from collections import Counter, defaultdict
 from itertools import count
+from math import sqrt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from velolake.operators.frames import stack, summarize
 from velolake.operators.joins import lookup, lookup_all
@@ -19,6 +24,11 @@ _RANK_STEPS_PER_PASS = 8
 _RANK_MOMENTUM = 0.25
 _PATH_STEPS_PER_PASS = 4
 
+# These bound what a look ahead collects. They decide how many passes it saves, and never the result.
+_AHEAD_GROUPS = 8
+_AHEAD_PARTNERS = 1000
+_AHEAD_EDGES = 20_000
+
 
 @materialized
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -112,10 +122,13 @@ def communities(nodes: DataFrame, edges: DataFrame, min_affinity: float = 0.1) -
             f"max(if(src = dst, NULL, {closeness})) AS partner",
         )
         joining = groups.where(f"share_inside < 0.5 OR partner.affinity >= {min_affinity}D")
-        choices = materialize(joining.selectExpr("id", "partner.dst AS target"))
-        if choices.isEmpty():
+        choices = materialize(joining.selectExpr("id", "partner.dst AS target", "partner.affinity"))
+        if not (first := choices.take(_AHEAD_GROUPS + 1)):
             return _labelled(nodes, merges)
-        merges.append(materialize(_nearby_roots(choices)))
+        choices = choices.drop("affinity")
+        only_hubs = len(first) <= _AHEAD_GROUPS and all(choice.affinity < min_affinity for choice in first)
+        ahead = _merges_ahead(edges, choices, min_affinity) if only_hubs else None
+        merges.append(materialize(_nearby_roots(choices) if ahead is None else ahead))
         edges = summed(_redirected(edges, merges[-1], "src", "dst"))
 
 
@@ -167,6 +180,63 @@ def _nearby_roots(choices: DataFrame) -> DataFrame:
     return arrived.selectExpr("id", "least(next, after_next) AS target")
 
 
+def _merges_ahead(edges: DataFrame, choices: DataFrame, min_affinity: float) -> DataFrame | None:
+    """What the next passes would merge while only a few hubs still grow, or None if not even one can be foreseen.
+
+    A hub takes one partner in each pass, and needs more of them the larger the graph is. Which ones follows from
+    its closest partners and their edges, as long as its choice is closer than the last of those.
+    """
+    hubs = F.broadcast(choices.selectExpr("id AS src"))
+    sizes = summarize(edges, ["src AS dst"], "double(sum(weight)) AS total", "count(*) AS degree")
+    links = lookup(edges, sizes, ["dst"]).selectExpr(
+        "* EXCEPT (weight)", "double(weight) AS weight", "xxhash64(dst) AS draw", "weight / sqrt(total) AS pull"
+    )
+    own = materialize(links.join(hubs, "src", "left_semi"))
+    place = "row_number() OVER (PARTITION BY src ORDER BY pull DESC, dst) AS place"
+    closest = materialize(own.where("src <> dst").selectExpr("*", place).where(f"place <= {_AHEAD_PARTNERS}"))
+    partners = closest.selectExpr("dst AS src", "place", "degree").join(hubs, "src", "left_anti")
+    partners = partners.selectExpr("src", f"sum(degree) OVER (ORDER BY place) <= {_AHEAD_EDGES} AS fits").where("fits")
+    theirs = materialize(links.join(F.broadcast(partners), "src", "left_semi"))
+    met = F.broadcast(stack(closest, theirs, choices.selectExpr("id AS dst")).select("dst"))
+    horizons = summarize(closest, ["src"], f"max(if(place = {_AHEAD_PARTNERS}, pull, 0))").collect()
+    targets = _grown(stack(theirs, own.join(met, "dst", "left_semi")).collect(), dict(horizons), min_affinity)
+    if not targets:
+        return None
+    moves = F.lit(json.dumps([{"id": node, "target": target} for node, target in targets.items()]))
+    return edges.sparkSession.range(0, 1, 1, 1).select(F.inline(F.from_json(moves, ArrayType(choices.schema))))
+
+
+def _grown(nearby: list[Row], horizons: dict, min_affinity: float) -> dict:
+    """Where nodes end up while all hubs join separate partners in step. No unseen node outpulls a hub's horizon."""
+    weights, total, draw, absorbed = defaultdict(Counter), {}, {}, {}
+    for edge in nearby:
+        weights[edge.src][edge.dst], total[edge.dst], draw[edge.dst] = edge.weight, edge.total, edge.draw
+
+    def sure_partner(hub: object) -> object | None:
+        offers = [
+            (weight / sqrt(total[hub] * total[node]), draw[hub] ^ draw[node], node)
+            for node, weight in weights[hub].items()
+            if node != hub
+        ]
+        if not offers or weights[hub][hub] / total[hub] >= 0.5:
+            return None
+        affinity, _, node = max(offers)
+        is_closest = weights[hub][node] / sqrt(total[node]) > horizons[hub] * (1 + 1e-9)
+        return node if is_closest and affinity < min_affinity and node in weights and node not in horizons else None
+
+    while True:
+        partners = {hub: sure_partner(hub) for hub in horizons}
+        if len(set(partners.values()) - {None}) < len(partners):
+            return {node: group for group, nodes in absorbed.items() for node in nodes}
+        for hub, partner in partners.items():
+            weights[partner].update(weights.pop(hub))
+            for neighbours in weights.values():
+                if hub in neighbours:
+                    neighbours[partner] += neighbours.pop(hub)
+            total[partner] += total[hub]
+            horizons[partner], absorbed[partner] = horizons.pop(hub), [*absorbed.pop(hub, ()), hub]
+
+
 def _labelled(nodes: DataFrame, merges: list[DataFrame]) -> DataFrame:
     """Label each node with where the merges, one after the other, took it."""
     labelled = nodes.selectExpr("*", "id AS label")
