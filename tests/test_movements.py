@@ -12,7 +12,7 @@ from velolake.session import session_options
 from velolake.settings import LoadSettings
 from velolake.sources import polls
 from velolake.sources.warehouse import Warehouse
-from velolake.streaming import collector
+from velolake.streaming import collector, pairing
 from velolake.streaming.runner import read_inbox
 
 METRE = 1 / 111_209.7
@@ -207,3 +207,17 @@ def test_a_load_flattens_its_sightings_once_for_all_readers(spark, tmp_path, cap
     tracked.sightings.explain()
     assert "Generate" not in capsys.readouterr().out
     assert values(tracked.sightings, "bike_number") == ["b1", "b2"]
+
+
+def test_sightings_reach_pandas_as_one_column_and_come_back_exact(spark, tmp_path):
+    most, fields = 2**63 - 1, ("snapshot_id", "fetched_at", "place_uid")
+    rows = [sighting(-most, -2 * 10**9, 49.0, -1), sighting(-1, 0, 49.1, 0), sighting(most, 60, 49.2, most)]
+    inbox = read_inbox(spark, write_tables(tmp_path / "inbox", bike_status=rows), "bike_status")
+    pairs, found = pairing.moved_pairs(inbox, inbox.where("bike_number = 'none'")), []
+    assert pairs._jdf.queryExecution().analyzed().child().child().output().size() == 2
+
+    ends = [f"{end}.{name}" for end in ("earlier", "later") for name in fields]
+    writer = pairs.writeStream.foreachBatch(lambda batch, _: found.extend(batch.select(ends).collect()))
+    writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "state")).awaitTermination()
+    first, second, third = sorted(frame(spark, "bike_status", rows).select(*fields).collect())
+    assert sorted(found) == [first + second, second + third]

@@ -9,15 +9,9 @@ from collections.abc import Callable, Iterable, Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-# A sighting without nulls in its integers, which pandas would turn into floats.
-_FIELDS = {
-    "snapshot_id": ("bigint", "snapshot_id"),
-    "micros": ("bigint", "unix_micros(fetched_at)"),
-    "lat": ("double", "coalesce(lat, double('NaN'))"),
-    "lng": ("double", "coalesce(lng, double('NaN'))"),
-    "has_place": ("boolean", "place_uid IS NOT NULL"),
-    "place_uid": ("bigint", "coalesce(place_uid, 0)"),
-}
+_STATE = (
+    "highest_id bigint, snapshot_id bigint, micros bigint, lat double, lng double, has_place boolean, place_uid bigint"
+)
 _ENDS = ("earlier", "later")
 
 
@@ -29,23 +23,15 @@ def moved_pairs(sightings: DataFrame, known: DataFrame) -> DataFrame:
     replaces the status only if it is strictly newer, so a late one is paired backwards. One that is neither newer
     nor has a higher id than all before it is taken for a repeat. Sightings without id or time are ignored.
     """
-
-    def layout(prefix: str) -> str:
-        return ", ".join(f"{prefix}{name} {kind}" for name, (kind, _) in _FIELDS.items())
-
-    def flattened(rows: DataFrame, is_new: bool) -> DataFrame:
-        fields = (f"{value} AS {name}" for name, (_, value) in _FIELDS.items())
-        return rows.selectExpr("bike_number", f"{is_new} AS is_new", *fields)
-
-    rows = flattened(sightings, True).union(flattened(known, False)).dropna(subset=["snapshot_id", "micros"])
+    rows = _packed(sightings, is_new=True).union(_packed(known, is_new=False))
     pairs = rows.groupBy("bike_number").applyInPandasWithState(
         _pairing_function(),
-        outputStructType=f"bike_number string, {layout('earlier_')}, {layout('later_')}",
-        stateStructType=f"highest_id bigint, {layout('')}",
+        outputStructType="bike_number string, earlier array<double>, later array<double>",
+        stateStructType=_STATE,
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
-    return pairs.selectExpr("bike_number", *(f"{_sighting(f'{end}_')} AS {end}" for end in _ENDS))
+    return pairs.selectExpr("bike_number", *(f"{_unpacked(end)} AS {end}" for end in _ENDS))
 
 
 def remembered(spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -64,24 +50,66 @@ def _sighting(prefix: str) -> str:
         nanvl({prefix}lng, NULL) AS lng)"""
 
 
+def _packed(rows: DataFrame, is_new: bool) -> DataFrame:
+    """Each sighting as one array, since every column is converted to pandas anew for each bike and batch.
+
+    It holds `is_new`, id, time, lat, lng, whether there is a place, and the place. The integers go in two halves,
+    which doubles hold exactly.
+    """
+
+    def halves(integer: str) -> str:
+        return f"shiftright(bigint({integer}), 32), {integer} & {2**32 - 1}"
+
+    values = f"""array(
+        {int(is_new)}, {halves("snapshot_id")}, {halves("unix_micros(fetched_at)")},
+        coalesce(lat, double('NaN')), coalesce(lng, double('NaN')),
+        int(place_uid IS NOT NULL), {halves("coalesce(place_uid, 0)")})"""
+    timed = rows.where("snapshot_id IS NOT NULL AND fetched_at IS NOT NULL")
+    return timed.selectExpr("bike_number", f"{values} AS packed")
+
+
+def _unpacked(packed: str) -> str:
+    def whole(index: int) -> str:
+        return f"shiftleft(bigint({packed}[{index}]), 32) | bigint({packed}[{index + 1}])"
+
+    return f"""struct(
+        {whole(1)} AS snapshot_id,
+        timestamp_micros({whole(3)}) AS fetched_at,
+        if({packed}[7] = 1, {whole(8)}, NULL) AS place_uid,
+        nanvl({packed}[5], NULL) AS lat,
+        nanvl({packed}[6], NULL) AS lng)"""
+
+
 def _pairing_function() -> Callable:
     """A nested function is sent to the workers whole, so that they need not have this library."""
-    columns = ["bike_number", *(f"{end}_{name}" for end in _ENDS for name in _FIELDS)]
+    columns = ["bike_number", *_ENDS]
 
     def advance(key: tuple, frames: Iterable, state: GroupState) -> Iterator:
+        import numpy as np
         import pandas as pd
 
-        arrivals = sorted(row[1:] for frame in frames for row in frame.to_numpy(object).tolist())
-        highest_id, *status = state.get if state.exists else (arrivals[0][1], *arrivals[0][1:])
-        pairs = []
-        for is_new, *sighting in arrivals:
-            (snapshot_id, time, lat, lng, *_), (_, known_time, known_lat, known_lng, *_) = sighting, status
-            is_unseen = is_new and (time > known_time or snapshot_id > highest_id)
-            if is_unseen and abs(lat - known_lat) + abs(lng - known_lng) > 0:
-                pairs.append((*key, *status, *sighting))
-            highest_id, status = max(highest_id, snapshot_id), sighting if time > known_time else status
-        state.update((highest_id, *status))
-        if pairs:
+        def wholes(index: int) -> np.ndarray:
+            return rows[:, index].astype(np.int64) << 32 | rows[:, index + 1].astype(np.int64)
+
+        arrivals = np.array([packed for frame in frames for packed in frame["packed"].to_numpy()])
+        arrivals = arrivals[np.lexsort(arrivals.T[::-1])]
+        # The first row is the status from before the batch.
+        rows, has_state = np.concatenate([arrivals[:1], arrivals]), state.exists
+        if has_state:
+            highest_id, snapshot_id, time, *position, place_uid = state.get
+            rows[0] = (0, *divmod(snapshot_id, 2**32), *divmod(time, 2**32), *position, *divmod(place_uid, 2**32))
+        ids, times = wholes(1), wholes(3)
+        highest = np.maximum.accumulate(np.maximum(ids, highest_id) if has_state else ids)
+        is_newer = times[1:] > np.maximum.accumulate(times)[:-1]
+        status = np.maximum.accumulate(np.concatenate([[0], is_newer * np.arange(1, len(rows))]))
+        earlier, last = rows[status[:-1]], status[-1]
+        is_unseen = (arrivals[:, 0] == 1) & (is_newer | (ids[1:] > highest[:-1]))
+        paired = is_unseen & (np.abs(arrivals[:, 5:7] - earlier[:, 5:7]).sum(axis=1) > 0)
+
+        lat, lng, has_place, upper, lower = rows[last, 5:].tolist()
+        place_uid = int(upper) << 32 | int(lower)
+        state.update((int(highest[-1]), int(ids[last]), int(times[last]), lat, lng, bool(has_place), place_uid))
+        if pairs := [(*key, *ends) for ends in zip(earlier[paired].tolist(), arrivals[paired].tolist())]:
             yield pd.DataFrame(pairs, columns=columns, dtype=object)
 
     return advance
