@@ -226,3 +226,17 @@ def test_a_large_batch_in_one_file_is_parsed_by_all_cores(spark, tmp_path, monke
     with session_options(spark, {"spark.sql.files.openCostInBytes": "1"}):
         ingest.load_polls(Warehouse.for_writing(spark, None), Warehouse(spark, data).read("live_polls"))
     assert (len(sizes), sum(sizes)) == (cores, 100 * cores) and max(sizes) < 150
+
+
+def test_a_late_poll_does_not_make_the_report_read_the_history_since(spark, tmp_path):
+    snapshots = [(1000, at(0), "north"), (1001, at(900), "north")]
+    data = write_tables(
+        tmp_path,
+        live_polls=[poll(1000, 0), poll(1001, 900)],
+        snapshots=snapshots,
+        bike_status=[sighting(n, n, 49.0) for n in range(900)],
+    )
+    warehouse = Warehouse.for_writing(spark, data)
+    report = ingest.poll_report(warehouse, warehouse.read("live_polls"))
+    assert values(report, "snapshot_id", "bikes") == [(1000, 0), (1001, 0)]
+    assert rows_read(report) == 4

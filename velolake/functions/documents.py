@@ -5,7 +5,7 @@ a Spark type or one of the two kinds of text below. Spark's own `string` takes a
 text, so strict text is read as a variant and checked.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from velolake.functions.expressions import let
 
@@ -67,15 +67,29 @@ def parse_object(json_text: str, shape: Shape) -> str:
     flagged = {**shape, "flawed": "string"}
     parsed = _from_json(json_text, flagged)
     if _has_object_lists(shape):
-        # One stray element makes `from_json` drop its whole array. A cast from variant drops only the element, so
-        # documents with a type error are read again that way or, as variants refuse repeated keys, level by level.
-        mended = f"to_json(try_cast(try_parse_json({json_text}) AS {_spark_type(shape, lambda leaf: 'variant')}))"
-        again = f"coalesce({_from_json(mended, flagged)}, {_by_level(json_text, flagged)})"
-        parsed = let("quick", parsed, f"if(quick.flawed IS NULL, quick, {again})")
+        parsed = let("quick", parsed, f"if(quick.flawed IS NULL, quick, {_read_again(json_text, shape)})")
     return f"if({_is_one_object(json_text)}, {let('parsed', parsed, _checked('parsed', shape))}, NULL)"
 
 
+def parse_large_object(json_text: str, shape: dict[str, Shape]) -> str:
+    """`parse_object` for long lists of objects. An absent object may be null here, instead of having null fields.
+
+    Checking texts one by one costs more than parsing them. That is spared if one search of the document finds
+    no doubtful text.
+    """
+    flagged = {**shape, "flawed": "string"}
+    checked = let("parsed", _from_json(json_text, flagged), _checked("parsed", flagged))
+    quick = f"if({_has_doubtful_text(json_text, shape)}, {checked}, {_from_json(json_text, flagged, 'string')})"
+    sound = ", ".join(f"'{name}', quick.`{name}`" for name in shape)
+    again = let("parsed", _read_again(json_text, shape), _checked("parsed", shape))
+    parsed = let("quick", quick, f"if(quick.flawed IS NULL, named_struct({sound}), {again})")
+    return f"if({_is_one_object(json_text)}, {parsed}, NULL)"
+
+
 _CHECKS = {TEXT: text, TEXT_OR_NUMBER: text_or_number}
+# How the values begin that Spark's `string` reads just as the checks would.
+_PLAIN_VALUES = {TEXT: '"|null', TEXT_OR_NUMBER: r'"|null|(?:0|-?[1-9][0-9]{0,17})[\s,}]'}
+_PLAIN_LIST = r'null|\[(?:[\s,]|null|"[^"\\]*+")*+\]'
 
 
 def _json_text(variant: str) -> str:
@@ -89,11 +103,42 @@ def _is_one_object(json_text: str) -> str:
     return let("items", items, f"size(items) = 2 AND get(items, 0) IS NOT NULL AND get(items, 1)._seal = {seal}")
 
 
-def _from_json(json_text: str, shape: Shape) -> str:
-    schema = _spark_type(shape, lambda leaf: "variant" if leaf in _CHECKS else leaf)
+def _from_json(json_text: str, shape: Shape, text_type: str = "variant") -> str:
+    schema = _spark_type(shape, lambda leaf: text_type if leaf in _CHECKS else leaf)
     return f"from_json({json_text}, '{schema}', {_STRICT_JSON})"
 
 
+def _read_again(json_text: str, shape: dict[str, Shape]) -> str:
+    """Parse a document with a type error.
+
+    One stray element makes `from_json` drop its whole array. A cast from variant drops only the element, so
+    the document is read that way or, as variants refuse repeated keys, level by level.
+    """
+    flagged = {**shape, "flawed": "string"}
+    mended = f"to_json(try_cast(try_parse_json({json_text}) AS {_spark_type(shape, lambda leaf: 'variant')}))"
+    return f"coalesce({_from_json(mended, flagged)}, {_by_level(json_text, flagged)})"
+
+
+def _has_doubtful_text(json_text: str, shape: Shape) -> str:
+    """Whether any key that is named like a text field, or may be so behind escapes, has other than a plain value."""
+    names: dict[str, list[str]] = {}
+    for name, plain in dict.fromkeys(_text_fields(shape)):
+        names.setdefault(plain, []).append(name)
+    doubtful = "|".join(rf'(?:{"|".join(keys)})"\s*+:\s*+(?!{plain})' for plain, keys in names.items())
+    return rf"""({json_text} RLIKE r'"(?=\w)(?:{doubtful})' OR {json_text} RLIKE r'\\u00[3-7]')"""
+
+
+def _text_fields(shape: Shape, name: str = "", in_list: bool = False) -> Iterator[tuple[str, str]]:
+    """The name of each field that holds text, at any depth, and the pattern of its plain values."""
+    if isinstance(shape, dict):
+        for field, part in shape.items():
+            yield from _text_fields(part, field)
+    elif isinstance(shape, list):
+        yield from _text_fields(shape[0], name, in_list=True)
+    elif shape in _CHECKS:
+        yield name, _PLAIN_LIST if in_list else _PLAIN_VALUES[shape]
+
+
 def _has_object_lists(shape: Shape) -> bool:
     return "array<struct" in _spark_type(shape, str)
 

@@ -98,12 +98,17 @@ def poll_report(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
         "bikes": warehouse.read("bike_status", span),
         "movements": tracking.on_arrival(warehouse, span).selectExpr(*(f"end_{name} AS {name}" for name in POLL)),
     }
+    # One late poll stretches the span over much of the history, which the range of ids can still rule out.
+    lowest, highest = landed.selectExpr("min(snapshot_id)", "max(snapshot_id)").first()
+    entries = stack(*(table.selectExpr(*POLL, f"true AS {name}") for name, table in counted.items()))
     rows = stack(
         warehouse.read("snapshots", span).select(*POLL, "domain"),
         landed.selectExpr(*POLL, "true AS is_landed"),
-        *(table.selectExpr(*POLL, f"true AS {name}") for name, table in counted.items()),
+        # Counted apart from the domain, whose maximum would have them all sorted.
+        summarize(entries, POLL, *(f"count({name}) AS {name}" for name in counted)),
     )
-    counts = (f"count({name}) AS {name}" for name in counted)
+    rows = rows.where(rows["snapshot_id"].between(lowest, highest) | rows["snapshot_id"].isNull())
+    counts = (f"coalesce(sum({name}), 0) AS {name}" for name in counted)
     report = summarize(rows, POLL, "max(domain) AS domain", "max(is_landed) AS is_landed", *counts)
     return report.where("is_landed AND domain IS NOT NULL").select("snapshot_id", "domain", "fetched_at", *counted)
 

@@ -8,7 +8,7 @@ items, which may use the poll's landed `domain`.
 
 from pyspark.sql import DataFrame
 
-from velolake.functions.documents import TEXT, TEXT_OR_NUMBER, object_json, parse_object
+from velolake.functions.documents import TEXT, TEXT_OR_NUMBER, object_json, parse_large_object
 from velolake.functions.expressions import let, once
 from velolake.sources.catalog import COUNTERS
 
@@ -101,7 +101,7 @@ def parse_polls(polls: DataFrame, levels: tuple[str, ...] = LEVELS) -> DataFrame
     END"""
     verdict = f"named_struct('reject_reason', {reject_reason}, 'entries', named_struct({counts}))"
     return (
-        polls.selectExpr("*", f"{once(parse_object('payload', {'countries': [country]}))} AS document")
+        polls.selectExpr("*", f"{once(parse_large_object('payload', {'countries': [country]}))} AS document")
         .selectExpr(*polls.columns, "document IS NULL AS unreadable", "get(document.countries, 0) AS country")
         .selectExpr("*", f"{once(let('listed', f'named_struct({keys})', verdict))} AS verdict")
         .selectExpr(*polls.columns, "verdict.reject_reason", "country", "verdict.entries")
