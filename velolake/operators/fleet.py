@@ -50,7 +50,8 @@ def polls_in(status_tables: Mapping[str, DataFrame], snapshots: DataFrame) -> Da
 
 def latest_polls(*listed: DataFrame) -> DataFrame:
     """Of the rows of `polls_in`, those at the greatest time of their table and domain."""
-    return leading_rows(stack(*listed), "listed_in, domain", "fetched_at DESC")
+    # A sort is fastest when its first key tells most rows apart.
+    return leading_rows(stack(*listed), "domain, listed_in", "fetched_at DESC")
 
 
 def indicators(

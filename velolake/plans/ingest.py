@@ -143,7 +143,7 @@ def _new_types(warehouse: Warehouse, polled_bikes: DataFrame, is_first: bool) ->
     """The first load also registers the types of all stored bikes."""
     stored_bikes = warehouse.read("bikes") if is_first else warehouse.read_periods("bikes", lambda _: False)
     in_use = merges.types_in_use(stored_bikes, polled_bikes)
-    missing = merges.missing_types(warehouse.read("vehicle_types"), in_use)
+    missing = materialize(merges.missing_types(warehouse.read("vehicle_types"), in_use))
     return None if missing.isEmpty() else missing
 
 

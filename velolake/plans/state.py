@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from velolake.functions.times import HOUR, MICROS, NO_TIME, TimeRange, day_key
 from velolake.operators import fleet, gaps, merges
 from velolake.operators.frames import stack, summarize
-from velolake.operators.joins import drop_repeats, few_values, gathered, lookup, narrowed, spread
+from velolake.operators.joins import drop_repeats, estimated_bytes, few_values, gathered, lookup, narrowed, spread
 from velolake.session import concurrently
 from velolake.sources.catalog import NO_PERIOD, TABLES
 from velolake.sources.scratch import materialize
@@ -16,6 +16,7 @@ from velolake.sources.warehouse import Warehouse
 
 POLL = ["snapshot_id", "fetched_at"]
 
+_SMALL_FILE_BYTES = 1 << 20
 _STAGED_BYTES_PER_TASK = 8 << 20
 _DEALT_POLLS_PER_TASK = 20_000
 # How many times a core's share of the polls one input split may hold before they are dealt out.
@@ -35,7 +36,11 @@ def stage_load(warehouse: Warehouse, parsed: DataFrame) -> tuple[DataFrame, Data
     if warehouse.has("bike_status") and not warehouse.has("bike_last_status"):
         wanted["status"] = last_status(warehouse)
     staged = concurrently(warehouse.spark, {name: partial(materialize, rows) for name, rows in wanted.items()})
-    return gathered(staged["polls"], _STAGED_BYTES_PER_TASK), staged.get("status")
+    polls = staged["polls"]
+    # Gathering makes each reader copy every poll whole before flattening it, which only pays for small files.
+    if estimated_bytes(polls) < len(polls.inputFiles()) * _SMALL_FILE_BYTES:
+        polls = gathered(polls, _STAGED_BYTES_PER_TASK)
+    return polls, staged.get("status")
 
 
 def feed_last_seen(data: Warehouse) -> DataFrame:

@@ -163,7 +163,7 @@ def city_rows(parsed: DataFrame) -> DataFrame:
         "max_lat": "city.bounds.north_east.lat",
     }
     bounds = f"struct({', '.join(f'{value} AS {name}' for name, value in corners.items())})"
-    return _cities(parsed).selectExpr(
+    return _cities(parsed, *_CITY).selectExpr(
         "city.uid AS city_uid",
         "coalesce(nullif(city.domain, ''), nullif(country_domain, ''), nullif(domain, '')) AS domain",
         *(f"city.{name}" for name in ("name", "alias", "lat", "lng", "zoom")),
@@ -178,11 +178,12 @@ def city_rows(parsed: DataFrame) -> DataFrame:
 
 def city_status_rows(parsed: DataFrame) -> DataFrame:
     """Each city's availability. A missing counter is null, not 0."""
-    return _cities(parsed).selectExpr(
+    counters = ("booked_bikes", "set_point_bikes", "available_bikes")
+    return _cities(parsed, "uid", *counters, "bike_types").selectExpr(
         "snapshot_id",
         "fetched_at",
         "city.uid AS city_uid",
-        *(f"city.{name}" for name in ("booked_bikes", "set_point_bikes", "available_bikes")),
+        *(f"city.{name}" for name in counters),
         f"{object_json('city.bike_types')} AS bike_types",
     )
 
@@ -242,14 +243,17 @@ def bike_rows(parsed: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def _cities(parsed: DataFrame) -> DataFrame:
+def _cities(parsed: DataFrame, *fields: str) -> DataFrame:
+    """Each `city` with these fields. Were the list exploded as it is, Spark would read all that is nested in it."""
+    cities = f"arrays_zip({', '.join(f'country.cities.{name}' for name in fields)})"
     return accepted(parsed).selectExpr(
-        "snapshot_id", "fetched_at", "domain", "country.domain AS country_domain", "explode(country.cities) AS city"
+        "snapshot_id", "fetched_at", "domain", "country.domain AS country_domain", f"explode({cities}) AS city"
     )
 
 
 def _places(parsed: DataFrame) -> DataFrame:
-    cities = _cities(parsed).selectExpr("snapshot_id", "fetched_at", "domain", "city.uid AS city_uid", "city.places")
+    cities = _cities(parsed, "uid", "places")
+    cities = cities.selectExpr("snapshot_id", "fetched_at", "domain", "city.uid AS city_uid", "city.places")
     return cities.selectExpr("* EXCEPT (places)", "explode(places) AS place")
 
 
