@@ -4,9 +4,11 @@ import re
 
 import pytest
 
-from tests.feed_builders import bike, city, kerb, poll
-from tests.support import assert_same_rows, frame, values
-from velolake.plans import state
+from tests.feed_builders import bike, city, kerb, poll, sighting, station
+from tests.support import assert_same_rows, at, frame, values, write_tables
+from velolake.operators import joins, merges
+from velolake.plans import state, tracking
+from velolake.session import session_options
 from velolake.sources import polls
 from velolake.sources.warehouse import Warehouse
 
@@ -38,3 +40,58 @@ def test_only_small_files_of_polls_are_gathered(spark, tmp_path, parsed):
     assert "Coalesce" in plan(polls.sighting_rows(small))
     assert "Coalesce" not in plan(polls.sighting_rows(large))
     assert values(polls.sighting_rows(large), "bike_number", "lat") == [("b1", 49), ("b2", 50)]
+
+
+@pytest.fixture
+def crowded(tmp_path, monkeypatch):
+    """Four polls of 500 stations with a bike each, where a task is to sort 50 rows. All bikes move in the third."""
+    monkeypatch.setattr(joins, "_SORTED_ROWS_PER_TASK", 50, raising=False)
+    landed = [
+        poll(number, 60 * number, city(1, *(station(n, 49 + number // 3 / 10, bike(f"b{n}")) for n in range(500))))
+        for number in range(1, 5)
+    ]
+    return write_tables(tmp_path, bike_status=[sighting(0, 0, 48.9)], places=[], live_polls=landed)
+
+
+def largest_inputs(monkeypatch, module, name):
+    """For each call of a step that takes stored and new rows, the most new rows that one task has."""
+    sizes, step = [], getattr(module, name)
+
+    def watched(stored, new, *args, **kwargs):
+        tasks = new.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        sizes.append(max(values(tasks, "count")))
+        return step(stored, new, *args, **kwargs)
+
+    monkeypatch.setattr(module, name, watched)
+    return sizes
+
+
+def test_a_large_batch_is_merged_in_bounded_tasks(spark, crowded, monkeypatch):
+    sightings, stations = (largest_inputs(monkeypatch, merges, name) for name in ("merge_last_status", "merge_rows"))
+    status = values(tracking.bike_last_status(spark, crowded), "place_uid", "bike_number", "snapshot_id")
+    assert status == [(n, f"b{n}", 4) for n in range(500)]
+    assert max(sightings) <= 125 and max(stations) <= 125
+
+
+def test_a_key_that_could_fill_a_task_is_divided(spark):
+    rows = spark.range(1_000_000).selectExpr("'b1' AS bike_number", "id")
+    tasks = joins.portioned(rows, 1_000_000, "bike_number", "id").selectExpr("spark_partition_id() AS task")
+    sizes = values(tasks.groupBy("task").count(), "count")
+    assert sum(sizes) == 1_000_000 and len(sizes) > 1
+    few = rows.limit(10)
+    assert joins.portioned(few, 10, "bike_number", "id") is few
+
+
+def test_late_polls_do_not_bring_the_stored_snapshots_into_memory(spark, tmp_path):
+    stored = [(n, at(60 * n), "north") for n in range(5000)]
+    repeats = [poll(n, 60 * n) for n in range(0, 5000, 20)]
+    landed = frame(spark, "live_polls", [*repeats, poll(5000, 30)])
+    unseen = state.Landing(Warehouse(spark, write_tables(tmp_path, snapshots=stored)), landed).unseen()
+    with session_options(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert [row.snapshot_id for row in unseen.collect()] == [5000]
+    steps, broadcast_rows = [unseen._jdf.queryExecution().executedPlan()], []
+    for step in steps:
+        steps.extend(step.children().apply(n) for n in range(step.children().size()))
+        if step.nodeName() == "BroadcastExchange":
+            broadcast_rows.append(step.metrics().apply("numOutputRows").value())
+    assert max(broadcast_rows) == len(repeats) + 1

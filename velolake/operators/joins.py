@@ -12,6 +12,7 @@ _MIN_ROWS_TO_SALT = 1000
 _SALTS_PER_PARTITION = 8
 # The most keys that are pushed into a scan. Of many more, one would pass every Bloom filter by chance.
 _PUSHED_KEYS = 200
+_SORTED_ROWS_PER_TASK = 250_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -39,6 +40,18 @@ def gathered(rows: DataFrame, task_bytes: int) -> DataFrame:
     return rows.coalesce(1 + estimated_bytes(rows) // task_bytes)
 
 
+def portioned(rows: DataFrame, count: int, key: str, serial: str) -> DataFrame:
+    """Deal `count` rows into tasks of a bounded size, ahead of a step that sorts all that a task reads.
+
+    Input splits are cut by compressed bytes, and may hold many millions of rows. A key, which occurs once for each
+    `serial` number, is only divided if it could fill a task. Rows that fit into one task are left alone.
+    """
+    if count <= _SORTED_ROWS_PER_TASK:
+        return rows
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, 1 + count // _SORTED_ROWS_PER_TASK)
+    return rows.repartition(tasks, key, F.expr(f"{serial} div {_SORTED_ROWS_PER_TASK}"))
+
+
 def lookup(
     facts: DataFrame, dimension: DataFrame, on: list[str], how: str = "left", costly: bool = False
 ) -> DataFrame:

@@ -144,7 +144,8 @@ class Landing:
         seen += [self.stored("rejected_polls")] if self._warehouse.has("rejected_polls") else []
         if not seen:
             return polls
-        known = self._polls.join(stack(*(rows.select(POLL) for rows in seen)), POLL, "left_semi")
+        # A semi join holds its right side in memory, and many late polls may span all of the history.
+        known = stack(*(rows.select(POLL) for rows in seen)).join(self._polls, POLL, "left_semi")
         return lookup(polls, known, POLL, "left_anti")
 
     def dealt_out(self) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from velolake.functions.times import TimeRange
 from velolake.operators import merges, movements
 from velolake.operators.frames import stack
-from velolake.operators.joins import gathered, lookup
+from velolake.operators.joins import gathered, lookup, portioned
 from velolake.plans import state
 from velolake.plans.feeds import flat
 from velolake.plans.state import POLL, Landing
@@ -38,15 +38,18 @@ class Tracking:
         self.homes = buckets_of(polls.accepted(parsed).selectExpr(self.bucket))
         # Flattening decodes the polls whole, while most of the many readers of sightings need only a few columns.
         self.sightings = gathered(materialize(polls.sighting_rows(parsed, self.bucket)), _SIGHTING_BYTES_PER_TASK)
-        self._status = Upsert(warehouse, "bike_last_status", self.sightings, self.homes, first_status)
-        self._places = Upsert(warehouse, "places", polls.station_rows(parsed, self.bucket), self.homes)
+        stations, listed = polls.station_rows(parsed, self.bucket), polls.entry_totals(parsed).first()
+        by_bike = portioned(self.sightings, listed.bikes, "bike_number", "snapshot_id")
+        by_place = portioned(stations, listed.stations, "place_uid", "version.document_id")
+        self._status = Upsert(warehouse, "bike_last_status", by_bike, self.homes, first_status)
+        self._places = Upsert(warehouse, "places", by_place, self.homes)
 
     def movements(self, settings: LoadSettings) -> DataFrame:
         """The movements to append. A place is a station from the poll that lists it on.
 
         Of the stored places, only those that the polls list or that their bikes last stood at are looked up.
         """
-        status, sightings = self._status.stored(), self.unpaired(self.sightings)
+        status, sightings = self._status.stored(), self.unpaired(self._status.updates)
         pairs = movements.arrival_displacements(status, sightings, settings.min_distance_m)
         new = movements.not_yet_stored(pairs, self._landing.stored("bike_movement", "end_snapshot_id"))
         last_stops = status.join(self.sightings.select("bike_number").distinct(), "bike_number", "left_semi")

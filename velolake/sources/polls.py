@@ -125,6 +125,12 @@ def overview_rows(parsed: DataFrame) -> DataFrame:
     )
 
 
+def entry_totals(parsed: DataFrame) -> DataFrame:
+    """One row: how many `stations` and `bikes` the accepted polls list in all."""
+    totals = (f"coalesce(sum(entries.{name}), 0) AS {name}" for name in ("stations", "bikes"))
+    return accepted(parsed).selectExpr(*totals)
+
+
 def listings(parsed: DataFrame) -> DataFrame:
     """Each accepted poll once for every status table, of bikes or cities, that it is `listed_in`."""
     tables = "array_compact(array(if(bikes > 0, 'bike_status', NULL), if(cities > 0, 'city_status', NULL)))"
