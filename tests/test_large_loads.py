@@ -6,7 +6,7 @@ import pytest
 
 from tests.feed_builders import bike, city, kerb, poll, sighting, station
 from tests.support import assert_same_rows, at, frame, values, write_tables
-from velolake.operators import joins, merges
+from velolake.operators import joins, merges, movements
 from velolake.plans import state, tracking
 from velolake.session import session_options
 from velolake.sources import polls
@@ -73,6 +73,15 @@ def test_a_large_batch_is_merged_in_bounded_tasks(spark, crowded, monkeypatch):
     assert max(sightings) <= 125 and max(stations) <= 125
 
 
+def test_a_large_batch_is_paired_in_bounded_tasks(spark, crowded, monkeypatch):
+    pairs, pair = [], movements.arrival_displacements
+    monkeypatch.setattr(movements, "arrival_displacements", lambda *args: pairs.append(pair(*args)) or pairs[0])
+    found = values(tracking.movements_incremental(spark, crowded), *movements.MOVEMENT_KEY)
+    assert found == sorted([("b1", 0, 1), *((f"b{n}", 2, 3) for n in range(500))])
+    tasks_of_shuffles = re.findall(r"hashpartitioning\(.*, (\d+)\)", plan(pairs[0]))
+    assert min(map(int, tasks_of_shuffles)) >= 4 * 500 / 50
+
+
 def test_a_key_that_could_fill_a_task_is_divided(spark):
     rows = spark.range(1_000_000).selectExpr("'b1' AS bike_number", "id")
     tasks = joins.portioned(rows, 1_000_000, "bike_number", "id").selectExpr("spark_partition_id() AS task")

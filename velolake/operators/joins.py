@@ -1,6 +1,6 @@
 """Joins of facts with dimensions that hold up when the dimension is large and one key is hot."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velolake.sources.scratch import materialize
@@ -40,16 +40,21 @@ def gathered(rows: DataFrame, task_bytes: int) -> DataFrame:
     return rows.coalesce(1 + estimated_bytes(rows) // task_bytes)
 
 
+def sorting_tasks(spark: SparkSession, count: int) -> int | None:
+    """How many tasks it takes to sort `count` rows in bounded memory and on all cores; None if one will do."""
+    if count <= _SORTED_ROWS_PER_TASK:
+        return None
+    return max(spark.sparkContext.defaultParallelism, 1 + count // _SORTED_ROWS_PER_TASK)
+
+
 def portioned(rows: DataFrame, count: int, key: str, serial: str) -> DataFrame:
     """Deal `count` rows into tasks of a bounded size, ahead of a step that sorts all that a task reads.
 
     Input splits are cut by compressed bytes, and may hold many millions of rows. A key, which occurs once for each
     `serial` number, is only divided if it could fill a task. Rows that fit into one task are left alone.
     """
-    if count <= _SORTED_ROWS_PER_TASK:
-        return rows
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, 1 + count // _SORTED_ROWS_PER_TASK)
-    return rows.repartition(tasks, key, F.expr(f"{serial} div {_SORTED_ROWS_PER_TASK}"))
+    tasks = sorting_tasks(rows.sparkSession, count)
+    return rows.repartition(tasks, key, F.expr(f"{serial} div {_SORTED_ROWS_PER_TASK}")) if tasks else rows
 
 
 def lookup(

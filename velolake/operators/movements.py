@@ -43,12 +43,13 @@ def displacements(
 
 
 def arrival_displacements(
-    last_status: DataFrame, sightings: DataFrame, min_distance_m: float = MIN_DISTANCE_M
+    last_status: DataFrame, sightings: DataFrame, min_distance_m: float = MIN_DISTANCE_M, tasks: int | None = None
 ) -> DataFrame:
     """Pair each new sighting, in order of arrival, with the newest sighting known when it arrived.
 
     A late sighting is thus paired backwards in time and does not become the bike's status. The pairs
     are the same however the sightings are split into loads. No sighting may have been paired before.
+    `tasks` is the number of tasks that share the sorting, if not the session's.
     """
     sighting = f"struct({', '.join(_END_FIELDS)}) AS later"
     known = last_status.selectExpr("bike_number", sighting, "bigint(NULL) AS arrival_id")
@@ -56,7 +57,7 @@ def arrival_displacements(
     # On equal times the stored status stands, and after it the first arrival.
     newest = "struct(later.fetched_at, arrival_id IS NULL AS is_stored, ~arrival_id AS earliness, later)"
     pairs = (
-        _BIKE_ARRIVALS.earlier_maxima(known.union(arrived), {"status": newest})
+        _BIKE_ARRIVALS.earlier_maxima(known.union(arrived), {"status": newest}, tasks)
         .where("arrival_id IS NOT NULL")
         .selectExpr("bike_number", "status.later AS earlier", "later")
         .where(geodesy.may_reach(*_NEIGHBOURS, min_distance_m))

@@ -110,22 +110,30 @@ class Timeline:
         """Add each term's sum over the key's rows so far, this one included. `rows` is read twice."""
         return self._accumulate(rows, "sum", terms, _UP_TO_HERE)
 
-    def earlier_maxima(self, rows: DataFrame, terms: Mapping[str, str]) -> DataFrame:
-        """Add each term's greatest value among the key's earlier rows. `rows` is read twice."""
-        return self._accumulate(rows, "max", terms, _BEFORE_HERE)
+    def earlier_maxima(self, rows: DataFrame, terms: Mapping[str, str], tasks: int | None = None) -> DataFrame:
+        """Add each term's greatest value among the key's earlier rows. `rows` is read twice.
 
-    def _accumulate(self, rows: DataFrame, function: str, terms: Mapping[str, str], frame: str) -> DataFrame:
+        With `tasks`, every sort is shared by that many, whatever the session's number of shuffle partitions.
+        """
+        return self._accumulate(rows, "max", terms, _BEFORE_HERE, tasks)
+
+    def _accumulate(
+        self, rows: DataFrame, function: str, terms: Mapping[str, str], frame: str, tasks: int | None = None
+    ) -> DataFrame:
         """Each chunk is headed by an extra row that carries in the total of the chunks before it."""
-        keys, order = ", ".join(self.keys), ", ".join(self.order)
+        keys, order, by_chunk = ", ".join(self.keys), ", ".join(self.order), [*self.keys, "_chunk"]
         chunked = rows.selectExpr("*", f"{self.chunk} AS _chunk")
-        totals = summarize(chunked, [*self.keys, "_chunk"], *(f"{function}({terms[name]}) AS {name}" for name in terms))
+        dealt = chunked.repartition(tasks, *by_chunk) if tasks else chunked
+        totals = summarize(dealt, by_chunk, *(f"{function}({terms[name]}) AS {name}" for name in terms))
+        totals = totals.repartition(tasks, *self.keys) if tasks else totals
         earlier_chunks = f"OVER (PARTITION BY {keys} ORDER BY _chunk {_BEFORE_HERE})"
         carry = ", ".join(f"{function}({name}) {earlier_chunks} AS {name}" for name in terms)
         heads = totals.selectExpr(*self.keys, "_chunk", f"struct({carry}) AS _carry", "true AS _is_head")
         in_chunk = f"OVER (PARTITION BY {keys}, _chunk ORDER BY _is_head DESC, {order} {frame})"
         running = (f"{function}(if(_is_head, _carry.{name}, {terms[name]})) {in_chunk} AS {name}" for name in terms)
         # With the shuffle spelt out, the terms are computed after it instead of being sent through it.
-        headed = stack(chunked, heads).repartition(*self.keys, "_chunk")
+        headed = stack(chunked, heads)
+        headed = headed.repartition(tasks, *by_chunk) if tasks else headed.repartition(*by_chunk)
         return headed.selectExpr(*rows.columns, "_is_head", *running).where("_is_head IS NULL").drop("_is_head")
 
     def _with_neighbours(self, rows: DataFrame, *window_columns: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from velolake.functions.times import TimeRange
 from velolake.operators import merges, movements
 from velolake.operators.frames import stack
-from velolake.operators.joins import gathered, lookup, portioned
+from velolake.operators.joins import gathered, lookup, portioned, sorting_tasks
 from velolake.plans import state
 from velolake.plans.feeds import flat
 from velolake.plans.state import POLL, Landing
@@ -43,14 +43,15 @@ class Tracking:
         by_place = portioned(stations, listed.stations, "place_uid", "version.document_id")
         self._status = Upsert(warehouse, "bike_last_status", by_bike, self.homes, first_status)
         self._places = Upsert(warehouse, "places", by_place, self.homes)
+        self._pairing_tasks = sorting_tasks(warehouse.spark, listed.bikes)
 
     def movements(self, settings: LoadSettings) -> DataFrame:
         """The movements to append. A place is a station from the poll that lists it on.
 
         Of the stored places, only those that the polls list or that their bikes last stood at are looked up.
         """
-        status, sightings = self._status.stored(), self.unpaired(self._status.updates)
-        pairs = movements.arrival_displacements(status, sightings, settings.min_distance_m)
+        status, sightings = self._status.stored(), self.unpaired(self.sightings)
+        pairs = movements.arrival_displacements(status, sightings, settings.min_distance_m, self._pairing_tasks)
         new = movements.not_yet_stored(pairs, self._landing.stored("bike_movement", "end_snapshot_id"))
         last_stops = status.join(self.sightings.select("bike_number").distinct(), "bike_number", "left_semi")
         stations = movements.known_stations(self._places.stored_with(last_stops), polls.station_listings(self._parsed))
